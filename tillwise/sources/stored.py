@@ -1,0 +1,166 @@
+"""Output tables whose changes appear all at once.
+
+Overwriting a folder in place leaves nothing readable if the job stops halfway, and cannot be done
+from a plan that reads the same folder. So every change is written to a new subfolder and then
+published by one small file that lists the subfolders now in force::
+
+    fact_orders/write=3f2a…/order_month=2024-01/part-….parquet
+    fact_orders/_versions/0000000007.json
+
+A table takes one writer at a time. Files from earlier runs are never removed.
+"""
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+from typing import Self
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwise.sources.files import Folder
+
+# A partition that has been appended to more often than this is rewritten in one piece.
+MAX_PIECES = 32
+_VERSIONS = "_versions"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    label: str | None
+    schema: dict
+    folders: list[str]
+
+
+class StoredTable:
+    """A Parquet table in a folder, optionally divided by a column with few values, such as a month.
+
+    Every change takes a ``label`` that names the run or batch behind it. A change with the label of
+    the current version has been made already and is skipped, which makes jobs safe to restart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.partition_by = partition_by
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
+        self._own_folders: set[str] = set()
+
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def has(self, label: str | None) -> bool:
+        """Whether the latest change carried ``label``."""
+        current = self._current()
+        return label is not None and current is not None and current.label == label
+
+    def locations(self) -> list[str]:
+        """The folders that hold the table's current files."""
+        return [f"{self.path}/{folder}" for folder in self._published().folders]
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The distinct values of the partition column in ``rows``."""
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, or only those of some partitions."""
+        version = self._published()
+        schema = StructType.fromJson(version.schema)
+        folders = version.folders if partitions is None else _within(version.folders, partitions)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self._load(reader, paths).select(*schema.names)
+
+    def create_if_missing(self, rows: DataFrame) -> Self:
+        return self if self.exists() else self.replace(rows)
+
+    def declare(self, schema: StructType) -> Self:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self._publish(Version(1, None, schema.jsonValue(), []))
+        return self
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> Self:
+        self._change(rows, label, dropped=lambda folders: folders)
+        return self
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, label: str | None = None) -> Self:
+        """Put ``rows`` in the place of ``partitions``. The files of other partitions stay as they are."""
+        self._change(rows, label, dropped=lambda folders: _within(folders, partitions))
+        return self
+
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Self:
+        """Add rows. Partitions that end up in too many pieces are rewritten through ``condense``."""
+        self._change(rows, label, dropped=lambda folders: [])
+        pieces = Counter(_partition_of(folder) for folder in self._published().folders)
+        crowded = [partition for partition, count in pieces.items() if count > MAX_PIECES]
+        if crowded:
+            self._write(condense(self.read(crowded)), label, lambda folders: _within(folders, crowded))
+        return self
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
+
+    def _change(self, rows: DataFrame, label: str | None, dropped: Callable[[list[str]], list[str]]) -> None:
+        if not self.has(label):
+            self._write(rows, label, dropped)
+
+    def _write(self, rows: DataFrame, label: str | None, dropped: Callable[[list[str]], list[str]]) -> None:
+        before = self._current() or Version(0, None, {}, [])
+        written = self._write_files(rows)
+        kept = sorted(set(before.folders) - set(dropped(before.folders)))
+        self._publish(Version(before.number + 1, label, rows.schema.jsonValue(), kept + written))
+        # What this object wrote itself is removed one version after it was replaced, when no reader needs it.
+        for folder in self._own_folders - set(before.folders):
+            self._folder.remove(folder)
+        self._own_folders = (self._own_folders & set(before.folders)) | set(written)
+
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        name = f"write=w{uuid.uuid4().hex}"
+        path = f"{self.path}/{name}"
+        if self.partition_by is None:
+            self._save(rows.write, path)
+            return [name]
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        self._save(rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by), path)
+        return [f"{name}/{child}" for child in self._folder.names(f"{name}/*=*")]
+
+    def _publish(self, version: Version) -> None:
+        name, draft = f"{_VERSIONS}/{version.number:010d}.json", f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
+        self._folder.publish_text(name, json.dumps(asdict(version)), draft)
+
+    def _current(self) -> Version | None:
+        name = self._folder.last_name(f"{_VERSIONS}/*.json")
+        return Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{name}"))) if name else None
+
+    def _published(self) -> Version:
+        version = self._current()
+        if version is None:
+            raise FileNotFoundError(f"No table has been published in {self.path}")
+        return version
+
+
+def _partition_of(folder: str) -> str:
+    """The partition value in a folder's name, as text; empty for an undivided table."""
+    return unquote(folder.partition("/")[2].partition("=")[2])
+
+
+def _within(folders: list[str], partitions: Iterable) -> list[str]:
+    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return [folder for folder in folders if _partition_of(folder) in wanted]
