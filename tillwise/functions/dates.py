@@ -10,6 +10,8 @@ from pyspark.sql.types import DecimalType
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
+_MINUTES_PER_DAY = 24 * 60
+
 
 def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
@@ -44,3 +46,14 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def minutes(count: int) -> Column:
     """An interval to add to a time."""
     return F.make_dt_interval(mins=F.lit(count))
+
+
+def time_slot(time: ColumnOrName, slot_minutes: int) -> Column:
+    """The number of the slot that a time falls in, when time since 1970 is cut into ``slot_minutes``."""
+    minute = F.unix_date(day_of(time)).cast("long") * _MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
+    return F.floor(minute / slot_minutes)
+
+
+def slot_day(slot: ColumnOrName, slot_minutes: int) -> Column:
+    """The day on which a :func:`time_slot` begins."""
+    return F.date_from_unix_date(F.floor(as_column(slot) * slot_minutes / _MINUTES_PER_DAY).cast("int"))

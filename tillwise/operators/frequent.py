@@ -29,8 +29,9 @@ def frequent_values(rows: DataFrame, value: ColumnOrName, min_share: float, erro
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # Grouping by a constant gives no row for no input, where there is no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n"))
-        .where(F.col("n") > 0)
         .select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= F.col("n") * min_share)
         .select(F.col("item").alias("value"), F.col("count").alias("rows_estimate"))

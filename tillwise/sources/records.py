@@ -39,6 +39,14 @@ def typed(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn(column, parse(column))
 
 
+def as_delivered(rows: DataFrame, table: str) -> DataFrame:
+    """Undo :func:`typed`, so that a landed table can serve as a delivery. Other tables stay as they are."""
+    if table not in TEXT_COLUMNS:
+        return rows
+    column, _ = TEXT_COLUMNS[table]
+    return rows.withColumn(column, F.col(column).cast("string"))
+
+
 def check_records(rows: DataFrame, table: str) -> Checked:
     """Type a raw table's well-formed rows and reject the others with their original text."""
     good, rejected = split_by_reason(rows, text_fault(table))

@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.session import shuffle_partitions, temporary_settings
 from tillwise.sources.files import Folder
 
 # A partition that has been appended to more often than this is rewritten in one piece.
 MAX_PIECES = 32
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,10 @@ class StoredTable:
         """The folders that hold the table's current files."""
         return [f"{self.path}/{folder}" for folder in self._published().folders]
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that hold rows, as text."""
+        return sorted({_partition_of(folder) for folder in self._published().folders})
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The distinct values of the partition column in ``rows``."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -77,7 +84,9 @@ class StoredTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self._load(reader, paths).select(*schema.names)
+        # Left alone, Spark starts a task for every folder that it lists.
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
+            return self._load(reader, paths).select(*schema.names)
 
     def create_if_missing(self, rows: DataFrame) -> Self:
         return self if self.exists() else self.replace(rows)
@@ -137,8 +146,10 @@ class StoredTable:
         if self.partition_by is None:
             self._save(rows.write, path)
             return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        self._save(rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by), path)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks. Opening
+        # files is slow, so many small partitions should not be gathered into one task either.
+        with temporary_settings(rows.sparkSession, {_SMALLEST_TASK: "4k"}):
+            self._save(rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by), path)
         return [f"{name}/{child}" for child in self._folder.names(f"{name}/*=*")]
 
     def _publish(self, version: Version) -> None:

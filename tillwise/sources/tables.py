@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.sources.records import as_delivered
 from tillwise.sources.schemas import SchemaError, check_schema, schema_of
 from tillwise.sources.stored import StoredTable
 
@@ -51,7 +52,7 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         stored = StoredTable(self.spark, f"{self.folder}/{name}")
         if stored.exists():
-            return stored.read()
+            return as_delivered(stored.read(), name)
         try:
             return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         except AnalysisException as error:

@@ -1,0 +1,50 @@
+"""An upsert sink whose writes are as large as the batch, not as the table."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwise.operators.joins import lookup
+from tillwise.sources.stored import StoredTable
+
+WITHDRAWN = "withdrawn"
+_VERSION = "_version"
+
+
+class KeyedTable:
+    """One current row per key.
+
+    Parquet cannot change a row in place, and a batch's keys are scattered over all files. So changed
+    rows are appended, a read takes each key's newest, and older ones are dropped whenever the stored
+    table condenses a partition. A partition column must be one of the ``keys``.
+    """
+
+    def __init__(self, stored: StoredTable, columns: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.columns = StructType.fromDDL(columns).names
+        self.stored = stored.declare(StructType.fromDDL(f"{columns}, {WITHDRAWN} BOOLEAN, {_VERSION} BIGINT"))
+
+    def merge(self, rows: DataFrame, batch_id: int, version: Column | None = None) -> None:
+        """Add or replace ``rows``, and delete the keys of those whose optional ``withdrawn`` is true.
+
+        A stored row gives way to one of a higher ``version``, which by default is the batch id.
+        A key that a batch both withdraws and adds is kept.
+        """
+        withdrawn = F.coalesce(WITHDRAWN, F.lit(False)) if WITHDRAWN in rows.columns else F.lit(False)
+        order = (F.lit(batch_id) if version is None else version).cast("long") * 2 + (~withdrawn).cast("long")
+        changes = rows.select(*self.columns, withdrawn.alias(WITHDRAWN), order.alias(_VERSION))
+        self.stored.append(changes, str(batch_id), condense=self._newest)
+
+    def read(self, partitions: Iterable | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only of some partitions and with key values found in ``matching``."""
+        changes = self.stored.read(partitions)
+        if matching is not None:
+            changes = lookup(changes, matching.distinct(), matching.columns, "left_semi")
+        return self._newest(changes).select(*self.columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        stored_columns = [*self.columns, WITHDRAWN, _VERSION]
+        newest = [F.max_by(name, _VERSION).alias(name) for name in stored_columns if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*newest).where(~F.col(WITHDRAWN)).select(*stored_columns)
