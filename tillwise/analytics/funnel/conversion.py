@@ -18,20 +18,26 @@ from tillwise.functions.rules import (
 from tillwise.operators.joins import HotKeys, lookup, union_all
 
 
+def stage_sessions(events: DataFrame) -> DataFrame:
+    """``sessions_reached`` per (stage_order, stage). Null is a value of its own in both."""
+    return events.groupBy("stage_order", "stage").agg(F.count_distinct("session_id").alias("sessions_reached"))
+
+
+def funnel_order() -> list[Column]:
+    return [F.asc_nulls_last("stage_order"), F.asc_nulls_last("stage")]
+
+
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Distinct sessions per stage, with their share of the first and of the previous stage.
 
     Every (stage_order, stage) found is a stage, and each is counted on its own, so a rate can pass
     100 and a drop-off can be negative. :func:`ordered_funnel` is the strict alternative.
     """
-    stages = events.groupBy("stage_order", "stage").agg(
-        F.count_distinct("session_id").alias("sessions_reached")
-    )
-    order = [F.asc_nulls_last("stage_order"), F.asc_nulls_last("stage")]
+    order = funnel_order()
     reached = F.col("sessions_reached")
     entered = F.first(reached).over(Window.orderBy(*order))
     before = F.lag(reached).over(Window.orderBy(*order))
-    return stages.select(
+    return stage_sessions(events).select(
         "*",
         percent(reached, entered).alias("pct_of_total"),
         percent(reached, before).alias("pct_of_prev_stage"),

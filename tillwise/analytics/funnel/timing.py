@@ -17,19 +17,23 @@ _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 _WIDE_INTEGER = "decimal(20,0)"
 
 
+def with_previous_time(steps: DataFrame) -> DataFrame:
+    """Add ``previous_at`` to distinct events: the time of the one before by stage number, time and label."""
+    order = [*nulls_last("stage_order"), *nulls_last("stage_timestamp"), *nulls_last("stage")]
+    return in_sequence(steps, ["session_id"], order, previous_at=previous("stage_timestamp"))
+
+
 def time_to_convert(events: DataFrame, converted_prefix: str = CONVERTED_PREFIX) -> DataFrame:
     """Mean minutes from a converted session's previous event to each stage.
 
     Events follow each other by stage number, not by time, so a gap can be negative or span a skipped
     stage. ``n_sessions`` counts the events that follow a timed event, copies included.
     """
-    steps = (
+    steps = with_previous_time(
         events.where(is_converted(converted_prefix))
         .groupBy("session_id", "stage_order", "stage_timestamp", "stage")
         .agg(F.count("*").alias("copies"))
     )
-    order = [*nulls_last("stage_order"), *nulls_last("stage_timestamp"), *nulls_last("stage")]
-    steps = in_sequence(steps, ["session_id"], order, previous_at=previous("stage_timestamp"))
 
     # Of an event's copies the first follows the previous event; the others follow a copy, with no gap.
     after_previous = F.col("previous_at").isNotNull().cast("long")

@@ -4,7 +4,7 @@ Lines of any order status count, copies included, if their product and customer
 state or category is an ordinary group, and names are not translated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import each_order_once, with_dates
@@ -25,18 +25,21 @@ def state_category_revenue(items: DataFrame, products: DataFrame, users: DataFra
     )
 
 
+def best_category_first() -> list[Column]:
+    return [F.desc_nulls_first("revenue"), F.asc_nulls_last("category_name")]
+
+
 def top_category_by_state(items: DataFrame, products: DataFrame, users: DataFrame, limit: int = 15) -> DataFrame:
     """Each state's best-selling category, for the ``limit`` states whose winner earns most.
 
     A category without any price ranks above every amount, which brings missing prices to light.
     Ties go to the smaller name.
     """
-    best_first = F.desc_nulls_first("revenue")
     revenue = state_category_revenue(items, products, users)
     return (
-        first_per_group(revenue, ["customer_state"], [best_first, F.asc_nulls_last("category_name")])
+        first_per_group(revenue, ["customer_state"], best_category_first())
         .withColumnRenamed("category_name", "top_category")
-        .orderBy(best_first, F.asc_nulls_last("customer_state"))
+        .orderBy(F.desc_nulls_first("revenue"), F.asc_nulls_last("customer_state"))
         .limit(limit)
     )
 
