@@ -11,6 +11,7 @@ A table takes one writer at a time. Files from earlier runs are never removed.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from tillwise.session import shuffle_partitions, temporary_settings
 from tillwise.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # A partition that has been appended to more often than this is rewritten in one piece.
 MAX_PIECES = 32
 _VERSIONS = "_versions"
@@ -155,6 +158,7 @@ class StoredTable:
     def _publish(self, version: Version) -> None:
         name, draft = f"{_VERSIONS}/{version.number:010d}.json", f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
         self._folder.publish_text(name, json.dumps(asdict(version)), draft)
+        log.info("Published version %d of %s", version.number, self.path)
 
     def _current(self) -> Version | None:
         name = self._folder.last_name(f"{_VERSIONS}/*.json")
