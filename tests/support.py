@@ -47,6 +47,10 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
 def calendar_rows(first: str, last: str) -> list[tuple]:
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     days = (start + timedelta(offset) for offset in range((end - start).days + 1))
@@ -71,8 +75,8 @@ def as_text(rows: DataFrame) -> list[str]:
     return [" ".join("-" if value is None else str(value) for value in row) for row in tuples(rows)]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Same column names, types and rows, in any row order. Doubles may differ in their last digits."""
+def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, in_order: bool = False) -> None:
+    """Same column names, types and rows. Doubles may differ in their last digits."""
     left = actual.toArrow()
     right = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in left.schema] == [(f.name, f.type) for f in right.schema]
@@ -80,7 +84,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     def exact_part(row: tuple) -> str:
         return repr([None if isinstance(value, float) else value for value in row])
 
-    got, wanted = sorted(tuples(left), key=exact_part), sorted(tuples(right), key=exact_part)
+    got, wanted = tuples(left), tuples(right)
+    if not in_order:
+        got, wanted = sorted(got, key=exact_part), sorted(wanted, key=exact_part)
     got_counts, wanted_counts = Counter(map(exact_part, got)), Counter(map(exact_part, wanted))
     extra, missing = list(got_counts - wanted_counts)[:5], list(wanted_counts - got_counts)[:5]
     assert not extra and not missing, f"unexpected rows {extra}, missing rows {missing}"

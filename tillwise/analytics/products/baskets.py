@@ -65,7 +65,7 @@ def frequent_category_sets(
     Here a basket is an order's known categories, so the number of categories bounds its size.
     """
     baskets = materialize(
-        lookup(items, products.dropna(subset=["category_name"]), "product_key", "inner")
+        lookup(items.select("order_id", "product_key"), products.dropna(), "product_key", "inner")
         .groupBy("order_id")
         .agg(F.collect_set("category_name").alias("items"))
         .select("items")

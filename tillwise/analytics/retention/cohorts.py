@@ -82,9 +82,11 @@ def repeat_rate_by_first_category(
         .where(fully_observed("first_order_date", sales, horizon_days))
         .select("order_id", repeats.alias("repeats"))
     )
-    categories = lookup(items, products, "product_key", "inner").select("order_id", "category_name").distinct()
     return (
-        categories.join(customers, "order_id")
+        lookup(items.select("order_id", "product_key"), products, "product_key", "inner")
+        .select("order_id", "category_name")
+        .distinct()
+        .join(customers, "order_id")
         .groupBy("category_name")
         .agg(F.count("*").alias("eligible_customers"), F.count_if("repeats").alias("repeat_customers"))
         .withColumn("repeat_rate_180d_pct", percent("repeat_customers", "eligible_customers"))

@@ -16,7 +16,7 @@ from tillwise.operators.ranking import first_per_group
 def state_category_revenue(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """``revenue`` per ``customer_state`` and ``category_name``; null where no line has a price."""
     return (
-        lookup(items, products, "product_key", "inner")
+        lookup(items.select("user_key", "product_key", "price"), products, "product_key", "inner")
         .groupBy("user_key", "category_name")
         .agg(total("price").alias("revenue"))
         .join(users, "user_key")
@@ -52,7 +52,7 @@ def revenue_drilldown(
     The ``by_`` flags tell a subtotal from a group whose value is really null.
     """
     order_months = each_order_once(with_dates(orders, dates), "year_month")
-    lines = lookup(items, products, "product_key", "inner")
+    lines = lookup(items.select("order_id", "user_key", "product_key", "price"), products, "product_key", "inner")
     purchases = (
         lookup(lines, order_months, "order_id", "left", HotKeys(items, "order_id"))
         .groupBy("user_key", "category_name", "year_month")

@@ -38,17 +38,18 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(sales: DataFrame) -> DataFrame:
+def daily_revenue(sales: DataFrame, at_least_days: int = 1) -> DataFrame:
     """``revenue`` of each channel on every ``order_date`` from the first sale of any channel to the last.
 
-    Copies count once, and days without orders have 0.
+    Copies count once, and days without orders have 0. A series shorter than ``at_least_days`` starts earlier.
     """
     sold = (
         each_order_once(sales, "channel_id", "order_date", "total_payment_value")
         .groupBy("channel_id", F.unix_date("order_date").alias("day"))
         .agg(total("total_payment_value").alias("revenue"))
     )
-    span = sales.agg(F.sequence(F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date")))).scalar()
+    first, last = F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))
+    span = sales.agg(F.sequence(F.least(first, last - (at_least_days - 1)), last)).scalar()
     blank_days = sales.select("channel_id").distinct().select("channel_id", span.alias("days"))
     return (
         blank_days.select("channel_id", F.explode("days").alias("day"))

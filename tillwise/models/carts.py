@@ -41,7 +41,7 @@ def describe_carts(events: DataFrame) -> DataFrame:
     )
     known = time <= F.col("cart_at")
     sessions = (
-        lookup(events, carts, "session_id", "inner")
+        lookup(events.select("session_id", "stage", "stage_timestamp"), carts, "session_id", "inner")
         .groupBy("session_id", "cart_at", "cart_channel")
         .agg(
             F.count_if(is_stage(PURCHASE)).alias("purchases"),

@@ -23,7 +23,8 @@ def forecast_channel_revenue(sales: DataFrame, channels: DataFrame, days_ahead:
 
     'test' forecasts, and the choice of half-life, use no order of the test period.
     """
-    daily = materialize(daily_revenue(sales).join(channels, "channel_id", "left_semi"))
+    daily = daily_revenue(sales, at_least_days=days_ahead + 1)
+    daily = materialize(daily.join(channels.select("channel_id"), "channel_id"))
     actual = daily.withColumnsRenamed({"order_date": "forecast_date", "revenue": "actual_revenue"})
     trials = materialize(_trial_forecasts(daily, days_ahead).join(actual, ["channel_id", "forecast_date"], "left"))
     best_half_life = (

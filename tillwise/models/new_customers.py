@@ -103,8 +103,8 @@ def _early_orders(sales: DataFrame, horizon_days: int) -> DataFrame:
 def _describe_orders(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order: its number of ``lines`` and the category of the dearest one."""
     return (
-        lookup(items, products, "product_key")
-        .select("order_id", "line_no", "price", "category_name")
+        lookup(items.select("order_id", "line_no", "price", "product_key"), products, "product_key")
+        .drop("product_key")
         .distinct()
         .groupBy("order_id")
         .agg(F.count("*").alias("lines"), F.max_by("category_name", sort_key("price", "line_no")).alias("main_category"))

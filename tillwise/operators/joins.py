@@ -12,6 +12,7 @@ from tillwise.session import shuffle_partitions
 
 # A key is hot from this share of the rows, so there are never more than a few thousand hot keys.
 HOT_SHARE = 0.001
+_MIN_SALTS = 128
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -39,7 +40,8 @@ def lookup(
     A table that fits the session's broadcast limit is broadcast. Otherwise the hot keys of ``rows``
     are found first, which runs a job; their rows are spread over many tasks and their partners in
     ``table`` are copied to each. Pass ``hot`` from a base table when ``rows`` is costly to compute.
-    Which keys count as hot changes the speed, never the result.
+    Which keys count as hot changes the speed, never the result. Salting reads every column of
+    ``rows``, so select the needed ones first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -47,11 +49,14 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     is_hot = (hot or HotKeys(rows, *keys)).include(keys)
     is_unmatchable = any_of(F.col(key).isNull() for key in keys)
-    # The input partition is the salt: it parts exact copies too, and a retried task draws the same.
-    salt = F.when(is_hot | is_unmatchable, F.spark_partition_id() % salts).otherwise(0)
+    # A retried task must draw the same salts, which rules out random numbers and sums of doubles.
+    # The input partition is part of the hash so that exact copies are spread as well.
+    exact_columns = [name for name, kind in rows.dtypes if kind != "double"]
+    lot = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), F.lit(salts))
+    salt = F.when(is_hot | is_unmatchable, lot).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, salt)
     return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
