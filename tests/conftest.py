@@ -1,11 +1,13 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_shop import AwkwardShop
 from tests.support import HOSTILE_SETTINGS, write_tables
-from tillwise.session import build_session, temporary_settings
+from tillwise.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries end before an optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -22,11 +27,36 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def hostile(spark):
-    """The session with broadcasts switched off and a time zone that has clock changes."""
-    with temporary_settings(spark, HOSTILE_SETTINGS):
-        yield spark
+    """A session in which small tables take the paths of large, skewed ones, and the clocks change."""
+    session = spark.newSession()
+    for name, value in HOSTILE_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def with_its_siblings(request, outcomes):
+    """Runs ``check(name)`` for a test that is parametrized by ``name``, and raises whatever it raises.
+
+    A small job keeps one core busy. So the first case runs the checks of all selected cases side by
+    side, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if request.function not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[request.function] = {case: pool.submit(check, case.callspec.params["name"]) for case in cases}
+        outcomes[request.function][request.node].result()
+
+    return run
 
 
 @pytest.fixture(scope="session")

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.operators.skew import PROBE_SHARE
 from tillwise.sources.schemas import RAW_TABLES, STAR_TABLES, schema_of
 
 ALL_TABLES = (*STAR_TABLES, *RAW_TABLES, "category_translation")
 
-# No join may broadcast, and the clocks change twice a year.
+# No join may broadcast, a few rows make a key hot, and the clocks change twice a year.
 HOSTILE_SETTINGS = {
+    PROBE_SHARE: "1.0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.shuffle.partitions": "3",

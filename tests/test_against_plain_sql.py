@@ -18,22 +18,28 @@ def compare(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_shop(spark, sample_shop, name):
-    compare(spark, name, sample_shop)
+def test_sample_shop(with_its_siblings, spark, sample_shop, name):
+    with_its_siblings(lambda name: compare(spark, name, sample_shop))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_shop_without_broadcasts(hostile, awkward_shop, name):
-    plan = compare(hostile, name, awkward_shop)._jdf.queryExecution().executedPlan().toString()
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
+def test_awkward_shop_without_broadcasts(with_its_siblings, hostile, awkward_shop, name):
+    def check(name):
+        plan = compare(hostile, name, awkward_shop)._jdf.queryExecution().executedPlan().toString()
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert slow_step not in plan
+
+    with_its_siblings(check)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_shop(spark, empty_shop, name):
-    compare(spark, name, empty_shop)
+def test_empty_shop(with_its_siblings, spark, empty_shop, name):
+    with_its_siblings(lambda name: compare(spark, name, empty_shop))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_of_an_empty_shop_are_empty(spark, empty_shop, name):
-    assert BATCH_JOBS[name](spark, empty_shop).collect() == []
+def test_estimates_and_models_of_an_empty_shop_are_empty(with_its_siblings, spark, empty_shop, name):
+    def check(name):
+        assert BATCH_JOBS[name](spark, empty_shop).collect() == []
+
+    with_its_siblings(check)

@@ -71,7 +71,8 @@ def test_the_churn_export_is_one_sorted_file_that_each_run_replaces(spark, tmp_p
 def test_exported_tables_read_back_unchanged_but_for_empty_text(hostile, awkward_shop, tmp_path):
     export_star_csv(hostile, awkward_shop, tmp_path)
     for name in STAR_TABLES:
-        assert_same_rows(Warehouse(hostile, tmp_path).export(name).read(), Tables(hostile, awkward_shop)[name].replace("", None))
+        exported = Warehouse(hostile, tmp_path).export(name).read()
+        assert_same_rows(exported, Tables(hostile, awkward_shop)[name].replace("", None))
 
 
 def test_each_delivered_file_is_landed_once(hostile, tmp_path):

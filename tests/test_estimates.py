@@ -72,7 +72,8 @@ def test_order_value_quantiles(hostile, shop):
 
 def test_heavy_keys(hostile, shop):
     estimates = by_key(jobs.approx_heavy_keys(hostile, shop))
-    for column, table in (("session_id", "fact_events"), ("user_key", "fact_orders"), ("product_key", "fact_order_items")):
+    tables = {"session_id": "fact_events", "user_key": "fact_orders", "product_key": "fact_order_items"}
+    for column, table in tables.items():
         counted = f"SELECT {column}::VARCHAR, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY ALL"
         counts = dict(tuples(run_sql(counted, shop)))
         n = sum(counts.values())

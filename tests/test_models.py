@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -43,8 +44,8 @@ WHERE product_key IS NOT NULL"""
 
 
 def roc_area(labels, scores):
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = labels.sum(), len(labels) - labels.sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def gain_over_channel_rates(scored, truth, label, score):
@@ -63,7 +64,11 @@ def purchases(shop):
 
 @pytest.mark.parametrize(
     "job, truth, upper",
-    [(jobs.predict_churn, OUTCOMES, 1), (jobs.predict_customer_value, OUTCOMES, 1e6), (jobs.predict_cart_conversion, CARTS, 1)],
+    [
+        (jobs.predict_churn, OUTCOMES, 1),
+        (jobs.predict_customer_value, OUTCOMES, 1e6),
+        (jobs.predict_cart_conversion, CARTS, 1),
+    ],
     ids=["churn", "value", "carts"],
 )
 def test_odd_rows_get_the_right_split_outcome_and_a_usable_score(hostile, awkward_shop, job, truth, upper):
@@ -93,9 +98,11 @@ def test_later_revenue_is_predicted_better_than_by_the_mean(spark, large_shop):
 
 def test_later_orders_reach_no_customer_feature(spark):
     def features(*orders):
-        sales = valid_sales(frame(spark, "fact_orders", orders), frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-02-01")))
+        dates = frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-02-01"))
+        sales = valid_sales(frame(spark, "fact_orders", orders), dates)
         items = frame(spark, "fact_order_items", [(1, 1, 7, 1, "5.00"), (2, 1, 7, 2, "90.00")])
-        users, products = frame(spark, "dim_users", [(7, None, "AA")]), frame(spark, "dim_products", [(1, "a"), (2, "b")])
+        users = frame(spark, "dim_users", [(7, None, "AA")])
+        products = frame(spark, "dim_products", [(1, "a"), (2, "b")])
         return new_customers.describe_customers(sales, users, items, products).select(*new_customers.FEATURES)
 
     first, second = (1, 7, 1, 20210105, "placed", "5.00"), (2, 7, 2, 20210105, "placed", "90.00")
@@ -112,8 +119,24 @@ def test_later_events_and_the_id_reach_no_cart_feature(spark):
 
 def test_with_one_class_the_stored_model_is_a_smoothed_rate(spark, tmp_path):
     rows, warehouse = frame(spark, "x STRING, y INT", [("a", 1), ("b", 1)]), Warehouse(spark, tmp_path)
-    save_model(warehouse, "rate", linear.fit_classifier(rows, ["x"], "y"))
-    assert tuples(linear.predict(load_model(warehouse, "rate"), rows, "p")) == [("a", 1, 0.75), ("b", 1, 0.75)]
+    save_model(warehouse, "rate", linear.fit_probability(rows, ["x"], "y"))
+    scored = rows.withColumn("p", linear.probability(load_model(warehouse, "rate"), rows))
+    assert tuples(scored) == [("a", 1, 0.75), ("b", 1, 0.75)]
+
+
+def test_linear_models_find_the_weights_that_made_their_data(spark):
+    rows = spark.range(100_000, numPartitions=4).select(
+        F.element_at(F.lit(["a", "b=c", None]), (F.col("id") % 3 + 1).cast("int")).alias("kind"),
+        (F.col("id") % 5 / 2 - 1).alias("size"),
+    )
+    truth = -0.5 + 0.8 * F.col("size") + F.when(F.col("kind") == "b=c", 1.0).otherwise(0.0)
+    chance, amount = 1 / (1 + F.exp(-truth)), 40 * F.exp(truth)
+    rows = rows.withColumns({"won": (F.rand(1) < chance).cast("int"), "spent": amount * 2 * F.rand(2)})
+
+    predicted_chance = linear.probability(linear.fit_probability(rows, ["kind", "size"], "won"), rows)
+    predicted_amount = linear.expected_amount(linear.fit_amount(rows, ["kind", "size"], "spent"), rows)
+    misses = rows.agg(F.max(F.abs(predicted_chance - chance)), F.max(F.abs(predicted_amount / amount - 1)))
+    assert max(misses.first()) < 0.02
 
 
 def test_segments_are_settled_and_tighter_than_bands(spark, sample_shop):
@@ -126,26 +149,42 @@ def test_segments_are_settled_and_tighter_than_bands(spark, sample_shop):
     assert list(means[:, 2]) == sorted(means[:, 2])
     for axis in range(3):
         bands = np.array_split(points[points[:, axis].argsort()], 5)
-        assert ((points - means[rows.segment]) ** 2).sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+        spread_of_bands = sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+        assert ((points - means[rows.segment]) ** 2).sum() <= spread_of_bands
 
 
 @pytest.mark.parametrize("kinds", [1, 5, 6])
 def test_few_kinds_of_customers_use_as_many_segments_as_they_can(spark, kinds):
     amounts = [10] * 200 + [10 * (kind + 1) for kind in range(kinds)]
-    orders = frame(spark, "fact_orders", [(n, n, 1, 20210101, "placed", Decimal(paid)) for n, paid in enumerate(amounts)])
-    sales = valid_sales(orders, frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-01-01")))
+    orders = [(n, n, 1, 20210101, "placed", Decimal(paid)) for n, paid in enumerate(amounts)]
+    dates = frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-01-01"))
+    sales = valid_sales(frame(spark, "fact_orders", orders), dates)
     assigned = tuples(segments.cluster_customers(sales).select("monetary", "segment").distinct())
     assert len(assigned) == kinds and {segment for _, segment in assigned} == set(range(min(kinds, 5)))
 
 
 def test_recommendations_equal_scoring_the_whole_catalog(hostile, awkward_shop):
     owned, _ = purchases(awkward_shop)
+    tables = Tables(hostile, awkward_shop)
     buyers = Counter(product for products in owned.values() for product in products)
-    together = Counter((a, b) for products in owned.values() for a in products for b in products)
+    training = recommender.training_purchases(load_sales(tables), tables["fact_order_items"])
+    histories = defaultdict(list)
+    for user, product, _ in tuples(training.orderBy("first_bought", F.xxhash64("user_key", "product_key"))):
+        histories[user].append(product)
+    assert {user: set(products) for user, products in histories.items()} == owned
+    in_a_row = Counter(pair for products in histories.values() for pair in pairwise(products))
+
+    def neighbors(source):
+        evidence = {other: in_a_row[source, other] + in_a_row[other, source] - 1 for other in buyers}
+        strength = {other: n / (buyers[source] + recommender.PRIOR_BUYERS) for other, n in evidence.items() if n > 0}
+        ranked = sorted((-(buyers[other] / len(owned) + extra), other) for other, extra in strength.items())
+        return {other: -value for value, other in ranked[:10]}
+
+    nearest = {source: neighbors(source) for source in buyers}
+    assert any(nearest.values())
 
     def score(products, candidate):
-        overall, prior = buyers[candidate] / len(owned), recommender.PRIOR_BUYERS
-        return max(overall, *((together[p, candidate] - 1 + prior * overall) / (buyers[p] + prior) for p in products))
+        return max(buyers[candidate] / len(owned), *(nearest[source].get(candidate, 0) for source in products))
 
     expected = []
     for user, products in owned.items():
@@ -161,12 +200,22 @@ def test_recommendations_keep_up_with_best_sellers_on_later_purchases(spark, lar
     for user, _, product, _ in tuples(jobs.recommend_products(spark, large_shop)):
         listed[user].add(product)
     returning = owned.keys() & later.keys()
-    plain = {user: set([p for p in popular[: len(owned[user]) + 10] if p not in owned[user]][:10]) for user in returning}
+    plain = {user: set(islice((p for p in popular if p not in owned[user]), 10)) for user in returning}
     hits, plain_hits = (sum(bool(lists[user] & later[user]) for user in returning) for lists in (listed, plain))
     assert hits >= 0.9 * plain_hits
     assert any(listed[user] != plain[user] for user in returning)
 
 
+def test_two_accounts_that_bought_everything_cost_no_more_than_their_rows(spark):
+    bought = spark.range(120_000).select(
+        F.when(F.col("id") < 100_000, F.col("id") % 2).otherwise(F.col("id")).alias("user_key"),
+        (F.floor(F.col("id") / 2) % 50_000).alias("product_key"),
+        F.lit(date(2021, 1, 1)).alias("first_bought"),
+    )
+    lists = recommender.recommend_products(bought)
+    assert lists.agg(F.count("*"), F.min("user_key")).first() == (200_000, 100_000)
+
+
 def test_the_forecast_beats_repeating_last_week_and_ignores_the_test_period(spark, sample_shop):
     tables = Tables(spark, sample_shop)
     sales, channels = load_sales(tables), tables["dim_marketing_channel"]

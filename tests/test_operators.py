@@ -15,10 +15,16 @@ from tillwise.operators.graph import connected_components, pagerank
 from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.pairs import recurring_pairs
 from tillwise.operators.series import count_up
+from tillwise.operators.skew import PROBE_SHARE, Copies
 from tillwise.session import temporary_settings
 
 # With partitions left as the shuffle made them, a result's partitions show how the work was spread.
-VISIBLE_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The probe sees as many of the test's rows as it would of a table of three million.
+VISIBLE_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    PROBE_SHARE: "0.1",
+}
 
 
 def skewed(spark, hot_key):
@@ -34,7 +40,8 @@ def largest_partition_share(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "whole table"])
-def test_sequence_functions_equal_plain_windows(spark, keys):
+@pytest.mark.parametrize("probe_share", ["0", "0.001", "1"], ids=["uncut", "few slices", "many slices"])
+def test_sequence_functions_equal_plain_windows(spark, keys, probe_share):
     rows = skewed(spark, hot_key=None)
     order = [F.col("id") % 3, "id"]
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -46,7 +53,8 @@ def test_sequence_functions_equal_plain_windows(spark, keys):
         "peak": (sequences.running_max("value"), F.max("value").over(window)),
         "whole": (sequences.group_sum("value"), F.sum("value").over(Window.partitionBy(*keys))),
     }
-    sliced = sequences.in_sequence(rows, keys, order, **{name: pair[0] for name, pair in pairs.items()})
+    with temporary_settings(spark, {PROBE_SHARE: probe_share}):
+        sliced = sequences.in_sequence(rows, keys, order, **{name: pair[0] for name, pair in pairs.items()})
     assert_same_rows(sliced, rows.withColumns({name: pair[1] for name, pair in pairs.items()}))
 
 
@@ -56,6 +64,22 @@ def test_a_sequence_spreads_a_hot_key_over_the_tasks(spark):
         assert largest_partition_share(numbered) < 0.25
 
 
+def test_frequent_copies_are_folded_and_come_back_spread_over_the_tasks(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 2 == 1, F.col("id") % 100_000).alias("value"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        copies = Copies(rows)
+        assert tuples(copies.folded.where("copies > 1")) == [(None, 150_000)]
+        assert largest_partition_share(copies.unfold(copies.folded)) < 0.25
+        assert_same_rows(copies.unfold(copies.folded).groupBy("value").count(), rows.groupBy("value").count())
+
+
+def test_distinct_rows_are_followed_by_the_next_distinct_row(hostile):
+    rows = skewed(hostile, 1).select((F.col("key") % 1000).alias("key"), "value")
+    following = F.lead(F.struct("value")).over(Window.partitionBy("key").orderBy("value"))
+    expected = rows.distinct().withColumn("next", following)
+    assert_same_rows(sequences.distinct_with_next(rows, ["key"], ["value"]), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(hostile, how):
     rows = skewed(hostile, 1).union(skewed(hostile, None).limit(100))

@@ -71,7 +71,8 @@ def test_a_stopped_refresh_ends_with_the_tables_of_an_unbroken_one(spark, awkwar
         assert_same_rows(refresh_warehouse(spark, awkward_shop, stopped.folder), expected)
 
     assert published == ["fact_customer_value_180d", "order_churn_summary"]
-    for name in ("dim_date", "fact_orders", "fact_customer_retention", "quarantine/raw_orders", "quarantine/raw_payments"):
+    quarantines = ("quarantine/raw_orders", "quarantine/raw_payments")
+    for name in ("dim_date", "fact_orders", "fact_customer_retention", *quarantines):
         assert_same_rows(stopped.table(name).read(), unbroken.table(name).read())
     assert_same_rows(stopped.export("order_churn_summary").read(), unbroken.export("order_churn_summary").read())
 

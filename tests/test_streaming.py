@@ -61,7 +61,8 @@ class BruteForce:
 
     def abandoned_carts(self):
         events = grouped(self.rows("fact_events", "session_id", "stage_timestamp"), lambda event: event.stage)
-        for (session, at), copies in grouped(events["add_to_cart"], lambda e: (e.session_id, e.stage_timestamp)).items():
+        carts = grouped(events["add_to_cart"], lambda event: (event.session_id, event.stage_timestamp))
+        for (session, at), copies in carts.items():
             bought = [event.stage_timestamp for event in events["purchase"] if event.session_id == session]
             if not any(at <= time <= at + timedelta(hours=1) for time in bought):
                 yield session, at, of_filled(min, copies, "channel_id"), of_filled(min, copies, "user_key")
@@ -123,12 +124,18 @@ def divided(numerator, denominator):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_crash_and_restart_lose_and_double_nothing(hostile, awkward_shop, tmp_path, monkeypatch, name):
+def test_a_crash_and_restart_lose_and_double_nothing(
+    with_its_siblings, hostile, awkward_shop, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(stored, "MAX_PIECES", 2)
+    with_its_siblings(lambda name: crash_and_restart(hostile, awkward_shop, tmp_path / name, name))
+
+
+def crash_and_restart(hostile, awkward_shop, tmp_path, name):
     job_type, tables = STREAM_JOBS[name], Tables(hostile, awkward_shop)
     for table in job_type.streamed:
         rows = pq.read_table(f"{awkward_shop}/{table}.parquet")
-        (tmp_path / table).mkdir()
+        (tmp_path / table).mkdir(parents=True)
         for part in range(3):
             pq.write_table(rows.take(list(range(part, len(rows), 3))), tmp_path / table / f"{part}.parquet")
 
@@ -174,7 +181,8 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
 
 def test_a_late_payment_replaces_the_unpaid_row(spark, tmp_path):
     job = STREAM_JOBS["order_payments"](Warehouse(spark, tmp_path))
-    assert feed(spark, job, 0, [(1, 1, 7, "AA", 1, "placed", "2021-01-31 12:00:00")], []) == ["1 2021-01-31 12:00:00 - -"]
+    order = (1, 1, 7, "AA", 1, "placed", "2021-01-31 12:00:00")
+    assert feed(spark, job, 0, [order], []) == ["1 2021-01-31 12:00:00 - -"]
     payments = [(1, 1, "card", "5", "2021-02-01 12:00"), (1, 2, "card", "5", "2021-02-01 12:00:01")]
     assert feed(spark, job, 1, [], payments) == ["1 2021-01-31 12:00:00 1 2021-02-01 12:00:00"]
 

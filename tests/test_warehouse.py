@@ -90,8 +90,8 @@ def test_refreshing_monthly_revenue_twice_gives_the_same_rows(spark, shop, wareh
 
 
 def test_the_refreshed_retention_table_equals_a_rebuild(spark, shop, warehouse):
-    changes = jobs.refresh_customer_retention(spark, shop, warehouse.folder)
-    assert sorted(as_text(changes.select("user_key", "change"))) == ["1 updated", "2 deleted", "3 updated", "4 inserted"]
+    changes = jobs.refresh_customer_retention(spark, shop, warehouse.folder).select("user_key", "change")
+    assert sorted(as_text(changes)) == ["1 updated", "2 deleted", "3 updated", "4 inserted"]
     assert jobs.refresh_customer_retention(spark, shop, warehouse.folder).isEmpty()
 
     jobs.build_dim_date(spark, shop, warehouse.folder)
@@ -103,7 +103,8 @@ def test_state_history_takes_repeated_late_and_corrected_orders(spark, warehouse
     def history_after(name, *raw_orders):
         delivery = write_tables(tmp_path / name, **HISTORY, raw_orders=raw_orders)
         versions = jobs.customer_state_history(spark, delivery, warehouse.folder)
-        return sorted(as_text(versions.select("user_key", "version", "customer_state", F.month("valid_from"), "is_current")))
+        shown = versions.select("user_key", "version", "customer_state", F.month("valid_from"), "is_current")
+        return sorted(as_text(shown))
 
     first = [
         (10, 1, 1, "CC", 1, "placed", "2022-01-01 00:00:00"),

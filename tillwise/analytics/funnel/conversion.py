@@ -3,19 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import nulls_last, sort_key
-from tillwise.functions.dates import month_start
-from tillwise.functions.exact import percent, quotient
-from tillwise.functions.rules import (
-    ADD_TO_CART,
-    CHECKOUT_START,
-    PURCHASE,
-    SESSION_START,
-    STAGES,
-    is_stage,
-    stage_at,
-)
-from tillwise.operators.joins import HotKeys, lookup, union_all
+from tillwise.functions.exact import percent
+from tillwise.functions.rules import ADD_TO_CART, CHECKOUT_START, PURCHASE, SESSION_START, is_stage
+from tillwise.operators.joins import lookup
 
 
 def stage_sessions(events: DataFrame) -> DataFrame:
@@ -31,18 +21,18 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     """Distinct sessions per stage, with their share of the first and of the previous stage.
 
     Every (stage_order, stage) found is a stage, and each is counted on its own, so a rate can pass
-    100 and a drop-off can be negative. :func:`ordered_funnel` is the strict alternative.
+    100 and a drop-off can be negative. The ``ordered`` module has the strict alternative.
     """
     order = funnel_order()
     reached = F.col("sessions_reached")
     entered = F.first(reached).over(Window.orderBy(*order))
     before = F.lag(reached).over(Window.orderBy(*order))
-    return stage_sessions(events).select(
-        "*",
-        percent(reached, entered).alias("pct_of_total"),
-        percent(reached, before).alias("pct_of_prev_stage"),
-        (before - reached).alias("drop_off_count"),
-    ).orderBy(*order)
+    rates = {
+        "pct_of_total": percent(reached, entered),
+        "pct_of_prev_stage": percent(reached, before),
+        "drop_off_count": before - reached,
+    }
+    return stage_sessions(events).withColumns(rates).orderBy(*order)
 
 
 def channel_funnel(events: DataFrame, channels: DataFrame) -> DataFrame:
@@ -72,54 +62,3 @@ def channel_funnel(events: DataFrame, channels: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc_nulls_first("overall_conversion_pct"), "channel_name")
     )
-
-
-def ordered_funnel(events: DataFrame) -> DataFrame:
-    """A funnel per start month and channel in which a stage counts only after all earlier ones in time."""
-    timed = events.dropna(subset=["session_id", "stage_timestamp"])
-    hot = HotKeys(timed, "session_id")
-    survivors = [_started_sessions(timed)]
-    for stage in STAGES[1:]:
-        survivors.append(_advance(survivors[-1], timed.where(is_stage(stage)), hot))
-
-    steps = list(range(1, len(STAGES) + 1))
-    passes = union_all(sessions.withColumn("step", F.lit(step)) for step, sessions in zip(steps, survivors))
-    per_step = [F.count(F.when(F.col("step") == step, F.col("reached_at"))) for step in steps]
-    reached = F.get("reached", F.col("step") - 1)
-    return (
-        passes.groupBy("start_month", "channel_id")
-        .agg(F.array(*per_step).alias("reached"))
-        .withColumn("step", F.explode(F.lit(steps)))
-        .select(
-            "start_month",
-            "channel_id",
-            "step",
-            stage_at("step").alias("stage"),
-            reached.alias("sessions_reached"),
-            quotient(reached, F.get("reached", F.col("step") - 2)).alias("share_of_prev_step"),
-        )
-    )
-
-
-def _started_sessions(events: DataFrame) -> DataFrame:
-    """Each session's earliest start, which gives it its month and channel."""
-    start_order = sort_key("stage_timestamp", *nulls_last("channel_id"))
-    return (
-        events.where(is_stage(SESSION_START))
-        .groupBy("session_id")
-        .agg(
-            F.min_by("channel_id", start_order).alias("channel_id"),
-            F.min("stage_timestamp").alias("reached_at"),
-        )
-        .withColumn("start_month", month_start("reached_at"))
-    )
-
-
-def _advance(sessions: DataFrame, next_stage: DataFrame, hot: HotKeys) -> DataFrame:
-    """The sessions with a ``next_stage`` event at or after ``reached_at``, which moves to the earliest."""
-    return (
-        lookup(next_stage.select("session_id", "stage_timestamp"), sessions, "session_id", "inner", hot)
-        .where(F.col("stage_timestamp") >= F.col("reached_at"))
-        .groupBy("session_id", "start_month", "channel_id")
-        .agg(F.min("stage_timestamp").alias("reached_at"))
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.funnel import conversion, sessions, timing
+from tillwise.analytics.funnel import conversion, ordered, sessions, significance, timing
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 
@@ -18,9 +18,15 @@ def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.channel_funnel(tables["fact_events"], tables["dim_marketing_channel"])
 
 
+def conversion_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which differences between channels' conversion rates are too large to be chance."""
+    tables = Tables(spark, data_dir)
+    return significance.conversion_significance(tables["fact_events"], tables["dim_marketing_channel"])
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict funnel by month and channel, in which stages must happen in order."""
-    return conversion.ordered_funnel(Tables(spark, data_dir)["fact_events"])
+    return ordered.ordered_funnel(Tables(spark, data_dir)["fact_events"])
 
 
 def time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +48,9 @@ def session_summary(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Rebuild ``fact_sessions``, so that questions about sessions need not scan the event log."""
     summary = sessions.session_summary(Tables(spark, data_dir)["fact_events"])
     return Warehouse(spark, out_dir).table("fact_sessions").replace(summary).read()
+
+
+def stitch_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild ``stitched_events``, in which the steps before a sign-in have their customer, for attribution."""
+    stitched = sessions.stitch_customers(Tables(spark, data_dir)["fact_events"])
+    return Warehouse(spark, out_dir).table("stitched_events").replace(stitched).read()

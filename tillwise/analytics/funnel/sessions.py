@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nulls_last, sort_key
 from tillwise.functions.exact import quotient
 from tillwise.functions.rules import PRODUCT_VIEW, funnel_step, is_converted, is_stage, stage_at
-from tillwise.operators.sequences import following, in_sequence
+from tillwise.operators.joins import lookup
+from tillwise.operators.sequences import distinct_with_next
+from tillwise.sources.scratch import materialize
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -37,15 +39,26 @@ def stage_transitions(events: DataFrame) -> DataFrame:
 
     Copies of an event count once. The shares of each ``from_stage`` add up to 1.
     """
-    steps = (
-        events.select("session_id", "stage_timestamp", "stage_order", "stage")
-        .dropna(subset=["session_id", "stage_timestamp", "stage"])
-        .distinct()
-    )
-    order = ["stage_timestamp", *nulls_last("stage_order"), "stage"]
+    needed = ["session_id", "stage_timestamp", "stage"]
+    steps = events.select(*needed, "stage_order").dropna(subset=needed)
     return (
-        in_sequence(steps, ["session_id"], order, to_stage=following("stage"))
-        .groupBy(F.col("stage").alias("from_stage"), "to_stage")
+        distinct_with_next(steps, ["session_id"], ["stage_timestamp", *nulls_last("stage_order"), "stage"])
+        .groupBy(F.col("stage").alias("from_stage"), F.col("next.stage").alias("to_stage"))
         .agg(F.count("*").alias("moves"), F.count_distinct("session_id").alias("sessions"))
         .withColumn("share", quotient("moves", F.sum("moves").over(Window.partitionBy("from_stage"))))
     )
+
+
+def stitch_customers(events: DataFrame) -> DataFrame:
+    """Every event, with a missing ``user_key`` taken from its session and ``stitched`` telling where it was.
+
+    A session in which several customers sign in, as on a placeholder id, names none of them.
+    """
+    user = F.col("user_key")
+    is_one_customer = (F.min(user) == F.max(user)) & (F.count(user) < F.count("*"))
+    owners = materialize(
+        events.groupBy("session_id").agg(F.when(is_one_customer, F.min(user)).alias("user_key")).dropna()
+    )
+    anonymous = lookup(events.where(user.isNull()).drop("user_key"), owners, "session_id")
+    signed_in = events.where(user.isNotNull()).withColumn("stitched", F.lit(False))
+    return signed_in.unionByName(anonymous.withColumn("stitched", user.isNotNull()))

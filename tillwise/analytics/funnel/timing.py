@@ -10,6 +10,7 @@ from tillwise.functions.dates import micros_between
 from tillwise.functions.exact import ratio
 from tillwise.functions.rules import CONVERTED_PREFIX, PURCHASE, SESSION_START, is_converted, is_stage
 from tillwise.operators.sequences import group_sum, in_sequence, previous, running_sum
+from tillwise.operators.skew import Copies
 from tillwise.sources.scratch import materialize
 
 _MICROS_PER_SECOND = 1_000_000
@@ -18,7 +19,7 @@ _WIDE_INTEGER = "decimal(20,0)"
 
 
 def with_previous_time(steps: DataFrame) -> DataFrame:
-    """Add ``previous_at`` to distinct events: the time of the one before by stage number, time and label."""
+    """Add ``previous_at`` to events: the time of the one before by stage number, time and label."""
     order = [*nulls_last("stage_order"), *nulls_last("stage_timestamp"), *nulls_last("stage")]
     return in_sequence(steps, ["session_id"], order, previous_at=previous("stage_timestamp"))
 
@@ -29,13 +30,10 @@ def time_to_convert(events: DataFrame, converted_prefix: str = CONVERTED_PREFIX)
     Events follow each other by stage number, not by time, so a gap can be negative or span a skipped
     stage. ``n_sessions`` counts the events that follow a timed event, copies included.
     """
-    steps = with_previous_time(
-        events.where(is_converted(converted_prefix))
-        .groupBy("session_id", "stage_order", "stage_timestamp", "stage")
-        .agg(F.count("*").alias("copies"))
-    )
+    converted = events.where(is_converted(converted_prefix))
+    steps = with_previous_time(Copies(converted.select("session_id", "stage_order", "stage_timestamp", "stage")).folded)
 
-    # Of an event's copies the first follows the previous event; the others follow a copy, with no gap.
+    # Of folded copies the first follows the previous event; the others follow a copy, with no gap.
     after_previous = F.col("previous_at").isNotNull().cast("long")
     after_copy = F.when(F.col("stage_timestamp").isNotNull(), F.col("copies") - 1).otherwise(0)
     gap = micros_between("previous_at", "stage_timestamp")

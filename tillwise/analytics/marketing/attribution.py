@@ -1,20 +1,21 @@
 """Crediting orders to the session starts that led up to them.
 
 Orders have no time of day, so a touch belongs to an order if it falls on the order's day or within
-the look-back before it. Touches are reduced to days and met through a window, never joined to
-orders one by one, which would multiply a shared account's touches by its orders.
+the look-back before it. Touches and orders meet in a window and are never joined
+one by one, which would multiply a shared account's touches by its orders.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.analytics.sales import each_order_once
-from tillwise.functions.columns import sort_key
+from tillwise.analytics.sales import each_order_once, identified
 from tillwise.functions.dates import day_of
-from tillwise.functions.exact import quotient, total_or_zero
+from tillwise.functions.exact import mean, quotient, total_or_zero
 from tillwise.functions.rules import SESSION_START, follows_within, is_stage
 from tillwise.operators.joins import union_all
-from tillwise.operators.sequences import in_sequence, running_max
+from tillwise.operators.sequences import distinct_with_next, running_max
 
 LOOK_BACK_DAYS = 30
 
@@ -26,34 +27,32 @@ def touches(events: DataFrame) -> DataFrame:
 
 def last_touch_attribution(sales: DataFrame, events: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Each order with the time and channel of its latest touch, or nulls. Ties go to the smallest channel."""
-    touch = F.struct("stage_timestamp", "channel_id")
-    # The bitwise complement reverses the order of channel ids and cannot overflow.
-    preference = sort_key("stage_timestamp", F.bitwise_not("channel_id"))
-    daily_touches = (
-        touches(events)
-        .groupBy("user_key", day_of("stage_timestamp").alias("order_date"))
-        .agg(F.max_by(touch, preference).alias("touch"))
-    )
-    orders = each_order_once(sales, "user_key", "order_date", "channel_id", "total_payment_value")
-    # A day's touch has no order id, so it sorts ahead of the day's orders.
-    timeline = in_sequence(
-        union_all([orders, daily_touches]), ["user_key"], ["order_date", "order_id"], last=running_max("touch")
+    # The bitwise complement reverses the order of channel ids and cannot overflow, so the greatest touch wins.
+    touch = F.struct(F.col("stage_timestamp").alias("at"), F.bitwise_not("channel_id").alias("complement"))
+    visits = touches(events).select("user_key", day_of("stage_timestamp").alias("order_date"), touch.alias("touch"))
+    orders = sales.select("user_key", "order_date", "order_id", "channel_id", "total_payment_value")
+    # Touches have no order id, so they sort ahead of their day's orders.
+    timeline = distinct_with_next(
+        union_all([orders, visits]), ["user_key"], ["order_date", "order_id", "touch"], last=running_max("touch")
     )
-    is_recent = follows_within(day_of("last.stage_timestamp"), "order_date", look_back_days)
+    is_recent = follows_within(day_of("last.at"), "order_date", look_back_days)
     return timeline.where(F.col("touch").isNull()).select(
         "order_id",
         "order_date",
         F.col("channel_id").alias("order_channel_id"),
         "total_payment_value",
-        F.when(is_recent, F.col("last.stage_timestamp")).alias("touch_at"),
-        F.when(is_recent, F.col("last.channel_id")).alias("touch_channel_id"),
+        F.when(is_recent, F.col("last.at")).alias("touch_at"),
+        F.when(is_recent, F.bitwise_not("last.complement")).alias("touch_channel_id"),
     )
 
 
-def linear_attribution(sales: DataFrame, events: DataFrame, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
-    """Orders and revenue per month and channel, with each order split evenly over its touches.
+def shared_attribution(
+    sales: DataFrame, events: DataFrame, half_life_days: float = math.inf, look_back_days: int = LOOK_BACK_DAYS
+) -> DataFrame:
+    """Orders and revenue per month and channel, with each order split over its touches.
 
-    Orders without a touch go to the null channel, so each month adds up to its sales.
+    A touch's weight halves with every ``half_life_days`` before the order; by default all weigh the
+    same. Orders without a touch go to the null channel, so each month adds up to its sales.
     """
     daily_touches = (
         touches(events)
@@ -65,13 +64,19 @@ def linear_attribution(sales: DataFrame, events: DataFrame, look_back_days: int
         .groupBy("user_key", F.col("order_date").alias("day"), "year_month")
         .agg(F.count("*").alias("orders"), total_or_zero("total_payment_value").alias("revenue"))
     )
+    # A list of claims has at most one entry per channel and day of the look-back.
     recent = Window.partitionBy("user_key").orderBy(F.unix_date("day")).rangeBetween(-look_back_days, 0)
-    claim = F.when(F.col("touches").isNotNull(), F.struct("channel_id", "touches"))
-    share = F.coalesce(quotient("claim.touches", "all_touches"), F.lit(1.0))
+    claims = F.collect_list(F.when(F.col("touches").isNotNull(), F.struct("channel_id", "day", "touches")))
+
+    def weight(claim: Column) -> Column:
+        return claim["touches"] * F.pow(0.5, F.datediff("day", claim["day"]) / half_life_days)
+
+    share = F.coalesce(quotient(weight(F.col("claim")), "all_weights"), F.lit(1.0))
     return (
         union_all([daily_orders, daily_touches])
-        .withColumns({"claims": F.collect_list(claim).over(recent), "all_touches": F.sum("touches").over(recent)})
+        .withColumn("claims", claims.over(recent))
         .where(F.col("orders").isNotNull())
+        .withColumn("all_weights", F.aggregate("claims", F.lit(0.0), lambda so_far, claim: so_far + weight(claim)))
         .withColumn("claim", F.explode_outer("claims"))
         .groupBy("year_month", F.col("claim.channel_id").alias("channel_id"))
         .agg(
@@ -79,3 +84,22 @@ def linear_attribution(sales: DataFrame, events: DataFrame, look_back_days: int
             F.sum(F.col("revenue") * share).alias("credited_revenue"),
         )
     )
+
+
+def channel_switching(sales: DataFrame) -> DataFrame:
+    """How often a known customer's order in one channel is followed by their next in another, and how soon.
+
+    Copies count once, and null is a channel. The shares of each ``from_channel_id`` add up to 1.
+    """
+    orders = identified(sales).select("user_key", "order_date", "order_id", "channel_id")
+    leaving = F.sum("repeat_orders").over(Window.partitionBy("from_channel_id"))
+    return (
+        distinct_with_next(orders, ["user_key"], ["order_date", "order_id"])
+        .where(F.col("next").isNotNull())
+        .groupBy(F.col("channel_id").alias("from_channel_id"), F.col("next.channel_id").alias("to_channel_id"))
+        .agg(
+            F.count("*").alias("repeat_orders"),
+            mean(F.datediff("next.order_date", "order_date")).alias("mean_days_between"),
+        )
+        .withColumn("share", quotient("repeat_orders", leaving))
+    )

@@ -70,7 +70,18 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales shared evenly among all the visits of the 30 days before each order."""
     tables = Tables(spark, data_dir)
-    return attribution.linear_attribution(load_sales(tables), tables["fact_events"])
+    return attribution.shared_attribution(load_sales(tables), tables["fact_events"])
+
+
+def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+    """Monthly sales shared among the visits before each order, where a week's age halves a visit's part."""
+    tables = Tables(spark, data_dir)
+    return attribution.shared_attribution(load_sales(tables), tables["fact_events"], half_life_days)
+
+
+def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels keep their customers, and which win them only to hand them to another."""
+    return attribution.channel_switching(load_sales(Tables(spark, data_dir)))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ channels whatever the number of events, and the chain is solved on it exactly.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import nulls_last
 from tillwise.functions.rules import PURCHASE, SESSION_START, is_stage
-from tillwise.operators.sequences import following, in_sequence, previous
+from tillwise.operators.sequences import distinct_with_next
+from tillwise.session import small_frame
 
 # The chain is solved in memory, so an event log with more channel ids than this is refused.
 MAX_CHANNELS = 2_000
 
-START, CHANNEL, WON, LOST = "START", "CHANNEL", "WON", "LOST"
 _RESULT = "channel_id BIGINT, touches BIGINT, removal_effect DOUBLE, credited_conversions DOUBLE"
 
 
@@ -23,79 +24,53 @@ def markov_attribution(events: DataFrame) -> DataFrame:
 
     ``credited_conversions`` splits the won journeys in proportion. Both are null if none is won.
     """
-    most_moves = (MAX_CHANNELS + 2) ** 2
+    most_moves = MAX_CHANNELS * (MAX_CHANNELS + 2)
     moves = journey_moves(events).take(most_moves + 1)
-    channels = sorted({move.from_channel for move in moves if move.from_state == CHANNEL})
+    channels = sorted({move.channel_id for move in moves})
     if len(moves) > most_moves or len(channels) > MAX_CHANNELS:
         raise ValueError(f"The events name more than {MAX_CHANNELS} channels; group them before attributing")
-    return events.sparkSession.createDataFrame(_credit(moves, channels), _RESULT)
+    return small_frame(events.sparkSession, _credit(moves, channels), _RESULT)
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
-    """``moves`` per (from_state, from_channel, to_state, to_channel) over all journeys.
+    """How many ``moves`` lead from a touch in ``channel_id`` to one in ``next_channel``, or end a journey.
 
-    A journey is a customer's session starts up to a purchase, or up to the end of their history.
+    A journey is a customer's session starts up to a purchase, which makes its last move ``won``, or
+    up to the end of their history.
     """
     is_touch = is_stage(SESSION_START) & F.col("channel_id").isNotNull()
+    # A purchase is a point without a channel, and follows the touches of the same moment.
     points = (
         events.where(is_touch | is_stage(PURCHASE))
         .dropna(subset=["user_key", "stage_timestamp"])
-        .select(
-            "user_key",
-            "stage_timestamp",
-            is_stage(PURCHASE).alias("converts"),
-            F.when(is_touch, F.col("channel_id")).alias("channel_id"),
-        )
-        .distinct()
+        .select("user_key", "stage_timestamp", F.when(is_touch, F.col("channel_id")).alias("channel_id"))
     )
-    touches = in_sequence(
-        points,
-        ["user_key"],
-        ["stage_timestamp", "converts", "channel_id"],
-        previous_channel=previous("channel_id"),
-        next_channel=following("channel_id"),
-        next_converts=following("converts"),
-    ).where(~F.col("converts"))
-
-    next_state = F.when(F.col("next_converts"), WON).when(~F.col("next_converts"), CHANNEL).otherwise(LOST)
-    leaving = _move(CHANNEL, F.col("channel_id"), next_state, F.col("next_channel"))
-    opening = _move(START, F.lit(None).cast("long"), F.lit(CHANNEL), F.col("channel_id"))
+    is_won = F.col("next").isNotNull() & F.col("next.channel_id").isNull()
     return (
-        touches.select(F.inline(F.array(leaving, F.when(F.col("previous_channel").isNull(), opening))))
-        .dropna(subset=["from_state"])
-        .groupBy("from_state", "from_channel", "to_state", "to_channel")
+        distinct_with_next(points, ["user_key"], ["stage_timestamp", *nulls_last("channel_id")])
+        .dropna(subset=["channel_id"])
+        .groupBy("channel_id", F.col("next.channel_id").alias("next_channel"), is_won.alias("won"))
         .agg(F.count("*").alias("moves"))
     )
 
 
-def _move(from_state: str, from_channel: Column, to_state: Column, to_channel: Column) -> Column:
-    return F.struct(
-        F.lit(from_state).alias("from_state"),
-        from_channel.alias("from_channel"),
-        to_state.alias("to_state"),
-        to_channel.alias("to_channel"),
-    )
-
-
 def _credit(moves: list[Row], channels: list[int]) -> list[tuple]:
     index = {channel: i for i, channel in enumerate(channels)}
     size = len(channels)
-    between, (opened, won, touches) = np.zeros((size, size)), np.zeros((3, size), dtype=np.int64)
+    between, (won, touches) = np.zeros((size, size), dtype=np.int64), np.zeros((2, size), dtype=np.int64)
     for move in moves:
-        if move.from_state == START:
-            opened[index[move.to_channel]] = move.moves
-            continue
-        touches[index[move.from_channel]] += move.moves
-        if move.to_state == CHANNEL:
-            between[index[move.from_channel], index[move.to_channel]] = move.moves
-        elif move.to_state == WON:
-            won[index[move.from_channel]] = move.moves
+        touches[index[move.channel_id]] += move.moves
+        if move.won:
+            won[index[move.channel_id]] = move.moves
+        elif move.next_channel is not None:
+            between[index[move.channel_id], index[move.next_channel]] = move.moves
     if not won.any():
         return [(channel, count, None, None) for channel, count in zip(channels, touches.tolist())]
 
     # visits[i, j] is the expected number of visits to j from i. Removing a channel loses the journeys
     # that ever enter it and would have been won from there, so one inverse serves all channels.
     visits = np.linalg.inv(np.eye(size) - between / touches[:, None])
+    opened = touches - between.sum(axis=0)
     start = opened / opened.sum()
     wins_from = visits @ (won / touches)
     ever_enters = start @ visits / np.diag(visits)

@@ -87,4 +87,4 @@ def frequent_category_sets(
 
 
 def _baskets(items: DataFrame) -> DataFrame:
-    return materialize(items.select("order_id", "product_key").dropna().distinct().toDF("group", "member"))
+    return items.select("order_id", "product_key").dropna().toDF("group", "member")

@@ -45,7 +45,7 @@ def product_abc_classes(items: DataFrame, a_percent: int = 80, b_percent: int =
     one that crosses a line still belongs above it.
     """
     ranked = in_sequence(
-        product_revenue(items).where(F.col("revenue") > 0),
+        materialize(product_revenue(items).where(F.col("revenue") > 0)),
         [],
         [-F.col("revenue"), "product_key"],
         product_rank=row_number(),

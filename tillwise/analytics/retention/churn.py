@@ -14,7 +14,7 @@ from tillwise.functions.dates import month_start
 from tillwise.functions.exact import MONEY_TOTAL, percent
 from tillwise.functions.rules import HORIZON_DAYS, follows_within
 from tillwise.operators.sequences import following, in_sequence, running_sum
-from tillwise.operators.series import count_up
+from tillwise.operators.skew import Copies
 
 HORIZONS = (30, 60, 90, 180, 365)
 
@@ -91,9 +91,9 @@ def order_churn_summary(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> D
 def order_churn_flags(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Every sale with its place in the customer's history, the next order and the revenue so far."""
     amount = F.zeroifnull("total_payment_value").alias("amount")
-    orders = sales.groupBy("user_key", "order_date", "order_id", amount).agg(F.count("*").alias("copies"))
+    copies = Copies(sales.select("user_key", "order_date", "order_id", amount))
     history = in_sequence(
-        orders,
+        copies.folded,
         ["user_key"],
         ["order_date", "order_id"],
         rows_so_far=running_sum("copies"),
@@ -101,10 +101,10 @@ def order_churn_flags(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
         following_date=following("order_date"),
     )
 
-    # The sequence describes an order's last copy. Earlier copies count back from it.
+    # The sequence describes the last of folded copies. Earlier copies count back from it.
     later_copies = F.col("copies") - F.col("copy")
     next_date = F.when(later_copies > 0, F.col("order_date")).otherwise(F.col("following_date"))
-    return count_up(history, "copies", "copy").select(
+    return copies.unfold(history).select(
         "user_key",
         (F.col("rows_so_far") - later_copies).alias("order_number"),
         "order_id",

@@ -74,7 +74,7 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
 def _score_steps(customers: DataFrame, merits: dict[str, Column]) -> dict[str, list]:
     """Per score, the least merit that earns a 2, a 3 and so on, as far as anybody does."""
     entries = [F.struct(F.lit(score).alias("score"), merit.alias("merit")) for score, merit in merits.items()]
-    histogram = customers.select(F.inline(F.array(*entries))).groupBy("score", "merit").count()
+    histogram = materialize(customers.select(F.inline(F.array(*entries))).groupBy("score", "merit").count())
     ranked = in_sequence(histogram, ["score"], ["merit"], rank=running_sum("count"), of=group_sum("count"))
     worse = F.col("rank") - F.col("count")
     least_merits = [

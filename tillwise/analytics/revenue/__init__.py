@@ -1 +1 @@
-"""Revenue over time, and by state and category."""
+"""Revenue over time and by state and category, and what moves it."""

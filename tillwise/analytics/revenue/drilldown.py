@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import each_order_once, with_dates
 from tillwise.functions.exact import total
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_group
+from tillwise.operators.skew import HotKeys
 
 
 def state_category_revenue(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.revenue import drilldown, trends
+from tillwise.analytics.revenue import drilldown, growth, payments, trends
 from tillwise.analytics.sales import load_sales
 from tillwise.sources.tables import Tables
+from tillwise.warehouse.delivery import accepted_orders
 
 
 def aov_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,25 @@ def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["fact_orders"],
         tables["dim_date"],
     )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue rose or fell each month: new, returning, growing, shrinking and lost customers."""
+    return growth.revenue_bridge(load_sales(Tables(spark, data_dir)))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether order values rise because prices do, or because customers choose dearer products."""
+    tables = Tables(spark, data_dir)
+    return growth.price_index(load_sales(tables), tables["fact_order_items"])
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's revenue hangs on a few customers."""
+    return growth.revenue_concentration(load_sales(Tables(spark, data_dir)))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment types bring in a delivery's money, and how long each keeps the shop waiting."""
+    tables = Tables(spark, data_dir)
+    return payments.payment_mix(accepted_orders(tables["raw_orders"]), tables["raw_payments"])

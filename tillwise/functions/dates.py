@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
-_MINUTES_PER_DAY = 24 * 60
+MINUTES_PER_DAY = 24 * 60
 
 
 def day_of(time: ColumnOrName) -> Column:
@@ -32,6 +32,14 @@ def date_key(time: ColumnOrName) -> Column:
     return (F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)).cast("long")
 
 
+def month_of_key(key: ColumnOrName) -> Column:
+    """The month of a :func:`date_key` as yyyy-MM; null if the number has no such month."""
+    digits = as_column(key).cast("string")
+    year, month = F.substring(digits, 1, 4), F.substring(digits, 5, 2)
+    is_plausible = as_column(key).between(10_000_000, 99_999_999) & month.between("01", "12")
+    return F.when(is_plausible, F.concat_ws("-", year, month))
+
+
 def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar months from the month of ``start`` to the month of ``end``."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
@@ -50,10 +58,10 @@ def minutes(count: int) -> Column:
 
 def time_slot(time: ColumnOrName, slot_minutes: int) -> Column:
     """The number of the slot that a time falls in, when time since 1970 is cut into ``slot_minutes``."""
-    minute = F.unix_date(day_of(time)).cast("long") * _MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
+    minute = F.unix_date(day_of(time)).cast("long") * MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
     return F.floor(minute / slot_minutes)
 
 
 def slot_day(slot: ColumnOrName, slot_minutes: int) -> Column:
     """The day on which a :func:`time_slot` begins."""
-    return F.date_from_unix_date(F.floor(as_column(slot) * slot_minutes / _MINUTES_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(as_column(slot) * slot_minutes / MINUTES_PER_DAY).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nulls_last, sort_key
 from tillwise.functions.dates import day_of, micros_between
 from tillwise.functions.rules import ADD_TO_CART, CHECKOUT_START, HORIZON_DAYS, PRODUCT_VIEW, PURCHASE, is_stage
-from tillwise.models.linear import TEST, TRAIN, fit_classifier, predict
+from tillwise.models.linear import TEST, TRAIN, fit_probability, probability
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 
@@ -18,9 +18,9 @@ def predict_cart_conversion(events: DataFrame, test_days: int = HORIZON_DAYS) ->
     sessions = materialize(describe_carts(events))
     age = F.datediff(sessions.agg(day_of(F.max("cart_at"))).scalar(), day_of("cart_at"))
     sessions = sessions.withColumn("split", F.when(age < test_days, TEST).otherwise(TRAIN))
-    model = fit_classifier(sessions.where(F.col("split") == TRAIN), FEATURES, "purchased")
-    scored = predict(model, sessions, "purchase_probability")
-    return scored.select("session_id", "cart_at", "split", "purchased", "purchase_probability")
+    model = fit_probability(sessions.where(F.col("split") == TRAIN), FEATURES, "purchased")
+    purchases = probability(model, sessions).alias("purchase_probability")
+    return sessions.select("session_id", "cart_at", "split", "purchased", purchases)
 
 
 def describe_carts(events: DataFrame) -> DataFrame:

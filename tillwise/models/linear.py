@@ -1,62 +1,118 @@
-"""Ridge-penalized linear models over hashed features, fitted with Spark ML.
+"""Ridge-penalized generalized linear models, fitted with Spark ML and kept as a small table of weights.
 
-Hashing needs no vocabulary, so a model's size is fixed however many states or categories there are,
-and a value that training never saw simply adds nothing.
+Training rows are first folded into one weighted row per combination of features, so the solver's
+passes do not grow with the data. Scoring is a plain column expression. Text columns are categories,
+in which null is a value and a value that training never saw adds nothing.
 """
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAIN, TEST, OPEN = "train", "test", "open"
-
-_HASH_SLOTS = 2**14
-_MAX_ITERATIONS = 60
-_TOLERANCE = 1e-5
-# Penalties are priors of a fixed strength, so they fade as training rows are added.
-_CLASSIFIER_PRIOR = 20.0
-_REGRESSOR_PRIOR = 200.0
-
-
-def fit_classifier(training: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Logistic regression on a 0/1 ``label``. Text columns are categories, and nulls are skipped.
-
-    Without examples of both classes there is nothing to learn, and the model is a smoothed base rate.
-    """
-    count, positives = training.agg(F.count(label), F.zeroifnull(F.sum(label))).first()
-    if positives in (0, count):
-        return _constant((positives + 1) / (count + 2))
-    return _fit(LogisticRegression(labelCol=label, regParam=_CLASSIFIER_PRIOR / count), training, features)
-
+from tillwise.sources.scratch import materialize
 
-def fit_regressor(training: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Ridge regression on ``label``, or its mean if it does not vary."""
-    count, mean, spread = training.agg(F.count(label), F.avg(label), F.stddev_pop(label)).first()
-    if not spread:
-        return _constant(mean or 0.0)
-    # Spark divides the penalty by the label's standard deviation.
-    return _fit(LinearRegression(labelCol=label, regParam=_REGRESSOR_PRIOR * spread / count), training, features)
+# A model: the weight of the intercept, of each numeric feature, and of each category value as "feature=value".
+Weights = dict[str, float]
 
-
-def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: the probability of class 1, or the predicted value."""
-    scored = model.transform(rows)
-    value = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*rows.columns, value.alias(name))
-
-
-def _fit(estimator: LogisticRegression | LinearRegression, training: DataFrame, features: Sequence[str]) -> PipelineModel:
-    # Unstandardized, the penalty shrinks rare categories most, which is where the noise is.
-    estimator.setParams(standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(training))])
-
-
-def _constant(value: float) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, DOUBLE('{value}') AS prediction FROM __THIS__")])
+TRAIN, TEST, OPEN = "train", "test", "open"
+INTERCEPT = "(intercept)"
+
+# The solver holds a square matrix of the terms, so only the most widespread values get a weight of their own.
+_MAX_LEVELS = 1024
+# For training, numeric features are rounded to this step. They should be of a size near 1, as logarithms are.
+_NUMBER_STEP = 0.25
+# The precision of a weight's prior. The penalty that it amounts to fades as training rows are added.
+_PRIOR = 20.0
+_TOLERANCE = 1e-3
+# Spark's first guess at a zero amount. The solver overshoots from far below, so amounts are scaled to this mean.
+_LOWEST_GUESS = 0.1
+
+
+def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Weights:
+    """Logistic regression on a 0/1 ``label``. Without examples of both classes, a smoothed base rate."""
+    cells = _fold(training, features, label)
+    count, total, _ = _moments(cells)
+    if total in (0, count):
+        return {INTERCEPT: math.log((total + 1) / (count - total + 1))}
+    return _fit(cells, features, "binomial", information=total * (1 - total / count))
+
+
+def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> Weights:
+    """Quasi-Poisson regression on a non-negative ``label``: each feature scales the expected amount."""
+    cells = _fold(training, features, label)
+    count, total, squares = _moments(cells)
+    if total == 0:
+        return {INTERCEPT: -math.inf}
+    unit = total / count / _LOWEST_GUESS
+    weights = _fit(cells.withColumn("label", F.col("label") / unit), features, "poisson", total**2 / squares)
+    return {**weights, INTERCEPT: weights[INTERCEPT] + math.log(unit)}
+
+
+def probability(weights: Weights, rows: DataFrame) -> Column:
+    """What a model from :func:`fit_probability` predicts for each of ``rows``."""
+    return 1 / (1 + F.exp(-_weighted_sum(weights, rows)))
+
+
+def expected_amount(weights: Weights, rows: DataFrame) -> Column:
+    """What a model from :func:`fit_amount` predicts for each of ``rows``."""
+    return F.exp(_weighted_sum(weights, rows))
+
+
+def _fold(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    keys = [
+        F.col(name) if kind == "string" else (F.rint(_number(name) / _NUMBER_STEP) * _NUMBER_STEP).alias(name)
+        for name, kind in training.select(*features).dtypes
+    ]
+    value = F.col(label).cast("double")
+    return materialize(
+        training.groupBy(*keys).agg(
+            F.count("*").alias("rows"), F.avg(value).alias("label"), F.sum(value * value).alias("squares")
+        )
+    )
+
+
+def _moments(cells: DataFrame) -> tuple[int, float, float]:
+    """The number of training rows, the sum of their labels and the sum of the labels' squares."""
+    sums = [F.sum("rows"), F.sum(F.col("rows") * F.col("label")), F.sum("squares")]
+    return cells.agg(*map(F.zeroifnull, sums)).first()
+
+
+def _fit(cells: DataFrame, features: Sequence[str], family: str, information: float) -> Weights:
+    """Spark states a penalty relative to the ``information`` that all rows together hold on a weight."""
+    categories = [name for name, kind in cells.select(*features).dtypes if kind == "string"]
+    numbers = [name for name in features if name not in categories]
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="levels", vocabSize=_MAX_LEVELS),
+        VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features"),
+        GeneralizedLinearRegression(family=family, weightCol="rows", regParam=_PRIOR / information, tol=_TOLERANCE),
+    ]
+    examples = cells.withColumn("terms", F.array(*map(_term, categories)).cast("array<string>"))
+    levels, _, model = Pipeline(stages=stages).fit(examples).stages
+    terms = [*numbers, *levels.vocabulary]
+    return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist(), strict=True))}
+
+
+def _weighted_sum(weights: Weights, rows: DataFrame) -> Column:
+    result = F.lit(weights[INTERCEPT])
+    for name, kind in rows.dtypes:
+        own = {term: weight for term, weight in weights.items() if term.partition("=")[0] == name}
+        if own and kind == "string":
+            by_term = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            result += F.zeroifnull(F.try_element_at(by_term, _term(name)))
+        elif own:
+            result += own[name] * _number(name)
+    return result
+
+
+def _term(category: str) -> Column:
+    return F.concat_ws("=", F.lit(category), category)
+
+
+def _number(name: str) -> Column:
+    return F.zeroifnull(F.col(name).cast("double"))

@@ -1,9 +1,12 @@
 """Item-to-item recommendations from who bought what.
 
-A product's score for a customer is the best evidence for it: the share of all buyers who have it, or,
-if higher, the share among the buyers of something that the customer owns. Because the score is a
-maximum, a customer who owns n products finds their exact top k within the first n + k entries of the
-best-seller list and of each owned product's list. Nobody is scored against the whole catalog.
+Two products are related when customers bought one right after the other, in the same order or the
+next. That makes one link per purchase, so a guest account that has bought the whole catalog costs no
+more than its rows. A product's score for a customer is the share of all buyers who have it, plus its
+strongest relation to something that the customer owns.
+
+Nobody is scored against the whole catalog: for a customer who owns n products, the k best scores lie
+among the related products and the first n + k best sellers.
 """
 
 from pyspark.sql import DataFrame
@@ -12,64 +15,75 @@ from pyspark.sql import functions as F
 from tillwise.analytics.sales import each_order_once, fully_observed, identified
 from tillwise.functions.exact import quotient
 from tillwise.functions.rules import HORIZON_DAYS
-from tillwise.operators.joins import lookup
-from tillwise.operators.pairs import recurring_pairs
+from tillwise.operators.graph import both_directions
+from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
-from tillwise.operators.sequences import group_sum, in_sequence, row_number
+from tillwise.operators.sequences import following, in_sequence, row_number
 from tillwise.operators.series import count_up
+from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize
 
-# Shares among a product's buyers are pulled toward the overall share, as if this many average buyers had it too.
+# A relation is weakened as if this many more customers had bought the first product and not the second.
 PRIOR_BUYERS = 100
 
 
 def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
-    """Distinct (``user_key``, ``product_key``) of the sales at least ``holdout_days`` before the latest."""
+    """When each customer ``first_bought`` each product, in the sales at least ``holdout_days`` before the latest."""
     sales = identified(sales)
-    buyers = each_order_once(sales.where(fully_observed("order_date", sales, holdout_days)), "user_key")
-    lines = items.select("order_id", "product_key").dropna()
-    return lookup(lines, buyers, "order_id", "inner").select("user_key", "product_key").distinct()
+    orders = each_order_once(sales.where(fully_observed("order_date", sales, holdout_days)), "user_key", "order_date")
+    return (
+        lookup(items.select("order_id", "product_key").dropna(), orders, "order_id", "inner")
+        .groupBy("user_key", "product_key")
+        .agg(F.min("order_date").alias("first_bought"))
+    )
 
 
 def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
-    """For each buyer in distinct ``purchases``, the ``k`` best-scoring products that they do not own."""
+    """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own."""
     owned = materialize(purchases)
-    lists = materialize(_ranked_lists(owned))
-
-    # Each customer reads the best-seller list, whose source is null, and the list of each product they own.
-    depths = owned.groupBy("user_key").agg((F.count("*") + k).alias("depth"))
-    readers = lookup(owned.toDF("user_key", "source"), depths, "user_key", "inner")
-    readers = readers.unionByName(depths, allowMissingColumns=True).withColumn("source", F.array("source"))
-    lengths = lists.where(F.col("place") == 1).select("source", "length")
-    readers = lookup(readers, lengths, "source", "inner").withColumn("depth", F.least("depth", "length"))
-    wanted = materialize(count_up(readers, "depth", "place").select("user_key", "source", "place"))
+    customers = materialize(owned.groupBy("user_key").agg((F.count("*") + k).alias("depth")))
+    best_sellers = materialize(_best_sellers(owned, customers.count()))
+    related = materialize(_related_products(owned, best_sellers, k))
 
+    places = count_up(customers, "depth", "place").select("user_key", "place")
+    sources = owned.select("user_key", F.col("product_key").alias("source"))
+    offers = [
+        lookup(places, best_sellers.select("place", "product_key", "score"), "place", "inner"),
+        lookup(sources, related, "source", "inner"),
+        owned.withColumn("is_owned", F.lit(True)),
+    ]
     candidates = (
-        lookup(wanted, lists, ["source", "place"], "inner")
+        union_all(offers)
         .groupBy("user_key", "product_key")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["user_key", "product_key"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("is_owned").isNull())
     )
     best = top_per_group(candidates, ["user_key"], [F.desc("score"), "product_key"], k, "list_rank")
     return best.select("user_key", "list_rank", "product_key", "score")
 
 
-def _ranked_lists(owned: DataFrame) -> DataFrame:
-    """Per ``source``, the products that it speaks for, by ``place``, with ``score`` and the list's ``length``.
-
-    A source is wrapped in an array so that the null of the best-seller list can be joined like any other.
-    """
-    all_buyers = owned.agg(F.count_distinct("user_key")).scalar()
-    best_sellers = owned.groupBy("product_key").count().select("product_key", quotient("count", all_buyers).alias("score"))
+def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
+    """Every bought product with its ``buyers``, its ``place`` among all, and its share of buyers as ``score``."""
+    products = materialize(owned.groupBy("product_key").agg(F.count("*").alias("buyers")))
+    ranked = in_sequence(products, [], [-F.col("buyers"), "product_key"], place=row_number())
+    return ranked.withColumn("score", quotient("buyers", F.lit(customer_count)))
 
-    pairs = recurring_pairs(owned.toDF("group", "member"))
-    columns = ["source", "product_key", "together", "source_buyers", "buyers"]
-    links = pairs.union(pairs.select("b", "a", "together", "groups_b", "groups_a")).toDF(*columns)
-    overall_share = quotient("buyers", all_buyers)
-    # One shared buyer is discounted, because a guest account has bought nearly everything.
-    share = (F.col("together") - 1 + PRIOR_BUYERS * overall_share) / (F.col("source_buyers") + PRIOR_BUYERS)
-    related = links.where(share > overall_share).select("source", "product_key", share.alias("score"))
 
-    entries = related.unionByName(best_sellers, allowMissingColumns=True).withColumn("source", F.array("source"))
-    order = [-F.col("score"), "product_key"]
-    return in_sequence(materialize(entries), ["source"], order, place=row_number(), length=group_sum(F.lit(1)))
+def _related_products(owned: DataFrame, best_sellers: DataFrame, k: int) -> DataFrame:
+    """The model: for each product as ``source``, its ``k`` nearest neighbors with their ``score``."""
+    # Within a day, each customer's products come in a different arbitrary order, so no pair is favored.
+    order = ["first_bought", F.xxhash64("user_key", "a"), "a"]
+    steps = in_sequence(owned.withColumnRenamed("product_key", "a"), ["user_key"], order, b=following("a"))
+    # One customer is discounted, since any two products may meet once by chance.
+    links = materialize(
+        both_directions(steps.dropna(subset=["b"]))
+        .groupBy(F.col("node").alias("source"), F.col("neighbor").alias("product_key"))
+        .agg((F.count("*") - 1).alias("evidence"))
+        .where(F.col("evidence") > 0)
+    )
+    scored = lookup(links, best_sellers.select(F.col("product_key").alias("source"), "buyers"), "source", "inner")
+    shares = best_sellers.select("product_key", "score")
+    scored = lookup(scored, shares, "product_key", "inner", HotKeys(links, "product_key"))
+    scored = scored.withColumn("score", F.col("score") + F.col("evidence") / (F.col("buyers") + PRIOR_BUYERS))
+    nearest = top_per_group(scored, ["source"], [F.desc("score"), "product_key"], k, "nearness")
+    return nearest.select("source", "product_key", "score")

@@ -1,22 +1,16 @@
-"""Fitted models in a warehouse folder."""
-
-import uuid
-
-from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
+"""Fitted models in a warehouse folder, as tables that can be read like any other."""
 
+from tillwise.models.linear import Weights
+from tillwise.session import small_frame
 from tillwise.sources.warehouse import Warehouse
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    """Save a model beside the earlier ones, and make it the current one only once it is complete."""
-    current = warehouse.table(f"models/{name}")
-    folder = f"model-{uuid.uuid4().hex}"
-    model.save(f"{current.path}/{folder}")
-    current.replace(warehouse.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")))
+def save_model(warehouse: Warehouse, name: str, weights: Weights) -> None:
+    """Publish a model as the table ``models/<name>``, with a row per term."""
+    rows = small_frame(warehouse.spark, weights.items(), "term STRING, weight DOUBLE")
+    warehouse.table(f"models/{name}").replace(rows.coalesce(1))
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
+def load_model(warehouse: Warehouse, name: str) -> Weights:
     """The model that was last saved under ``name``."""
-    current = warehouse.table(f"models/{name}")
-    return PipelineModel.load(f"{current.path}/{current.read().first().folder}")
+    return {row.term: row.weight for row in warehouse.table(f"models/{name}").read().collect()}

@@ -52,7 +52,7 @@ def merge(
     return changes
 
 
-def with_actions(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def with_actions(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     """Add ``action`` to a merged table's rows: what ``changes`` did to each, or 'unchanged'."""
-    actions = changes.select(F.col("new")[key].alias(key), F.col("change").alias("action"))
-    return rows.join(actions, key, "left").fillna(UNCHANGED, ["action"])
+    actions = changes.select(*(f"new.{key}" for key in keys), F.col("change").alias("action"))
+    return rows.join(actions, list(keys), "left").fillna(UNCHANGED, ["action"])

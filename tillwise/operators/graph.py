@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import fits_broadcast, lookup
+from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
@@ -32,16 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     that has the lowest hash. That shrinks any graph by a constant factor, so even a long chain needs
     only logarithmically many steps.
     """
-    merges = []
     links = materialize(links.select("a", "b"))
-    while not merges or not links.isEmpty():
+    merges = [materialize(_choose_leaders(links, seed=0))]
+    while not (links := materialize(_contract(links, merges[-1]))).isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
 
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        merged = lookup(leaders, labels.toDF("leader", "later"), "leader")
-        labels = materialize(merged.select("node", F.coalesce("later", "leader").alias("leader")))
+    labels = merges[0]
+    for leaders in merges[1:]:
+        merged = lookup(labels, leaders.toDF("leader", "later"), "leader")
+        labels = merged.select("node", F.coalesce("later", "leader").alias("leader"))
+        # The last merges are small, and all of those are applied in one pass.
+        if leaders is merges[-1] or not fits_broadcast(leaders):
+            labels = materialize(labels)
     return labels.toDF("node", "component")
 
 
@@ -77,20 +80,14 @@ def pagerank(
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
     edges = both_directions(links, "weight")
     nodes = materialize(edges.groupBy("node").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("out")))
-    node_count, mean_out = nodes.agg(F.count("*"), F.avg("out")).first()
+    node_count, mean_out, most_neighbors = nodes.agg(F.count("*"), F.avg("out"), F.max("neighbors")).first()
     if node_count == 0:
         return nodes.select("node", "neighbors", F.lit(0.0).alias("rank"))
 
+    # Flows stay where they are. Without hubs, so do the ranks that a step has summed: one shuffle per step.
     parts = F.ceil(F.col("neighbors") / links_per_part)
-    outflows = lookup(edges, nodes, "node", "inner").select(
-        "node",
-        F.pmod(F.xxhash64("neighbor"), parts).alias("part"),
-        "neighbor",
-        (F.col("weight") / F.col("out")).alias("share"),
-    )
-    # A flow of nothing to itself carries a node's own state into the next step without a second join.
-    to_itself = nodes.select("node", F.lit(0).cast("long"), "node", F.lit(0.0))
-    flows = outflows.union(to_itself).repartition(shuffle_partitions(links.sparkSession), "node", "part").persist()
+    keys = ["node", "part"] if most_neighbors > links_per_part else ["node"]
+    flows = _flows(edges, nodes, parts).repartition(shuffle_partitions(links.sparkSession), *keys).persist()
 
     # While iterating, ranks are scaled to a mean of 1.
     guess = (1 - damping) + damping * F.col("out") / mean_out
@@ -99,8 +96,9 @@ def pagerank(
     try:
         while True:
             for boost in itertools.islice(boosts, _STEPS_PER_WRITE):
-                spread = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-                state = _pagerank_step(flows.join(spread, ["node", "part"]), damping, boost)
+                if "part" in keys:
+                    state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+                state = _pagerank_step(flows.join(state.hint("shuffle_hash"), keys), damping, boost)
             state = materialize(state)
             largest_move = state.agg(F.max(F.abs(F.col("stepped") - F.col("earlier")))).first()[0]
             if largest_move <= tolerance * (1 - damping):
@@ -109,6 +107,18 @@ def pagerank(
         flows.unpersist()
 
 
+def _flows(edges: DataFrame, nodes: DataFrame, parts: Column) -> DataFrame:
+    """The ``share`` of its rank that each ``node`` passes to each ``neighbor``, with a hub's flows in ``parts``."""
+    outflows = lookup(edges, nodes, "node", "inner").select(
+        "node",
+        F.pmod(F.xxhash64("neighbor"), parts).alias("part"),
+        "neighbor",
+        (F.col("weight") / F.col("out")).alias("share"),
+    )
+    # A flow of nothing to itself carries a node's own state into the next step without a second join.
+    return outflows.union(nodes.select("node", F.lit(0).cast("long"), "node", F.lit(0.0)))
+
+
 def _pagerank_step(flows: DataFrame, damping: float, boost: float) -> DataFrame:
     def own(column: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("neighbor"), F.col(column)))

@@ -3,62 +3,44 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import any_of
-from tillwise.operators.frequent import frequent_values
+from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
 
-# A key is hot from this share of the rows, so there are never more than a few thousand hot keys.
-HOT_SHARE = 0.001
 _MIN_SALTS = 128
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-class HotKeys:
-    """The hot values of some key columns of a frame, looked for once and only when a join needs them."""
-
-    def __init__(self, rows: DataFrame, *keys: str):
-        self._fingerprints = rows.select(_fingerprint(keys).alias("fingerprint"))
-        self._found: list[int] | None = None
-
-    def include(self, keys: Sequence[str]) -> Column:
-        """Whether a row's ``keys`` hold one of the hot values."""
-        if self._found is None:
-            hot = frequent_values(self._fingerprints, "fingerprint", HOT_SHARE, HOT_SHARE / 2)
-            self._found = [row.value for row in hot.collect()]
-        return _fingerprint(keys).isin(self._found)
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """``rows.join(table, on, how)`` without sending all rows of a hot key to one task.
 
-    A table that fits the session's broadcast limit is broadcast. Otherwise the hot keys of ``rows``
-    are found first, which runs a job; their rows are spread over many tasks and their partners in
-    ``table`` are copied to each. Pass ``hot`` from a base table when ``rows`` is costly to compute.
-    Which keys count as hot changes the speed, never the result. Salting reads every column of
-    ``rows``, so select the needed ones first.
+    A table that fits the session's broadcast limit is broadcast. Otherwise ``rows`` is probed for hot
+    keys, which runs a job; their rows are spread over many tasks and their partners in ``table`` are
+    copied to each. Pass ``hot`` from a base table when ``rows`` is costly to compute. Salting reads
+    every column of ``rows``, so select the needed ones first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    hot = hot or HotKeys(rows, *keys)
+    if not hot.exist():
+        return rows.join(table, keys, how)
 
     salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
-    is_hot = (hot or HotKeys(rows, *keys)).include(keys)
-    is_unmatchable = any_of(F.col(key).isNull() for key in keys)
+    is_hot = hot.include(keys)
     # A retried task must draw the same salts, which rules out random numbers and sums of doubles.
     # The input partition is part of the hash so that exact copies are spread as well.
-    exact_columns = [name for name, kind in rows.dtypes if kind != "double"]
+    exact_columns = [name for name, kind in rows.dtypes if "double" not in kind]
     lot = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), F.lit(salts))
-    salt = F.when(is_hot | is_unmatchable, lot).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, salt)
+    salted = rows.withColumn(_SALT, F.when(is_hot, lot).otherwise(0))
     return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
@@ -71,8 +53,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    # Hashed as text, so that an INT key on one side and a BIGINT key on the other agree.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -3,14 +3,15 @@
 Pairing up everything within a group is hopeless once a single group holds much of the catalog, and
 nearly all of those pairs would be thrown away. So this is a prefix filter (Chaudhuri, Ganti and
 Kaushik, 2006): every member stays out of its own largest group. A pair that shares two groups still
-meets in the smaller one, and one probe per pair restores the group that was skipped. The largest
+meets in the smaller one, and one lookup per pair restores the group that was skipped. The largest
 group of all makes no pairs, and other large groups pair only their overlap with still larger ones.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import lookup
+from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
@@ -21,18 +22,24 @@ TILE_SIZE = 256
 def recurring_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs ``a`` < ``b`` that are ``together`` in two or more groups.
 
-    ``groups_a`` and ``groups_b`` count all groups of each. ``memberships`` holds distinct non-null
-    (``group``, ``member``) rows and is read several times, so it should be materialized.
+    ``groups_a`` and ``groups_b`` count all groups of each. ``memberships`` holds non-null
+    (``group``, ``member``) rows, of which copies count once.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    distinct = memberships.select("group", "member").distinct()
+    sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
+    sized = materialize(lookup(distinct, sizes, "group", "inner", HotKeys(memberships, "group")))
     members = materialize(
-        lookup(memberships, sizes, "group", "inner")
-        .groupBy("member")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where(F.col("groups") >= 2)
+        sized.groupBy("member")
+        .agg(
+            F.count("*").alias("groups"),
+            F.count_if(F.col("size") > 1).alias("shared_groups"),
+            F.max(F.struct("size", "group")).alias("largest"),
+        )
+        .where(F.col("shared_groups") >= 2)
     )
+    shared = sized.where(F.col("size") > 1).select("group", "member")
     kept = materialize(
-        lookup(memberships, members, "member", "inner")
+        lookup(shared, members.select("member", "largest"), "member", "inner")
         .where(F.col("group") != F.col("largest.group"))
         .select("group", F.struct("largest.*", "member").alias("entry"))
     )
@@ -44,7 +51,7 @@ def recurring_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         .agg(F.count("*").alias("met"))
     )
     pairs = materialize(
-        met.join(memberships.withColumn("skipped", F.lit(1)), ["group", "member"], "left")
+        met.join(shared.withColumn("skipped", F.lit(1)), ["group", "member"], "left")
         .select(
             F.least("partner", "member").alias("a"),
             F.greatest("partner", "member").alias("b"),

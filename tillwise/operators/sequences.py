@@ -17,12 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ColumnOrName, as_column, sort_key
+from tillwise.functions.columns import ColumnOrName, as_column, same_values, sort_key
+from tillwise.operators.skew import Copies, probe
 from tillwise.session import shuffle_partitions
 
 # The number of slice starts drawn. It bounds both broadcasts, whatever the size of the input.
 _MIN_CUTS, _MAX_CUTS = 255, 65_535
 _CUTS_PER_PARTITION = 4
+_CUTS_OF_A_LARGE_GROUP = 4
 
 _GROUP, _POSITION, _CUTS, _SLICE, _CARRY = "_group", "_position", "_cuts", "_slice", "_carry"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -100,52 +102,80 @@ def in_sequence(
 ) -> DataFrame:
     """Add one column per function, computed over each group of ``keys`` in ascending ``order``.
 
-    Null is an ordinary key and sorts first. Without keys all rows are one group. ``order`` must not
-    tie within a group, so fold exact copies into one row first. ``rows`` is read three times and
-    shuffled once; it must give the same rows each time.
+    Null is an ordinary key and sorts first. Without keys all rows are one group. Rows that tie must be
+    exact copies; they stay in one slice, so fold frequent ones with :class:`Copies` first.
+
+    ``rows`` is shuffled once. It is also read by a probe and, if that finds a large group, to summarize
+    the group's slices, so it should be cheap to read and give the same rows each time.
     """
-    placed = rows.withColumns({_GROUP: sort_key(*keys, F.lit(0)), _POSITION: sort_key(*order)})
-    count = min(max(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MIN_CUTS), _MAX_CUTS)
-    cuts = F.broadcast(_draw_cuts(placed, count))
+    cuts = _draw_cuts(rows, keys, order)
+    if cuts is None:
+        whole_group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.select("*", *(fn.finish(F.lit(None), whole_group).alias(name) for name, fn in functions.items()))
 
+    sliced = _number_slices(rows, keys, order, cuts)
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carries = [function.carry(F.col(name), slices).alias(name) for name, function in functions.items()]
+    carries = [fn.carry(F.col(name), slices).alias(name) for name, fn in functions.items()]
     carried = (
-        _number_slices(placed.join(cuts, _GROUP), count)
+        sliced.where(F.col(_GROUP).isNotNull())
         .groupBy(_GROUP, _SLICE)
-        .agg(*(function.summary.alias(name) for name, function in functions.items()))
+        .agg(*(fn.summary.alias(name) for name, fn in functions.items()))
         .select(_GROUP, _SLICE, F.struct(*carries).alias(_CARRY))
     )
-
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     results = [fn.finish(F.col(_CARRY)[name], in_slice).alias(name) for name, fn in functions.items()]
-    return (
-        _number_slices(placed.join(cuts, _GROUP, "left"), count)
-        .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
-        .select(*rows.columns, *results)
-    )
+    return sliced.join(F.broadcast(carried), [_GROUP, _SLICE], "left").select(*rows.columns, *results)
 
 
-def _draw_cuts(placed: DataFrame, count: int) -> DataFrame:
-    """Per group, the sorted positions at which its slices start; ``count`` in all at most.
+def distinct_with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **functions: SequenceFunction
+) -> DataFrame:
+    """Each distinct row once, with the other columns of the distinct row after it as the struct ``next``.
 
-    Rows are drawn by a hash of their content, so a group gets cuts in proportion to its size, most
-    small groups get none, and a retried task draws the same ones.
+    Copies meet in the sequence, so dropping them needs no shuffle of its own. Further ``functions``
+    see some of the copies, so they must not count rows.
     """
-    lot = F.xxhash64(_GROUP, _POSITION)
-    return (
-        placed.groupBy(F.pmod(lot, F.lit(count)))
-        .agg(F.min_by(F.struct(_GROUP, _POSITION), lot).alias("drawn"))
-        .select("drawn.*")
-        .groupBy(_GROUP)
-        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
-    )
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+    sequenced = in_sequence(Copies(rows).folded.drop("copies"), keys, order, next=following(row), **functions)
+    return sequenced.where(~row.eqNullSafe(F.col("next")))
 
 
-def _number_slices(rows: DataFrame, count: int) -> DataFrame:
-    """Number each row's slice by a binary search for the cuts at or before it; 0 without cuts."""
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(count.bit_length())):
+def _most_cuts(rows: DataFrame) -> int:
+    return min(max(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MIN_CUTS), _MAX_CUTS)
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:
+    """The large groups, each with a number and the sorted positions at which its slices start; None if there are none.
+
+    A fixed number of rows is drawn evenly, so a group gets cuts in proportion to its size. They are
+    fetched so that every later read and every retried task cuts at the same places.
+    """
+    drawn = (
+        probe(rows)
+        .select(F.struct(*keys, sort_key(*order).alias(_POSITION)).alias("row"), F.rand(seed=1).alias("lot"))
+        .groupBy(F.floor(F.col("lot") * _most_cuts(rows)))
+        .agg(F.min_by("row", "lot").alias("row"))
+    )
+    groups = (
+        drawn.select("row.*")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
+        .where(F.size(_CUTS) >= _CUTS_OF_A_LARGE_GROUP)
+        .withColumn(_GROUP, F.monotonically_increasing_id())
+    )
+    fetched = groups.toArrow()
+    return rows.sparkSession.createDataFrame(fetched, groups.schema) if fetched.num_rows else None
+
+
+def _number_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cuts: DataFrame) -> DataFrame:
+    """Number each row's slice by a binary search for its group's cuts at or before it; 0 in a small group."""
+    if keys:
+        rows = rows.alias("rows").join(F.broadcast(cuts).alias("cuts"), same_values("rows", "cuts", keys), "left")
+        rows = rows.select("rows.*", _GROUP, _CUTS)
+    else:
+        rows = rows.withColumns({_GROUP: F.lit(0), _CUTS: cuts.select(_CUTS).scalar()})
+    rows = rows.withColumns({_POSITION: F.when(F.col(_GROUP).isNotNull(), sort_key(*order)), _SLICE: F.lit(0)})
+    for bit in reversed(range(_most_cuts(rows).bit_length())):
         reached = f"try_element_at({_CUTS}, {_SLICE} + {1 << bit}) <= {_POSITION}"
         rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({reached}, {1 << bit}, 0)"))
     return rows.drop(_CUTS)

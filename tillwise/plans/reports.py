@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.analytics.funnel.conversion import channel_funnel, conversion_funnel
 from tillwise.analytics.funnel.timing import time_to_convert
@@ -14,29 +13,35 @@ from tillwise.analytics.retention.churn import cohort_churn, customer_retention
 from tillwise.analytics.revenue.drilldown import top_category_by_state
 from tillwise.analytics.revenue.trends import aov_trend
 from tillwise.analytics.sales import valid_sales
-from tillwise.operators.joins import union_all
+from tillwise.session import side_by_side, small_frame
 from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MADE_FROM_RETENTION = "cohort_churn"
+
 
 def publish_reports(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Publish each report that is not yet up to date, and return the size of all of them."""
     tables.require(STAR_TABLES)
     label = tables.fingerprint(STAR_TABLES)
-    sizes = []
-    for name, compute in _reports(tables, warehouse).items():
+    reports = _reports(tables, warehouse)
+
+    def publish(name: str) -> tuple[str, int, int]:
         report = warehouse.report(name)
         if report.has(label):
             log.info("%s is up to date", name)
         else:
             log.info("Publishing %s", name)
-            report.replace(compute(), label)
+            report.replace(reports[name](), label)
         rows = report.read()
-        sizes.append(rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))))
-    return union_all(size.toDF("report", "row_count", "column_count") for size in sizes)
+        return name, rows.count(), len(rows.columns)
+
+    sizes = side_by_side(tables.spark, publish, (name for name in reports if name != _MADE_FROM_RETENTION))
+    sizes.append(publish(_MADE_FROM_RETENTION))
+    return small_frame(tables.spark, sizes, "report STRING, row_count BIGINT, column_count INT")
 
 
 def _reports(tables: Tables, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:

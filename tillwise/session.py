@@ -1,18 +1,28 @@
 """Spark sessions with settings that suit the jobs. Results do not depend on any of them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip their sorts when every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams and iterative jobs repeat more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ACTIONS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,11 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings inside a ``with`` block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+    """Change SQL settings inside a ``with`` block and put the earlier values back afterwards.
+
+    A setting that has the value already is left to whoever set it, so blocks may overlap in threads.
+    """
+    earlier = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in earlier:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in earlier.items():
@@ -43,3 +56,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a frame with the columns of a DDL string. Going through Arrow starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """``action`` on each item, a few at a time, so that one's small stages do not leave the cluster idle.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]

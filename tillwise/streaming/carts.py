@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import minutes, month_text, slot_day, time_slot
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, is_stage
-from tillwise.operators.joins import HotKeys, lookup, union_all
+from tillwise.operators.joins import lookup, union_all
+from tillwise.operators.skew import HotKeys
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.keyed_table import WITHDRAWN

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import MONEY
 from tillwise.operators.joins import union_all
+from tillwise.session import side_by_side
 from tillwise.sources.csv_files import READ_OPTIONS
 from tillwise.sources.records import split_by_reason, text_fault, typed
 from tillwise.sources.schemas import RAW_TABLES, schema_of
@@ -67,7 +68,7 @@ def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     warehouse = Warehouse(spark, out_dir)
     jobs = [LandCsv(warehouse, table) for table in RAW_TABLES]
-    records = [job.catch_up(job.read_files(f"{data_dir}/{job.source}")) for job in jobs]
+    records = side_by_side(spark, lambda job: job.catch_up(job.read_files(f"{data_dir}/{job.source}")), jobs)
     return union_all(rows.withColumnsRenamed(_COMMON_NAMES) for rows in records).select(
         "source", "order_id", "seq", "purchased_at", F.col("amount").cast(MONEY), "note", "quarantined"
     )

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of, minutes, month_text
+from tillwise.functions.dates import MINUTES_PER_DAY, day_of, minutes, month_text
 from tillwise.operators.joins import lookup, union_all
 from tillwise.sources.records import check_records
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.keyed_table import WITHDRAWN
 
-_DUE_MINUTES = 24 * 60
 _ORDER_DAY = ["order_id", "day", "month"]
 _ORDER_DAY_COLUMNS = "order_id BIGINT, day DATE, month STRING"
 _PLACEMENT = ["order_id", "purchased_at", "month"]
@@ -67,7 +66,7 @@ class OrderPayments(StreamJob):
 
 
 def _match(payments: DataFrame, placements: DataFrame) -> DataFrame:
-    in_time = F.col("paid_at").between(F.col("purchased_at"), F.col("purchased_at") + minutes(_DUE_MINUTES))
+    in_time = F.col("paid_at").between(F.col("purchased_at"), F.col("purchased_at") + minutes(MINUTES_PER_DAY))
     return lookup(payments, placements, _ORDER_DAY, "inner").where(in_time)
 
 

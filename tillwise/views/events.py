@@ -7,6 +7,7 @@ from tillwise.analytics.funnel.conversion import funnel_order, stage_sessions
 from tillwise.analytics.funnel.timing import with_previous_time
 from tillwise.functions.dates import micros_between, month_start
 from tillwise.functions.rules import STAGES, is_converted, is_stage
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
@@ -64,7 +65,7 @@ def first_stage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct step of a session with the time of the step before it in stage order."""
     steps = _events(spark, data_dir).select("session_id", "stage_order", "stage", "stage_timestamp")
-    return with_previous_time(steps.dropna(subset=["session_id"]).distinct())
+    return with_previous_time(materialize(steps.dropna(subset=["session_id"]).distinct()))
 
 
 def session_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.analytics.products.rankings import product_revenue
 from tillwise.analytics.revenue.drilldown import best_category_first, state_category_revenue
 from tillwise.functions.exact import ratio
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import lookup
+from tillwise.operators.skew import HotKeys
 from tillwise.sources.tables import Tables
 
 

@@ -8,7 +8,8 @@ from tillwise.functions.dates import day_of
 from tillwise.functions.parsing import parse_amount
 from tillwise.functions.rules import HORIZON_DAYS, is_valid_order
 from tillwise.operators.joins import lookup
-from tillwise.operators.sequences import following, in_sequence, row_number
+from tillwise.operators.sequences import distinct_with_next, in_sequence, row_number
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 _PAYMENT = "total_payment_value"
@@ -84,12 +85,14 @@ def order_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's distinct sales, numbered from 1 by date and order id."""
-    return in_sequence(_customer_orders(spark, data_dir), *_HISTORY, order_number=row_number())
+    orders = materialize(_customer_orders(spark, data_dir).distinct())
+    return in_sequence(orders, *_HISTORY, order_number=row_number())
 
 
 def next_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's distinct sales with the date of the next one."""
-    return in_sequence(_customer_orders(spark, data_dir), *_HISTORY, next_order_date=following("order_date"))
+    orders = distinct_with_next(_customer_orders(spark, data_dir), *_HISTORY)
+    return orders.withColumn("next_order_date", F.col("next.order_date")).drop("next")
 
 
 def sales_journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +118,7 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return each_order_once(identified(load_sales(Tables(spark, data_dir))), "user_key", "order_date")
+    return identified(load_sales(Tables(spark, data_dir))).select("order_id", "user_key", "order_date")
 
 
 def _with_first_day(tables: Tables) -> DataFrame:

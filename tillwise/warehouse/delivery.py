@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import sort_key
 from tillwise.functions.dates import date_key, day_of, month_text
 from tillwise.functions.exact import MONEY
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.series import every_day
+from tillwise.operators.skew import HotKeys
 from tillwise.sources.records import Checked, check_records, split_by_reason, text_fault, typed
 
 

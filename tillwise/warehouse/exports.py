@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import calendar, each_order_once
 from tillwise.functions.exact import MONEY_TOTAL, total
-from tillwise.operators.joins import HotKeys, lookup
+from tillwise.operators.joins import lookup
+from tillwise.operators.skew import HotKeys
 from tillwise.sources.schemas import AMOUNT_COLUMNS
 from tillwise.sources.tables import Tables
 from tillwise.warehouse.catalog import translate_categories

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import load_sales, with_dates
 from tillwise.functions.dates import month_text
-from tillwise.operators.changes import with_actions
+from tillwise.operators.changes import merge, with_actions
 from tillwise.operators.joins import union_all
+from tillwise.session import side_by_side
 from tillwise.sources.records import check_records
 from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
-from tillwise.warehouse import catalog, delivery, exports, merges
 from tillwise.sources.warehouse import Warehouse
+from tillwise.warehouse import catalog, delivery, exports, merges
 from tillwise.warehouse.state_history import StateHistory
 
 
@@ -70,6 +71,16 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return with_actions(stored.read().select(*facts.columns), changes, "order_id")
 
 
+def upsert_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivery's usable lines into ``fact_order_items``. Returns all lines with an ``action``."""
+    tables, keys = Tables(spark, data_dir), ["order_id", "line_no"]
+    stored = Warehouse(spark, out_dir).table("fact_order_items")
+    stored.create_if_missing(tables["fact_order_items"].distinct())
+    lines = delivery.line_facts(_accepted(tables), tables["raw_order_items"]).good
+    changes = merge(stored, lines, keys)
+    return with_actions(stored.read(), changes, *keys)
+
+
 def upsert_dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivery's customers into ``dim_users``. Returns all customers with an ``action``."""
     tables = Tables(spark, data_dir)
@@ -123,8 +134,11 @@ def export_star_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Export the eight star tables as CSV. Returns control totals taken from the written files."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     tables.require(STAR_TABLES)
-    exported = {name: warehouse.export(name).replace(tables[name]).read() for name in STAR_TABLES}
-    return union_all(exports.control_totals(rows, name) for name, rows in exported.items())
+
+    def export(name: str) -> DataFrame:
+        return exports.control_totals(warehouse.export(name).replace(tables[name]).read(), name)
+
+    return union_all(side_by_side(spark, export, STAR_TABLES))
 
 
 def _accepted(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.analytics.retention.churn import customer_retention
 from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import each_order_once
-from tillwise.functions.dates import day_of, month_text
+from tillwise.functions.dates import day_of, month_of_key, month_text
 from tillwise.functions.rules import is_valid_order
 from tillwise.operators.changes import merge
 from tillwise.sources.scratch import materialize
@@ -18,9 +18,8 @@ from tillwise.warehouse.delivery import delivered_users, missing_days
 
 
 def with_order_month(orders: DataFrame) -> DataFrame:
-    """Add ``order_month``, by which stored order facts are divided; null where the key is no real day."""
-    text = F.regexp_replace(F.col("date_key").cast("string"), r"^(\d{4})(\d\d)(\d\d)$", "$1-$2-$3")
-    return orders.withColumn("order_month", F.when(F.length(text) == 10, month_text(text.try_cast("date"))))
+    """Add ``order_month``, by which stored order facts are divided; null where the key names no month."""
+    return orders.withColumn("order_month", month_of_key("date_key"))
 
 
 def merge_orders(stored: StoredTable, facts: DataFrame, label: str | None = None) -> DataFrame:
