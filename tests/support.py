@@ -15,9 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.operators.skew import PROBE_SHARE
-from tillwise.sources.schemas import RAW_TABLES, STAR_TABLES, schema_of
-
-ALL_TABLES = (*STAR_TABLES, *RAW_TABLES, "category_translation")
+from tillwise.sources.schemas import ALL_TABLES, schema_of
 
 # No join may broadcast, a few rows make a key hot, and the clocks change twice a year.
 HOSTILE_SETTINGS = {

@@ -1,8 +1,9 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
-from tests.support import tuples
+from tests.support import assert_same_rows, frame, tuples
 from tillwise.cli import main
 from tillwise.directory import BATCH_JOBS, STREAM_JOBS
 from tillwise.sources.tables import Tables
@@ -22,6 +23,11 @@ def test_a_report_is_shown_and_saved(spark, awkward_shop, tmp_path, capsys):
     assert not Warehouse(spark, tmp_path).report("roas_by_channel").read().isEmpty()
 
 
+def test_a_job_takes_its_own_options(spark, awkward_shop, tmp_path):
+    main(["run", "top_category_by_state", "--data", awkward_shop, "--limit", "2", "--out", str(tmp_path), "--save"])
+    assert Warehouse(spark, tmp_path).report("top_category_by_state").read().count() == 2
+
+
 def test_a_storing_job_writes_to_the_named_warehouse(spark, awkward_shop, tmp_path):
     main(["run", "customer_value", "--data", awkward_shop, "--out", str(tmp_path)])
     assert sorted(path.name for path in tmp_path.iterdir()) == ["fact_customer_retention", "fact_customer_value_180d"]
@@ -42,5 +48,27 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward_shop, tmp_path, capsy
 
 def test_a_loaded_lookup_is_read_like_any_table(spark, tmp_path):
     (tmp_path / "names.csv").write_text("product_category_name,product_category_name_english\nlivros,books\n")
-    main(["load-lookup", "category_translation", "--file", str(tmp_path / "names.csv"), "--out", str(tmp_path)])
+    main(["load-csv", "category_translation", "--file", str(tmp_path / "names.csv"), "--out", str(tmp_path)])
     assert tuples(Tables(spark, tmp_path)["category_translation"]) == [("livros", "books")]
+
+
+def test_an_export_can_be_located_and_loaded_into_another_warehouse(spark, awkward_shop, tmp_path, capsys):
+    orders = Tables(spark, awkward_shop)["fact_orders"].replace("", None)
+    for rows in (orders.limit(1), orders):
+        Warehouse(spark, tmp_path).export("fact_orders").replace(rows)
+
+    def located(*options):
+        main(["locate", "exports/fact_orders", "--out", str(tmp_path), *options])
+        return capsys.readouterr().out.splitlines()
+
+    (current,), (unused,) = located(), located("--unused")
+    assert unused != current and Path(unused).is_dir()
+    main(["load-csv", "fact_orders", "--file", current, "--out", str(tmp_path / "copy")])
+    assert_same_rows(Tables(spark, tmp_path / "copy")["fact_orders"], orders)
+
+
+def test_a_query_sees_input_and_stored_tables(spark, awkward_shop, tmp_path, capsys):
+    Warehouse(spark, tmp_path).table("picks").replace(frame(spark, "channel_id BIGINT", [(3,)]))
+    query = "SELECT channel_name FROM picks JOIN dim_marketing_channel USING (channel_id)"
+    main(["sql", query, "--data", awkward_shop, "--data", str(tmp_path)])
+    assert "letter" in capsys.readouterr().out

@@ -48,7 +48,7 @@ def test_a_wrong_header_refuses_the_file(spark, tmp_path, header):
 
 
 def test_a_byte_order_mark_and_a_missing_final_newline_lose_nothing(spark, tmp_path):
-    text = "﻿product_category_name,product_category_name_english\nlivros,boks\npc,pc"
+    text = "\ufeffproduct_category_name,product_category_name_english\nlivros,boks\npc,pc"
     lookup = read_translations(spark, write_file(tmp_path / "t.csv", text))
     assert (lookup.columns[0], tuples(lookup)) == ("product_category_name", [("livros", "boks"), ("pc", "pc")])
 

@@ -47,6 +47,7 @@ def rounded(numerator: Decimal, denominator: Decimal) -> Decimal | None:
 @given(st.lists(st.tuples(amounts, amounts), min_size=50, max_size=200))
 @example([(Decimal(100), Decimal(20001)), (Decimal("2.01"), Decimal(2)), (Decimal("2.01"), Decimal(-2))])
 @example([(Decimal(10**25), Decimal(3 * 10**20)), (Decimal(1), Decimal(0))])
+@example([(Decimal("9999999999999999.99"), Decimal(1)), (Decimal("-19999999999999999.97"), Decimal(2))])
 def test_ratio_rounds_the_exact_quotient_once(spark, pairs):
     ratios = frame(spark, "n DECIMAL(28,2), d DECIMAL(28,2)", pairs).select(ratio("n", "d"))
     assert tuples(ratios) == [(rounded(n, d),) for n, d in pairs]

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, tuples, write_tables
+from tests.support import assert_same_rows, data_files, frame, tuples, write_tables
 from tillwise.sources import stored
-from tillwise.sources.schemas import SchemaError
+from tillwise.sources.schemas import SchemaError, conform
 from tillwise.sources.scratch import materialize, shared_folder
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
@@ -87,6 +87,21 @@ def test_all_schema_problems_are_reported_together(spark, tmp_path):
         assert problem in str(raised.value)
 
 
+def test_narrower_numbers_and_absent_optional_columns_pass_all_but_a_strict_check(spark, tmp_path):
+    lines = frame(spark, "price DECIMAL(8,1), product_key INT, user_key BIGINT, extra STRING", [("1.5", 2, 3, "x")])
+    lines.write.parquet(str(tmp_path / "fact_order_items.parquet"))
+    expected = frame(spark, "user_key BIGINT, product_key BIGINT, price DECIMAL(18,2)", [(3, 2, "1.50")])
+    assert_same_rows(Tables(spark, tmp_path)["fact_order_items"], expected)
+    with pytest.raises(SchemaError, match="order_id is missing.*product_key is int"):
+        Tables(spark, tmp_path).require(["fact_order_items"], strict=True)
+
+
+@pytest.mark.parametrize("kind", ["DECIMAL(18,3)", "DECIMAL(19,2)", "DOUBLE"])
+def test_money_that_might_not_fit_is_refused(spark, kind):
+    with pytest.raises(SchemaError, match="spend_amount"):
+        conform(frame(spark, f"channel_id INT, year_month STRING, spend_amount {kind}", []), "fact_channel_spend")
+
+
 def test_a_stored_table_takes_the_place_of_the_loaded_file(spark, tmp_path):
     folder = write_tables(tmp_path, dim_products=[(1, "old")])
     fingerprint = Tables(spark, folder).fingerprint(["dim_products"])

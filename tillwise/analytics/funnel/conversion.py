@@ -42,9 +42,9 @@ def channel_funnel(events: DataFrame, channels: DataFrame) -> DataFrame:
     sessions, not over views.
     """
     named = lookup(events, channels.select("channel_id", "channel_name"), "channel_id", "inner")
-    stages = named.groupBy("channel_name", "stage", "stage_order").agg(
-        F.count_distinct("session_id").alias("reached")
-    )
+    # Other events only show that a channel has traffic, so their session ids stay out of the shuffle.
+    session = F.when(is_stage(SESSION_START, ADD_TO_CART, CHECKOUT_START, PURCHASE), F.col("session_id"))
+    stages = named.groupBy("channel_name", "stage", "stage_order").agg(F.count_distinct(session).alias("reached"))
 
     def reached(stage: str) -> Column:
         # A label logged under several stage numbers counts as its most common numbering.

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from tillwise.analytics.sales import each_order_once, identified
 from tillwise.functions.dates import day_of
 from tillwise.functions.exact import mean, quotient, total_or_zero
-from tillwise.functions.rules import SESSION_START, follows_within, is_stage
+from tillwise.functions.rules import LOOK_BACK_DAYS, SESSION_START, follows_within, is_stage
 from tillwise.operators.joins import union_all
 from tillwise.operators.sequences import distinct_with_next, running_max
 
-LOOK_BACK_DAYS = 30
-
 
 def touches(events: DataFrame) -> DataFrame:
     """Session starts with a customer, a time and a channel. Copies are still among them."""

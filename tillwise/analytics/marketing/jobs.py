@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.marketing import acquisition, attribution, markov, spend
 from tillwise.analytics.sales import load_sales
+from tillwise.functions.rules import LOOK_BACK_DAYS
 from tillwise.sources.tables import Tables
 
 
@@ -61,16 +62,16 @@ def spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_touch_attribution(spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
     """The channel that last brought each order's customer in, within 30 days."""
     tables = Tables(spark, data_dir)
-    return attribution.last_touch_attribution(load_sales(tables), tables["fact_events"])
+    return attribution.last_touch_attribution(load_sales(tables), tables["fact_events"], look_back_days=look_back_days)
 
 
-def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attribution(spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
     """Monthly sales shared evenly among all the visits of the 30 days before each order."""
     tables = Tables(spark, data_dir)
-    return attribution.shared_attribution(load_sales(tables), tables["fact_events"])
+    return attribution.shared_attribution(load_sales(tables), tables["fact_events"], look_back_days=look_back_days)
 
 
 def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:

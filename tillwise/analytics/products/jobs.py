@@ -6,10 +6,10 @@ from tillwise.analytics.products import baskets, rankings
 from tillwise.sources.tables import Tables
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten products that carry each category."""
     tables = Tables(spark, data_dir)
-    return rankings.top_products_by_category(tables["fact_order_items"], tables["dim_products"])
+    return rankings.top_products_by_category(tables["fact_order_items"], tables["dim_products"], n)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def validate_star_schema(tables: Tables) -> DataFrame:
 
     Raises :class:`~tillwise.sources.schemas.SchemaError` first if a table or column is missing or mistyped.
     """
-    tables.require(STAR_TABLES)
+    tables.require(STAR_TABLES, strict=True)
     findings = []
     for name in FACT_TABLES:
         checks = [check_key(tables[name], key, tables[target]) for key, target in FOREIGN_KEYS[name].items()]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.retention import activity, churn, cohorts, value
 from tillwise.analytics.sales import load_sales
+from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
@@ -22,9 +23,9 @@ def customer_value(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.table("fact_customer_value_180d").replace(value.customer_value(retention, sales)).read()
 
 
-def cohort_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_churn(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Whether newer customers stay better than older ones: 180-day churn by month of first order."""
-    return churn.cohort_churn(churn.customer_retention(load_sales(Tables(spark, data_dir))))
+    return churn.cohort_churn(churn.customer_retention(load_sales(Tables(spark, data_dir)), horizon_days))
 
 
 def churn_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def order_churn_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     return export.replace(as_one_file(summary, "cohort_month")).read().orderBy("cohort_month")
 
 
-def order_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_churn_flags(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The single orders behind the churn export, to trace a month's figure to its customers."""
-    return churn.order_churn_flags(load_sales(Tables(spark, data_dir)))
+    return churn.order_churn_flags(load_sales(Tables(spark, data_dir)), horizon_days)
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +55,11 @@ def repeat_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.repeat_survival_curve(load_sales(Tables(spark, data_dir)))
 
 
-def repeat_rate_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_first_category(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Which categories win customers who come back."""
     tables = Tables(spark, data_dir)
     return cohorts.repeat_rate_by_first_category(
-        load_sales(tables), tables["fact_order_items"], tables["dim_products"]
+        load_sales(tables), tables["fact_order_items"], tables["dim_products"], horizon_days
     )
 
 
@@ -67,9 +68,9 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.rfm_scores(load_sales(Tables(spark, data_dir)))
 
 
-def customer_lifecycle_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifecycle_by_month(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Why the customer base grows or shrinks: new, lapsed and won back customers per month."""
-    return activity.customer_lifecycle_by_month(load_sales(Tables(spark, data_dir)))
+    return activity.customer_lifecycle_by_month(load_sales(Tables(spark, data_dir)), horizon_days)
 
 
 def active_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from tillwise.sources.tables import Tables
 from tillwise.warehouse.delivery import accepted_orders
 
 
-def aov_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def aov_trend(spark: SparkSession, data_dir: str, window_months: int = 3) -> DataFrame:
     """Whether orders are getting larger: monthly average order value and its three-month average."""
-    return trends.aov_trend(load_sales(Tables(spark, data_dir)))
+    return trends.aov_trend(load_sales(Tables(spark, data_dir)), window_months)
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +18,12 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_revenue_anomalies(load_sales(Tables(spark, data_dir)))
 
 
-def top_category_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_category_by_state(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """What sells best where, for the 15 states with the strongest winner."""
     tables = Tables(spark, data_dir)
-    return drilldown.top_category_by_state(tables["fact_order_items"], tables["dim_products"], tables["dim_users"])
+    return drilldown.top_category_by_state(
+        tables["fact_order_items"], tables["dim_products"], tables["dim_users"], limit
+    )
 
 
 def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import each_order_once
 from tillwise.functions.exact import mean, or_zero, quotient, ratio, total
+from tillwise.sources.scratch import materialize
 
 _CENTS = 100
 _WIDE_INTEGER = "decimal(38,0)"
@@ -43,14 +44,14 @@ def daily_revenue(sales: DataFrame, at_least_days: int = 1) -> DataFrame:
 
     Copies count once, and days without orders have 0. A series shorter than ``at_least_days`` starts earlier.
     """
-    sold = (
+    sold = materialize(
         each_order_once(sales, "channel_id", "order_date", "total_payment_value")
         .groupBy("channel_id", F.unix_date("order_date").alias("day"))
         .agg(total("total_payment_value").alias("revenue"))
     )
-    first, last = F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))
-    span = sales.agg(F.sequence(F.least(first, last - (at_least_days - 1)), last)).scalar()
-    blank_days = sales.select("channel_id").distinct().select("channel_id", span.alias("days"))
+    first, last = F.min("day"), F.max("day")
+    span = sold.agg(F.sequence(F.least(first, last - (at_least_days - 1)), last)).scalar()
+    blank_days = sold.select("channel_id").distinct().select("channel_id", span.alias("days"))
     return (
         blank_days.select("channel_id", F.explode("days").alias("day"))
         .unionByName(sold, allowMissingColumns=True)

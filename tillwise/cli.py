@@ -3,82 +3,110 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_args
 
 from tillwise.directory import BATCH_JOBS, STREAM_JOBS
 from tillwise.session import build_session
-from tillwise.sources.csv_files import read_channels, read_translations
-from tillwise.sources.schemas import SchemaError
+from tillwise.sources.csv_files import read_strict_csv
+from tillwise.sources.schemas import ALL_TABLES, SchemaError, schema_of
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import read_inbox
 from tillwise.streaming.ingest import ingest_delivery
-
-_LOOKUP_READERS = {"dim_marketing_channel": read_channels, "category_translation": read_translations}
+from tillwise.warehouse.merges import with_order_month
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if getattr(arguments, "save", False) and not arguments.out:
+        parser.error("--save needs --out")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name every job and its purpose").set_defaults(command=_list)
-
-    run = commands.add_parser("run", help="run a batch job and show the start of its result")
-    run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--out", help="warehouse folder for whatever the job stores")
-    run.add_argument("--save", action="store_true", help="also publish the result as <out>/reports/<JOB>")
-    run.set_defaults(command=_run)
 
-    stream = commands.add_parser("stream", help="bring a streaming job's table up to date")
+    def command(name: str, function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        added.set_defaults(command=function)
+        return added
+
+    command("list", _list)
+
+    jobs = command("run", _run).add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in BATCH_JOBS.items():
+        run = jobs.add_parser(name, description=inspect.getdoc(job))
+        run.add_argument("--data", required=True, help="folder of the input tables")
+        run.add_argument("--out", help="warehouse folder for whatever the job stores; without it, nothing is kept")
+        run.add_argument("--save", action="store_true", help=f"also publish the result as <out>/reports/{name}")
+        for option in _options(job):
+            kind = next(iter(get_args(option.annotation)), option.annotation)
+            flag = f"--{option.name.replace('_', '-')}"
+            run.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+
+    stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
     stream.add_argument("--inbox", required=True, help="folder with a subfolder of Parquet files per streamed table")
     stream.add_argument("--out", required=True, help="warehouse folder for the job's tables and progress")
     stream.add_argument("--data", help="folder of the static tables, if not the warehouse folder")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running, with a batch every so often, such as '5 minutes'")
-    stream.set_defaults(command=_stream)
 
-    ingest = commands.add_parser("ingest", help="land delivered CSV files as typed tables")
+    ingest = command("ingest", _ingest)
     ingest.add_argument("--inbox", required=True, help="folder with a subfolder of CSV files per raw table")
     ingest.add_argument("--out", required=True, help="warehouse folder")
-    ingest.set_defaults(command=_ingest)
 
-    load = commands.add_parser("load-lookup", help="replace a hand-kept lookup table from a CSV file")
-    load.add_argument("table", choices=_LOOKUP_READERS)
-    load.add_argument("--file", required=True)
+    load = command("load-csv", _load_csv)
+    load.add_argument("table", choices=ALL_TABLES, metavar="TABLE")
+    load.add_argument("--file", required=True, help="a CSV file or a folder of them")
     load.add_argument("--out", required=True, help="warehouse folder")
-    load.set_defaults(command=_load_lookup)
+
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--data", required=True, action="append", help="folder of input or stored tables; repeatable")
+
+    locate = command("locate", _locate)
+    locate.add_argument("table", help="its path in the warehouse, such as exports/order_churn_summary")
+    locate.add_argument("--out", required=True, help="warehouse folder")
+    locate.add_argument("--unused", action="store_true", help="print the folders that it no longer needs instead")
     return parser
 
 
+def _options(job: Callable) -> list[inspect.Parameter]:
+    """The parameters that a job takes besides the session and its two folders."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "out_dir")]
+
+
 def _list(arguments: argparse.Namespace) -> None:
+    """Name every job and its purpose."""
     for command, jobs in (("run", BATCH_JOBS), ("stream", STREAM_JOBS)):
         for name, job in jobs.items():
             print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    """Run a batch job and show the start of its result."""
     spark, job = build_session(), BATCH_JOBS[arguments.job]
-    warehouse = Warehouse(spark, arguments.out)
-    options = {"out_dir": warehouse.folder} if "out_dir" in inspect.signature(job).parameters else {}
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    if "out_dir" in inspect.signature(job).parameters:
+        options["out_dir"] = arguments.out
     result = job(spark, arguments.data, **options)
     if arguments.save:
-        result = warehouse.report(arguments.job).replace(result).read()
+        result = Warehouse(spark, arguments.out).report(arguments.job).replace(result).read()
     result.show(truncate=False)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
+    """Bring a streaming job's table up to date."""
     spark, job_type = build_session(), STREAM_JOBS[arguments.job]
     tables = Tables(spark, arguments.data or arguments.out)
     job = job_type(Warehouse(spark, arguments.out), *(tables[name] for name in job_type.static))
@@ -88,11 +116,33 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
+    """Land delivered CSV files as typed tables, and count the records that were set aside."""
     records = ingest_delivery(build_session(), arguments.inbox, arguments.out)
     records.groupBy("source", "quarantined").count().orderBy("source", "quarantined").show()
 
 
-def _load_lookup(arguments: argparse.Namespace) -> None:
+def _load_csv(arguments: argparse.Namespace) -> None:
+    """Replace a table from CSV, or refuse the files if a header or a number is wrong."""
+    spark = build_session()
+    rows = read_strict_csv(spark, arguments.file, schema_of(arguments.table))
+    table = Warehouse(spark, arguments.out).table(arguments.table)
+    table.replace(with_order_month(rows) if arguments.table == "fact_orders" else rows)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Answer a Spark SQL query over the tables and show the start of its result."""
     spark = build_session()
-    rows = _LOOKUP_READERS[arguments.table](spark, arguments.file)
-    Warehouse(spark, arguments.out).table(arguments.table).replace(rows)
+    for folder in arguments.data:
+        tables, warehouse = Tables(spark, folder), Warehouse(spark, folder)
+        stored = {name: warehouse.table(name).read() for name in warehouse.table_names()}
+        inputs = {name: tables[name] for name in ALL_TABLES if name in tables}
+        for name, rows in (stored | inputs).items():
+            rows.createOrReplaceTempView(name)
+    spark.sql(arguments.query).show(truncate=False)
+
+
+def _locate(arguments: argparse.Namespace) -> None:
+    """Print the folders that hold a stored table's current files."""
+    table = Warehouse(build_session(), arguments.out).table(arguments.table)
+    for folder in table.unused_locations() if arguments.unused else table.locations():
+        print(folder)

@@ -1,7 +1,5 @@
 """Exact money sums and rounded quotients. No division here raises an error on a zero divisor."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,6 +9,8 @@ from tillwise.functions.columns import ColumnOrName, as_column
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
 _OPERAND = DecimalType(30, 2)
+# The fewest places that Spark keeps of a decimal quotient.
+_DIVISION_PLACES = 6
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -33,10 +33,12 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -
     Spark's decimal division already rounds, so rounding its result would round twice. Cutting the
     quotient off one digit past the wanted place loses nothing that decides the rounding.
     """
-    digits = places + 1
-    scaled = as_column(numerator).cast(_OPERAND) * 10**digits
+    if not 0 <= places < _DIVISION_PLACES:
+        raise ValueError(f"places must be from 0 to {_DIVISION_PLACES - 1}")
+    shift = 10 ** (places + 1)
+    scaled = as_column(numerator).cast(_OPERAND) * shift
     divisor = F.nullif(as_column(denominator).cast(_OPERAND), F.lit(0))
-    cut_off = F.call_function("div", scaled, divisor).cast(DecimalType(19, 0)) * Decimal(1).scaleb(-digits)
+    cut_off = (scaled - scaled % divisor) / divisor / shift
     return F.round(cut_off, places).cast(DecimalType(18, places))
 
 

@@ -20,6 +20,9 @@ VOID_STATUSES = ("canceled", "unavailable")
 # Days within which a further order makes a repeat customer.
 HORIZON_DAYS = 180
 
+# Days before an order within which a session start earns credit for it.
+LOOK_BACK_DAYS = 30
+
 
 def is_stage(*stages: str) -> Column:
     """Whether an event's label is exactly one of ``stages``; null for an event without a label."""

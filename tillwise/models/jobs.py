@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.sales import load_sales
+from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.models import carts, forecast, marketing_mix, new_customers, recommender, segments
 from tillwise.models.registry import load_model, save_model
 from tillwise.sources.scratch import materialize
@@ -33,10 +34,10 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_customers(load_sales(Tables(spark, data_dir)))
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products(spark: SparkSession, data_dir: str, holdout_days: int = HORIZON_DAYS) -> DataFrame:
     """Ten new products for each customer. The last 180 days are held out, so the lists can be checked."""
     tables = Tables(spark, data_dir)
-    purchases = recommender.training_purchases(load_sales(tables), tables["fact_order_items"])
+    purchases = recommender.training_purchases(load_sales(tables), tables["fact_order_items"], holdout_days)
     return recommender.recommend_products(purchases)
 
 
@@ -46,11 +47,11 @@ def forecast_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_channel_revenue(load_sales(tables), tables["dim_marketing_channel"])
 
 
-def marketing_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_mix_budget(spark: SparkSession, data_dir: str, budget: float | None = None) -> DataFrame:
     """How to split last quarter's budget next quarter, given carry-over, saturation and seasons."""
     tables = Tables(spark, data_dir)
     return marketing_mix.marketing_mix_budget(
-        load_sales(tables), tables["fact_channel_spend"], tables["dim_marketing_channel"]
+        load_sales(tables), tables["fact_channel_spend"], tables["dim_marketing_channel"], budget
     )
 
 

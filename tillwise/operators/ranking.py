@@ -1,4 +1,4 @@
-"""The best few rows of each group."""
+"""Sorting, and the best few rows of each group."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,8 @@ def top_per_group(
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``rows.orderBy(*order)``, except that a mass of tied rows is not sent to one task."""
+    return rows.orderBy(*order, F.spark_partition_id())

@@ -40,7 +40,11 @@ class Folder:
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
 
-    def remove_at_exit(self, name: str) -> None:
+    def make_until_exit(self, name: str) -> None:
+        """Make a new subfolder that is removed, with all it holds, when the application ends."""
+        if self._fs.exists(self._at(name)):
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
 
     def _at(self, name: str):

@@ -1,7 +1,7 @@
 """The declared columns of every input table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType, StructType
 
 _COLUMNS = {
     "fact_events": """session_id STRING, channel_id BIGINT, stage STRING, stage_order INT,
@@ -24,6 +24,10 @@ _COLUMNS = {
     "raw_order_items": "order_id BIGINT, line_no INT, product_key BIGINT, price STRING",
 }
 
+# Columns that the standard reports do without. Only a job that uses one fails for its absence.
+OPTIONAL_COLUMNS = {"fact_events": ("user_key",), "fact_order_items": ("order_id", "line_no")}
+
+ALL_TABLES = tuple(_COLUMNS)
 FACT_TABLES = tuple(name for name in _COLUMNS if name.startswith("fact_"))
 STAR_TABLES = tuple(name for name in _COLUMNS if name.startswith(("fact_", "dim_")))
 RAW_TABLES = tuple(name for name in _COLUMNS if name.startswith("raw_"))
@@ -43,6 +47,8 @@ AMOUNT_COLUMNS = {
     "fact_channel_spend": "spend_amount",
 }
 
+_INTEGERS = [ByteType(), ShortType(), IntegerType(), LongType()]
+
 
 class SchemaError(ValueError):
     """An input table is missing, lacks a column, or has one of the wrong type."""
@@ -52,15 +58,28 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(_COLUMNS[table])
 
 
-def check_schema(rows: DataFrame, table: str) -> None:
-    """Raise :class:`SchemaError` unless ``rows`` has every declared column with its declared type."""
-    found = dict(rows.dtypes)
+def conform(rows: DataFrame, table: str, strict: bool = False) -> DataFrame:
+    """The declared columns of ``table`` with their declared types, or a :class:`SchemaError`.
+
+    Unless ``strict``, optional columns may be absent and narrower numbers are widened.
+    """
+    found = {field.name: field.dataType for field in rows.schema}
+    optional = () if strict else OPTIONAL_COLUMNS.get(table, ())
+    declared = [field for field in schema_of(table) if field.name in found or field.name not in optional]
     problems = []
-    for field in schema_of(table):
-        wanted = field.dataType.simpleString()
-        if field.name not in found:
-            problems.append(f"column {field.name} is missing")
-        elif found[field.name] != wanted:
-            problems.append(f"column {field.name} is {found[field.name]}, not {wanted}")
+    for field in declared:
+        name, wanted = field.name, field.dataType
+        if name not in found:
+            problems.append(f"column {name} is missing")
+        elif found[name] != wanted and (strict or not _widens(found[name], wanted)):
+            problems.append(f"column {name} is {found[name].simpleString()}, not {wanted.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
+    return rows.to(StructType(declared))
+
+
+def _widens(found: DataType, wanted: DataType) -> bool:
+    """Whether ``wanted`` holds every value of ``found`` exactly."""
+    if isinstance(found, DecimalType) and isinstance(wanted, DecimalType):
+        return found.scale <= wanted.scale and found.precision - found.scale <= wanted.precision - wanted.scale
+    return found in _INTEGERS and wanted in _INTEGERS[_INTEGERS.index(found) :]

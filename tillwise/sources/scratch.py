@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table tells the optimizer its size and lets readers skip columns. It is
     removed when the application ends.
     """
-    spark = rows.sparkSession
-    scratch, name = Folder(spark, shared_folder(spark)), _fresh_name("step")
-    rows.write.parquet(f"{scratch.path}/{name}")
-    scratch.remove_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/{name}")
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one in the shared folder."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/{_fresh_name('output')}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing uses yet. Whatever is put there lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,5 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _fresh_name(kind: str) -> str:
-    return f"tillwise-{kind}-{uuid.uuid4().hex}"
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    name = f"tillwise-{uuid.uuid4().hex}"
+    Folder(spark, shared).make_until_exit(name)
+    return f"{shared}/{name}"

@@ -70,6 +70,14 @@ class StoredTable:
         """The folders that hold the table's current files."""
         return [f"{self.path}/{folder}" for folder in self._published().folders]
 
+    def unused_locations(self) -> list[str]:
+        """The folders that the current version does not list: replaced ones, and writes that are unfinished."""
+        current = set(self._published().folders)
+        folders = []
+        for write in self._folder.names("write=*"):
+            folders += [f"{write}/{child}" for child in self._folder.names(f"{write}/*=*")] or [write]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+
     def partitions(self) -> list[str]:
         """The values of the partitions that hold rows, as text."""
         return sorted({_partition_of(folder) for folder in self._published().folders})

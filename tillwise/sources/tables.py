@@ -6,8 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.sources.files import Folder
 from tillwise.sources.records import as_delivered
-from tillwise.sources.schemas import SchemaError, check_schema, schema_of
+from tillwise.sources.schemas import SchemaError, conform
 from tillwise.sources.stored import StoredTable
 
 
@@ -26,17 +27,18 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self._open(name)
-            check_schema(rows, name)
-            self._opened[name] = rows.select(*schema_of(name).names)
+            self._opened[name] = conform(self._open(name), name)
         return self._opened[name]
 
-    def require(self, names: Iterable[str]) -> None:
+    def __contains__(self, name: str) -> bool:
+        return self._stored(name).exists() or bool(Folder(self.spark, self.folder).names(f"{name}.parquet"))
+
+    def require(self, names: Iterable[str], strict: bool = False) -> None:
         """Raise one :class:`SchemaError` that lists what is wrong with any of the tables."""
         problems = []
         for name in names:
             try:
-                self[name]
+                self._opened[name] = conform(self._open(name), name, strict)
             except SchemaError as error:
                 problems.append(str(error))
         if problems:
@@ -50,7 +52,7 @@ class Tables:
         return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
     def _open(self, name: str) -> DataFrame:
-        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        stored = self._stored(name)
         if stored.exists():
             return as_delivered(stored.read(), name)
         try:
@@ -59,5 +61,8 @@ class Tables:
             raise SchemaError(f"{name}: no readable table in {self.folder}") from error
 
     def _locations(self, name: str) -> list[str]:
-        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        stored = self._stored(name)
         return stored.locations() if stored.exists() else [f"{self.folder}/{name}.parquet"]
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}")

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tillwise.sources.csv_files import CsvExport
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.files import Folder
+from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.stored import StoredTable
 
 # Tables that are divided, so that a change or a reader can keep to a few months.
@@ -15,11 +16,15 @@ PARTITION_COLUMNS = {
 
 
 class Warehouse:
-    """The stored tables in ``folder``, or in a new folder under the shared one if none is named."""
+    """The stored tables in ``folder``, or in a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = output_folder(spark, folder)
+        self.folder = str(folder) if folder else scratch_folder(spark)
+
+    def table_names(self) -> list[str]:
+        """The tables that have been published directly in the folder."""
+        return [name for name in Folder(self.spark, self.folder).names("*") if self.table(name).exists()]
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", PARTITION_COLUMNS.get(name))

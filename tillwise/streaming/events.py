@@ -7,6 +7,7 @@ from tillwise.functions.columns import same_values
 from tillwise.functions.dates import day_of
 from tillwise.functions.exact import percent
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, SESSION_START, STAGES, is_stage
+from tillwise.operators.joins import fits_broadcast
 from tillwise.sources.records import split_by_reason
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
@@ -35,9 +36,14 @@ class LandEvents(StreamJob):
         self.quarantine.append(rejected, str(batch_id))
 
         events = good.withColumn("event_date", day_of("stage_timestamp"))
-        landed = self.landed.read(self.landed.partitions_of(events)).alias("landed")
+        landed = self.landed.read(self.landed.partitions_of(events))
+        # A few late rows touch many days. Those days are then only scanned, not shuffled.
+        times = events.select("stage_timestamp")
+        if fits_broadcast(times):
+            landed = landed.join(F.broadcast(times), "stage_timestamp", "left_semi")
         is_copy = same_values("new", "landed", events.columns)
-        self.landed.append(events.distinct().alias("new").join(landed, is_copy, "left_anti"), str(batch_id))
+        unseen = events.distinct().alias("new").join(landed.alias("landed"), is_copy, "left_anti")
+        self.landed.append(unseen, str(batch_id))
 
     def result(self) -> DataFrame:
         return self.landed.read()

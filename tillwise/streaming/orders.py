@@ -92,6 +92,9 @@ class RepeatCustomers(StreamJob):
     def __init__(self, warehouse: Warehouse, dates: DataFrame):
         super().__init__(warehouse)
         self.dates = dates
+        self.new_orders = self.table(
+            "new_orders", "user_key BIGINT, order_id BIGINT, channel_id BIGINT, order_date DATE"
+        )
         self.customers = self.keyed_table(
             "customers",
             """user_key BIGINT, channel_id BIGINT, first_order_date DATE, second_order_date DATE,
@@ -104,6 +107,9 @@ class RepeatCustomers(StreamJob):
         return first_sightings(sales.select("user_key", "order_id", "channel_id", "order_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful batch that one plan uses twice misses Spark's cache and would commit its state again.
+        batch = self.new_orders.replace(batch, str(batch_id)).read()
+
         # Of a customer's earlier orders only the first two can still matter. The second needs only its
         # date, so it borrows the first's id and channel.
         known = self.customers.read(matching=batch.select("user_key"))

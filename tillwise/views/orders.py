@@ -8,6 +8,7 @@ from tillwise.functions.dates import day_of
 from tillwise.functions.parsing import parse_amount
 from tillwise.functions.rules import HORIZON_DAYS, is_valid_order
 from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import sort_evenly
 from tillwise.operators.sequences import distinct_with_next, in_sequence, row_number
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -98,13 +99,13 @@ def next_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales in order of date and order id."""
     sales = load_sales(Tables(spark, data_dir))
-    return sales.select("order_date", "order_id", "user_key", _PAYMENT).orderBy("order_date", "order_id")
+    return sort_evenly(sales.select("order_date", "order_id", "user_key", _PAYMENT), "order_date", "order_id")
 
 
 def orders_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders, first those without an amount and then from the largest down."""
     orders = _orders(spark, data_dir).select("order_id", "order_status", _PAYMENT)
-    return orders.orderBy(F.desc_nulls_first(_PAYMENT), "order_id")
+    return sort_evenly(orders, F.desc_nulls_first(_PAYMENT), "order_id")
 
 
 def largest_orders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -94,7 +94,8 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = Tables(spark, data_dir)
     stored = Warehouse(spark, out_dir).table("monthly_revenue")
     stored.create_if_missing(monthly_revenue(load_sales(tables)))
-    delivered = merges.dated_delivery(delivery.with_payments(_accepted(tables), tables["raw_payments"]))
+    accepted = delivery.accepted_orders(tables["raw_orders"])
+    delivered = merges.dated_delivery(delivery.with_payments(accepted, tables["raw_payments"]))
     touched = merges.refresh_monthly_revenue(stored, _dated_orders(tables), delivered)
     return stored.read().withColumn("rewritten", F.col("year_month").isin(touched))
 

@@ -12,6 +12,7 @@ from tillwise.analytics.sales import each_order_once
 from tillwise.functions.dates import day_of, month_of_key, month_text
 from tillwise.functions.rules import is_valid_order
 from tillwise.operators.changes import merge
+from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import StoredTable
 from tillwise.warehouse.delivery import delivered_users, missing_days
@@ -60,7 +61,9 @@ def refresh_monthly_revenue(stored: StoredTable, old_orders: DataFrame, delivere
     ``old_orders`` and ``delivered`` are dated orders of any status. ``old_orders`` must not include
     the delivery yet, since it is what tells the month that a corrected order comes from.
     """
-    replaced = old_orders.select("order_id", "year_month").join(delivered, "order_id", "left_semi")
+    delivered = materialize(delivered)
+    placed = old_orders.select("order_id", "year_month")
+    replaced = lookup(placed, delivered.select("order_id"), "order_id", "left_semi")
     touched = stored.partitions_of(replaced.unionByName(delivered.select(*replaced.columns)))
     columns = ["year_month", "channel_id", "total_payment_value"]
     sales = _sales_after(old_orders.where(F.col("year_month").isin(touched)), delivered, columns)
