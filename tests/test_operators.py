@@ -17,6 +17,7 @@ from tillwise.operators.pairs import recurring_pairs
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import PROBE_SHARE, Copies
 from tillwise.session import temporary_settings
+from tillwise.sources.scratch import materialize
 
 # With partitions left as the shuffle made them, a result's partitions show how the work was spread.
 # The probe sees as many of the test's rows as it would of a table of three million.
@@ -47,6 +48,7 @@ def test_sequence_functions_equal_plain_windows(spark, keys, probe_share):
     window = Window.partitionBy(*keys).orderBy(*order)
     pairs = {
         "before": (sequences.previous("value"), F.lag("value").over(window)),
+        "count": (sequences.row_number(), F.count("*").over(window)),
         "after": (sequences.following("value"), F.lead("value").over(window)),
         "number": (sequences.row_number(), F.row_number().over(window).cast("long")),
         "sum": (sequences.running_sum("value"), F.zeroifnull(F.sum("value").over(window))),
@@ -54,10 +56,18 @@ def test_sequence_functions_equal_plain_windows(spark, keys, probe_share):
         "whole": (sequences.group_sum("value"), F.sum("value").over(Window.partitionBy(*keys))),
     }
     with temporary_settings(spark, {PROBE_SHARE: probe_share}):
-        sliced = sequences.in_sequence(rows, keys, order, **{name: pair[0] for name, pair in pairs.items()})
+        functions = {name: pair[0] for name, pair in pairs.items()}
+        looking_back = {name: functions.pop(name) for name in ("before", "count")}
+        sliced = sequences.in_sequence(rows, keys, order, **looking_back)
+        sliced = sequences.in_sequence(materialize(sliced), keys, order, **functions)
     assert_same_rows(sliced, rows.withColumns({name: pair[1] for name, pair in pairs.items()}))
 
 
+def test_a_sequence_refuses_to_look_both_ways(spark):
+    with pytest.raises(ValueError, match="not at both"):
+        sequences.in_sequence(spark.range(3), [], ["id"], a=sequences.previous("id"), b=sequences.following("id"))
+
+
 def test_a_sequence_spreads_a_hot_key_over_the_tasks(spark):
     with temporary_settings(spark, VISIBLE_SHUFFLES):
         numbered = sequences.in_sequence(skewed(spark, 1), ["key"], ["id"], number=sequences.row_number())

@@ -18,7 +18,7 @@ _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 _WIDE_INTEGER = "decimal(20,0)"
 
 
-def with_previous_time(steps: DataFrame) -> DataFrame:
+def with_previous_time(steps: DataFrame | Copies) -> DataFrame:
     """Add ``previous_at`` to events: the time of the one before by stage number, time and label."""
     order = [*nulls_last("stage_order"), *nulls_last("stage_timestamp"), *nulls_last("stage")]
     return in_sequence(steps, ["session_id"], order, previous_at=previous("stage_timestamp"))
@@ -31,7 +31,7 @@ def time_to_convert(events: DataFrame, converted_prefix: str = CONVERTED_PREFIX)
     stage. ``n_sessions`` counts the events that follow a timed event, copies included.
     """
     converted = events.where(is_converted(converted_prefix))
-    steps = with_previous_time(Copies(converted.select("session_id", "stage_order", "stage_timestamp", "stage")).folded)
+    steps = with_previous_time(Copies(converted.select("session_id", "stage_order", "stage_timestamp", "stage")))
 
     # Of folded copies the first follows the previous event; the others follow a copy, with no gap.
     after_previous = F.col("previous_at").isNotNull().cast("long")

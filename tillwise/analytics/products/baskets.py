@@ -70,14 +70,22 @@ def frequent_category_sets(
         .agg(F.collect_set("category_name").alias("items"))
         .select("items")
     )
-    count = baskets.count()
+    is_mixed = F.size("items") > 1
+    count, mixed_count = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
     needed = max(min_orders, math.ceil(count * min_support))
-    if needed <= count:
+
+    # Most baskets hold one category. They are counted here, and only the others are mined.
+    sets = (
+        baskets.select(F.explode("items").alias("category"))
+        .groupBy("category")
+        .agg(F.count("*").alias("freq"))
+        .where(F.col("freq") >= needed)
+        .select(F.array("category").alias("items"), "freq")
+    )
+    if needed <= mixed_count:
         # FP-growth rounds support * count up. Half a basket of slack keeps float error from adding one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(items.sparkSession))
-        sets = miner.fit(baskets).freqItemsets
-    else:
-        sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
+        miner = FPGrowth(minSupport=(needed - 0.5) / mixed_count, numPartitions=shuffle_partitions(items.sparkSession))
+        sets = sets.unionByName(miner.fit(baskets.where(is_mixed)).freqItemsets.where(is_mixed))
     return sets.select(
         F.array_join(F.sort_array("items"), "|").alias("categories"),
         F.size("items").alias("set_size"),

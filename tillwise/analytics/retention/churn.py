@@ -93,7 +93,7 @@ def order_churn_flags(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     amount = F.zeroifnull("total_payment_value").alias("amount")
     copies = Copies(sales.select("user_key", "order_date", "order_id", amount))
     history = in_sequence(
-        copies.folded,
+        copies,
         ["user_key"],
         ["order_date", "order_id"],
         rows_so_far=running_sum("copies"),

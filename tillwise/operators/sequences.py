@@ -2,133 +2,123 @@
 
 A plain window sorts each group in a single task, which fails for a guest account, a placeholder
 session or a ranking of the whole catalog. :func:`in_sequence` cuts large groups into slices of
-consecutive rows, runs the window per slice, and hands each slice one value from its neighbors::
+consecutive rows, runs the window per slice, and hands each slice one value from outside it::
 
     in_sequence(orders, ["user_key"], ["order_date", "order_id"],
                 next_date=following("order_date"), spent=running_sum("amount"))
 
-Slices start at evenly drawn rows, not at calendar boundaries, so they stay balanced even if a
+Groups are cut at evenly drawn rows, not at calendar boundaries, so slices stay balanced even if a
 group's rows crowd into one day. Every row is kept and the results equal the plain window's.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column, same_values, sort_key
-from tillwise.operators.skew import Copies, probe
-from tillwise.session import shuffle_partitions
+from tillwise.operators.skew import HOT_DRAWS, Copies, Probe
 
-# The number of slice starts drawn. It bounds both broadcasts, whatever the size of the input.
-_MIN_CUTS, _MAX_CUTS = 255, 65_535
-_CUTS_PER_PARTITION = 4
-_CUTS_OF_A_LARGE_GROUP = 4
-
-_GROUP, _POSITION, _CUTS, _SLICE, _CARRY = "_group", "_position", "_cuts", "_slice", "_carry"
+_GROUP, _POSITION, _CUTS, _CUT_ROWS, _SLICE = "_group", "_position", "_cuts", "_cut_rows", "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class SequenceFunction:
-    """A window function in three parts.
+class Neighbor:
+    """A value from the adjacent row. At the edge of a slice, that is the row at which the group was cut."""
+
+    value: Column
+    looks_back: bool
+
+    def over(self, rows: WindowSpec, outside: Column) -> Column:
+        return F.call_function("lag" if self.looks_back else "lead", self.value, F.lit(1), outside).over(rows)
 
-    ``summary`` aggregates a slice to one value. ``carry`` turns the summaries of a group's slices
-    into what each slice must know of the others. ``finish`` computes a row's result from that.
+
+@dataclass(frozen=True)
+class Total:
+    """An ``aggregate`` of the rows so far, or of the ``whole`` group.
+
+    It is taken within a slice and over the totals of the slices, and ``combine`` joins the two.
     """
 
-    summary: Column
-    carry: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    value: Column
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+    whole: bool = False
+
+    def over_slices(self, slice_total: str, slices: WindowSpec) -> Column:
+        return self.aggregate(slice_total).over(slices.rowsBetween(*(_WHOLE if self.whole else _BEFORE)))
 
+    def over(self, rows: WindowSpec, outside: Column) -> Column:
+        within = self.aggregate(self.value).over(rows.rowsBetween(*(_WHOLE if self.whole else _SO_FAR)))
+        return self.combine(outside, within)
 
-def previous(value: ColumnOrName) -> SequenceFunction:
+
+def previous(value: ColumnOrName) -> Neighbor:
     """The value in the row before; null in a group's first row."""
-    return SequenceFunction(
-        F.max_by(value, _POSITION),
-        lambda summary, slices: F.lag(summary).over(slices),
-        lambda carried, rows: F.call_function("lag", as_column(value), F.lit(1), carried).over(rows),
-    )
+    return Neighbor(as_column(value), looks_back=True)
 
 
-def following(value: ColumnOrName) -> SequenceFunction:
+def following(value: ColumnOrName) -> Neighbor:
     """The value in the row after; null in a group's last row."""
-    return SequenceFunction(
-        F.min_by(value, _POSITION),
-        lambda summary, slices: F.lead(summary).over(slices),
-        lambda carried, rows: F.call_function("lead", as_column(value), F.lit(1), carried).over(rows),
-    )
+    return Neighbor(as_column(value), looks_back=False)
 
 
-def running_sum(value: ColumnOrName) -> SequenceFunction:
+def running_sum(value: ColumnOrName) -> Total:
     """The sum through this row; 0 while there is nothing to sum."""
-    return SequenceFunction(
-        F.sum(value),
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_BEFORE)),
-        lambda carried, rows: (
-            F.zeroifnull(carried) + F.zeroifnull(F.sum(value).over(rows.rowsBetween(*_SO_FAR)))
-        ),
-    )
+    return Total(as_column(value), F.sum, lambda before, within: F.zeroifnull(before) + F.zeroifnull(within))
 
 
-def row_number() -> SequenceFunction:
+def row_number() -> Total:
     """The row's place in its group, from 1, as a BIGINT."""
     return running_sum(F.lit(1))
 
 
-def running_max(value: ColumnOrName) -> SequenceFunction:
+def running_max(value: ColumnOrName) -> Total:
     """The greatest non-null value through this row."""
-    return SequenceFunction(
-        F.max(value),
-        lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE)),
-        lambda carried, rows: F.greatest(carried, F.max(value).over(rows.rowsBetween(*_SO_FAR))),
-    )
+    return Total(as_column(value), F.max, F.greatest)
 
 
-def group_sum(value: ColumnOrName) -> SequenceFunction:
+def group_sum(value: ColumnOrName) -> Total:
     """The sum over the row's whole group."""
-    return SequenceFunction(
-        F.sum(value),
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_WHOLE)),
-        lambda carried, rows: F.coalesce(carried, F.sum(value).over(rows.rowsBetween(*_WHOLE))),
-    )
+    return Total(as_column(value), F.sum, F.coalesce, whole=True)
 
 
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **functions: SequenceFunction
+    rows: DataFrame | Copies, keys: Sequence[str], order: Sequence[ColumnOrName], **functions: Neighbor | Total
 ) -> DataFrame:
     """Add one column per function, computed over each group of ``keys`` in ascending ``order``.
 
     Null is an ordinary key and sorts first. Without keys all rows are one group. Rows that tie must be
-    exact copies; they stay in one slice, so fold frequent ones with :class:`Copies` first.
+    exact copies. They stay in one slice, so where there may be very many, pass :class:`Copies` of the rows.
 
-    ``rows`` is shuffled once. It is also read by a probe and, if that finds a large group, to summarize
-    the group's slices, so it should be cheap to read and give the same rows each time.
+    ``rows`` is shuffled once. It is also scanned by a probe, and for the totals of any slices, so it
+    should be cheap to read and must give the same rows each time.
     """
-    cuts = _draw_cuts(rows, keys, order)
+    rows, probe = (rows.folded, rows.probe) if isinstance(rows, Copies) else (rows, Probe(rows))
+    neighbors = {name: function for name, function in functions.items() if isinstance(function, Neighbor)}
+    totals = {name: function for name, function in functions.items() if isinstance(function, Total)}
+    if len({neighbor.looks_back for neighbor in neighbors.values()}) > 1:
+        raise ValueError("A sequence can look at previous or at following rows, but not at both")
+
+    cuts = _find_cuts(probe, keys, order, neighbors)
     if cuts is None:
-        whole_group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.select("*", *(fn.finish(F.lit(None), whole_group).alias(name) for name, fn in functions.items()))
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: function.over(group, F.lit(None)) for name, function in functions.items()})
 
-    sliced = _number_slices(rows, keys, order, cuts)
-    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    carries = [fn.carry(F.col(name), slices).alias(name) for name, fn in functions.items()]
-    carried = (
-        sliced.where(F.col(_GROUP).isNotNull())
-        .groupBy(_GROUP, _SLICE)
-        .agg(*(fn.summary.alias(name) for name, fn in functions.items()))
-        .select(_GROUP, _SLICE, F.struct(*carries).alias(_CARRY))
-    )
+    sliced = _cut_into_slices(_with_cuts(rows, keys, cuts), order, neighbors, probe.size())
+    if totals:
+        sliced = sliced.join(F.broadcast(_slice_totals(sliced, totals)), [_GROUP, _SLICE], "left")
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    results = [fn.finish(F.col(_CARRY)[name], in_slice).alias(name) for name, fn in functions.items()]
-    return sliced.join(F.broadcast(carried), [_GROUP, _SLICE], "left").select(*rows.columns, *results)
+    results = [function.over(in_slice, F.col(_outside(name))).alias(name) for name, function in functions.items()]
+    return sliced.select(*rows.columns, *results)
 
 
 def distinct_with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **functions: SequenceFunction
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **functions: Total
 ) -> DataFrame:
     """Each distinct row once, with the other columns of the distinct row after it as the struct ``next``.
 
@@ -136,46 +126,67 @@ def distinct_with_next(
     see some of the copies, so they must not count rows.
     """
     row = F.struct(*(name for name in rows.columns if name not in keys))
-    sequenced = in_sequence(Copies(rows).folded.drop("copies"), keys, order, next=following(row), **functions)
-    return sequenced.where(~row.eqNullSafe(F.col("next")))
-
-
-def _most_cuts(rows: DataFrame) -> int:
-    return min(max(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MIN_CUTS), _MAX_CUTS)
+    sequenced = in_sequence(Copies(rows), keys, order, next=following(row), **functions)
+    return sequenced.where(~row.eqNullSafe(F.col("next"))).drop("copies")
 
 
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:
-    """The large groups, each with a number and the sorted positions at which its slices start; None if there are none.
+def _find_cuts(
+    probe: Probe, keys: Sequence[str], order: Sequence[ColumnOrName], neighbors: Mapping[str, Neighbor]
+) -> DataFrame | None:
+    """A row per hot group, with a number and its drawn rows in order; None if no group is hot.
 
-    A fixed number of rows is drawn evenly, so a group gets cuts in proportion to its size. They are
-    fetched so that every later read and every retried task cuts at the same places.
+    A group is drawn in proportion to its size, so all slices are about equally large.
     """
-    drawn = (
-        probe(rows)
-        .select(F.struct(*keys, sort_key(*order).alias(_POSITION)).alias("row"), F.rand(seed=1).alias("lot"))
-        .groupBy(F.floor(F.col("lot") * _most_cuts(rows)))
-        .agg(F.min_by("row", "lot").alias("row"))
-    )
+    if probe.size() < HOT_DRAWS:
+        return None
+    values = [neighbor.value.alias(name) for name, neighbor in neighbors.items()]
     groups = (
-        drawn.select("row.*")
+        probe.rows()
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
-        .where(F.size(_CUTS) >= _CUTS_OF_A_LARGE_GROUP)
-        .withColumn(_GROUP, F.monotonically_increasing_id())
+        .agg(F.sort_array(F.collect_list(F.struct(sort_key(*order).alias(_POSITION), *values))).alias(_CUT_ROWS))
+        .where(F.size(_CUT_ROWS) >= HOT_DRAWS)
+        .withColumns({_CUTS: F.col(_CUT_ROWS)[_POSITION], _GROUP: F.monotonically_increasing_id()})
     )
     fetched = groups.toArrow()
-    return rows.sparkSession.createDataFrame(fetched, groups.schema) if fetched.num_rows else None
+    return groups.sparkSession.createDataFrame(fetched, groups.schema) if fetched.num_rows else None
+
 
+def _with_cuts(rows: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Attach each row's group number and cuts, null for a small group. The probe's size bounds the broadcast."""
+    added = [_GROUP, _CUTS, _CUT_ROWS]
+    if not keys:
+        return rows.withColumn(_CUTS, cuts.select(F.struct(*added)).scalar()).select(*rows.columns, f"{_CUTS}.*")
+    joined = rows.alias("rows").join(F.broadcast(cuts).alias("cuts"), same_values("rows", "cuts", keys), "left")
+    return joined.select("rows.*", *added)
 
-def _number_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cuts: DataFrame) -> DataFrame:
-    """Number each row's slice by a binary search for its group's cuts at or before it; 0 in a small group."""
-    if keys:
-        rows = rows.alias("rows").join(F.broadcast(cuts).alias("cuts"), same_values("rows", "cuts", keys), "left")
-        rows = rows.select("rows.*", _GROUP, _CUTS)
-    else:
-        rows = rows.withColumns({_GROUP: F.lit(0), _CUTS: cuts.select(_CUTS).scalar()})
+
+def _cut_into_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], neighbors: Mapping[str, Neighbor], most_cuts: int
+) -> DataFrame:
+    """Number each row's slice by a binary search among its group's cuts, and add the neighbors outside it.
+
+    A cut row begins its slice, so it is what follows the slice before. To look back, it ends its slice instead.
+    """
+    looks_back = any(neighbor.looks_back for neighbor in neighbors.values())
     rows = rows.withColumns({_POSITION: F.when(F.col(_GROUP).isNotNull(), sort_key(*order)), _SLICE: F.lit(0)})
-    for bit in reversed(range(_most_cuts(rows).bit_length())):
-        reached = f"try_element_at({_CUTS}, {_SLICE} + {1 << bit}) <= {_POSITION}"
-        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({reached}, {1 << bit}, 0)"))
-    return rows.drop(_CUTS)
+    for bit in reversed(range(most_cuts.bit_length())):
+        passed = f"try_element_at({_CUTS}, {_SLICE} + {1 << bit}) {'<' if looks_back else '<='} {_POSITION}"
+        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {1 << bit}, 0)"))
+    adjacent = F.get(_CUT_ROWS, F.col(_SLICE) - int(looks_back))
+    return rows.withColumns({_outside(name): adjacent[name] for name in neighbors}).drop(_CUTS, _CUT_ROWS)
+
+
+def _slice_totals(sliced: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    """What each slice of a hot group must know of the others. There are at most twice as many as cuts."""
+    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+    outside = [total.over_slices(name, slices).alias(_outside(name)) for name, total in totals.items()]
+    return (
+        sliced.where(F.col(_GROUP).isNotNull())
+        .groupBy(_GROUP, _SLICE)
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .select(_GROUP, _SLICE, *outside)
+    )
+
+
+def _outside(name: str) -> str:
+    return f"_outside_{name}"

@@ -1,9 +1,10 @@
 """Finding out where rows pile up, so that other operators can spread them.
 
-A probe looks at a small share of the rows. It decides how work is divided and never what a result
-holds: every row is processed whatever the probe finds.
+A probe looks at a few rows. It decides how work is divided and never what a result holds: every row
+is processed whatever the probe finds.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,18 +12,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.series import count_up
+from tillwise.session import shuffle_partitions
 
+# The session setting for the largest share of the rows that a probe draws.
 PROBE_SHARE = "spark.tillwise.probeShare"
 _DEFAULT_PROBE_SHARE = "0.001"
-# At the default share a value is hot from about 5,000 rows. Beyond the hottest thousand, none can
-# hold much more than a thousandth of the rows.
-_MIN_DRAWS = 5
-_MAX_HOT_KEYS = 1000
 
+# A probe draws this many rows per shuffle partition, so a value drawn this often would fill one: it is hot.
+HOT_DRAWS = 4
+_MIN_DRAWS, _MAX_DRAWS = 255, 65_535
+# Beyond the hottest thousand values, none can hold more than a thousandth of the rows.
+_MAX_HOT_VALUES = 1000
+_FINGERPRINT = "_fingerprint"
 
-def probe(rows: DataFrame) -> DataFrame:
-    """The random share of ``rows`` that the session's ``spark.tillwise.probeShare`` asks for."""
-    return rows.sample(float(rows.sparkSession.conf.get(PROBE_SHARE, _DEFAULT_PROBE_SHARE)), seed=0)
+
+class Probe:
+    """Rows drawn evenly from a frame, at most 65,535 whatever its size. Making one scans the frame.
+
+    They are fetched, so every later read and every retried task works from the same ones.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        draws = min(max(HOT_DRAWS * shuffle_partitions(self._spark), _MIN_DRAWS), _MAX_DRAWS)
+        self._drawn = (
+            rows.sample(float(self._spark.conf.get(PROBE_SHARE, _DEFAULT_PROBE_SHARE)), seed=0)
+            .select(F.struct("*").alias("row"), F.rand(seed=1).alias("lot"))
+            .groupBy(F.floor(F.col("lot") * draws))
+            .agg(F.min_by("row", "lot").alias("row"))
+            .select("row.*")
+            .withColumn(_FINGERPRINT, _fingerprint(rows.columns))
+            .toArrow()
+        )
+
+    def rows(self) -> DataFrame:
+        return self._spark.createDataFrame(self._drawn.drop_columns(_FINGERPRINT), self._schema).coalesce(1)
+
+    def size(self) -> int:
+        return self._drawn.num_rows
+
+    def hot_fingerprints(self) -> list[int]:
+        """Hashes of the rows that were drawn often enough to be hot."""
+        draws = Counter(self._drawn[_FINGERPRINT].to_pylist())
+        return [fingerprint for fingerprint, count in draws.most_common(_MAX_HOT_VALUES) if count >= HOT_DRAWS]
 
 
 class HotKeys:
@@ -40,9 +72,7 @@ class HotKeys:
 
     @cached_property
     def _fingerprints(self) -> list[int]:
-        draws = probe(self._rows.select(*self._keys)).groupBy(_fingerprint(self._keys)).count()
-        hottest = draws.where(F.col("count") >= _MIN_DRAWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-        return [fingerprint for fingerprint, _ in hottest]
+        return Probe(self._rows.select(*self._keys)).hot_fingerprints()
 
 
 class Copies:
@@ -53,16 +83,17 @@ class Copies:
     """
 
     def __init__(self, rows: DataFrame):
-        self._hot = HotKeys(rows, *rows.columns)
+        self.probe = Probe(rows)
         self.folded = rows.withColumn("copies", F.lit(1).cast("long"))
-        if self._hot.exist():
-            is_hot = self._hot.include(rows.columns)
+        self._hot = self.probe.hot_fingerprints()
+        if self._hot:
+            is_hot = _fingerprint(rows.columns).isin(self._hot)
             counted = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
             self.folded = self.folded.where(~is_hot).unionByName(counted)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that were made from :attr:`folded` ``copies`` times, numbered from 1 in ``copy``."""
-        return count_up(rows, "copies", "copy") if self._hot.exist() else rows.withColumn("copy", F.lit(1))
+        return count_up(rows, "copies", "copy") if self._hot else rows.withColumn("copy", F.lit(1))
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
