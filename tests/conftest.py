@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import AwkwardShop
+from tests.extreme_shop import ExtremeShop
 from tests.support import HOSTILE_SETTINGS, write_tables
 from tillwise.session import build_session
 
@@ -80,6 +81,11 @@ def awkward_shop(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardShop(seed=1).tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_shop(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **ExtremeShop(seed=2).tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

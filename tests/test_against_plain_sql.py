@@ -32,6 +32,11 @@ def test_awkward_shop_without_broadcasts(with_its_siblings, hostile, awkward_sho
     with_its_siblings(check)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_extreme_shop(with_its_siblings, spark, extreme_shop, name):
+    with_its_siblings(lambda name: compare(spark, name, extreme_shop))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_empty_shop(with_its_siblings, spark, empty_shop, name):
     with_its_siblings(lambda name: compare(spark, name, empty_shop))

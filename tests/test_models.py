@@ -269,3 +269,4 @@ def test_the_mix_model_moves_budget_to_the_channel_that_works(spark):
     assert (works.quarter_start, works.carry_over) == (date(2024, 1, 1), 0.4)
     assert works.proposed_spend + idle.proposed_spend == 6000 and works.budget_share > 0.9
     assert works.expected_revenue > works.expected_revenue_unchanged
+    assert idle.proposed_spend >= 2 * min(spend[2, month] for month in months) - 6

@@ -38,7 +38,7 @@ def cac_by_channel_month(acquired: DataFrame, spend: DataFrame, channels: DataFr
         .join(channels, "channel_id")
         .select("channel_name", "year_month", "new_customers", "spend_amount")
         .withColumn("cac", ratio("spend_amount", "new_customers"))
-        .orderBy("year_month", F.asc_nulls_last("cac"), "channel_name")
+        .orderBy("year_month", F.asc_nulls_last("cac"), "channel_name", "new_customers", "spend_amount")
     )
 
 

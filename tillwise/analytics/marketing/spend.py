@@ -36,7 +36,7 @@ def roas_by_channel(orders: DataFrame, spend: DataFrame, channels: DataFrame) ->
         .join(channels, "channel_id")
         .select("channel_name", "channel_type", "revenue", "total_spend")
         .withColumn("roas", ratio("revenue", "total_spend"))
-        .orderBy(F.desc_nulls_last("roas"), "channel_name")
+        .orderBy(F.desc_nulls_last("roas"), "channel_name", "channel_type", "revenue")
     )
 
 

@@ -10,4 +10,4 @@ WITH acquired AS (
 SELECT channel_name, year_month, new_customers, spend_amount,
        (sign(n) * sign(d) * ((200 * abs(n) + abs(d)) // nullif(2 * abs(d), 0))::BIGINT * 0.01)::DECIMAL(18,2) AS cac
 FROM in_cents
-ORDER BY year_month, cac NULLS LAST, channel_name
+ORDER BY year_month, cac NULLS LAST, channel_name, new_customers, spend_amount

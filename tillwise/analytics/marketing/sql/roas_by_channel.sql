@@ -11,4 +11,4 @@ WITH totals AS (
 SELECT * EXCLUDE (n, d),
        (sign(n) * sign(d) * ((200 * abs(n) + abs(d)) // nullif(2 * abs(d), 0))::BIGINT * 0.01)::DECIMAL(18,2) AS roas
 FROM totals
-ORDER BY roas DESC NULLS LAST, channel_name
+ORDER BY roas DESC NULLS LAST, channel_name, channel_type, revenue NULLS FIRST

@@ -28,7 +28,8 @@ _SHAPE = ["carry_over", "saturation"]
 _QUARTER = 3
 _DAYS_PER_MONTH = 365.25 / 12
 _BUDGET_STEPS = 1000
-# The fit says nothing about spend far beyond a channel's past, so no plan goes past this multiple of its peak.
+# The fit says nothing about spend far outside a channel's past. As far as the budget allows, a plan stays within
+# this factor of the channel's lowest and highest month.
 _MAX_STRETCH = 1.5
 
 
@@ -46,6 +47,7 @@ def marketing_mix_budget(
     state = pressures.groupBy(*_SHAPE, "channel_id", "half_saturation").agg(
         F.add_months(F.max("month"), 1).alias("quarter_start"),
         F.max_by("pressure", "month").alias("pressure"),
+        F.min(F.nullifzero("spend")).alias("lowest_spend"),
         F.max("spend").alias("peak_spend"),
         F.sum(F.when(F.col("months_back") < _QUARTER, F.col("spend"))).alias("last_spend"),
     )
@@ -146,11 +148,14 @@ def _split_budget(model: DataFrame, budget: Column) -> DataFrame:
     """``budget_share`` per channel. Returns diminish, so the best split takes the most rewarding steps."""
     step_size = budget / _BUDGET_STEPS
     spent = F.col("step") * step_size
-    stretch = spent / (_QUARTER * F.col("peak_spend"))
+    monthly = spent / _QUARTER
+    is_needed = monthly * _MAX_STRETCH <= F.col("lowest_spend")
+    stretch = monthly / F.col("peak_spend")
+    gain = _response(spent) - _response(spent - step_size)
     return (
         model.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_BUDGET_STEPS))))
-        .withColumns({"gain": _response(spent) - _response(spent - step_size), "stretch": stretch})
-        .orderBy(F.col("stretch") > _MAX_STRETCH, F.desc("gain"), "stretch", "step", "channel_id")
+        .withColumns({"is_needed": is_needed, "stretch": stretch, "gain": gain})
+        .orderBy(F.desc("is_needed"), F.col("stretch") > _MAX_STRETCH, F.desc("gain"), "stretch", "step", "channel_id")
         .limit(_BUDGET_STEPS)
         .groupBy("channel_id")
         .agg((F.count("*") / _BUDGET_STEPS).alias("budget_share"))

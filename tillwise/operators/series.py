@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
+from tillwise.session import shuffle_partitions
 
 _BLOCK_ROWS = 10_000
 
@@ -16,7 +17,9 @@ def count_up(rows: DataFrame, to: str, name: str) -> DataFrame:
     block_start = F.explode(F.sequence(F.lit(1), F.col(to), F.lit(_BLOCK_ROWS)))
     blocks = rows.where(F.col(to) >= 1).withColumn(name, block_start)
     block_end = F.least(F.col(name) + (_BLOCK_ROWS - 1), F.col(to))
-    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(F.sequence(name, block_end)))
+    # Blocks are small until they are spelled out, so the partition count is fixed, not left to adapt.
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    return spread.withColumn(name, F.explode(F.sequence(name, block_end)))
 
 
 def every_day(rows: DataFrame, day: str) -> DataFrame:

@@ -54,12 +54,15 @@ class OrderPayments(StreamJob):
         all_paid = self.payments.append(paid, str(batch_id), condense=_distinct).read(months)
 
         found = _match(all_paid, placed).unionByName(_match(paid, all_placed))
-        unpaid = (
-            union_all([placed, found])
-            .groupBy(*_PLACEMENT)
-            .agg((F.count("paid_at") > 0).alias(WITHDRAWN))
+        # Every placement enters as unpaid, and every match also withdraws that row.
+        match = F.struct("payment_seq", "paid_at", F.lit(False).alias(WITHDRAWN))
+        unpaid = F.struct(F.lit(None).alias("payment_seq"), F.lit(None).alias("paid_at"), F.lit(True).alias(WITHDRAWN))
+        changes = (
+            union_all([placed, found.select(*_PLACEMENT, F.inline(F.array(match, unpaid)))])
+            .groupBy(*self.matches.columns)
+            .agg(F.max(WITHDRAWN).alias(WITHDRAWN))
         )
-        self.matches.merge(union_all([found, unpaid]), batch_id)
+        self.matches.merge(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("month")
