@@ -110,3 +110,10 @@ def test_a_delivery_with_a_wrong_header_lands_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="header"):
         ingest_delivery(spark, tmp_path / "inbox", tmp_path / "out")
     assert Warehouse(spark, tmp_path / "out").table("landed/raw_orders").read().isEmpty()
+
+
+def test_a_record_without_its_key_is_set_aside(spark, tmp_path):
+    deliver(tmp_path / "inbox", "lines.csv", raw_order_items=",1,5,2.50\n1,,5,2.50\n1,1,,2.50\n")
+    assert ingest_delivery(spark, tmp_path / "inbox", tmp_path / "out").where("NOT quarantined").count() == 1
+    quarantine = Warehouse(spark, tmp_path / "out").table("landed/quarantine/raw_order_items").read()
+    assert sorted(as_text(quarantine.select("reason"))) == ["missing_line_no", "missing_order_id"]

@@ -83,6 +83,17 @@ def test_churn_is_ranked_better_than_by_channel(spark, large_shop):
     assert gain_over_channel_rates(scored, truth, "is_churned_180d", "churn_probability") > 0
 
 
+def test_the_quality_of_a_stored_model_equals_comparing_every_two_customers(hostile, awkward_shop, tmp_path):
+    scored = tuples(jobs.predict_churn(hostile, awkward_shop, tmp_path))
+    quality = tuples(jobs.churn_model_quality(hostile, awkward_shop, model_dir=tmp_path))
+    assert sorted(row[0] for row in quality) == ["test", "train"]
+    for split, *measures in quality:
+        labels, scores = np.array([row[2:] for row in scored if row[1] == split]).T
+        wins = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2
+        expected = [len(labels), labels.mean(), scores.mean(), wins.mean(), ((labels - scores) ** 2).mean()]
+        assert measures == pytest.approx(expected, rel=1e-9)
+
+
 def test_carts_are_ranked_better_than_by_channel(spark, sample_shop):
     scored, truth = jobs.predict_cart_conversion(spark, sample_shop), run_sql(CARTS, sample_shop)
     assert gain_over_channel_rates(scored, truth, "purchased", "purchase_probability") > 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, tuples
 from tillwise.operators import sequences
 from tillwise.operators.graph import connected_components, pagerank
-from tillwise.operators.joins import fits_broadcast, lookup
+from tillwise.operators.joins import fits_broadcast, lookup, prefilter
 from tillwise.operators.pairs import recurring_pairs
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import PROBE_SHARE, Copies
@@ -104,6 +104,12 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot_key):
         assert largest_partition_share(lookup(skewed(spark, hot_key), table, "key")) < 0.25
 
 
+def test_a_prefilter_keeps_the_wanted_keys_and_gives_way_when_they_are_many(spark):
+    rows = frame(spark, "key BIGINT", [(1,), (2,), (None,)])
+    assert set(tuples(prefilter(rows, frame(spark, "key INT", [(2,), (None,)]), ["key"]))) == {(2,), (None,)}
+    assert prefilter(rows, spark.range(10**9).toDF("key"), ["key"]) is rows
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

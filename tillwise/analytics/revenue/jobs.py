@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.revenue import drilldown, growth, payments, trends
+from tillwise.analytics.revenue import drilldown, growth, payments, scorecard, trends
 from tillwise.analytics.sales import load_sales
 from tillwise.sources.tables import Tables
 from tillwise.warehouse.delivery import accepted_orders
 
 
+def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top of a dashboard: each month's traffic, sales, spend, blended cost and growth over the year before."""
+    tables = Tables(spark, data_dir)
+    return scorecard.monthly_scorecard(load_sales(tables), tables["fact_events"], tables["fact_channel_spend"])
+
+
 def aov_trend(spark: SparkSession, data_dir: str, window_months: int = 3) -> DataFrame:
     """Whether orders are getting larger: monthly average order value and its three-month average."""
     return trends.aov_trend(load_sales(Tables(spark, data_dir)), window_months)

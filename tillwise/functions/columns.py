@@ -36,3 +36,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
     """Whether two aliased frames agree in all ``columns``, where null equals null."""
     return all_of(F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of ``columns``. They are hashed as text, so that an INT key and a BIGINT key agree."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.sales import load_sales
 from tillwise.functions.rules import HORIZON_DAYS
-from tillwise.models import carts, forecast, marketing_mix, new_customers, recommender, segments
+from tillwise.models import carts, evaluation, forecast, marketing_mix, new_customers, recommender, segments
 from tillwise.models.registry import load_model, save_model
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -18,6 +18,17 @@ def predict_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return new_customers.score_churn(load_model(warehouse, "churn"), customers)
 
 
+def churn_model_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Whether churn scores can be trusted: how well they rank and match the customers whose outcome is known.
+
+    It judges the model stored in the warehouse ``model_dir``, or else one that it fits afresh.
+    """
+    customers = _customers(Tables(spark, data_dir))
+    model = load_model(Warehouse(spark, model_dir), "churn") if model_dir else new_customers.fit_churn(customers)
+    scored = new_customers.score_churn(model, customers)
+    return evaluation.probability_quality(scored, "is_churned_180d", "churn_probability")
+
+
 def predict_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each customer should spend within 180 days, judging by the first order."""
     customers = _customers(Tables(spark, data_dir))

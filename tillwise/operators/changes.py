@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import same_values
+from tillwise.operators.joins import prefilter
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import StoredTable
 
@@ -17,6 +18,8 @@ def find_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], delet
 
     Null equals null, in keys too. Without ``deletes``, keys that ``after`` lacks are left alone.
     """
+    if not deletes:
+        before = prefilter(before, after, keys)
     old = before.select(*keys, F.struct(*before.columns).alias("old")).alias("before")
     new = after.select(*keys, F.struct(*before.columns).alias("new")).alias("after")
     change = F.when(F.col("old").isNull(), INSERTED).when(F.col("new").isNull(), DELETED).otherwise(UPDATED)
@@ -47,6 +50,8 @@ def merge(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str | None = None, deletes: bool = False
 ) -> DataFrame:
     """Insert or replace ``rows`` by key, with ``deletes`` also removing other keys. Returns the changes."""
+    # Once written, the size of a partial update is known, and a small one need not shuffle the table.
+    rows = rows if deletes else materialize(rows)
     changes = materialize(find_changes(table.read(), rows, keys, deletes))
     apply_changes(table, changes, keys, label)
     return changes

@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import fingerprint
 from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
 
 _MIN_SALTS = 128
-_SALT = "_salt"
+_SALT, _WANTED = "_salt", "_wanted"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -44,6 +45,18 @@ def lookup(
     return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose ``keys`` occur in ``wanted``, where null equals null.
+
+    Spark cannot broadcast the kept side of an outer or anti join, and would shuffle all of a large
+    table to meet a few rows. This cuts the table down first if ``wanted`` is small, and else does nothing.
+    """
+    hashes = wanted.select(fingerprint(keys).alias(_WANTED)).distinct()
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col(_WANTED), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

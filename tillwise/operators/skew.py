@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import fingerprint
 from tillwise.operators.series import count_up
 from tillwise.session import shuffle_partitions
 
@@ -41,7 +42,7 @@ class Probe:
             .groupBy(F.floor(F.col("lot") * draws))
             .agg(F.min_by("row", "lot").alias("row"))
             .select("row.*")
-            .withColumn(_FINGERPRINT, _fingerprint(rows.columns))
+            .withColumn(_FINGERPRINT, fingerprint(rows.columns))
             .toArrow()
         )
 
@@ -54,7 +55,7 @@ class Probe:
     def hot_fingerprints(self) -> list[int]:
         """Hashes of the rows that were drawn often enough to be hot."""
         draws = Counter(self._drawn[_FINGERPRINT].to_pylist())
-        return [fingerprint for fingerprint, count in draws.most_common(_MAX_HOT_VALUES) if count >= HOT_DRAWS]
+        return [value for value, count in draws.most_common(_MAX_HOT_VALUES) if count >= HOT_DRAWS]
 
 
 class HotKeys:
@@ -68,7 +69,7 @@ class HotKeys:
 
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's ``keys`` hold one of the hot values."""
-        return _fingerprint(keys).isin(self._fingerprints)
+        return fingerprint(keys).isin(self._fingerprints)
 
     @cached_property
     def _fingerprints(self) -> list[int]:
@@ -87,15 +88,10 @@ class Copies:
         self.folded = rows.withColumn("copies", F.lit(1).cast("long"))
         self._hot = self.probe.hot_fingerprints()
         if self._hot:
-            is_hot = _fingerprint(rows.columns).isin(self._hot)
+            is_hot = fingerprint(rows.columns).isin(self._hot)
             counted = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
             self.folded = self.folded.where(~is_hot).unionByName(counted)
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that were made from :attr:`folded` ``copies`` times, numbered from 1 in ``copy``."""
         return count_up(rows, "copies", "copy") if self._hot else rows.withColumn("copy", F.lit(1))
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    # Hashed as text, so that an INT key on one side and a BIGINT key on the other agree.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

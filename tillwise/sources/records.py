@@ -27,10 +27,15 @@ def split_by_reason(rows: DataFrame, reason: Column) -> Checked:
     return Checked(rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn("reason", reason))
 
 
+def first_missing(*columns: str) -> Column:
+    """A reason that names the first of ``columns`` that is null; null if none is."""
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in columns))
+
+
 def text_fault(table: str) -> Column:
     """Why a raw table's text column cannot be read; null if it can."""
     column, parse = TEXT_COLUMNS[table]
-    return F.when(F.col(column).isNull(), f"missing_{column}").when(parse(column).isNull(), f"malformed_{column}")
+    return F.coalesce(first_missing(column), F.when(parse(column).isNull(), f"malformed_{column}"))
 
 
 def typed(rows: DataFrame, table: str) -> DataFrame:

@@ -40,6 +40,13 @@ FOREIGN_KEYS = {
     "fact_channel_spend": {"channel_id": "dim_marketing_channel"},
 }
 
+# The columns that identify a delivered record. Records that agree in them are copies.
+RECORD_KEYS = {
+    "raw_orders": ("order_id", "revision"),
+    "raw_payments": ("order_id", "payment_seq"),
+    "raw_order_items": ("order_id", "line_no"),
+}
+
 # The money column of each fact table that has one.
 AMOUNT_COLUMNS = {
     "fact_orders": "total_payment_value",

@@ -1,8 +1,9 @@
 """What all streaming jobs share: file sources, checkpoints and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,18 +30,21 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first arrives.
+    """Each distinct row once, in the batch where it first arrives."""
+    return flag_first_sightings(stream, stream.columns, _is_new=F.lit(True)).where("_is_new").drop("_is_new")
+
+
+def flag_first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """The keys of each batch, with a flag per condition that is true in the first batch in which a row meets it.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds copies before
-    the shuffle, and a row is new exactly if all its sightings carry the same batch time.
+    the shuffle, and something is new exactly if all its sightings carry the current batch's time.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    now = F.current_timestamp()
+    times = {name: F.when(condition, F.col("_batch_time")) for name, condition in conditions.items()}
+    only_times = [F.when(F.min(time) == F.max(time), F.min(time)).alias(name) for name, time in times.items()]
+    sightings = stream.withColumn("_batch_time", now).groupBy(*keys).agg(*only_times)
+    return sightings.withColumns({name: F.col(name).eqNullSafe(now) for name in conditions})
 
 
 class StreamJob(ABC):

@@ -7,11 +7,11 @@ from tillwise.functions.columns import same_values
 from tillwise.functions.dates import day_of
 from tillwise.functions.exact import percent
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, SESSION_START, STAGES, is_stage
-from tillwise.operators.joins import fits_broadcast
-from tillwise.sources.records import split_by_reason
+from tillwise.operators.joins import prefilter
+from tillwise.sources.records import first_missing, split_by_reason
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.base import StreamJob, first_sightings
+from tillwise.streaming.base import StreamJob, flag_first_sightings
 
 
 class LandEvents(StreamJob):
@@ -31,16 +31,11 @@ class LandEvents(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         needed = ("session_id", "stage_timestamp")
-        reason = F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in needed))
-        good, rejected = split_by_reason(batch, reason)
+        good, rejected = split_by_reason(batch, first_missing(*needed))
         self.quarantine.append(rejected, str(batch_id))
 
         events = good.withColumn("event_date", day_of("stage_timestamp"))
-        landed = self.landed.read(self.landed.partitions_of(events))
-        # A few late rows touch many days. Those days are then only scanned, not shuffled.
-        times = events.select("stage_timestamp")
-        if fits_broadcast(times):
-            landed = landed.join(F.broadcast(times), "stage_timestamp", "left_semi")
+        landed = prefilter(self.landed.read(self.landed.partitions_of(events)), events, needed)
         is_copy = same_values("new", "landed", events.columns)
         unseen = events.distinct().alias("new").join(landed.alias("landed"), is_copy, "left_anti")
         self.landed.append(unseen, str(batch_id))
@@ -101,11 +96,18 @@ class ChannelFunnel(StreamJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         steps = events.where(is_stage(*STAGES)).select("channel_id", "stage", "session_id").dropna()
-        return first_sightings(steps.join(self.channels, "channel_id", "left_semi"))
+        known = steps.join(self.channels, "channel_id", "left_semi")
+        at_stage = {stage: is_stage(stage) for stage in STAGES}
+        return flag_first_sightings(known, ["channel_id", "session_id"], **at_stage).drop("session_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select("channel_id", "stage", F.lit(1).alias("sessions_reached"))
         reached = F.col("sessions_reached")
+        arrivals = (
+            batch.groupBy("channel_id")
+            .agg(*(F.count_if(stage).alias(stage) for stage in STAGES))
+            .unpivot("channel_id", list(STAGES), "stage", "sessions_reached")
+            .where(reached > 0)
+        )
         starts = F.max(F.when(is_stage(SESSION_START), reached)).over(Window.partitionBy("channel_id"))
         funnel = (
             arrivals.unionByName(self.funnel.read().select(*arrivals.columns))

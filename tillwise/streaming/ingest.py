@@ -11,8 +11,8 @@ from tillwise.functions.exact import MONEY
 from tillwise.operators.joins import union_all
 from tillwise.session import side_by_side
 from tillwise.sources.csv_files import READ_OPTIONS
-from tillwise.sources.records import split_by_reason, text_fault, typed
-from tillwise.sources.schemas import RAW_TABLES, schema_of
+from tillwise.sources.records import first_missing, split_by_reason, text_fault, typed
+from tillwise.sources.schemas import RAW_TABLES, RECORD_KEYS, schema_of
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 
@@ -55,7 +55,8 @@ class LandCsv(StreamJob):
         return landed.unionByName(rejected.select(*landed.columns)).withColumn("source", F.lit(self.source))
 
     def _check(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        reason = F.when(F.col(UNREADABLE).isNotNull(), UNREADABLE).otherwise(text_fault(self.source))
+        unreadable = F.when(F.col(UNREADABLE).isNotNull(), UNREADABLE)
+        reason = F.coalesce(unreadable, first_missing(*RECORD_KEYS[self.source]), text_fault(self.source))
         good, rejected = split_by_reason(records, reason)
         return typed(good, self.source).drop(UNREADABLE), rejected
 
