@@ -22,12 +22,15 @@ TEXTS = {
     "PURCHASE": "\r\n",
     " padded ": "\\N",
     "letter": '"',
+    "N-1": "#not a comment",
+    "N-2": "\x00",
+    "N-3": " ",
 }
 # The values that take the place of ordinary ones, by column.
 SWAPS = {
     **dict.fromkeys(["order_id", "user_key", "product_key", "channel_id"], KEYS),
     **dict.fromkeys(["revision", "payment_seq", "line_no", "stage_order"], NUMBERS),
-    **dict.fromkeys(["customer_state", "stage", "note", "channel_name"], TEXTS),
+    **dict.fromkeys(["session_id", "customer_state", "stage", "note", "channel_name"], TEXTS),
 }
 TIMES = [
     datetime(1, 1, 2),
@@ -51,6 +54,7 @@ class ExtremeShop(AwkwardShop):
         tables = super().tables()
         calendar = {key: (day, month) for key, day, month in tables["dim_date"]} | DAYS
         tables["dim_date"] = [(key, *rest) for key, rest in calendar.items()]
+        tables["fact_events"] += [(None,) * 6] * 2
         return {name: _swapped(rows, schema_of(name).names) for name, rows in tables.items()}
 
     def _time(self, day: datetime, micros: bool = False) -> datetime:

@@ -17,10 +17,20 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_report_is_shown_and_saved(spark, awkward_shop, tmp_path, capsys):
-    main(["run", "roas_by_channel", "--data", awkward_shop, "--out", str(tmp_path), "--save"])
-    assert "total_spend" in capsys.readouterr().out
-    assert not Warehouse(spark, tmp_path).report("roas_by_channel").read().isEmpty()
+def test_a_report_is_shown_saved_or_exported(spark, awkward_shop, tmp_path, capsys):
+    run, warehouse = ["run", "aov_trend", "--data", awkward_shop, "--out", str(tmp_path)], Warehouse(spark, tmp_path)
+    main(run)
+    assert "aov_3mo_moving_avg" in capsys.readouterr().out
+    for flag, table in (("--save", warehouse.report("aov_trend")), ("--export", warehouse.export("aov_trend"))):
+        main([*run, flag])
+        assert capsys.readouterr().out.splitlines() == table.locations()
+        assert_same_rows(table.read(), BATCH_JOBS["aov_trend"](spark, awkward_shop))
+
+
+def test_saving_needs_a_warehouse(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "aov_trend", "--data", "shop", "--save"])
+    assert "need --out" in capsys.readouterr().err
 
 
 def test_a_job_takes_its_own_options(spark, awkward_shop, tmp_path):

@@ -174,34 +174,41 @@ def test_few_kinds_of_customers_use_as_many_segments_as_they_can(spark, kinds):
     assert len(assigned) == kinds and {segment for _, segment in assigned} == set(range(min(kinds, 5)))
 
 
-def test_recommendations_equal_scoring_the_whole_catalog(hostile, awkward_shop):
-    owned, _ = purchases(awkward_shop)
-    tables = Tables(hostile, awkward_shop)
-    buyers = Counter(product for products in owned.values() for product in products)
-    training = recommender.training_purchases(load_sales(tables), tables["fact_order_items"])
+def score_whole_catalog(training, k):
+    """The recommendations that scoring every product for every customer gives."""
     histories = defaultdict(list)
     for user, product, _ in tuples(training.orderBy("first_bought", F.xxhash64("user_key", "product_key"))):
         histories[user].append(product)
-    assert {user: set(products) for user, products in histories.items()} == owned
-    in_a_row = Counter(pair for products in histories.values() for pair in pairwise(products))
-
-    def neighbors(source):
-        evidence = {other: in_a_row[source, other] + in_a_row[other, source] - 1 for other in buyers}
-        strength = {other: n / (buyers[source] + recommender.PRIOR_BUYERS) for other, n in evidence.items() if n > 0}
-        ranked = sorted((-(buyers[other] / len(owned) + extra), other) for other, extra in strength.items())
-        return {other: -value for value, other in ranked[:10]}
-
-    nearest = {source: neighbors(source) for source in buyers}
-    assert any(nearest.values())
+    buyers = Counter(product for products in histories.values() for product in products)
+    in_a_row = Counter(frozenset(pair) for products in histories.values() for pair in pairwise(products))
 
     def score(products, candidate):
-        return max(buyers[candidate] / len(owned), *(nearest[source].get(candidate, 0) for source in products))
+        prior = recommender.PRIOR_BUYERS
+        relations = [(in_a_row[frozenset((owned, candidate))] - 1) / (buyers[owned] + prior) for owned in products]
+        return buyers[candidate] / len(histories) + max(0, *relations)
 
     expected = []
-    for user, products in owned.items():
-        ranked = sorted((-score(products, candidate), candidate) for candidate in buyers.keys() - products)
-        expected += [(user, rank, product, -value) for rank, (value, product) in enumerate(ranked[:10], start=1)]
-    assert sorted(tuples(jobs.recommend_products(hostile, awkward_shop))) == sorted(expected)
+    for user, products in histories.items():
+        ranked = sorted((-score(products, candidate), candidate) for candidate in buyers.keys() - set(products))
+        expected += [(user, rank, product, -value) for rank, (value, product) in enumerate(ranked[:k], start=1)]
+    return sorted(expected)
+
+
+def test_recommendations_equal_scoring_the_whole_catalog(hostile, awkward_shop):
+    owned, _ = purchases(awkward_shop)
+    tables = Tables(hostile, awkward_shop)
+    training = recommender.training_purchases(load_sales(tables), tables["fact_order_items"])
+    assert sorted(row[:2] for row in tuples(training)) == sorted((user, p) for user in owned for p in owned[user])
+    assert sorted(tuples(jobs.recommend_products(hostile, awkward_shop))) == score_whole_catalog(training, 10)
+
+
+def test_a_customer_who_owns_the_head_of_a_list_is_served_from_further_down(spark):
+    # Product 0 is related to each of 1 to 9, less so to the higher ones. Customer 0 owns 0 to 6.
+    partners = [product for product in range(1, 10) for _ in range(12 - product)]
+    rows = [(user, product) for user, partner in enumerate(partners, start=1) for product in (0, partner)]
+    rows += [(0, product) for product in range(7)]
+    training = frame(spark, "user_key BIGINT, product_key BIGINT, first_bought DATE", rows)
+    assert sorted(tuples(recommender.recommend_products(training, k=2))) == score_whole_catalog(training, 2)
 
 
 def test_recommendations_keep_up_with_best_sellers_on_later_purchases(spark, large_shop):
@@ -249,6 +256,40 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_test_period(spar
     assert_same_rows(*(both.where("split = 'test'").drop("actual_revenue") for both in (changed, forecasts)))
 
 
+def test_odd_rows_give_every_selling_channel_its_actuals_and_a_usable_forecast(hostile, awkward_shop):
+    expected = """
+        WITH sales AS (
+            SELECT DISTINCT * FROM fact_orders JOIN dim_date USING (date_key)
+            WHERE order_status NOT IN ('canceled', 'unavailable')
+        ), days AS (
+            SELECT DISTINCT channel_id, (SELECT max(full_date) FROM sales) + ahead::INT AS full_date, ahead
+            FROM sales JOIN dim_marketing_channel USING (channel_id), range(-27, 29) r(ahead)
+        )
+        SELECT channel_id, full_date AS forecast_date, if(ahead > 0, 'future', 'test') AS split,
+               if(ahead > 0, NULL, coalesce(sum(total_payment_value), 0))::DECIMAL(28,2) AS actual_revenue
+        FROM days LEFT JOIN sales USING (channel_id, full_date) GROUP BY channel_id, full_date, ahead"""
+    forecasts = jobs.forecast_channel_revenue(hostile, awkward_shop)
+    assert_same_rows(forecasts.drop("forecast_revenue"), run_sql(expected, awkward_shop))
+    assert all(0 <= row[-1] < math.inf for row in tuples(forecasts))
+
+
+def test_odd_rows_give_every_customer_their_totals_and_a_segment(hostile, awkward_shop):
+    expected = f"""{SALES}
+        SELECT user_key, min(age)::INT AS recency_days, count(*) AS frequency,
+               coalesce(sum(total_payment_value), 0)::DECIMAL(28,2) AS monetary
+        FROM sales GROUP BY user_key"""
+    customers = jobs.cluster_customers(hostile, awkward_shop)
+    assert_same_rows(customers.drop("segment"), run_sql(expected, awkward_shop))
+    assert {row[-1] for row in tuples(customers)} == set(range(5))
+
+
+def test_odd_rows_give_a_plan_that_spends_the_whole_budget(hostile, awkward_shop):
+    plan = jobs.marketing_mix_budget(hostile, awkward_shop, budget=1000).collect()
+    assert sorted(channel.channel_id for channel in plan) == [-5, 2, 3, 4]
+    assert sum(channel.proposed_spend for channel in plan) == 1000
+    assert all(channel.proposed_spend >= 0 and 0 <= channel.expected_revenue < math.inf for channel in plan)
+
+
 def test_a_shop_with_one_sale_still_gets_every_forecast_row(spark):
     dates = frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-01-31"))
     sales = valid_sales(frame(spark, "fact_orders", [(1, 7, 1, 20210110, "placed", "5.00")]), dates)

@@ -74,6 +74,27 @@ def test_only_files_from_the_same_run_are_ever_removed(spark, tmp_path, rows):
     assert len(list(tmp_path.glob("write=*"))) == 3
 
 
+def test_a_long_running_writer_drops_only_its_own_old_versions(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "KEPT_VERSIONS", 2)
+    StoredTable(spark, tmp_path).replace(rows(("earlier", 0)))
+    table = StoredTable(spark, tmp_path)
+    for n in range(4):
+        table.append(rows(("later", n)))
+    assert sorted(int(path.stem) for path in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
+    assert table.read().count() == 5
+
+
+def test_a_writer_that_another_has_overtaken_fails(spark, tmp_path, rows):
+    class Slow(StoredTable):
+        def _save(self, writer, path):
+            StoredTable(spark, tmp_path).replace(rows(("quick", 1)))
+            super()._save(writer, path)
+
+    with pytest.raises(FileExistsError):
+        Slow(spark, tmp_path).replace(rows(("slow", 2)))
+    assert tuples(StoredTable(spark, tmp_path).read()) == [("quick", 1)]
+
+
 def test_an_empty_divided_table_keeps_its_columns(spark, tmp_path, rows):
     empty = StoredTable(spark, tmp_path, "part").replace(rows()).read()
     assert (empty.dtypes, empty.count()) == ([("part", "string"), ("n", "int")], 0)

@@ -23,6 +23,7 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     Every (stage_order, stage) found is a stage, and each is counted on its own, so a rate can pass
     100 and a drop-off can be negative. The ``ordered`` module has the strict alternative.
     """
+    # These windows see one row per stage, not the events.
     order = funnel_order()
     reached = F.col("sessions_reached")
     entered = F.first(reached).over(Window.orderBy(*order))

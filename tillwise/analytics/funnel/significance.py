@@ -32,6 +32,7 @@ def conversion_significance(events: DataFrame, channels: DataFrame, confidence:
     center = (F.col("purchases") + z**2 / 2) / (n + z**2)
     margin = z * F.sqrt(n * rate * (1 - rate) + z**2 / 4) / (n + z**2)
 
+    # The window sees one row per known channel.
     all_sessions, all_purchases = (F.sum(name).over(Window.partitionBy()) for name in ("sessions", "purchases"))
     pooled, others = quotient(all_purchases, all_sessions), all_sessions - n
     variance = pooled * (1 - pooled) * quotient(all_sessions, others) / n

@@ -1,7 +1,7 @@
 """The size of the active customer base over time.
 
 Both reports turn each customer's order days into +1 and -1 changes and add those up along the
-calendar. That is exact, and needs no distinct count per window.
+calendar. That is exact and needs no distinct count per period, and no window holds more than a row per day.
 """
 
 from collections.abc import Mapping
@@ -79,6 +79,7 @@ def customer_lifecycle_by_month(sales: DataFrame, horizon_days: int = HORIZON_DA
 
 
 def _order_days(sales: DataFrame) -> DataFrame:
+    """Each customer's days with an order, with the ``previous_date`` and the ``next_date`` among them."""
     history = Window.partitionBy("user_key").orderBy("order_date")
     neighbors = {
         "previous_date": F.lag("order_date").over(history),

@@ -1,4 +1,7 @@
-"""Where revenue comes from and why it moves: customers, prices and the weight of the largest buyers."""
+"""Where revenue comes from and why it moves: customers, prices and the weight of the largest buyers.
+
+Rows are summed per month before any window runs, so the calendar bounds even a shared account's partition.
+"""
 
 from collections.abc import Sequence
 

@@ -17,6 +17,7 @@ def aov_trend(sales: DataFrame, window_months: int = 3) -> DataFrame:
     Copies count. Orders without an amount count as orders but are not averaged. The moving average
     is the plain mean of the rounded monthly values, over months that have orders.
     """
+    # The window sees one row per month, not the orders.
     recent = Window.orderBy("year_month").rowsBetween(1 - window_months, 0)
     return (
         sales.groupBy("year_month")

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from tillwise.directory import BATCH_JOBS, STREAM_JOBS
 from tillwise.session import build_session
 from tillwise.sources.csv_files import read_strict_csv
@@ -16,12 +18,14 @@ from tillwise.streaming.base import read_inbox
 from tillwise.streaming.ingest import ingest_delivery
 from tillwise.warehouse.merges import with_order_month
 
+_SHOWN_ROWS = 40
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if getattr(arguments, "save", False) and not arguments.out:
-        parser.error("--save needs --out")
+    if getattr(arguments, "save", None) and not arguments.out:
+        parser.error("--save and --export need --out")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
@@ -46,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         run = jobs.add_parser(name, description=inspect.getdoc(job))
         run.add_argument("--data", required=True, help="folder of the input tables")
         run.add_argument("--out", help="warehouse folder for whatever the job stores; without it, nothing is kept")
-        run.add_argument("--save", action="store_true", help=f"also publish the result as <out>/reports/{name}")
+        _add_result_options(run)
         for option in _options(job):
             kind = next(iter(get_args(option.annotation)), option.annotation)
             flag = f"--{option.name.replace('_', '-')}"
@@ -59,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the static tables, if not the warehouse folder")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running, with a batch every so often, such as '5 minutes'")
+    _add_result_options(stream)
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("--inbox", required=True, help="folder with a subfolder of CSV files per raw table")
@@ -72,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--data", required=True, action="append", help="folder of input or stored tables; repeatable")
+    sql.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
 
     locate = command("locate", _locate)
     locate.add_argument("table", help="its path in the warehouse, such as exports/order_churn_summary")
@@ -80,6 +86,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
+    formats = parser.add_mutually_exclusive_group()
+    for flag, place, where in (("--save", Warehouse.report, "reports"), ("--export", Warehouse.export, "exports")):
+        purpose = f"publish the whole result in <out>/{where}"
+        formats.add_argument(flag, dest="save", action="store_const", const=place, help=purpose)
+
+
+def _present(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        table = arguments.save(Warehouse(result.sparkSession, arguments.out), name)
+        print(*table.replace(result).locations(), sep="\n")
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
 def _options(job: Callable) -> list[inspect.Parameter]:
     """The parameters that a job takes besides the session and its two folders."""
     parameters = inspect.signature(job).parameters.values()
@@ -94,15 +116,12 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run a batch job and show the start of its result."""
+    """Run a batch job, and show the start of its result or publish all of it."""
     spark, job = build_session(), BATCH_JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = arguments.out
-    result = job(spark, arguments.data, **options)
-    if arguments.save:
-        result = Warehouse(spark, arguments.out).report(arguments.job).replace(result).read()
-    result.show(truncate=False)
+    _present(job(spark, arguments.data, **options), arguments.job, arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -112,7 +131,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     job = job_type(Warehouse(spark, arguments.out), *(tables[name] for name in job_type.static))
     inboxes = [read_inbox(spark, f"{arguments.inbox}/{name}", name, arguments.files_per_batch) for name in job.streamed]
     job.start(*inboxes, every=arguments.every).awaitTermination()
-    job.result().show(truncate=False)
+    _present(job.result(), f"stream_{arguments.job}", arguments)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -138,7 +157,7 @@ def _sql(arguments: argparse.Namespace) -> None:
         inputs = {name: tables[name] for name in ALL_TABLES if name in tables}
         for name, rows in (stored | inputs).items():
             rows.createOrReplaceTempView(name)
-    spark.sql(arguments.query).show(truncate=False)
+    spark.sql(arguments.query).show(arguments.rows, truncate=False)
 
 
 def _locate(arguments: argparse.Namespace) -> None:

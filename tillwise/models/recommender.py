@@ -5,8 +5,8 @@ next. That makes one link per purchase, so a guest account that has bought the w
 more than its rows. A product's score for a customer is the share of all buyers who have it, plus its
 strongest relation to something that the customer owns.
 
-Nobody is scored against the whole catalog: for a customer who owns n products, the k best scores lie
-among the related products and the first n + k best sellers.
+The lists are exact, though nobody is scored against the whole catalog. A score is a maximum over ranked
+lists, so a customer's k best are among the first k entries that they do not own of each list.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.operators.graph import both_directions
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
-from tillwise.operators.sequences import following, in_sequence, row_number
+from tillwise.operators.sequences import following, group_sum, in_sequence, row_number
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize
@@ -41,15 +41,15 @@ def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = H
 def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own."""
     owned = materialize(purchases)
+    # Whoever owns n products finds k others within a ``depth`` of n + k entries of any list.
     customers = materialize(owned.groupBy("user_key").agg((F.count("*") + k).alias("depth")))
     best_sellers = materialize(_best_sellers(owned, customers.count()))
-    related = materialize(_related_products(owned, best_sellers, k))
+    related = materialize(_related_products(owned, best_sellers))
 
     places = count_up(customers, "depth", "place").select("user_key", "place")
-    sources = owned.select("user_key", F.col("product_key").alias("source"))
     offers = [
         lookup(places, best_sellers.select("place", "product_key", "score"), "place", "inner"),
-        lookup(sources, related, "source", "inner"),
+        _related_offers(owned, related, customers, k),
         owned.withColumn("is_owned", F.lit(True)),
     ]
     candidates = (
@@ -69,8 +69,8 @@ def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
     return ranked.withColumn("score", quotient("buyers", F.lit(customer_count)))
 
 
-def _related_products(owned: DataFrame, best_sellers: DataFrame, k: int) -> DataFrame:
-    """The model: for each product as ``source``, its ``k`` nearest neighbors with their ``score``."""
+def _related_products(owned: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """The model: for each product as ``source``, all related ones by ``score``, with ``place`` and ``length``."""
     # Within a day, each customer's products come in a different arbitrary order, so no pair is favored.
     order = ["first_bought", F.xxhash64("user_key", "a"), "a"]
     steps = in_sequence(owned.withColumnRenamed("product_key", "a"), ["user_key"], order, b=following("a"))
@@ -85,5 +85,29 @@ def _related_products(owned: DataFrame, best_sellers: DataFrame, k: int) -> Data
     shares = best_sellers.select("product_key", "score")
     scored = lookup(scored, shares, "product_key", "inner", HotKeys(links, "product_key"))
     scored = scored.withColumn("score", F.col("score") + F.col("evidence") / (F.col("buyers") + PRIOR_BUYERS))
-    nearest = top_per_group(scored, ["source"], [F.desc("score"), "product_key"], k, "nearness")
-    return nearest.select("source", "product_key", "score")
+    entries = materialize(scored.select("source", "product_key", "score"))
+    best_first = [-F.col("score"), "product_key"]
+    return in_sequence(entries, ["source"], best_first, place=row_number(), length=group_sum(F.lit(1)))
+
+
+def _related_offers(owned: DataFrame, related: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """For each product that a customer owns, enough of its list to hold ``k`` that they do not own.
+
+    The first 2k entries are enough unless the customer owns more than k of them. Only then is the list read on.
+    """
+    head, place = 2 * k, F.col("place")
+    sources = owned.select("user_key", F.col("product_key").alias("source"))
+    heads = related.where(place <= head)
+    hot = HotKeys(sources, "source")
+
+    collectors = lookup(sources, customers.where(F.col("depth") > head), "user_key", "inner")
+    crowded = (
+        lookup(collectors, heads.where(F.col("length") > head), "source", "inner", hot)
+        .join(owned, ["user_key", "product_key"], "left_semi")
+        .groupBy("user_key", "source", F.least("depth", "length").alias("depth"))
+        .count()
+        .where(F.col("count") > k)
+    )
+    further = materialize(count_up(crowded, "depth", "place").where(place > head).select("user_key", "source", place))
+    offers = [lookup(sources, heads, "source", "inner", hot), lookup(further, related, ["source", "place"], "inner")]
+    return union_all(offers).select("user_key", "product_key", "score")

@@ -22,6 +22,7 @@ def cluster_customers(sales: DataFrame, segments: int = 5) -> DataFrame:
     """
     customers = materialize(customer_totals(sales))
     points = _with_points(customers)
+    # K-means needs more different points than segments. With fewer, each point is a segment of its own.
     different = points.select("features").distinct().limit(segments + 1)
     if different.count() <= segments:
         numbered = different.withColumn("segment", F.row_number().over(Window.orderBy("features")) - 1)

@@ -49,6 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: itself or the neighbor that draws the lowest lot."""
+
     def lot(node: str | Column) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
@@ -57,6 +59,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between different leaders."""
     moved = links
     for end in ("a", "b"):
         moved = lookup(moved, leaders.toDF(end, f"leader_{end}"), end, "inner", HotKeys(links, end))
@@ -72,9 +75,8 @@ def pagerank(
 ) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbors`` and its ``rank``, weighted by ``weight``.
 
-    Ranks add up to 1 and each is within ``tolerance`` of its true value, relatively. That is proven
-    once a plain step moves no rank by more than ``tolerance`` times the teleport share, and the loop
-    runs until then. ``links`` is read several times.
+    Ranks add up to 1, and steps go on until each rank is provably within ``tolerance`` of its true
+    value, relatively. ``links`` is read several times.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
@@ -91,7 +93,7 @@ def pagerank(
 
     # While iterating, ranks are scaled to a mean of 1.
     guess = (1 - damping) + damping * F.col("out") / mean_out
-    state = nodes.select("node", "neighbors", guess.alias("rank"), guess.alias("earlier"))
+    state = nodes.select("*", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_boosts(damping)
     try:
         while True:
@@ -100,8 +102,7 @@ def pagerank(
                     state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
                 state = _pagerank_step(flows.join(state.hint("shuffle_hash"), keys), damping, boost)
             state = materialize(state)
-            largest_move = state.agg(F.max(F.abs(F.col("stepped") - F.col("earlier")))).first()[0]
-            if largest_move <= tolerance * (1 - damping):
+            if _error_bound(state, damping) <= tolerance / (1 + tolerance):
                 return state.select("node", "neighbors", (F.col("stepped") / node_count).alias("rank"))
     finally:
         flows.unpersist()
@@ -120,6 +121,8 @@ def _flows(edges: DataFrame, nodes: DataFrame, parts: Column) -> DataFrame:
 
 
 def _pagerank_step(flows: DataFrame, damping: float, boost: float) -> DataFrame:
+    """The next state: the accelerated ``rank``, the ``earlier`` one, and that after a plain step as ``stepped``."""
+
     def own(column: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("neighbor"), F.col(column)))
 
@@ -128,6 +131,7 @@ def _pagerank_step(flows: DataFrame, damping: float, boost: float) -> DataFrame:
         flows.groupBy("neighbor")
         .agg(
             own("neighbors").alias("neighbors"),
+            own("out").alias("out"),
             (boost * stepped + (1 - boost) * own("earlier")).alias("rank"),
             own("rank").alias("earlier"),
             stepped.alias("stepped"),
@@ -136,6 +140,19 @@ def _pagerank_step(flows: DataFrame, damping: float, boost: float) -> DataFrame:
     )
 
 
+def _error_bound(state: DataFrame, damping: float) -> float:
+    """An upper bound on the relative error of every ``stepped`` rank, from how far the last step moved them.
+
+    Moves that are equal for all nodes add up to errors in proportion to the ranks. Moves in proportion
+    to the nodes' link weights stay so, as the graph is undirected. Allowing half the bound for each
+    kind lets a hub move by more than a leaf, so larger hubs take no more steps.
+    """
+    most_out_per_rank = state.agg(F.max(F.col("out") / F.greatest("stepped", F.lit(1 - damping)))).scalar()
+    allowance = (1 - damping) * (1 + F.col("out") / most_out_per_rank) / 2
+    bounds = state.withColumn("bound", F.abs(F.col("stepped") - F.col("earlier")) / allowance)
+    return bounds.agg(F.max("bound")).first()[0]
+
+
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
     """Step weights of Chebyshev acceleration, which needs about a third of the steps of plain iteration.
 

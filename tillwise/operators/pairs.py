@@ -44,7 +44,8 @@ def recurring_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         .select("group", F.struct("largest.*", "member").alias("entry"))
     )
 
-    # Of two entries the lesser skipped the smaller group. Only that group can hold both uncounted.
+    # Entries sort by the group that they skipped, so x skipped the smaller one. As that is x's largest group,
+    # x is not in any larger one. So only the group that x skipped can hold both members uncounted.
     met = (
         _meetings(kept, tile_size)
         .groupBy(F.col("x.member").alias("partner"), "x.group", "y.member")

@@ -30,4 +30,4 @@ def refresh_warehouse(
     history = Tables(spark, history_dir or data_dir)
     refresh = WarehouseRefresh(Tables(spark, data_dir), Warehouse(spark, out_dir), history)
     refresh.run()
-    return cohort_value(refresh.values.read())
+    return cohort_value(refresh.values.read()).orderBy("cohort_month")

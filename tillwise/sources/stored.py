@@ -13,7 +13,7 @@ A table takes one writer at a time. Files from earlier runs are never removed.
 import json
 import logging
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # A partition that has been appended to more often than this is rewritten in one piece.
 MAX_PIECES = 32
+# A long-running writer keeps only this many of its own version files, so that finding the latest stays quick.
+KEPT_VERSIONS = 100
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -38,6 +40,8 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 @dataclass(frozen=True)
 class Version:
+    """One published state of a table. ``folders`` are relative to the table's own."""
+
     number: int
     label: str | None
     schema: dict
@@ -57,8 +61,10 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._own_folders: set[str] = set()
+        self._own_versions: deque[str] = deque()
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self._current() is not None
 
     def has(self, label: str | None) -> bool:
@@ -100,6 +106,7 @@ class StoredTable:
             return self._load(reader, paths).select(*schema.names)
 
     def create_if_missing(self, rows: DataFrame) -> Self:
+        """Start the table with ``rows``, unless it exists."""
         return self if self.exists() else self.replace(rows)
 
     def declare(self, schema: StructType) -> Self:
@@ -109,6 +116,7 @@ class StoredTable:
         return self
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Self:
+        """Put ``rows`` in the place of the whole table. They may be computed from it."""
         self._change(rows, label, dropped=lambda folders: folders)
         return self
 
@@ -167,6 +175,9 @@ class StoredTable:
         name, draft = f"{_VERSIONS}/{version.number:010d}.json", f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
         self._folder.publish_text(name, json.dumps(asdict(version)), draft)
         log.info("Published version %d of %s", version.number, self.path)
+        self._own_versions.append(name)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._folder.remove(self._own_versions.popleft())
 
     def _current(self) -> Version | None:
         name = self._folder.last_name(f"{_VERSIONS}/*.json")

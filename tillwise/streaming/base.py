@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwise.session import temporary_settings
+from tillwise.session import missing_settings, one_machine_settings, temporary_settings
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.warehouse import Warehouse
@@ -84,8 +84,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with temporary_settings(self.spark, unset):
+        defaults = _STATE_SETTINGS | one_machine_settings(self.spark)
+        with temporary_settings(self.spark, missing_settings(self.spark, defaults)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
