@@ -9,9 +9,11 @@ from tests.support import assert_same_rows, frame, run_sql, tuples, write_tables
 from tillwise.directory import BATCH_JOBS
 from tillwise.plain_sql import plain_sql
 from tillwise.plans.jobs import refresh_warehouse, run_all_reports
-from tillwise.sources.schemas import SchemaError
+from tillwise.sources.schemas import RAW_TABLES, SchemaError
 from tillwise.sources.stored import StoredTable
+from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.ingest import ingest_delivery
 
 
 @contextmanager
@@ -87,3 +89,11 @@ def test_deliveries_add_up_in_one_warehouse(spark, tmp_path):
         delivery = write_tables(tmp_path / str(number), raw_orders=raw_orders, raw_payments=payments)
         cohorts = refresh_warehouse(spark, delivery, tmp_path / "out")
     assert [row[1:] for row in tuples(cohorts)] == [(1, 1, 20)]
+
+
+def test_an_inbox_without_files_leaves_the_history_as_it_is(spark, awkward_shop, tmp_path):
+    for table in RAW_TABLES:
+        (tmp_path / "inbox" / table).mkdir(parents=True)
+    assert ingest_delivery(spark, tmp_path / "inbox", tmp_path).isEmpty()
+    refresh_warehouse(spark, tmp_path / "landed", tmp_path, history_dir=awkward_shop)
+    assert_same_rows(Tables(spark, tmp_path)["fact_orders"], Tables(spark, awkward_shop)["fact_orders"].distinct())

@@ -4,15 +4,17 @@ Both write their state to the shared folder as they go, so plans stay short and
 costs a few steps at most.
 """
 
-import itertools
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.skew import HotKeys
-from tillwise.session import shuffle_partitions
+from tillwise.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from tillwise.sources.scratch import materialize
 
 # A hub's links are joined in parts of about this size.
@@ -80,30 +82,36 @@ def pagerank(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
-    edges = both_directions(links, "weight")
+    spark, edges = links.sparkSession, both_directions(links, "weight")
     nodes = materialize(edges.groupBy("node").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("out")))
-    node_count, mean_out, most_neighbors = nodes.agg(F.count("*"), F.avg("out"), F.max("neighbors")).first()
+    sizes = nodes.agg(F.count("*"), F.sum("neighbors"), F.max("neighbors"), F.avg("out"))
+    node_count, edge_count, most_neighbors, mean_out = sizes.first()
     if node_count == 0:
         return nodes.select("node", "neighbors", F.lit(0.0).alias("rank"))
 
     # Flows stay where they are. Without hubs, so do the ranks that a step has summed: one shuffle per step.
     parts = F.ceil(F.col("neighbors") / links_per_part)
     keys = ["node", "part"] if most_neighbors > links_per_part else ["node"]
-    flows = _flows(edges, nodes, parts).repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+    # Such fixed partitions cannot adapt, so their number follows the graph, not the tables that it came from.
+    needed = max(math.ceil(edge_count / links_per_part), spark.sparkContext.defaultParallelism)
+    partitions = min(needed, shuffle_partitions(spark))
+    flows = _flows(edges, nodes, parts).repartition(partitions, *keys).persist()
+
+    def step(state: DataFrame, boost: float) -> DataFrame:
+        if "part" in keys:
+            state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return _pagerank_step(flows.join(state.hint("shuffle_hash"), keys), damping, boost)
 
     # While iterating, ranks are scaled to a mean of 1.
     guess = (1 - damping) + damping * F.col("out") / mean_out
     state = nodes.select("*", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_boosts(damping)
     try:
-        while True:
-            for boost in itertools.islice(boosts, _STEPS_PER_WRITE):
-                if "part" in keys:
-                    state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-                state = _pagerank_step(flows.join(state.hint("shuffle_hash"), keys), damping, boost)
-            state = materialize(state)
-            if _error_bound(state, damping) <= tolerance / (1 + tolerance):
-                return state.select("node", "neighbors", (F.col("stepped") / node_count).alias("rank"))
+        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            while True:
+                state = materialize(reduce(step, islice(boosts, _STEPS_PER_WRITE), state))
+                if _error_bound(state, damping) <= tolerance / (1 + tolerance):
+                    return state.select("node", "neighbors", (F.col("stepped") / node_count).alias("rank"))
     finally:
         flows.unpersist()
 

@@ -1,4 +1,4 @@
-"""Spark sessions with settings that suit the jobs. Results do not depend on any of them."""
+"""Starting and tuning Spark sessions, and small helpers around one. No result depends on a setting here."""
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,28 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SETTINGS = {
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Joins skip their sorts when every partition of one side has turned out this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and iterative jobs repeat more generated classes than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_CHOSEN = {
+    # Joins skip their sorts when every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 _ACTIONS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillwise").config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for name, value in missing_settings(spark, one_machine_settings(spark)).items():
+    for name, value in missing_settings(spark, _UNLESS_CHOSEN | one_machine_settings(spark)).items():
         spark.conf.set(name, value)
     return spark
 
@@ -43,8 +45,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def one_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """A shuffle partition per core in place of Spark's 200, if the session is local."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    """No more shuffle partitions than cores, if the session is local."""
+    if not is_local(spark):
+        return {}
+    return {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))}
 
 
 def missing_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
@@ -55,7 +59,7 @@ def missing_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[s
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, which is how finely hot keys are worth splitting."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -84,8 +84,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        defaults = _STATE_SETTINGS | one_machine_settings(self.spark)
-        with temporary_settings(self.spark, missing_settings(self.spark, defaults)):
+        # Every shuffle partition opens and commits a state store, so one machine gains nothing from many.
+        settings = missing_settings(self.spark, _STATE_SETTINGS) | one_machine_settings(self.spark)
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

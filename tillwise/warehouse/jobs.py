@@ -90,7 +90,11 @@ def upsert_dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update ``monthly_revenue`` for the delivery, leaving the files of untouched months alone."""
+    """Update ``monthly_revenue`` for the delivery, leaving the files of untouched months alone.
+
+    Run it before the delivery is merged into the orders in ``data_dir``: only the old row of a
+    corrected order tells which month it has left.
+    """
     tables = Tables(spark, data_dir)
     stored = Warehouse(spark, out_dir).table("monthly_revenue")
     stored.create_if_missing(monthly_revenue(load_sales(tables)))
