@@ -12,10 +12,11 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import as_column
 from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.skew import HotKeys
 from tillwise.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A hub's links are joined in parts of about this size.
 LINKS_PER_PART = 100_000
@@ -33,28 +34,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node nearby
     that has the lowest hash. That shrinks any graph by a constant factor, so even a long chain needs
-    only logarithmically many steps.
+    only logarithmically many steps. The first step goes by the nodes' own order instead, which settles
+    every star around a lowest node at once.
     """
-    links = materialize(links.select("a", "b"))
-    merges = [materialize(_choose_leaders(links, seed=0))]
-    while not (links := materialize(_contract(links, merges[-1]))).isEmpty():
-        merges.append(materialize(_choose_leaders(links, seed=len(merges))))
+    links, merges = materialize(links.select("a", "b")), []
+    while not (merges and links.isEmpty()):
+        merges.append(materialize(_choose_leaders(links, step=len(merges))))
+        links, spent = materialize(_contract(links, merges[-1])), links
+        release(spent)
 
-    labels = merges[0]
+    labels, tables = merges[0], [links, *merges]
     for leaders in merges[1:]:
         merged = lookup(labels, leaders.toDF("leader", "later"), "leader")
         labels = merged.select("node", F.coalesce("later", "leader").alias("leader"))
         # The last merges are small, and all of those are applied in one pass.
         if leaders is merges[-1] or not fits_broadcast(leaders):
             labels = materialize(labels)
+            tables.append(labels)
+    release(*tables[:-1])
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     """Each ``node`` with its ``leader``: itself or the neighbor that draws the lowest lot."""
 
     def lot(node: str | Column) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(step), node) if step else as_column(node)
 
     lower_end = F.when(lot("neighbor") < lot("node"), F.col("neighbor")).otherwise(F.col("node"))
     return both_directions(links).groupBy("node").agg(F.min_by(lower_end, lot(lower_end)).alias("leader"))

@@ -29,11 +29,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str, draft: str) -> None:
         """Write the new file ``draft`` and rename it to ``name``, so that it appears whole or not at all."""
-        stream = self._fs.create(self._at(draft), False)
+        self.write_bytes(draft, text.encode("utf-8"))
+        self.publish(name, draft)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish(self, name: str, draft: str) -> None:
+        """Rename the file or folder ``draft`` to ``name``, which must be free."""
         if self._fs.exists(self._at(name)) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 

@@ -3,22 +3,36 @@
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import is_local
 from tillwise.sources.files import Folder
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that outlives any executor, and read it back.
 
     Unlike a checkpoint, the table tells the optimizer its size and lets readers skip columns. It is
-    removed when the application ends.
+    removed by :func:`release`, or else when the application ends.
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again. Others are left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            parent, _, name = path.rpartition("/")
+            Folder(table.sparkSession, parent).remove(name)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -34,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every machine of the cluster can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    context.setCheckpointDir(_own_folder(spark, Path(tempfile.gettempdir()).as_uri()))
     return context.getCheckpointDir()
 
 
