@@ -11,6 +11,14 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toString()
+
+    def make(self) -> None:
+        self._fs.mkdirs(self._at(""))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or []]
