@@ -110,6 +110,7 @@ def _pick_seeds(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterato
 
 def _request_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
     """Chain the matches, and list by text the ranges of words that aligning the chains will need."""
+    ahead = max(k for k, _ in rule.seeds) + rule.flank_words
     for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
         doc_ids, sources, xs, ys = numbers(batch, "doc_id", "source", "x", "y")
         wanted, chain_number = defaultdict(list), 0
@@ -120,7 +121,7 @@ def _request_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> I
             for chain in collinear_chains(list(seeds.items()), rule.gap_cost):
                 chain_number += 1
                 for text_id, positions in zip((doc_id, source), zip(*chain)):
-                    first, end = max(positions[0] - rule.flank_words, 0), positions[-1] + rule.flank_words
+                    first, end = max(positions[0] - rule.flank_words, 0), positions[-1] + ahead
                     wanted[text_id].append((doc_id, chain_number, first, end, [at - first for at in positions]))
         requests = [
             (text_id, excerpts[start : start + _EXCERPTS_PER_REQUEST])
