@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.operators.skew import PROBE_SHARE
-from tillwise.sources.schemas import ALL_TABLES, schema_of
+from tillwise.sources.schemas import ALL_TABLES, RAW_TABLES, schema_of
 
 # No join may broadcast, a few rows make a key hot, and the clocks change twice a year.
 HOSTILE_SETTINGS = {
@@ -47,6 +47,17 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_file(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode("utf-8"))
+    return str(path)
+
+
+def deliver(inbox: Path, file_name: str, **bodies: str) -> None:
+    for table in RAW_TABLES:
+        write_file(inbox / table / file_name, ",".join(schema_of(table).names) + "\n" + bodies.get(table, ""))
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 

@@ -23,7 +23,7 @@ def test_a_report_is_shown_saved_or_exported(spark, awkward_shop, tmp_path, caps
     assert "aov_3mo_moving_avg" in capsys.readouterr().out
     for flag, table in (("--save", warehouse.report("aov_trend")), ("--export", warehouse.export("aov_trend"))):
         main([*run, flag])
-        assert capsys.readouterr().out.splitlines() == table.locations()
+        assert capsys.readouterr().out.splitlines() == [table.path]
         assert_same_rows(table.read(), BATCH_JOBS["aov_trend"](spark, awkward_shop))
 
 
@@ -62,19 +62,20 @@ def test_a_loaded_lookup_is_read_like_any_table(spark, tmp_path):
     assert tuples(Tables(spark, tmp_path)["category_translation"]) == [("livros", "books")]
 
 
-def test_an_export_can_be_located_and_loaded_into_another_warehouse(spark, awkward_shop, tmp_path, capsys):
-    orders = Tables(spark, awkward_shop)["fact_orders"].replace("", None)
+def test_an_export_can_be_loaded_into_another_warehouse_and_located(spark, awkward_shop, tmp_path, capsys):
+    orders, copy = Tables(spark, awkward_shop)["fact_orders"].replace("", None), str(tmp_path / "copy")
     for rows in (orders.limit(1), orders):
         Warehouse(spark, tmp_path).export("fact_orders").replace(rows)
+        main(["load-csv", "fact_orders", "--file", f"{tmp_path}/exports/fact_orders", "--out", copy])
+    assert_same_rows(Tables(spark, copy)["fact_orders"], orders)
 
     def located(*options):
-        main(["locate", "exports/fact_orders", "--out", str(tmp_path), *options])
+        main(["locate", "fact_orders", "--out", copy, *options])
         return capsys.readouterr().out.splitlines()
 
-    (current,), (unused,) = located(), located("--unused")
-    assert unused != current and Path(unused).is_dir()
-    main(["load-csv", "fact_orders", "--file", current, "--out", str(tmp_path / "copy")])
-    assert_same_rows(Tables(spark, tmp_path / "copy")["fact_orders"], orders)
+    current, (unused,) = located(), located("--unused")
+    assert unused not in current and Path(unused).is_dir()
+    assert_same_rows(spark.read.parquet(*current), orders)
 
 
 def test_a_query_sees_input_and_stored_tables(spark, awkward_shop, tmp_path, capsys):

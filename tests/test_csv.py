@@ -1,13 +1,12 @@
 """CSV readers, exports and the landing of deliveries. All broken files here are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 
-from tests.support import as_text, assert_same_rows, calendar_rows, tuples, write_tables
+from tests.support import as_text, assert_same_rows, calendar_rows, deliver, tuples, write_file, write_tables
 from tillwise.analytics.retention.jobs import order_churn_summary
+from tillwise.directory import BATCH_JOBS
 from tillwise.sources.csv_files import read_channels, read_translations
-from tillwise.sources.schemas import RAW_TABLES, STAR_TABLES, schema_of
+from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.ingest import ingest_delivery
@@ -16,17 +15,6 @@ from tillwise.warehouse.jobs import build_fact_orders, export_star_csv
 CHANNEL_HEADER = "channel_id,channel_name,channel_type,avg_cost_per_session,acquisition_weight\n"
 
 
-def write_file(path: Path, text: str) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode("utf-8"))
-    return str(path)
-
-
-def deliver(inbox: Path, file_name: str, **bodies: str) -> None:
-    for table in RAW_TABLES:
-        write_file(inbox / table / file_name, ",".join(schema_of(table).names) + "\n" + bodies.get(table, ""))
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_channels_are_typed_and_their_text_is_kept(spark, tmp_path, line_end):
     text = CHANNEL_HEADER + '1," a, ""b"" ",,0,0.5\n2,é\\,x,3.1,\n'
@@ -55,8 +43,8 @@ def test_a_byte_order_mark_and_a_missing_final_newline_lose_nothing(spark, tmp_p
 
 def test_the_churn_export_is_one_sorted_file_that_each_run_replaces(spark, tmp_path, empty_shop):
     def exported_text():
-        (folder,) = Warehouse(spark, tmp_path / "out").export("order_churn_summary").locations()
-        (file,) = Path(folder).glob("*.csv")
+        (file,) = (tmp_path / "out/exports/order_churn_summary").rglob("*.csv")
+        assert file.name == "order_churn_summary.csv"
         return file.read_text()
 
     orders = [(1, 1, 1, 20210301, "placed"), (2, 1, 1, 20210105, "placed"), (3, 2, 1, 20210106, "placed")]
@@ -68,6 +56,29 @@ def test_the_churn_export_is_one_sorted_file_that_each_run_replaces(spark, tmp_p
     assert exported_text() == header
 
 
+PLACES = {
+    "order_churn_summary": "exports/order_churn_summary",
+    "export_aov_trend": "exports/aov_trend",
+    "export_star_csv": "exports/dim_date",
+    "dashboard_line_extract": "dashboard_lines",
+    "store_daily_revenue": "daily_revenue",
+}
+
+
+@pytest.mark.parametrize("name", PLACES)
+def test_a_plain_reader_finds_only_the_second_run(with_its_siblings, spark, awkward_shop, data_root, tmp_path, name):
+    def check(name):
+        job, folder, shop = BATCH_JOBS[name], f"{tmp_path}/{PLACES[name]}", str(data_root / "sf0.001")
+        job(spark, awkward_shop, tmp_path)
+        returned = job(spark, shop, tmp_path)
+        expected = Tables(spark, shop)["dim_date"] if name == "export_star_csv" else returned
+        found = spark.read.csv(folder, header=True) if "exports" in folder else spark.read.parquet(folder)
+        assert found.drop("order_month").columns == expected.columns
+        assert sorted(as_text(found.drop("order_month"))) == sorted(as_text(expected))
+
+    with_its_siblings(check)
+
+
 def test_exported_tables_read_back_unchanged_but_for_empty_text(hostile, awkward_shop, tmp_path):
     export_star_csv(hostile, awkward_shop, tmp_path)
     for name in STAR_TABLES:

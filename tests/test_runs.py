@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, frame, run_sql, tuples, write_tables
+from tests.support import as_text, assert_same_rows, deliver, frame, run_sql, tuples, write_tables
 from tillwise.directory import BATCH_JOBS
 from tillwise.plain_sql import plain_sql
-from tillwise.plans.jobs import refresh_warehouse, run_all_reports
+from tillwise.plans.imports import MONEY_REPORTS, import_star, load_delivery
+from tillwise.plans.jobs import refresh_star_schema, refresh_warehouse, run_all_reports
+from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import RAW_TABLES, SchemaError
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
@@ -19,16 +21,20 @@ from tillwise.streaming.ingest import ingest_delivery
 @contextmanager
 def publishing(stop_at: str | None = None):
     """Note the name of every table published, and fail just before ``stop_at`` would be."""
-    published, publish = [], StoredTable._publish
+    published = []
 
-    def watched(table, version):
-        if Path(table.path).name == stop_at:
-            raise InterruptedError
-        published.append(Path(table.path).name)
-        publish(table, version)
+    def watched(publish):
+        def watch(table, *arguments):
+            if Path(table.path).name == stop_at:
+                raise InterruptedError
+            published.append(Path(table.path).name)
+            return publish(table, *arguments)
+
+        return watch
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_publish", watched)
+        patch.setattr(StoredTable, "_publish", watched(StoredTable._publish))
+        patch.setattr(Output, "replace", watched(Output.replace))
         yield published
 
 
@@ -74,8 +80,9 @@ def test_a_stopped_refresh_ends_with_the_tables_of_an_unbroken_one(spark, awkwar
 
     assert published == ["fact_customer_value_180d", "order_churn_summary"]
     quarantines = ("quarantine/raw_orders", "quarantine/raw_payments")
-    for name in ("dim_date", "fact_orders", "fact_customer_retention", *quarantines):
+    for name in ("dim_date", "dim_users", "fact_orders", "fact_order_items", *quarantines):
         assert_same_rows(stopped.table(name).read(), unbroken.table(name).read())
+    assert_same_rows(*(warehouse.output("fact_customer_retention").read() for warehouse in (stopped, unbroken)))
     assert_same_rows(stopped.export("order_churn_summary").read(), unbroken.export("order_churn_summary").read())
 
 
@@ -97,3 +104,78 @@ def test_an_inbox_without_files_leaves_the_history_as_it_is(spark, awkward_shop,
     assert ingest_delivery(spark, tmp_path / "inbox", tmp_path).isEmpty()
     refresh_warehouse(spark, tmp_path / "landed", tmp_path, history_dir=awkward_shop)
     assert_same_rows(Tables(spark, tmp_path)["fact_orders"], Tables(spark, awkward_shop)["fact_orders"].distinct())
+
+
+def test_landed_deliveries_are_read_once_and_each_reject_is_listed_once(spark, empty_shop, tmp_path):
+    def land_and_refresh(file_name, **bodies):
+        deliver(tmp_path / "inbox", file_name, **bodies)
+        ingest_delivery(spark, tmp_path / "inbox", tmp_path)
+        refresh_warehouse(spark, tmp_path / "landed", tmp_path, history_dir=empty_shop)
+        waiting = Warehouse(spark, tmp_path).table("quarantine/raw_payments").read()
+        return sorted(as_text(waiting.select("order_id", "reason")))
+
+    payments = "1,1,card,10,\n2,1,card,20,\n9,1,card,90,\n"
+    waiting = land_and_refresh("monday.csv", raw_orders="1,1,7,AA,1,placed,2021-01-05 10:00:00,\n", raw_payments=payments)
+    assert waiting == ["2 no_accepted_order", "9 no_accepted_order"]
+    # Monday's landed files are ruined on purpose, so that reading them again would fail.
+    for file in tmp_path.glob("landed/raw_*/*/batch=0/*.parquet"):
+        file.write_bytes(b"ruined")
+    tuesday = {"raw_orders": "2,1,8,AA,1,placed,2021-01-06 10:00:00,\n", "raw_payments": "1,2,card,5,\n9,1,card,90,\n"}
+    assert land_and_refresh("tuesday.csv", **tuesday) == ["9 no_accepted_order"]
+    paid = Tables(spark, tmp_path)["fact_orders"].select("order_id", "total_payment_value")
+    assert sorted(as_text(paid)) == ["1 15.00", "2 20.00"]
+
+
+def test_records_wait_are_superseded_and_are_not_loaded_twice(spark, tmp_path):
+    def order(revision, user_key, state):
+        return 1, revision, user_key, state, 1, "placed", "2021-01-05 10:00:00"
+
+    deliveries = [
+        {"raw_order_items": [(1, 1, 5, "2.50"), (1, 2, 5, "2,50")], "raw_payments": [(2, 1, "card", "1")]},
+        {"raw_orders": [order(2, 7, "AA")]},
+        {"raw_orders": [order(1, 6, "ZZ"), order(3, 8, "BB"), order(2, 7, "AA")]},
+    ]
+    folders = [write_tables(tmp_path / str(number), **tables) for number, tables in enumerate(deliveries)]
+    for folder in [*folders, folders[1]]:
+        outcomes = load_delivery(spark, folder, tmp_path / "out")
+    assert sorted(as_text(outcomes)) == [
+        "raw_order_items 1 1 1 loaded 2",
+        "raw_order_items 1 2 1 malformed -",
+        "raw_orders 1 1 3 superseded -",
+        "raw_orders 1 2 2 superseded 2",
+        "raw_orders 1 3 3 loaded 3",
+        "raw_payments 2 1 1 waiting -",
+    ]
+    assert as_text(Tables(spark, tmp_path / "out")["fact_order_items"]) == ["1 1 8 5 2.50"]
+
+
+def test_a_delivered_customer_reaches_the_cost_and_category_exports(spark, tmp_path):
+    shop = write_tables(
+        tmp_path / "shop",
+        dim_marketing_channel=[(1, "search", "Paid")],
+        dim_products=[(5, "books")],
+        fact_channel_spend=[(1, "2021-01", "30.00")],
+        raw_orders=[(1, 1, 7, "AA", 1, "placed", "2021-01-05 10:00:00")],
+        raw_order_items=[(1, 1, 5, "2.50")],
+    )
+    for _ in range(2):
+        totals = refresh_star_schema(spark, shop, tmp_path / "out", f"{tmp_path}/dashboard")
+        assert as_text(totals) == ["2021-01 AA 1 0.00 1 2.50 1"]
+    assert {file.name: file.read_text().splitlines()[1:] for file in tmp_path.glob("dashboard/*/*.csv")} == {
+        "cac_by_channel_month.csv": ["search,2021-01,1,30.00,30.00"],
+        "top_category_by_state.csv": ["AA,books,2.50"],
+        "order_churn_summary.csv": ["2021-01-01,1,1,100.00"],
+    }
+
+
+def test_an_import_publishes_the_money_reports_or_nothing(spark, awkward_shop, tmp_path):
+    import_star(spark, awkward_shop, tmp_path / "out")
+    for name in MONEY_REPORTS:
+        expected = run_sql(plain_sql(BATCH_JOBS[name]), awkward_shop)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/out/reports/{name}"), expected)
+
+    shop = write_tables(tmp_path / "shop")
+    StoredTable(spark, f"{shop}/fact_order_items").replace(frame(spark, "fact_order_items", []).drop("line_no"))
+    with pytest.raises(SchemaError, match="line_no"):
+        import_star(spark, shop, tmp_path / "refused")
+    assert not (tmp_path / "refused").exists()

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, frame, tuples, write_tables
+from tests.support import as_text, assert_same_rows, data_files, frame, tuples, write_tables
 from tillwise.sources import stored
+from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import SchemaError, conform
-from tillwise.sources.scratch import materialize, shared_folder
+from tillwise.sources.scratch import materialize, release, shared_folder
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
 
@@ -63,6 +64,32 @@ def test_many_appends_are_condensed(spark, tmp_path, rows, monkeypatch):
     assert len(table.locations()) <= 3
 
 
+def test_small_appends_never_rewrite_a_large_history(spark, tmp_path, rows):
+    history = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("part"), F.lit(-1).alias("n"))
+    table = StoredTable(spark, tmp_path).append(history)
+    files = set(table.read().inputFiles())
+    for n in range(40):
+        table.append(rows(("small", n)), str(n))
+    assert files < set(table.read().inputFiles()) and len(table.locations()) < 12
+    assert table.read().count() == 200_040
+
+
+def test_an_output_shows_only_its_last_rows_and_keeps_the_earlier_ones_aside(spark, tmp_path, rows):
+    Output(spark, tmp_path, "report").replace(rows(("a", 1)))
+    output = Output(spark, tmp_path, "report")
+    with pytest.raises(Exception, match="is not true"):
+        output.replace(spark.range(8).select(F.assert_true(F.col("id") < 7).cast("int").alias("n")))
+    output.replace(output.read().withColumn("n", F.col("n") + 1))
+    assert tuples(spark.read.parquet(f"{tmp_path}/report")) == [("a", 2)]
+    assert tuples(spark.read.parquet(*map(str, tmp_path.glob("_earlier/report-*")))) == [("a", 1)]
+
+
+def test_an_output_does_not_take_the_place_of_a_foreign_folder(spark, tmp_path, rows):
+    (tmp_path / "report").mkdir()
+    with pytest.raises(FileExistsError):
+        Output(spark, tmp_path, "report").replace(rows(("a", 1)))
+
+
 def test_only_files_from_the_same_run_are_ever_removed(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("not ours")
     StoredTable(spark, tmp_path).replace(rows(("earlier", 0)))
@@ -86,9 +113,9 @@ def test_a_long_running_writer_drops_only_its_own_old_versions(spark, tmp_path,
 
 def test_a_writer_that_another_has_overtaken_fails(spark, tmp_path, rows):
     class Slow(StoredTable):
-        def _save(self, writer, path):
+        def _write_files(self, slow_rows):
             StoredTable(spark, tmp_path).replace(rows(("quick", 1)))
-            super()._save(writer, path)
+            return super()._write_files(slow_rows)
 
     with pytest.raises(FileExistsError):
         Slow(spark, tmp_path).replace(rows(("slow", 2)))
@@ -117,12 +144,23 @@ def test_narrower_numbers_and_absent_optional_columns_pass_all_but_a_strict_chec
         Tables(spark, tmp_path).require(["fact_order_items"], strict=True)
 
 
-@pytest.mark.parametrize("kind", ["DECIMAL(18,3)", "DECIMAL(19,2)", "DOUBLE"])
+@pytest.mark.parametrize("kind", ["DECIMAL(18,3)", "DECIMAL(19,2)", "STRING"])
 def test_money_that_might_not_fit_is_refused(spark, kind):
     with pytest.raises(SchemaError, match="spend_amount"):
         conform(frame(spark, f"channel_id INT, year_month STRING, spend_amount {kind}", []), "fact_channel_spend")
 
 
+def test_the_types_of_other_databases_are_converted_unless_strict(hostile):
+    prices = [("x1", 1, 1, price) for price in (0.1 + 0.2, 9_999_999_999_999.99, -1.006, 1e16, float("nan"))]
+    lines = frame(hostile, "order_id STRING, user_key BIGINT, product_key BIGINT, price DOUBLE", prices)
+    converted = conform(lines, "fact_order_items").select("order_id", "price")
+    assert as_text(converted) == ["x1 0.30", "x1 9999999999999.99", "x1 -1.01", "x1 -", "x1 -"]
+    days = frame(hostile, "date_key INT, full_date TIMESTAMP_NTZ, year_month STRING", [(1, "2021-03-14", "2021-03")])
+    assert as_text(conform(days, "dim_date")) == ["1 2021-03-14 2021-03"]
+    with pytest.raises(SchemaError, match="order_id is string.*price is double"):
+        conform(lines, "fact_order_items", strict=True)
+
+
 def test_a_stored_table_takes_the_place_of_the_loaded_file(spark, tmp_path):
     folder = write_tables(tmp_path, dim_products=[(1, "old")])
     fingerprint = Tables(spark, folder).fingerprint(["dim_products"])
@@ -137,6 +175,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_releasing_removes_an_intermediate_result_and_no_other_table(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    tables = materialize(spark.range(3)), spark.read.parquet(f"{tmp_path}/given")
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

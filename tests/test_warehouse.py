@@ -59,7 +59,7 @@ def test_no_day_is_added_to_the_calendar_twice(spark, shop, warehouse):
     assert warehouse.table("dim_date").read().count() == 365 + 152
 
 
-@pytest.mark.parametrize("upsert", [jobs.upsert_fact_orders, jobs.upsert_dim_users])
+@pytest.mark.parametrize("upsert", [jobs.upsert_fact_orders, jobs.upsert_fact_order_items, jobs.upsert_dim_users])
 def test_merging_a_delivery_again_changes_nothing(spark, awkward_shop, warehouse, upsert):
     first = upsert(spark, awkward_shop, warehouse.folder)
     second = upsert(spark, awkward_shop, warehouse.folder)
@@ -96,7 +96,25 @@ def test_the_refreshed_retention_table_equals_a_rebuild(spark, shop, warehouse):
 
     jobs.build_dim_date(spark, shop, warehouse.folder)
     jobs.upsert_fact_orders(spark, shop, warehouse.folder)
-    assert_same_rows(warehouse.table("fact_customer_retention").read(), customer_retention(spark, warehouse.folder))
+    assert_same_rows(warehouse.output("fact_customer_retention").read(), customer_retention(spark, warehouse.folder))
+
+
+def test_the_retention_refresh_does_not_trust_a_table_that_counted_copies(spark, sample_shop, warehouse):
+    customer_retention(spark, sample_shop, warehouse.folder)
+    changes = jobs.refresh_customer_retention(spark, sample_shop, warehouse.folder)
+    assert_same_rows(changes, jobs.refresh_customer_retention(spark, sample_shop))
+
+
+def test_lines_of_other_ranges_of_orders_stay_in_their_files(spark, warehouse, tmp_path):
+    recent = 5 << 30
+    history = {"fact_order_items": [(order_id, 1, 7, 5, "1.00") for order_id in (-1, 1, recent)]}
+    jobs.upsert_fact_order_items(spark, write_tables(tmp_path / "before", **history), warehouse.folder)
+    stored = warehouse.table("fact_order_items")
+    before = set(stored.read().inputFiles())
+    order = (recent + 1, 1, 7, "AA", 1, "placed", "2021-03-20 10:00:00")
+    delivery = write_tables(tmp_path / "delivery", raw_orders=[order], raw_order_items=[(recent + 1, 1, 5, "2")])
+    assert jobs.upsert_fact_order_items(spark, delivery, warehouse.folder).count() == 4
+    assert (len(before), len(before & set(stored.read().inputFiles()))) == (3, 2)
 
 
 def test_state_history_takes_repeated_late_and_corrected_orders(spark, warehouse, tmp_path):

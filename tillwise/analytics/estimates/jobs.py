@@ -11,7 +11,7 @@ from tillwise.sources.warehouse import Warehouse
 def approx_funnel_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per day and stage, and answer the funnel for any period from those alone."""
     sketches = distinct.daily_stage_sketches(Tables(spark, data_dir)["fact_events"])
-    stored = Warehouse(spark, out_dir).table("daily_stage_sketches").replace(sketches)
+    stored = Warehouse(spark, out_dir).output("daily_stage_sketches").replace(sketches)
     return distinct.funnel_rollup(stored.read())
 
 

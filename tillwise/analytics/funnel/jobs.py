@@ -47,10 +47,10 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``fact_sessions``, so that questions about sessions need not scan the event log."""
     summary = sessions.session_summary(Tables(spark, data_dir)["fact_events"])
-    return Warehouse(spark, out_dir).table("fact_sessions").replace(summary).read()
+    return Warehouse(spark, out_dir).output("fact_sessions").replace(summary).read()
 
 
 def stitch_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``stitched_events``, in which the steps before a sign-in have their customer, for attribution."""
     stitched = sessions.stitch_customers(Tables(spark, data_dir)["fact_events"])
-    return Warehouse(spark, out_dir).table("stitched_events").replace(stitched).read()
+    return Warehouse(spark, out_dir).output("stitched_events").replace(stitched).read()

@@ -13,14 +13,14 @@ from tillwise.sources.warehouse import Warehouse
 def customer_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``fact_customer_retention``: whether each customer ordered again within 180 days."""
     retention = churn.customer_retention(load_sales(Tables(spark, data_dir)))
-    return Warehouse(spark, out_dir).table("fact_customer_retention").replace(retention).read()
+    return Warehouse(spark, out_dir).output("fact_customer_retention").replace(retention).read()
 
 
 def customer_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the retention table, then ``fact_customer_value_180d``: what each customer spent early on."""
     sales, warehouse = load_sales(Tables(spark, data_dir)), Warehouse(spark, out_dir)
-    retention = warehouse.table("fact_customer_retention").replace(churn.customer_retention(sales)).read()
-    return warehouse.table("fact_customer_value_180d").replace(value.customer_value(retention, sales)).read()
+    retention = warehouse.output("fact_customer_retention").replace(churn.customer_retention(sales)).read()
+    return warehouse.output("fact_customer_value_180d").replace(value.customer_value(retention, sales)).read()
 
 
 def cohort_churn(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:

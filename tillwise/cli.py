@@ -16,7 +16,7 @@ from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import read_inbox
 from tillwise.streaming.ingest import ingest_delivery
-from tillwise.warehouse.merges import with_order_month
+from tillwise.warehouse.merges import as_stored
 
 _SHOWN_ROWS = 40
 
@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
 
     locate = command("locate", _locate)
-    locate.add_argument("table", help="its path in the warehouse, such as exports/order_churn_summary")
+    locate.add_argument("table", help="its path in the warehouse, such as fact_orders")
     locate.add_argument("--out", required=True, help="warehouse folder")
     locate.add_argument("--unused", action="store_true", help="print the folders that it no longer needs instead")
     return parser
@@ -96,8 +96,7 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 
 def _present(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
     if arguments.save:
-        table = arguments.save(Warehouse(result.sparkSession, arguments.out), name)
-        print(*table.replace(result).locations(), sep="\n")
+        print(arguments.save(Warehouse(result.sparkSession, arguments.out), name).replace(result).path)
     else:
         result.show(arguments.rows, truncate=False)
 
@@ -145,15 +144,14 @@ def _load_csv(arguments: argparse.Namespace) -> None:
     spark = build_session()
     rows = read_strict_csv(spark, arguments.file, schema_of(arguments.table))
     table = Warehouse(spark, arguments.out).table(arguments.table)
-    table.replace(with_order_month(rows) if arguments.table == "fact_orders" else rows)
+    table.replace(as_stored(rows, arguments.table))
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Answer a Spark SQL query over the tables and show the start of its result."""
     spark = build_session()
     for folder in arguments.data:
-        tables, warehouse = Tables(spark, folder), Warehouse(spark, folder)
-        stored = {name: warehouse.table(name).read() for name in warehouse.table_names()}
+        tables, stored = Tables(spark, folder), Warehouse(spark, folder).contents()
         inputs = {name: tables[name] for name in ALL_TABLES if name in tables}
         for name, rows in (stored | inputs).items():
             rows.createOrReplaceTempView(name)
@@ -161,7 +159,7 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _locate(arguments: argparse.Namespace) -> None:
-    """Print the folders that hold a stored table's current files."""
+    """Print the folders that hold the current files of a table that is changed in parts."""
     table = Warehouse(build_session(), arguments.out).table(arguments.table)
     for folder in table.unused_locations() if arguments.unused else table.locations():
         print(folder)

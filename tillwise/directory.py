@@ -14,6 +14,7 @@ from tillwise.analytics.quality import jobs as quality
 from tillwise.analytics.retention import jobs as retention
 from tillwise.analytics.revenue import jobs as revenue
 from tillwise.models import jobs as models
+from tillwise.plans import imports
 from tillwise.plans import jobs as plans
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.carts import AbandonedCarts
@@ -36,7 +37,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame
 
 # Each takes a session and the folder of the input tables.
 BATCH_JOBS = _public_functions(
-    plans, warehouse, funnel, marketing, revenue, retention, products, quality, estimates, models
+    plans, imports, warehouse, funnel, marketing, revenue, retention, products, quality, estimates, models
 ) | _public_functions(events, orders, customers, lines, totals)
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {

@@ -8,9 +8,9 @@ from tillwise.sources.warehouse import Warehouse
 def save_model(warehouse: Warehouse, name: str, weights: Weights) -> None:
     """Publish a model as the table ``models/<name>``, with a row per term."""
     rows = small_frame(warehouse.spark, weights.items(), "term STRING, weight DOUBLE")
-    warehouse.table(f"models/{name}").replace(rows.coalesce(1))
+    warehouse.output(f"models/{name}").replace(rows.coalesce(1))
 
 
 def load_model(warehouse: Warehouse, name: str) -> Weights:
     """The model that was last saved under ``name``."""
-    return {row.term: row.weight for row in warehouse.table(f"models/{name}").read().collect()}
+    return {row.term: row.weight for row in warehouse.output(f"models/{name}").read().collect()}

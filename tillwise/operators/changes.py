@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import same_values
 from tillwise.operators.joins import prefilter
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.stored import StoredTable
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
@@ -22,37 +22,40 @@ def find_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], delet
         before = prefilter(before, after, keys)
     old = before.select(*keys, F.struct(*before.columns).alias("old")).alias("before")
     new = after.select(*keys, F.struct(*before.columns).alias("new")).alias("after")
+    return differing(new.join(old, same_values("before", "after", keys), "full" if deletes else "left"))
+
+
+def differing(pairs: DataFrame) -> DataFrame:
+    """Of rows with an ``old`` and a ``new`` struct, those in which they differ, with their kind of ``change``."""
     change = F.when(F.col("old").isNull(), INSERTED).when(F.col("new").isNull(), DELETED).otherwise(UPDATED)
-    return (
-        new.join(old, same_values("before", "after", keys), "full" if deletes else "left")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(change.alias("change"), "old", "new")
-    )
+    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(change.alias("change"), "old", "new")
 
 
-def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-    """Apply :func:`find_changes` in one step. Applying the same changes again alters nothing.
+def after_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with :func:`find_changes` applied. Applying the same changes again alters nothing."""
+    kept = rows.alias("stored").join(_affected(changes).alias("hit"), same_values("stored", "hit", keys), "left_anti")
+    return kept.unionByName(changes.where(F.col("change") != DELETED).select("new.*"))
 
-    Of a divided table, only the partitions that gain or lose a row are rewritten.
-    """
-    affected = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
-    touched = table.partitions_of(affected) if table.partition_by else None
-    is_affected = same_values("stored", "affected", keys)
-    kept = table.read(touched).alias("stored").join(affected.alias("affected"), is_affected, "left_anti")
-    rows = kept.unionByName(changes.where(F.col("change") != DELETED).select("new.*"))
-    if touched is None:
-        table.replace(rows, label)
+
+def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+    """Change a stored table in one step. If it is divided, only partitions that gain or lose a row are rewritten."""
+    if table.partition_by:
+        touched = table.partitions_of(_affected(changes))
+        table.replace_partitions(after_changes(table.read(touched), changes, keys), touched, label)
     else:
-        table.replace_partitions(rows, touched, label)
+        table.replace(after_changes(table.read(), changes, keys), label)
+
 
+def merge(table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+    """Insert or replace ``rows`` by key, and return the changes.
 
-def merge(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str | None = None, deletes: bool = False
-) -> DataFrame:
-    """Insert or replace ``rows`` by key, with ``deletes`` also removing other keys. Returns the changes."""
-    # Once written, the size of a partial update is known, and a small one need not shuffle the table.
-    rows = rows if deletes else materialize(rows)
-    changes = materialize(find_changes(table.read(), rows, keys, deletes))
+    If the table is divided by one of the keys, partitions without any of ``rows`` are not even read.
+    """
+    # Once written, the size of an update is known, and a small one need not shuffle the table.
+    rows = materialize(rows)
+    stored = table.read(table.partitions_of(rows) if table.partition_by in keys else None)
+    changes = materialize(find_changes(stored, rows, keys, deletes=False))
+    release(rows)
     apply_changes(table, changes, keys, label)
     return changes
 
@@ -61,3 +64,7 @@ def with_actions(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     """Add ``action`` to a merged table's rows: what ``changes`` did to each, or 'unchanged'."""
     actions = changes.select(*(f"new.{key}" for key in keys), F.col("change").alias("action"))
     return rows.join(actions, list(keys), "left").fillna(UNCHANGED, ["action"])
+
+
+def _affected(changes: DataFrame) -> DataFrame:
+    return changes.select(F.inline(F.array_compact(F.array("old", "new"))))

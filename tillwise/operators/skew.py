@@ -6,7 +6,7 @@ is processed whatever the probe finds.
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,11 @@ class Probe:
     def size(self) -> int:
         return self._drawn.num_rows
 
-    def hot_fingerprints(self) -> list[int]:
-        """Hashes of the rows that were drawn often enough to be hot."""
-        draws = Counter(self._drawn[_FINGERPRINT].to_pylist())
+    def hot_fingerprints(self, columns: Sequence[str] | None = None) -> list[int]:
+        """Hashes of the rows, or of the values in some ``columns``, that were drawn often enough to be hot."""
+        is_whole = columns is None or list(columns) == self._schema.names
+        hashes = self._drawn[_FINGERPRINT] if is_whole else self.rows().select(fingerprint(columns)).toArrow()[0]
+        draws = Counter(hashes.to_pylist())
         return [value for value, count in draws.most_common(_MAX_HOT_VALUES) if count >= HOT_DRAWS]
 
 
@@ -63,6 +65,13 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._rows, self._keys = rows, keys
+        self._probe = cache(lambda: Probe(rows.select(*keys)))
+
+    def only(self, *keys: str) -> "HotKeys":
+        """The hot values of some of these keys, from the same scan."""
+        part = HotKeys(self._rows, *keys)
+        part._probe = self._probe
+        return part
 
     def exist(self) -> bool:
         return bool(self._fingerprints)
@@ -73,7 +82,7 @@ class HotKeys:
 
     @cached_property
     def _fingerprints(self) -> list[int]:
-        return Probe(self._rows.select(*self._keys)).hot_fingerprints()
+        return self._probe().hot_fingerprints(self._keys)
 
 
 class Copies:

@@ -1,12 +1,13 @@
-"""The two entry points that a scheduler calls."""
+"""The entry points that a scheduler calls."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.retention.value import cohort_value
-from tillwise.plans.refresh import WarehouseRefresh
+from tillwise.plans.refresh import churn_export, dashboard_exports, refresh
 from tillwise.plans.reports import publish_reports
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
+from tillwise.warehouse.exports import star_totals
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,11 +24,29 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load the delivery in ``data_dir`` into the warehouse in ``out_dir`` and rebuild customer value.
 
-    Bad rows are quarantined, the calendar and the order facts updated, the retention and value tables
-    rebuilt and the churn summary exported. A new warehouse first takes ``fact_orders`` and ``dim_date``
-    from ``history_dir``, by default the delivery's folder. Returns the value table summed per cohort.
+    Bad records are quarantined, dates, customers, orders and lines merged, the retention and value tables
+    rebuilt and the churn summary exported. A new warehouse first takes its tables from ``history_dir``,
+    by default the delivery's folder. Returns the value table summed per cohort.
     """
-    history = Tables(spark, history_dir or data_dir)
-    refresh = WarehouseRefresh(Tables(spark, data_dir), Warehouse(spark, out_dir), history)
-    refresh.run()
-    return cohort_value(refresh.values.read()).orderBy("cohort_month")
+    warehouse, history = Warehouse(spark, out_dir), Tables(spark, history_dir or data_dir)
+    history.require(name for name in ("dim_date", "fact_orders") if not warehouse.table(name).exists())
+    refresh(Tables(spark, data_dir), warehouse, history, {"order_churn_summary": churn_export})
+    return cohort_value(warehouse.output("fact_customer_value_180d").read()).orderBy("cohort_month")
+
+
+def refresh_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_dir: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Load a delivery into the whole star, and export the dashboard's reports to paths that never change.
+
+    It takes the steps of :func:`refresh_warehouse`, and exports acquisition cost and top categories besides
+    churn, each as ``<export_dir>/<report>/<report>.csv``. Spend, channels and products are read from
+    ``history_dir``. Returns control totals of the merged tables per month and state.
+    """
+    warehouse, history = Warehouse(spark, out_dir, export_dir), Tables(spark, history_dir or data_dir)
+    refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history))
+    return star_totals(Tables(spark, warehouse.folder))

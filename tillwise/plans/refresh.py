@@ -1,86 +1,60 @@
-"""Loading a delivery of orders and rebuilding everything that depends on them."""
+"""Loading a delivery and rebuilding everything that depends on it."""
 
-import logging
-from functools import cached_property
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwise.analytics.marketing.acquisition import cac_by_channel_month, new_customers
 from tillwise.analytics.retention.churn import customer_retention, order_churn_summary
 from tillwise.analytics.retention.value import customer_value
-from tillwise.analytics.sales import valid_sales
+from tillwise.analytics.revenue.drilldown import top_category_by_state
+from tillwise.analytics.sales import load_sales
 from tillwise.sources.csv_files import as_one_file
-from tillwise.sources.records import check_records
-from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import StoredTable
+from tillwise.sources.outputs import Output
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse.delivery import accepted_orders, check_parts, order_facts
-from tillwise.warehouse.merges import extend_calendar, merge_orders, with_order_month
+from tillwise.warehouse.ledger import DeliveryLoad, take_steps
 
-log = logging.getLogger(__name__)
+# From the merged star to the rows of an export.
+Report = Callable[[Tables], DataFrame]
 
-_DELIVERED = ("raw_orders", "raw_payments")
 
+def refresh(delivery: Tables, warehouse: Warehouse, history: Tables, exports: Mapping[str, Report]) -> None:
+    """Load the delivery, rebuild retention and then customer value, and write the exports. Resumes after a stop."""
+    label = DeliveryLoad(delivery, warehouse, history).run()
+    star = Tables(warehouse.spark, warehouse.folder)
+    retention = warehouse.output("fact_customer_retention")
 
-class WarehouseRefresh:
-    """One delivery's way into a warehouse. ``history`` fills a warehouse that has no orders yet."""
+    def rebuild(report: Report) -> Callable[[Output], Output]:
+        return lambda output: output.replace(report(star), label)
 
-    def __init__(self, delivery: Tables, warehouse: Warehouse, history: Tables):
-        delivery.require(_DELIVERED)
-        self.delivery, self.warehouse, self.history = delivery, warehouse, history
-        self.label = delivery.fingerprint(_DELIVERED)
-        self.dates = warehouse.table("dim_date")
-        self.orders = warehouse.table("fact_orders")
-        self.retention = warehouse.table("fact_customer_retention")
-        self.values = warehouse.table("fact_customer_value_180d")
+    reports = {
+        retention: lambda star: customer_retention(load_sales(star)),
+        warehouse.output("fact_customer_value_180d"): lambda star: customer_value(retention.read(), load_sales(star)),
+    } | {warehouse.export(name): report for name, report in exports.items()}
+    take_steps(((output, rebuild(report)) for output, report in reports.items()), label)
 
-    def run(self) -> None:
-        """Take the steps in order, from the first that this delivery has not been through."""
-        if not self.dates.exists():
-            self.dates.replace(self.history["dim_date"])
-        if not self.orders.exists():
-            self.orders.replace(with_order_month(self.history["fact_orders"].distinct()))
-        steps = [
-            (self.warehouse.quarantine("raw_orders"), self._quarantine_orders),
-            (self.warehouse.quarantine("raw_payments"), self._quarantine_payments),
-            (self.dates, self._extend_calendar),
-            (self.orders, self._merge_orders),
-            (self.retention, self._rebuild_retention),
-            (self.values, self._rebuild_values),
-            (self.warehouse.export("order_churn_summary"), self._export_churn),
-        ]
-        for table, step in steps:
-            if table.has(self.label):
-                log.info("%s is up to date", table.path)
-            else:
-                log.info("Updating %s", table.path)
-                step(table)
 
-    @cached_property
-    def _accepted(self) -> DataFrame:
-        return materialize(accepted_orders(self.delivery["raw_orders"]))
+def churn_export(star: Tables) -> DataFrame:
+    return as_one_file(order_churn_summary(load_sales(star)), "cohort_month")
 
-    @cached_property
-    def _sales(self) -> DataFrame:
-        return valid_sales(self.orders.read(), self.dates.read())
 
-    def _quarantine_orders(self, table: StoredTable) -> None:
-        table.append(check_records(self.delivery["raw_orders"], "raw_orders").rejected, self.label)
+def dashboard_exports(static: Tables) -> dict[str, Report]:
+    """Acquisition cost, top categories and churn. ``static`` has the tables that deliveries do not change."""
+    static.require(("fact_channel_spend", "dim_marketing_channel", "dim_products"))
 
-    def _quarantine_payments(self, table: StoredTable) -> None:
-        table.append(check_parts(self.delivery["raw_payments"], "raw_payments", self._accepted).rejected, self.label)
+    def acquisition_cost(star: Tables) -> DataFrame:
+        customers = new_customers(star["fact_orders"], star["dim_date"], star["dim_users"])
+        costs = cac_by_channel_month(customers, static["fact_channel_spend"], static["dim_marketing_channel"])
+        return as_one_file(costs, "year_month", F.asc_nulls_last("cac"), "channel_name")
 
-    def _extend_calendar(self, table: StoredTable) -> None:
-        extend_calendar(table, self._accepted, self.label)
+    def top_categories(star: Tables) -> DataFrame:
+        winners = top_category_by_state(star["fact_order_items"], static["dim_products"], star["dim_users"])
+        return as_one_file(winners, F.desc_nulls_first("revenue"), F.asc_nulls_last("customer_state"))
 
-    def _merge_orders(self, table: StoredTable) -> None:
-        merge_orders(table, order_facts(self._accepted, self.delivery["raw_payments"]), self.label)
-
-    def _rebuild_retention(self, table: StoredTable) -> None:
-        table.replace(customer_retention(self._sales), self.label)
-
-    def _rebuild_values(self, table: StoredTable) -> None:
-        table.replace(customer_value(self.retention.read(), self._sales), self.label)
-
-    def _export_churn(self, table: StoredTable) -> None:
-        table.replace(as_one_file(order_churn_summary(self._sales), "cohort_month"), self.label)
+    return {
+        "cac_by_channel_month": acquisition_cost,
+        "top_category_by_state": top_categories,
+        "order_churn_summary": churn_export,
+    }

@@ -1,7 +1,7 @@
-"""Publishing the nine standard reports."""
+"""Publishing the standard reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from tillwise.analytics.funnel.timing import time_to_convert
 from tillwise.analytics.marketing.acquisition import cac_by_channel_month, new_customers
 from tillwise.analytics.marketing.spend import roas_by_channel
 from tillwise.analytics.retention.churn import cohort_churn, customer_retention
+from tillwise.analytics.retention.value import customer_value
 from tillwise.analytics.revenue.drilldown import top_category_by_state
 from tillwise.analytics.revenue.trends import aov_trend
 from tillwise.analytics.sales import valid_sales
@@ -20,13 +21,26 @@ from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STANDARD_REPORTS = (
+    "conversion_funnel",
+    "channel_funnel",
+    "time_to_convert",
+    "cac_by_channel_month",
+    "roas_by_channel",
+    "aov_trend",
+    "top_category_by_state",
+    "customer_retention",
+    "cohort_churn",
+)
 _MADE_FROM_RETENTION = "cohort_churn"
 
 
-def publish_reports(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Publish each report that is not yet up to date, and return the size of all of them."""
-    tables.require(STAR_TABLES)
-    label = tables.fingerprint(STAR_TABLES)
+def publish_reports(
+    tables: Tables, warehouse: Warehouse, names: Sequence[str] = STANDARD_REPORTS, inputs: Sequence[str] = STAR_TABLES
+) -> DataFrame:
+    """Publish each report that is not up to date with the ``inputs``, and return the size of all of them."""
+    tables.require(inputs)
+    label = tables.fingerprint(inputs)
     reports = _reports(tables, warehouse)
 
     def publish(name: str) -> tuple[str, int, int]:
@@ -39,23 +53,24 @@ def publish_reports(tables: Tables, warehouse: Warehouse) -> DataFrame:
         rows = report.read()
         return name, rows.count(), len(rows.columns)
 
-    sizes = side_by_side(tables.spark, publish, (name for name in reports if name != _MADE_FROM_RETENTION))
-    sizes.append(publish(_MADE_FROM_RETENTION))
+    sizes = side_by_side(tables.spark, publish, (name for name in names if name != _MADE_FROM_RETENTION))
+    sizes += [publish(name) for name in names if name == _MADE_FROM_RETENTION]
     return small_frame(tables.spark, sizes, "report STRING, row_count BIGINT, column_count INT")
 
 
 def _reports(tables: Tables, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
-    events, orders, items = tables["fact_events"], tables["fact_orders"], tables["fact_order_items"]
+    orders, items = tables["fact_orders"], tables["fact_order_items"]
     users, products, dates = tables["dim_users"], tables["dim_products"], tables["dim_date"]
     spend, channels = tables["fact_channel_spend"], tables["dim_marketing_channel"]
     return {
-        "conversion_funnel": lambda: conversion_funnel(events),
-        "channel_funnel": lambda: channel_funnel(events, channels),
-        "time_to_convert": lambda: time_to_convert(events),
+        "conversion_funnel": lambda: conversion_funnel(tables["fact_events"]),
+        "channel_funnel": lambda: channel_funnel(tables["fact_events"], channels),
+        "time_to_convert": lambda: time_to_convert(tables["fact_events"]),
         "cac_by_channel_month": lambda: cac_by_channel_month(new_customers(orders, dates, users), spend, channels),
         "roas_by_channel": lambda: roas_by_channel(orders, spend, channels),
         "aov_trend": lambda: aov_trend(valid_sales(orders, dates)),
         "top_category_by_state": lambda: top_category_by_state(items, products, users),
         "customer_retention": lambda: customer_retention(valid_sales(orders, dates)),
+        "customer_value": lambda: customer_value(customer_retention(sales := valid_sales(orders, dates)), sales),
         "cohort_churn": lambda: cohort_churn(warehouse.report("customer_retention").read()),
     }

@@ -1,13 +1,15 @@
 """CSV at the edges of the warehouse: strict readers and exports."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from tillwise.functions.columns import ColumnOrName
 from tillwise.functions.parsing import parse_number
+from tillwise.sources.files import Folder
+from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.scratch import materialize
-from tillwise.sources.stored import StoredTable
 
 # The dialect: UTF-8 with a header, quotes doubled inside quoted fields, and no trimming.
 _DIALECT = {
@@ -27,19 +29,21 @@ WRITE_OPTIONS = {
 }
 
 
-class CsvExport(StoredTable):
-    """A stored table made of CSV files, each with a header."""
+class CsvExport(Output):
+    """An output made of CSV files, each with a header. If there is only one, it is named after the export."""
 
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(**READ_OPTIONS).csv(paths)
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        return reader.options(**READ_OPTIONS).csv(self.path)
 
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.options(**WRITE_OPTIONS).csv(path)
+    def _save(self, rows: DataFrame, draft: Folder) -> None:
+        rows.write.options(**WRITE_OPTIONS).csv(draft.path)
+        if len(files := draft.names("*.csv")) == 1:
+            draft.publish(f"{self.name}.csv", files[0])
 
 
-def as_one_file(summary: DataFrame, order_by: str) -> DataFrame:
+def as_one_file(summary: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Arrange a summary so that it is written as one sorted file. Not for tables that grow with the data."""
-    return summary.repartition(1).sortWithinPartitions(order_by)
+    return summary.repartition(1).sortWithinPartitions(*order)
 
 
 def read_strict_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -28,6 +28,10 @@ class Folder:
         statuses = self._fs.globStatus(self._at(pattern))
         return statuses[-1].getPath().getName() if statuses else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,7 +1,7 @@
 """The declared columns of every input table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType, StructType
+from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType, StringType, StructType
 
 _COLUMNS = {
     "fact_events": """session_id STRING, channel_id BIGINT, stage STRING, stage_order INT,
@@ -55,6 +55,7 @@ AMOUNT_COLUMNS = {
 }
 
 _INTEGERS = [ByteType(), ShortType(), IntegerType(), LongType()]
+_CONVERSIONS = {("double", "decimal"), ("float", "decimal"), ("timestamp_ntz", "date"), ("date", "timestamp_ntz")}
 
 
 class SchemaError(ValueError):
@@ -65,24 +66,30 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(_COLUMNS[table])
 
 
-def conform(rows: DataFrame, table: str, strict: bool = False) -> DataFrame:
+def conform(rows: DataFrame, table: str, strict: bool = False, complete: bool = False) -> DataFrame:
     """The declared columns of ``table`` with their declared types, or a :class:`SchemaError`.
 
-    Unless ``strict``, optional columns may be absent and narrower numbers are widened.
+    Unless ``strict``, narrower numbers are widened, floating-point money is rounded to the cent (null if it
+    does not fit), a time without a zone may stand for a date and the reverse, and facts may keep order ids as
+    text. Optional columns may be absent unless ``strict`` or ``complete``.
     """
     found = {field.name: field.dataType for field in rows.schema}
-    optional = () if strict else OPTIONAL_COLUMNS.get(table, ())
-    declared = [field for field in schema_of(table) if field.name in found or field.name not in optional]
-    problems = []
-    for field in declared:
-        name, wanted = field.name, field.dataType
-        if name not in found:
-            problems.append(f"column {name} is missing")
-        elif found[name] != wanted and (strict or not _widens(found[name], wanted)):
-            problems.append(f"column {name} is {found[name].simpleString()}, not {wanted.simpleString()}")
+    optional = () if strict or complete else OPTIONAL_COLUMNS.get(table, ())
+    columns, problems = [], []
+    for field in schema_of(table):
+        name, wanted, kind = field.name, field.dataType, found.get(field.name)
+        is_text_id = table in FACT_TABLES and (name, kind) == ("order_id", StringType())
+        if kind is None:
+            problems += [] if name in optional else [f"column {name} is missing"]
+        elif kind == wanted or (is_text_id and not strict):
+            columns.append(name)
+        elif not strict and (_widens(kind, wanted) or (kind.typeName(), wanted.typeName()) in _CONVERSIONS):
+            columns.append(rows[name].try_cast(wanted).alias(name))
+        else:
+            problems.append(f"column {name} is {kind.simpleString()}, not {wanted.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.to(StructType(declared))
+    return rows.select(*columns)
 
 
 def _widens(found: DataType, wanted: DataType) -> bool:

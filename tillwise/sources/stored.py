@@ -1,4 +1,4 @@
-"""Output tables whose changes appear all at once.
+"""Tables that are changed in parts, and whose changes appear all at once.
 
 Overwriting a folder in place leaves nothing readable if the job stops halfway, and cannot be done
 from a plan that reads the same folder. So every change is written to a new subfolder and then
@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +28,9 @@ from tillwise.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# A partition that has been appended to more often than this is rewritten in one piece.
+# When a partition has more pieces than this, its small ones are gathered into one.
 MAX_PIECES = 32
+_LARGE_PIECE_BYTES = 256 << 20
 # A long-running writer keeps only this many of its own version files, so that finding the latest stays quick.
 KEPT_VERSIONS = 100
 _VERSIONS = "_versions"
@@ -95,15 +96,18 @@ class StoredTable:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         version = self._published()
-        schema = StructType.fromJson(version.schema)
         folders = version.folders if partitions is None else _within(version.folders, partitions)
+        return self._read_folders(version, folders)
+
+    def _read_folders(self, version: Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [f"{self.path}/{folder}" for folder in folders]
         # Left alone, Spark starts a task for every folder that it lists.
         with temporary_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
-            return self._load(reader, paths).select(*schema.names)
+            return reader.parquet(*paths).select(*schema.names)
 
     def create_if_missing(self, rows: DataFrame) -> Self:
         """Start the table with ``rows``, unless it exists."""
@@ -131,19 +135,22 @@ class StoredTable:
         label: str | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Self:
-        """Add rows. Partitions that end up in too many pieces are rewritten through ``condense``."""
+        """Add rows. Where that makes too many pieces, the small ones are rewritten through ``condense``."""
         self._change(rows, label, dropped=lambda folders: [])
-        pieces = Counter(_partition_of(folder) for folder in self._published().folders)
-        crowded = [partition for partition, count in pieces.items() if count > MAX_PIECES]
-        if crowded:
-            self._write(condense(self.read(crowded)), label, lambda folders: _within(folders, crowded))
+        version = self._published()
+        pieces = Counter(_partition_of(folder) for folder in version.folders)
+        crowded = (_within(version.folders, [partition]) for partition, count in pieces.items() if count > MAX_PIECES)
+        if small := [folder for folders in crowded for folder in self._small_pieces(folders)]:
+            self._write(condense(self._read_folders(version, small)), label, lambda folders: small)
         return self
 
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.parquet(*paths)
-
-    def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path)
+    def _small_pieces(self, folders: list[str]) -> list[str]:
+        """The pieces worth gathering. One that is large, or larger than all smaller ones together, is left alone."""
+        sizes = {folder: size for folder in folders if (size := self._folder.size(folder)) < _LARGE_PIECE_BYTES}
+        small = sorted(sizes, key=sizes.get)
+        while small and sizes[small[-1]] > sum(sizes[folder] for folder in small[:-1]):
+            small.pop()
+        return small if len(small) > MAX_PIECES // 2 else []
 
     def _change(self, rows: DataFrame, label: str | None, dropped: Callable[[list[str]], list[str]]) -> None:
         if not self.has(label):
@@ -161,15 +168,8 @@ class StoredTable:
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.path}/{name}"
-        if self.partition_by is None:
-            self._save(rows.write, path)
-            return [name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks. Opening
-        # files is slow, so many small partitions should not be gathered into one task either.
-        with temporary_settings(rows.sparkSession, {_SMALLEST_TASK: "4k"}):
-            self._save(rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by), path)
-        return [f"{name}/{child}" for child in self._folder.names(f"{name}/*=*")]
+        write_parquet(rows, f"{self.path}/{name}", self.partition_by)
+        return [f"{name}/{child}" for child in self._folder.names(f"{name}/*=*")] if self.partition_by else [name]
 
     def _publish(self, version: Version) -> None:
         name, draft = f"{_VERSIONS}/{version.number:010d}.json", f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
@@ -190,6 +190,17 @@ class StoredTable:
         return version
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    """Write a new folder, with a subfolder for each value of ``partition_by`` if that is given."""
+    if partition_by is None:
+        rows.write.parquet(path)
+        return
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks. Opening
+    # files is slow, so many small partitions should not be gathered into one task either.
+    with temporary_settings(rows.sparkSession, {_SMALLEST_TASK: "4k"}):
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+
+
 def _partition_of(folder: str) -> str:
     """The partition value in a folder's name, as text; empty for an undivided table."""
     return unquote(folder.partition("/")[2].partition("=")[2])

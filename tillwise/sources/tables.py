@@ -33,17 +33,29 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return self._stored(name).exists() or bool(Folder(self.spark, self.folder).names(f"{name}.parquet"))
 
-    def require(self, names: Iterable[str], strict: bool = False) -> None:
+    def require(self, names: Iterable[str], strict: bool = False, complete: bool = False) -> None:
         """Raise one :class:`SchemaError` that lists what is wrong with any of the tables."""
         problems = []
         for name in names:
             try:
-                self._opened[name] = conform(self._open(name), name, strict)
+                self._opened[name] = conform(self._open(name), name, strict, complete)
             except SchemaError as error:
                 problems.append(str(error))
         if problems:
             raise SchemaError("\n".join(problems))
 
+    def last_batch(self, name: str) -> int | None:
+        """The number of the last batch of a raw table that was landed in batches; None for any other."""
+        stored = self._stored(name)
+        return max((int(part) for part in stored.partitions() if part), default=None) if stored.exists() else None
+
+    def batches(self, name: str, after: int | None, through: int | None) -> DataFrame:
+        """The rows of some landed batches, without opening the others. All rows if ``through`` is None."""
+        if through is None:
+            return self[name]
+        rows = self._stored(name).read(range(0 if after is None else after + 1, through + 1))
+        return conform(as_delivered(rows, name), name)
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """Text that changes when a file of the tables is added, removed or rewritten. Reads no content."""
         paths = [path for name in names for path in self._locations(name)]

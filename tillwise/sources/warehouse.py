@@ -1,43 +1,49 @@
 """Where the tables that jobs maintain lie in a warehouse folder, and how each is divided."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.csv_files import CsvExport
 from tillwise.sources.files import Folder
+from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.stored import StoredTable
 
-# Tables that are divided, so that a change or a reader can keep to a few months.
+# Tables that are divided, so that a change or a reader can keep to a few parts.
 PARTITION_COLUMNS = {
     "fact_orders": "order_month",
+    "fact_order_items": "order_range",
     "monthly_revenue": "year_month",
     "dashboard_lines": "order_month",
 }
 
 
 class Warehouse:
-    """The stored tables in ``folder``, or in a scratch folder that ends with the application."""
+    """The tables and outputs in ``folder``, or in a scratch folder that ends with the application."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, export_folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark)
+        self.export_folder = export_folder or f"{self.folder}/exports"
 
-    def table_names(self) -> list[str]:
-        """The tables that have been published directly in the folder."""
-        return [name for name in Folder(self.spark, self.folder).names("*") if self.table(name).exists()]
+    def contents(self) -> dict[str, DataFrame]:
+        """The tables and outputs that have been published directly in the folder."""
+        names = Folder(self.spark, self.folder).names("*")
+        return {name: kind(name).read() for name in names for kind in (self.table, self.output) if kind(name).exists()}
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", PARTITION_COLUMNS.get(name))
+    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+        """A table that is changed in parts."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by or PARTITION_COLUMNS.get(name))
 
-    def staged(self, name: str) -> StoredTable:
-        """Rows built from the latest delivery alone, kept apart from the table that they belong in."""
-        return self.table(f"staged/{name}")
+    def output(self, name: str) -> Output:
+        """A table that is rebuilt in full."""
+        return Output(self.spark, *f"{self.folder}/{name}".rsplit("/", 1), PARTITION_COLUMNS.get(name))
 
-    def quarantine(self, name: str) -> StoredTable:
-        return self.table(f"quarantine/{name}")
+    def staged(self, name: str) -> Output:
+        """Rows built from the latest delivery alone, kept apart from the table that they belong in."""
+        return self.output(f"staged/{name}")
 
-    def report(self, name: str) -> StoredTable:
-        return self.table(f"reports/{name}")
+    def report(self, name: str) -> Output:
+        return self.output(f"reports/{name}")
 
     def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, f"{self.folder}/exports/{name}")
+        return CsvExport(self.spark, self.export_folder, name)

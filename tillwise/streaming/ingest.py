@@ -18,6 +18,7 @@ from tillwise.streaming.base import StreamJob
 
 # The whole text of a record that has too few or too many fields, or a key that is no number.
 UNREADABLE = "unreadable_record"
+_BATCH_BYTES = 64 << 30
 _COMMON_NAMES = {
     "revision": "seq",
     "payment_seq": "seq",
@@ -28,25 +29,28 @@ _COMMON_NAMES = {
 
 
 class LandCsv(StreamJob):
-    """Lands one raw table's records in ``landed/<table>``, and its malformed ones in a quarantine."""
+    """Lands one raw table's records in ``landed/<table>``, and its malformed ones in a quarantine.
+
+    The table is divided by batch, so nothing landed is ever rewritten, and a load can read just what is new.
+    """
 
     def __init__(self, warehouse: Warehouse, table: str):
         self.name, self.source = f"land_{table}", table
         super().__init__(warehouse)
         self.schema = schema_of(table).add(UNREADABLE, "string")
         good, rejected = self._check(self.spark.createDataFrame([], self.schema))
-        self.landed = warehouse.table(f"landed/{table}").declare(good.schema)
+        self.landed = warehouse.table(f"landed/{table}", "batch").declare(_in_batch(good, 0).schema)
         self.quarantine = warehouse.table(f"landed/quarantine/{table}").declare(rejected.schema)
 
     def read_files(self, folder: str) -> DataFrame:
         """The CSV files of ``folder`` as a stream. A header that differs from the schema fails the run."""
         options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
-        return self.spark.readStream.schema(self.schema).options(**options).csv(folder)
+        return self.spark.readStream.options(**options, maxBytesPerTrigger=_BATCH_BYTES).csv(folder, self.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         good, rejected = self._check(batch)
         self.quarantine.append(rejected, str(batch_id))
-        self.landed.append(good, str(batch_id))
+        self.landed.append(_in_batch(good, batch_id), str(batch_id))
 
     def result(self) -> DataFrame:
         """Every delivered record, typed, with ``source`` and ``quarantined``."""
@@ -73,3 +77,7 @@ def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return union_all(rows.withColumnsRenamed(_COMMON_NAMES) for rows in records).select(
         "source", "order_id", "seq", "purchased_at", F.col("amount").cast(MONEY), "note", "quarantined"
     )
+
+
+def _in_batch(records: DataFrame, batch_id: int) -> DataFrame:
+    return records.withColumn("batch", F.lit(batch_id).cast("long"))

@@ -93,7 +93,7 @@ def weekly_revenue_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the table ``daily_revenue``: each channel's distinct sales on every day."""
     revenue = daily_revenue(load_sales(Tables(spark, data_dir)))
-    return Warehouse(spark, out_dir).table("daily_revenue").replace(revenue).read()
+    return Warehouse(spark, out_dir).output("daily_revenue").replace(revenue).read()
 
 
 def export_aov_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from tillwise.operators.series import every_day
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.records import Checked, check_records, split_by_reason, text_fault, typed
 
+NO_ORDER = "no_accepted_order"
+
 
 def accepted_orders(raw_orders: DataFrame) -> DataFrame:
     """Each order's accepted row, of any status, with ``purchased_at`` as a time and without its note."""
@@ -33,7 +35,7 @@ def check_parts(parts: DataFrame, table: str, accepted: DataFrame) -> Checked:
     """
     orders = accepted.select("order_id", "user_key", F.lit(True).alias("has_order"))
     matched = lookup(parts.distinct(), orders, "order_id", "left", HotKeys(parts, "order_id"))
-    reason = F.coalesce(text_fault(table), F.when(F.col("has_order").isNull(), "no_accepted_order"))
+    reason = F.coalesce(text_fault(table), F.when(F.col("has_order").isNull(), NO_ORDER))
     good, rejected = split_by_reason(matched, reason)
     return Checked(typed(good, table).drop("has_order"), rejected.select(*parts.columns, "reason"))
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import calendar, each_order_once
-from tillwise.functions.exact import MONEY_TOTAL, total
-from tillwise.operators.joins import lookup
+from tillwise.functions.dates import day_of
+from tillwise.functions.exact import MONEY_TOTAL, total, total_or_zero
+from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.schemas import AMOUNT_COLUMNS
 from tillwise.sources.tables import Tables
@@ -25,9 +26,9 @@ def line_extract(tables: Tables) -> DataFrame:
         "user_key": tables["dim_users"].select("user_key", "customer_state"),
         "product_key": translate_categories(tables["dim_products"], tables["category_translation"]),
     }
-    lines = items.distinct()
+    lines, hot = items.distinct(), HotKeys(items, *details)
     for key, table in details.items():
-        lines = lookup(lines, table, key, hot=HotKeys(items, key))
+        lines = lookup(lines, table, key, hot=hot.only(key))
     return lines.select(
         "order_id", "line_no", "order_date", "order_status", "channel_name", "customer_state", "category_name", "price"
     )
@@ -46,3 +47,28 @@ def control_totals(rows: DataFrame, table: str) -> DataFrame:
         sum(F.count_if(is_blank(name, kind)) for name, kind in rows.dtypes).alias("blank_fields"),
         amount.alias("amount_total"),
     )
+
+
+def star_totals(star: Tables) -> DataFrame:
+    """Orders, lines, their money and new customers per month and state, over all statuses, to check a load by.
+
+    The facts must be free of copies, as merged ones are. Whatever cannot be looked up counts under null.
+    """
+    keys, users = ["year_month", "customer_state"], star["dim_users"]
+    orders, items = star["fact_orders"], star["fact_order_items"].select("order_id", "user_key", "price")
+    dated, hot = lookup(orders, calendar(star["dim_date"]), "date_key"), HotKeys(items, "order_id", "user_key")
+    is_new = F.col("order_date") == day_of("first_order_date")
+    of_orders = lookup(dated, users, "user_key", hot=HotKeys(orders, "user_key")).groupBy(*keys).agg(
+        F.count("*").alias("orders"),
+        total("total_payment_value").alias("payment_total"),
+        F.count_distinct(F.when(is_new, F.col("user_key"))).alias("new_customers"),
+    )
+    lines = lookup(items, dated.select("order_id", "year_month"), "order_id", hot=hot.only("order_id"))
+    lines = lookup(lines, users, "user_key", hot=hot.only("user_key"))
+    of_lines = lines.groupBy(*keys).agg(F.count("*").alias("line_count"), total("price").alias("line_total"))
+
+    def summed(name: str) -> Column:
+        return (total_or_zero(name) if name.endswith("_total") else F.zeroifnull(F.sum(name))).alias(name)
+
+    measures = ("orders", "payment_total", "line_count", "line_total", "new_customers")
+    return union_all([of_orders, of_lines]).groupBy(*keys).agg(*map(summed, measures))

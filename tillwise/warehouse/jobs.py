@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import load_sales, with_dates
 from tillwise.functions.dates import month_text
-from tillwise.operators.changes import merge, with_actions
+from tillwise.operators.changes import with_actions
 from tillwise.operators.joins import union_all
 from tillwise.session import side_by_side
 from tillwise.sources.records import check_records
@@ -26,7 +26,7 @@ def translate_categories(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rebuild ``dim_products_english``, the product dimension with English category names."""
     tables = Tables(spark, data_dir)
     products = catalog.translate_categories(tables["dim_products"], tables["category_translation"])
-    return Warehouse(spark, out_dir).table("dim_products_english").replace(products).read()
+    return Warehouse(spark, out_dir).output("dim_products_english").replace(products).read()
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,12 +73,12 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def upsert_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivery's usable lines into ``fact_order_items``. Returns all lines with an ``action``."""
-    tables, keys = Tables(spark, data_dir), ["order_id", "line_no"]
+    tables = Tables(spark, data_dir)
     stored = Warehouse(spark, out_dir).table("fact_order_items")
-    stored.create_if_missing(tables["fact_order_items"].distinct())
+    stored.create_if_missing(merges.with_order_range(tables["fact_order_items"].distinct()))
     lines = delivery.line_facts(_accepted(tables), tables["raw_order_items"]).good
-    changes = merge(stored, lines, keys)
-    return with_actions(stored.read(), changes, *keys)
+    changes = merges.merge_lines(stored, lines)
+    return with_actions(stored.read().select(*lines.columns), changes, "order_id", "line_no")
 
 
 def upsert_dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
 def refresh_customer_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update ``fact_customer_retention`` for the delivery. Returns the rows that changed, and how."""
     tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).table("fact_customer_retention")
+    stored = Warehouse(spark, out_dir).output("fact_customer_retention")
     changes = merges.refresh_retention(stored, _dated_orders(tables), merges.dated_delivery(_accepted(tables)))
     return changes.withColumn("row", F.coalesce("new", "old")).select(
         "row.user_key",
@@ -131,7 +131,7 @@ def customer_state_history(spark: SparkSession, data_dir: str, out_dir: str | No
 def dashboard_line_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``dashboard_lines``, one flat table by month that a dashboard can read without joins."""
     lines = exports.line_extract(Tables(spark, data_dir))
-    stored = Warehouse(spark, out_dir).table("dashboard_lines")
+    stored = Warehouse(spark, out_dir).output("dashboard_lines")
     return stored.replace(lines.withColumn("order_month", month_text("order_date"))).read().drop("order_month")
 
 

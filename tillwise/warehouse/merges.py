@@ -11,36 +11,61 @@ from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import each_order_once
 from tillwise.functions.dates import day_of, month_of_key, month_text
 from tillwise.functions.rules import is_valid_order
-from tillwise.operators.changes import merge
-from tillwise.operators.joins import lookup
-from tillwise.sources.scratch import materialize
+from tillwise.operators.changes import after_changes, apply_changes, differing, find_changes, merge
+from tillwise.operators.joins import lookup, prefilter
+from tillwise.sources.outputs import Output
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.stored import StoredTable
 from tillwise.warehouse.delivery import delivered_users, missing_days
 
+_LEAST_RANGE_BITS, _RANGE_PRECISION_BITS = 20, 8
+_EACH_ORDER_ONCE = "each order once"
+
 
 def with_order_month(orders: DataFrame) -> DataFrame:
     """Add ``order_month``, by which stored order facts are divided; null where the key names no month."""
     return orders.withColumn("order_month", month_of_key("date_key"))
 
 
+def with_order_range(rows: DataFrame) -> DataFrame:
+    """Add ``order_range``, the first id of a range of order ids, by which lines and delivered records are divided.
+
+    A range has about a million ids at least, and widens with the ids. So recent orders share a few ranges, and
+    even ids that are drawn at random make only some thousands.
+    """
+    low_bits = f"greatest(length(bin(order_id)) - {_RANGE_PRECISION_BITS}, {_LEAST_RANGE_BITS})"
+    return rows.withColumn("order_range", F.expr(f"order_id & shiftleft(-1L, {low_bits})"))
+
+
+def as_stored(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a star table with the column by which its stored copy is divided, if there is one."""
+    divide = {"fact_orders": with_order_month, "fact_order_items": with_order_range}.get(table)
+    return divide(rows) if divide else rows
+
+
 def merge_orders(stored: StoredTable, facts: DataFrame, label: str | None = None) -> DataFrame:
     """Replace or add whole order rows, rewriting only the months that change. Returns the changes."""
     return merge(stored, with_order_month(facts), ["order_id"], label)
 
 
+def merge_lines(stored: StoredTable, lines: DataFrame, label: str | None = None) -> DataFrame:
+    """Replace or add lines, reading and rewriting only their ranges of orders. Returns the changes."""
+    return merge(stored, with_order_range(lines), ["order_id", "line_no", "order_range"], label)
+
+
 def merge_users(stored: StoredTable, accepted: DataFrame, label: str | None = None) -> DataFrame:
     """Add new customers, move first orders earlier and take over newer states. Returns the changes."""
-    merged = (
-        delivered_users(accepted)
-        .alias("new")
-        .join(stored.read().alias("old"), "user_key", "left")
-        .select(
-            "user_key",
-            F.least("new.first_order_date", "old.first_order_date").alias("first_order_date"),
-            F.coalesce("new.customer_state", "old.customer_state").alias("customer_state"),
-        )
+    delivered = materialize(delivered_users(accepted))
+    known = prefilter(stored.read(), delivered, ["user_key"]).select("user_key", F.struct("*").alias("old"))
+    merged = F.struct(
+        "user_key",
+        F.least("first_order_date", "old.first_order_date").alias("first_order_date"),
+        F.coalesce("customer_state", "old.customer_state").alias("customer_state"),
     )
-    return merge(stored, merged, ["user_key"], label)
+    changes = materialize(differing(delivered.join(known, "user_key", "left").withColumn("new", merged)))
+    release(delivered)
+    apply_changes(stored, changes, ["user_key"], label)
+    return changes
 
 
 def extend_calendar(stored: StoredTable, accepted: DataFrame, label: str | None = None) -> DataFrame:
@@ -71,15 +96,21 @@ def refresh_monthly_revenue(stored: StoredTable, old_orders: DataFrame, delivere
     return touched
 
 
-def refresh_retention(stored: StoredTable, old_orders: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Bring a retention table up to date, starting it from ``old_orders`` if need be. Returns the changes.
+def refresh_retention(stored: Output, old_orders: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Bring a retention table up to date, and return the changes.
 
-    All customers are recomputed, not just those in the delivery: a later last order moves the end of
-    observation, and so changes the rows of customers who did nothing.
+    The table is first built from ``old_orders`` if it is missing, or comes from a job that counts the copy of an
+    order as a repeat. All customers are recomputed, not just those in the delivery: a later last order moves the
+    end of observation, and so changes the rows of customers who did nothing.
     """
-    columns = ["user_key", "channel_id", "order_date"]
-    stored.create_if_missing(customer_retention(each_order_once(old_orders.where(is_valid_order()), *columns)))
-    return merge(stored, customer_retention(_sales_after(old_orders, delivered, columns)), ["user_key"], deletes=True)
+    columns, keys = ["user_key", "channel_id", "order_date"], ["user_key"]
+    if not stored.has(_EACH_ORDER_ONCE):
+        before = customer_retention(each_order_once(old_orders.where(is_valid_order()), *columns))
+        stored.replace(before, _EACH_ORDER_ONCE)
+    after = customer_retention(_sales_after(old_orders, delivered, columns))
+    changes = materialize(find_changes(stored.read(), after, keys, deletes=True))
+    stored.replace(after_changes(stored.read(), changes, keys), _EACH_ORDER_ONCE)
+    return changes
 
 
 def _sales_after(old_orders: DataFrame, delivered: DataFrame, columns: list[str]) -> DataFrame:
