@@ -50,3 +50,14 @@ def test_removal_effects_equal_removing_each_channel_in_turn(hostile, awkward_sh
 def test_without_a_won_journey_there_is_no_credit(spark):
     events = [("a", 1, "purchase", 5, "2021-01-01", 7), ("a", 1, "session_start", 1, "2021-01-02", 7)]
     assert tuples(markov.markov_attribution(frame(spark, "fact_events", events))) == [(1, 1, None, None)]
+
+
+def test_thousands_of_channels_each_get_their_effect(spark):
+    # Every journey goes from a channel of its own through channel 0, and every other one is then won.
+    events, offset = [], 2**60
+    for user in range(1, 3000):
+        events += [("a", offset + user, "session_start", 1, "2021-01-01", user)]
+        events += [("b", 0, "session_start", 1, "2021-01-02", user)]
+        events += [("b", 0, "purchase", 5, "2021-01-03", user)] * (user % 2)
+    effects = {row[0]: row[2] for row in tuples(markov.markov_attribution(frame(spark, "fact_events", events)))}
+    assert effects == pytest.approx({0: 1} | {offset + user: 1 / 2999 for user in range(1, 3000)}, rel=1e-9)

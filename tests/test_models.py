@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from itertools import islice, pairwise
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -150,6 +150,20 @@ def test_linear_models_find_the_weights_that_made_their_data(spark):
     assert max(misses.first()) < 0.02
 
 
+def test_every_one_of_thousands_of_values_gets_a_weight(spark):
+    rows = spark.range(12_000).select((F.col("id") % 6000).cast("string").alias("kind"), (F.col("id") % 2).alias("won"))
+    weights = linear.fit_probability(rows, ["kind"], "won")
+    assert len(weights) == 6001
+    assert rows.where((linear.probability(weights, rows) > 0.5) != (F.col("won") == 1)).isEmpty()
+
+
+def test_a_huge_amount_counts_in_full_without_deciding_the_weights(spark):
+    rows = frame(spark, "kind STRING, spent DOUBLE", [*[("a", 0), ("a", 10), ("b", 0), ("b", 10)] * 500, ("a", 10**6)])
+    scored = rows.withColumn("predicted", linear.expected_amount(linear.fit_amount(rows, ["kind"], "spent"), rows))
+    total, spread = scored.agg(F.sum("predicted"), F.max("predicted") / F.min("predicted")).first()
+    assert total == pytest.approx(1_010_000) and spread < 1.05
+
+
 def test_segments_are_settled_and_tighter_than_bands(spark, sample_shop):
     rows = jobs.cluster_customers(spark, sample_shop).toPandas()
     points = np.column_stack([rows.recency_days, np.log(rows.frequency), np.log1p(rows.monetary.astype(float).clip(0))])
@@ -177,14 +191,15 @@ def test_few_kinds_of_customers_use_as_many_segments_as_they_can(spark, kinds):
 def score_whole_catalog(training, k):
     """The recommendations that scoring every product for every customer gives."""
     histories = defaultdict(list)
-    for user, product, _ in tuples(training.orderBy("first_bought", F.xxhash64("user_key", "product_key"))):
+    for user, product in tuples(training.select("user_key", "product_key")):
         histories[user].append(product)
-    buyers = Counter(product for products in histories.values() for product in products)
-    in_a_row = Counter(frozenset(pair) for products in histories.values() for pair in pairwise(products))
+    buyers, weights = Counter(product for products in histories.values() for product in products), Counter()
+    for products in histories.values():
+        weights.update({pair: recommender.WEIGHT_UNIT // (len(products) - 1) for pair in permutations(products, 2)})
 
     def score(products, candidate):
-        prior = recommender.PRIOR_BUYERS
-        relations = [(in_a_row[frozenset((owned, candidate))] - 1) / (buyers[owned] + prior) for owned in products]
+        chance, unit, prior = recommender.CHANCE_WEIGHT, recommender.WEIGHT_UNIT, recommender.PRIOR_BUYERS
+        relations = [(weights[owned, candidate] - chance) / unit / (buyers[owned] + prior) for owned in products]
         return buyers[candidate] / len(histories) + max(0, *relations)
 
     expected = []
@@ -207,10 +222,17 @@ def test_a_customer_who_owns_the_head_of_a_list_is_served_from_further_down(spar
     partners = [product for product in range(1, 10) for _ in range(12 - product)]
     rows = [(user, product) for user, partner in enumerate(partners, start=1) for product in (0, partner)]
     rows += [(0, product) for product in range(7)]
-    training = frame(spark, "user_key BIGINT, product_key BIGINT, first_bought DATE", rows)
+    training = frame(spark, "user_key BIGINT, product_key BIGINT", rows)
     assert sorted(tuples(recommender.recommend_products(training, k=2))) == score_whole_catalog(training, 2)
 
 
+def test_the_largest_accounts_add_their_weight_without_listing_their_pairs(spark):
+    owned = {0: range(900), 1: range(100, 700), 2: [1, 2, 150], 3: [150], 4: [2, 1000], 5: [800]}
+    rows = [(user, product) for user, products in owned.items() for product in products]
+    training = frame(spark, "user_key BIGINT, product_key BIGINT", rows)
+    assert sorted(tuples(recommender.recommend_products(training, k=3))) == score_whole_catalog(training, 3)
+
+
 def test_recommendations_keep_up_with_best_sellers_on_later_purchases(spark, large_shop):
     owned, later = purchases(large_shop)
     popular = [product for product, _ in Counter(p for products in owned.values() for p in products).most_common()]
@@ -228,7 +250,6 @@ def test_two_accounts_that_bought_everything_cost_no_more_than_their_rows(spark)
     bought = spark.range(120_000).select(
         F.when(F.col("id") < 100_000, F.col("id") % 2).otherwise(F.col("id")).alias("user_key"),
         (F.floor(F.col("id") / 2) % 50_000).alias("product_key"),
-        F.lit(date(2021, 1, 1)).alias("first_bought"),
     )
     lists = recommender.recommend_products(bought)
     assert lists.agg(F.count("*"), F.min("user_key")).first() == (200_000, 100_000)
@@ -256,6 +277,26 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_test_period(spar
     assert_same_rows(*(both.where("split = 'test'").drop("actual_revenue") for both in (changed, forecasts)))
 
 
+def test_a_season_of_the_oldest_year_moves_the_forecast(spark):
+    days, channels = calendar_rows("2021-01-01", "2023-11-30"), frame(spark, "dim_marketing_channel", [(1, "a", "b")])
+
+    def december(*peak_months):
+        orders = [(key, 7, 1, key, "placed", "300" if month in peak_months else "100") for key, _, month in days]
+        sales = valid_sales(frame(spark, "fact_orders", orders), frame(spark, "dim_date", days))
+        future = forecast.forecast_channel_revenue(sales, channels).where("split = 'future'")
+        return future.agg(F.avg("forecast_revenue")).first()[0]
+
+    assert 100 < december("2022-12") < 250 < december("2021-12", "2022-12") < 330
+
+
+def test_the_mix_model_is_validated_without_seeing_the_future():
+    draw = np.random.default_rng(0)
+    effects, revenue = draw.random((24, 2)), draw.random(24)
+    boom = revenue + 100 * (np.arange(24) >= 18)
+    before, after = (marketing_mix.forward_forecasts(effects, months) for months in (revenue, boom))
+    assert (before == after).tolist() == [month <= 18 for month in range(12, 24)]
+
+
 def test_odd_rows_give_every_selling_channel_its_actuals_and_a_usable_forecast(hostile, awkward_shop):
     expected = """
         WITH sales AS (

@@ -1,4 +1,8 @@
-"""Marketing jobs over the tables in ``data_dir``."""
+"""Marketing jobs over the tables in ``data_dir``.
+
+The attribution jobs read the raw event log, or else the ``stitched_events`` that ``stitch_customers`` has left
+in the warehouse ``stitched_dir``, where a visit also counts if its customer signed in only later.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +10,7 @@ from tillwise.analytics.marketing import acquisition, attribution, markov, spend
 from tillwise.analytics.sales import load_sales
 from tillwise.functions.rules import LOOK_BACK_DAYS
 from tillwise.sources.tables import Tables
+from tillwise.sources.warehouse import Warehouse
 
 
 def cac_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +67,30 @@ def spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_touch_attribution(spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+def last_touch_attribution(
+    spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS, stitched_dir: str | None = None
+) -> DataFrame:
     """The channel that last brought each order's customer in, within 30 days."""
     tables = Tables(spark, data_dir)
-    return attribution.last_touch_attribution(load_sales(tables), tables["fact_events"], look_back_days=look_back_days)
+    events = _events(tables, stitched_dir)
+    return attribution.last_touch_attribution(load_sales(tables), events, look_back_days=look_back_days)
 
 
-def linear_attribution(spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+def linear_attribution(
+    spark: SparkSession, data_dir: str, look_back_days: int = LOOK_BACK_DAYS, stitched_dir: str | None = None
+) -> DataFrame:
     """Monthly sales shared evenly among all the visits of the 30 days before each order."""
     tables = Tables(spark, data_dir)
-    return attribution.shared_attribution(load_sales(tables), tables["fact_events"], look_back_days=look_back_days)
+    events = _events(tables, stitched_dir)
+    return attribution.shared_attribution(load_sales(tables), events, look_back_days=look_back_days)
 
 
-def time_decay_attribution(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+def time_decay_attribution(
+    spark: SparkSession, data_dir: str, half_life_days: float = 7.0, stitched_dir: str | None = None
+) -> DataFrame:
     """Monthly sales shared among the visits before each order, where a week's age halves a visit's part."""
     tables = Tables(spark, data_dir)
-    return attribution.shared_attribution(load_sales(tables), tables["fact_events"], half_life_days)
+    return attribution.shared_attribution(load_sales(tables), _events(tables, stitched_dir), half_life_days)
 
 
 def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +98,15 @@ def channel_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.channel_switching(load_sales(Tables(spark, data_dir)))
 
 
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def markov_attribution(spark: SparkSession, data_dir: str, stitched_dir: str | None = None) -> DataFrame:
     """How much conversion would fall without each channel."""
-    return markov.markov_attribution(Tables(spark, data_dir)["fact_events"])
+    return markov.markov_attribution(_events(Tables(spark, data_dir), stitched_dir))
+
+
+def _events(tables: Tables, stitched_dir: str | None) -> DataFrame:
+    if stitched_dir:
+        return Warehouse(tables.spark, stitched_dir).output("stitched_events").read()
+    return tables["fact_events"]
 
 
 def _new_customers(tables: Tables) -> DataFrame:

@@ -1,22 +1,25 @@
 """Attribution by removal effect in a first-order Markov chain over customers' journeys.
 
-Spark reduces the event log to counts of moves between channels. That table has one row per pair of
-channels whatever the number of events, and the chain is solved on it exactly.
+Spark reduces the event log to counts of moves between channels, a sparse table whatever the number of events.
+The channels to remove are then dealt into blocks, and each block's task walks the chain for its own channels.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import nulls_last
 from tillwise.functions.rules import PURCHASE, SESSION_START, is_stage
 from tillwise.operators.sequences import distinct_with_next
-from tillwise.session import small_frame
-
-# The chain is solved in memory, so an event log with more channel ids than this is refused.
-MAX_CHANNELS = 2_000
+from tillwise.shipping import ship_package
+from tillwise.sources.scratch import materialize
 
-_RESULT = "channel_id BIGINT, touches BIGINT, removal_effect DOUBLE, credited_conversions DOUBLE"
+_CHANNELS_PER_BLOCK = 200
+# A walk ends when all but this share of the journeys have ended.
+_TOLERANCE = 1e-14
 
 
 def markov_attribution(events: DataFrame) -> DataFrame:
@@ -24,12 +27,25 @@ def markov_attribution(events: DataFrame) -> DataFrame:
 
     ``credited_conversions`` splits the won journeys in proportion. Both are null if none is won.
     """
-    most_moves = MAX_CHANNELS * (MAX_CHANNELS + 2)
-    moves = journey_moves(events).take(most_moves + 1)
-    channels = sorted({move.channel_id for move in moves})
-    if len(moves) > most_moves or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"The events name more than {MAX_CHANNELS} channels; group them before attributing")
-    return small_frame(events.sparkSession, _credit(moves, channels), _RESULT)
+    ship_package(events.sparkSession)
+    moves = materialize(journey_moves(events))
+    channels, won = moves.agg(F.count_distinct("channel_id"), F.sum(F.when(F.col("won"), F.col("moves")))).first()
+    blocks = max(math.ceil(channels / _CHANNELS_PER_BLOCK), 1)
+
+    def remove_channels(chain: pd.DataFrame) -> pd.DataFrame:
+        return _removal_effects(chain, slice(chain["block"].iloc[0], None, blocks))
+
+    # Nulls would turn the ids into floating-point numbers on their way to pandas.
+    filled = {"ends": F.col("next_channel").isNull(), "next_channel": F.coalesce("next_channel", "channel_id")}
+    effects = materialize(
+        moves.withColumns(filled)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .repartition(blocks, "block")
+        .groupBy("block")
+        .applyInPandas(remove_channels, "channel_id BIGINT, touches BIGINT, removal_effect DOUBLE")
+    )
+    share = F.try_divide("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
+    return effects.withColumn("credited_conversions", F.lit(won) * share)
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
@@ -54,26 +70,31 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _credit(moves: list[Row], channels: list[int]) -> list[tuple]:
-    index = {channel: i for i, channel in enumerate(channels)}
-    size = len(channels)
-    between, (won, touches) = np.zeros((size, size), dtype=np.int64), np.zeros((2, size), dtype=np.int64)
-    for move in moves:
-        touches[index[move.channel_id]] += move.moves
-        if move.won:
-            won[index[move.channel_id]] = move.moves
-        elif move.next_channel is not None:
-            between[index[move.channel_id], index[move.next_channel]] = move.moves
-    if not won.any():
-        return [(channel, count, None, None) for channel, count in zip(channels, touches.tolist())]
-
-    # visits[i, j] is the expected number of visits to j from i. Removing a channel loses the journeys
-    # that ever enter it and would have been won from there, so one inverse serves all channels.
-    visits = np.linalg.inv(np.eye(size) - between / touches[:, None])
-    opened = touches - between.sum(axis=0)
-    start = opened / opened.sum()
-    wins_from = visits @ (won / touches)
-    ever_enters = start @ visits / np.diag(visits)
-    effects = np.clip(ever_enters * wins_from / (start @ wins_from), 0, 1)
-    credited = won.sum() * effects / effects.sum()
-    return list(zip(channels, touches.tolist(), effects.tolist(), credited.tolist()))
+def _removal_effects(chain: pd.DataFrame, removed: slice) -> pd.DataFrame:
+    """Removing a channel loses the journeys that ever enter it and would have been won from there."""
+    channels, sources = np.unique(chain["channel_id"], return_inverse=True)
+    targets, moves, size = np.searchsorted(channels, chain["next_channel"]), chain["moves"].to_numpy(), len(channels)
+    touches, goes_on = np.bincount(sources, moves), ~chain["ends"].to_numpy()
+    opened = touches - np.bincount(targets, moves * goes_on, size)
+    # Staying in a channel only delays what comes next, so the walks skip those moves.
+    departures = touches - np.bincount(sources, moves * (goes_on & (sources == targets)))
+    wins_at_once = np.bincount(sources, moves * chain["won"]) / departures
+    sources, targets, chances = (part[sources != targets] for part in (sources, targets, moves / departures[sources]))
+
+    wins_from, unfinished = np.zeros(size), np.ones(size)
+    while unfinished.max() > _TOLERANCE:
+        wins_from = wins_at_once + np.bincount(sources, chances * wins_from[targets], size)
+        unfinished = np.bincount(sources, chances * unfinished[targets], size)
+
+    def journeys_entering(channel: int) -> float:
+        walking, entered = opened.copy(), 0.0
+        while walking.sum() > _TOLERANCE * entered:
+            entered, walking[channel] = entered + walking[channel], 0
+            walking = np.bincount(targets, chances * walking[sources], size)
+        return entered
+
+    lost = np.array([journeys_entering(channel) for channel in range(size)[removed]]) * wins_from[removed]
+    effects = np.clip(lost / (opened @ wins_from), 0, 1) if wins_at_once.any() else None
+    return pd.DataFrame(
+        {"channel_id": channels[removed], "touches": touches[removed].astype(np.int64), "removal_effect": effects}
+    )

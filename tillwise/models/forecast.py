@@ -1,11 +1,12 @@
-"""Daily revenue forecasts per channel: a smoothed level times the shop's weekly pattern.
+"""Daily revenue forecasts per channel: a smoothed level times the shop's weekly and yearly patterns.
 
-The level is a mean in which a day's weight halves with every half-life of age. A short half-life
-follows campaigns and a long one averages out noise; which is better depends on the shop's size, so it
-is chosen by forecasting earlier periods. All of those fits are one grouped aggregate.
+The level is a mean of the whole series in which a day's weight halves with every half-life of age. A short
+half-life follows campaigns and a long one averages out noise. The half-life, and how far to trust the yearly
+pattern, are chosen by forecasting every earlier period from the days before it. All of those fits are one
+grouped aggregate.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.analytics.revenue.trends import daily_revenue
@@ -13,28 +14,32 @@ from tillwise.functions.exact import quotient
 from tillwise.sources.scratch import materialize
 
 HALF_LIVES = (2, 4, 7, 14, 28, 56)
-_HISTORY_DAYS = 364
-_TRIAL_PERIODS = 12
-_WEEKDAYS = range(7)
+# Powers to which the yearly pattern is raised.
+SEASON_STRENGTHS = (0.25, 0.5, 1.0)
+_SETTINGS = ["half_life", "strength"]
+_WEEKDAYS, _HALF_MONTHS = range(7), range(24)
+_HALF_YEAR_DAYS = 182
+# Each half of a month is judged as if it also had this many average days.
+_PRIOR_DAYS = 4
 
 
 def forecast_channel_revenue(sales: DataFrame, channels: DataFrame, days_ahead: int = 28) -> DataFrame:
     """Forecasts for each known channel that sells: the last ``days_ahead`` as 'test', the next as 'future'.
 
-    'test' forecasts, and the choice of half-life, use no order of the test period.
+    'test' forecasts, and the choice of settings, use no order of the test period.
     """
     daily = daily_revenue(sales, at_least_days=days_ahead + 1)
     daily = materialize(daily.join(channels.select("channel_id"), "channel_id"))
     actual = daily.withColumnsRenamed({"order_date": "forecast_date", "revenue": "actual_revenue"})
     trials = materialize(_trial_forecasts(daily, days_ahead).join(actual, ["channel_id", "forecast_date"], "left"))
-    best_half_life = (
-        trials.where(F.col("periods_back") > 1)
-        .groupBy("half_life")
-        .agg(F.sum(F.abs(F.col("forecast_revenue") - F.col("actual_revenue"))).alias("error"))
-        .agg(F.coalesce(F.min_by("half_life", F.struct("error", "half_life")), F.lit(HALF_LIVES[-1])))
+    miss = F.when(F.col("periods_back") > 1, F.abs(F.col("forecast_revenue") - F.col("actual_revenue")))
+    best = (
+        trials.groupBy(*_SETTINGS)
+        .agg(F.round(F.sum(miss), 2).alias("error"))
+        .agg(F.min_by(F.struct(*_SETTINGS), F.struct("error", -F.col("half_life"), "strength")))
         .scalar()
     )
-    return trials.where((F.col("periods_back") <= 1) & (F.col("half_life") == best_half_life)).select(
+    return trials.where((F.col("periods_back") <= 1) & (F.struct(*_SETTINGS) == best)).select(
         "channel_id",
         "forecast_date",
         F.when(F.col("periods_back") == 0, "future").otherwise("test").alias("split"),
@@ -44,35 +49,62 @@ def forecast_channel_revenue(sales: DataFrame, channels: DataFrame, days_ahead:
 
 
 def _trial_forecasts(daily: DataFrame, days_ahead: int) -> DataFrame:
-    """Forecasts under every half-life, from the last day and from whole periods before it."""
-    origin = F.date_sub(daily.agg(F.max("order_date")).scalar(), F.col("periods_back") * days_ahead)
+    """Forecasts under all settings, from the last day and from every whole period before it."""
+    periods = F.floor(F.datediff("last_day", "order_date") / days_ahead).cast("int")
     history = (
-        daily.withColumn("periods_back", F.explode(F.lit(list(range(_TRIAL_PERIODS + 2)))))
-        .withColumns({"origin": origin, "revenue": F.greatest(F.col("revenue").cast("double"), F.lit(0.0))})
-        .withColumn("age", F.datediff("origin", "order_date"))
-        .where(F.col("age").between(0, _HISTORY_DAYS - 1))
+        daily.withColumn("last_day", daily.agg(F.max("order_date")).scalar())
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), periods)))
+        .withColumn("origin", F.date_sub("last_day", F.col("periods_back") * days_ahead))
+        .withColumn("revenue", F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
     )
-    weight = F.pow(0.5, F.col("age") / F.col("half_life"))
-    expected = F.get("pattern", F.weekday("order_date"))
+    patterns = materialize(_patterns(history))
+    weight = F.pow(0.5, F.datediff("origin", "order_date") / F.col("half_life"))
+    level = F.zeroifnull(quotient(F.sum(weight * F.col("revenue")), F.sum(weight * _expected("order_date"))))
     return (
-        history.join(_weekly_patterns(history), "origin")
+        history.join(patterns, "origin")
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES))))
-        .groupBy("periods_back", "origin", "pattern", "half_life", "channel_id")
-        .agg(F.zeroifnull(quotient(F.sum(weight * F.col("revenue")), F.sum(weight * expected))).alias("level"))
+        .withColumn("strength", F.explode(F.lit(list(SEASON_STRENGTHS))))
+        .groupBy("periods_back", "origin", "channel_id", *_SETTINGS)
+        .agg(level.alias("level"))
+        .join(patterns, "origin")
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
         .withColumn("forecast_date", F.date_add("origin", "step"))
-        .withColumn("forecast_revenue", F.col("level") * F.get("pattern", F.weekday("forecast_date")))
-        .select("periods_back", "half_life", "channel_id", "forecast_date", "forecast_revenue")
+        .withColumn("forecast_revenue", F.col("level") * _expected("forecast_date"))
+        .select("periods_back", *_SETTINGS, "channel_id", "forecast_date", "forecast_revenue")
     )
 
 
-def _weekly_patterns(history: DataFrame) -> DataFrame:
-    """Per origin, all channels' mean revenue on each weekday, with one average day mixed in for short histories."""
-    revenues = [F.when(F.weekday("order_date") == weekday, F.col("revenue")) for weekday in _WEEKDAYS]
-    means = [(F.zeroifnull(F.sum(revenue)) + F.avg("revenue")) / (F.count(revenue) + 1) for revenue in revenues]
+def _patterns(history: DataFrame) -> DataFrame:
+    """Per origin, the whole shop's ``weekly`` mean revenue by weekday, and its ``yearly`` factor by half month.
+
+    The factor compares a day with the year around it, so that growth is not taken for a season.
+    """
+    revenue, average = F.col("revenue"), F.avg("revenue")
+    year_around = Window.partitionBy("origin").orderBy("order_date").rowsBetween(-_HALF_YEAR_DAYS, _HALF_YEAR_DAYS)
+
+    def weekday_mean(weekday: int) -> Column:
+        on_weekday = F.when(F.weekday("order_date") == weekday, revenue)
+        return (F.zeroifnull(F.sum(on_weekday)) + average) / (F.count(on_weekday) + 1)
+
+    def season(half_month: int) -> Column:
+        sums = (F.sum(F.when(_half_month("order_date") == half_month, F.col(name))) for name in ("revenue", "trend"))
+        return F.coalesce(quotient(*(F.zeroifnull(summed) + _PRIOR_DAYS * average for summed in sums)), F.lit(1.0))
+
     return (
         history.groupBy("origin", "order_date")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum(revenue).alias("revenue"))
+        .withColumn("trend", average.over(year_around))
         .groupBy("origin")
-        .agg(F.array(*means).alias("pattern"))
+        .agg(
+            F.array(*map(weekday_mean, _WEEKDAYS)).alias("weekly"),
+            F.array(*map(season, _HALF_MONTHS)).alias("yearly"),
+        )
     )
+
+
+def _expected(day: str) -> Column:
+    return F.get("weekly", F.weekday(day)) * F.pow(F.get("yearly", _half_month(day)), F.col("strength"))
+
+
+def _half_month(day: str) -> Column:
+    return 2 * (F.month(day) - 1) + (F.dayofmonth(day) > 15).cast("int")

@@ -1,21 +1,24 @@
-"""Ridge-penalized generalized linear models, fitted with Spark ML and kept as a small table of weights.
+"""Ridge-penalized linear models, fitted with Spark ML and kept as a table of weights.
 
-Training rows are first folded into one weighted row per combination of features, so the solver's
-passes do not grow with the data. Scoring is a plain column expression. Text columns are categories,
-in which null is a value and a value that training never saw adds nothing.
+Every category value gets a weight, and numbers enter as they are. The solver is L-BFGS on sparse vectors, so its
+memory is linear in the number of weights. Scoring is a plain column expression. Text columns are categories, in
+which null is a value and a value that training never saw adds nothing.
 """
 
 import json
 import math
+import zlib
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A model: the weight of the intercept, of each numeric feature, and of each category value as "feature=value".
 Weights = dict[str, float]
@@ -23,35 +26,43 @@ Weights = dict[str, float]
 TRAIN, TEST, OPEN = "train", "test", "open"
 INTERCEPT = "(intercept)"
 
-# The solver holds a square matrix of the terms, so only the most widespread values get a weight of their own.
-_MAX_LEVELS = 1024
-# For training, numeric features are rounded to this step. They should be of a size near 1, as logarithms are.
-_NUMBER_STEP = 0.25
+_EVERY_VALUE = 2**31 - 1
 # The precision of a weight's prior. The penalty that it amounts to fades as training rows are added.
 _PRIOR = 20.0
-_TOLERANCE = 1e-3
-# Spark's first guess at a zero amount. The solver overshoots from far below, so amounts are scaled to this mean.
-_LOWEST_GUESS = 0.1
+_SOLVER = {"weightCol": "rows", "standardization": False, "tol": 1e-5}
 
 
-def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Weights:
-    """Logistic regression on a 0/1 ``label``. Without examples of both classes, a smoothed base rate."""
-    cells = _fold(training, features, label)
-    count, total, _ = _moments(cells)
-    if total in (0, count):
-        return {INTERCEPT: math.log((total + 1) / (count - total + 1))}
-    return _fit(cells, features, "binomial", information=total * (1 - total / count))
+class AmountModel(NamedTuple):
+    """The ``chance`` of any amount at all, and the logarithm of its expected ``size`` if there is one."""
+
+    chance: Weights
+    size: Weights
 
 
-def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> Weights:
-    """Quasi-Poisson regression on a non-negative ``label``: each feature scales the expected amount."""
-    cells = _fold(training, features, label)
-    count, total, squares = _moments(cells)
-    if total == 0:
-        return {INTERCEPT: -math.inf}
-    unit = total / count / _LOWEST_GUESS
-    weights = _fit(cells.withColumn("label", F.col("label") / unit), features, "poisson", total**2 / squares)
-    return {**weights, INTERCEPT: weights[INTERCEPT] + math.log(unit)}
+def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Weights:
+    """Logistic regression on a 0/1 ``label``. Without examples of both classes, a smoothed base rate."""
+    count, ones = training.agg(F.count("*"), F.zeroifnull(F.sum(label))).first()
+    if ones in (0, count):
+        return {INTERCEPT: math.log((ones + 1) / (count - ones + 1))}
+    return _fit(training, features, F.col(label), LogisticRegression(regParam=_PRIOR / count, **_SOLVER))
+
+
+def fit_amount(training: DataFrame, features: Sequence[str], label: str) -> AmountModel:
+    """A model of a non-negative ``label``, whose predictions for the training rows add up to their amounts.
+
+    Sizes are fitted as logarithms, so one account that spends thousands of times the usual does not decide the
+    weights. Its whole amount still counts, in a factor that all predictions share.
+    """
+    is_positive = F.col(label) > 0
+    chance = fit_probability(training.withColumn("any", is_positive.cast("int")), features, "any")
+    positive = training.where(is_positive)
+    count, spread, amount = positive.agg(F.count("*"), F.stddev_pop(F.log(label)), F.sum(label)).first()
+    if not count:
+        return AmountModel(chance, {INTERCEPT: -math.inf})
+    regression = LinearRegression(regParam=_PRIOR / count, solver="l-bfgs", **_SOLVER)
+    size = _fit(positive, features, F.log(label), regression) if spread else {INTERCEPT: 0.0}
+    predicted = training.agg(F.sum(expected_amount(AmountModel(chance, size), training))).first()[0]
+    return AmountModel(chance, {**size, INTERCEPT: size[INTERCEPT] + math.log(amount / predicted)})
 
 
 def probability(weights: Weights, rows: DataFrame) -> Column:
@@ -59,57 +70,47 @@ def probability(weights: Weights, rows: DataFrame) -> Column:
     return 1 / (1 + F.exp(-_weighted_sum(weights, rows)))
 
 
-def expected_amount(weights: Weights, rows: DataFrame) -> Column:
+def expected_amount(model: AmountModel, rows: DataFrame) -> Column:
     """What a model from :func:`fit_amount` predicts for each of ``rows``."""
-    return F.exp(_weighted_sum(weights, rows))
-
+    return probability(model.chance, rows) * F.exp(_weighted_sum(model.size, rows))
 
-def _fold(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    keys = [
-        F.col(name) if kind == "string" else (F.rint(_number(name) / _NUMBER_STEP) * _NUMBER_STEP).alias(name)
-        for name, kind in training.select(*features).dtypes
-    ]
-    value = F.col(label).cast("double")
-    return materialize(
-        training.groupBy(*keys).agg(
-            F.count("*").alias("rows"), F.avg(value).alias("label"), F.sum(value * value).alias("squares")
-        )
-    )
-
-
-def _moments(cells: DataFrame) -> tuple[int, float, float]:
-    """The number of training rows, the sum of their labels and the sum of the labels' squares."""
-    sums = [F.sum("rows"), F.sum(F.col("rows") * F.col("label")), F.sum("squares")]
-    return cells.agg(*map(F.zeroifnull, sums)).first()
 
-
-def _fit(cells: DataFrame, features: Sequence[str], family: str, information: float) -> Weights:
-    """Spark states a penalty relative to the ``information`` that all rows together hold on a weight."""
-    categories = [name for name, kind in cells.select(*features).dtypes if kind == "string"]
+def _fit(training: DataFrame, features: Sequence[str], label: Column, estimator: Estimator) -> Weights:
+    categories = [name for name, kind in training.select(*features).dtypes if kind == "string"]
     numbers = [name for name in features if name not in categories]
+    terms = F.array(*map(_term, categories)).cast("array<string>").alias("terms")
+    # Equal examples are folded into one weighted row, which spares the solver their passes.
+    cells = training.groupBy(terms, *(_number(name).alias(name) for name in numbers), label.alias("label"))
+    examples = materialize(cells.agg(F.count("*").alias("rows")))
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="levels", vocabSize=_MAX_LEVELS),
+        CountVectorizer(inputCol="terms", outputCol="levels", vocabSize=_EVERY_VALUE),
         VectorAssembler(inputCols=[*numbers, "levels"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="rows", regParam=_PRIOR / information, tol=_TOLERANCE),
+        estimator,
     ]
-    examples = cells.withColumn("terms", F.array(*map(_term, categories)).cast("array<string>"))
     levels, _, model = Pipeline(stages=stages).fit(examples).stages
-    terms = [*numbers, *levels.vocabulary]
-    return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist(), strict=True))}
+    release(examples)
+    names = [*numbers, *levels.vocabulary]
+    return {INTERCEPT: model.intercept, **dict(zip(names, model.coefficients.toArray().tolist(), strict=True))}
 
 
 def _weighted_sum(weights: Weights, rows: DataFrame) -> Column:
     result = F.lit(weights[INTERCEPT])
     for name, kind in rows.dtypes:
         own = {term: weight for term, weight in weights.items() if term.partition("=")[0] == name}
-        if own and kind == "string":
-            by_term = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
-            result += F.zeroifnull(F.try_element_at(by_term, _term(name)))
-        elif own:
-            result += own[name] * _number(name)
+        if own:
+            result += _weight_of(_term(name), own) if kind == "string" else own[name] * _number(name)
     return result
 
 
+def _weight_of(term: Column, weights: Weights) -> Column:
+    """Spark searches a map from end to end, so the weights are dealt into many small ones by a checksum."""
+    maps = [{} for _ in weights]
+    for known, weight in weights.items():
+        maps[zlib.crc32(known.encode()) % len(maps)][known] = weight
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, double>>")
+    return F.zeroifnull(F.try_element_at(F.get(table, (F.crc32(term) % len(maps)).cast("int")), term))
+
+
 def _term(category: str) -> Column:
     return F.concat_ws("=", F.lit(category), category)
 

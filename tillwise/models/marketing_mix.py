@@ -3,7 +3,7 @@
 Monthly revenue is a trend, a yearly season and one response per channel. A response rises with the
 channel's pressure, which is its spend with some carried over from earlier months, and flattens out as
 ``pressure / (pressure + half_saturation)``. Each pair of carry-over and saturation is fitted as a group
-of its own, and the one that best predicts held-out months wins.
+of its own, and the one that best predicts each later month from the months before it wins.
 
 The model sees only how spend and revenue moved together, so its split is a starting point for
 experiments, not a measured effect.
@@ -18,6 +18,7 @@ from tillwise.analytics.marketing.spend import CHANNEL_MONTH, monthly_spend
 from tillwise.analytics.revenue.trends import daily_revenue
 from tillwise.functions.dates import month_start, month_text
 from tillwise.functions.exact import or_zero, quotient
+from tillwise.shipping import ship_package
 from tillwise.sources.scratch import materialize
 
 # The share of pressure left after a month, and the half-saturation point in multiples of mean spend.
@@ -25,6 +26,7 @@ CARRY_OVERS = (0.0, 0.2, 0.4, 0.6)
 SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 
 _SHAPE = ["carry_over", "saturation"]
+_PENALTY, _SWEEPS = 0.02, 200
 _QUARTER = 3
 _DAYS_PER_MONTH = 365.25 / 12
 _BUDGET_STEPS = 1000
@@ -114,34 +116,46 @@ def _pressures(channel_months: DataFrame) -> DataFrame:
 
 def _fit_shapes(pressures: DataFrame) -> DataFrame:
     """Per shape: each channel's ``ceiling``, the most that it can add in a month, and the held-out ``error``."""
-    penalty, folds, sweeps = 0.02, 6, 200
-
-    # Nested functions travel to the executors with the task, so the package need not be installed there.
-    def solve(base: np.ndarray, effects: np.ndarray, revenue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ridge regression by coordinate descent. Ceilings cannot be negative; the base is free."""
-        explain = np.linalg.pinv(base)
-        beyond_base = effects - base @ explain @ effects
-        gram, pull = beyond_base.T @ beyond_base + penalty * np.eye(effects.shape[1]), beyond_base.T @ revenue
-        ceilings = np.zeros(effects.shape[1])
-        for channel in np.tile(np.arange(len(ceilings)), sweeps):
-            step = (pull[channel] - gram[channel] @ ceilings) / gram[channel, channel]
-            ceilings[channel] = max(0.0, ceilings[channel] + step)
-        return explain @ (revenue - effects @ ceilings), ceilings
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        table = rows.pivot(index="month", columns="channel_id", values="effect")
-        effects, revenue = table.to_numpy(), rows.groupby("month")["revenue"].first().to_numpy()
-        month = np.arange(len(revenue))
-        base = np.column_stack([np.ones(len(month)), month, np.sin(month * np.pi / 6), np.cos(month * np.pi / 6)])
-        misses = np.zeros(len(month))
-        for held in (month % folds == fold for fold in range(folds)):
-            weights, ceilings = solve(base[~held], effects[~held], revenue[~held])
-            misses[held] = revenue[held] - base[held] @ weights - effects[held] @ ceilings
-        result = {"channel_id": table.columns, "ceiling": solve(base, effects, revenue)[1]}
-        return pd.DataFrame({**rows.iloc[0][_SHAPE], **result, "error": np.sqrt(np.mean(misses**2))})
-
+    ship_package(pressures.sparkSession)
     columns = "carry_over DOUBLE, saturation DOUBLE, channel_id BIGINT, ceiling DOUBLE, error DOUBLE"
-    return pressures.groupBy(*_SHAPE).applyInPandas(fit, columns)
+    return pressures.groupBy(*_SHAPE).applyInPandas(_fit_shape, columns)
+
+
+def _fit_shape(rows: pd.DataFrame) -> pd.DataFrame:
+    table = rows.pivot(index="month", columns="channel_id", values="effect")
+    effects, revenue = table.to_numpy(), rows.groupby("month")["revenue"].first().to_numpy()
+    forecasts = forward_forecasts(effects, revenue)
+    error = np.sqrt(np.mean((revenue[-len(forecasts) :] - forecasts) ** 2))
+    result = {"channel_id": table.columns, "ceiling": _solve(effects, revenue)[1], "error": error}
+    return pd.DataFrame({**rows.iloc[0][_SHAPE], **result})
+
+
+def forward_forecasts(effects: np.ndarray, revenue: np.ndarray) -> np.ndarray:
+    """The revenue of each month in the second half, as predicted by a fit to the months before it."""
+    base, forecasts = _base(len(revenue)), []
+    for month in range(len(revenue) // 2, len(revenue)):
+        weights, ceilings = _solve(effects[:month], revenue[:month])
+        forecasts.append(base[month] @ weights + effects[month] @ ceilings)
+    return np.array(forecasts)
+
+
+def _base(months: int) -> np.ndarray:
+    """The terms of a constant, a trend and a yearly wave."""
+    month = np.arange(months)
+    return np.column_stack([np.ones(months), month, np.sin(month * np.pi / 6), np.cos(month * np.pi / 6)])
+
+
+def _solve(effects: np.ndarray, revenue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge regression by coordinate descent. Ceilings cannot be negative; the weights of the base are free."""
+    base = _base(len(revenue))
+    explain = np.linalg.pinv(base)
+    beyond_base = effects - base @ explain @ effects
+    gram, pull = beyond_base.T @ beyond_base + _PENALTY * np.eye(effects.shape[1]), beyond_base.T @ revenue
+    ceilings = np.zeros(effects.shape[1])
+    for channel in np.tile(np.arange(len(ceilings)), _SWEEPS):
+        step = (pull[channel] - gram[channel] @ ceilings) / gram[channel, channel]
+        ceilings[channel] = max(0.0, ceilings[channel] + step)
+    return explain @ (revenue - effects @ ceilings), ceilings
 
 
 def _split_budget(model: DataFrame, budget: Column) -> DataFrame:

@@ -1,23 +1,20 @@
 """What a customer's first order says about their next 180 days."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import each_order_once, fully_observed, identified
 from tillwise.functions.columns import sort_key
 from tillwise.functions.exact import MONEY_TOTAL, total, total_or_zero
 from tillwise.functions.rules import HORIZON_DAYS, follows_within
-from tillwise.models.linear import OPEN, TEST, TRAIN, Weights, expected_amount, fit_amount, fit_probability, probability
+from tillwise.models import linear
+from tillwise.models.linear import OPEN, TEST, TRAIN, AmountModel, Weights
 from tillwise.operators.joins import lookup
 
 FEATURES = ("channel", "state", "main_category", "is_paid", "log_payment", "log_lines")
 
 # Payments are taken relative to this amount, which centers them well enough for the solver.
 _TYPICAL_PAYMENT = 50
-# Shared accounts spend thousands of times the usual, so targets are clipped at this quantile of the positive ones.
-_TARGET_QUANTILE = 0.99
-# Logarithms are held within this distance of 0, so that a freak first order makes no freak prediction.
-_LOG_LIMIT = 3.0
 
 
 def describe_customers(
@@ -45,34 +42,32 @@ def describe_customers(
             F.col("customer_state").alias("state"),
             "main_category",
             F.coalesce(F.col("payment") > 0, F.lit(False)).alias("is_paid"),
-            _limited_log(F.col("payment").cast("double") / _TYPICAL_PAYMENT).alias("log_payment"),
-            _limited_log(F.col("lines")).alias("log_lines"),
+            F.log(F.col("payment").cast("double") / _TYPICAL_PAYMENT).alias("log_payment"),
+            F.log("lines").alias("log_lines"),
         )
     )
 
 
 def fit_churn(customers: DataFrame) -> Weights:
     """A logistic model of churn, from the 'train' rows of :func:`describe_customers`."""
-    return fit_probability(customers.where(F.col("split") == TRAIN), FEATURES, "is_churned_180d")
+    return linear.fit_probability(customers.where(F.col("split") == TRAIN), FEATURES, "is_churned_180d")
 
 
 def score_churn(model: Weights, customers: DataFrame) -> DataFrame:
     """Each customer's probability of not ordering again within the horizon."""
-    churns = probability(model, customers).alias("churn_probability")
+    churns = linear.probability(model, customers).alias("churn_probability")
     return customers.select("user_key", "split", "is_churned_180d", churns)
 
 
-def fit_later_revenue(customers: DataFrame) -> Weights:
+def fit_later_revenue(customers: DataFrame) -> AmountModel:
     """A model of the spending after the first order, from the 'train' rows of :func:`describe_customers`."""
     spent = F.greatest(F.col("later_revenue_180d").cast("double"), F.lit(0.0))
-    training = customers.where(F.col("split") == TRAIN)
-    ceiling = training.where(spent > 0).agg(F.percentile_approx(spent, _TARGET_QUANTILE)).scalar()
-    return fit_amount(training.withColumn("target", F.least(spent, ceiling)), FEATURES, "target")
+    return linear.fit_amount(customers.where(F.col("split") == TRAIN).withColumn("spent", spent), FEATURES, "spent")
 
 
-def score_later_revenue(model: Weights, customers: DataFrame) -> DataFrame:
+def score_later_revenue(model: AmountModel, customers: DataFrame) -> DataFrame:
     """What each customer is expected to spend within the horizon, on top of the first order."""
-    expected = expected_amount(model, customers).alias("predicted_later_revenue")
+    expected = linear.expected_amount(model, customers).alias("predicted_later_revenue")
     return customers.select("user_key", "split", "later_revenue_180d", expected)
 
 
@@ -113,7 +108,3 @@ def _describe_orders(items: DataFrame, products: DataFrame) -> DataFrame:
             F.max_by("category_name", sort_key("price", "line_no")).alias("main_category"),
         )
     )
-
-
-def _limited_log(value: Column) -> Column:
-    return F.least(F.greatest(F.zeroifnull(F.log(value)), F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))

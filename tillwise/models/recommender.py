@@ -1,9 +1,9 @@
 """Item-to-item recommendations from who bought what.
 
-Two products are related when customers bought one right after the other, in the same order or the
-next. That makes one link per purchase, so a guest account that has bought the whole catalog costs no
-more than its rows. A product's score for a customer is the share of all buyers who have it, plus its
-strongest relation to something that the customer owns.
+Two products are related by every customer who bought both. A customer with n products gives each of their
+pairs the weight 1 / (n - 1), so that a guest account that has bought the whole catalog says little about any
+one pair. A product's score for a customer is the share of all buyers who have it, plus its strongest
+relation to something that the customer owns.
 
 The lists are exact, though nobody is scored against the whole catalog. A score is a maximum over ranked
 lists, so a customer's k best are among the first k entries that they do not own of each list.
@@ -15,41 +15,42 @@ from pyspark.sql import functions as F
 from tillwise.analytics.sales import each_order_once, fully_observed, identified
 from tillwise.functions.exact import quotient
 from tillwise.functions.rules import HORIZON_DAYS
-from tillwise.operators.graph import both_directions
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
-from tillwise.operators.sequences import following, group_sum, in_sequence, row_number
+from tillwise.operators.sequences import group_sum, in_sequence, row_number, running_sum
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize
 
 # A relation is weakened as if this many more customers had bought the first product and not the second.
 PRIOR_BUYERS = 100
+# Weights are whole billionths, so that their sums are exact.
+WEIGHT_UNIT = 10**9
+# Any two products may meet by chance in some huge account, so this much is taken off the weight of every pair.
+CHANCE_WEIGHT = WEIGHT_UNIT // 500
 
 
 def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
-    """When each customer ``first_bought`` each product, in the sales at least ``holdout_days`` before the latest."""
+    """Each customer's distinct products, in the sales at least ``holdout_days`` before the latest."""
     sales = identified(sales)
     orders = each_order_once(sales.where(fully_observed("order_date", sales, holdout_days)), "user_key", "order_date")
-    return (
-        lookup(items.select("order_id", "product_key").dropna(), orders, "order_id", "inner")
-        .groupBy("user_key", "product_key")
-        .agg(F.min("order_date").alias("first_bought"))
-    )
+    lines = lookup(items.select("order_id", "product_key").dropna(), orders, "order_id", "inner")
+    return lines.select("user_key", "product_key").distinct()
 
 
 def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own."""
-    owned = materialize(purchases)
+    owned = materialize(purchases.select("user_key", "product_key"))
+    customers = materialize(owned.groupBy("user_key").agg(F.count("*").alias("products")))
     # Whoever owns n products finds k others within a ``depth`` of n + k entries of any list.
-    customers = materialize(owned.groupBy("user_key").agg((F.count("*") + k).alias("depth")))
+    depths = customers.select("user_key", (F.col("products") + k).alias("depth"))
     best_sellers = materialize(_best_sellers(owned, customers.count()))
-    related = materialize(_related_products(owned, best_sellers))
+    related = materialize(_related_products(materialize(_pair_evidence(owned, customers)), best_sellers))
 
-    places = count_up(customers, "depth", "place").select("user_key", "place")
+    places = count_up(depths, "depth", "place").select("user_key", "place")
     offers = [
         lookup(places, best_sellers.select("place", "product_key", "score"), "place", "inner"),
-        _related_offers(owned, related, customers, k),
+        _related_offers(owned, related, depths, k),
         owned.withColumn("is_owned", F.lit(True)),
     ]
     candidates = (
@@ -69,18 +70,37 @@ def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
     return ranked.withColumn("score", quotient("buyers", F.lit(customer_count)))
 
 
-def _related_products(owned: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """The model: for each product as ``source``, all related ones by ``score``, with ``place`` and ``length``."""
-    # Within a day, each customer's products come in a different arbitrary order, so no pair is favored.
-    order = ["first_bought", F.xxhash64("user_key", "a"), "a"]
-    steps = in_sequence(owned.withColumnRenamed("product_key", "a"), ["user_key"], order, b=following("a"))
-    # One customer is discounted, since any two products may meet once by chance.
-    links = materialize(
-        both_directions(steps.dropna(subset=["b"]))
-        .groupBy(F.col("node").alias("source"), F.col("neighbor").alias("product_key"))
-        .agg((F.count("*") - 1).alias("evidence"))
+def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``source`` and ``product_key`` whose weight over all customers exceeds chance, with the excess.
+
+    The largest accounts, as many as together weigh no more than chance, cannot relate two products on their
+    own. So their pairs are not listed. Their weight is only added to the pairs that others have bought.
+    """
+    pair, weight = ["source", "product_key"], F.expr(f"{WEIGHT_UNIT} div (products - 1)")
+    buyers = customers.where(F.col("products") > 1).select("user_key", weight.alias("weight"))
+    is_large = F.col("weight") <= CHANCE_WEIGHT
+    large = in_sequence(buyers.where(is_large), [], ["weight", "user_key"], together=running_sum("weight"))
+    buyers = union_all([large, buyers.where(~is_large).withColumn("together", F.col("weight"))])
+    weighted = materialize(lookup(owned, buyers, "user_key", "inner"))
+    of_largest = weighted.where(F.col("together") <= CHANCE_WEIGHT)
+    of_others = weighted.where(F.col("together") > CHANCE_WEIGHT)
+
+    def as_sources(purchases: DataFrame) -> DataFrame:
+        return purchases.select("user_key", F.col("product_key").alias("source"))
+
+    pairs = lookup(as_sources(of_others), of_others, "user_key", "inner").where(F.col(pair[0]) != F.col(pair[1]))
+    pairs = materialize(pairs.groupBy(*pair).agg(F.sum("weight").alias("weight")))
+    shared = lookup(pairs.select(*pair), as_sources(of_largest), "source", "inner")
+    return (
+        pairs.union(shared.join(of_largest, ["user_key", "product_key"]).select(*pairs.columns))
+        .groupBy(*pair)
+        .agg(((F.sum("weight") - CHANCE_WEIGHT) / WEIGHT_UNIT).alias("evidence"))
         .where(F.col("evidence") > 0)
     )
+
+
+def _related_products(links: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """The model: for each product as ``source``, all related ones by ``score``, with ``place`` and ``length``."""
     scored = lookup(links, best_sellers.select(F.col("product_key").alias("source"), "buyers"), "source", "inner")
     shares = best_sellers.select("product_key", "score")
     scored = lookup(scored, shares, "product_key", "inner", HotKeys(links, "product_key"))

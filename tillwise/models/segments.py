@@ -1,5 +1,7 @@
 """Customer segments by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from tillwise.analytics.sales import customer_totals
 from tillwise.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SEEDS = range(10)
 _MAX_ITERATIONS = 100
 # Centers have settled when none moves by more than this many standard deviations.
@@ -53,5 +57,7 @@ def _fit_kmeans(points: DataFrame, segments: int) -> KMeansModel:
     for seed in _SEEDS:
         model = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+            if model.summary.numIter >= _MAX_ITERATIONS:
+                log.warning("The segments had not settled after %d iterations", _MAX_ITERATIONS)
             return model
     raise RuntimeError(f"K-means found fewer than {segments} segments from {len(_SEEDS)} starts")
