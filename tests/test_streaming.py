@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import BAD_TIMES
-from tests.support import as_text, frame, tuples
+from tests.support import as_text, calendar_rows, data_files, frame, tuples
 from tillwise.directory import STREAM_JOBS
 from tillwise.functions.rules import STAGES
 from tillwise.sources import stored
@@ -179,6 +179,38 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
     assert joined == ["7 2021-01-31 23:40:00 2021-02-01 00:40:00 3 True"]
 
 
+def test_an_event_finds_a_visit_that_ends_days_later(spark, tmp_path):
+    job, start = STREAM_JOBS["customer_visits"](Warehouse(spark, tmp_path)), datetime(2021, 1, 1)
+    feed(spark, job, 0, [("a", 1, None, None, start + timedelta(minutes=30 * step), 7) for step in range(193)])
+    joined = feed(spark, job, 1, [("b", 1, None, None, "2020-12-31 23:30", 7)])
+    assert joined == ["7 2020-12-31 23:30:00 2021-01-05 00:00:00 194 False"]
+
+
+def rows_of_day(day):
+    number, stages = int(day.replace("-", "")), [("add_to_cart", 3, f"{day} 12:00"), ("purchase", 5, f"{day} 09:00")]
+    return {
+        "fact_events": [("a", 1, *stage, 7) for stage in stages],
+        "fact_orders": [(number, 7, 1, number, "placed", "5.00")],
+        "raw_orders": [(number, 1, 7, "AA", 1, "placed", f"{day} 12:00:00")],
+        "raw_payments": [(number, 1, "card", "5", f"{day} 13:00")],
+    }
+
+
+@pytest.mark.parametrize("name", [name for name in STREAM_JOBS if name not in ("channel_funnel", "monthly_roas")])
+def test_a_batch_does_not_read_the_history_of_other_days(with_its_siblings, spark, tmp_path, name):
+    def check(name):
+        job_type, dates = STREAM_JOBS[name], frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-01-31"))
+        job = job_type(Warehouse(spark, tmp_path / name), *(dates for _ in job_type.static))
+        for batch_id, day in enumerate(["2021-01-15", "2021-01-05", "2021-01-25"]):
+            # What has been stored so far is ruined on purpose, so that reading it would fail.
+            for file in data_files(tmp_path / name):
+                file.write_bytes(b"ruined")
+            job.apply(job.prepare(*(frame(spark, table, rows_of_day(day)[table]) for table in job.streamed)), batch_id)
+        assert data_files(tmp_path / name)
+
+    with_its_siblings(check)
+
+
 def test_a_late_payment_replaces_the_unpaid_row(spark, tmp_path):
     job = STREAM_JOBS["order_payments"](Warehouse(spark, tmp_path))
     order = (1, 1, 7, "AA", 1, "placed", "2021-01-31 12:00:00")

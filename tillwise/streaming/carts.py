@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import minutes, month_text, slot_day, time_slot
+from tillwise.functions.dates import minutes, slot_day, time_slot
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, is_stage
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.skew import HotKeys
@@ -11,8 +11,8 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.keyed_table import WITHDRAWN
 
-_SLOT = ["session_id", "slot", "month"]
-_SLOT_COLUMNS = "session_id STRING, slot BIGINT, month STRING"
+_SLOT = ["session_id", "slot", "day"]
+_SLOT_COLUMNS = "session_id STRING, slot BIGINT, day DATE"
 
 
 class AbandonedCarts(StreamJob):
@@ -29,12 +29,12 @@ class AbandonedCarts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.cleared = self.table("cleared", f"{_SLOT_COLUMNS}, until TIMESTAMP_NTZ, since TIMESTAMP_NTZ", "month")
+        self.cleared = self.table("cleared", f"{_SLOT_COLUMNS}, until TIMESTAMP_NTZ, since TIMESTAMP_NTZ", "day")
         self.carts = self.keyed_table(
             "carts",
             f"{_SLOT_COLUMNS}, cart_at TIMESTAMP_NTZ, channel_id BIGINT, user_key BIGINT",
             [*_SLOT, "cart_at"],
-            "month",
+            "day",
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ class AbandonedCarts(StreamJob):
         self.cleared.append(newly_cleared, str(batch_id), condense=_widest)
 
         added = batch.where(is_stage(ADD_TO_CART)).withColumnRenamed("stage_timestamp", "cart_at")
-        added = added.withColumn("month", self._month()).select(*self.carts.columns)
+        added = added.withColumn("day", self._day()).select(*self.carts.columns)
         slots = added.select(*_SLOT).union(newly_cleared.select(*_SLOT))
-        months = self.cleared.partitions_of(slots)
-        cleared = _widest(lookup(self.cleared.read(months), slots.distinct(), _SLOT, "left_semi"))
+        days = self.cleared.partitions_of(slots)
+        cleared = _widest(lookup(self.cleared.read(days), slots.distinct(), _SLOT, "left_semi"))
         carts = (
-            union_all([added, self.carts.read(months, slots).withColumn("listed", F.lit(True))])
+            union_all([added, self.carts.read(days, slots).withColumn("listed", F.lit(True))])
             .groupBy(*self.carts.keys)
             .agg(*(F.min(name).alias(name) for name in ("channel_id", "user_key", "listed")))
         )
@@ -74,10 +74,10 @@ class AbandonedCarts(StreamJob):
             (F.col("slot") - 1).alias("slot"), never.alias("until"), (time - minutes(self.wait_minutes)).alias("since")
         )
         slots = purchases.select("session_id", F.inline(F.array(own_slot, slot_before)))
-        return _widest(slots.withColumn("month", self._month()))
+        return _widest(slots.withColumn("day", self._day()))
 
-    def _month(self) -> Column:
-        return month_text(slot_day("slot", self.wait_minutes))
+    def _day(self) -> Column:
+        return slot_day("slot", self.wait_minutes)
 
 
 def _widest(cleared: DataFrame) -> DataFrame:

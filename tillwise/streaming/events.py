@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import same_values
 from tillwise.functions.dates import day_of
 from tillwise.functions.exact import percent
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, SESSION_START, STAGES, is_stage
-from tillwise.operators.joins import prefilter
 from tillwise.sources.records import first_missing, split_by_reason
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.base import StreamJob, flag_first_sightings
+from tillwise.streaming.base import StreamJob, first_sightings, flag_first_sightings
 
 
 class LandEvents(StreamJob):
     """Lands each distinct event once, in a table divided by day. Those without a session or time are set aside.
 
-    Copies of an event share its day, so a batch is checked against the days it touches and no more.
+    Spark's state store knows which events have been seen, so a batch only appends and reads nothing back.
     """
 
     name = "land_events"
@@ -29,16 +27,13 @@ class LandEvents(StreamJob):
         self.landed = self.table("events", f"{columns}, event_date DATE", "event_date")
         self.quarantine = self.table("quarantine", f"{columns}, reason STRING")
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return first_sightings(events)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        needed = ("session_id", "stage_timestamp")
-        good, rejected = split_by_reason(batch, first_missing(*needed))
+        good, rejected = split_by_reason(batch, first_missing("session_id", "stage_timestamp"))
         self.quarantine.append(rejected, str(batch_id))
-
-        events = good.withColumn("event_date", day_of("stage_timestamp"))
-        landed = prefilter(self.landed.read(self.landed.partitions_of(events)), events, needed)
-        is_copy = same_values("new", "landed", events.columns)
-        unseen = events.distinct().alias("new").join(landed.alias("landed"), is_copy, "left_anti")
-        self.landed.append(unseen, str(batch_id))
+        self.landed.append(good.withColumn("event_date", day_of("stage_timestamp")), str(batch_id))
 
     def result(self) -> DataFrame:
         return self.landed.read()

@@ -18,7 +18,7 @@ class KeyedTable:
 
     Parquet cannot change a row in place, and a batch's keys are scattered over all files. So changed
     rows are appended, a read takes each key's newest, and older ones are dropped whenever the stored
-    table condenses a partition. A partition column must be one of the ``keys``.
+    table gathers its small pieces. A partition column must be one of the ``keys``.
     """
 
     def __init__(self, stored: StoredTable, columns: str, keys: Sequence[str]):
@@ -42,9 +42,9 @@ class KeyedTable:
         changes = self.stored.read(partitions)
         if matching is not None:
             changes = lookup(changes, matching.distinct(), matching.columns, "left_semi")
-        return self._newest(changes).select(*self.columns)
+        return self._newest(changes).where(~F.col(WITHDRAWN)).select(*self.columns)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         stored_columns = [*self.columns, WITHDRAWN, _VERSION]
         newest = [F.max_by(name, _VERSION).alias(name) for name in stored_columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*newest).where(~F.col(WITHDRAWN)).select(*stored_columns)
+        return changes.groupBy(*self.keys).agg(*newest).select(*stored_columns)

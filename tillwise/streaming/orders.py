@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.analytics.marketing.spend import monthly_spend
-from tillwise.analytics.sales import calendar, first_orders, identified
+from tillwise.analytics.sales import calendar, identified
 from tillwise.functions.exact import ratio, total
 from tillwise.functions.rules import follows_within, is_valid_order
-from tillwise.operators.joins import union_all
 from tillwise.sources.records import check_records
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
@@ -82,7 +81,8 @@ class MonthlyRoas(StreamJob):
 class RepeatCustomers(StreamJob):
     """Keeps each customer's first, second and latest order and 180-day repeat flag.
 
-    An order that arrives late can become the first or the second.
+    An order that arrives late can become the first or the second. A customer's few values are kept in Spark's
+    state store, so a batch appends the rows of its own customers and reads none. The calendar bounds their days.
     """
 
     name = "repeat_customers"
@@ -92,41 +92,36 @@ class RepeatCustomers(StreamJob):
     def __init__(self, warehouse: Warehouse, dates: DataFrame):
         super().__init__(warehouse)
         self.dates = dates
-        self.new_orders = self.table(
-            "new_orders", "user_key BIGINT, order_id BIGINT, channel_id BIGINT, order_date DATE"
-        )
         self.customers = self.keyed_table(
             "customers",
             """user_key BIGINT, channel_id BIGINT, first_order_date DATE, second_order_date DATE,
-            last_order_date DATE, orders BIGINT, is_repeat_180d INT, order_id BIGINT""",
+            last_order_date DATE, orders BIGINT, is_repeat_180d INT""",
             ["user_key"],
         )
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        sales = identified(_sales(orders, self.dates))
-        return first_sightings(sales.select("user_key", "order_id", "channel_id", "order_date"))
+        sales = identified(_sales(orders, self.dates)).select("user_key", "order_id", "channel_id", "order_date")
+        customers = sales.dropDuplicates(["order_id"]).groupBy("user_key").agg(
+            F.min(F.struct("order_date", "order_id", "channel_id")).alias("first"),
+            F.min(F.struct("order_date", F.bitwise_not("order_id").alias("flipped_id"))).alias("last_of_first_day"),
+            F.sort_array(F.collect_set("order_date")).alias("days"),
+            F.count("*").alias("orders"),
+        )
+        began_with_one = F.col("first.order_id") == F.bitwise_not("last_of_first_day.flipped_id")
+        return customers.select(
+            "user_key",
+            "first.channel_id",
+            F.col("first.order_date").alias("first_order_date"),
+            F.get("days", began_with_one.cast("int")).alias("second_order_date"),
+            F.array_max("days").alias("last_order_date"),
+            "orders",
+        ).withColumn("is_repeat_180d", follows_within("first_order_date", "second_order_date").cast("int"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch that one plan uses twice misses Spark's cache and would commit its state again.
-        batch = self.new_orders.replace(batch, str(batch_id)).read()
-
-        # Of a customer's earlier orders only the first two can still matter. The second needs only its
-        # date, so it borrows the first's id and channel.
-        known = self.customers.read(matching=batch.select("user_key"))
-        first_two = F.explode(F.array_compact(F.array("first_order_date", "second_order_date")))
-        contenders = batch.unionByName(known.withColumn("order_date", first_two).select(*batch.columns))
-        arrivals = batch.select("user_key", F.col("order_date").alias("last_order_date"), F.lit(1).alias("orders"))
-        totals = (
-            union_all([arrivals, known.select(*arrivals.columns)])
-            .groupBy("user_key")
-            .agg(F.max("last_order_date").alias("last_order_date"), F.sum("orders").alias("orders"))
-        )
-        repeats = follows_within("first_order_date", "second_order_date").cast("int")
-        customers = first_orders(contenders).join(totals, "user_key").withColumn("is_repeat_180d", repeats)
-        self.customers.merge(customers, batch_id)
+        self.customers.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.customers.read().drop("order_id")
+        return self.customers.read()
 
 
 def _sales(orders: DataFrame, dates: DataFrame) -> DataFrame:

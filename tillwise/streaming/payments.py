@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MINUTES_PER_DAY, day_of, minutes, month_text
+from tillwise.functions.dates import MINUTES_PER_DAY, day_of, minutes
 from tillwise.operators.joins import lookup, union_all
 from tillwise.sources.records import check_records
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.keyed_table import WITHDRAWN
 
-_ORDER_DAY = ["order_id", "day", "month"]
-_ORDER_DAY_COLUMNS = "order_id BIGINT, day DATE, month STRING"
-_PLACEMENT = ["order_id", "purchased_at", "month"]
+_ORDER_DAY = ["order_id", "day"]
+_ORDER_DAY_COLUMNS = "order_id BIGINT, day DATE"
+_PLACEMENT = ["order_id", "purchased_at", "day"]
 
 
 class OrderPayments(StreamJob):
     """Pairs each placed order with the payments made within 24 hours, or with nulls while there are none.
 
     An outer join of two streams needs a watermark and would drop late rows. Here both sides are
-    stored by the order's day, each batch is joined to the other side's months that it touches, and
+    stored by the order's day, each batch is joined to the other side's days that it touches, and
     an order's unpaid row is withdrawn when a payment turns up.
     """
 
@@ -29,13 +29,13 @@ class OrderPayments(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         payment = "payment_seq INT, paid_at TIMESTAMP_NTZ"
-        self.placements = self.table("placements", f"{_ORDER_DAY_COLUMNS}, purchased_at TIMESTAMP_NTZ", "month")
-        self.payments = self.table("payments", f"{_ORDER_DAY_COLUMNS}, {payment}", "month")
+        self.placements = self.table("placements", f"{_ORDER_DAY_COLUMNS}, purchased_at TIMESTAMP_NTZ", "day")
+        self.payments = self.table("payments", f"{_ORDER_DAY_COLUMNS}, {payment}", "day")
         self.matches = self.keyed_table(
             "matches",
-            f"order_id BIGINT, purchased_at TIMESTAMP_NTZ, {payment}, month STRING",
+            f"order_id BIGINT, purchased_at TIMESTAMP_NTZ, {payment}, day DATE",
             [*_PLACEMENT, "payment_seq"],
-            "month",
+            "day",
         )
 
     def prepare(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -44,14 +44,14 @@ class OrderPayments(StreamJob):
         # A payment can belong to an order of its own day or of the day before, so it is filed under both.
         days = F.explode(F.array(day_of("paid_at"), F.date_sub(day_of("paid_at"), 1))).alias("day")
         paid = payments.dropna(subset=["paid_at"]).select("order_id", days, "payment_seq", "paid_at")
-        return union_all([placed, paid]).withColumn("month", month_text("day"))
+        return union_all([placed, paid])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         placed = batch.select(*_ORDER_DAY, "purchased_at").dropna(subset=["purchased_at"]).distinct()
         paid = batch.select(*_ORDER_DAY, "payment_seq", "paid_at").dropna(subset=["paid_at"]).distinct()
-        months = self.placements.partitions_of(batch)
-        all_placed = self.placements.append(placed, str(batch_id), condense=_distinct).read(months)
-        all_paid = self.payments.append(paid, str(batch_id), condense=_distinct).read(months)
+        days = self.placements.partitions_of(batch)
+        all_placed = self.placements.append(placed, str(batch_id), condense=_distinct).read(days)
+        all_paid = self.payments.append(paid, str(batch_id), condense=_distinct).read(days)
 
         found = _match(all_paid, placed).unionByName(_match(paid, all_placed))
         # Every placement enters as unpaid, and every match also withdraws that row.
@@ -65,7 +65,7 @@ class OrderPayments(StreamJob):
         self.matches.merge(changes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("month")
+        return self.matches.read().drop("day")
 
 
 def _match(payments: DataFrame, placements: DataFrame) -> DataFrame:

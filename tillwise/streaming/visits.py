@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import minutes, month_text, time_slot
+from tillwise.functions.dates import day_of, minutes, time_slot
 from tillwise.functions.rules import PURCHASE
 from tillwise.operators.joins import union_all
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
 from tillwise.streaming.keyed_table import WITHDRAWN
 
+_LONG_VISIT_MINUTES = 6 * 60
+
 
 class CustomerVisits(StreamJob):
     """Groups each customer's events into visits that end after 30 quiet minutes, across session ids.
@@ -28,9 +30,9 @@ class CustomerVisits(StreamJob):
         self.visits = self.keyed_table(
             "visits",
             """user_key BIGINT, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, event_count BIGINT,
-            purchased BOOLEAN, end_month STRING""",
-            ["user_key", "visit_start", "end_month"],
-            "end_month",
+            purchased BOOLEAN, end_day DATE""",
+            ["user_key", "visit_start", "end_day"],
+            "end_day",
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -45,32 +47,41 @@ class CustomerVisits(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         nearby = self._stored_nearby(batch)
-        pieces = _fold(batch, time_slot("visit_start", self.quiet_minutes)).unionByName(nearby.drop("end_month"))
+        pieces = _fold(batch, time_slot("visit_start", self.quiet_minutes)).unionByName(nearby.drop("end_day"))
 
         in_time = Window.partitionBy("user_key").orderBy("visit_start", "visit_end")
         busy_until = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         numbered = pieces.withColumn("begins", F.col("visit_start") > busy_until + minutes(self.quiet_minutes))
         numbered = numbered.withColumn("visit", F.count_if("begins").over(in_time))
-        visits = _fold(numbered, F.col("visit")).withColumn("end_month", month_text("visit_end"))
+        visits = _fold(numbered, F.col("visit")).withColumn("end_day", _end_day())
         self.visits.merge(union_all([visits, nearby.withColumn(WITHDRAWN, F.lit(True))]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.visits.read().drop("end_month")
+        return self.visits.read().drop("end_day")
 
     def _stored_nearby(self, batch: DataFrame) -> DataFrame:
         """The stored visits that come within the quiet time of the span of their customer's new events."""
         quiet = minutes(self.quiet_minutes)
         since, until = F.min("visit_start") - quiet, F.max("visit_end") + quiet
-        first_month = batch.agg(month_text(since)).first()[0]
-        months = [month for month in self.visits.stored.partitions() if first_month and month >= first_month]
+        ends = F.array(F.col("visit_start") - quiet, F.col("visit_end") + quiet + minutes(_LONG_VISIT_MINUTES))
+        days = self.visits.stored.partitions_of(batch.select(F.explode(ends.cast("array<date>")).alias("end_day")))
         return (
-            self.visits.read(months, batch.select("user_key"))
+            self.visits.read([*days, None], batch.select("user_key"))
             .join(batch.groupBy("user_key").agg(since.alias("since"), until.alias("until")), "user_key")
             .where((F.col("visit_end") >= F.col("since")) & (F.col("visit_start") <= F.col("until")))
             .drop("since", "until")
         )
 
 
+def _end_day() -> Column:
+    """Where a visit is filed: under its last day, so that an event need only look at its own day and a neighbor.
+
+    The few long visits, which any event might fall into, are filed under null.
+    """
+    is_short = F.col("visit_end") - F.col("visit_start") <= minutes(_LONG_VISIT_MINUTES)
+    return F.when(is_short, day_of("visit_end"))
+
+
 def _fold(pieces: DataFrame, visit: Column) -> DataFrame:
     return (
         pieces.groupBy("user_key", visit.alias("visit"))
