@@ -1,11 +1,13 @@
 """What the standard reports read and shuffle."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tillwise.directory import BATCH_JOBS
 from tillwise.session import temporary_settings
+from tillwise.sources.schemas import FACT_TABLES, STAR_TABLES
 
 
 @pytest.fixture
@@ -34,3 +36,8 @@ def test_retention_cuts_each_customer_to_two_orders_before_its_only_shuffle_by_c
     plan = plan_of("cohort_churn")
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
     assert plan.count("Exchange hashpartitioning(user_key") == 1
+
+
+def test_validation_reads_each_fact_twice_and_each_dimension_once(plan_of):
+    scans = Counter(re.findall(r"Location: \S+ paths\)\[\S+/(\w+)\.parquet\]", plan_of("validate_star_schema")))
+    assert scans == {name: 2 if name in FACT_TABLES else 1 for name in STAR_TABLES}

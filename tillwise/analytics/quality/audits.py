@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.analytics.sales import each_order_once, with_dates
+from tillwise.analytics.sales import calendar, each_order_once, with_dates
 from tillwise.functions.columns import any_of
 from tillwise.functions.dates import day_of
 from tillwise.functions.exact import MONEY_TOTAL, total
-from tillwise.functions.rules import STAGES, is_converted, is_stage, is_valid_order
+from tillwise.functions.rules import PURCHASE, STAGES, is_converted, is_stage, is_valid_order
+from tillwise.operators.joins import lookup, union_all
+from tillwise.sources.scratch import materialize
 
 
 def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -88,3 +90,39 @@ def audit_sessions(events: DataFrame) -> DataFrame:
         .fillna(False, list(flags))
         .where(any_of(F.col(name) for name in flags))
     )
+
+
+def match_orders_to_sessions(orders: DataFrame, dates: DataFrame, events: DataFrame) -> DataFrame:
+    """Each distinct order of any status, and each distinct logged purchase that is not matched, with a ``status``.
+
+    An order and a purchase fit if they have the same customer, channel and day, none of them null. They are
+    'matched' if they fit only each other, and 'ambiguous' if more fit. Both sides are counted, never paired,
+    so a guest account's thousands of orders a day cost no more than their rows.
+    """
+    keys = ["user_key", "channel_id", "sale_date"]
+    dated = lookup(orders, calendar(dates), "date_key").withColumnRenamed("order_date", "sale_date")
+    purchases = events.where(is_stage(PURCHASE)).withColumn("sale_date", day_of("stage_timestamp"))
+    purchases = purchases.select("session_id", *keys).dropna(subset=["session_id"]).distinct()
+    both = materialize(union_all([each_order_once(dated, *keys), purchases]))
+    fitting = (
+        both.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.count("session_id").alias("purchases"),
+            F.max("session_id").alias("partner"),
+        )
+        .where(F.least("orders", "purchases") > 0)
+    )
+    is_order, is_matched = F.col("order_id").isNotNull(), F.greatest("orders", "purchases").eqNullSafe(1)
+    unmatched = F.when(F.col("partner").isNotNull(), "ambiguous").when(is_order, "no_session").otherwise("no_order")
+    return (
+        lookup(both, fitting, keys)
+        .where(is_order | ~is_matched)
+        .select(
+            "order_id",
+            F.when(is_matched, F.col("partner")).otherwise(F.col("session_id")).alias("session_id"),
+            *keys,
+            F.when(is_matched, "matched").otherwise(unmatched).alias("status"),
+        )
+    )

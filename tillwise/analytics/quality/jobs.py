@@ -26,3 +26,9 @@ def audit_first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that break what the funnel reports assume, for repairing the tracking."""
     return audits.audit_sessions(Tables(spark, data_dir)["fact_events"])
+
+
+def match_orders_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session in which each order was bought, and the orders and logged purchases that lack a counterpart."""
+    tables = Tables(spark, data_dir)
+    return audits.match_orders_to_sessions(tables["fact_orders"], tables["dim_date"], tables["fact_events"])

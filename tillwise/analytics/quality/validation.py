@@ -1,4 +1,7 @@
-"""Counts of the fact rows that break the star schema's rules."""
+"""Counts of the fact rows that break the star schema's rules.
+
+Each fact table is read twice: once for all its keys and amounts, and once for its repeated rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,9 @@ from tillwise.operators.joins import union_all
 from tillwise.sources.schemas import AMOUNT_COLUMNS, FACT_TABLES, FOREIGN_KEYS, STAR_TABLES
 from tillwise.sources.tables import Tables
 
+# The table that each key column refers to.
+_TARGETS = {key: target for keys in FOREIGN_KEYS.values() for key, target in keys.items()}
+
 
 def validate_star_schema(tables: Tables) -> DataFrame:
     """``violations`` per table, column and rule, also where there are none.
@@ -14,51 +20,59 @@ def validate_star_schema(tables: Tables) -> DataFrame:
     Raises :class:`~tillwise.sources.schemas.SchemaError` first if a table or column is missing or mistyped.
     """
     tables.require(STAR_TABLES, strict=True)
-    findings = []
-    for name in FACT_TABLES:
-        checks = [check_key(tables[name], key, tables[target]) for key, target in FOREIGN_KEYS[name].items()]
-        if name in AMOUNT_COLUMNS:
-            checks.append(check_amount(tables[name], AMOUNT_COLUMNS[name]))
-        checks.append(check_repeats(tables[name]))
-        findings.append(union_all(checks).select(F.lit(name).alias("table_name"), "*"))
-    return union_all(findings)
+    return union_all([_check_values(tables), *(_check_repeats(tables[name], name) for name in FACT_TABLES)])
 
 
-def check_key(rows: DataFrame, key: str, target: DataFrame) -> DataFrame:
-    """Rows whose ``key`` is null, and rows whose ``key`` is not in ``target``.
+def _check_values(tables: Tables) -> DataFrame:
+    """Null and unknown keys, and null and negative amounts.
 
-    Rows are counted per key before the join, so a hot or null key meets it as a single row.
+    All tables count their rows under each value of each column. A key's uses and its definition so meet in one
+    row, without a join, and a hot key is folded before the shuffle.
     """
-    known = target.select(key).distinct().withColumn("known", F.lit(True))
-    keys = rows.groupBy(key).count().join(known, key, "left")
-    is_unknown = F.col(key).isNotNull() & F.col("known").isNull()
-    return _report(
-        keys,
-        key,
-        F.sum("count"),
-        null_key=F.sum(F.when(F.col(key).isNull(), F.col("count"))),
-        unknown_key=F.sum(F.when(is_unknown, F.col("count"))),
+    counts = (
+        union_all(_cells(tables[name], name) for name in STAR_TABLES)
+        .groupBy("column", "value")
+        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in STAR_TABLES))
     )
+    value, findings = F.col("value"), []
+    for name in FACT_TABLES:
+        rules = {
+            key: {"null_key": value.isNull(), "unknown_key": value.isNotNull() & (F.col(target) == 0)}
+            for key, target in FOREIGN_KEYS[name].items()
+        }
+        if name in AMOUNT_COLUMNS:
+            rules[AMOUNT_COLUMNS[name]] = {"null_amount": value.isNull(), "negative_amount": value < 0}
+        for column, conditions in rules.items():
+            rows = F.when(F.col("column") == column, F.col(name))
+            findings += [_finding(name, column, rule, rows, F.when(fault, rows)) for rule, fault in conditions.items()]
+    return _report(counts, findings)
 
 
-def check_amount(rows: DataFrame, amount: str) -> DataFrame:
-    """Rows whose ``amount`` is null, and rows where it is below zero."""
-    value = F.col(amount)
-    return _report(
-        rows, amount, F.count("*"), null_amount=F.count_if(value.isNull()), negative_amount=F.count_if(value < 0)
-    )
+def _cells(rows: DataFrame, table: str) -> DataFrame:
+    """A row for each key in each of ``rows``, and one for the sign of its amount."""
+    values = {key: F.col(key) for key in rows.columns if key in FOREIGN_KEYS.get(table, {})}
+    values |= {key: F.col(key) for key, target in _TARGETS.items() if target == table}
+    if amount := AMOUNT_COLUMNS.get(table):
+        values[amount] = F.sign(amount).cast("long")
+    cells = (F.struct(F.lit(name).alias("column"), value.alias("value")) for name, value in values.items())
+    return rows.select(F.lit(table).alias("table"), F.inline(F.array(*cells)))
 
 
-def check_repeats(rows: DataFrame) -> DataFrame:
+def _check_repeats(rows: DataFrame, table: str) -> DataFrame:
     """Rows beyond the first of each set of exact copies."""
-    copies = rows.groupBy(*rows.columns).count()
-    return _report(copies, "*", F.sum("count"), repeated_row=F.sum(F.col("count") - 1))
+    copies = F.col("count")
+    return _report(rows.groupBy(*rows.columns).count(), [_finding(table, "*", "repeated_row", copies, copies - 1)])
 
 
-def _report(rows: DataFrame, column_name: str, checked: Column, **violations: Column) -> DataFrame:
-    counts = [F.zeroifnull(count).alias(name) for name, count in {"rows_checked": checked, **violations}.items()]
-    return (
-        rows.agg(*counts)
-        .unpivot("rows_checked", list(violations), "rule", "violations")
-        .select(F.lit(column_name).alias("column_name"), "rule", "rows_checked", "violations")
+def _finding(table: str, column: str, rule: str, checked: Column, violations: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(rule).alias("rule"),
+        F.zeroifnull(F.sum(checked)).alias("rows_checked"),
+        F.zeroifnull(F.sum(violations)).alias("violations"),
     )
+
+
+def _report(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import as_column
 from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.skew import HotKeys
-from tillwise.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize, release
 
 # A hub's links are joined in parts of about this size.
@@ -94,7 +94,7 @@ def pagerank(
     if node_count == 0:
         return nodes.select("node", "neighbors", F.lit(0.0).alias("rank"))
 
-    # Flows stay where they are. Without hubs, so do the ranks that a step has summed: one shuffle per step.
+    # Flows stay where they are, and each step sends the ranks to them.
     parts = F.ceil(F.col("neighbors") / links_per_part)
     keys = ["node", "part"] if most_neighbors > links_per_part else ["node"]
     # Such fixed partitions cannot adapt, so their number follows the graph, not the tables that it came from.
@@ -105,18 +105,19 @@ def pagerank(
     def step(state: DataFrame, boost: float) -> DataFrame:
         if "part" in keys:
             state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return _pagerank_step(flows.join(state.hint("shuffle_hash"), keys), damping, boost)
+        beside_flows = state.repartition(partitions, *keys).hint("shuffle_hash")
+        return _pagerank_step(flows.join(beside_flows, keys), damping, boost)
 
     # While iterating, ranks are scaled to a mean of 1.
     guess = (1 - damping) + damping * F.col("out") / mean_out
     state = nodes.select("*", guess.alias("rank"), guess.alias("earlier"))
     boosts = _chebyshev_boosts(damping)
     try:
-        with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
-            while True:
-                state = materialize(reduce(step, islice(boosts, _STEPS_PER_WRITE), state))
-                if _error_bound(state, damping) <= tolerance / (1 + tolerance):
-                    return state.select("node", "neighbors", (F.col("stepped") / node_count).alias("rank"))
+        while True:
+            state, spent = materialize(reduce(step, islice(boosts, _STEPS_PER_WRITE), state)), state
+            release(spent)
+            if _error_bound(state, damping) <= tolerance / (1 + tolerance):
+                return state.select("node", "neighbors", (F.col("stepped") / node_count).alias("rank"))
     finally:
         flows.unpersist()
 
