@@ -1,12 +1,6 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of a bounded size."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import islice
 
 import numpy as np
@@ -18,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.llm.arrays import runs
-from tillwise.sources.files import Folder
-from tillwise.sources.scratch import scratch_folder
+from tillwise.shipping import ship_package
 
 # Arrays or lists of equal length, by column name.
 Columns = Mapping[str, Sequence]
@@ -126,7 +119,7 @@ def _parts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
 
 
 def _batch_maker(spark: SparkSession, columns: str) -> Callable[[Columns], pa.RecordBatch]:
-    _ship_package(spark)
+    ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return lambda values: pa.record_batch([values[name] for name in schema.names], schema=schema)
 
@@ -135,24 +128,3 @@ def _named_after(function: Callable, wrapper: Callable) -> Callable:
     """Let query plans show the name of the function that does the work."""
     wrapper.__name__ = getattr(function, "func", function).__name__
     return wrapper
-
-
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Send this library's modules to the executors, so that it has to be installed only where the job starts."""
-    package = __name__.partition(".")[0]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files(package), package):
-            archive.writestr(name, module.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark)), f"{package}-{uuid.uuid4().hex}.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
-
-
-def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry
