@@ -18,7 +18,7 @@ from tillwise.sources.stored import write_parquet
 log = logging.getLogger(__name__)
 
 # Readers skip names that begin with an underscore.
-_DRAFTS, _EARLIER, _ABOUT = "_drafts", "_earlier", "_about.json"
+_EARLIER, _ABOUT = "_earlier", "_about.json"
 
 
 class Output:
@@ -45,13 +45,13 @@ class Output:
         if self._parent.names(self.name) and not self.exists():
             raise FileExistsError(f"{self.path} holds something else than an earlier output")
         unique_name = f"{self.name}-{uuid.uuid4().hex}"
-        draft = Folder(self.spark, f"{self._parent.path}/{_DRAFTS}/{unique_name}")
+        draft = Folder(self.spark, f"{self._parent.path}/_{unique_name}")
         self._save(rows, draft)
         draft.write_bytes(_ABOUT, json.dumps({"label": label, "schema": rows.schema.jsonValue()}).encode())
         if self.exists():
             Folder(self.spark, f"{self._parent.path}/{_EARLIER}").make()
             self._parent.publish(f"{_EARLIER}/{unique_name}", self.name)
-        self._parent.publish(self.name, f"{_DRAFTS}/{unique_name}")
+        self._parent.publish(self.name, f"_{unique_name}")
         log.info("Published %s", self.path)
         return self
 

@@ -54,7 +54,7 @@ class LandCsv(StreamJob):
 
     def result(self) -> DataFrame:
         """Every delivered record, typed, with ``source`` and ``quarantined``."""
-        landed = self.landed.read().withColumn("quarantined", F.lit(False))
+        landed = self.landed.read().drop("batch").withColumn("quarantined", F.lit(False))
         rejected = typed(self.quarantine.read(), self.source).withColumn("quarantined", F.lit(True))
         return landed.unionByName(rejected.select(*landed.columns)).withColumn("source", F.lit(self.source))
 
