@@ -29,7 +29,7 @@ def brute_force(texts, length):
 
 
 @given(st.lists(st.sampled_from([b"a" * 19, b"ab" * 10, b"\x00", b"\xff", b"b"]), max_size=25), st.integers(1, 60))
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_suffixes_are_ranked_as_by_sorting(parts, depth):
     text = b"".join(parts) + b"a" * (depth + 1)
     prefixes = [text[at : at + depth] for at in range(len(text) - depth + 1)]

@@ -29,11 +29,13 @@ def brute_force(text):
         grams = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
         counts = {gram: count for gram, count in Counter(grams).items() if count > 1}
         inside = {start + k for start, gram in enumerate(grams) if gram in counts for k in range(n)}
+        firsts = {}
+        later = {start + k for start, gram in enumerate(grams) if firsts.setdefault(gram, start) < start for k in range(n)}
         if n < 5:
             most = max((count * len("".join(gram)) for gram, count in counts.items()), default=0)
             expected[f"top_{n}gram_share"] = min(most / whole, 1)
         else:
-            expected[f"dup_{n}gram_share"] = sum(len(words[at]) for at in inside) / whole
+            expected[f"dup_{n}gram_share"] = sum(len(words[at]) for at in later) / whole
         if n == 5:
             expected["n_repeat_words"] = len(inside)
     return expected

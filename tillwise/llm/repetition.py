@@ -76,24 +76,23 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     """The counts and shares of each text. Shares are of ``word_chars``, the code points in words.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words`` counts the
-    words in 5-grams that occur more than once, the first occurrence included.
+    words in 5-grams that occur more than once, the first occurrence included. The ``dup_`` shares are of what
+    adds nothing new: the lines and n-grams that repeat an earlier one. The ``top_`` shares are of all occurrences.
     """
     words = texts.words
     counts = {"n_words": words.counts, "word_chars": words.per_text(words.characters)}
     counts["n_symbols"] = texts.count(SYMBOLS)
     covered = {}
     counts["n_dup_lines"], covered["dup_line_share"] = _duplicate_lines(texts)
-    for n, starts, occurrences in _repeated_grams(words):
+    for n, starts, occurrences, is_later in _repeated_grams(words):
         if n < _WINDOW_WORDS:
             most = covered[f"top_{n}gram_share"] = np.zeros(len(texts), np.int64)
             np.maximum.at(most, words.text[starts], occurrences * totals(words.characters, starts, starts + n))
-            continue
-        inside = np.zeros(len(words), bool)
-        for offset in range(n):
-            inside[starts + offset] = True
-        covered[f"dup_{n}gram_share"] = np.bincount(words.text[inside], words.characters[inside], len(texts))
+        else:
+            inside = _inside_grams(words, starts[is_later], n)
+            covered[f"dup_{n}gram_share"] = np.bincount(words.text[inside], words.characters[inside], len(texts))
         if n == _WINDOW_WORDS:
-            counts["n_repeat_words"] = words.per_text(inside)
+            counts["n_repeat_words"] = words.per_text(_inside_grams(words, starts, n))
     whole = np.maximum(counts["word_chars"], 1)
     return counts | {name: np.minimum(characters / whole, 1.0) for name, characters in covered.items()}
 
@@ -105,8 +104,15 @@ def _measures(docs: DataFrame) -> Column:
     return text_function(docs.sparkSession, measure_repetition, _COLUMNS)(F.col("text").cast("string"))
 
 
-def _repeated_grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n, the words at which an n-gram starts that its text repeats, and how often that occurs.
+def _inside_grams(words: Words, starts: np.ndarray, n: int) -> np.ndarray:
+    inside = np.zeros(len(words), bool)
+    for offset in range(n):
+        inside[starts + offset] = True
+    return inside
+
+
+def _repeated_grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each n, the starts of the n-grams that their text repeats, how often, and whether each has come before.
 
     Only a repeated n-gram can grow into a longer one, so the hashes roll on over ever fewer starts.
     """
@@ -115,10 +121,10 @@ def _repeated_grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         fits = words.remaining[starts] >= n
         starts = starts[fits]
         hashes = hashes[fits] * STEP + words.hashes[starts + n - 1]
-        _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        repeated = counts[kinds] > 1
+        _, firsts, kinds, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        repeated, is_later = counts[kinds] > 1, firsts[kinds] < np.arange(len(kinds))
         starts, hashes = starts[repeated], hashes[repeated]
-        yield n, starts, counts[kinds[repeated]]
+        yield n, starts, counts[kinds[repeated]], is_later[repeated]
 
 
 def _duplicate_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
