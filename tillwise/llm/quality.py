@@ -28,8 +28,9 @@ _CHARACTER_CLASSES = {
     "other_marks": "".join(sorted(set(string.punctuation) - set(".,;:!?"))),
 }
 _REPETITION = ("dup_line_share", "top_2gram_share", "dup_5gram_share", "dup_10gram_share")
-_WORD_SHARES = ("short_words", "long_words", "repeated_words", "lines")
+_WORD_SHARES = ("short_words", "long_words", "marked_words", "repeated_words", "lines")
 FEATURES = (*_CHARACTER_CLASSES, *_REPETITION, *_WORD_SHARES, "words", "word_length")
+_ODD_ENDINGS = list(f"{_CHARACTER_CLASSES['exclamations']}{_CHARACTER_CLASSES['other_marks']}".encode())
 
 
 def score_quality(
@@ -70,6 +71,7 @@ def _describe_texts(column: pa.Array) -> Columns:
     features = {name: texts.count(members) / n_chars for name, members in _CHARACTER_CLASSES.items()} | {
         "short_words": words.per_text(words.characters <= 3) / n_words,
         "long_words": words.per_text(words.characters >= 16) / n_words,
+        "marked_words": words.per_text(np.isin(texts.data[words.ends - 1], _ODD_ENDINGS)) / n_words,
         "repeated_words": (words.counts - np.bincount(words.text[first_uses], minlength=len(texts))) / n_words,
         "lines": np.minimum(texts.count("\n") / n_words, 1),
         "words": np.log(n_words),
