@@ -21,6 +21,8 @@ from tillwise.session import small_frame
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
+# Fewer examples are drawn of a language whose texts are on average longer than this.
+_EXAMPLE_BYTES = 4000
 LONGEST_GRAM = 4
 # N-grams are hashed to this many features, which bounds the model. The other bits of 32 number a chunk's texts.
 _FEATURE_BITS = 18
@@ -53,14 +55,15 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, learne
     to learn from, the model knows no language.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-    counts = sorted(labelled.groupBy("lang").count().limit(max_examples + 1).collect())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.avg(F.octet_length("text")).alias("bytes"))
+    counts = sorted(sizes.limit(max_examples + 1).collect())
     if len(counts) > max_examples:
         raise ValueError(f"There are more languages than the {max_examples} examples allowed")
-    languages = tuple(language for language, _ in counts)
+    languages = tuple(count.lang for count in counts)
     if not languages:
         return LanguageModel((), np.ones(_FEATURES, np.float32), np.zeros((0, _FEATURES), np.float32), 1.0)
 
-    idf = _inverse_document_frequencies(labelled, sum(count for _, count in counts))
+    idf = _inverse_document_frequencies(labelled, sum(count.rows for count in counts))
     sample = _draw_examples(labelled, counts, max_examples, idf)
     columns = (sample[name].to_numpy(zero_copy_only=False) for name in ("features", "values"))
     vectors, labels = list(zip(*columns)), np.array([languages.index(name) for name in sample["lang"].to_pylist()])
@@ -137,7 +140,8 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
 
 def _draw_examples(labelled: DataFrame, counts: list[tuple], max_examples: int, idf: np.ndarray) -> pa.Table:
     """The ``lang``, ``features`` and ``values`` of about equally many rows per language, in a fixed random order."""
-    spark, quota = labelled.sparkSession, max_examples // len(counts)
+    spark = labelled.sparkSession
+    quota = max_examples // len(counts) * F.least(_EXAMPLE_BYTES / F.col("bytes"), F.lit(1))
 
     def vectorize(column: pa.Array) -> Columns:
         sizes, features, values = tf_idf(column, idf)
@@ -145,7 +149,7 @@ def _draw_examples(labelled: DataFrame, counts: list[tuple], max_examples: int,
 
     vector = text_function(spark, vectorize, "features ARRAY<INT>, values ARRAY<FLOAT>")
     drawn = (
-        labelled.join(F.broadcast(small_frame(spark, counts, "lang STRING, rows LONG")), "lang")
+        labelled.join(F.broadcast(small_frame(spark, counts, "lang STRING, rows LONG, bytes DOUBLE")), "lang")
         .where(part_of("rows", "doc_id", "text") < quota)
         .select("lang", F.xxhash64("doc_id", "text", "lang").alias("lot"), vector("text").alias("vector"))
     )
