@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.chat import format_conversations
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.exact_repeats import remove_repeats
 from tillwise.llm.fuzzy_passages import find_passages
@@ -36,6 +37,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "prior")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the span of every turn and whether it counts toward the loss."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from those that state theirs. A third are held out of the training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
