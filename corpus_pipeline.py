@@ -6,17 +6,23 @@ in the first stage. From the second on, rows without an id go, and of rows with
 text stays. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.exact_repeats import cut_repeats
 from tillwise.llm.jobs import SEQUENCE_TOKENS, default_tokenizer, read_table
 from tillwise.llm.near_duplicates import drop_near_duplicates
-from tillwise.llm.packing import place_pieces
+from tillwise.llm.packing import assemble_sequences, place_pieces
 from tillwise.llm.repetition import drop_repetitive
 from tillwise.llm.tokens import token_pieces
+from tillwise.session import build_session
 from tillwise.sources.scratch import materialize, release
 
+# Over 50 words of prose take at least this many bytes, even if the words are short.
+PASSAGE_BYTES = 256
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or too repetitive."""
@@ -29,8 +35,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and drop the documents of which no word is left."""
-    return cut_repeats(docs)
+    """Cut out every passage that occurs twice, and drop the documents of which no word is left."""
+    return cut_repeats(docs, PASSAGE_BYTES)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, spent = materialize(stage(spark, docs, sf_dir)), docs
         release(spent)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the packed sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.out)
