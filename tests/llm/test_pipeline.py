@@ -9,7 +9,7 @@ from tests.support import frame, tuples
 from tillwise.sources.scratch import materialize
 
 WRITER = Writer(8)
-CLEAN, SHARED, ITEM, LONG = (WRITER.text(words) for words in (200, 90, 30, 60_000))
+CLEAN, SHARED, ITEM, LONG = (WRITER.text(words) for words in (200, 51, 30, 60_000))
 TEXTS = [
     CLEAN,
     "buy now " * 40,
