@@ -3,7 +3,9 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[in
     return small_frame(spark, rows, "doc_id BIGINT, text STRING").coalesce(3)
 
 
+def sample_texts(folder: str | Path) -> list[str]:
+    """The texts of a sample table, whose ids count from 0."""
+    return pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+
+
 def with_columns_named(rows: DataFrame, names: str) -> DataFrame:
     """Add columns whose names an operator may use itself."""
     return rows.withColumns({name: F.lit("extra") for name in names.split()})

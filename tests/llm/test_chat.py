@@ -12,7 +12,8 @@ from tillwise.llm.chat import format_conversations, read_back_chatml
 from tillwise.llm.chat_templates import CHATML, ChatTemplate, Turn, parse_chatml, render_incrementally
 
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-HOSTILE_TEXT = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "%0A", "x", "y"])).map("".join)
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "%0A", "x", "y"]
+HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 TURNS = [Turn("user", " hi "), Turn("assistant", "[think]hm[/think]yes"), Turn("user", ""), Turn("assistant", "no")]
 
 
@@ -60,9 +61,9 @@ def test_digests_of_odd_and_long_conversations(hostile, part_turns):
         3: [("assistant", "🙂<|im_end|>" * 100_000)],
         None: [("system", "x")],
     }
-    rows = [(1, 10 * number, *turn) for number, turn in enumerate(long)] + [(3, 0, *expected[3][0]), (None, 0, "system", "x")]
+    rows = [(1, 10 * number, *turn) for number, turn in enumerate(long)]
     rows += [(2, None, "user", "last"), (2, 1, "assistant", "|b"), (2, 1, "assistant", "|b"), (2, 1, "assistant", None)]
-    rows += [(2, -1, None, "a")]
+    rows += [(2, -1, None, "a"), (3, 0, *expected[3][0]), (None, 0, "system", "x")]
     writer.random.shuffle(rows)
     turns = with_columns_named(frame(hostile, COLUMNS, rows), "number part turns")
     found = by_id(read_back_chatml(format_conversations(turns, part_turns=part_turns)), "conv_id")

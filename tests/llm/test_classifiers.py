@@ -66,14 +66,16 @@ def test_quality_of_odd_rows(spark):
 
 
 def test_languages_of_held_out_documents(spark, sample_shop):
-    found, docs = by_id(jobs.document_languages(spark, sample_shop)), by_id(jobs.read_table(spark, sample_shop, "documents"))
-    assert {doc_id: row["held_out"] for doc_id, row in found.items()} == {doc_id: fold(doc_id, 3) == 1 for doc_id in docs}
+    docs = by_id(jobs.read_table(spark, sample_shop, "documents"))
+    found = by_id(jobs.document_languages(spark, sample_shop))
+    assert found.keys() == docs.keys()
+    assert all(row["held_out"] == (fold(doc_id, 3) == 1) for doc_id, row in found.items())
     held = [row for row in found.values() if row["held_out"]]
     accuracy = np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in held])
     assert accuracy > 0.98 and np.mean([row["score"] for row in held]) == pytest.approx(accuracy, abs=0.03)
 
 
-def test_a_rare_language_survives_a_small_sample_and_odd_rows_get_a_verdict(spark):
+def test_a_rare_language_survives_a_small_sample_and_odd_rows_get_a_guess(spark):
     common, rare = Writer(), Writer(syllables="ст ра ни ко вы".split())
     rows = [(n, common.text(20), "aa") for n in range(400)] + [(n, rare.text(20), "bb") for n in range(400, 410)]
     rows += [(None, None, "cc"), (None, "123", "cc"), (1, "unlabelled", None)]
@@ -82,7 +84,7 @@ def test_a_rare_language_survives_a_small_sample_and_odd_rows_get_a_verdict(spar
     assert model.languages == ("aa", "bb") and 0 < np.count_nonzero(model.weights) < model.weights.size / 100
 
     texts = [*ODD_TEXTS, common.text(5).upper(), rare.text(5), f"{common.text(300)} {rare.text(100_000)}"]
-    found = by_id(identify_languages(with_columns_named(documents(spark, texts), "lang score verdict"), model))
+    found = by_id(identify_languages(with_columns_named(documents(spark, texts), "lang score guess"), model))
     assert [doc_id for doc_id, row in sorted(found.items()) if row["lang_pred"] == "und"] == [0, 1, 2, 5, 7]
     assert [found[doc_id]["lang_pred"] for doc_id in (8, 9, 10)] == ["aa", "bb", "bb"]
     assert tuples(identify_languages(documents(spark, []), model)) == []
@@ -91,7 +93,8 @@ def test_a_rare_language_survives_a_small_sample_and_odd_rows_get_a_verdict(spar
 
 def test_grams_stay_within_their_text():
     sizes, _, counts = gram_counts(pa.array(["Aa", None, "a  A"]))
-    grams = [[text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)] for text in (" aa ", " ", " a a ")]
+    padded = (" aa ", " ", " a a ")
+    grams = [[text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)] for text in padded]
     assert sizes.tolist() == [len(set(own)) for own in grams] and counts.sum() == sum(map(len, grams))
 
 

@@ -67,6 +67,7 @@ def test_odd_ids_extra_columns_and_no_rows(spark):
     docs = with_columns_named(documents(spark, [item, item, item, "clean", None], [1, 1, None, 2, 3]), "edits item_id")
     items = with_columns_named(benchmark(spark, [item]), "doc_id")
     assert by_id(find_contamination(docs, items)).keys() == {1, None}
-    assert sorted(tuples(drop_contaminated(docs, items))) == [(2, "clean", "extra", "extra"), (3, None, "extra", "extra")]
+    kept = drop_contaminated(docs, items)
+    assert sorted(tuples(kept)) == [(2, "clean", "extra", "extra"), (3, None, "extra", "extra")]
     assert tuples(find_contamination(docs, benchmark(spark, []))) == []
     assert tuples(find_contamination(documents(spark, []), items)) == []

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, with_columns_named
+from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, sample_texts, with_columns_named
 from tests.support import tuples
 from tillwise.llm import jobs
 from tillwise.llm.deep_shallow import suffix_ranks
@@ -34,14 +34,15 @@ def test_suffixes_are_ranked_as_by_sorting(parts, depth):
     text = b"".join(parts) + b"a" * (depth + 1)
     prefixes = [text[at : at + depth] for at in range(len(text) - depth + 1)]
     half = len(prefixes) // 2
-    ranks = suffix_ranks(np.frombuffer(text, np.uint8), np.arange(len(prefixes)), np.array([half, len(prefixes) - half]), depth)
+    buckets = np.array([half, len(prefixes) - half])
+    ranks = suffix_ranks(np.frombuffer(text, np.uint8), np.arange(len(prefixes)), buckets, depth)
     keys = [(at >= half, prefix) for at, prefix in enumerate(prefixes)]
     assert ranks.tolist() == list(map(sorted(keys).index, keys))
 
 
 def test_the_sample_documents(spark, data_root):
     folder = data_root / "sf0.001"
-    texts = [text for text, in tuples(jobs.read_table(spark, folder, "documents").orderBy("doc_id").select("text"))]
+    texts = sample_texts(folder)
     assert sorted(tuples(jobs.repeated_bytes(spark, folder))) == [
         (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
         for doc_id, size, spans, rest in brute_force(texts, 400)

@@ -73,13 +73,15 @@ def test_a_hot_group_meets_its_totals_in_several_tasks(hostile):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(3000).withColumn("key", F.when(F.col("id") >= 1000, -1).otherwise(F.col("id")))
-    found = tuples(with_group_totals(rows, "key", "id", least=F.min("id")).select("id", "least", F.spark_partition_id()))
+    joined = with_group_totals(rows, "key", "id", least=F.min("id"))
+    found = tuples(joined.select("id", "least", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == [(number, 1000) for number in range(1000, 3000)]
     assert len({row[2] for row in found}) > 4
 
 
 def test_touching_and_nested_spans_merge(spark):
-    spans = frame(spark, "doc_id LONG, start LONG, end LONG", [(1, 0, 9), (1, 2, 3), (1, 9, 12), (1, 13, 14), (1, 13, 14)])
+    rows = [(1, 0, 9), (1, 2, 3), (1, 9, 12), (1, 13, 14), (1, 13, 14)]
+    spans = frame(spark, "doc_id LONG, start LONG, end LONG", rows)
     assert tuples(merge_spans(spans)) == [(1, [{"start": 0, "end": 12}, {"start": 13, "end": 14}])]
 
 

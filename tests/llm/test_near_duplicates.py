@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, with_columns_named
+from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, sample_texts, with_columns_named
 from tests.support import tuples
 from tillwise.llm import jobs
 from tillwise.llm.minhash import UNIVERSE_BITS, CirculantMinHash, permutations
@@ -50,7 +50,7 @@ def test_coordinates_and_bands_agree_as_often_as_the_similarity_says():
 
 
 def test_the_sample_documents(spark, sample_shop):
-    texts = [text for text, in tuples(jobs.read_table(spark, sample_shop, "documents").orderBy("doc_id").select("text"))]
+    texts = sample_texts(sample_shop)
     assert sorted(tuples(jobs.near_duplicates(spark, sample_shop))) == brute_force(texts, STRICT)
 
 

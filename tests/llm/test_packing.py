@@ -20,7 +20,7 @@ from tillwise.llm.packing import assemble_sequences, fullest_combination, place_
 from tillwise.llm.tokens import Encoder, token_pieces
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=5)
-FRAGMENTS = [" ", "\n", " ", "\x1c", "\x85", "́", "'s", "'", "Σ", "e", "İ", "7", "!", "<|endoftext|>", "<|"]
+FRAGMENTS = [" ", "\n", " ", "\x1c", "\x85", "́", "'s", "'", "Σ", "e", "İ", "7", "!", ".", "<|endoftext|>", "<|"]
 
 
 def ids_of(tokenizer, text):
@@ -59,7 +59,7 @@ def test_the_encoder_gives_the_tokenizer_s_ids(name, by_word):
     assert encoder.by_word == by_word
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
-    @settings(deadline=None, max_examples=300)
+    @settings(max_examples=300)
     def check(texts):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]) == [packed(ids_of(tokenizer, text)) for text in texts]
 
@@ -89,7 +89,8 @@ def test_sequences_hold_every_document_whatever_the_partitioning(hostile):
     docs = documents(hostile, [*texts, texts[3], "no id"], [*range(len(texts)), 3, None])
     pieces = token_pieces(with_columns_named(docs, "length ids"), jobs.default_tokenizer(), 64)
     placed = place_pieces(with_columns_named(pieces, "row part number offset"), 64)
-    assert sorted(tuples(placed.drop("row", "part", "number"))) == sorted(tuples(place_pieces(pieces.repartition(5), 64)))
+    again = place_pieces(pieces.repartition(5), 64)
+    assert sorted(tuples(placed.drop("row", "part", "number"))) == sorted(tuples(again))
 
     sequences, restored = {row[0]: row[2] for row in tuples(assemble_sequences(placed))}, defaultdict(bytes)
     for row in placed.orderBy("doc_id", "piece").collect():

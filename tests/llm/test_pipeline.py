@@ -43,8 +43,8 @@ def test_each_stage_takes_out_its_case_and_nothing_else(spark, docs, folder):
         docs = result
         kept.append({row[0] for row in tuples(docs)})
     assert kept == [{0, 2, 3, 4, 5, 6, None}, {0, 3, 4, 5, 6}, {0, 3, 4, 5, 6}, {0, 3, 4, 6}]
-    expected = {doc_id: TEXTS[doc_id].replace(SHARED, "") for doc_id in sorted(kept[-1])}
-    assert sorted(tuples(docs.select("doc_id", "text", "n_chars"))) == [(n, text, len(text)) for n, text in expected.items()]
+    for row in docs.collect():
+        assert (row.text, row.n_chars) == (TEXTS[row.doc_id].replace(SHARED, ""), len(row.text))
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

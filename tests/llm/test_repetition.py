@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, with_columns_named, words_of
+from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, sample_texts, with_columns_named, words_of
 from tests.support import tuples
-from tillwise.llm import jobs
 from tillwise.llm.repetition import drop_repetitive, measure, repetition_report
 from tillwise.llm.texts import Texts
 
+FRAGMENTS = ["a ", "a ", "é# ", "b\n", "\n", "\r"]
+
 
 def brute_force(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
@@ -30,7 +31,7 @@ def brute_force(text):
         counts = {gram: count for gram, count in Counter(grams).items() if count > 1}
         inside = {start + k for start, gram in enumerate(grams) if gram in counts for k in range(n)}
         firsts = {}
-        later = {start + k for start, gram in enumerate(grams) if firsts.setdefault(gram, start) < start for k in range(n)}
+        later = {at + k for at, gram in enumerate(grams) if firsts.setdefault(gram, at) < at for k in range(n)}
         if n < 5:
             most = max((count * len("".join(gram)) for gram, count in counts.items()), default=0)
             expected[f"top_{n}gram_share"] = min(most / whole, 1)
@@ -41,7 +42,7 @@ def brute_force(text):
     return expected
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "é# ", "b\n", "\n", "\r"]), max_size=40).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=5))
 def test_texts_of_a_batch_are_measured_exactly_and_apart(texts):
     found = measure(Texts(pa.array(texts, pa.string())))
     for row, text in enumerate(texts):
@@ -49,7 +50,7 @@ def test_texts_of_a_batch_are_measured_exactly_and_apart(texts):
 
 
 def test_sample_and_odd_documents(spark, data_root):
-    sample = [text for text, in tuples(jobs.read_table(spark, data_root / "sf0.001", "documents").select("text"))]
+    sample = sample_texts(data_root / "sf0.001")
     texts = [*sample, *ODD_TEXTS, Writer().text(100_000), "x" * 1_000_000]
     report = by_id(repetition_report(documents(spark, texts)))
     for doc_id, expected in enumerate(map(brute_force, texts)):

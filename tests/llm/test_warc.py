@@ -23,7 +23,8 @@ SMALL_FILES = ArchiveLayout(file_bytes=8000, least_shard_bytes=40_000)
 def pages(spark):
     writer = Writer()
     hot = writer.text(100)
-    return frame(spark, COLUMNS, [(n, f"http://example.com/{n}", writer.text(100) if n % 3 else hot) for n in range(200)])
+    rows = [(n, f"http://example.com/{n}", writer.text(100) if n % 3 else hot) for n in range(200)]
+    return frame(spark, COLUMNS, rows)
 
 
 def archive_files(folder):
@@ -33,12 +34,14 @@ def archive_files(folder):
 def test_the_sample_pages(spark, large_shop):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{large_shop}/pages.parquet").create_view("pages")
-        assert_same_rows(jobs.archive_pages(spark, large_shop), connection.sql(plain_sql(jobs.archive_pages)).to_arrow_table())
+        expected = connection.sql(plain_sql(jobs.archive_pages)).to_arrow_table()
+    assert_same_rows(jobs.archive_pages(spark, large_shop), expected)
 
 
 def test_odd_pages_come_back(hostile, tmp_path):
     # The URL and the page that imitate headers are made up to break a careless writer.
-    rows = [(1, None, None), (2, "", ""), (3, "http://a/é b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n"), (4, "u", "x" * 5_000_000)]
+    rows = [(1, None, None), (2, "", ""), (3, "http://a/é b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n")]
+    rows += [(4, "u", "x" * 5_000_000)]
     rows += [(5, "u", "é" * 50), (-6, "v", "é" * 50), (7, "u", "y" * 99), (8, "u", "y" * 99)]
     pages = with_columns_named(frame(hostile, COLUMNS, [*rows, rows[4], (None, "u", "no id")]), "payload shard size")
     write_archive(pages, f"{tmp_path}/an archive")

@@ -84,7 +84,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
     language. A tie goes to the language that sorts first. Ids may be null or repeated.
     """
-    verdict = unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    guess = unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model.languages:
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -92,9 +92,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return shared.value.predict(column)
 
         predict = text_function(docs.sparkSession, predict_language, "lang STRING, score DOUBLE")
-        verdict = F.when(_has_letter(), predict("text")).otherwise(unknown)
-    judged = id_and_text(docs).select("doc_id", verdict.alias("verdict"))
-    return judged.select("doc_id", F.col("verdict.lang").alias("lang_pred"), "verdict.score")
+        guess = F.when(_has_letter(), predict("text")).otherwise(unknown)
+    judged = id_and_text(docs).select("doc_id", guess.alias("guess"))
+    return judged.select("doc_id", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
 def gram_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, nullif(min(page_id) FILTER (strlen(payload) >= 100) OVER (PARTITION BY payload), page_id) AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,

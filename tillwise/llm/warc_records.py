@@ -50,14 +50,14 @@ def page_record(page_id: int, url: str | None, payload: bytes, date: str, origin
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     if not original:
         return _record(fields, http + payload)
-    reference = {
+    pointers = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(f"{original[0]} {digest}"),
         "WARC-Refers-To-Target-URI": _target(*original),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original[0],
     }
-    return _record(fields | reference, http)
+    return _record(fields | pointers, http)
 
 
 def info_record(label: str, date: str) -> bytes:
