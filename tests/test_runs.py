@@ -115,8 +115,8 @@ def test_landed_deliveries_are_read_once_and_each_reject_is_listed_once(spark, e
         return sorted(as_text(waiting.select("order_id", "reason")))
 
     payments = "1,1,card,10,\n2,1,card,20,\n9,1,card,90,\n"
-    waiting = land_and_refresh("monday.csv", raw_orders="1,1,7,AA,1,placed,2021-01-05 10:00:00,\n", raw_payments=payments)
-    assert waiting == ["2 no_accepted_order", "9 no_accepted_order"]
+    monday = {"raw_orders": "1,1,7,AA,1,placed,2021-01-05 10:00:00,\n", "raw_payments": payments}
+    assert land_and_refresh("monday.csv", **monday) == ["2 no_accepted_order", "9 no_accepted_order"]
     # Monday's landed files are ruined on purpose, so that reading them again would fail.
     for file in tmp_path.glob("landed/raw_*/*/batch=0/*.parquet"):
         file.write_bytes(b"ruined")

@@ -79,7 +79,9 @@ EXAMPLES = {
         },
         ["1 4 0.5 600 600"],
     ),
-    "last_touch_attribution": Example(TOUCHED, ["1 2021-02-01 1 90.00 2021-02-01 23:00:00 3", "2 2021-02-01 1 5.00 - -"]),
+    "last_touch_attribution": Example(
+        TOUCHED, ["1 2021-02-01 1 90.00 2021-02-01 23:00:00 3", "2 2021-02-01 1 5.00 - -"]
+    ),
     "linear_attribution": Example(
         TOUCHED, ["2021-02 - 1 5", "2021-02 2 0.3333 30", "2021-02 3 0.3333 30", "2021-02 4 0.3333 30"]
     ),
@@ -186,7 +188,7 @@ EXAMPLES = {
         ["2021-01 1 1 1 40.00 16.00 16.00 2.50 -", "2022-01 0 1 0 50.00 20.00 - 2.50 25.00"],
     ),
     "channel_switching": Example(
-        {"fact_orders": [order(day, 7, f"2021-01-0{day}", channel=c) for day, c in ((1, 1), (2, 1), (5, None), (9, 1))]},
+        {"fact_orders": [order(n, 7, f"2021-01-0{n}", channel=c) for n, c in ((1, 1), (2, 1), (5, None), (9, 1))]},
         ["- 1 1 4.00 1", "1 - 1 3.00 0.5", "1 1 1 1.00 0.5"],
     ),
     # Rates of 1 and 0 in two sessions each have a standard error of one half. Wilson's bound is 2 / (2 + 1.96²).

@@ -37,7 +37,8 @@ WITH accepted AS (
 ), lines AS (
     SELECT * FROM new_lines UNION SELECT * FROM fact_order_items ANTI JOIN new_lines USING (order_id, line_no)
 ), facts AS (
-    SELECT year_month, customer_state, order_id, total_payment_value, if(full_date = first_day, user_key, NULL) AS newcomer
+    SELECT year_month, customer_state, order_id, total_payment_value,
+           if(full_date = first_day, user_key, NULL) AS newcomer
     FROM dated LEFT JOIN users USING (user_key)
     UNION ALL BY NAME
     SELECT year_month, customer_state, line_no, price
