@@ -72,11 +72,12 @@ def test_a_hot_group_meets_its_totals_in_several_tasks(hostile):
     session = hostile.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "250")
     rows = session.range(3000).withColumn("key", F.when(F.col("id") >= 1000, -1).otherwise(F.col("id")))
     joined = with_group_totals(rows, "key", "id", least=F.min("id"))
     found = tuples(joined.select("id", "least", F.spark_partition_id()))
     assert sorted(row[:2] for row in found) == [(number, 1000) for number in range(1000, 3000)]
-    assert len({row[2] for row in found}) > 4
+    assert len({row[2] for row in found}) > 250 / 3
 
 
 def test_touching_and_nested_spans_merge(spark):

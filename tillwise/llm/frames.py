@@ -1,12 +1,17 @@
 """DataFrame steps that several operators share."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName
+from tillwise.session import shuffle_partitions, temporary_settings
+from tillwise.sources.scratch import materialize
 
-# One bit of a BIGINT for each part into which a key's rows are spread.
-_SALTS = 64
+# A group's parts are noted in the bits of up to so many BIGINTs.
+_MASK_BITS, _MAX_MASKS = 64, 32
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -32,20 +37,35 @@ def with_group_totals(
     """The rows of the groups that meet ``having``, by default those of two or more, with aggregates of their group.
 
     Unlike a window, this never brings a group together. Totals are combined before the shuffle, and rows
-    meet them in up to 64 parts. The totals note which parts have rows and are copied only to those, so small
-    groups pay little. ``rows`` is read twice.
+    meet them in parts: enough of them, up to 2,048, that a group with a third of all rows fills no partition
+    more than once. The totals note which parts have rows and are copied only to those, so small groups pay
+    little. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    masks = min(math.ceil(shuffle_partitions(rows.sparkSession) / (3 * _MASK_BITS)), _MAX_MASKS)
+    salted = rows.withColumn("_salt", part_of(F.lit(masks * _MASK_BITS), spread_by).cast("int"))
+    bits = (f"if(_salt div {_MASK_BITS} = {mask}, shiftleft(1L, _salt % {_MASK_BITS}), 0)" for mask in range(masks))
     groups = salted.groupBy(key).agg(
         (F.count("*") > 1 if having is None else having).alias("_wanted"),
-        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+        F.array(*(F.bit_or(F.expr(bit)) for bit in bits)).alias("_masks"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    in_use = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    copies = groups.where("_wanted").select(key, F.explode(in_use).alias("_salt"), *totals)
+    in_use = F.filter(F.lit(list(range(_MASK_BITS))), lambda bit: F.getbit("_mask", bit) == 1)
+    copies = (
+        groups.where("_wanted")
+        .select(key, *totals, F.posexplode("_masks").alias("_number", "_mask"))
+        .where(F.col("_mask") != 0)
+        .withColumn("_bit", F.explode(in_use))
+        .select(key, (F.col("_number") * _MASK_BITS + F.col("_bit")).alias("_salt"), *totals)
+    )
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and free their shuffle files now, not at the next garbage collection."""
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
 def part_of(parts: ColumnOrName, *values: ColumnOrName) -> Column:
     """A number below ``parts`` that is drawn evenly, and is the same whenever a task is run again."""
     return F.pmod(F.xxhash64(F.lit("part"), *values), parts)
