@@ -62,6 +62,22 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert tuples(found.select("doc_id", "source_doc_id", "n_words")) == [(6, 5, 120)]
 
 
+def test_no_word_of_an_exact_repeat_is_missed_in_texts_made_of_the_same_fragments(spark):
+    writer = Writer(6)
+    fragments = [*(writer.text(size) for size in (1, 3, 12, 17, 25, 30, 45)), "la la " * 12, "do re mi " * 9]
+    texts = [" ".join(writer.random.choices(fragments, k=8)) for _ in range(150)]
+    found, covered, seen = tuples(find_passages(documents(spark, texts))), [set() for _ in texts], {}
+    for doc_id, start, end, source, source_start, source_end, _, edits in found:
+        here, there = words_between(texts[doc_id], start, end), words_between(texts[source], source_start, source_end)
+        assert source < doc_id and (edits or here == there)
+        first = len(words_between(texts[doc_id], 0, start))
+        covered[doc_id].update(range(first, first + len(here)))
+    for doc_id, words in enumerate(map(str.split, texts)):
+        for at in range(len(words) - 49):
+            if seen.setdefault(tuple(words[at : at + 50]), doc_id) < doc_id:
+                assert covered[doc_id].issuperset(range(at, at + 50))
+
+
 def test_every_exact_repeat_of_the_sample_is_covered(spark, sample_shop):
     seen, repeating = {}, set()
     for doc_id, text in sorted(tuples(jobs.read_table(spark, sample_shop, "documents").select("doc_id", "text"))):

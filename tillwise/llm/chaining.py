@@ -74,6 +74,22 @@ def collinear_chains(seeds: Sequence[tuple[int, int]], gap_cost: float) -> Itera
             yield chain[::-1]
 
 
+def exact_stretches(words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]]) -> Iterator[Alignment]:
+    """The longest stretch around each seed in which both texts agree word for word, each stretch once."""
+    reached = {}
+    for x, y in chain:
+        start, end, shift = x, x, y - x
+        if x < reached.get(shift, 0):
+            continue
+        lowest, highest = max(0, -shift), min(len(words), len(source) - shift)
+        while start > lowest and words[start - 1] == source[start - 1 + shift]:
+            start -= 1
+        while end < highest and words[end] == source[end + shift]:
+            end += 1
+        reached[shift] = end
+        yield Alignment(start, end, start + shift, end + shift, 0)
+
+
 def align_chain(
     words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]], max_edit_rate: float
 ) -> list[Alignment]:

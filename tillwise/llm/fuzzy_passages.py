@@ -5,6 +5,9 @@
    million matches with one source, not all pairs.
 3. A document's matches with each source are chained.
 4. The words around each chain are fetched from both texts and aligned.
+5. A passage can hide from this only if all its seeds occur even earlier, in fragments. So wherever all seeds have
+   occurred before and no source agrees word for word, each window of a passage's least length becomes a seed
+   itself. That way no exact repeat is missed.
 """
 
 from collections import defaultdict
@@ -14,24 +17,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import minimizers, mix, owners, rolling_hashes, runs
-from tillwise.llm.chaining import align_chain, collinear_chains
-from tillwise.llm.frames import id_and_text, unique_rows, with_group_totals
+from tillwise.llm.chaining import align_chain, collinear_chains, exact_stretches
+from tillwise.llm.frames import id_and_text, settle, unique_rows, with_group_totals
 from tillwise.llm.spans import cut_documents
 from tillwise.llm.tasks import Columns, by_column, chunks, map_batches, numbers, whole_groups
 from tillwise.llm.texts import Texts
 from tillwise.operators.joins import lookup
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import release
 
 _ROWS_AT_ONCE = 4000
 # A source's text is sent along once for this many excerpts from it.
 _EXCERPTS_PER_REQUEST = 64
+# The chain number of an excerpt that is not aligned, but is a stretch in which all seeds have occurred before.
+_BORROWED = 0
+_SEEDS = "seed LONG, doc_id LONG, x INT, first_x INT, behind INT, windows INT"
 _REQUESTS = "text_id LONG, wanted ARRAY<STRUCT<doc_id: LONG, chain: INT, first: INT, end: INT, seeds: ARRAY<INT>>>"
-_EXCERPTS = "doc_id LONG, chain INT, text_id LONG, offset LONG, bytes BINARY, seeds ARRAY<INT>"
+_EXCERPTS = "doc_id LONG, chain INT, text_id LONG, first INT, offset LONG, bytes BINARY, seeds ARRAY<INT>"
 _PASSAGE = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", "edits")
+_ALIGNED = (*_PASSAGE, "seed", "x")
 
 
 @dataclass(frozen=True)
@@ -39,20 +46,22 @@ class PassageRule:
     """What counts as a shared passage, and how it is looked for. Words are compared with A to Z in lower case.
 
     A passage has ``min_words`` or more, and at most ``max_edit_rate`` inserted, deleted or changed words per
-    word. Each of the ``seeds`` is a k and a w: one of every w consecutive k-mers is taken, so any k + w - 1
-    unchanged words hold a seed. The short seeds find edited copies. The long ones find the source of a passage
-    whose short seeds all lead to earlier fragments of it.
+    word. One of every ``w`` consecutive runs of ``k`` words is a seed, so any k + w - 1 unchanged words hold one.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.2
-    seeds: tuple[tuple[int, int], ...] = ((6, 14), (50, 50))
+    k: int = 6
+    w: int = 14
     gap_cost: float = 0.01
-    flank_words: int = 64
 
     def __post_init__(self):
-        if not 0 < self.max_edit_rate <= 0.5:
-            raise ValueError("max_edit_rate must be above 0 and at most 0.5")
+        if not (0 < self.max_edit_rate <= 0.5 and self.seeded_words <= self.min_words):
+            raise ValueError("max_edit_rate must be above 0 and at most 0.5, and k + w - 1 at most min_words")
+
+    @property
+    def seeded_words(self) -> int:
+        return self.k + self.w - 1
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -68,61 +77,95 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 def cut_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The documents with each passage left only in the first that has it. Emptied documents go."""
     docs = unique_rows(docs)
-    return cut_documents(docs, materialize(_passages(id_and_text(docs), rule)))
+    return cut_documents(docs, _passages(id_and_text(docs), rule))
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    seeds = map_batches(docs, partial(_pick_seeds, rule=rule), "seed LONG, doc_id LONG, x INT, first_x INT")
-    matches = with_group_totals(
-        seeds,
-        "seed",
-        "doc_id",
-        having=F.min("doc_id") < F.max("doc_id"),
-        source=F.min("doc_id"),
-        y=F.min_by("first_x", "doc_id"),
-    )
-    matches = matches.where(F.col("doc_id") != F.col("source")).select("doc_id", "source", "x", "y")
-    ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source", "x")
-    requests = materialize(map_batches(ordered, partial(_request_excerpts, rule=rule), _REQUESTS))
+    seeds = _with_source(map_batches(docs, partial(_pick_seeds, rule=rule), _SEEDS), y="first_x")
+    matches = seeds.where((F.col("doc_id") != F.col("source_doc_id")) | (F.col("x") != F.col("y")))
+    ordered = matches.drop("seed", "first_x").repartition("doc_id").sortWithinPartitions("doc_id", "x")
+    requests = settle(map_batches(ordered, partial(_request_excerpts, rule=rule), _REQUESTS))
 
     with_text = lookup(requests, docs.toDF("text_id", "text"), "text_id", "inner")
     excerpts = map_batches(with_text, _cut_excerpts, _EXCERPTS)
     paired = excerpts.repartition("doc_id").sortWithinPartitions("doc_id", "chain", "text_id")
-    return map_batches(paired, partial(_align_excerpts, rule=rule), ", ".join(f"{name} LONG" for name in _PASSAGE))
+    columns = ", ".join(f"{name} LONG" for name in _ALIGNED)
+    aligned = settle(map_batches(paired, partial(_align_excerpts, rule=rule), columns))
+    release(requests)
+
+    is_window = F.col("seed").isNotNull()
+    hidden = _join_windows(aligned.where(is_window).select("seed", "doc_id", "x", "start", "end"), rule)
+    return _outermost(aligned.where(~is_window).select(*_PASSAGE).union(hidden.select(*_PASSAGE)))
+
+
+def _with_source(seeds: DataFrame, **columns: str) -> DataFrame:
+    """The seeds that occur in several documents, with the first of those and some of its ``columns``."""
+    firsts = {name: F.min_by(column, "doc_id") for name, column in columns.items()}
+    is_shared = F.min("doc_id") < F.max("doc_id")
+    return with_group_totals(seeds, "seed", "doc_id", is_shared, source_doc_id=F.min("doc_id"), **firsts)
+
+
+def _join_windows(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Passages made of consecutive windows that equal consecutive windows of an earlier document."""
+    matches = _with_source(windows, source_start="start").where(F.col("doc_id") != F.col("source_doc_id"))
+    diagonal = ["doc_id", "source_doc_id", "shift"]
+    return (
+        matches.withColumn("shift", F.col("source_start") - F.col("start"))
+        .withColumn("run", F.col("x") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("x")))
+        .groupBy(*diagonal, "run")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min("source_start").alias("source_start"),
+            (F.max("end") + F.col("shift")).alias("source_end"),
+            (F.count("*") + rule.min_words - 1).alias("n_words"),
+            F.lit(0).alias("edits"),
+        )
+    )
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "edits", "source_doc_id", "source_start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where(F.col("end") > F.zeroifnull("reached")).drop("reached")
 
 
 def _pick_seeds(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    """Each seed's hash, its word position ``x``, and the first position at which its text has that seed."""
+    """Each seed's hash, its word position ``x``, and the first position at which its text has that seed.
+
+    It was chosen by so many ``windows`` of k-mers, of which the first starts ``behind`` it.
+    """
     for chunk in chunks(batches, "text"):
         words = Texts(chunk["text"], lower_ascii=True).words
-        for k, w in rule.seeds:
-            hashes = mix(rolling_hashes(words.hashes, k))
-            chosen = minimizers(hashes, w)[np.flatnonzero(words.remaining >= k + w - 1)]
-            texts = words.text[chosen]
-            # Text with a short period picks the same k-mer again and again. Once per window is enough.
-            distinct = runs(hashes[chosen], texts, (chosen - words.first[texts]) // w)[0]
-            chosen, texts = chosen[distinct], texts[distinct]
-            seeds, xs = hashes[chosen], chosen - words.first[texts]
-            _, firsts, kinds = np.unique(seeds + mix(texts), return_index=True, return_inverse=True)
-            doc_ids = chunk["doc_id"].take(texts)
-            yield {"seed": seeds.view(np.int64), "doc_id": doc_ids, "x": xs, "first_x": xs[firsts[kinds]]}
+        hashes = mix(rolling_hashes(words.hashes, rule.k))
+        windows = np.flatnonzero(words.remaining >= rule.seeded_words)
+        choices = minimizers(hashes, rule.w)[windows]
+        starts, counts = runs(choices)
+        chosen = choices[starts]
+        texts = words.text[chosen]
+        xs = chosen - words.first[texts]
+        _, firsts, kinds = np.unique(hashes[chosen] + mix(texts), return_index=True, return_inverse=True)
+        yield {
+            "seed": hashes[chosen].view(np.int64),
+            "doc_id": chunk["doc_id"].take(texts),
+            "x": xs,
+            "first_x": xs[firsts[kinds]],
+            "behind": chosen - windows[starts],
+            "windows": counts,
+        }
 
 
 def _request_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    """Chain the matches, and list by text the ranges of words that aligning the chains will need."""
-    ahead = max(k for k, _ in rule.seeds) + rule.flank_words
+    """List by text the ranges of words that will be needed: both sides of each chain, and borrowed stretches."""
+    flank = rule.min_words + rule.w
     for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
-        doc_ids, sources, xs, ys = numbers(batch, "doc_id", "source", "x", "y")
-        wanted, chain_number = defaultdict(list), 0
-        for start, size in zip(*runs(doc_ids, sources)):
-            doc_id, source, pair = int(doc_ids[start]), int(sources[start]), slice(start, start + size)
-            # A short and a long seed may start at the same word.
-            seeds = dict(sorted(zip(xs[pair].tolist(), ys[pair].tolist())))
-            for chain in collinear_chains(list(seeds.items()), rule.gap_cost):
-                chain_number += 1
-                for text_id, positions in zip((doc_id, source), zip(*chain)):
-                    first, end = max(positions[0] - rule.flank_words, 0), positions[-1] + ahead
-                    wanted[text_id].append((doc_id, chain_number, first, end, [at - first for at in positions]))
+        wanted = defaultdict(list)
+        for doc_id, first, end in _borrowed_stretches(batch, rule):
+            wanted[doc_id].append((doc_id, _BORROWED, first, end, []))
+        for number, (doc_id, source, chain) in enumerate(_chains(batch, rule), _BORROWED + 1):
+            for text_id, positions in zip((doc_id, source), zip(*chain)):
+                first, end = max(min(positions) - flank, 0), max(positions) + flank
+                wanted[text_id].append((doc_id, number, first, end, [at - first for at in positions]))
         requests = [
             (text_id, excerpts[start : start + _EXCERPTS_PER_REQUEST])
             for text_id, excerpts in wanted.items()
@@ -131,6 +174,27 @@ def _request_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> I
         yield by_column(requests, ("text_id", "wanted"))
 
 
+def _borrowed_stretches(matches: pa.RecordBatch, rule: PassageRule) -> list[list[int]]:
+    """The document, first word and end of each stretch that could hold a passage and has no seed of its own."""
+    doc_ids, xs, behind, windows = numbers(matches, "doc_id", "x", "behind", "windows")
+    starts = runs(doc_ids, xs - behind - (np.cumsum(windows) - windows))[0]
+    firsts, lengths = (xs - behind)[starts], np.add.reduceat(windows, starts) + rule.seeded_words - 1
+    return np.column_stack([doc_ids[starts], firsts, firsts + lengths])[lengths >= rule.min_words].tolist()
+
+
+def _chains(matches: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[int, int, list]]:
+    """Each chain of seeds, with its document and its source."""
+    # Text with a short period repeats a seed many times. Those of one window are chained as one.
+    pairs = defaultdict(lambda: defaultdict(list))
+    for doc_id, source, x, y in np.column_stack(numbers(matches, "doc_id", "source_doc_id", "x", "y")).tolist():
+        if doc_id != source:
+            pairs[doc_id, source][x // rule.w, y].append((x, y))
+    for (doc_id, source), repeats in pairs.items():
+        seeds = {alike[0]: alike for alike in repeats.values()}
+        for chain in collinear_chains(list(seeds), rule.gap_cost):
+            yield doc_id, source, [seed for first in chain for seed in seeds[first]]
+
+
 def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in chunks(batches, "text"):
         texts, wanted = Texts(chunk["text"], lower_ascii=True), chunk["wanted"]
@@ -139,7 +203,7 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         firsts, ends = numbers(excerpts, "first", "end")
         starts = words.starts[words.first[rows] + firsts]
         stops = words.ends[words.first[rows] + np.minimum(ends, words.counts[rows]) - 1]
-        yield {name: excerpts[name] for name in ("doc_id", "chain", "seeds")} | {
+        yield {name: excerpts[name] for name in ("doc_id", "chain", "first", "seeds")} | {
             "text_id": chunk["text_id"].take(rows),
             "offset": starts - texts.starts[rows],
             "bytes": [texts.data[start:stop].tobytes() for start, stop in zip(starts, stops)],
@@ -147,17 +211,43 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _align_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    """Align each chain's two excerpts, of which the source's comes first."""
+    """Rows for the passages along the chains, and rows with a ``seed`` for the windows that these leave open."""
     for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
-        excerpts, passages = batch.to_pylist(), []
+        is_borrowed = batch["chain"].to_numpy() == _BORROWED
+        excerpts, passages, explained = batch.filter(~is_borrowed).to_pylist(), [], defaultdict(list)
         for source, own in zip(excerpts[::2], excerpts[1::2], strict=True):
-            chain = list(zip(own["seeds"], source["seeds"]))
-            for found in align_chain(own["bytes"].split(), source["bytes"].split(), chain, rule.max_edit_rate):
-                if found.end - found.start >= rule.min_words:
-                    here = _locate(own, found.start, found.end)
-                    there = _locate(source, found.source_start, found.source_end)
-                    passages.append((*here, *there, found.end - found.start, found.edits))
-        yield by_column(list(_outermost(passages)), _PASSAGE)
+            sides = own["bytes"].split(), source["bytes"].split(), list(zip(own["seeds"], source["seeds"]))
+            exact = [found for found in exact_stretches(*sides) if found.end - found.start >= rule.min_words]
+            explained[own["doc_id"]] += [(own["first"] + found.start, own["first"] + found.end) for found in exact]
+            reached = 0
+            for found in sorted(exact + align_chain(*sides, rule.max_edit_rate), key=lambda a: (a.start, -a.end)):
+                if found.end > reached and found.end - found.start >= rule.min_words:
+                    here, there = _locate(own, found.start, found.end), _locate(source, *found[2:4])
+                    passages.append((*here, *there, found.end - found.start, found.edits, None, None))
+                    reached = found.end
+        yield by_column(passages, _ALIGNED)
+        windows = _open_windows(batch.filter(is_borrowed), explained, rule.min_words)
+        yield dict.fromkeys(_ALIGNED, pa.nulls(len(windows["seed"]))) | windows
+
+
+def _open_windows(stretches: pa.RecordBatch, explained: dict[int, list], width: int) -> Columns:
+    """The windows of ``width`` words that lie in none of their document's ``explained`` ranges of words."""
+    texts = Texts(stretches["bytes"])
+    words, (doc_ids, firsts, offsets) = texts.words, numbers(stretches, "doc_id", "first", "offset")
+    is_open, xs = words.remaining >= width, np.arange(len(words)) + (firsts - words.first)[words.text]
+    for row, count in zip(*runs(doc_ids[words.text])):
+        starts, ends = np.array([(0, 0), *sorted(explained[doc_ids[words.text[row]]])]).T
+        own = slice(row, row + count)
+        is_open[own] &= np.maximum.accumulate(ends)[np.searchsorted(starts, xs[own], "right") - 1] < xs[own] + width
+    at = np.flatnonzero(is_open)
+    shifts = (offsets - texts.starts)[words.text[at]]
+    return {
+        "seed": rolling_hashes(words.hashes, width)[at].view(np.int64),
+        "doc_id": doc_ids[words.text[at]],
+        "x": xs[at],
+        "start": words.starts[at] + shifts,
+        "end": words.ends[at + width - 1] + shifts,
+    }
 
 
 def _locate(excerpt: dict, first: int, end: int) -> tuple[int, int, int]:
@@ -165,11 +255,3 @@ def _locate(excerpt: dict, first: int, end: int) -> tuple[int, int, int]:
     text, offset = excerpt["bytes"], excerpt["offset"]
     start, following = (len(text) - len(b"".join(text.split(None, words)[words:])) for words in (first, end))
     return excerpt["text_id"], offset + start, offset + len(text[:following].rstrip())
-
-
-def _outermost(passages: list[tuple]) -> Iterator[tuple]:
-    reached = {}
-    for doc_id, start, end, *rest in sorted(passages, key=lambda found: (*found[:2], -found[2], *found[3:])):
-        if end > reached.get(doc_id, 0):
-            reached[doc_id] = end
-            yield doc_id, start, end, *rest
