@@ -92,7 +92,7 @@ def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
     pairs = materialize(pairs.groupBy(*pair).agg(F.sum("weight").alias("weight")))
     shared = lookup(pairs.select(*pair), as_sources(of_largest), "source", "inner")
     return (
-        pairs.union(shared.join(of_largest, ["user_key", "product_key"]).select(*pairs.columns))
+        pairs.union(lookup(shared, of_largest, ["user_key", "product_key"], "inner").select(*pairs.columns))
         .groupBy(*pair)
         .agg(((F.sum("weight") - CHANCE_WEIGHT) / WEIGHT_UNIT).alias("evidence"))
         .where(F.col("evidence") > 0)

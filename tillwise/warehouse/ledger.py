@@ -114,7 +114,8 @@ class DeliveryLoad:
     @property
     def _revised(self) -> DataFrame:
         """The accepted rows that came with this delivery. A late payment must not bring back an old address."""
-        return self._accepted.where(F.col("delivery") == self._number)
+        revisions = self._delivered[_ORDERS].select(*RECORD_KEYS[_ORDERS]).distinct()
+        return self._accepted.join(revisions, revisions.columns, "left_semi")
 
     def _entries(self, name: str) -> DataFrame:
         """All records so far of the orders that the delivery mentions."""
