@@ -1,9 +1,8 @@
 """Documents as pieces of token ids, by a ready-made tokenizer file of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +28,9 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_PROBE = " It's  12,5 \t é ́x\n\n- -\r\n'll\x0b3\x0c4 b c "
+_MARKS = ".,;:!?"
+_BEFORE_MARKS = f"([A-Za-zÀ-ÖØ-öø-ÿ])([{_MARKS}]+)$"
+_PROBE = " It's  12,5 \t e\u0301 \u0301x\n\n- -\r\n'll\x0b3\x0c4 b c "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -61,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens.
 
-    If the tokenizer drops white space and never looks across it, each distinct word is tokenized once and a
+    If the tokenizer drops white space and splits marks from letters, each distinct word is tokenized once and a
     bounded number of them are remembered, which is several times faster. Other tokenizers get whole texts.
     """
 
@@ -69,31 +70,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._capacity, self._known = remembered_words, {}
-        self.by_word = self._ignores_white_space(json.loads(definition))
+        self._capacity = remembered_words
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.by_word = self._works_word_by_word(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
             return [self._encode_whole(text) for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts)
-        encoded = words.values.dictionary_encode()
-        ids = pa.array(self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(encoded.indices)), b"").to_pylist()
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            # Common words turn up early, so the latest entries are the ones to give up.
-            for word in list(islice(reversed(self._known), len(self._known) - 3 * self._capacity // 4)):
-                del self._known[word]
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        return found
+        return _by_distinct_words(texts.cast(pa.string()), self._look_up_without_marks).to_pylist()
+
+    def _look_up_without_marks(self, words: pa.Array) -> pa.Array:
+        """Closing marks are set apart, so that a word is not learned anew before each of them."""
+        return _by_distinct_words(pc.replace_substring_regex(words, _BEFORE_MARKS, r"\1 \2"), self._look_up)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are not remembered are tokenized."""
+        uses = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places, used = np.full(len(words), -1), uses >= 0
+        places[uses[used]] = np.flatnonzero(used)
+        new = words.filter(places < 0)
+        places[places < 0] = len(used) + np.arange(len(new))
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = [ids for call in calls for ids in self._encode_words(call.to_numpy(zero_copy_only=False).tolist())]
+        words = pa.concat_arrays([self._known_words, new])
+        ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.binary())])
+
+        # Common words turn up early, so beyond the capacity a word is remembered only while it stays in use.
+        kept = np.append(used, np.ones(len(new), bool)) | (np.arange(len(words)) < self._capacity)
+        kept &= pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED
+        self._known_words, self._known_ids = (words, ids) if kept.all() else (words.filter(kept), ids.filter(kept))
+        return ids.take(places)
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
@@ -104,16 +110,26 @@ class Encoder:
         borders = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
         return [ids[start:end] for start, end in zip(borders, borders[1:])]
 
-    def _ignores_white_space(self, definition: dict) -> bool:
-        normalizer = definition["normalizer"] or {"normalizers": []}
-        added = chain.from_iterable(token["content"] for token in definition["added_tokens"])
+    def _works_word_by_word(self, definition: dict) -> bool:
+        normalizer, splitter = definition["normalizer"] or {"normalizers": []}, self._tokenizer.pre_tokenizer
+        added = "".join(token["content"] for token in definition["added_tokens"])
         return (
             all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-            and not any(character.isspace() for character in added)
+            and not any(character.isspace() or character in _MARKS for character in added)
+            and splitter is not None
+            and all(len(splitter.pre_tokenize_str(letter + mark)) == 2 for letter in "aé" for mark in _MARKS)
             and self._encode_whole(_PROBE) == b"".join(self._encode_words(_PROBE.split()))
         )
 
 
+def _by_distinct_words(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text's words, joined. ``ids_of`` is given every distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    encoded = words.values.dictionary_encode()
+    ids = ids_of(encoded.dictionary).take(encoded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     """One encoder per worker process, so that later tasks profit from the words of earlier ones."""
