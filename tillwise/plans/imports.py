@@ -10,7 +10,7 @@ from tillwise.session import side_by_side
 from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse.ledger import DeliveryLoad, record_outcomes
+from tillwise.warehouse import ledger
 
 IMPORTED_TABLES = tuple(name for name in STAR_TABLES if name != "fact_events")
 MONEY_REPORTS = ("cac_by_channel_month", "roas_by_channel", "aov_trend", "top_category_by_state", "customer_value")
@@ -43,5 +43,5 @@ def load_delivery(
     ``history_dir``, or empty.
     """
     warehouse = Warehouse(spark, out_dir)
-    DeliveryLoad(Tables(spark, data_dir), warehouse, Tables(spark, history_dir) if history_dir else None).run()
-    return record_outcomes(warehouse)
+    ledger.load(Tables(spark, data_dir), warehouse, Tables(spark, history_dir) if history_dir else None)
+    return ledger.record_outcomes(warehouse)

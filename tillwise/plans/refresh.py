@@ -14,7 +14,7 @@ from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.outputs import Output
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse.ledger import DeliveryLoad, take_steps
+from tillwise.warehouse import ledger
 
 # From the merged star to the rows of an export.
 Report = Callable[[Tables], DataFrame]
@@ -22,18 +22,17 @@ Report = Callable[[Tables], DataFrame]
 
 def refresh(delivery: Tables, warehouse: Warehouse, history: Tables, exports: Mapping[str, Report]) -> None:
     """Load the delivery, rebuild retention and then customer value, and write the exports. Resumes after a stop."""
-    label = DeliveryLoad(delivery, warehouse, history).run()
-    star = Tables(warehouse.spark, warehouse.folder)
-    retention = warehouse.output("fact_customer_retention")
-
-    def rebuild(report: Report) -> Callable[[Output], Output]:
-        return lambda output: output.replace(report(star), label)
-
-    reports = {
-        retention: lambda star: customer_retention(load_sales(star)),
-        warehouse.output("fact_customer_value_180d"): lambda star: customer_value(retention.read(), load_sales(star)),
-    } | {warehouse.export(name): report for name, report in exports.items()}
-    take_steps(((output, rebuild(report)) for output, report in reports.items()), label)
+    spark, label = warehouse.spark, ledger.load(delivery, warehouse, history)
+    star = Tables(spark, warehouse.folder)
+
+    def rebuild(reports: Mapping[Output, Report]) -> None:
+        steps = dict.fromkeys(reports, lambda output: output.replace(reports[output](star), label))
+        ledger.take_steps(spark, steps, label)
+
+    retention, values = warehouse.output("fact_customer_retention"), warehouse.output("fact_customer_value_180d")
+    rebuild({retention: lambda star: customer_retention(load_sales(star))})
+    rebuild({values: lambda star: customer_value(retention.read(), load_sales(star))})
+    rebuild({warehouse.export(name): report for name, report in exports.items()})
 
 
 def churn_export(star: Tables) -> DataFrame:

@@ -6,20 +6,20 @@ ledger and the quarantine are divided by ranges of order ids, and a load reads o
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from functools import cached_property, partial
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import prefilter, union_all
-from tillwise.session import small_frame
+from tillwise.session import side_by_side, small_frame
 from tillwise.sources.files import Folder
 from tillwise.sources.outputs import Output
 from tillwise.sources.records import check_records
 from tillwise.sources.schemas import RAW_TABLES, RECORD_KEYS, schema_of
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
@@ -28,121 +28,100 @@ from tillwise.warehouse.delivery import NO_ORDER, accepted_orders, check_parts,
 
 log = logging.getLogger(__name__)
 
-Step = tuple[StoredTable | Output, Callable]
-
 _ORDERS, _PAYMENTS, _LINES = RAW_TABLES
 _LOADS = "delivery INT, label STRING, folder STRING, landed_through MAP<STRING, BIGINT>"
 
 
-def take_steps(steps: Iterable[Step], label: str) -> None:
-    """Call each step with its table, unless the table's last change already carries ``label``."""
-    for table, step in steps:
+def take_steps(spark: SparkSession, steps: Mapping[StoredTable | Output, Callable], label: str) -> None:
+    """Call independent steps side by side, each with its table, unless that already carries ``label``."""
+
+    def take(table: StoredTable | Output) -> None:
         if table.has(label):
             log.info("%s is up to date", table.path)
         else:
             log.info("Updating %s", table.path)
-            step(table)
+            steps[table](table)
 
+    side_by_side(spark, take, steps)
 
-class DeliveryLoad:
-    """One delivery's way into the dates, customers, orders and lines of a warehouse.
 
-    A table that the warehouse lacks starts from ``history`` if that has it, and else empty. The delivery may
-    leave out its lines. Of a folder that ``ingest`` fills, only what has landed since the last load is read.
-    """
+def load(delivery: Tables, warehouse: Warehouse, history: Tables | None = None) -> str:
+    """Merge a delivery into dates, customers, orders and lines, and return the label of the warehouse's last one.
 
-    def __init__(self, delivery: Tables, warehouse: Warehouse, history: Tables | None = None):
-        self.sources = [name for name in RAW_TABLES if name != _LINES or name in delivery]
-        delivery.require(self.sources)
-        self.delivery, self.warehouse, self.history = delivery, warehouse, history
-        self.label = delivery.fingerprint(self.sources)
-        self._folder = Folder(delivery.spark, delivery.folder).uri
-        self._landed_through = {name: delivery.last_batch(name) for name in self.sources}
-        self._loads = warehouse.table("ledger/loads").declare(StructType.fromDDL(_LOADS))
-        self._last = self._loads.read().orderBy(F.desc("delivery")).first()
-        self._number = self._last.delivery + 1 if self._last else 1
-
-    def run(self) -> str:
-        """Go on from the first unfinished step, and return the label of the last delivery that the warehouse holds.
-
-        A delivery that has been loaded before changes nothing.
-        """
-        if self._last and not self._loads.read().where(F.col("label") == self.label).isEmpty():
-            return self._last.label
-        take_steps(self._steps(), self.label)
-        return self.label
-
-    def _steps(self) -> list[Step]:
-        return [
-            *((_ledger(self.warehouse, name), partial(self._enter, name)) for name in self.sources),
-            *((quarantine(self.warehouse, name), partial(self._set_aside, name)) for name in self.sources),
-            (self._star("dim_date"), lambda table: merges.extend_calendar(table, self._revised, self.label)),
-            (self._star("dim_users"), lambda table: merges.merge_users(table, self._revised, self.label)),
-            (self._star("fact_orders"), self._merge_orders),
-            *([(self._star("fact_order_items"), self._merge_lines)] if _LINES in self.sources else []),
-            (self._loads, self._close),
-        ]
-
-    def _star(self, name: str) -> StoredTable:
-        table = self.warehouse.table(name)
-        if table.exists():
-            return table
-        if self.history and name in self.history:
-            return table.replace(merges.as_stored(self.history[name].distinct(), name))
-        return table.declare(merges.as_stored(small_frame(table.spark, [], schema_of(name).toDDL()), name).schema)
-
-    @cached_property
-    def _delivered(self) -> dict[str, DataFrame]:
-        earlier = self._loads.read().where(F.col("folder") == self._folder).orderBy(F.desc("delivery")).first()
-        loaded = earlier.landed_through if earlier else {}
-        rows = {name: self.delivery.batches(name, loaded.get(name), end) for name, end in self._landed_through.items()}
-        return {name: merges.with_order_range(records) for name, records in rows.items()}
-
-    @cached_property
-    def _mentioned(self) -> DataFrame:
-        orders = union_all(rows.select("order_id", "order_range") for rows in self._delivered.values())
-        return materialize(orders.distinct())
-
-    @cached_property
-    def _ranges(self) -> list[int]:
-        return _ledger(self.warehouse, _ORDERS).partitions_of(self._mentioned)
-
-    @cached_property
-    def _accepted(self) -> DataFrame:
-        return materialize(accepted_orders(self._entries(_ORDERS)))
-
-    @property
-    def _revised(self) -> DataFrame:
-        """The accepted rows that came with this delivery. A late payment must not bring back an old address."""
-        revisions = self._delivered[_ORDERS].select(*RECORD_KEYS[_ORDERS]).distinct()
-        return self._accepted.join(revisions, revisions.columns, "left_semi")
+    A stopped load goes on with its unfinished steps, and a finished one changes nothing when run again. A table
+    that the warehouse lacks starts from ``history`` if that has it, and else empty. The delivery may leave out
+    its lines. Of a folder that ``ingest`` fills, only what has landed since the last load is read.
+    """
+    spark, sources = warehouse.spark, [name for name in RAW_TABLES if name != _LINES or name in delivery]
+    delivery.require(sources)
+    label, folder = delivery.fingerprint(sources), Folder(spark, delivery.folder).uri
+    landed = {name: delivery.last_batch(name) for name in sources}
+    loads = warehouse.table("ledger/loads").declare(StructType.fromDDL(_LOADS))
+    last_number, last_label, is_loaded, loaded = loads.read().agg(
+        F.zeroifnull(F.max("delivery")),
+        F.max_by("label", "delivery"),
+        F.bool_or(F.col("label") == label),
+        F.max_by("landed_through", F.when(F.col("folder") == folder, F.col("delivery"))),
+    ).first()
+    if is_loaded:
+        return last_label
+    records = {name: delivery.batches(name, (loaded or {}).get(name), landed[name]) for name in sources}
+    _Merge(records, warehouse, last_number + 1, label).run(history)
+    loads.append(small_frame(spark, [(last_number + 1, label, folder, landed)], _LOADS), label)
+    return label
+
+
+class _Merge:
+    """The steps by which the raw ``records`` of one delivery reach the ledger, the quarantine and the star."""
+
+    def __init__(self, records: Mapping[str, DataFrame], warehouse: Warehouse, number: int, label: str):
+        self._records = {name: merges.with_order_range(rows) for name, rows in records.items()}
+        self._warehouse, self._number, self._label = warehouse, number, label
+        orders = union_all(rows.select("order_id", "order_range") for rows in self._records.values())
+        self._mentioned = materialize(orders.distinct())
+        self._ranges = _ledger(warehouse, _ORDERS).partitions_of(self._mentioned)
+
+    def run(self, history: Tables | None) -> None:
+        warehouse, label, sources = self._warehouse, self._label, list(self._records)
+        take_steps(warehouse.spark, {_ledger(warehouse, name): partial(self._enter, name) for name in sources}, label)
+
+        accepted = materialize(accepted_orders(self._entries(_ORDERS)))
+        # Customers go only by the revisions of this delivery. A late payment must not bring back an old address.
+        revisions = self._records[_ORDERS].select(*RECORD_KEYS[_ORDERS]).distinct()
+        revised = accepted.join(revisions, revisions.columns, "left_semi")
+        changes = {
+            "fact_orders": partial(self._merge_orders, accepted),
+            **({"fact_order_items": partial(self._merge_lines, accepted)} if _LINES in sources else {}),
+            "dim_users": lambda table: merges.merge_users(table, revised, label),
+            "dim_date": lambda table: merges.extend_calendar(table, revised, label),
+        }
+        tables = side_by_side(warehouse.spark, lambda name: _star_table(warehouse, name, history), changes)
+        rejections = {quarantine(warehouse, name): partial(self._set_aside, name, accepted) for name in sources}
+        take_steps(warehouse.spark, dict(zip(tables, changes.values())) | rejections, label)
+        release(self._mentioned, accepted)
 
     def _entries(self, name: str) -> DataFrame:
         """All records so far of the orders that the delivery mentions."""
-        return _ledger(self.warehouse, name).read(self._ranges).join(self._mentioned, "order_id", "left_semi")
+        return _ledger(self._warehouse, name).read(self._ranges).join(self._mentioned, "order_id", "left_semi")
 
     def _enter(self, name: str, ledger: StoredTable) -> None:
-        records = self._delivered[name].distinct().withColumn("delivery", F.lit(self._number))
+        records = self._records[name].distinct().withColumn("delivery", F.lit(self._number))
         if ledger.exists():
             known = prefilter(ledger.read(self._ranges), self._mentioned, ["order_id"])
             records = records.join(known, list(RECORD_KEYS[name]), "left_anti")
-        ledger.append(records, self.label)
+        ledger.append(records, self._label)
 
-    def _set_aside(self, name: str, table: StoredTable) -> None:
+    def _set_aside(self, name: str, accepted: DataFrame, table: StoredTable) -> None:
         entries = self._entries(name)
-        checked = check_records(entries, name) if name == _ORDERS else check_parts(entries, name, self._accepted)
-        others = table.declare(checked.rejected.schema).read(self._ranges).join(self._mentioned, "order_id", "anti")
-        table.replace_partitions(others.unionByName(checked.rejected), self._ranges, self.label)
+        rejected = (check_records(entries, name) if name == _ORDERS else check_parts(entries, name, accepted)).rejected
+        others = table.declare(rejected.schema).read(self._ranges).join(self._mentioned, "order_id", "left_anti")
+        table.replace_partitions(others.unionByName(rejected), self._ranges, self._label)
 
-    def _merge_orders(self, table: StoredTable) -> None:
-        merges.merge_orders(table, order_facts(self._accepted, self._entries(_PAYMENTS)), self.label)
+    def _merge_orders(self, accepted: DataFrame, table: StoredTable) -> None:
+        merges.merge_orders(table, order_facts(accepted, self._entries(_PAYMENTS)), self._label)
 
-    def _merge_lines(self, table: StoredTable) -> None:
-        merges.merge_lines(table, line_facts(self._accepted, self._entries(_LINES)).good, self.label)
-
-    def _close(self, loads: StoredTable) -> None:
-        load = (self._number, self.label, self._folder, self._landed_through)
-        loads.append(small_frame(loads.spark, [load], _LOADS), self.label)
+    def _merge_lines(self, accepted: DataFrame, table: StoredTable) -> None:
+        merges.merge_lines(table, line_facts(accepted, self._entries(_LINES)).good, self._label)
 
 
 def quarantine(warehouse: Warehouse, source: str) -> StoredTable:
@@ -186,3 +165,12 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def _ledger(warehouse: Warehouse, source: str) -> StoredTable:
     return warehouse.table(f"ledger/{source}", "order_range")
+
+
+def _star_table(warehouse: Warehouse, name: str, history: Tables | None) -> StoredTable:
+    table = warehouse.table(name)
+    if table.exists():
+        return table
+    if history and name in history:
+        return table.replace(merges.as_stored(history[name].distinct(), name))
+    return table.declare(merges.as_stored(small_frame(table.spark, [], schema_of(name).toDDL()), name).schema)
