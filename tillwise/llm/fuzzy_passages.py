@@ -107,17 +107,18 @@ def _with_source(seeds: DataFrame, **columns: str) -> DataFrame:
 
 def _join_windows(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages made of consecutive windows that equal consecutive windows of an earlier document."""
-    matches = _with_source(windows, source_start="start").where(F.col("doc_id") != F.col("source_doc_id"))
+    matches = _with_source(windows, source_start="start", source_end="end")
     diagonal = ["doc_id", "source_doc_id", "shift"]
     return (
-        matches.withColumn("shift", F.col("source_start") - F.col("start"))
+        matches.where(F.col("doc_id") != F.col("source_doc_id"))
+        .withColumn("shift", F.col("source_start") - F.col("start"))
         .withColumn("run", F.col("x") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("x")))
         .groupBy(*diagonal, "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.min("source_start").alias("source_start"),
-            (F.max("end") + F.col("shift")).alias("source_end"),
+            F.max("source_end").alias("source_end"),
             (F.count("*") + rule.min_words - 1).alias("n_words"),
             F.lit(0).alias("edits"),
         )
