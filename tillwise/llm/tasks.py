@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.llm.arrays import runs
+from tillwise.session import missing_settings
 from tillwise.shipping import ship_package
 
 # Arrays or lists of equal length, by column name.
@@ -22,6 +23,8 @@ CHUNK_BYTES = 1 << 18
 # A row counts as this many bytes more than its text, which bounds the number of rows in a chunk.
 _ROW_BYTES = 64
 _RECORDS_AT_ONCE = 512
+# Both Spark and Python hold several copies of a batch outside the heap, and chunks gain nothing from large ones.
+_UNLESS_CHOSEN = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def map_batches(
@@ -120,6 +123,8 @@ def _parts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
 
 def _batch_maker(spark: SparkSession, columns: str) -> Callable[[Columns], pa.RecordBatch]:
     ship_package(spark)
+    for name, value in missing_settings(spark, _UNLESS_CHOSEN).items():
+        spark.conf.set(name, value)
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return lambda values: pa.record_batch([values[name] for name in schema.names], schema=schema)
 

@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
                     part = ids[at : at + piece_bytes]
                     pieces.append((doc_id, piece, piece * max_tokens, len(part) // ID_TYPE.itemsize, part))
             yield by_column(pieces, ("doc_id", "piece", "start", "length", "ids"))
+        pa.default_memory_pool().release_unused()
 
     texts = unique_rows(id_and_text(docs)).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     return map_batches(texts, tokenize, "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY")
