@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import STEP, eight_bytes, hash_spans, minimizers, owners, ranges, runs
 from tillwise.llm.deep_shallow import suffix_ranks
-from tillwise.llm.frames import id_and_text, part_of, unique_rows, with_group_totals
+from tillwise.llm.frames import id_and_text, part_of, settle, unique_rows, with_group_totals
 from tillwise.llm.spans import cut_documents, merge_spans, remaining_bytes
 from tillwise.llm.tasks import Columns, chunks, map_batches, numbers, whole_groups
 from tillwise.llm.texts import Texts
 from tillwise.operators.joins import union_all
-from tillwise.sources.scratch import materialize
 
 REPEAT_BYTES = 400
 BUCKET_BYTES = 1 << 18
@@ -69,7 +68,7 @@ def _repeated_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFram
     for core in chain((max(2 * length // 5, _SHORTEST_CORE), length - length // 16), repeat(length)):
         buckets = _buckets(segments, length, core, max(bucket_bytes, 4 * length))
         sort = partial(_sort_buckets, length=length)
-        outcome = materialize(map_batches(buckets, sort, "doc_id LONG, start LONG, end LONG, bytes BINARY"))
+        outcome = settle(map_batches(buckets, sort, "doc_id LONG, start LONG, end LONG, bytes BINARY"))
         found.append(outcome.where(F.col("end").isNotNull()).drop("bytes"))
         segments = outcome.where(F.col("end").isNull()).drop("end")
         if segments.isEmpty():
