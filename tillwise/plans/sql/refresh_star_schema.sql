@@ -17,6 +17,7 @@ WITH accepted AS (
     FROM (
         SELECT unnest(generate_series(min(purchased_at)::DATE, max(purchased_at)::DATE, INTERVAL 1 DAY)) AS day
         FROM accepted
+    )
 ), dated AS (
     SELECT * FROM merged LEFT JOIN (
         SELECT * FROM dim_date UNION ALL SELECT * FROM needed ANTI JOIN dim_date USING (date_key)
