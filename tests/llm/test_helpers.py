@@ -2,17 +2,20 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, with_columns_named, words_of
 from tests.support import frame, tuples
+from tillwise.llm import frames
 from tillwise.llm.arrays import hash_spans, minimizers, mix, rolling_hashes
-from tillwise.llm.frames import unique_rows, with_group_totals
+from tillwise.llm.frames import unique_rows, with_group_totals, without_documents
 from tillwise.llm.spans import cut_documents, merge_spans
 from tillwise.llm.tasks import chunks, whole_groups
 from tillwise.llm.texts import Characters, Texts
+from tillwise.session import temporary_settings
 
 TEXTS = st.lists(st.none() | st.text("aB é\t\n\x0b\x00 🙂", max_size=40), max_size=6)
 SMALL_NUMBERS = st.lists(st.integers(0, 2), max_size=40)
@@ -80,6 +83,15 @@ def test_a_hot_group_meets_its_totals_in_several_tasks(hostile):
     assert len({row[2] for row in found}) > 250 / 3
 
 
+@pytest.mark.parametrize("unwanted, join", [(3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_only_a_bounded_number_of_ids_is_broadcast(spark, monkeypatch, unwanted, join):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", 3)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        kept = without_documents(documents(spark, "abcdef"), documents(spark, "x" * unwanted))
+        assert join in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row[0] for row in tuples(kept)) == list(range(unwanted, 6))
+
+
 def test_touching_and_nested_spans_merge(spark):
     rows = [(1, 0, 9), (1, 2, 3), (1, 9, 12), (1, 13, 14), (1, 13, 14)]
     spans = frame(spark, "doc_id LONG, start LONG, end LONG", rows)

@@ -92,7 +92,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows, unchanged, under whose id no benchmark passage is found. Rows without an id go as well."""
     docs = docs.where(F.col("doc_id").isNotNull())
-    return without_documents(docs, materialize(find_contamination(docs, benchmark, rule).select("doc_id").distinct()))
+    return without_documents(docs, find_contamination(docs, benchmark, rule).select("doc_id").distinct())
 
 
 def _scan(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:

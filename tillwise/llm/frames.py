@@ -11,6 +11,8 @@ from tillwise.sources.scratch import materialize
 
 # A group's parts are noted in the bits of up to so many BIGINTs.
 _MASK_BITS, _MAX_MASKS = 64, 32
+# So many entries of a few numbers each take about 100 MB as a broadcast.
+MAX_BROADCAST_ENTRIES = 2_000_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -71,10 +73,24 @@ def part_of(parts: ColumnOrName, *values: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(F.lit("part"), *values), parts)
 
 
+def broadcast_if_few(notes: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Write down ``notes`` on some documents, and mark them for broadcast if a count shows that they are few.
+
+    Joining them otherwise shuffles every text, which justifies more than the session's usual limit, unless that
+    turns broadcasts off. A row must hold just a few numbers, or a few for each of its ``entries``.
+    """
+    notes, spark = settle(notes), notes.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return notes
+    count = notes.count() if entries is None else notes.agg(F.zeroifnull(F.sum(entries))).first()[0]
+    return F.broadcast(notes) if count <= MAX_BROADCAST_ENTRIES else notes
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     key = unused_name(docs, "unwanted")
-    return docs.join(unwanted.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), "left_anti")
+    ids = broadcast_if_few(unwanted.select(F.col("doc_id").alias(key)))
+    return docs.join(ids, F.col("doc_id") == F.col(key), "left_anti")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import runs
-from tillwise.llm.frames import id_and_text, part_of, unique_rows, with_group_totals, without_documents
+from tillwise.llm.frames import (
+    broadcast_if_few,
+    id_and_text,
+    part_of,
+    settle,
+    unique_rows,
+    with_group_totals,
+    without_documents,
+)
 from tillwise.llm.minhash import CirculantMinHash, sole_holders
 from tillwise.llm.tasks import Columns, chunks, lists, map_batches, map_groups, numbers, text_function
 from tillwise.operators.graph import connected_components
@@ -59,8 +67,8 @@ def _groups(docs: DataFrame, similarity: CirculantMinHash, block_shingles: int)
     equals = with_group_totals(worded.select("doc_id", "digest"), "digest", "doc_id", a=F.min("doc_id"))
     copies = materialize(equals.where(F.col("doc_id") != F.col("a")).select("a", F.col("doc_id").alias("b")))
 
-    buckets = materialize(_shared_buckets(worded.join(copies, F.col("doc_id") == F.col("b"), "left_anti")))
-    members = materialize(_pools(buckets, block_shingles).join(docs, "doc_id"))
+    buckets = settle(_shared_buckets(worded.join(copies, F.col("doc_id") == F.col("b"), "left_anti")))
+    members = settle(broadcast_if_few(_pools(buckets, block_shingles)).join(docs, "doc_id"))
     links = materialize(_verify(_neighboring_blocks(members), similarity))
     components = _components(copies.union(links))
     divided = members.where(F.col("blocks") > 1)

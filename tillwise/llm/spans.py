@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import unused_name
+from tillwise.llm.frames import broadcast_if_few, unused_name
 from tillwise.llm.tasks import Columns, text_function
 from tillwise.llm.texts import as_bytes
 
@@ -15,7 +15,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     """From rows of ``doc_id``, ``start`` and ``end``, each document's maximal ``spans`` as one ascending array."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    merged = (
         spans.select("doc_id", "start", "end", (F.col("start") > reached).alias("after_gap"))
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "span")
@@ -23,6 +23,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    return broadcast_if_few(merged, F.size("spans"))
 
 
 def remaining_bytes(spark: SparkSession, text: str, spans: str, whole_characters: bool = False) -> Column:
