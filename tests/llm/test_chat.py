@@ -1,4 +1,4 @@
-"""Formatted conversations must give back their turns. All turns here are made up for the tests."""
+"""Formatted conversations must give back their turns."""
 
 import hashlib
 
@@ -14,6 +14,7 @@ from tillwise.llm.chat_templates import CHATML, ChatTemplate, Turn, parse_chatml
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "%0A", "x", "y"]
 HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+# Like every conversation in this module, this one is made up for the test.
 TURNS = [Turn("user", " hi "), Turn("assistant", "[think]hm[/think]yes"), Turn("user", ""), Turn("assistant", "no")]
 
 
@@ -83,7 +84,7 @@ def test_digests_of_odd_and_long_conversations(hostile, part_turns):
 def test_a_template_of_the_caller_and_no_rows(spark):
     template = ChatTemplate(lambda turns: " / ".join(turn.text for turn in turns) + ".")
     turns = frame(spark, COLUMNS, [(1, 0, "user", "a"), (1, 1, "assistant", "bc")])
-    ((*_, text, rewrites_history, located),) = tuples(format_conversations(turns, template))
-    assert (text, rewrites_history) == ("a / bc.", True)
+    ((_, _, text, rewrites_history, located, divided),) = tuples(format_conversations(turns, template))
+    assert (text, rewrites_history, divided) == ("a / bc.", True, False)
     assert [tuple(turn.values()) for turn in located] == [("user", 0, 1, False), ("assistant", 4, 6, True)]
     assert tuples(read_back_chatml(format_conversations(frame(spark, COLUMNS, [])))) == []

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import nulls_last
 from tillwise.llm.chat_templates import CHATML, ChatTemplate, Turn, parse_chatml, render_incrementally, unescape_chatml
 from tillwise.llm.tasks import map_records
+from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.sequences import in_sequence, row_number
+from tillwise.operators.skew import HotKeys
+from tillwise.sources.scratch import materialize
 
 PART_TURNS = 512
 # A later part is rendered after this many turns of the part before: an even number, so that roles keep their places.
@@ -33,40 +36,60 @@ def format_conversations(
 
     Rows are ordered by turn with nulls last, then by role and text. Repeated rows are turns of their own. A null
     role or text is empty, and rows without an id form one conversation. One of more than ``part_turns`` comes as
-    several rows, to be read in order of ``part``. They add up to the whole for any template that looks back
-    no further than two turns.
+    several ``divided`` rows, to be read in order of ``part``. They add up to the whole for any template that
+    looks back no further than two turns. All other conversations are shuffled just once.
     """
     if part_turns < _HISTORY_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even and positive")
     texts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
-    numbered = in_sequence(rows, ["conv_id"], [*nulls_last("turn"), "role", "text"], number=row_number())
+    # Unlike a bare id, a struct of it also matches where the id is null.
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts).withColumn("key", F.struct("conv_id"))
+    too_long = materialize(rows.groupBy("key").count().where(F.col("count") > part_turns).select("key"))
+    hot = HotKeys(rows, "key")
+    whole = lookup(rows, too_long, "key", "left_anti", hot).withColumns({"part": F.lit(0), "is_new": F.lit(True)})
+    formatted = _render(whole, template, loss_role).withColumn("divided", F.lit(False))
+    if too_long.isEmpty():
+        return formatted
+    parts = _in_parts(lookup(rows, too_long, "key", "left_semi", hot).drop("key"), part_turns)
+    return formatted.union(_render(parts, template, loss_role).withColumn("divided", F.lit(True)))
+
+
+def read_back_chatml(formatted: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests of what each conversation's ChatML text and loss mask really hold.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256``
+    cover the unescaped text under the mask. A conversation's parts stream through, one at a time.
+    """
+    divided = formatted.where("divided").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = (formatted.where(~F.col("divided")), divided)
+    return union_all(map_records(rows, _digest_conversations, _SUMMARY) for rows in in_order)
+
+
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn in its ``part``, where it ``is_new``, and the last turns of a part once more in the next."""
+    numbered = in_sequence(rows, ["conv_id"], _turn_order(), number=row_number())
     own_part, later_part = (F.expr(f"(number - 1 + {ahead}) div {part_turns}") for ahead in (0, _HISTORY_TURNS))
-    parts = numbered.drop("turn").withColumn("part", F.explode(F.sequence(own_part, later_part)))
+    parts = numbered.withColumn("part", F.explode(F.sequence(own_part, later_part)))
+    return parts.withColumn("is_new", F.col("part") == own_part)
+
 
+def _turn_order() -> list:
+    return [*nulls_last("turn"), "role", "text"]
+
+
+def _render(parts: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
     def render_parts(records: Iterable[dict]) -> Iterator[tuple]:
         for (conv_id, part), group in groupby(records, itemgetter("conv_id", "part")):
             history, new = [], []
             for row in group:
-                turn = template.escape(Turn(row["role"], row["text"]))
-                (new if row["number"] > part * part_turns else history).append(turn)
+                (new if row["is_new"] else history).append(template.escape(Turn(row["role"], row["text"])))
             if new:
                 text, spans, rewrites_history = render_incrementally(template.render, new, history)
                 located = [(turn.role, *span, turn.role == loss_role) for turn, span in zip(new, spans)]
                 yield conv_id, part, text, rewrites_history, located
 
-    ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "number")
-    return map_records(ordered, render_parts, _FORMATTED)
-
-
-def read_back_chatml(formatted: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of what each conversation's ChatML text and loss mask really hold.
-
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. A conversation's parts stream through, one at a time.
-    """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_records(ordered, _digest_conversations, _SUMMARY)
+    ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
+    return map_records(ordered.select("conv_id", "part", "is_new", "role", "text"), render_parts, _FORMATTED)
 
 
 def _digest_conversations(records: Iterable[dict]) -> Iterator[tuple]:
