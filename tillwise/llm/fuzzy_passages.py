@@ -14,6 +14,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from tillwise.llm.arrays import minimizers, mix, owners, rolling_hashes, runs
 from tillwise.llm.chaining import align_chain, collinear_chains, exact_stretches
 from tillwise.llm.frames import id_and_text, settle, unique_rows, with_group_totals
 from tillwise.llm.spans import cut_documents
-from tillwise.llm.tasks import Columns, by_column, chunks, map_batches, numbers, whole_groups
+from tillwise.llm.tasks import Columns, by_column, chunks, map_batches, map_records, numbers, whole_groups
 from tillwise.llm.texts import Texts
 from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import release
@@ -68,7 +70,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     """A row for each passage that ``doc_id`` shares with the smaller ``source_doc_id``.
 
     ``start`` and ``end``, and their like in the source, count UTF-8 bytes. The passage has ``n_words``, and its
-    alignment ``edits``. One that lies inside another of the same document is not listed, nor are repeats within
+    alignment ``edits``. One that others of the same document cover is not listed, nor are repeats within
     one document. Rows without an id are left out, and of rows with one id the greatest text counts.
     """
     return _passages(unique_rows(id_and_text(docs)), rule)
@@ -89,13 +91,17 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     with_text = lookup(requests, docs.toDF("text_id", "text"), "text_id", "inner")
     excerpts = map_batches(with_text, _cut_excerpts, _EXCERPTS)
     paired = excerpts.repartition("doc_id").sortWithinPartitions("doc_id", "chain", "text_id")
-    columns = ", ".join(f"{name} LONG" for name in _ALIGNED)
-    aligned = settle(map_batches(paired, partial(_align_excerpts, rule=rule), columns))
+    aligned = settle(map_batches(paired, partial(_align_excerpts, rule=rule), _longs(_ALIGNED)))
     release(requests)
 
     is_window = F.col("seed").isNotNull()
     hidden = _join_windows(aligned.where(is_window).select("seed", "doc_id", "x", "start", "end"), rule)
-    return _outermost(aligned.where(~is_window).select(*_PASSAGE).union(hidden.select(*_PASSAGE)))
+    found = aligned.where(~is_window).select(*_PASSAGE).union(hidden.select(*_PASSAGE)).repartition("doc_id")
+    return map_records(found.sortWithinPartitions("doc_id", "start", "edits", *_PASSAGE[2:]), _fewest, _longs(_PASSAGE))
+
+
+def _longs(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} LONG" for name in names)
 
 
 def _with_source(seeds: DataFrame, **columns: str) -> DataFrame:
@@ -125,10 +131,18 @@ def _join_windows(windows: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "edits", "source_doc_id", "source_start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return passages.withColumn("reached", reached).where(F.col("end") > F.zeroifnull("reached")).drop("reached")
+def _fewest(passages: Iterable[dict]) -> Iterator[tuple]:
+    """Of passages in order of document and start, the fewest that cover what all of them do."""
+    for _, own in groupby(passages, itemgetter("doc_id")):
+        covered, furthest = 0, None
+        for passage in own:
+            if furthest and passage["start"] > covered:
+                yield tuple(furthest.values())
+                covered, furthest = furthest["end"], None
+            if passage["end"] > (furthest["end"] if furthest else covered):
+                covered, furthest = max(covered, passage["start"]), passage
+        if furthest:
+            yield tuple(furthest.values())
 
 
 def _pick_seeds(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
