@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, edit_distance, with_columns_named
 from tests.support import frame, tuples
 from tillwise.llm import jobs
-from tillwise.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_contamination
+from tillwise.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_contamination, passage_blocks
 
 
 def benchmark(spark, texts):
@@ -23,7 +23,7 @@ def test_the_filter_loses_no_match_and_alignments_are_best(rule):
         for edits in range(0, len(item) // 3, 2)
         for before, after in ((0, 6), (7, 0))
     ]
-    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
+    index = PassageIndex(pa.table(rule.passages(pa.record_batch({"item_id": range(len(items)), "text": items}))), rule)
     found = {}
     for matches in index.matches(pa.record_batch({"doc_id": range(len(texts)), "text": texts})):
         for row in pa.table(matches).to_pylist():
@@ -57,6 +57,15 @@ def test_spans_parts_and_odd_texts(spark, block_characters):
     assert texts[1][found[1]["start"] : found[1]["end"]] in long and found[1]["matched_chars"] < found[1]["item_chars"]
 
 
+def test_an_item_longer_than_a_block_is_spread_over_blocks_and_found_whole(hostile):
+    item = Writer().text(500)
+    items = benchmark(hostile, [item])
+    sizes = [size for _, size in tuples(passage_blocks(items, MatchRule(), 1000).groupBy("block").sum("chars"))]
+    assert sum(sizes) == len(item) > 2000 and max(sizes) < 1000 + 2 * MatchRule().passage_chars
+    found = find_contamination(documents(hostile, [item]), items, block_characters=1000)
+    assert tuples(found) == [(0, 0, 0, len(item), len(item), len(item), 0)]
+
+
 def test_periodic_text_with_many_hits(spark):
     found = find_contamination(documents(spark, ["ab" * 40_000, "ab" * 20]), benchmark(spark, ["ab" * 50]))
     assert tuples(found.select("doc_id", "edits")) == [(0, 0)]

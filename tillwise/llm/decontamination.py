@@ -4,11 +4,10 @@ An edit destroys at most q of a passage's q-grams. So a copy of m characters wit
 m + 1 - q(k + 1) of them, and they lie on at most k + 1 adjacent diagonals. Shared q-grams are counted in bands of
 diagonals that overlap by that much, and only bands that reach the bound are aligned. The filter loses no match.
 
-The corpus is never shuffled. The benchmark is sent to the executors in blocks of a bounded size, and the corpus
-is scanned once per block.
+The corpus is never shuffled. Spark cuts the benchmark into passages and counts them off into blocks, whose size is
+so bounded however long an item is. One block at a time is sent to the executors, and the corpus is scanned for it.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,18 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import STEP, eight_bytes, owners, ranges, runs
-from tillwise.llm.frames import id_and_text, part_of, without_documents
-from tillwise.llm.tasks import Columns, chunks, map_batches
+from tillwise.llm.frames import id_and_text, without_documents
+from tillwise.llm.tasks import Columns, chunks, lists, map_batches
 from tillwise.llm.texts import Characters
 from tillwise.operators.joins import union_all
-from tillwise.sources.scratch import materialize
+from tillwise.operators.sequences import in_sequence, running_sum
+from tillwise.sources.scratch import materialize, release
 
 BLOCK_CHARACTERS = 1_000_000
 _SCANNED_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 1 << 11
 _NO_CHARACTER = np.uint32(2**32 - 1)
-_MATCHES = "doc_id LONG, item_id LONG, item_chars LONG, passage LONG, chars LONG, edits LONG, start LONG, end LONG"
+_PASSAGE = "item_id LONG, item_chars LONG, passage LONG, chars LONG"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class MatchRule:
 
     An item is cut into as many equal passages of at least ``passage_chars`` as it can be. A passage is found if
     some part of the document is within ``edit_rate`` edits per character of it. A copy of the whole item within
-    that rate has at least one such passage, and so does a copy of a long enough part.
+    that rate has at least one such passage, and so does an exact excerpt that is as long as two passages.
 
     Items under ``min_chars`` would be found by chance and are not searched for. Those of just a few q-grams
     get no more edits than leave one q-gram intact.
@@ -60,6 +60,22 @@ class MatchRule:
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
+    def passages(self, items: pa.RecordBatch) -> Columns:
+        """Each ``passage`` of each item, numbered from 0, with its ``chars`` and their folded ``codes``."""
+        characters = Characters(items["text"])
+        item_chars = characters.lengths - 2
+        counts = np.maximum(item_chars // self.passage_chars, 1) * (item_chars >= self.min_chars)
+        rows, numbers = owners(counts), ranges(0, counts)
+        starts, ends = (item_chars[rows] * border // counts[rows] for border in (numbers, numbers + 1))
+        codes = characters.codes[ranges(characters.starts[rows] + 1 + starts, ends - starts)]
+        return {
+            "item_id": items["item_id"].take(rows),
+            "item_chars": item_chars[rows],
+            "passage": numbers,
+            "chars": ends - starts,
+            "codes": lists(codes, ends - starts),
+        }
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_characters: int = BLOCK_CHARACTERS
@@ -70,11 +86,10 @@ def find_contamination(
     ``start`` and ``end`` of the document. Null and empty texts match nothing. Rows with the same id, null
     included, are reported together. ``block_characters`` bounds each broadcast and does not change the result.
     """
-    docs, items = id_and_text(docs), benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.where(F.col("text").isNotNull()).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_characters)
-    block_of_item = part_of(F.lit(blocks), "item_id", "text")
-    matches = union_all(_scan(docs, items.where(block_of_item == block), rule) for block in range(blocks))
+    docs, passages = id_and_text(docs), passage_blocks(benchmark, rule, block_characters)
+    blocks = range((passages.agg(F.max("block")).first()[0] or 0) + 1)
+    matches = union_all(_scan(docs, passages.where(F.col("block") == block), rule) for block in blocks)
+    release(passages)
     return (
         matches.groupBy("doc_id", "item_id", "passage")
         .agg(F.min(F.struct("edits", "start", "end", "chars", "item_chars")).alias("best"))
@@ -95,32 +110,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     return without_documents(docs, find_contamination(docs, benchmark, rule).select("doc_id").distinct())
 
 
-def _scan(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+def passage_blocks(benchmark: DataFrame, rule: MatchRule, block_characters: int) -> DataFrame:
+    """The written passages, each with its ``block``. None exceeds ``block_characters`` by as much as a passage."""
+
+    def cut_items(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(rule.passages, chunks(batches, "text"))
+
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    passages = materialize(map_batches(items, cut_items, f"{_PASSAGE}, codes ARRAY<INT>"))
+    drawn = passages.withColumn("lot", F.xxhash64(*passages.columns))
+    counted = in_sequence(drawn, [], ["lot"], so_far=running_sum("chars"))
+    blocks = materialize(counted.select(*passages.columns, F.expr(f"(so_far - 1) div {block_characters} AS block")))
+    release(passages)
+    return blocks
+
+
+def _scan(docs: DataFrame, passages: DataFrame, rule: MatchRule) -> DataFrame:
     """The matches of one block's passages. They are written, so that only one block is held at a time."""
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items.toArrow(), rule))
+    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(passages.toArrow(), rule))
 
     def match_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text", _SCANNED_AT_ONCE):
             yield from index.value.matches(chunk)
 
-    matches = materialize(map_batches(docs, match_passages, _MATCHES))
+    columns = f"doc_id LONG, {_PASSAGE}, edits LONG, start LONG, end LONG"
+    matches = materialize(map_batches(docs, match_passages, columns))
     index.destroy()
     return matches
 
 
 class PassageIndex:
-    """The passages of some benchmark items, with a hash table from q-grams to their places in them."""
+    """Rows of :meth:`MatchRule.passages`, with a hash table from q-grams to their places in them."""
 
-    def __init__(self, items: pa.Table, rule: MatchRule):
-        characters = Characters(items["text"])
-        self._q, self._codes, self._item_chars = rule.q, characters.codes, characters.lengths - 2
-        self._item_ids = items["item_id"].combine_chunks()
-
-        counts = np.maximum(self._item_chars // rule.passage_chars, 1) * (self._item_chars >= rule.min_chars)
-        self._items, self._numbers = owners(counts), ranges(0, counts)
-        whole, parts = self._item_chars[self._items], counts[self._items]
-        self._starts = characters.starts[self._items] + 1 + whole * self._numbers // parts
-        self._lengths = whole * (self._numbers + 1) // parts - whole * self._numbers // parts
+    def __init__(self, passages: pa.Table, rule: MatchRule):
+        self._about = {name: passages[name].combine_chunks() for name in ("item_id", "item_chars", "passage", "chars")}
+        self._q, self._codes = rule.q, passages["codes"].combine_chunks().flatten().to_numpy().astype(np.uint32)
+        self._lengths = passages["chars"].to_numpy()
+        self._starts = np.cumsum(self._lengths) - self._lengths
         self._budgets = rule.budgets(self._lengths)
         self._bounds = self._lengths + 1 - rule.q * (self._budgets + 1)
         # A band is two bins wide, so the diagonals of any one alignment lie within a band.
@@ -146,16 +172,8 @@ class PassageIndex:
                 if good.any():
                     passages, texts = passages[good], texts[good]
                     starts, ends = characters.original_offsets(texts, np.stack([starts[good], ends[good]]))
-                    yield {
-                        "doc_id": docs["doc_id"].take(texts),
-                        "item_id": self._item_ids.take(self._items[passages]),
-                        "item_chars": self._item_chars[self._items[passages]],
-                        "passage": self._numbers[passages],
-                        "chars": self._lengths[passages],
-                        "edits": edits[good],
-                        "start": starts,
-                        "end": ends,
-                    }
+                    found = {"doc_id": docs["doc_id"].take(texts), "edits": edits[good], "start": starts, "end": ends}
+                    yield found | {name: values.take(passages) for name, values in self._about.items()}
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each position. Collisions only add to the counts, which is safe."""
