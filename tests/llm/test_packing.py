@@ -33,12 +33,30 @@ def packed(ids):
 
 @given(HISTOGRAMS, st.integers(0, 70))
 def test_a_combination_leaves_the_least_slack(available, room):
-    chosen = fullest_combination(available, room)
+    chosen = fullest_combination(available.items(), room)
     choices = product(*(range(0, length * count + 1, length) for length, count in available.items()))
     assert chosen <= Counter(available)
     assert sum(chosen.elements()) == max(total for total in map(sum, choices) if total <= room)
 
 
+@given(HISTOGRAMS, st.integers(30, 70))
+def test_every_planned_bin_is_the_fullest_around_the_longest_piece_left(histogram, capacity):
+    left = Counter(histogram)
+    for combination, bins in plan_bins(histogram, capacity):
+        longest = max(left)
+        best = fullest_combination((left - Counter([longest])).items(), capacity - longest)
+        assert longest in combination and sum(combination.elements()) == longest + sum(best.elements())
+        left -= Counter({length: count * bins for length, count in combination.items()})
+    assert not left
+
+
+def test_long_sequences_with_every_length_present_are_planned_tightly():
+    capacity = 8192
+    histogram = {length: 1 + 10**9 // length**2 for length in range(1, capacity + 1)}
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(bins for _, bins in plan_bins(histogram, capacity)) == -(-tokens // capacity)
+
+
 @given(HISTOGRAMS, st.sampled_from([1, 10**9]))
 def test_a_plan_uses_every_piece_once(histogram, factor):
     histogram, used = {length: count * factor for length, count in histogram.items()}, Counter()

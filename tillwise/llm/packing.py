@@ -5,8 +5,10 @@ lengths. The size of the histogram and of the plan depends on the capacity, not
 Spark then numbers the pieces of each length and looks up the slot that the plan has for that number.
 """
 
+import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +17,6 @@ from tillwise.llm.frames import part_of
 from tillwise.session import small_frame
 from tillwise.sources.scratch import materialize
 
-# The pieces of one length are numbered in this many independent parts.
-_PARTS = 4096
 _SLOTS = "slot_length LONG, first_number LONG, end_number LONG, per_sequence LONG, first_sequence LONG, base LONG"
 
 
@@ -35,7 +35,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slots = small_frame(pieces.sparkSession, _slots(histogram, capacity), _SLOTS)
     number, within = F.col("number"), F.col("number") - F.col("first_number")
     fits = (F.col("length") == F.col("slot_length")) & (within >= 0) & (number < F.col("end_number"))
-    placed = _numbered(pieces).join(F.broadcast(slots), fits)
+    placed = _numbered(pieces, histogram).join(F.broadcast(slots), fits)
     return placed.select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", within, F.col("per_sequence"))).alias("sequence_id"),
@@ -62,27 +62,34 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
     A bin takes the longest piece left, which has to go somewhere, and then the combination that leaves the
     least slack. That stays the best one as long as its pieces last, so all such bins are removed together.
     """
-    available = dict(sorted(histogram.items(), reverse=True))
-    while available:
-        longest = next(iter(available))
-        others = available | {longest: available[longest] - 1}
-        combination = Counter([longest]) + fullest_combination(others, capacity - longest)
+    available, lengths = dict(histogram), sorted(histogram)
+    present = sum(1 << length for length in lengths)
+    while lengths:
+        longest, room = lengths[-1], capacity - lengths[-1]
+        short = (lengths[place] for place in reversed(range(bisect_right(lengths, room // 2))))
+        counted = ((length, available[length] - (length == longest)) for length in short)
+        others = present if available[longest] > 1 else present ^ (1 << longest)
+        over_half = others & ((2 << room) - (2 << room // 2))
+        combination = Counter([longest]) + fullest_combination(counted, room, over_half)
         bins = min(available[length] // count for length, count in combination.items())
         yield combination, bins
         for length, count in combination.items():
             available[length] -= bins * count
             if not available[length]:
-                del available[length]
+                del lengths[bisect_left(lengths, length)]
+                present ^= 1 << length
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
-    """The lengths, at most as many of each as are available, whose sum comes closest to ``room`` from below.
+def fullest_combination(available: Iterable[tuple[int, int]], room: int, over_half: int = 0) -> Counter:
+    """From pairs of a length and its number of pieces, the pieces whose sum comes closest to ``room`` from below.
 
     Bit s of an integer tells that the sum s can be made. Lengths join in the given order until the room can be
     filled, so with the longest first, short pieces are saved for the gaps that only they can close.
+
+    The bits of ``over_half`` are further lengths, of which no two fit together. So they all join in one step.
     """
-    reachable, within_room, steps = 1, (2 << room) - 1, []
-    for length, count in available.items():
+    reachable, within_room, steps = 1 | over_half, (2 << room) - 1, []
+    for length, count in available:
         if reachable >> room:
             break
         # Bundles of 1, 2, 4 and so on make up every number of pieces.
@@ -98,6 +105,8 @@ def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
         if not without >> total & 1:
             chosen[length] += bundle
             total -= length * bundle
+    if total:
+        chosen[total] += 1
     return chosen
 
 
@@ -113,10 +122,18 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
         sequence += bins
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``length`` and its ``number``, from 0, among the pieces of that length."""
-    keys = ["length", "part"]
-    rows = pieces.select("length", part_of(F.lit(_PARTS), "doc_id", "piece").alias("part"), F.struct("*").alias("row"))
+def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each ``row`` with its ``length`` and its ``number``, from 0, among the pieces of that length.
+
+    One window numbers the pieces of a part, and another adds up the parts before it. With as many parts as the
+    square root of a length's count, each window holds only 100,000 rows of even ten billion pieces.
+    """
+    keys, roots = ["length", "part"], ((length, math.isqrt(count)) for length, count in histogram.items())
+    rows = (
+        pieces.select("length", F.struct("*").alias("row"))
+        .join(F.broadcast(small_frame(pieces.sparkSession, roots, "length LONG, parts LONG")), "length")
+        .select("length", part_of("parts", "row.doc_id", "row.piece").alias("part"), "row")
+    )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     parts = rows.groupBy(*keys).count().select(*keys, earlier.alias("earlier"))
     in_part = F.row_number().over(Window.partitionBy(*keys).orderBy("row.doc_id", "row.piece")) - 1
