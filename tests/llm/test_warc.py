@@ -10,7 +10,7 @@ import pytest
 from tests.llm.support import Writer, by_id, with_columns_named
 from tests.support import assert_same_rows, frame, tuples
 from tillwise.llm import jobs
-from tillwise.llm.warc import ArchiveLayout, read_archive, write_archive
+from tillwise.llm.warc import ArchiveLayout, _write_file, read_archive, write_archive
 from tillwise.llm.warc_records import CorruptArchive, page_record, read_records
 from tillwise.plain_sql import plain_sql
 from tillwise.sources.files import Folder
@@ -92,6 +92,25 @@ def test_damage_is_noticed():
             list(read_records(io.BytesIO(damaged)))
 
 
+def test_a_file_that_is_sound_but_not_the_one_in_the_manifest_is_refused(spark, pages, tmp_path):
+    write_archive(pages, str(tmp_path))
+    ((name, content),) = archive_files(tmp_path).items()
+    # The time in the first gzip header is changed on purpose. No checksum inside the file covers it.
+    (tmp_path / name).write_bytes(content[:4] + b"\x01" + content[5:])
+    with pytest.raises(Exception, match="that the manifest lists"):
+        tuples(read_archive(spark, str(tmp_path)))
+
+
+def test_an_attempt_that_fails_within_a_file_leaves_no_draft(tmp_path):
+    def members():
+        yield from [(0, None, b"info"), (0, 1, b"page")]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        _write_file(f"file:{tmp_path}", 0, 0, members())
+    assert not list(tmp_path.iterdir())
+
+
 def test_no_pages(spark, tmp_path):
     assert tuples(write_archive(frame(spark, COLUMNS, []), str(tmp_path))) == []
     assert tuples(read_archive(spark, str(tmp_path))) == []

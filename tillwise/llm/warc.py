@@ -12,6 +12,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -169,33 +170,55 @@ def _rolled(members: Iterable[tuple[int, bytes]], shard: int, layout: ArchiveLay
 
 
 def _write_file(folder: str, shard: int, number: int, members: Iterator[tuple]) -> tuple:
-    """Write and commit one file, and return its row of the manifest."""
+    """Write and commit one file, and return its row of the manifest. An attempt that fails removes its draft."""
     filesystem, path = _open(folder)
-    draft, digest, size = f"{path}/_{uuid.uuid4().hex}.tmp", hashlib.sha256(), 0
+    draft = f"{path}/_{uuid.uuid4().hex}.tmp"
     info, first = next(members), next(members)
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for records, (_, last_page_id, member) in enumerate(chain((info, first), members)):
-            stream.write(member)
-            digest.update(member)
-            size += len(member)
-    name = f"pages-{shard:05d}-{number:05d}-{digest.hexdigest()[:16]}.warc.gz"
-    if filesystem.get_file_info(f"{path}/{name}").type == FileType.NotFound:
-        filesystem.move(draft, f"{path}/{name}")
-    else:
-        filesystem.delete_file(draft)
-    return name, shard, records, size, digest.hexdigest(), first[1], last_page_id
+    try:
+        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            written = _Measured(stream)
+            for records, (_, last_page_id, member) in enumerate(chain((info, first), members)):
+                written.write(member)
+        name = f"pages-{shard:05d}-{number:05d}-{written.sha256[:16]}.warc.gz"
+        if filesystem.get_file_info(f"{path}/{name}").type == FileType.NotFound:
+            filesystem.move(draft, f"{path}/{name}")
+    finally:
+        with suppress(FileNotFoundError):
+            filesystem.delete_file(draft)
+    return name, shard, records, written.bytes, written.sha256, first[1], last_page_id
 
 
 def _read_files(manifest: Iterable[dict], folder: str) -> Iterator[tuple]:
     filesystem, path = _open(folder)
     for entry in manifest:
-        location, records = f"{path}/{entry['file']}", 0
-        with filesystem.open_input_stream(location, compression=None) as compressed, gzip.open(compressed) as stream:
-            for record in read_records(stream):
-                records += 1
+        with filesystem.open_input_stream(f"{path}/{entry['file']}", compression=None) as stream:
+            read, records = _Measured(stream), 0
+            for records, record in enumerate(read_records(gzip.open(read)), 1):
                 yield *record, entry["file"]
-        if (records, filesystem.get_file_info(location).size) != (entry["records"], entry["bytes"]):
-            raise CorruptArchive(f"{entry['file']} does not have the records and size that the manifest lists")
+        if (records, read.bytes, read.sha256) != (entry["records"], entry["bytes"], entry["sha256"]):
+            raise CorruptArchive(f"{entry['file']} does not have the records, size and digest that the manifest lists")
+
+
+class _Measured:
+    """A stream that keeps the number of ``bytes`` and the ``sha256`` of all that passes through it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self._digest, self.bytes = stream, hashlib.sha256(), 0
+
+    @property
+    def sha256(self) -> str:
+        return self._digest.hexdigest()
+
+    def read(self, size: int) -> bytes:
+        return self._note(self._stream.read(size))
+
+    def write(self, content: bytes) -> None:
+        self._stream.write(self._note(content))
+
+    def _note(self, content: bytes) -> bytes:
+        self._digest.update(content)
+        self.bytes += len(content)
+        return content
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
