@@ -7,6 +7,7 @@ text stays. An empty table passes through every stage.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,10 @@ from tillwise.llm.repetition import drop_repetitive
 from tillwise.llm.tokens import token_pieces
 from tillwise.session import build_session
 from tillwise.sources.scratch import materialize, release
+from tillwise.sources.tables import Tables
+from tillwise.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 # Over 50 words of prose take at least this many bytes, even if the words are short.
 PASSAGE_BYTES = 256
@@ -56,6 +61,8 @@ STAGES = [
     ("decontamination", decontamination),
     ("packing", packing),
 ]
+# The input tables that a stage reads and those before it do not.
+_NEW_INPUTS = {"quality_rules": ["documents"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,9 +74,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each result in ``stages`` under ``out_dir``, and add the whole ``sequences``.
+
+    A result is used again as long as the input files behind it are the same. So a run that stopped goes on
+    after its last whole stage, and a new benchmark does not repeat the deduplication. After a change to the
+    stages or the tokenizer, use a new folder.
+    """
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    docs, inputs = read_table(spark, data_dir, "documents"), ""
+    for name, stage in STAGES:
+        if name in _NEW_INPUTS:
+            inputs += f"/{tables.fingerprint(_NEW_INPUTS[name])}"
+        result = warehouse.output(f"stages/{name}")
+        if not result.has(inputs):
+            result.replace(stage(spark, docs, data_dir), inputs)
+        docs = result.read()
+        log.info("%d rows after %s", docs.count(), name)
+    sequences = warehouse.output("sequences")
+    if not sequences.has(inputs):
+        sequences.replace(assemble_sequences(docs), inputs)
+    return sequences.read()
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
-    parser.add_argument("--out", required=True, help="new folder for the packed sequences")
+    parser.add_argument("--out", required=True, help="folder for the sequences and stages; name it again to resume")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.out)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    publish(build_session(), arguments.data, arguments.out)

@@ -62,3 +62,33 @@ def test_a_run_packs_what_the_stages_keep(spark, docs, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {piece.doc_id for piece in pieces} == {0, 3, 4, 6}
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 2048 for piece in pieces)
+
+
+def test_a_published_run_resumes_and_a_new_benchmark_repeats_only_the_last_stages(spark, docs, folder, monkeypatch):
+    docs.write.parquet(f"{folder}/documents.parquet")
+    started = []
+
+    def noted(name, stage):
+        def run(*arguments):
+            started.append(name)
+            if started == ["quality_rules", "near_dedup"]:
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, run
+
+    def packed_documents():
+        sequences = corpus_pipeline.publish(spark, folder, f"{folder}/out").collect()
+        return {doc_id for sequence in sequences for doc_id in sequence.doc_ids}
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noted(*entry) for entry in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        packed_documents()
+    assert packed_documents() == packed_documents() == {0, 3, 4, 6}
+    assert started == names[:2] + names[1:]
+
+    started.clear()
+    new_item = frame(spark, "item_id BIGINT, text STRING", [(1, CLEAN[:200])])
+    new_item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    assert packed_documents() == {3, 4, 6} and started == ["decontamination", "packing"]
