@@ -5,9 +5,15 @@ from collections import Counter
 
 import pytest
 
+from tillwise.analytics.retention.churn import customer_retention
+from tillwise.analytics.retention.value import customer_value
+from tillwise.analytics.sales import load_sales
 from tillwise.directory import BATCH_JOBS
+from tillwise.operators.skew import PROBE_SHARE
 from tillwise.session import temporary_settings
 from tillwise.sources.schemas import FACT_TABLES, STAR_TABLES
+from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import Tables
 
 
 @pytest.fixture
@@ -38,6 +44,15 @@ def test_retention_cuts_each_customer_to_two_orders_before_its_only_shuffle_by_c
     assert plan.count("Exchange hashpartitioning(user_key") == 1
 
 
+def test_customer_value_shuffles_sales_by_customer_and_never_by_order(spark, sample_shop):
+    sales = load_sales(Tables(spark, sample_shop))
+    retention = materialize(customer_retention(sales))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", PROBE_SHARE: "0"}):
+        plan = customer_value(retention, sales)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle is that of the sales, and two are of the customers.
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan)) == ["user_key"] * 3
+
+
 def test_validation_reads_each_fact_twice_and_each_dimension_once(plan_of):
     scans = Counter(re.findall(r"Location: \S+ paths\)\[\S+/(\w+)\.parquet\]", plan_of("validate_star_schema")))
     assert scans == {name: 2 if name in FACT_TABLES else 1 for name in STAR_TABLES}

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import customer_totals, identified
 from tillwise.functions.dates import month_start
-from tillwise.functions.exact import MONEY_TOTAL, total, total_or_zero
+from tillwise.functions.exact import MONEY_TOTAL, total
 from tillwise.functions.rules import HORIZON_DAYS
+from tillwise.operators.joins import lookup
 from tillwise.operators.sequences import group_sum, in_sequence, running_sum
 from tillwise.sources.scratch import materialize
 
@@ -18,29 +19,29 @@ def customer_value(retention: DataFrame, sales: DataFrame, horizon_days: int = H
 
     Copies of an order count once in ``orders_180d`` but add to ``revenue_180d``. The row that stands
     for orders without a customer matches no sale and gets zeros.
+
+    Sales meet their customer first, so those beyond the horizon are gone before any order is counted.
+    Unless an account is hot, the shuffle for that join is the only one that they go through.
+    ``retention`` is read twice, so it should be a written table.
     """
-    days = (
-        identified(sales)
-        .groupBy(F.col("user_key").alias("buyer"), "order_date")
+    orders = identified(sales).select("user_key", "order_id", "order_date", "total_payment_value")
+    early = (
+        lookup(orders, retention.select("user_key", "first_order_date"), "user_key", "inner")
+        .where(F.datediff("order_date", "first_order_date").between(0, horizon_days))
+        .groupBy("user_key")
         .agg(F.count_distinct("order_id").alias("orders"), total("total_payment_value").alias("revenue"))
     )
-    in_horizon = F.datediff("order_date", "first_order_date").between(0, horizon_days)
-    return (
-        retention.join(days, (F.col("buyer") == F.col("user_key")) & in_horizon, "left")
-        .groupBy(
-            "user_key",
-            "channel_id",
-            "first_order_date",
-            month_start("first_order_date").alias("cohort_month"),
-            "second_order_date",
-            "is_repeat_180d",
-            "is_churned_180d",
-            F.datediff("second_order_date", "first_order_date").alias("days_to_second_order"),
-        )
-        .agg(
-            F.zeroifnull(F.sum("orders")).alias("orders_180d"),
-            total_or_zero("revenue").alias("revenue_180d"),
-        )
+    return retention.join(early, "user_key", "left").select(
+        "user_key",
+        "channel_id",
+        "first_order_date",
+        month_start("first_order_date").alias("cohort_month"),
+        "second_order_date",
+        "is_repeat_180d",
+        "is_churned_180d",
+        F.datediff("second_order_date", "first_order_date").alias("days_to_second_order"),
+        F.zeroifnull("orders").alias("orders_180d"),
+        F.zeroifnull("revenue").cast(MONEY_TOTAL).alias("revenue_180d"),
     )
 
 

@@ -16,6 +16,7 @@ from tillwise.analytics.revenue.trends import aov_trend
 from tillwise.analytics.sales import valid_sales
 from tillwise.session import side_by_side, small_frame
 from tillwise.sources.schemas import STAR_TABLES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 
@@ -71,6 +72,10 @@ def _reports(tables: Tables, warehouse: Warehouse) -> dict[str, Callable[[], Dat
         "aov_trend": lambda: aov_trend(valid_sales(orders, dates)),
         "top_category_by_state": lambda: top_category_by_state(items, products, users),
         "customer_retention": lambda: customer_retention(valid_sales(orders, dates)),
-        "customer_value": lambda: customer_value(customer_retention(sales := valid_sales(orders, dates)), sales),
+        "customer_value": lambda: _customer_value(valid_sales(orders, dates)),
         "cohort_churn": lambda: cohort_churn(warehouse.report("customer_retention").read()),
     }
+
+
+def _customer_value(sales: DataFrame) -> DataFrame:
+    return customer_value(materialize(customer_retention(sales)), sales)
