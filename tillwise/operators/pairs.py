@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import lookup
 from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # What is left of a group is paired in tiles of about this many members.
 TILE_SIZE = 256
@@ -46,13 +46,14 @@ def recurring_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataF
 
     # Entries sort by the group that they skipped, so x skipped the smaller one. As that is x's largest group,
     # x is not in any larger one. So only the group that x skipped can hold both members uncounted.
-    met = (
+    met = materialize(
         _meetings(kept, tile_size)
         .groupBy(F.col("x.member").alias("partner"), "x.group", "y.member")
         .agg(F.count("*").alias("met"))
     )
+    # All members of a huge group may meet one popular member, which makes that key hot.
     pairs = materialize(
-        met.join(shared.withColumn("skipped", F.lit(1)), ["group", "member"], "left")
+        lookup(met, shared.withColumn("skipped", F.lit(1)), ["group", "member"])
         .select(
             F.least("partner", "member").alias("a"),
             F.greatest("partner", "member").alias("b"),
@@ -60,6 +61,7 @@ def recurring_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         )
         .where(F.col("together") >= 2)
     )
+    release(sized, kept, met)
     counted = pairs
     for end in ("a", "b"):
         counts = members.select(F.col("member").alias(end), F.col("groups").alias(f"groups_{end}"))
