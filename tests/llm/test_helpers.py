@@ -66,9 +66,18 @@ def test_groups_are_never_divided(keys, batch_rows, rows):
     assert sum(len(set(group)) for group in groups) == len(set(keys))
 
 
-def test_unique_rows_keep_the_greatest_text_of_an_id(spark):
+@pytest.mark.parametrize("broadcast_entries", [0, 1])
+def test_unique_rows_keep_the_greatest_text_of_an_id(spark, monkeypatch, broadcast_entries):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", broadcast_entries)
     docs = with_columns_named(documents(spark, ["a", "b", None, None, "c"], [1, 1, 1, 2, None]), "count chosen")
-    assert sorted(tuples(unique_rows(docs))) == [(1, "b", "extra", "extra"), (2, None, "extra", "extra")]
+    kept = unique_rows(docs.select(F.lit(0).alias("repeated"), "*"))
+    assert sorted(tuples(kept)) == [(0, 1, "b", "extra", "extra"), (0, 2, None, "extra", "extra")]
+
+
+def test_a_repeated_id_does_not_make_every_read_shuffle_the_texts(spark):
+    kept = unique_rows(documents(spark, "abcd", [1, 1, 2, 3]))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuples(kept)) == [(1, "b"), (2, "c"), (3, "d")]
 
 
 def test_a_hot_group_meets_its_totals_in_several_tasks(hostile):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName
 from tillwise.session import shuffle_partitions, temporary_settings
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A group's parts are noted in the bits of up to so many BIGINTs.
 _MASK_BITS, _MAX_MASKS = 64, 32
@@ -19,13 +19,24 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row for each ``key`` other than null: of several, that with the greatest ``content``.
 
-    Only the keys are shuffled unless one of them is repeated.
+    Only the rows of repeated keys are shuffled, unless those keys are too many to broadcast. The chosen rows are
+    written down, so the choice is made once however often the result is read.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    rows, name = rows.where(F.col(key).isNotNull()), unused_name(rows, "repeated")
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias(name))
+    if repeated.isEmpty():
         return rows
-    chosen = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*"))))
-    return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
+
+    def greatest(contested: DataFrame) -> DataFrame:
+        chosen = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*"))))
+        return settle(contested.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*"))
+
+    repeated = settle(repeated)
+    if not _are_few(repeated):
+        release(repeated)
+        return greatest(rows)
+    sole, contested = (rows.join(F.broadcast(repeated), F.col(key) == F.col(name), how) for how in ("anti", "semi"))
+    return sole.union(greatest(contested))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -79,11 +90,8 @@ def broadcast_if_few(notes: DataFrame, entries: Column | None = None) -> DataFra
     Joining them otherwise shuffles every text, which justifies more than the session's usual limit, unless that
     turns broadcasts off. A row must hold just a few numbers, or a few for each of its ``entries``.
     """
-    notes, spark = settle(notes), notes.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return notes
-    count = notes.count() if entries is None else notes.agg(F.zeroifnull(F.sum(entries))).first()[0]
-    return F.broadcast(notes) if count <= MAX_BROADCAST_ENTRIES else notes
+    notes = settle(notes)
+    return F.broadcast(notes) if _are_few(notes, entries) else notes
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -99,3 +107,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _are_few(notes: DataFrame, entries: Column | None = None) -> bool:
+    if notes.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    count = notes.count() if entries is None else notes.agg(F.zeroifnull(F.sum(entries))).first()[0]
+    return count <= MAX_BROADCAST_ENTRIES
