@@ -10,6 +10,7 @@ from tests.llm.support import Writer, by_id, with_columns_named
 from tests.support import frame, tuples
 from tillwise.llm.chat import format_conversations, read_back_chatml
 from tillwise.llm.chat_templates import CHATML, ChatTemplate, Turn, parse_chatml, render_incrementally
+from tillwise.operators.skew import Probe
 
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "%0A", "x", "y"]
@@ -81,6 +82,18 @@ def test_digests_of_odd_and_long_conversations(hostile, part_turns):
         ]
 
 
+def test_parts_add_up_to_the_whole_despite_ties_and_copies_and_no_text_is_fetched(hostile, monkeypatch):
+    opening = "so " * 2000
+    rows = [(1, None, "user", f"{opening}{number}") for number in range(30)] + [(1, 5, "assistant", "again")] * 70
+    turns, fetched, drawn_rows = frame(hostile, COLUMNS, rows), [], Probe.rows
+    monkeypatch.setattr(Probe, "rows", lambda probe: fetched.extend(tuples(drawn_rows(probe))) or drawn_rows(probe))
+    whole, parts = (sorted(tuples(format_conversations(turns, part_turns=size))) for size in (100, 10))
+    assert len(whole) == 1 and [len(part[4]) for part in parts] == [10] * 10
+    assert "".join(part[2] for part in parts) == whole[0][2]
+    assert sorted(parse_chatml(whole[0][2])) == sorted(row[2:] for row in rows)
+    assert 0 < max(len(repr(row)) for row in fetched) < 300
+
+
 def test_a_template_of_the_caller_and_no_rows(spark):
     template = ChatTemplate(lambda turns: " / ".join(turn.text for turn in turns) + ".")
     turns = frame(spark, COLUMNS, [(1, 0, "user", "a"), (1, 1, "assistant", "bc")])

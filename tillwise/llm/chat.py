@@ -5,20 +5,23 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import nulls_last
+from tillwise.functions.columns import nulls_last, sort_key
 from tillwise.llm.chat_templates import CHATML, ChatTemplate, Turn, parse_chatml, render_incrementally, unescape_chatml
 from tillwise.llm.tasks import map_records
 from tillwise.operators.joins import lookup, union_all
-from tillwise.operators.sequences import in_sequence, row_number
+from tillwise.operators.sequences import in_sequence, running_sum
+from tillwise.operators.series import count_up
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize
 
 PART_TURNS = 512
 # A later part is rendered after this many turns of the part before: an even number, so that roles keep their places.
 _HISTORY_TURNS = 2
+# Rows of one turn are ordered alphabetically as far as this, and then by a digest, so sort keys have a bounded size.
+_ALPHABETICAL_CHARS = 64
 _FORMATTED = """conv_id LONG, part LONG, text STRING, rewrites_history BOOLEAN,
     turns ARRAY<STRUCT<role: STRING, start: LONG, end: LONG, in_loss: BOOLEAN>>"""
 _SUMMARY = """conv_id LONG, n_turns LONG, turns_sha256 STRING, loss_chars LONG, loss_sha256 STRING,
@@ -34,10 +37,10 @@ def format_conversations(
     these are ``in_loss``. ``rewrites_history`` tells that a later turn changed how earlier ones are rendered,
     so that the text is not what a model would have seen when it wrote them.
 
-    Rows are ordered by turn with nulls last, then by role and text. Repeated rows are turns of their own. A null
-    role or text is empty, and rows without an id form one conversation. One of more than ``part_turns`` comes as
-    several ``divided`` rows, to be read in order of ``part``. They add up to the whole for any template that
-    looks back no further than two turns. All other conversations are shuffled just once.
+    Rows are ordered by turn with nulls last, and ties in a fixed order of role and text. Repeated rows are turns
+    of their own. A null role or text is empty, and rows without an id form one conversation. One of more than
+    ``part_turns`` comes as several ``divided`` rows, to be read in order of ``part``. They add up to the whole for
+    any template that looks back no further than two turns. All other conversations are shuffled just once.
     """
     if part_turns < _HISTORY_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even and positive")
@@ -67,14 +70,29 @@ def read_back_chatml(formatted: DataFrame) -> DataFrame:
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Each turn in its ``part``, where it ``is_new``, and the last turns of a part once more in the next."""
-    numbered = in_sequence(rows, ["conv_id"], _turn_order(), number=row_number())
     own_part, later_part = (F.expr(f"(number - 1 + {ahead}) div {part_turns}") for ahead in (0, _HISTORY_TURNS))
-    parts = numbered.withColumn("part", F.explode(F.sequence(own_part, later_part)))
+    parts = _numbered(rows).withColumn("part", F.explode(F.sequence(own_part, later_part)))
     return parts.withColumn("is_new", F.col("part") == own_part)
 
 
-def _turn_order() -> list:
-    return [*nulls_last("turn"), "role", "text"]
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``number`` in its conversation, from 1.
+
+    Turns are counted off without their texts, so nothing fetched or broadcast on the way depends on how long those
+    are. Copies of a row are folded meanwhile, since no order could spread them over tasks.
+    """
+    rows, is_sole = rows.withColumn("identity", _identity()), F.col("copies") == 1
+    distinct = materialize(rows.groupBy("conv_id", "turn", "identity").agg(F.count("*").alias("copies")))
+    counted = in_sequence(distinct, ["conv_id"], [*nulls_last("turn"), "identity"], so_far=running_sum("copies"))
+    folded = rows.dropDuplicates(["identity"]).join(counted.select("identity", "copies", "so_far"), "identity")
+    turns = folded.where(is_sole).withColumn("copy", F.lit(1)).union(count_up(folded.where(~is_sole), "copies", "copy"))
+    return turns.withColumn("number", F.col("so_far") - F.col("copies") + F.col("copy"))
+
+
+def _identity() -> Column:
+    """A short sort key that only exact copies of a row share."""
+    openings = (F.substring(name, 1, _ALPHABETICAL_CHARS) for name in ("role", "text"))
+    return sort_key(*openings, F.sha2(F.to_json(F.struct("conv_id", "turn", "role", "text")), 256))
 
 
 def _render(parts: DataFrame, template: ChatTemplate, loss_role: str) -> DataFrame:
@@ -88,8 +106,9 @@ def _render(parts: DataFrame, template: ChatTemplate, loss_role: str) -> DataFra
                 located = [(turn.role, *span, turn.role == loss_role) for turn, span in zip(new, spans)]
                 yield conv_id, part, text, rewrites_history, located
 
-    ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *_turn_order())
-    return map_records(ordered.select("conv_id", "part", "is_new", "role", "text"), render_parts, _FORMATTED)
+    keys = ["conv_id", "part"]
+    ordered = parts.repartition(*keys).sortWithinPartitions(*keys, *nulls_last("turn"), _identity())
+    return map_records(ordered.select(*keys, "is_new", "role", "text"), render_parts, _FORMATTED)
 
 
 def _digest_conversations(records: Iterable[dict]) -> Iterator[tuple]:
