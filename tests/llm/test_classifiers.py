@@ -65,6 +65,14 @@ def test_quality_of_odd_rows(spark):
     assert tuples(score_quality(documents(spark, []), docs)) == []
 
 
+def test_copies_of_a_row_are_all_scored_but_train_once(spark):
+    writer, trusted = Writer(), documents(spark, [None] * 10)
+    docs = documents(spark, [*(writer.text(30) for _ in range(20)), "BUY!! NOW!!"], [*range(20), None])
+    copies = documents(spark, ["BUY!! NOW!!"] * 500, [None] * 500)
+    once, often = ([row[1] for row in tuples(score_quality(rows, trusted))] for rows in (docs, docs.union(copies)))
+    assert len(often) == 521 and sorted(set(often)) == pytest.approx(sorted(set(once)))
+
+
 def test_languages_of_held_out_documents(spark, sample_shop):
     docs = by_id(jobs.read_table(spark, sample_shop, "documents"))
     found = by_id(jobs.document_languages(spark, sample_shop))

@@ -17,7 +17,7 @@ from tillwise.llm.positive_unlabelled import LinearScorer
 from tillwise.llm.repetition import measure
 from tillwise.llm.tasks import Columns, matrix_rows, text_function
 from tillwise.llm.texts import Texts
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 MAX_POSITIVES = 50_000
 _CHARACTER_CLASSES = {
@@ -56,11 +56,16 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(described: DataFrame, trusted: DataFrame, max_positives: int = MAX_POSITIVES) -> LinearScorer:
-    """A scorer for the rows of :func:`describe`. Trusted rows stay among the unlabelled, as the risk assumes."""
-    rows = described.withColumn("lot", F.xxhash64("doc_id", "features"))
+    """A scorer for the rows of :func:`describe`. Trusted rows stay among the unlabelled, as the risk assumes.
+
+    Rows that agree in id and features count once. However many there are, they would all fall into one shard.
+    """
+    rows = materialize(described.distinct().withColumn("lot", F.xxhash64("doc_id", "features")))
     drawn = rows.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy("lot").limit(max_positives)
     features = drawn.select("lot", "features").toArrow().sort_by("lot")["features"]
-    return positive_unlabelled.fit(positive_unlabelled.feature_matrix(features, len(FEATURES)), rows)
+    scorer = positive_unlabelled.fit(positive_unlabelled.feature_matrix(features, len(FEATURES)), rows)
+    release(rows)
+    return scorer
 
 
 def _describe_texts(column: pa.Array) -> Columns:
