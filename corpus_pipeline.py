@@ -7,7 +7,9 @@ text stays. An empty table passes through every stage.
 """
 
 import argparse
+import hashlib
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,8 +63,6 @@ STAGES = [
     ("decontamination", decontamination),
     ("packing", packing),
 ]
-# The input tables that a stage reads and those before it do not.
-_NEW_INPUTS = {"quality_rules": ["documents"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,14 +78,20 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Like :func:`run`, but keep each result in ``stages`` under ``out_dir``, and add the whole ``sequences``.
 
     A result is used again as long as the input files behind it are the same. So a run that stopped goes on
-    after its last whole stage, and a new benchmark does not repeat the deduplication. After a change to the
-    stages or the tokenizer, use a new folder.
+    after its last whole stage, and a new benchmark or tokenizer does not repeat the deduplication. A missing input
+    fails the run before its first stage. After a change to the stages themselves, use a new folder.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
+    # What a stage reads and those before it do not.
+    new_inputs = {
+        "quality_rules": tables.fingerprint(["documents"]),
+        "decontamination": tables.fingerprint(["benchmark"]),
+        "packing": hashlib.sha256(Path(default_tokenizer()).read_bytes()).hexdigest(),
+    }
     docs, inputs = read_table(spark, data_dir, "documents"), ""
     for name, stage in STAGES:
-        if name in _NEW_INPUTS:
-            inputs += f"/{tables.fingerprint(_NEW_INPUTS[name])}"
+        if name in new_inputs:
+            inputs += f"/{new_inputs[name]}"
         result = warehouse.output(f"stages/{name}")
         if not result.has(inputs):
             result.replace(stage(spark, docs, data_dir), inputs)

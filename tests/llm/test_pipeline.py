@@ -64,7 +64,7 @@ def test_a_run_packs_what_the_stages_keep(spark, docs, folder):
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 2048 for piece in pieces)
 
 
-def test_a_published_run_resumes_and_a_new_benchmark_repeats_only_the_last_stages(spark, docs, folder, monkeypatch):
+def test_a_published_run_resumes_and_a_new_input_repeats_only_the_last_stages(spark, docs, folder, monkeypatch):
     docs.write.parquet(f"{folder}/documents.parquet")
     started = []
 
@@ -92,3 +92,16 @@ def test_a_published_run_resumes_and_a_new_benchmark_repeats_only_the_last_stage
     new_item = frame(spark, "item_id BIGINT, text STRING", [(1, CLEAN[:200])])
     new_item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
     assert packed_documents() == {3, 4, 6} and started == ["decontamination", "packing"]
+
+    started.clear()
+    other_tokenizer = corpus_pipeline.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    monkeypatch.setattr(corpus_pipeline, "default_tokenizer", lambda: other_tokenizer)
+    assert packed_documents() == {3, 4, 6} and started == ["packing"]
+
+
+def test_a_missing_tokenizer_fails_a_published_run_before_any_stage(spark, docs, folder, tmp_path, monkeypatch):
+    docs.write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setenv("TOKENIZER_DIR", folder)
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.publish(spark, folder, f"{folder}/out")
+    assert not (tmp_path / "out").exists()
