@@ -149,6 +149,37 @@ def test_records_wait_are_superseded_and_are_not_loaded_twice(spark, tmp_path):
     assert as_text(Tables(spark, tmp_path / "out")["fact_order_items"]) == ["1 1 8 5 2.50"]
 
 
+def test_a_delivery_without_lines_releases_and_corrects_earlier_ones(spark, tmp_path):
+    first = write_tables(
+        tmp_path / "first",
+        raw_orders=[(1, 1, 7, "AA", 1, "placed", "2021-01-05 10:00:00")],
+        raw_order_items=[(1, 1, 5, "2.50"), (2, 1, 5, "4.00")],
+    )
+    load_delivery(spark, first, tmp_path / "out")
+    orders = [(1, 2, 8, "AA", 1, "placed", "2021-01-05 10:00:00"), (2, 1, 9, "AA", 1, "placed", "2021-01-06 10:00:00")]
+    for name, rows in {"raw_orders": orders, "raw_payments": []}.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/second/{name}.parquet")
+    assert load_delivery(spark, tmp_path / "second", tmp_path / "out").where("status = 'waiting'").isEmpty()
+    assert sorted(as_text(Tables(spark, tmp_path / "out")["fact_order_items"])) == ["1 1 8 5 2.50", "2 1 9 5 4.00"]
+
+
+def test_corrected_spend_renews_the_exports_and_nothing_else(spark, tmp_path):
+    shop = write_tables(
+        tmp_path / "shop",
+        dim_marketing_channel=[(1, "search", "Paid")],
+        fact_channel_spend=[(1, "2021-01", "30.00")],
+        raw_orders=[(1, 1, 7, "AA", 1, "placed", "2021-01-05 10:00:00")],
+    )
+    refresh_star_schema(spark, shop, tmp_path / "out")
+    corrected = frame(spark, "fact_channel_spend", [(1, "2021-01", "45.00")])
+    StoredTable(spark, f"{shop}/fact_channel_spend").replace(corrected)
+    with publishing() as published:
+        refresh_star_schema(spark, shop, tmp_path / "out")
+    assert sorted(published) == ["cac_by_channel_month", "order_churn_summary", "top_category_by_state"]
+    costs = Warehouse(spark, tmp_path / "out").export("cac_by_channel_month").read()
+    assert as_text(costs) == ["search 2021-01 1 45.00 45.00"]
+
+
 def test_a_delivered_customer_reaches_the_cost_and_category_exports(spark, tmp_path):
     shop = write_tables(
         tmp_path / "shop",

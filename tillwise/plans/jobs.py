@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.analytics.retention.value import cohort_value
-from tillwise.plans.refresh import churn_export, dashboard_exports, refresh
+from tillwise.plans.refresh import STATIC_TABLES, churn_export, dashboard_exports, refresh
 from tillwise.plans.reports import publish_reports
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
@@ -45,8 +45,9 @@ def refresh_star_schema(
 
     It takes the steps of :func:`refresh_warehouse`, and exports acquisition cost and top categories besides
     churn, each as ``<export_dir>/<report>/<report>.csv``. Spend, channels and products are read from
-    ``history_dir``. Returns control totals of the merged tables per month and state.
+    ``history_dir``, and a change to them renews the exports. Returns control totals of the merged tables per
+    month and state.
     """
     warehouse, history = Warehouse(spark, out_dir, export_dir), Tables(spark, history_dir or data_dir)
-    refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history))
+    refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history), STATIC_TABLES)
     return star_totals(Tables(spark, warehouse.folder))

@@ -1,6 +1,6 @@
 """Loading a delivery and rebuilding everything that depends on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,30 @@ from tillwise.warehouse import ledger
 
 # From the merged star to the rows of an export.
 Report = Callable[[Tables], DataFrame]
+# What the dashboard's reports read besides the tables that deliveries change.
+STATIC_TABLES = ("fact_channel_spend", "dim_marketing_channel", "dim_products")
 
 
-def refresh(delivery: Tables, warehouse: Warehouse, history: Tables, exports: Mapping[str, Report]) -> None:
-    """Load the delivery, rebuild retention and then customer value, and write the exports. Resumes after a stop."""
+def refresh(
+    delivery: Tables, warehouse: Warehouse, history: Tables, exports: Mapping[str, Report], static: Sequence[str] = ()
+) -> None:
+    """Load the delivery, rebuild retention and then customer value, and write the exports. Resumes after a stop.
+
+    ``static`` names the tables of ``history`` that the exports read. A change to one of them renews the exports
+    even without a new delivery.
+    """
     spark, label = warehouse.spark, ledger.load(delivery, warehouse, history)
     star = Tables(spark, warehouse.folder)
 
-    def rebuild(reports: Mapping[Output, Report]) -> None:
-        steps = dict.fromkeys(reports, lambda output: output.replace(reports[output](star), label))
-        ledger.take_steps(spark, steps, label)
+    def rebuild(reports: Mapping[Output, Report], inputs: str = label) -> None:
+        steps = dict.fromkeys(reports, lambda output: output.replace(reports[output](star), inputs))
+        ledger.take_steps(spark, steps, inputs)
 
     retention, values = warehouse.output("fact_customer_retention"), warehouse.output("fact_customer_value_180d")
     rebuild({retention: lambda star: customer_retention(load_sales(star))})
     rebuild({values: lambda star: customer_value(retention.read(), load_sales(star))})
-    rebuild({warehouse.export(name): report for name, report in exports.items()})
+    exported = f"{label}/{history.fingerprint(static)}" if static else label
+    rebuild({warehouse.export(name): report for name, report in exports.items()}, exported)
 
 
 def churn_export(star: Tables) -> DataFrame:
@@ -41,7 +50,7 @@ def churn_export(star: Tables) -> DataFrame:
 
 def dashboard_exports(static: Tables) -> dict[str, Report]:
     """Acquisition cost, top categories and churn. ``static`` has the tables that deliveries do not change."""
-    static.require(("fact_channel_spend", "dim_marketing_channel", "dim_products"))
+    static.require(STATIC_TABLES)
 
     def acquisition_cost(star: Tables) -> DataFrame:
         customers = new_customers(star["fact_orders"], star["dim_date"], star["dim_users"])

@@ -82,8 +82,11 @@ class _Merge:
         self._ranges = _ledger(warehouse, _ORDERS).partitions_of(self._mentioned)
 
     def run(self, history: Tables | None) -> None:
-        warehouse, label, sources = self._warehouse, self._label, list(self._records)
-        take_steps(warehouse.spark, {_ledger(warehouse, name): partial(self._enter, name) for name in sources}, label)
+        warehouse, label = self._warehouse, self._label
+        entries = {_ledger(warehouse, name): partial(self._enter, name) for name in self._records}
+        take_steps(warehouse.spark, entries, label)
+        # Even a delivery without lines can release earlier ones, or give them another customer.
+        sources = [name for name in RAW_TABLES if _ledger(warehouse, name).exists()]
 
         accepted = materialize(accepted_orders(self._entries(_ORDERS)))
         # Customers go only by the revisions of this delivery. A late payment must not bring back an old address.
