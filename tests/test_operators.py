@@ -5,6 +5,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tillwise.operators.graph import connected_components, pagerank
 from tillwise.operators.joins import fits_broadcast, lookup, prefilter
 from tillwise.operators.pairs import recurring_pairs
 from tillwise.operators.series import count_up
-from tillwise.operators.skew import PROBE_SHARE, Copies
+from tillwise.operators.skew import PROBE_SHARE, Copies, HotKeys, draw_share
 from tillwise.session import temporary_settings
 from tillwise.sources.scratch import materialize
 
@@ -161,3 +163,28 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark):
     assert [neighbors for _, neighbors, _ in ranks] == (weights > 0).sum(axis=0).tolist()
     assert [rank for _, _, rank in ranks] == pytest.approx(exact, rel=0.0005)
     assert sum(rank for _, _, rank in ranks) == pytest.approx(1, abs=1e-9)
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory):
+    """60,000 rows: half of them under key -1 in one file, and the others in 600 files with a key each."""
+    folder, ids = tmp_path_factory.mktemp("many_files"), np.arange(60_000)
+    for key, part in enumerate([ids[:30_000], *np.split(ids[30_000:], 600)], -1):
+        pq.write_table(pa.table({"id": part, "key": np.full(len(part), key)}), folder / f"part{key}.parquet")
+    return str(folder)
+
+
+def test_a_draw_opens_few_of_many_files_and_favors_no_row(spark, many_files):
+    drawn = draw_share(spark.read.parquet(many_files).where("id >= 0").select("key"), 0.02, files=200)
+    keys = Counter(key for (key,) in drawn.collect())
+    scan = drawn._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() < 250
+    assert [keys[-1], keys.total() - keys[-1]] == pytest.approx([600, 600], rel=0.45)
+
+
+def test_probing_some_files_finds_the_hot_key_and_changes_no_result(spark, many_files):
+    rows = spark.read.parquet(many_files)
+    for derived in (rows, rows.distinct(), rows.union(rows), rows.withColumn("twice", F.explode(F.lit([1, 2])))):
+        assert rows.where(HotKeys(derived, "key").include(["key"])).where("key = -1").count() == 30_000
+    numbered = sequences.in_sequence(rows, [], ["id"], number=sequences.row_number())
+    assert numbered.where("number = id + 1").count() == 60_000

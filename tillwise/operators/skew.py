@@ -27,8 +27,24 @@ _MAX_HOT_VALUES = 1000
 _FINGERPRINT = "_fingerprint"
 
 
+def draw_share(rows: DataFrame, share: float, files: int) -> DataFrame:
+    """Each row with probability ``share``. If the rows come from one table, only about so many ``files`` are opened.
+
+    ``sample`` would read them all. Here a file is opened with a probability that grows with its size, and its rows
+    are drawn so much the more often. Spark decides that from the list of files, so the others get no task.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    tables = plan.collectLeaves()
+    if tables.size() > 1 or plan.metadataOutput().isEmpty() or len(rows._jdf.inputFiles()) <= files:
+        return rows.sample(share, seed=0)
+    file, table_bytes = rows.metadataColumn("_metadata"), int(tables.head().stats().sizeInBytes())
+    chance = F.least(F.greatest(file["file_size"] * (files / table_bytes), F.lit(share)), F.lit(1.0))
+    lot = F.xxhash64(file["file_path"]) / 2.0**64 + 0.5
+    return rows.where(lot <= chance).where(F.rand(seed=0) * chance < share)
+
+
 class Probe:
-    """Rows drawn evenly from a frame, at most 65,535 whatever its size. Making one scans the frame.
+    """Rows drawn evenly from a frame, at most 65,535 whatever its size. Making one runs a job.
 
     They are fetched, so every later read and every retried task works from the same ones.
     """
@@ -37,7 +53,7 @@ class Probe:
         self._spark, self._schema = rows.sparkSession, rows.schema
         draws = min(max(HOT_DRAWS * shuffle_partitions(self._spark), _MIN_DRAWS), _MAX_DRAWS)
         self._drawn = (
-            rows.sample(float(self._spark.conf.get(PROBE_SHARE, _DEFAULT_PROBE_SHARE)), seed=0)
+            draw_share(rows, float(self._spark.conf.get(PROBE_SHARE, _DEFAULT_PROBE_SHARE)), files=draws)
             .select(F.struct("*").alias("row"), F.rand(seed=1).alias("lot"))
             .groupBy(F.floor(F.col("lot") * draws))
             .agg(F.min_by("row", "lot").alias("row"))
