@@ -20,7 +20,7 @@ from tillwise.operators.ranking import top_per_group
 from tillwise.operators.sequences import group_sum, in_sequence, row_number, running_sum
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import HotKeys
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 # A relation is weakened as if this many more customers had bought the first product and not the second.
 PRIOR_BUYERS = 100
@@ -44,8 +44,9 @@ def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     customers = materialize(owned.groupBy("user_key").agg(F.count("*").alias("products")))
     # Whoever owns n products finds k others within a ``depth`` of n + k entries of any list.
     depths = customers.select("user_key", (F.col("products") + k).alias("depth"))
-    best_sellers = materialize(_best_sellers(owned, customers.count()))
-    related = materialize(_related_products(materialize(_pair_evidence(owned, customers)), best_sellers))
+    best_sellers, links = _best_sellers(owned, customers.count()), _pair_evidence(owned, customers)
+    related = _related_products(links, best_sellers)
+    release(links)
 
     places = count_up(depths, "depth", "place").select("user_key", "place")
     offers = [
@@ -67,7 +68,9 @@ def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
     """Every bought product with its ``buyers``, its ``place`` among all, and its share of buyers as ``score``."""
     products = materialize(owned.groupBy("product_key").agg(F.count("*").alias("buyers")))
     ranked = in_sequence(products, [], [-F.col("buyers"), "product_key"], place=row_number())
-    return ranked.withColumn("score", quotient("buyers", F.lit(customer_count)))
+    best_sellers = materialize(ranked.withColumn("score", quotient("buyers", F.lit(customer_count))))
+    release(products)
+    return best_sellers
 
 
 def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
@@ -91,12 +94,14 @@ def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
     pairs = lookup(as_sources(of_others), of_others, "user_key", "inner").where(F.col(pair[0]) != F.col(pair[1]))
     pairs = materialize(pairs.groupBy(*pair).agg(F.sum("weight").alias("weight")))
     shared = lookup(pairs.select(*pair), as_sources(of_largest), "source", "inner")
-    return (
+    links = materialize(
         pairs.union(lookup(shared, of_largest, ["user_key", "product_key"], "inner").select(*pairs.columns))
         .groupBy(*pair)
         .agg(((F.sum("weight") - CHANCE_WEIGHT) / WEIGHT_UNIT).alias("evidence"))
         .where(F.col("evidence") > 0)
     )
+    release(weighted, pairs)
+    return links
 
 
 def _related_products(links: DataFrame, best_sellers: DataFrame) -> DataFrame:
@@ -107,7 +112,9 @@ def _related_products(links: DataFrame, best_sellers: DataFrame) -> DataFrame:
     scored = scored.withColumn("score", F.col("score") + F.col("evidence") / (F.col("buyers") + PRIOR_BUYERS))
     entries = materialize(scored.select("source", "product_key", "score"))
     best_first = [-F.col("score"), "product_key"]
-    return in_sequence(entries, ["source"], best_first, place=row_number(), length=group_sum(F.lit(1)))
+    related = materialize(in_sequence(entries, ["source"], best_first, place=row_number(), length=group_sum(F.lit(1))))
+    release(entries)
+    return related
 
 
 def _related_offers(owned: DataFrame, related: DataFrame, customers: DataFrame, k: int) -> DataFrame:
