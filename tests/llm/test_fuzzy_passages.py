@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, Writer, documents, edit_distance, with_columns_named
 from tests.support import tuples
-from tillwise.llm import jobs
+from tillwise.llm import chaining, jobs
 from tillwise.llm.chaining import align_chain, chain_scores, collinear_chains
 from tillwise.llm.fuzzy_passages import cut_passages, find_passages
 
@@ -47,6 +47,17 @@ def test_planted_passages_are_found_with_true_alignments(hostile):
         assert edit_distance(here, there) <= edits <= 0.1 * (len(here) + len(there))
 
 
+def test_short_copies_with_a_tenth_to_a_fifth_of_their_words_changed_are_found(spark):
+    # The passages and their damaged copies are made up for the test.
+    writer, sources, copies = Writer(8), [], []
+    for size, step in [(54, 5), (59, 5), (52, 6), (60, 7), (60, 8), (50, 9), (55, 10)] * 10:
+        words = writer.text(size).split()
+        sources.append(" ".join(words))
+        copies.append(" ".join("changed" if at % step == 0 else word for at, word in enumerate(words, 1)))
+    found = find_passages(documents(spark, sources + copies)).select("doc_id", "source_doc_id", "n_words")
+    assert sorted(tuples(found)) == [(70 + source, source, len(text.split())) for source, text in enumerate(copies)]
+
+
 def test_a_hot_passage_is_tied_to_its_first_document_and_49_words_are_too_few(hostile):
     writer = Writer(4)
     hot, short, long = writer.text(50), writer.text(49), writer.text(60_000)
@@ -62,6 +73,24 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert tuples(found.select("doc_id", "source_doc_id", "n_words")) == [(6, 5, 120)]
 
 
+def test_copies_at_the_greatest_edit_rate_are_found_wherever_the_edits_lie(spark):
+    # The passages and their damaged copies are made up for the test.
+    writer, sources, copies = Writer(9), [], []
+    while len(copies) < 100:
+        head, middle, tail = writer.text(4), writer.text(writer.random.randint(42, 52)), writer.text(4)
+        if len((copy := f"{head} {writer.change_words(middle, 10)} {tail}").split()) >= 50:
+            sources.append(f"{head} {middle} {tail}")
+            copies.append(copy)
+    found = find_passages(documents(spark, sources + copies)).select("doc_id", "source_doc_id", "n_words")
+    assert sorted(tuples(found)) == [(100 + source, source, len(text.split())) for source, text in enumerate(copies)]
+
+
+@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
+def test_bit_vectors_give_the_edit_distance(one, other):
+    distances = chaining.PrefixDistances(f"{one}ab", f"{other}ca")
+    assert distances.between(len(one), len(other)) == edit_distance(one, other)
+
+
 def test_no_word_of_an_exact_repeat_is_missed_in_texts_made_of_the_same_fragments(spark):
     writer = Writer(6)
     fragments = [*(writer.text(size) for size in (1, 3, 12, 17, 25, 30, 45)), "la la " * 12, "do re mi " * 9]

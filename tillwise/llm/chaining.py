@@ -121,6 +121,27 @@ def align_chain(
     return found
 
 
+class PrefixDistances:
+    """The edit distances between all beginnings of two texts, by bit vectors (Myers, 1999)."""
+
+    def __init__(self, words: Sequence, source: Sequence):
+        places, every = {}, (1 << len(words)) - 1
+        for at, word in enumerate(words):
+            places[word] = places.get(word, 0) | 1 << at
+        rises, falls = every, 0
+        self._columns = [(rises, falls)]
+        for word in source:
+            equal = places.get(word, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (losses | ~(level | gains)) & every, gains & level & every
+            self._columns.append((rises, falls))
+
+    def between(self, words: int, source_words: int) -> int:
+        (rises, falls), taken = self._columns[source_words], (1 << words) - 1
+        return source_words + (rises & taken).bit_count() - (falls & taken).bit_count()
+
+
 def _extend(words: Sequence, source: Sequence, xs: range, ys: range, max_edit_rate: float) -> tuple[int, int, int]:
     """How many of the positions ``xs`` and ``ys`` the best-scoring extension takes, and its edits.
 
