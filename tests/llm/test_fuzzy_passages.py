@@ -73,6 +73,16 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert tuples(found.select("doc_id", "source_doc_id", "n_words")) == [(6, 5, 120)]
 
 
+def test_earlier_fragments_do_not_hide_an_edited_passage(spark):
+    # The passage, its scrambled fragments and its damaged copy are made up for the test.
+    words = Writer(5).text(120).split()
+    fragments = [" ".join(words[start : start + 40]) for start in range(0, 100, 20)]
+    scrambled = [" ".join(sum((words[at : at + size] for at in range(0, 120, size)[::-1]), [])) for size in (17, 23)]
+    edited = ["changed" if at in (40, 80) else word for at, word in enumerate(words)]
+    found = find_passages(documents(spark, [*fragments, *scrambled, " ".join(words), " ".join(edited)]))
+    assert tuples(found.select("doc_id", "source_doc_id", "n_words", "edits")) == [(8, 7, 120, 2)]
+
+
 def test_copies_at_the_greatest_edit_rate_are_found_wherever_the_edits_lie(spark):
     # The passages and their damaged copies are made up for the test.
     writer, sources, copies = Writer(9), [], []
