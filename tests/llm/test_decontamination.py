@@ -1,11 +1,12 @@
 """Benchmark matches against a full edit-distance search."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, edit_distance, with_columns_named
 from tests.support import frame, tuples
-from tillwise.llm import jobs
+from tillwise.llm import decontamination, jobs
 from tillwise.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_contamination, passage_blocks
 
 
@@ -37,6 +38,34 @@ def test_the_filter_loses_no_match_and_alignments_are_best(rule):
     assert found == {pair: edits for pair, edits in distances.items() if edits <= rule.edit_rate * len(items[pair[1]])}
 
 
+def test_an_excerpt_is_found_wherever_it_begins(spark):
+    # The items and the documents that quote them are made up for the test.
+    writer = Writer(8)
+    items = [writer.text(80).replace(" ", "-")[:size] for size in (233, 159)]
+    quotes = [(0, 20, 213), (1, 10, 145), *((0, start, start + 80) for start in range(0, 154, 9))]
+    texts = [f"#{items[item][start:end]}#" for item, start, end in quotes]
+    found = by_id(find_contamination(documents(spark, [*texts, items[0][70:141]]), benchmark(spark, items)))
+    assert {doc_id: tuple(row.values())[1:] for doc_id, row in found.items()} == {
+        doc_id: (item, 1, 1 + end - start, end - start, len(items[item]), 0)
+        for doc_id, (item, start, end) in enumerate(quotes)
+    }
+
+
+@pytest.mark.parametrize("edit_rate", [0, 0.1, 0.2])
+def test_edited_excerpts_are_found_exactly_if_a_window_is_within_its_budget(edit_rate):
+    # The item and its damaged excerpts are made up for the test.
+    writer, rule = Writer(9), MatchRule(edit_rate, passage_chars=30)
+    item = writer.text(40)[:100].strip()
+    texts = [" ".join(writer.change_characters(item[at : at + 33], at % 12).split()) for at in range(68)]
+    passages = pa.table(rule.passages(pa.record_batch({"item_id": [0], "text": [item]})))
+    index = decontamination.ExcerptIndex(passages, rule)
+    matches = index.matches(pa.record_batch({"doc_id": range(68), "text": texts}))
+    windows, budget = [item[at : at + 30] for at in range(len(item) - 29)], rule.budgets(np.array(30))
+    held = [any(edit_distance(window, text, anywhere=True) <= budget for window in windows) for text in texts]
+    assert 0 < sum(held) < len(texts)
+    assert {doc_id for rows in matches for doc_id in rows["doc_id"].to_pylist()} == {n for n in range(68) if held[n]}
+
+
 def test_every_item_in_the_sample_is_found_and_nothing_else(spark, sample_shop):
     docs, items = (jobs.read_table(spark, sample_shop, name) for name in ("documents", "benchmark"))
     texts = [(doc_id, text.lower()) for doc_id, text in tuples(docs.select("doc_id", "text"))]

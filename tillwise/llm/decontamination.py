@@ -3,6 +3,7 @@
 An edit destroys at most q of a passage's q-grams. So a copy of m characters with k edits still shares
 m + 1 - q(k + 1) of them, and they lie on at most k + 1 adjacent diagonals. Shared q-grams are counted in bands of
 diagonals that overlap by that much, and only bands that reach the bound are aligned. The filter loses no match.
+The same bound holds for a window that slides along a band, which finds the excerpts that begin anywhere in an item.
 
 The corpus is never shuffled. Spark cuts the benchmark into passages and counts them off into blocks, whose size is
 so bounded however long an item is. One block at a time is sent to the executors, and the corpus is scanned for it.
@@ -10,6 +11,9 @@ so bounded however long an item is. One block at a time is sent to the executors
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import STEP, eight_bytes, owners, ranges, runs
 from tillwise.llm.frames import id_and_text, without_documents
-from tillwise.llm.tasks import Columns, chunks, lists, map_batches
+from tillwise.llm.tasks import Columns, chunks, lists, map_batches, map_records
 from tillwise.llm.texts import Characters
 from tillwise.operators.joins import union_all
 from tillwise.operators.sequences import in_sequence, running_sum
@@ -29,16 +33,19 @@ _SCANNED_AT_ONCE = 1 << 19
 _HITS_AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 1 << 11
 _NO_CHARACTER = np.uint32(2**32 - 1)
-_PASSAGE = "item_id LONG, item_chars LONG, passage LONG, chars LONG"
+# When the ends of an excerpt are trimmed, an edit costs as much as this many equal characters earn.
+_EDIT_COST = 4
+_PASSAGE = "item_id LONG, item_chars LONG, first LONG, chars LONG"
+_FINDING = "doc_id LONG, item_id LONG, start LONG, end LONG, matched_chars LONG, item_chars LONG, edits LONG"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document holds a benchmark item. Case and the kind and amount of white space do not matter.
 
-    An item is cut into as many equal passages of at least ``passage_chars`` as it can be. A passage is found if
-    some part of the document is within ``edit_rate`` edits per character of it. A copy of the whole item within
-    that rate has at least one such passage, and so does an exact excerpt that is as long as two passages.
+    An excerpt of ``passage_chars``, wherever in the item it begins, is found if some part of the document is within
+    ``edit_rate`` edits per character of it. An item is also cut into as many equal passages of at least that length
+    as it can be, which are found likewise. A copy of the whole item within that rate has at least one such passage.
 
     Items under ``min_chars`` would be found by chance and are not searched for. Those of just a few q-grams
     get no more edits than leave one q-gram intact.
@@ -61,19 +68,20 @@ class MatchRule:
         return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
 
     def passages(self, items: pa.RecordBatch) -> Columns:
-        """Each ``passage`` of each item, numbered from 0, with its ``chars`` and their folded ``codes``."""
+        """Each passage: ``chars`` of its item from ``first`` on. Its folded ``codes`` run on for its excerpts."""
         characters = Characters(items["text"])
         item_chars = characters.lengths - 2
         counts = np.maximum(item_chars // self.passage_chars, 1) * (item_chars >= self.min_chars)
         rows, numbers = owners(counts), ranges(0, counts)
         starts, ends = (item_chars[rows] * border // counts[rows] for border in (numbers, numbers + 1))
-        codes = characters.codes[ranges(characters.starts[rows] + 1 + starts, ends - starts)]
+        sizes = np.minimum(ends + self.passage_chars - 1, item_chars[rows]) - starts
+        codes = characters.codes[ranges(characters.starts[rows] + 1 + starts, sizes)]
         return {
             "item_id": items["item_id"].take(rows),
             "item_chars": item_chars[rows],
-            "passage": numbers,
+            "first": starts,
             "chars": ends - starts,
-            "codes": lists(codes, ends - starts),
+            "codes": lists(codes, sizes),
         }
 
 
@@ -90,18 +98,23 @@ def find_contamination(
     blocks = range((passages.agg(F.max("block")).first()[0] or 0) + 1)
     matches = union_all(_scan(docs, passages.where(F.col("block") == block), rule) for block in blocks)
     release(passages)
-    return (
-        matches.groupBy("doc_id", "item_id", "passage")
-        .agg(F.min(F.struct("edits", "start", "end", "chars", "item_chars")).alias("best"))
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.min("best.start").alias("start"),
-            F.max("best.end").alias("end"),
-            F.sum("best.chars").alias("matched_chars"),
-            F.max("best.item_chars").alias("item_chars"),
-            F.sum("best.edits").alias("edits"),
-        )
-    )
+    part = ["doc_id", "item_id", "is_excerpt", "first", "chars"]
+    best = matches.groupBy(*part).agg(F.min(F.struct("edits", "start", "end", "item_chars", "edited")).alias("best"))
+    parts = best.select(*part, "best.*").repartition("doc_id", "item_id")
+    return map_records(parts.sortWithinPartitions(*part[:3], F.desc("chars"), "first"), _add_up, _FINDING)
+
+
+def _add_up(parts: Iterable[dict]) -> Iterator[tuple]:
+    """Each character of an item counts once: for a whole passage, or else for the longest excerpt that has it."""
+    for pair, own in groupby(parts, itemgetter("doc_id", "item_id")):
+        matched, counted, edits = set(), [], 0
+        for part in own:
+            if new := set(range(part["first"], part["first"] + part["chars"])) - matched:
+                matched |= new
+                edits += sum(at in new for at in part["edited"]) if part["is_excerpt"] else part["edits"]
+                counted.append((part["start"], part["end"], part["item_chars"]))
+        starts, ends, item_chars = zip(*counted)
+        yield *pair, min(starts), max(ends), len(matched), max(item_chars), edits
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -127,28 +140,33 @@ def passage_blocks(benchmark: DataFrame, rule: MatchRule, block_characters: int)
 
 def _scan(docs: DataFrame, passages: DataFrame, rule: MatchRule) -> DataFrame:
     """The matches of one block's passages. They are written, so that only one block is held at a time."""
-    index = docs.sparkSession.sparkContext.broadcast(PassageIndex(passages.toArrow(), rule))
+    block = passages.toArrow()
+    indexes = docs.sparkSession.sparkContext.broadcast((PassageIndex(block, rule), ExcerptIndex(block, rule)))
 
     def match_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text", _SCANNED_AT_ONCE):
-            yield from index.value.matches(chunk)
+            for index in indexes.value:
+                yield from index.matches(chunk)
 
-    columns = f"doc_id LONG, {_PASSAGE}, edits LONG, start LONG, end LONG"
+    columns = f"doc_id LONG, {_PASSAGE}, edits LONG, start LONG, end LONG, edited ARRAY<LONG>"
     matches = materialize(map_batches(docs, match_passages, columns))
-    index.destroy()
-    return matches
+    indexes.destroy()
+    return matches.withColumn("is_excerpt", F.col("edited").isNotNull())
 
 
-class PassageIndex:
-    """Rows of :meth:`MatchRule.passages`, with a hash table from q-grams to their places in them."""
+class _GramIndex:
+    """A hash table from q-grams to their places in the first ``lengths`` codes of each passage.
 
-    def __init__(self, passages: pa.Table, rule: MatchRule):
-        self._about = {name: passages[name].combine_chunks() for name in ("item_id", "item_chars", "passage", "chars")}
+    It finds the bands in which a match of ``sought`` characters could lie.
+    """
+
+    def __init__(self, passages: pa.Table, rule: MatchRule, lengths: np.ndarray, sought: np.ndarray):
+        self._about = {name: passages[name].combine_chunks() for name in ("item_id", "item_chars", "first", "chars")}
         self._q, self._codes = rule.q, passages["codes"].combine_chunks().flatten().to_numpy().astype(np.uint32)
-        self._lengths = passages["chars"].to_numpy()
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._budgets = rule.budgets(self._lengths)
-        self._bounds = self._lengths + 1 - rule.q * (self._budgets + 1)
+        self._lengths, sizes = lengths, _code_counts(passages)
+        self._starts = np.cumsum(sizes) - sizes
+        self._budgets = rule.budgets(sought)
+        self._bounds = sought + 1 - rule.q * (self._budgets + 1)
         # A band is two bins wide, so the diagonals of any one alignment lie within a band.
         self._bin = int(self._budgets.max(initial=0)) + 1
         self._reach = int(self._lengths.max(initial=0)) + 3 * self._bin
@@ -161,20 +179,6 @@ class PassageIndex:
         sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._occupied, self._slot_starts = sizes > 0, np.append(0, np.cumsum(sizes)).astype(np.int32)
 
-    def matches(self, docs: pa.RecordBatch) -> Iterator[Columns]:
-        """The best alignment in each band in which a passage is within its edit budget."""
-        characters = Characters(docs["text"])
-        for bands in self._full_bands(characters):
-            for start in range(0, bands.shape[1], _ALIGNED_AT_ONCE):
-                passages, texts, diagonals = bands[:, start : start + _ALIGNED_AT_ONCE]
-                edits, starts, ends = self._align(characters, passages, texts, diagonals)
-                good = edits <= self._budgets[passages]
-                if good.any():
-                    passages, texts = passages[good], texts[good]
-                    starts, ends = characters.original_offsets(texts, np.stack([starts[good], ends[good]]))
-                    found = {"doc_id": docs["doc_id"].take(texts), "edits": edits[good], "start": starts, "end": ends}
-                    yield found | {name: values.take(passages) for name, values in self._about.items()}
-
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each position. Collisions only add to the counts, which is safe."""
         narrowed = np.append((codes ^ (codes >> 8)).astype(np.uint8), np.zeros(7, np.uint8))
@@ -208,22 +212,131 @@ class PassageIndex:
             texts = np.searchsorted(characters.ends + shifts, lowest, "right")
             yield np.stack([full >> 32, texts, lowest - shifts[texts]])
 
+    def _sides(
+        self, characters: Characters, firsts: np.ndarray, rows: int, texts: np.ndarray, lowest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A column for each band: ``rows`` codes from its first on, and the text that they may be aligned with."""
+        patterns = self._codes.take(firsts + np.arange(rows)[:, None], mode="clip")
+        places = lowest + np.arange(rows + 3 * self._bin)[:, None]
+        inside = (places > characters.starts[texts]) & (places < characters.ends[texts] - 1)
+        return patterns, np.where(inside, characters.codes.take(places, mode="clip"), _NO_CHARACTER)
+
     def _align(
-        self, characters: Characters, passages: np.ndarray, texts: np.ndarray, diagonals: np.ndarray
+        self, characters: Characters, firsts: np.ndarray, lengths: np.ndarray, texts: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into a part of its text near a band, and where that part lies."""
-        lengths, lowest, width = self._lengths[passages], diagonals - self._bin, 3 * self._bin
-        patterns = self._codes.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        places = lowest + np.arange(lengths.max() + width)[:, None]
-        inside = (places > characters.starts[texts]) & (places < characters.ends[texts] - 1)
-        windows = np.where(inside, characters.codes.take(places, mode="clip"), _NO_CHARACTER)
+        """The fewest edits that turn each range of codes into a part of its text near a band, and where that lies."""
+        lowest, width = diagonals - self._bin, 3 * self._bin
+        patterns, windows = self._sides(characters, firsts, lengths.max(), texts, lowest)
 
         # A cell holds its edits times the width, plus the diagonal on which its alignment began.
         origins = np.arange(width)[:, None]
-        cells, insertions = np.repeat(origins, len(passages), axis=1), width * origins
+        cells, insertions = np.repeat(origins, len(firsts), axis=1), width * origins
         for row, expected in enumerate(patterns):
             stepped = cells + width * (windows[row : row + width] != expected)
             np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
             np.copyto(cells, np.minimum.accumulate(stepped - insertions) + insertions, where=row < lengths)
         edits, began = np.divmod(cells.min(axis=0), width)
         return edits, lowest + began, lowest + cells.argmin(axis=0) + lengths
+
+
+class PassageIndex(_GramIndex):
+    """Finds whole rows of :meth:`MatchRule.passages`."""
+
+    def __init__(self, passages: pa.Table, rule: MatchRule):
+        chars = passages["chars"].to_numpy()
+        super().__init__(passages, rule, chars, chars)
+
+    def matches(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        """The best alignment in each band in which a passage is within its edit budget."""
+        characters = Characters(docs["text"])
+        for bands in self._full_bands(characters):
+            for start in range(0, bands.shape[1], _ALIGNED_AT_ONCE):
+                passages, texts, diagonals = bands[:, start : start + _ALIGNED_AT_ONCE]
+                firsts, lengths = self._starts[passages], self._lengths[passages]
+                edits, starts, ends = self._align(characters, firsts, lengths, texts, diagonals)
+                good = edits <= self._budgets[passages]
+                if good.any():
+                    passages, texts = passages[good], texts[good]
+                    starts, ends = characters.original_offsets(texts, np.stack([starts[good], ends[good]]))
+                    found = {"doc_id": docs["doc_id"].take(texts), "edits": edits[good], "start": starts, "end": ends}
+                    about = {name: values.take(passages) for name, values in self._about.items()}
+                    yield found | about | {"edited": pa.nulls(len(texts))}
+
+
+class ExcerptIndex(_GramIndex):
+    """Finds the windows of ``passage_chars`` that begin anywhere in rows of :meth:`MatchRule.passages`."""
+
+    def __init__(self, passages: pa.Table, rule: MatchRule):
+        self._window = rule.passage_chars
+        passages = passages.filter(passages["item_chars"].to_numpy() > self._window)
+        super().__init__(passages, rule, _code_counts(passages), np.full(len(passages), self._window))
+
+    def matches(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        """Each excerpt that windows within their budget make up, with the places in the item that are ``edited``."""
+        characters, found = Characters(docs["text"]), []
+        for bands in self._full_bands(characters):
+            for start in range(0, bands.shape[1], _ALIGNED_AT_ONCE):
+                found += self._excerpts(characters, *bands[:, start : start + _ALIGNED_AT_ONCE])
+        if found:
+            passages, texts, firsts, lasts, *span = np.array([excerpt[:-1] for excerpt in found]).T
+            about = {name: values.take(passages) for name, values in self._about.items()}
+            offsets, (starts, ends) = about["first"].to_numpy(), characters.original_offsets(texts, np.stack(span))
+            edited = [[offset + at for at in excerpt[-1]] for offset, excerpt in zip(offsets.tolist(), found)]
+            part = {"first": offsets + firsts, "chars": lasts - firsts, "edits": [*map(len, edited)], "edited": edited}
+            yield about | part | {"doc_id": docs["doc_id"].take(texts), "start": starts, "end": ends}
+
+    def _excerpts(
+        self, characters: Characters, passages: np.ndarray, texts: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple]:
+        """The passage and text of each excerpt in these bands, its range in either, and its edits in the passage."""
+        firsts, lengths, budget = self._starts[passages], self._lengths[passages], self._budgets[0]
+        rows, lowest, width = lengths.max(), diagonals - self._bin, 3 * self._bin
+        patterns, windows = self._sides(characters, firsts, rows, texts, lowest)
+
+        # A common phrase can fill a band. Of shorter q-grams, a window needs too many for that.
+        q, beyond = max(self._q // 2, 1), np.arange(rows)[:, None] >= lengths
+        hits, verbatim = np.zeros((rows - q + 2, len(passages)), bool), np.full(len(passages), -1)
+        for diagonal in reversed(range(width)):
+            equal = windows[diagonal : diagonal + rows] == patterns
+            hits[1:] |= reduce(and_, (equal[at : rows - q + 1 + at] for at in range(q)))
+            verbatim[(equal | beyond).all(axis=0)] = diagonal
+        so_far, grams = np.cumsum(hits, axis=0, dtype=np.int32), self._window - q + 1
+        full = (so_far[grams:] - so_far[:-grams] >= grams - q * budget) & ~beyond[self._window - 1 :]
+
+        for band in np.flatnonzero(verbatim >= 0):
+            start = lowest[band] + verbatim[band]
+            yield passages[band], texts[band], 0, lengths[band], start, start + lengths[band], ()
+        candidates, covered = np.argwhere(full & (verbatim < 0)), np.zeros((len(passages), rows + 1), bool)
+        for start in range(0, len(candidates), _ALIGNED_AT_ONCE):
+            offsets, bands = candidates[start : start + _ALIGNED_AT_ONCE].T
+            sought = firsts[bands] + offsets, np.full(len(bands), self._window)
+            good = self._align(characters, *sought, texts[bands], diagonals[bands] + offsets)[0] <= budget
+            covered[bands[good, None], offsets[good, None] + np.arange(self._window)] = True
+        for (band, begin), (_, stop) in np.argwhere(np.diff(covered, prepend=False)).reshape(-1, 2, 2).tolist():
+            sides = patterns[:stop, band].tolist(), windows[:, band].tolist()
+            first, last, start, end, edited = _trim(*sides, begin, width)
+            yield passages[band], texts[band], first, last, lowest[band] + start, lowest[band] + end, edited
+
+
+def _code_counts(passages: pa.Table) -> np.ndarray:
+    return passages["codes"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+
+
+def _trim(pattern: list[int], text: list[int], begin: int, width: int) -> tuple[int, int, int, int, tuple]:
+    """The best local alignment in a band, from row ``begin`` on: its range in both sides, and the edited rows."""
+    best, cells = (0, begin, 0, (), begin, 0), [(0, begin, begin + diagonal, ()) for diagonal in range(width)]
+    for row in range(begin, len(pattern)):
+        above, cells = cells, []
+        for diagonal, cell in enumerate(above):
+            score, first, start, edited = max(above[diagonal : diagonal + 2] + cells[-1:])
+            if text[row + diagonal] == pattern[row] and cell[0] + 1 >= score - _EDIT_COST:
+                cell = (cell[0] + 1, *cell[1:])
+                if cell[0] > best[0]:
+                    best = (*cell, row + 1, row + 1 + diagonal)
+            elif score > _EDIT_COST:
+                cell = (score - _EDIT_COST, first, start, (*edited, row))
+            else:
+                cell = (0, row + 1, row + 1 + diagonal, ())
+            cells.append(cell)
+    _, first, start, edited, last, end = best
+    return first, last, start, end, edited
