@@ -27,6 +27,10 @@ def closing(turns):
     return "".join(f"{role}: {text}\n" for role, text in turns) + "</s>"
 
 
+def numbering(turns):
+    return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+
 def forgetting(turns):
     earlier = "".join(f"{role}: {text.rpartition('[/think]')[2]}\n" for role, text in turns[:-1])
     return f"{earlier}{turns[-1].role}: {turns[-1].text}\n"
@@ -94,6 +98,14 @@ def test_parts_add_up_to_the_whole_despite_ties_and_copies_and_no_text_is_fetche
     assert 0 < max(len(repr(row)) for row in fetched) < 300
 
 
+@pytest.mark.parametrize("render, rewrites", [(numbering, False), (closing, True)])
+def test_an_unknown_template_sees_all_of_a_long_conversation(spark, render, rewrites):
+    said = TURNS * 130
+    turns = frame(spark, COLUMNS, [(1, number, *turn) for number, turn in enumerate(said)])
+    found = format_conversations(turns, ChatTemplate(render)).select("text", "rewrites_history")
+    assert tuples(found) == [(render(said), rewrites)]
+
+
 def test_a_template_of_the_caller_and_no_rows(spark):
     template = ChatTemplate(lambda turns: " / ".join(turn.text for turn in turns) + ".")
     turns = frame(spark, COLUMNS, [(1, 0, "user", "a"), (1, 1, "assistant", "bc")])

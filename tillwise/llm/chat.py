@@ -38,19 +38,25 @@ def format_conversations(
     so that the text is not what a model would have seen when it wrote them.
 
     Rows are ordered by turn with nulls last, and ties in a fixed order of role and text. Repeated rows are turns
-    of their own. A null role or text is empty, and rows without an id form one conversation. One of more than
-    ``part_turns`` comes as several ``divided`` rows, to be read in order of ``part``. They add up to the whole for
-    any template that looks back no further than two turns. All other conversations are shuffled just once.
+    of their own. A null role or text is empty, and rows without an id form one conversation. Under a ``divisible``
+    template, one of more than ``part_turns`` comes as several ``divided`` rows, which add up to the whole in order of
+    ``part``. All other conversations are shuffled just once, and each turn is rendered after all turns before it.
     """
     if part_turns < _HISTORY_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even and positive")
     texts = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     # Unlike a bare id, a struct of it also matches where the id is null.
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts).withColumn("key", F.struct("conv_id"))
+
+    def render_whole(some: DataFrame) -> DataFrame:
+        whole = some.withColumns({"part": F.lit(0), "is_new": F.lit(True)})
+        return _render(whole, template, loss_role).withColumn("divided", F.lit(False))
+
+    if not template.divisible:
+        return render_whole(rows)
     too_long = materialize(rows.groupBy("key").count().where(F.col("count") > part_turns).select("key"))
     hot = HotKeys(rows, "key")
-    whole = lookup(rows, too_long, "key", "left_anti", hot).withColumns({"part": F.lit(0), "is_new": F.lit(True)})
-    formatted = _render(whole, template, loss_role).withColumn("divided", F.lit(False))
+    formatted = render_whole(lookup(rows, too_long, "key", "left_anti", hot))
     if too_long.isEmpty():
         return formatted
     parts = _in_parts(lookup(rows, too_long, "key", "left_semi", hot).drop("key"), part_turns)

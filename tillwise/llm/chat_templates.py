@@ -17,10 +17,15 @@ Render = Callable[[Sequence[Turn]], str]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """``render`` is any function from turns to text. ``escape`` first makes each turn safe to be put into it."""
+    """``render`` is any function from turns to text. ``escape`` first makes each turn safe to be put into it.
+
+    ``divisible`` promises that a turn only adds to the output, and that what it adds depends on no more than the two
+    turns before it. Only then can a long conversation be rendered in parts.
+    """
 
     render: Render
     escape: Callable[[Turn], Turn] = lambda turn: turn
+    divisible: bool = False
 
 
 class Rendering(NamedTuple):
@@ -91,4 +96,4 @@ def parse_chatml(formatted: str) -> list[Turn]:
     return [Turn(unquote(role), unescape_chatml(text)) for role, text in turns]
 
 
-CHATML = ChatTemplate(render_chatml, escape_chatml)
+CHATML = ChatTemplate(render_chatml, escape_chatml, divisible=True)
