@@ -13,6 +13,11 @@ from tillwise.session import small_frame
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ñá öß".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\x00b", "   ", "İ ΟΔΟΣ 𝒜 🙂🙂 é", "12 34 !?"]
+# Made-up scraps of text, between which tokenizers are easy to get wrong.
+SCRAPS = [
+    *"a Z é 7 ½ . , ! ? ' 's 'll the aaaa <|endoftext|> <|end <s> <0x41> 🙂 漢 \ufffd \u0301 \x00".split(" "),
+    *(" ", "  ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "\u180e"),
+]
 
 
 class Writer:

@@ -18,6 +18,9 @@ JOBS = (
     jobs.formatted_conversations,
     jobs.packed_pieces,
     jobs.archive_pages,
+    jobs.tokenizer_alignment,
+    jobs.token_counts,
+    jobs.vector_codes,
 )
 
 

@@ -37,6 +37,16 @@ def totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return so_far[ends] - so_far[starts]
 
 
+def set_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every bit that is set in a non-negative integer, that integer's position and the bit's, lowest bits first."""
+    at, found = np.arange(len(values)), []
+    while len(at) or not found:
+        found.append(at[values & 1 == 1])
+        higher = values > 1
+        at, values = at[higher], values[higher] >> 1
+    return np.concatenate(found), owners(np.array([len(some) for some in found]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers under which similar values become unrelated."""
     values = values.astype(np.uint64)

@@ -32,7 +32,7 @@ def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") ->
         return settle(contested.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*"))
 
     repeated = settle(repeated)
-    if not _are_few(repeated):
+    if not are_few(repeated):
         release(repeated)
         return greatest(rows)
     sole, contested = (rows.join(F.broadcast(repeated), F.col(key) == F.col(name), how) for how in ("anti", "semi"))
@@ -91,7 +91,7 @@ def broadcast_if_few(notes: DataFrame, entries: Column | None = None) -> DataFra
     turns broadcasts off. A row must hold just a few numbers, or a few for each of its ``entries``.
     """
     notes = settle(notes)
-    return F.broadcast(notes) if _are_few(notes, entries) else notes
+    return F.broadcast(notes) if are_few(notes, entries) else notes
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _are_few(notes: DataFrame, entries: Column | None = None) -> bool:
+def are_few(notes: DataFrame, entries: Column | None = None) -> bool:
+    """Whether a count shows that rows of a few numbers, or their ``entries``, may be broadcast."""
     if notes.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     count = notes.count() if entries is None else notes.agg(F.zeroifnull(F.sum(entries))).first()[0]

@@ -15,12 +15,18 @@ from tillwise.llm.near_duplicates import near_duplicate_groups
 from tillwise.llm.packing import place_pieces
 from tillwise.llm.quality import score_quality
 from tillwise.llm.repetition import repetition_report
+from tillwise.llm.token_alignment import align_tokenizers
+from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.tokens import token_pieces
+from tillwise.llm.vector_codes import compress_vectors, with_label_errors
 from tillwise.llm.warc import read_archive, write_archive
 from tillwise.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
+TOKEN_LIMIT = 1024
+# The usual vocabularies: BPE over words, over bytes, and over sentence pieces.
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +96,36 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition_report(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, file_a: str | None = None, file_b: str | None = None
+) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, and how usual its token pairs are."""
+    files = file_a or default_tokenizer(BYTE_BPE), file_b or default_tokenizer(PIECE_BPE)
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *files)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 1,024 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer(BYTE_BPE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight codes, with what that loses of it and of all embeddings with its label."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256")
+    return with_label_errors(compressed.codes).select("vec_id", code, "error", "label_error", digest)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The word-level BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+def default_tokenizer(name: str = WORD_BPE) -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Pass a tokenizer file, or set TOKENIZER_DIR to the folder with word_bpe_49k.json")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        raise ValueError(f"Pass a tokenizer file, or set TOKENIZER_DIR to the folder with {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:

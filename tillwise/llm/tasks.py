@@ -106,6 +106,20 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def binaries(data: bytes | np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive bytes as values of the given lengths, without a copy."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The opposite of :func:`binaries`."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix as a list."""
     return lists(matrix.ravel(), np.full(*matrix.shape))
