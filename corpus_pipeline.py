@@ -92,12 +92,12 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     for name, stage in STAGES:
         if name in new_inputs:
             inputs += f"/{new_inputs[name]}"
-        result = warehouse.output(f"stages/{name}")
+        result = warehouse.table(f"stages/{name}")
         if not result.has(inputs):
             result.replace(stage(spark, docs, data_dir), inputs)
         docs = result.read()
         log.info("%d rows after %s", docs.count(), name)
-    sequences = warehouse.output("sequences")
+    sequences = warehouse.table("sequences")
     if not sequences.has(inputs):
         sequences.replace(assemble_sequences(docs), inputs)
     return sequences.read()

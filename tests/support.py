@@ -62,6 +62,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def ruin(files: Iterable[Path]) -> int:
+    """Overwrite files with made-up garbage, so that whatever reads them fails. Returns how many there were."""
+    return len([file.write_bytes(b"ruined") for file in files])
+
+
 def calendar_rows(first: str, last: str) -> list[tuple]:
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     days = (start + timedelta(offset) for offset in range((end - start).days + 1))

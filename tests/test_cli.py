@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 
 import pytest
 
@@ -62,20 +61,15 @@ def test_a_loaded_lookup_is_read_like_any_table(spark, tmp_path):
     assert tuples(Tables(spark, tmp_path)["category_translation"]) == [("livros", "books")]
 
 
-def test_an_export_can_be_loaded_into_another_warehouse_and_located(spark, awkward_shop, tmp_path, capsys):
+def test_an_export_can_be_loaded_into_another_warehouse_and_read_by_path_or_name(spark, awkward_shop, tmp_path):
     orders, copy = Tables(spark, awkward_shop)["fact_orders"].replace("", None), str(tmp_path / "copy")
     for rows in (orders.limit(1), orders):
         Warehouse(spark, tmp_path).export("fact_orders").replace(rows)
         main(["load-csv", "fact_orders", "--file", f"{tmp_path}/exports/fact_orders", "--out", copy])
     assert_same_rows(Tables(spark, copy)["fact_orders"], orders)
-
-    def located(*options):
-        main(["locate", "fact_orders", "--out", copy, *options])
-        return capsys.readouterr().out.splitlines()
-
-    current, (unused,) = located(), located("--unused")
-    assert unused not in current and Path(unused).is_dir()
-    assert_same_rows(spark.read.parquet(*current), orders)
+    assert_same_rows(spark.read.parquet(f"{copy}/fact_orders").drop("order_month"), orders)
+    main(["register", "--data", copy, "--namespace", "loaded_copy"])
+    assert_same_rows(spark.table("loaded_copy.fact_orders").drop("order_month"), orders)
 
 
 def test_a_query_sees_input_and_stored_tables(spark, awkward_shop, tmp_path, capsys):

@@ -1,5 +1,7 @@
 """CSV readers, exports and the landing of deliveries. All broken files here are made up for the tests."""
 
+import shutil
+
 import pytest
 
 from tests.support import as_text, assert_same_rows, calendar_rows, deliver, tuples, write_file, write_tables
@@ -9,7 +11,7 @@ from tillwise.sources.csv_files import read_channels, read_translations
 from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.ingest import ingest_delivery
+from tillwise.streaming.ingest import LandCsv, ingest_delivery
 from tillwise.warehouse.jobs import build_fact_orders, export_star_csv
 
 CHANNEL_HEADER = "channel_id,channel_name,channel_type,avg_cost_per_session,acquisition_weight\n"
@@ -102,10 +104,10 @@ def test_each_delivered_file_is_landed_once(hostile, tmp_path):
         "raw_payments 1 1 - 12.50 - False",
         "raw_payments 1 2 - - - True",
     ]
-    quarantine = Warehouse(hostile, out).table("landed/quarantine/raw_orders").read()
-    assert sorted(as_text(quarantine.select("reason", "purchased_at", "unreadable_record"))) == [
-        "malformed_purchased_at 14/03/2021 -",
-        "unreadable_record - x,1",
+    quarantine = hostile.read.parquet(f"{out}/landed/quarantine/raw_orders")
+    assert sorted(as_text(quarantine.select("reason", "purchased_at", "unreadable_record", "file"))) == [
+        "malformed_purchased_at 14/03/2021 - monday.csv",
+        "unreadable_record - x,1 monday.csv",
     ]
     assert_same_rows(ingest_delivery(hostile, inbox, out), first)
 
@@ -114,17 +116,33 @@ def test_each_delivered_file_is_landed_once(hostile, tmp_path):
     assert as_text(build_fact_orders(hostile, out / "landed")) == ["1 7 2 20210314 placed 8.50"]
 
 
+@pytest.mark.parametrize("not_yet_written", [["commits"], ["commits", "_spark_metadata"]])
+def test_after_a_stop_and_a_second_run_a_plain_read_gives_each_record_once(spark, tmp_path, not_yet_written):
+    def land(folder):
+        for rejects in (False, True):
+            LandCsv(Warehouse(spark, tmp_path / folder), tmp_path / "inbox", "raw_order_items").catch_up(rejects)
+
+    deliver(tmp_path / "inbox", "monday.csv", raw_order_items="1,1,5,2.50\n1,1,5,2.50\n2,1,5,free\n")
+    land("finished")
+    # This is what a run leaves that stops after writing its data files, before one or both of its last two steps.
+    shutil.copytree(tmp_path / "finished", tmp_path / "stopped", ignore=shutil.ignore_patterns(*not_yet_written))
+    deliver(tmp_path / "inbox", "tuesday.csv", raw_order_items="3,1,5,4\n")
+    land("stopped")
+    for name, orders in (("raw_order_items", ["1", "1", "3"]), ("quarantine/raw_order_items", ["2"])):
+        assert sorted(as_text(spark.read.parquet(f"{tmp_path}/stopped/landed/{name}").select("order_id"))) == orders
+
+
 def test_a_delivery_with_a_wrong_header_lands_nothing(spark, tmp_path):
     deliver(tmp_path / "inbox", "good.csv", raw_orders="1,1,7,AA,2,placed,2021-03-14 02:30:00,\n")
     swapped = "revision,order_id,user_key,customer_state,channel_id,order_status,purchased_at,note\n1,2,,,,,,\n"
     write_file(tmp_path / "inbox" / "raw_orders" / "swapped.csv", swapped)
     with pytest.raises(Exception, match="header"):
         ingest_delivery(spark, tmp_path / "inbox", tmp_path / "out")
-    assert Warehouse(spark, tmp_path / "out").table("landed/raw_orders").read().isEmpty()
+    assert Tables(spark, tmp_path / "out/landed")["raw_orders"].isEmpty()
 
 
 def test_a_record_without_its_key_is_set_aside(spark, tmp_path):
     deliver(tmp_path / "inbox", "lines.csv", raw_order_items=",1,5,2.50\n1,,5,2.50\n1,1,,2.50\n")
     assert ingest_delivery(spark, tmp_path / "inbox", tmp_path / "out").where("NOT quarantined").count() == 1
-    quarantine = Warehouse(spark, tmp_path / "out").table("landed/quarantine/raw_order_items").read()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/landed/quarantine/raw_order_items")
     assert sorted(as_text(quarantine.select("reason"))) == ["missing_line_no", "missing_order_id"]

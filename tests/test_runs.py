@@ -5,14 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import as_text, assert_same_rows, deliver, frame, run_sql, tuples, write_tables
+from tests.support import as_text, assert_same_rows, deliver, frame, ruin, run_sql, tuples, write_tables
 from tillwise.directory import BATCH_JOBS
 from tillwise.plain_sql import plain_sql
 from tillwise.plans.imports import MONEY_REPORTS, import_star, load_delivery
 from tillwise.plans.jobs import refresh_star_schema, refresh_warehouse, run_all_reports
 from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import RAW_TABLES, SchemaError
-from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.ingest import ingest_delivery
@@ -33,8 +32,7 @@ def publishing(stop_at: str | None = None):
         return watch
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_publish", watched(StoredTable._publish))
-        patch.setattr(Output, "replace", watched(Output.replace))
+        patch.setattr(Output, "_commit", watched(Output._commit))
         yield published
 
 
@@ -63,7 +61,7 @@ def test_empty_reports_are_published_and_new_input_replaces_them(spark, tmp_path
 
 def test_a_missing_column_fails_the_report_run_before_any_write(spark, tmp_path):
     shop = write_tables(tmp_path / "shop")
-    StoredTable(spark, f"{shop}/dim_products").replace(frame(spark, "product_key BIGINT", [(1,)]))
+    Output(spark, shop, "dim_products").replace(frame(spark, "product_key BIGINT", [(1,)]))
     with pytest.raises(SchemaError, match="category_name"):
         run_all_reports(spark, shop, tmp_path / "out")
     assert not (tmp_path / "out").exists()
@@ -82,7 +80,7 @@ def test_a_stopped_refresh_ends_with_the_tables_of_an_unbroken_one(spark, awkwar
     quarantines = ("quarantine/raw_orders", "quarantine/raw_payments")
     for name in ("dim_date", "dim_users", "fact_orders", "fact_order_items", *quarantines):
         assert_same_rows(stopped.table(name).read(), unbroken.table(name).read())
-    assert_same_rows(*(warehouse.output("fact_customer_retention").read() for warehouse in (stopped, unbroken)))
+    assert_same_rows(*(warehouse.table("fact_customer_retention").read() for warehouse in (stopped, unbroken)))
     assert_same_rows(stopped.export("order_churn_summary").read(), unbroken.export("order_churn_summary").read())
 
 
@@ -118,8 +116,7 @@ def test_landed_deliveries_are_read_once_and_each_reject_is_listed_once(spark, e
     monday = {"raw_orders": "1,1,7,AA,1,placed,2021-01-05 10:00:00,\n", "raw_payments": payments}
     assert land_and_refresh("monday.csv", **monday) == ["2 no_accepted_order", "9 no_accepted_order"]
     # Monday's landed files are ruined on purpose, so that reading them again would fail.
-    for file in tmp_path.glob("landed/raw_*/*/batch=0/*.parquet"):
-        file.write_bytes(b"ruined")
+    assert ruin(tmp_path.glob("landed/raw_*/batch=*/*.parquet"))
     tuesday = {"raw_orders": "2,1,8,AA,1,placed,2021-01-06 10:00:00,\n", "raw_payments": "1,2,card,5,\n9,1,card,90,\n"}
     assert land_and_refresh("tuesday.csv", **tuesday) == ["9 no_accepted_order"]
     paid = Tables(spark, tmp_path)["fact_orders"].select("order_id", "total_payment_value")
@@ -172,7 +169,7 @@ def test_corrected_spend_renews_the_exports_and_nothing_else(spark, tmp_path):
     )
     refresh_star_schema(spark, shop, tmp_path / "out")
     corrected = frame(spark, "fact_channel_spend", [(1, "2021-01", "45.00")])
-    StoredTable(spark, f"{shop}/fact_channel_spend").replace(corrected)
+    Output(spark, shop, "fact_channel_spend").replace(corrected)
     with publishing() as published:
         refresh_star_schema(spark, shop, tmp_path / "out")
     assert sorted(published) == ["cac_by_channel_month", "order_churn_summary", "top_category_by_state"]
@@ -206,7 +203,7 @@ def test_an_import_publishes_the_money_reports_or_nothing(spark, awkward_shop, t
         assert_same_rows(spark.read.parquet(f"{tmp_path}/out/reports/{name}"), expected)
 
     shop = write_tables(tmp_path / "shop")
-    StoredTable(spark, f"{shop}/fact_order_items").replace(frame(spark, "fact_order_items", []).drop("line_no"))
+    Output(spark, shop, "fact_order_items").replace(frame(spark, "fact_order_items", []).drop("line_no"))
     with pytest.raises(SchemaError, match="line_no"):
         import_star(spark, shop, tmp_path / "refused")
     assert not (tmp_path / "refused").exists()

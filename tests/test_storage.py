@@ -1,17 +1,18 @@
 """Stored tables, input checks and scratch space."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_text, assert_same_rows, data_files, frame, tuples, write_tables
-from tillwise.sources import stored
+from tillwise.sources.files import Folder
 from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import SchemaError, conform
 from tillwise.sources.scratch import materialize, release, shared_folder
-from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
 
 
@@ -20,58 +21,89 @@ def rows(spark):
     return lambda *values: frame(spark, "part STRING, n INT", values)
 
 
-def test_replacing_shows_only_the_new_rows(spark, tmp_path, rows):
-    StoredTable(spark, tmp_path).replace(rows(("a", 1), ("b", 2)))
-    StoredTable(spark, tmp_path).replace(rows(("c", 3)))
-    assert tuples(StoredTable(spark, tmp_path).read()) == [("c", 3)]
+@pytest.fixture
+def opened(spark, tmp_path):
+    """Opens one table as a new run would."""
+    return lambda partition_by=None, name="table": Output(spark, tmp_path, name, partition_by)
+
+
+def plainly(table):
+    """What another engine finds at the table's path; None while there is nothing."""
+    if not Path(table.path).exists():
+        return None
+    return sorted(duckdb.sql(f"SELECT part, n FROM '{table.path}/**/*.parquet'").fetchall())
 
 
-def test_a_table_can_be_replaced_from_itself(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path).replace(rows(("a", 0)))
+def test_replacing_shows_only_the_new_rows(opened, rows):
+    opened().replace(rows(("a", 1), ("b", 2)))
+    opened().replace(rows(("c", 3)))
+    assert tuples(opened().read()) == plainly(opened()) == [("c", 3)]
+
+
+def test_a_table_can_be_replaced_from_itself(opened, rows):
+    table = opened().replace(rows(("a", 0)))
     for _ in range(3):
         table.replace(table.read().withColumn("n", F.col("n") + 1))
     assert tuples(table.read()) == [("a", 3)]
 
 
-def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path).replace(rows(("a", 1)))
+def test_a_failed_write_leaves_the_old_table_readable(spark, opened, rows):
+    table = opened().replace(rows(("a", 1)))
     failing = spark.range(8).select(F.lit("b").alias("part"), F.assert_true(F.col("id") < 7).cast("int").alias("n"))
-    with pytest.raises(Exception, match="is not true"):
-        table.replace(failing)
-    assert tuples(table.read()) == [("a", 1)]
+    for change in (table.replace, table.append):
+        with pytest.raises(Exception, match="is not true"):
+            change(failing)
+    assert tuples(table.read()) == plainly(table) == [("a", 1)]
 
 
-def test_partitions_are_replaced_or_cleared_without_touching_others(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, "part").replace(rows(("a/b=%é*", 1), (None, 2), ("gone", 3), ("kept", 4)))
+def test_partitions_are_replaced_or_cleared_without_touching_others(opened, rows):
+    table = opened("part").replace(rows(("a/b=%é*", 1), (None, 2), ("gone", 3), ("kept", 4)))
     kept_files = table.read(["kept"]).inputFiles()
     table.replace_partitions(rows(("a/b=%é*", 10), (None, 20)), ["a/b=%é*", None, "gone"])
     assert set(tuples(table.read())) == {("a/b=%é*", 10), (None, 20), ("kept", 4)}
     assert table.read(["kept"]).inputFiles() == kept_files
 
 
-def test_a_change_is_not_made_twice(spark, tmp_path, rows):
-    for label in ["first", "first", "second"]:
-        StoredTable(spark, tmp_path).append(rows((label, 1)), label)
-    assert sorted(tuples(StoredTable(spark, tmp_path).read())) == [("first", 1), ("second", 1)]
+@pytest.mark.parametrize("partitions", [None, ["a", "gone"]])
+def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table_and_never_a_mix(opened, rows, partitions):
+    old, added, rename = [("a", 1), ("gone", 2), ("kept", 3)], [("a", 4), ("kept", 5), ("new", 6)], Folder.publish
+    new = sorted([*added, ("kept", 3)]) if partitions else added
+
+    def stops_at(renames_left, table):
+        def rename_or_stop(*arguments):
+            if next(renames_left) == 0:
+                raise InterruptedError
+            rename(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "publish", rename_or_stop)
+            try:
+                table.replace_partitions(rows(*added), partitions) if partitions else table.replace(rows(*added))
+            except InterruptedError:
+                return True
+        return False
 
+    for renames in count():
+        table = opened("part", f"table{renames}").replace(rows(*old))
+        stopped = stops_at(count(renames, -1), table)
+        assert plainly(table) in (old, None, new)
+        assert sorted(tuples(opened("part", table.name).read())) == plainly(table) == (new if renames else old)
+        if not stopped:
+            break
 
-def test_many_appends_are_condensed(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PIECES", 2)
-    table = StoredTable(spark, tmp_path, "part").append(rows(("quiet", 0)))
-    for n in range(5):
-        table.append(rows(("busy", n)), str(n))
-    assert sorted(tuples(table.read())) == [*(("busy", n) for n in range(5)), ("quiet", 0)]
-    assert len(table.locations()) <= 3
+
+def test_a_change_is_not_made_twice(opened, rows):
+    for label in ["first", "first", "second"]:
+        opened().declare(rows().schema).append(rows((label, 1)), label)
+    assert sorted(tuples(opened().read())) == [("first", 1), ("second", 1)]
 
 
-def test_small_appends_never_rewrite_a_large_history(spark, tmp_path, rows):
-    history = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("part"), F.lit(-1).alias("n"))
-    table = StoredTable(spark, tmp_path).append(history)
-    files = set(table.read().inputFiles())
-    for n in range(40):
-        table.append(rows(("small", n)), str(n))
-    assert files < set(table.read().inputFiles()) and len(table.locations()) < 12
-    assert table.read().count() == 200_040
+def test_appends_never_rewrite_a_file(opened, rows):
+    table, files = opened("part").declare(rows().schema), set()
+    for n, part in enumerate(["quiet", "busy", "busy"]):
+        files, earlier = set(table.append(rows((part, n))).read().inputFiles()), files
+        assert earlier < files
+    assert plainly(table) == [("busy", 1), ("busy", 2), ("quiet", 0)]
 
 
 def test_an_output_shows_only_its_last_rows_and_keeps_the_earlier_ones_aside(spark, tmp_path, rows):
@@ -90,41 +122,36 @@ def test_an_output_does_not_take_the_place_of_a_foreign_folder(spark, tmp_path,
         Output(spark, tmp_path, "report").replace(rows(("a", 1)))
 
 
-def test_only_files_from_the_same_run_are_ever_removed(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("not ours")
-    StoredTable(spark, tmp_path).replace(rows(("earlier", 0)))
-    earlier = data_files(tmp_path)
-    table = StoredTable(spark, tmp_path)
-    for n in range(4):
-        table.replace(rows(("later", n)))
-    assert earlier <= data_files(tmp_path) and (tmp_path / "notes.txt").exists()
-    assert len(list(tmp_path.glob("write=*"))) == 3
-
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_only_files_from_the_same_run_are_ever_removed(opened, tmp_path, rows, partition_by):
+    def change(table, n):
+        table.replace_partitions(rows(("a", n)), ["a"]) if partition_by else table.replace(rows(("a", n)))
 
-def test_a_long_running_writer_drops_only_its_own_old_versions(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored, "KEPT_VERSIONS", 2)
-    StoredTable(spark, tmp_path).replace(rows(("earlier", 0)))
-    table = StoredTable(spark, tmp_path)
-    for n in range(4):
-        table.append(rows(("later", n)))
-    assert sorted(int(path.stem) for path in tmp_path.glob("_versions/*.json")) == [1, 4, 5]
-    assert table.read().count() == 5
+    opened(partition_by).replace(rows(("a", 0)))
+    (tmp_path / "table/_notes.txt").write_text("not ours")
+    table = opened(partition_by)
+    for n, writer in enumerate([table, table, opened(partition_by), table, table], 1):
+        change(writer, n)
+    kept = [duckdb.sql(f"SELECT n FROM '{file}'").fetchall() for file in data_files(tmp_path)]
+    assert sorted(n for own in kept for (n,) in own) == [0, 2, 3, 5] and list(tmp_path.rglob("_notes.txt"))
 
 
-def test_a_writer_that_another_has_overtaken_fails(spark, tmp_path, rows):
-    class Slow(StoredTable):
-        def _write_files(self, slow_rows):
-            StoredTable(spark, tmp_path).replace(rows(("quick", 1)))
-            return super()._write_files(slow_rows)
+def test_a_writer_that_another_has_overtaken_fails(spark, opened, tmp_path, rows):
+    class Slow(Output):
+        def _save(self, slow_rows, draft):
+            opened().replace(rows(("quick", 1)))
+            super()._save(slow_rows, draft)
 
     with pytest.raises(FileExistsError):
-        Slow(spark, tmp_path).replace(rows(("slow", 2)))
-    assert tuples(StoredTable(spark, tmp_path).read()) == [("quick", 1)]
+        Slow(spark, tmp_path, "table").replace(rows(("slow", 2)))
+    assert tuples(opened().read()) == [("quick", 1)]
 
 
-def test_an_empty_divided_table_keeps_its_columns(spark, tmp_path, rows):
-    empty = StoredTable(spark, tmp_path, "part").replace(rows()).read()
-    assert (empty.dtypes, empty.count()) == ([("part", "string"), ("n", "int")], 0)
+def test_an_empty_divided_table_keeps_its_columns(opened, rows):
+    emptied = opened("part", "emptied").replace(rows(("a", 1))).replace_partitions(rows(), ["a"])
+    for table in (opened("part").replace(rows()), emptied):
+        assert (table.read().dtypes, table.read().count()) == ([("part", "string"), ("n", "int")], 0)
+        assert (plainly(table), table.partitions()) == ([], {})
 
 
 def test_all_schema_problems_are_reported_together(spark, tmp_path):
@@ -165,7 +192,7 @@ def test_a_stored_table_takes_the_place_of_the_loaded_file(spark, tmp_path):
     folder = write_tables(tmp_path, dim_products=[(1, "old")])
     fingerprint = Tables(spark, folder).fingerprint(["dim_products"])
     assert Tables(spark, folder).fingerprint(["dim_products"]) == fingerprint
-    StoredTable(spark, tmp_path / "dim_products").replace(frame(spark, "dim_products", [(1, "new")]))
+    Output(spark, tmp_path, "dim_products").replace(frame(spark, "dim_products", [(1, "new")]))
     assert tuples(Tables(spark, folder)["dim_products"]) == [(1, "new")]
     assert Tables(spark, folder).fingerprint(["dim_products"]) != fingerprint
 

@@ -1,19 +1,20 @@
 """Streaming jobs against plain Python over all rows, with shuffled arrival, a crash and a restart."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import BAD_TIMES
-from tests.support import as_text, calendar_rows, data_files, frame, tuples
+from tests.support import as_text, calendar_rows, data_files, frame, ruin, tuples
 from tillwise.directory import STREAM_JOBS
 from tillwise.functions.rules import STAGES
-from tillwise.sources import stored
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import read_inbox
@@ -124,10 +125,7 @@ def divided(numerator, denominator):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_crash_and_restart_lose_and_double_nothing(
-    with_its_siblings, hostile, awkward_shop, tmp_path, monkeypatch, name
-):
-    monkeypatch.setattr(stored, "MAX_PIECES", 2)
+def test_a_crash_and_restart_lose_and_double_nothing(with_its_siblings, hostile, awkward_shop, tmp_path, name):
     with_its_siblings(lambda name: crash_and_restart(hostile, awkward_shop, tmp_path / name, name))
 
 
@@ -154,9 +152,13 @@ def crash_and_restart(hostile, awkward_shop, tmp_path, name):
 
     with pytest.raises(StreamingQueryException, match="before Spark noted it"):
         run()
-    assert sorted(tuples(run()), key=repr) == sorted(getattr(BruteForce(awkward_shop), name)(), key=repr)
+    result, expected = run(), sorted(getattr(BruteForce(awkward_shop), name)(), key=repr)
+    assert sorted(tuples(result), key=repr) == expected
     assert batches == [0, 1, 1, 2]
 
+    folder = re.match(rf".*/streams/{name}/\w+", result.inputFiles()[0])[0]
+    assert sorted(tuples(hostile.read.parquet(unquote(folder)).select(*result.columns)), key=repr) == expected
+
 
 def feed(spark, job, batch_id, *rows_per_table):
     """Apply one batch without a running stream, and return the job's table as text."""
@@ -188,23 +190,23 @@ def test_an_event_finds_a_visit_that_ends_days_later(spark, tmp_path):
 
 def rows_of_day(day):
     number, stages = int(day.replace("-", "")), [("add_to_cart", 3, f"{day} 12:00"), ("purchase", 5, f"{day} 09:00")]
+    key = int(day[-2:]) << 20
     return {
         "fact_events": [("a", 1, *stage, 7) for stage in stages],
-        "fact_orders": [(number, 7, 1, number, "placed", "5.00")],
-        "raw_orders": [(number, 1, 7, "AA", 1, "placed", f"{day} 12:00:00")],
-        "raw_payments": [(number, 1, "card", "5", f"{day} 13:00")],
+        "fact_orders": [(key, key, 1, number, "placed", "5.00")],
+        "raw_orders": [(key, 1, 7, "AA", 1, "placed", f"{day} 12:00:00")],
+        "raw_payments": [(key, 1, "card", "5", f"{day} 13:00")],
     }
 
 
 @pytest.mark.parametrize("name", [name for name in STREAM_JOBS if name not in ("channel_funnel", "monthly_roas")])
-def test_a_batch_does_not_read_the_history_of_other_days(with_its_siblings, spark, tmp_path, name):
+def test_a_batch_does_not_read_the_history_of_other_times_and_key_ranges(with_its_siblings, spark, tmp_path, name):
     def check(name):
         job_type, dates = STREAM_JOBS[name], frame(spark, "dim_date", calendar_rows("2021-01-01", "2021-01-31"))
         job = job_type(Warehouse(spark, tmp_path / name), *(dates for _ in job_type.static))
-        for batch_id, day in enumerate(["2021-01-15", "2021-01-05", "2021-01-25"]):
-            # What has been stored so far is ruined on purpose, so that reading it would fail.
-            for file in data_files(tmp_path / name):
-                file.write_bytes(b"ruined")
+        months = ["02", "01", "03"] if name == "hourly_traffic" else ["01"] * 3
+        for batch_id, day in enumerate(f"2021-{month}-{day}" for month, day in zip(months, ["15", "05", "25"])):
+            ruin(data_files(tmp_path / name))
             job.apply(job.prepare(*(frame(spark, table, rows_of_day(day)[table]) for table in job.streamed)), batch_id)
         assert data_files(tmp_path / name)
 

@@ -1,13 +1,16 @@
 """What the loading jobs leave on disk, and what running them again does."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_text, assert_same_rows, calendar_rows, write_tables
+from tests.support import as_text, assert_same_rows, calendar_rows, data_files, frame, ruin, write_tables
 from tillwise.analytics.retention.jobs import customer_retention
+from tillwise.sources.outputs import Output
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse import jobs
+from tillwise.warehouse import jobs, merges
 
 HISTORY = {
     "dim_date": calendar_rows("2021-01-01", "2021-12-31"),
@@ -56,7 +59,8 @@ def test_every_distinct_line_is_either_loaded_or_quarantined(spark, awkward_shop
 def test_no_day_is_added_to_the_calendar_twice(spark, shop, warehouse):
     assert jobs.build_dim_date(spark, shop, warehouse.folder).count() == 152
     assert jobs.build_dim_date(spark, shop, warehouse.folder).count() == 0
-    assert warehouse.table("dim_date").read().count() == 365 + 152
+    calendar = spark.read.parquet(f"{warehouse.folder}/dim_date")
+    assert (calendar.count(), len(calendar.inputFiles())) == (365 + 152, 1)
 
 
 @pytest.mark.parametrize("upsert", [jobs.upsert_fact_orders, jobs.upsert_fact_order_items, jobs.upsert_dim_users])
@@ -74,11 +78,54 @@ def test_only_touched_months_are_rewritten(spark, shop, warehouse, tmp_path, job
     stored = warehouse.table(table)
     january, march = (stored.read([month]).inputFiles() for month in ("2021-01", "2021-03"))
     job(spark, shop, warehouse.folder)
-    assert stored.partitions() == ["2021-01", "2021-03", "2021-12", "2022-06"]
+    assert list(stored.partitions()) == ["2021-01", "2021-03", "2021-12", "2022-06"]
     assert stored.read(["2021-01"]).inputFiles() == january
     assert stored.read(["2021-03"]).inputFiles() != march
 
 
+def test_months_without_a_delivered_order_are_not_read(spark, shop, warehouse, tmp_path):
+    jobs.upsert_fact_orders(spark, write_tables(tmp_path / "no delivery", **HISTORY), warehouse.folder)
+    stored = warehouse.table("fact_orders")
+    assert ruin(file for month in ("01", "12") for file in Path(stored.path).glob(f"*=2021-{month}/*.parquet")) == 2
+    jobs.upsert_fact_orders(spark, shop, warehouse.folder)
+    merged = stored.read(["2021-02", "2021-03", "2022-06"]).select("order_id", "order_month")
+    assert sorted(as_text(merged)) == ["2 2021-03", "3 2021-03", "5 2022-06"]
+
+
+def test_the_index_follows_an_order_through_moves_a_stop_and_a_reload(spark, warehouse, monkeypatch):
+    def order_on(date_key):
+        return frame(spark, "fact_orders", [(1, 7, 1, date_key, "placed", "1.00")])
+
+    def days_after_merging(date_key):
+        merges.merge_orders(stored, order_on(date_key))
+        return as_text(stored.read().select("date_key"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    stored = warehouse.table("fact_orders").replace(merges.with_order_month(order_on(20210101)))
+    assert [days_after_merging(day) for day in (None, 20210301)] == [["-"], ["20210301"]]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored, "replace_partitions", stop)
+        days_after_merging(20210401)
+    assert days_after_merging(20210501) == ["20210501"]
+    Output(spark, warehouse.folder, "fact_orders", "order_month").replace(merges.with_order_month(order_on(20220101)))
+    assert days_after_merging(20210601) == ["20210601"]
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_dim_users, jobs.customer_state_history])
+def test_other_customers_files_are_neither_read_nor_rewritten(spark, warehouse, tmp_path, job):
+    users = [(1, None, "AA"), (5 << 30, None, "BB")]
+    job(spark, write_tables(tmp_path / "before", dim_users=users), warehouse.folder)
+    others = {file for file in data_files(tmp_path / "out") if file.parent.name == f"user_range={5 << 30}"}
+    assert ruin(others)
+    delivery = write_tables(tmp_path / "delivery", raw_orders=[(1, 1, 1, "CC", 1, "placed", "2021-03-20 10:00:00")])
+    result = job(spark, delivery, warehouse.folder)
+    assert others <= data_files(tmp_path / "out")
+    changed = spark.read.parquet(*(file for file in result.inputFiles() if "user_range=0" in file))
+    assert "CC" in as_text(changed.select("customer_state"))
+
+
 def test_refreshing_monthly_revenue_twice_gives_the_same_rows(spark, shop, warehouse):
     for _ in range(2):
         assert sorted(as_text(jobs.refresh_monthly_revenue(spark, shop, warehouse.folder))) == [
@@ -96,7 +143,7 @@ def test_the_refreshed_retention_table_equals_a_rebuild(spark, shop, warehouse):
 
     jobs.build_dim_date(spark, shop, warehouse.folder)
     jobs.upsert_fact_orders(spark, shop, warehouse.folder)
-    assert_same_rows(warehouse.output("fact_customer_retention").read(), customer_retention(spark, warehouse.folder))
+    assert_same_rows(warehouse.table("fact_customer_retention").read(), customer_retention(spark, warehouse.folder))
 
 
 def test_the_retention_refresh_does_not_trust_a_table_that_counted_copies(spark, sample_shop, warehouse):

@@ -105,7 +105,7 @@ def markov_attribution(spark: SparkSession, data_dir: str, stitched_dir: str | N
 
 def _events(tables: Tables, stitched_dir: str | None) -> DataFrame:
     if stitched_dir:
-        return Warehouse(tables.spark, stitched_dir).output("stitched_events").read()
+        return Warehouse(tables.spark, stitched_dir).table("stitched_events").read()
     return tables["fact_events"]
 
 

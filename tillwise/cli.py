@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from tillwise.directory import BATCH_JOBS, STREAM_JOBS
 from tillwise.session import build_session
 from tillwise.sources.csv_files import read_strict_csv
+from tillwise.sources.namespace import Namespace
 from tillwise.sources.schemas import ALL_TABLES, SchemaError, schema_of
-from tillwise.sources.tables import Tables
+from tillwise.sources.tables import Tables, enter_tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import read_inbox
-from tillwise.streaming.ingest import ingest_delivery
+from tillwise.streaming.ingest import ingest_delivery, keep_ingesting
 from tillwise.warehouse.merges import as_stored
 
 _SHOWN_ROWS = 40
@@ -48,8 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = command("run", _run).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in BATCH_JOBS.items():
         run = jobs.add_parser(name, description=inspect.getdoc(job))
-        run.add_argument("--data", required=True, help="folder of the input tables")
-        run.add_argument("--out", help="warehouse folder for whatever the job stores; without it, nothing is kept")
+        run.add_argument("--data", required=True, help="folder of the input tables, or catalog:<namespace>")
+        run.add_argument("--out", help="warehouse folder or catalog:<namespace>; without it, nothing stored is kept")
         _add_result_options(run)
         for option in _options(job):
             kind = next(iter(get_args(option.annotation)), option.annotation)
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--inbox", required=True, help="folder with a subfolder of CSV files per raw table")
     ingest.add_argument("--out", required=True, help="warehouse folder")
+    ingest.add_argument("--every", help="keep running, and look for new files every so often, such as '5 minutes'")
 
     load = command("load-csv", _load_csv)
     load.add_argument("table", choices=ALL_TABLES, metavar="TABLE")
@@ -79,10 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", required=True, action="append", help="folder of input or stored tables; repeatable")
     sql.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
 
-    locate = command("locate", _locate)
-    locate.add_argument("table", help="its path in the warehouse, such as fact_orders")
-    locate.add_argument("--out", required=True, help="warehouse folder")
-    locate.add_argument("--unused", action="store_true", help="print the folders that it no longer needs instead")
+    register = command("register", _register)
+    register.add_argument("--data", required=True, help="folder of the tables")
+    register.add_argument("--namespace", required=True, help="namespace of the session's catalog; made if missing")
     return parser
 
 
@@ -135,7 +136,12 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Land delivered CSV files as typed tables, and count the records that were set aside."""
-    records = ingest_delivery(build_session(), arguments.inbox, arguments.out)
+    spark = build_session()
+    if arguments.every:
+        keep_ingesting(spark, arguments.inbox, arguments.out, arguments.every)
+        spark.streams.awaitAnyTermination()
+        return
+    records = ingest_delivery(spark, arguments.inbox, arguments.out)
     records.groupBy("source", "quarantined").count().orderBy("source", "quarantined").show()
 
 
@@ -158,8 +164,8 @@ def _sql(arguments: argparse.Namespace) -> None:
     spark.sql(arguments.query).show(arguments.rows, truncate=False)
 
 
-def _locate(arguments: argparse.Namespace) -> None:
-    """Print the folders that hold the current files of a table that is changed in parts."""
-    table = Warehouse(build_session(), arguments.out).table(arguments.table)
-    for folder in table.unused_locations() if arguments.unused else table.locations():
-        print(folder)
+def _register(arguments: argparse.Namespace) -> None:
+    """Enter a folder's tables in the catalog, where --data catalog:<namespace> and any SQL user find them."""
+    namespace = Namespace(build_session(), arguments.namespace).create()
+    tables = Tables(namespace.spark, arguments.data)
+    enter_tables(arguments.data, (name for name in ALL_TABLES if name in tables), namespace)

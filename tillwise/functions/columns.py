@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_LEAST_RANGE_BITS, _RANGE_PRECISION_BITS = 20, 8
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -41,3 +43,13 @@ def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 64-bit hash of ``columns``. They are hashed as text, so that an INT key and a BIGINT key agree."""
     return F.xxhash64(*(F.col(name).cast("string") for name in columns))
+
+
+def key_range(key: str) -> Column:
+    """The first number of the range that an integer key lies in, by which tables of orders or customers are divided.
+
+    A range has about a million keys at least, and widens with them. So recent keys share a few ranges, and even
+    keys that are drawn at random make only some thousands.
+    """
+    low_bits = f"greatest(length(bin({key})) - {_RANGE_PRECISION_BITS}, {_LEAST_RANGE_BITS})"
+    return F.expr(f"{key} & shiftleft(-1L, {low_bits})")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import same_values
 from tillwise.operators.joins import prefilter
+from tillwise.operators.key_index import KeyIndex
+from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import materialize, release
-from tillwise.sources.stored import StoredTable
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
+WITHDRAWN = "withdrawn"
 
 
 def find_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], deletes: bool) -> DataFrame:
@@ -33,33 +35,48 @@ def differing(pairs: DataFrame) -> DataFrame:
 
 def after_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with :func:`find_changes` applied. Applying the same changes again alters nothing."""
-    kept = rows.alias("stored").join(_affected(changes).alias("hit"), same_values("stored", "hit", keys), "left_anti")
+    kept = _without(rows, _affected(changes), keys)
     return kept.unionByName(changes.where(F.col("change") != DELETED).select("new.*"))
 
 
-def apply_changes(table: StoredTable, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-    """Change a stored table in one step. If it is divided, only partitions that gain or lose a row are rewritten."""
-    if table.partition_by:
-        touched = table.partitions_of(_affected(changes))
-        table.replace_partitions(after_changes(table.read(touched), changes, keys), touched, label)
-    else:
-        table.replace(after_changes(table.read(), changes, keys), label)
+def apply_changes(table: Output, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+    """Change a divided table in one step. Only partitions that gain or lose a row are rewritten."""
+    touched = table.partitions_of(_affected(changes))
+    table.replace_partitions(after_changes(table.read(touched), changes, keys), touched, label)
 
 
-def merge(table: StoredTable, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
-    """Insert or replace ``rows`` by key, and return the changes.
+def merge(table: Output, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+    """Insert or replace ``rows`` by key, and return the changes. Partitions that they do not concern are not read.
 
-    If the table is divided by one of the keys, partitions without any of ``rows`` are not even read.
+    Unless the table is divided by one of the keys, a :class:`KeyIndex` on the first tells where the old rows lie.
     """
     # Once written, the size of an update is known, and a small one need not shuffle the table.
     rows = materialize(rows)
-    stored = table.read(table.partitions_of(rows) if table.partition_by in keys else None)
+    index = None if table.partition_by in keys else KeyIndex(table, keys[0])
+    stored = table.read(index.partitions_holding(rows) if index else table.partitions_of(rows))
     changes = materialize(find_changes(stored, rows, keys, deletes=False))
+    if index:
+        index.enter(rows)
     release(rows)
     apply_changes(table, changes, keys, label)
     return changes
 
 
+def upsert(table: Output, rows: DataFrame, keys: Sequence[str], label: str) -> None:
+    """Put ``rows`` in the place of the stored ones with their keys, unless the table has taken ``label`` already.
+
+    A key stays in its partition. A row whose optional ``withdrawn`` is true only takes the stored one out.
+    """
+    if table.has(label):
+        return
+    rows = materialize(rows)
+    added = rows.where(~F.col(WITHDRAWN).eqNullSafe(True)) if WITHDRAWN in rows.columns else rows
+    touched = table.partitions_of(rows)
+    kept = _without(table.read(touched), rows, keys)
+    table.replace_partitions(kept.unionByName(added.select(*kept.columns)), touched, label)
+    release(rows)
+
+
 def with_actions(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     """Add ``action`` to a merged table's rows: what ``changes`` did to each, or 'unchanged'."""
     actions = changes.select(*(f"new.{key}" for key in keys), F.col("change").alias("action"))
@@ -68,3 +85,7 @@ def with_actions(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
 
 def _affected(changes: DataFrame) -> DataFrame:
     return changes.select(F.inline(F.array_compact(F.array("old", "new"))))
+
+
+def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.alias("stored").join(others.alias("hit"), same_values("stored", "hit", keys), "left_anti")

@@ -24,7 +24,7 @@ def import_star(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     external, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     external.require(IMPORTED_TABLES, complete=True)
-    side_by_side(spark, lambda name: warehouse.output(f"{name}.parquet").replace(external[name]), IMPORTED_TABLES)
+    side_by_side(spark, lambda name: warehouse.table(f"{name}.parquet").replace(external[name]), IMPORTED_TABLES)
     star = Tables(spark, warehouse.folder)
     publish_reports(star, warehouse, MONEY_REPORTS, IMPORTED_TABLES)
 

@@ -31,7 +31,7 @@ def refresh_warehouse(
     warehouse, history = Warehouse(spark, out_dir), Tables(spark, history_dir or data_dir)
     history.require(name for name in ("dim_date", "fact_orders") if not warehouse.table(name).exists())
     refresh(Tables(spark, data_dir), warehouse, history, {"order_churn_summary": churn_export})
-    return cohort_value(warehouse.output("fact_customer_value_180d").read()).orderBy("cohort_month")
+    return cohort_value(warehouse.table("fact_customer_value_180d").read()).orderBy("cohort_month")
 
 
 def refresh_star_schema(

@@ -37,7 +37,7 @@ def refresh(
         steps = dict.fromkeys(reports, lambda output: output.replace(reports[output](star), inputs))
         ledger.take_steps(spark, steps, inputs)
 
-    retention, values = warehouse.output("fact_customer_retention"), warehouse.output("fact_customer_value_180d")
+    retention, values = warehouse.table("fact_customer_retention"), warehouse.table("fact_customer_value_180d")
     rebuild({retention: lambda star: customer_retention(load_sales(star))})
     rebuild({values: lambda star: customer_value(retention.read(), load_sales(star))})
     exported = f"{label}/{history.fingerprint(static)}" if static else label

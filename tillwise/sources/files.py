@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, through Spark's own Hadoop client."""
 
+import copy
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -7,10 +10,15 @@ class Folder:
     """A folder on any file system that the session is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path, self._jvm = str(path).rstrip("/"), spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Folder":
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
@@ -19,18 +27,17 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._at(""))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or []]
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among :meth:`names`, without fetching the others."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob, in order. They are fetched in one piece."""
         statuses = self._fs.globStatus(self._at(pattern))
-        return statuses[-1].getPath().getName() if statuses else None
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "/\n")
+        return [path.rpartition("/")[2] for path in joined.split("/\n")]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -44,6 +51,9 @@ class Folder:
         self.write_bytes(draft, text.encode("utf-8"))
         self.publish(name, draft)
 
+    def write_json(self, name: str, content: dict | list) -> None:
+        self.write_bytes(name, json.dumps(content, default=str).encode())
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a file that does not exist yet."""
         stream = self._fs.create(self._at(name), False)
@@ -54,15 +64,23 @@ class Folder:
 
     def publish(self, name: str, draft: str) -> None:
         """Rename the file or folder ``draft`` to ``name``, which must be free."""
-        if self._fs.exists(self._at(name)) or not self._fs.rename(self._at(draft), self._at(name)):
+        target = self._at(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def publish_all(self, name: str, draft: str) -> None:
+        """Rename all that the folder ``draft`` holds into the folder ``name``, joining subfolders that both have."""
+        taken = set(self.names(f"{name}/*"))
+        for entry in self.names(f"{draft}/*"):
+            (self.publish_all if entry in taken else self.publish)(f"{name}/{entry}", f"{draft}/{entry}")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
 
     def make_until_exit(self, name: str) -> None:
         """Make a new subfolder that is removed, with all it holds, when the application ends."""
-        if self._fs.exists(self._at(name)):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name} exists already")
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))

@@ -1,67 +1,207 @@
-"""Outputs that are rebuilt in full: plain folders at fixed paths, which any tool can read.
+"""Tables and exports as plain folders at fixed paths. Any tool that reads the path finds just the current rows.
 
-A run writes a draft beside the folder and then renames it into place, so the path never shows half an output or
-two of them. The earlier output is not removed. It is kept under ``_earlier`` in the same parent folder.
+Spark writes every change as a draft beside the folder. Renaming the draft to ``_<name>.next`` commits it, and a few
+more renames put it in place. The path is absent while they last, so it never shows a mix of old and new. If a run
+stops among them, whoever opens the table next takes the remaining ones. A table has one writer at a time.
+
+What an earlier run wrote is never removed. Once replaced, it is kept under ``_earlier`` in the same parent folder.
 """
 
+import io
 import json
 import logging
 import uuid
+from collections.abc import Callable, Iterable
 from typing import Self
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.session import shuffle_partitions, temporary_settings
 from tillwise.sources.files import Folder
-from tillwise.sources.stored import write_parquet
 
 log = logging.getLogger(__name__)
 
 # Readers skip names that begin with an underscore.
-_EARLIER, _ABOUT = "_earlier", "_about.json"
+_EARLIER, _ABOUT, _ADDED, _RETIRED = "_earlier", "_about.json", "_added", "_retired.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NO_ROWS = "no-rows.parquet"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Output:
-    """The Parquet folder ``name`` in ``parent``, optionally divided by a column with few values."""
+    """The Parquet folder ``name`` in ``parent``, optionally divided by a column with few values, such as a month.
+
+    A change may carry a ``label`` that names the input or batch behind it, so that a restarted job can skip it.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, name: str, partition_by: str | None = None):
         self.spark, self.name, self.partition_by = spark, name, partition_by
-        self._parent = Folder(spark, parent)
-        self.path = f"{self._parent.path}/{name}"
+        self.parent = Folder(spark, parent)
+        self.path = f"{self.parent.path}/{name}"
+        self._next = f"_{name}.next"
+        self._own_change, self._own_entries = None, set()
 
     def exists(self) -> bool:
-        return bool(self._parent.names(f"{self.name}/{_ABOUT}"))
+        self._finish()
+        return self.parent.has(f"{self.name}/{_ABOUT}")
 
-    def has(self, label: str) -> bool:
-        """Whether the output was written with ``label``, which names the input or the rule that it was built from."""
-        return self.exists() and self._about()["label"] == label
-
-    def read(self) -> DataFrame:
-        schema = StructType.fromJson(self._about()["schema"])
-        return self._load(self.spark.read.schema(schema)).select(*schema.names)
+    def about(self) -> dict:
+        """The ``schema``, the last ``change`` and its ``label``, and as ``origin`` the last that wrote it whole."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return json.loads(self.parent.read_text(f"{self.name}/{_ABOUT}"))
+
+    def has(self, label: str | None) -> bool:
+        """Whether the latest change carried ``label``."""
+        return label is not None and self.exists() and self.about()["label"] == label
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.about()["schema"])
+
+    def partitions(self) -> dict[str | None, str]:
+        """The value, as text, of each partition that holds rows, and the name of its folder."""
+        if not self.exists() or self._is_empty():
+            return {}
+        return {_value_in(folder): folder for folder in self.parent.names(f"{self.name}/*=*")}
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The distinct values of the partition column in ``rows``."""
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows, or only those of some partitions. The frame is good until the next change to those."""
+        schema = self.schema()
+        paths = [self.path] if partitions is None else [f"{self.path}/{name}" for name in self._folders(partitions)]
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        # Left alone, Spark starts a task for every folder that it lists.
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(shuffle_partitions(self.spark))}):
+            return self._load(self.spark.read.schema(schema).option("basePath", self.path), paths).select(*schema.names)
+
+    def create_if_missing(self, rows: DataFrame) -> Self:
+        """Start the table with ``rows``, unless it exists."""
+        return self if self.exists() else self.replace(rows)
+
+    def declare(self, schema: StructType) -> Self:
+        """Start the table without rows, unless it exists."""
+        return self if self.exists() else self._replace(lambda draft: self._save_no_rows(schema, draft), schema, None)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Self:
         """Put ``rows`` at the path. They may be computed from it. A folder that is not an output is refused."""
-        if self._parent.names(self.name) and not self.exists():
-            raise FileExistsError(f"{self.path} holds something else than an earlier output")
-        unique_name = f"{self.name}-{uuid.uuid4().hex}"
-        draft = Folder(self.spark, f"{self._parent.path}/_{unique_name}")
-        self._save(rows, draft)
-        draft.write_bytes(_ABOUT, json.dumps({"label": label, "schema": rows.schema.jsonValue()}).encode())
-        if self.exists():
-            Folder(self.spark, f"{self._parent.path}/{_EARLIER}").make()
-            self._parent.publish(f"{_EARLIER}/{unique_name}", self.name)
-        self._parent.publish(self.name, f"_{unique_name}")
-        log.info("Published %s", self.path)
-        return self
+        return self._replace(lambda draft: self._save(rows, draft), rows.schema, label)
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        return reader.parquet(self.path)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, label: str | None = None) -> Self:
+        """Take ``partitions`` out and put ``rows`` in. All other files stay as they are."""
+        return self._exchange(self._folders(partitions), lambda draft: self._save(rows.to(self.schema()), draft), label)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Self:
+        """Add ``rows`` as new files, unless the latest change carried the same label."""
+        return self if self.has(label) else self.replace_partitions(rows, [], label)
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
     def _save(self, rows: DataFrame, draft: Folder) -> None:
-        write_parquet(rows, draft.path, self.partition_by)
+        if self.partition_by is None:
+            rows.write.parquet(draft.path)
+            return
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks. Opening
+        # files is slow, so many small partitions should not be gathered into one task either.
+        with temporary_settings(rows.sparkSession, {_SMALLEST_TASK: "4k"}):
+            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(draft.path)
+
+    def _save_no_rows(self, schema: StructType, draft: Folder) -> None:
+        """A file that tells other readers the columns of an empty table."""
+        content, in_files = io.BytesIO(), StructType([field for field in schema if field.name != self.partition_by])
+        pq.write_table(to_arrow_schema(in_files).empty_table(), content)
+        draft.write_bytes(self._no_rows(), content.getvalue())
+
+    def _no_rows(self) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION}/{NO_ROWS}" if self.partition_by else NO_ROWS
+
+    def _is_empty(self) -> bool:
+        return self.parent.has(f"{self.name}/{self._no_rows()}")
+
+    def _folders(self, partitions: Iterable) -> list[str]:
+        wanted = {None if value is None else str(value) for value in partitions}
+        return [folder for value, folder in self.partitions().items() if value in wanted] if wanted else []
+
+    def _replace(self, save: Callable[[Folder], None], schema: StructType, label: str | None) -> Self:
+        if not self.exists() and self.parent.has(self.name):
+            raise FileExistsError(f"{self.path} holds something else than an earlier output")
+        before, change = self._last_change(), uuid.uuid4().hex
+        draft = self.parent / f"_{self.name}-{change}"
+        save(draft)
+        if not _visible(draft.names("*")):
+            self._save_no_rows(schema, draft)
+        about = {"schema": schema.toNullable().jsonValue(), "partition_by": self.partition_by, "origin": change}
+        draft.write_json(_ABOUT, about | {"change": change, "label": label})
+        return self._commit(before, change, self.parent.names(f"{self.name}/*"), draft.names("*"))
+
+    def _exchange(self, retired: list[str], save: Callable[[Folder], None], label: str | None) -> Self:
+        """Take the files or folders ``retired`` out, and put in what ``save`` writes."""
+        about, change, entries = self.about(), uuid.uuid4().hex, self.parent.names(f"{self.name}/*")
+        retired = [*(_visible(entries) if self._is_empty() else retired), _ABOUT]
+        draft, kept = self.parent / f"_{self.name}-{change}", set(entries) - set(retired)
+        added = draft / _ADDED
+        save(added)
+        if not _visible([*kept, *added.names("*")]):
+            self._save_no_rows(self.schema(), added)
+        added.write_json(_ABOUT, about | {"change": change, "label": label})
+        draft.write_json(_RETIRED, retired)
+        return self._commit(about["change"], change, retired, set(added.names("*")) - kept)
+
+    def _last_change(self) -> str | None:
+        return self.about().get("change") if self.exists() else None
+
+    def _commit(self, before: str | None, change: str, retired: list[str], written: Iterable[str]) -> Self:
+        if self._last_change() != before:
+            raise FileExistsError(f"{self.path} was written by another run")
+        self.parent.publish(self._next, f"_{self.name}-{change}")
+        earlier = self._finish()
+        log.info("Published %s", self.path)
 
-    def _about(self) -> dict:
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return json.loads(self._parent.read_text(f"{self.name}/{_ABOUT}"))
+        # A stream would fill the disk if it kept what it has itself written and replaced.
+        own = self._own_entries if before == self._own_change else set()
+        if earlier:
+            for entry in [""] if own.issuperset(retired) else own.intersection(retired):
+                self.parent.remove(f"{earlier}/{entry}")
+        self._own_change, self._own_entries = change, own.difference(retired).union(written)
+        return self
+
+    def _finish(self) -> str | None:
+        """Put a committed change in place, and return the folder with what it replaced."""
+        parent, earlier = self.parent, f"{_EARLIER}/{self.name}-{uuid.uuid4().hex}"
+        if not parent.has(self._next):
+            return None
+        if not parent.has(f"{self._next}/{_RETIRED}"):
+            if was_there := parent.has(self.name):
+                parent.publish(earlier, self.name)
+            parent.publish(self.name, self._next)
+            return earlier if was_there else None
+
+        hidden = f"_{self.name}.changing"
+        if not parent.has(hidden):
+            parent.publish(hidden, self.name)
+        retired = json.loads(parent.read_text(f"{self._next}/{_RETIRED}"))
+        for entry in set(retired) - set(parent.names(f"{self._next}/*")):
+            parent.publish(f"{self._next}/{entry}", f"{hidden}/{entry}")
+        parent.publish_all(hidden, f"{self._next}/{_ADDED}")
+        parent.publish(self.name, hidden)
+        parent.publish(earlier, self._next)
+        return earlier
+
+
+def _visible(names: Iterable[str]) -> list[str]:
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def _value_in(folder: str) -> str | None:
+    value = unquote(folder.partition("=")[2])
+    return None if value == _NULL_PARTITION else value

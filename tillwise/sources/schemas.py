@@ -1,5 +1,7 @@
 """The declared columns of every input table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType, StringType, StructType
 
@@ -66,8 +68,10 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(_COLUMNS[table])
 
 
-def conform(rows: DataFrame, table: str, strict: bool = False, complete: bool = False) -> DataFrame:
-    """The declared columns of ``table`` with their declared types, or a :class:`SchemaError`.
+def conform(
+    rows: DataFrame, table: str, strict: bool = False, complete: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
+    """The declared columns of ``table`` with their declared types and those in ``also``, or a :class:`SchemaError`.
 
     Unless ``strict``, narrower numbers are widened, floating-point money is rounded to the cent (null if it
     does not fit), a time without a zone may stand for a date and the reverse, and facts may keep order ids as
@@ -89,7 +93,7 @@ def conform(rows: DataFrame, table: str, strict: bool = False, complete: bool =
             problems.append(f"column {name} is {kind.simpleString()}, not {wanted.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(*columns)
+    return rows.select(*columns, *also)
 
 
 def _widens(found: DataType, wanted: DataType) -> bool:

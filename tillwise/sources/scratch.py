@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -12,6 +11,8 @@ from tillwise.session import is_local
 from tillwise.sources.files import Folder
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# By application and shared folder. Every batch of a stream comes with a session object of its own.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,8 +53,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _own_folder(spark: SparkSession, shared: str) -> str:
-    name = f"tillwise-{uuid.uuid4().hex}"
-    Folder(spark, shared).make_until_exit(name)
-    return f"{shared}/{name}"
+    key = spark.sparkContext.applicationId, shared
+    if key not in _own_folders:
+        name = f"tillwise-{uuid.uuid4().hex}"
+        Folder(spark, shared).make_until_exit(name)
+        _own_folders[key] = f"{shared}/{name}"
+    return _own_folders[key]

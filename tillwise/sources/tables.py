@@ -1,4 +1,4 @@
-"""The shop's input tables in a folder."""
+"""The shop's input tables, in a folder or in a namespace of the catalog."""
 
 from collections.abc import Iterable
 
@@ -7,22 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.files import Folder
+from tillwise.sources.landed import BATCH, COMMIT_LOG, finished_batches, read_landed
+from tillwise.sources.namespace import Namespace
+from tillwise.sources.outputs import Output
 from tillwise.sources.records import as_delivered
-from tillwise.sources.schemas import SchemaError, conform
-from tillwise.sources.stored import StoredTable
+from tillwise.sources.schemas import RAW_TABLES, SchemaError, conform
 
 
 class Tables:
-    """Reads tables by name, as in ``Tables(spark, folder)["fact_orders"]``.
+    """Reads tables by name, as in ``Tables(spark, place)["fact_orders"]``.
 
-    A table is the Parquet file or folder ``<name>.parquet``. If a job has stored a table ``<name>``
-    in the same folder, that newer one is read instead. Each is checked against its declared schema
-    and cut down to the declared columns.
+    The place is ``catalog:<namespace>``, or a folder in which a table is the Parquet file or folder
+    ``<name>.parquet``. If a job has stored a table ``<name>`` in the same folder, that newer one is read instead.
+    Each is checked against its declared schema and cut down to the declared columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, place: str):
         self.spark = spark
-        self.folder = str(folder)
+        self.source = Namespace.named_by(spark, place) or _InFolder(spark, place)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,7 +33,7 @@ class Tables:
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        return self._stored(name).exists() or bool(Folder(self.spark, self.folder).names(f"{name}.parquet"))
+        return name in self.source
 
     def require(self, names: Iterable[str], strict: bool = False, complete: bool = False) -> None:
         """Raise one :class:`SchemaError` that lists what is wrong with any of the tables."""
@@ -44,37 +46,72 @@ class Tables:
         if problems:
             raise SchemaError("\n".join(problems))
 
-    def last_batch(self, name: str) -> int | None:
-        """The number of the last batch of a raw table that was landed in batches; None for any other."""
-        stored = self._stored(name)
-        return max((int(part) for part in stored.partitions() if part), default=None) if stored.exists() else None
+    def divided(self, name: str, column: str) -> DataFrame | None:
+        """A table with the ``column`` by which a job has divided it; None if no job has."""
+        if not self.source.is_own(name):
+            return None
+        rows = self._open(name)
+        return conform(rows, name, also=[column]) if column in rows.columns else None
+
+    def landed_batches(self, name: str) -> list[int] | None:
+        """The batches in which a raw table was landed; None if it came whole."""
+        rows = self.divided(name, BATCH)
+        return None if rows is None else finished_batches(rows)
 
-    def batches(self, name: str, after: int | None, through: int | None) -> DataFrame:
-        """The rows of some landed batches, without opening the others. All rows if ``through`` is None."""
-        if through is None:
-            return self[name]
-        rows = self._stored(name).read(range(0 if after is None else after + 1, through + 1))
-        return conform(as_delivered(rows, name), name)
+    def batches(self, name: str, wanted: list[int] | None) -> DataFrame:
+        """The rows of some landed batches, without opening the others. All rows if ``wanted`` is None."""
+        return self[name] if wanted is None else self.divided(name, BATCH).where(F.col(BATCH).isin(wanted)).drop(BATCH)
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """Text that changes when a file of the tables is added, removed or rewritten. Reads no content."""
-        paths = [path for name in names for path in self._locations(name)]
+        paths = sorted({path for name in names for path in self.source.paths(name)})
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
     def _open(self, name: str) -> DataFrame:
-        stored = self._stored(name)
-        if stored.exists():
-            return as_delivered(stored.read(), name)
         try:
-            return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            return self.source.open(name)
         except AnalysisException as error:
-            raise SchemaError(f"{name}: no readable table in {self.folder}") from error
+            raise SchemaError(f"{name}: no readable table in {self.source}") from error
+
+
+def enter_tables(folder: str, names: Iterable[str], namespace: Namespace) -> None:
+    """Enter some tables of a folder in a namespace under their names. No row is read or copied."""
+    for name in names:
+        stored = Output(namespace.spark, folder, name)
+        if stored.exists():
+            namespace.enter(name, stored)
+        else:
+            namespace.enter_files(name, f"{folder}/{name}.parquet")
+
 
-    def _locations(self, name: str) -> list[str]:
+class _InFolder:
+    """The counterpart of a :class:`Namespace` for tables that are found by their path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    def __str__(self) -> str:
+        return self._folder.uri
+
+    def __contains__(self, name: str) -> bool:
+        return self.is_own(name) or self._folder.has(f"{name}.parquet")
+
+    def is_own(self, name: str) -> bool:
+        return self._is_landed(name) or self._stored(name).exists()
+
+    def open(self, name: str) -> DataFrame:
+        if self._is_landed(name):
+            return as_delivered(read_landed(self._spark, self._folder.path, name), name)
         stored = self._stored(name)
-        return stored.locations() if stored.exists() else [f"{self.folder}/{name}.parquet"]
+        return stored.read() if stored.exists() else self._spark.read.parquet(f"{stored.path}.parquet")
+
+    def paths(self, name: str) -> list[str]:
+        return [f"{self._folder.path}/{name}{'' if self.is_own(name) else '.parquet'}"]
+
+    def _is_landed(self, name: str) -> bool:
+        return name in RAW_TABLES and self._folder.has(f"{name}/{COMMIT_LOG}")
 
-    def _stored(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+    def _stored(self, name: str) -> Output:
+        return Output(self._spark, self._folder.path, name)

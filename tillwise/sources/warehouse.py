@@ -4,46 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.csv_files import CsvExport
 from tillwise.sources.files import Folder
+from tillwise.sources.namespace import NamedOutput, Namespace
 from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import scratch_folder
-from tillwise.sources.stored import StoredTable
 
 # Tables that are divided, so that a change or a reader can keep to a few parts.
 PARTITION_COLUMNS = {
     "fact_orders": "order_month",
     "fact_order_items": "order_range",
+    "dim_users": "user_range",
+    "customer_state_history": "user_range",
+    "customer_state_observations": "user_range",
     "monthly_revenue": "year_month",
     "dashboard_lines": "order_month",
 }
 
 
 class Warehouse:
-    """The tables and outputs in ``folder``, or in a scratch folder that ends with the application."""
+    """The tables and exports in ``place``, or in a scratch folder that ends with the application.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, export_folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark)
+    The place is a folder, or ``catalog:<namespace>``. Then every table also gets a name in that namespace: a report
+    its own, and any other its path with underscores, such as ``quarantine_raw_orders``.
+    """
+
+    def __init__(self, spark: SparkSession, place: str | None = None, export_folder: str | None = None):
+        self.spark, self.namespace = spark, Namespace.named_by(spark, place)
+        self.folder = self.namespace.create().folder if self.namespace else str(place or scratch_folder(spark))
         self.export_folder = export_folder or f"{self.folder}/exports"
 
     def contents(self) -> dict[str, DataFrame]:
-        """The tables and outputs that have been published directly in the folder."""
-        names = Folder(self.spark, self.folder).names("*")
-        return {name: kind(name).read() for name in names for kind in (self.table, self.output) if kind(name).exists()}
-
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        """A table that is changed in parts."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by or PARTITION_COLUMNS.get(name))
+        """The tables that have been published directly in the folder."""
+        tables = map(self.table, Folder(self.spark, self.folder).names("[a-z]*"))
+        return {table.name.removesuffix(".parquet"): table.read() for table in tables if table.exists()}
 
-    def output(self, name: str) -> Output:
-        """A table that is rebuilt in full."""
-        return Output(self.spark, *f"{self.folder}/{name}".rsplit("/", 1), PARTITION_COLUMNS.get(name))
+    def table(self, name: str, partition_by: str | None = None) -> Output:
+        place = *f"{self.folder}/{name}".rsplit("/", 1), partition_by or PARTITION_COLUMNS.get(name)
+        if self.namespace is None:
+            return Output(self.spark, *place)
+        table_name = name.removeprefix("reports/").removesuffix(".parquet").replace("/", "_")
+        return NamedOutput(self.namespace, table_name, *place)
 
     def staged(self, name: str) -> Output:
         """Rows built from the latest delivery alone, kept apart from the table that they belong in."""
-        return self.output(f"staged/{name}")
+        return self.table(f"staged/{name}")
 
     def report(self, name: str) -> Output:
-        return self.output(f"reports/{name}")
+        return self.table(f"reports/{name}")
 
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, self.export_folder, name)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.session import missing_settings, one_machine_settings, temporary_settings
+from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import schema_of
-from tillwise.sources.stored import StoredTable
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.keyed_table import KeyedTable
 
 # State is never expired, so it belongs on disk, not on the heap. A session's own choices win.
 _STATE_SETTINGS = {
@@ -60,7 +59,7 @@ class StreamJob(ABC):
     static: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
+        self.spark, self._warehouse = warehouse.spark, warehouse
         self.folder = f"{warehouse.folder}/streams/{self.name}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,13 +93,9 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, columns: str, partition_by: str | None = None) -> StoredTable:
+    def table(self, name: str, columns: str, partition_by: str | None = None) -> Output:
         """One of the job's tables, started empty with the given DDL if it is new."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by).declare(StructType.fromDDL(columns))
-
-    def keyed_table(self, name: str, columns: str, keys: list[str], partition_by: str | None = None) -> KeyedTable:
-        """Like :meth:`table`, for rows that later batches replace or withdraw."""
-        return KeyedTable(StoredTable(self.spark, f"{self.folder}/{name}", partition_by), columns, keys)
+        return self._warehouse.table(f"streams/{self.name}/{name}", partition_by).declare(StructType.fromDDL(columns))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the whole batch once commits Spark's state, even if the tables go on to skip it.

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import minutes, slot_day, time_slot
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, is_stage
+from tillwise.operators.changes import WITHDRAWN, upsert
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
-from tillwise.streaming.keyed_table import WITHDRAWN
 
 _SLOT = ["session_id", "slot", "day"]
+_CART = [*_SLOT, "cart_at"]
 _SLOT_COLUMNS = "session_id STRING, slot BIGINT, day DATE"
 
 
@@ -30,12 +31,8 @@ class AbandonedCarts(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.cleared = self.table("cleared", f"{_SLOT_COLUMNS}, until TIMESTAMP_NTZ, since TIMESTAMP_NTZ", "day")
-        self.carts = self.keyed_table(
-            "carts",
-            f"{_SLOT_COLUMNS}, cart_at TIMESTAMP_NTZ, channel_id BIGINT, user_key BIGINT",
-            [*_SLOT, "cart_at"],
-            "day",
-        )
+        cart = "cart_at TIMESTAMP_NTZ, channel_id BIGINT, user_key BIGINT"
+        self.carts = self.table("carts", f"{_SLOT_COLUMNS}, {cart}", "day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return (
@@ -46,22 +43,23 @@ class AbandonedCarts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         newly_cleared = self._cleared_times(batch.where(is_stage(PURCHASE)))
-        self.cleared.append(newly_cleared, str(batch_id), condense=_widest)
+        self.cleared.append(newly_cleared, str(batch_id))
 
         added = batch.where(is_stage(ADD_TO_CART)).withColumnRenamed("stage_timestamp", "cart_at")
-        added = added.withColumn("day", self._day()).select(*self.carts.columns)
+        added = added.withColumn("day", self._day()).select(*_CART, "channel_id", "user_key")
         slots = added.select(*_SLOT).union(newly_cleared.select(*_SLOT))
         days = self.cleared.partitions_of(slots)
         cleared = _widest(lookup(self.cleared.read(days), slots.distinct(), _SLOT, "left_semi"))
+        listed = lookup(self.carts.read(days), slots.distinct(), _SLOT, "left_semi")
         carts = (
-            union_all([added, self.carts.read(days, slots).withColumn("listed", F.lit(True))])
-            .groupBy(*self.carts.keys)
+            union_all([added, listed.withColumn("listed", F.lit(True))])
+            .groupBy(*_CART)
             .agg(*(F.min(name).alias(name) for name in ("channel_id", "user_key", "listed")))
         )
         is_cleared = (F.col("cart_at") <= F.col("until")) | (F.col("cart_at") >= F.col("since"))
         judged = lookup(carts, cleared, _SLOT, hot=HotKeys(slots, *_SLOT))
         judged = judged.withColumn(WITHDRAWN, F.coalesce(is_cleared, F.lit(False)))
-        self.carts.merge(judged.where(~F.col(WITHDRAWN) | F.col("listed")), batch_id)
+        upsert(self.carts, judged.where(~F.col(WITHDRAWN) | F.col("listed")), _CART, str(batch_id))
 
     def result(self) -> DataFrame:
         return self.carts.read().select("session_id", "cart_at", "channel_id", "user_key")

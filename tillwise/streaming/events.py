@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of
+from tillwise.functions.dates import day_of, month_text
 from tillwise.functions.exact import percent
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, SESSION_START, STAGES, is_stage
+from tillwise.operators.changes import upsert
 from tillwise.sources.records import first_missing, split_by_reason
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
@@ -40,18 +41,21 @@ class LandEvents(StreamJob):
 
 
 class HourlyTraffic(StreamJob):
-    """Counts events, session starts, carts and purchases per clock hour and channel, copies included."""
+    """Counts events, session starts, carts and purchases per clock hour and channel, copies included.
+
+    The counts are kept in Spark's state store, and a batch rewrites the months of the hours that it changes.
+    """
 
     name = "hourly_traffic"
     streamed = ("fact_events",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.hours = self.keyed_table(
+        self.hours = self.table(
             "hours",
             """hour_start TIMESTAMP_NTZ, channel_id BIGINT, event_count BIGINT, session_starts BIGINT,
-            carts BIGINT, purchases BIGINT""",
-            ["hour_start", "channel_id"],
+            carts BIGINT, purchases BIGINT, year_month STRING""",
+            "year_month",
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -63,14 +67,14 @@ class HourlyTraffic(StreamJob):
                 F.count_if(is_stage(ADD_TO_CART)).alias("carts"),
                 F.count_if(is_stage(PURCHASE)).alias("purchases"),
             )
-            .withColumn("hour_start", F.col("window.start"))
+            .withColumns({"hour_start": F.col("window.start"), "year_month": month_text("window.start")})
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.merge(batch, batch_id)
+        upsert(self.hours, batch, ["hour_start", "channel_id"], str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().drop("year_month")
 
 
 class ChannelFunnel(StreamJob):
@@ -96,6 +100,8 @@ class ChannelFunnel(StreamJob):
         return flag_first_sightings(known, ["channel_id", "session_id"], **at_stage).drop("session_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.funnel.has(str(batch_id)):
+            return
         reached = F.col("sessions_reached")
         arrivals = (
             batch.groupBy("channel_id")

@@ -1,20 +1,25 @@
-"""Landing delivered CSV files as typed tables.
+"""Landing delivered CSV files as typed tables, from Spark's streaming file source to its file sink.
 
-The files are read as a stream because its checkpoint remembers which have been landed: a second run
-over the same folder adds nothing, and a later one adds only the new files.
+The source remembers which files it has taken, and the sink which batches it has finished. So a second run over the
+same folder adds nothing, a later one adds only the new files, and one that follows a stop doubles no record. A table
+and its quarantine are two such streams, either of which can be behind the other until a run ends.
 """
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.exact import MONEY
 from tillwise.operators.joins import union_all
 from tillwise.session import side_by_side
 from tillwise.sources.csv_files import READ_OPTIONS
-from tillwise.sources.records import first_missing, split_by_reason, text_fault, typed
+from tillwise.sources.landed import BATCH, read_landed
+from tillwise.sources.records import Checked, first_missing, split_by_reason, text_fault, typed
 from tillwise.sources.schemas import RAW_TABLES, RECORD_KEYS, schema_of
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.base import StreamJob
 
 # The whole text of a record that has too few or too many fields, or a key that is no number.
 UNREADABLE = "unreadable_record"
@@ -28,41 +33,54 @@ _COMMON_NAMES = {
 }
 
 
-class LandCsv(StreamJob):
-    """Lands one raw table's records in ``landed/<table>``, and its malformed ones in a quarantine.
+class LandCsv:
+    """Lands the files of ``<inbox>/<table>`` in ``landed/<table>``, and malformed records in ``landed/quarantine``.
 
-    The table is divided by batch, so nothing landed is ever rewritten, and a load can read just what is new.
+    Both are divided by batch, so nothing landed is ever rewritten, and a load can read just what is new.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str):
-        self.name, self.source = f"land_{table}", table
-        super().__init__(warehouse)
-        self.schema = schema_of(table).add(UNREADABLE, "string")
-        good, rejected = self._check(self.spark.createDataFrame([], self.schema))
-        self.landed = warehouse.table(f"landed/{table}", "batch").declare(_in_batch(good, 0).schema)
-        self.quarantine = warehouse.table(f"landed/quarantine/{table}").declare(rejected.schema)
-
-    def read_files(self, folder: str) -> DataFrame:
-        """The CSV files of ``folder`` as a stream. A header that differs from the schema fails the run."""
-        options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
-        return self.spark.readStream.options(**options, maxBytesPerTrigger=_BATCH_BYTES).csv(folder, self.schema)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        good, rejected = self._check(batch)
-        self.quarantine.append(rejected, str(batch_id))
-        self.landed.append(_in_batch(good, batch_id), str(batch_id))
-
-    def result(self) -> DataFrame:
+    def __init__(self, warehouse: Warehouse, inbox: str, table: str):
+        self.spark, self.table = warehouse.spark, table
+        self._inbox, self._landed = f"{inbox}/{table}", f"{warehouse.folder}/landed"
+        self._progress = f"{warehouse.folder}/streams/land_{table}"
+
+    def start(self, rejects: bool = False, every: str | None = None) -> StreamingQuery:
+        """Resume the stream of good records or of ``rejects``. A header that differs from the schema fails it.
+
+        It takes new files ``every`` so often, or else ends when it has taken those that are there.
+        """
+        good, rejected = self._checked_records()
+        rows, name = (rejected, f"quarantine/{self.table}") if rejects else (good, self.table)
+        writer = (
+            rows.withColumn(BATCH, F.unix_millis(F.current_timestamp()))
+            .writeStream.partitionBy(BATCH)
+            .option("checkpointLocation", f"{self._progress}/{name}")
+        )
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start(f"{self._landed}/{name}", "parquet")
+
+    def catch_up(self, rejects: bool = False) -> None:
+        self.start(rejects).awaitTermination()
+
+    def quarantine(self) -> DataFrame:
+        """The malformed records as they came, with a ``reason`` and the ``file`` that held them."""
+        schema = f"{schema_of(self.table).toDDL()}, {UNREADABLE} STRING, file STRING, reason STRING, {BATCH} BIGINT"
+        return self.spark.read.schema(schema).parquet(f"{self._landed}/quarantine/{self.table}")
+
+    def records(self) -> DataFrame:
         """Every delivered record, typed, with ``source`` and ``quarantined``."""
-        landed = self.landed.read().drop("batch").withColumn("quarantined", F.lit(False))
-        rejected = typed(self.quarantine.read(), self.source).withColumn("quarantined", F.lit(True))
-        return landed.unionByName(rejected.select(*landed.columns)).withColumn("source", F.lit(self.source))
+        landed = read_landed(self.spark, self._landed, self.table).withColumn("quarantined", F.lit(False))
+        rejected = typed(self.quarantine(), self.table).withColumn("quarantined", F.lit(True))
+        return landed.unionByName(rejected.select(*landed.columns)).withColumn("source", F.lit(self.table))
 
-    def _check(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _checked_records(self) -> Checked:
+        options = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
+        reader = self.spark.readStream.options(**options, maxBytesPerTrigger=_BATCH_BYTES)
+        records = reader.csv(self._inbox, schema_of(self.table).add(UNREADABLE, "string"))
         unreadable = F.when(F.col(UNREADABLE).isNotNull(), UNREADABLE)
-        reason = F.coalesce(unreadable, first_missing(*RECORD_KEYS[self.source]), text_fault(self.source))
-        good, rejected = split_by_reason(records, reason)
-        return typed(good, self.source).drop(UNREADABLE), rejected
+        reason = F.coalesce(unreadable, first_missing(*RECORD_KEYS[self.table]), text_fault(self.table))
+        good, rejected = split_by_reason(records.withColumn("file", F.col("_metadata.file_name")), reason)
+        return Checked(typed(good, self.table).drop(UNREADABLE, "file"), rejected)
 
 
 def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,12 +90,14 @@ def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder ``<out_dir>/landed`` can then be given to the warehouse jobs as a delivery.
     """
     warehouse = Warehouse(spark, out_dir)
-    jobs = [LandCsv(warehouse, table) for table in RAW_TABLES]
-    records = side_by_side(spark, lambda job: job.catch_up(job.read_files(f"{data_dir}/{job.source}")), jobs)
-    return union_all(rows.withColumnsRenamed(_COMMON_NAMES) for rows in records).select(
+    jobs = [LandCsv(warehouse, data_dir, table) for table in RAW_TABLES]
+    side_by_side(spark, call, [partial(job.catch_up, rejects) for job in jobs for rejects in (False, True)])
+    return union_all(job.records().withColumnsRenamed(_COMMON_NAMES) for job in jobs).select(
         "source", "order_id", "seq", "purchased_at", F.col("amount").cast(MONEY), "note", "quarantined"
     )
 
 
-def _in_batch(records: DataFrame, batch_id: int) -> DataFrame:
-    return records.withColumn("batch", F.lit(batch_id).cast("long"))
+def keep_ingesting(spark: SparkSession, data_dir: str, out_dir: str, every: str) -> list[StreamingQuery]:
+    """Like :func:`ingest_delivery`, as running streams that look for new files ``every`` so often."""
+    jobs = [LandCsv(Warehouse(spark, out_dir), data_dir, table) for table in RAW_TABLES]
+    return [job.start(rejects, every) for job in jobs for rejects in (False, True)]

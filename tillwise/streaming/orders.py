@@ -7,17 +7,20 @@ from tillwise.analytics.marketing.spend import monthly_spend
 from tillwise.analytics.sales import calendar, identified
 from tillwise.functions.exact import ratio, total
 from tillwise.functions.rules import follows_within, is_valid_order
+from tillwise.operators.changes import upsert
 from tillwise.sources.records import check_records
 from tillwise.sources.schemas import schema_of
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob, first_sightings
 from tillwise.warehouse.delivery import newest_revisions
+from tillwise.warehouse.merges import with_order_range, with_user_range
 
 
 class OrderUpsert(StreamJob):
     """Keeps each order's highest well-formed revision, in whatever order revisions come.
 
-    Rows with a malformed purchase time are quarantined and never replace anything.
+    Rows with a malformed purchase time are quarantined and never replace anything. A batch opens only
+    the ranges of its own order ids.
     """
 
     name = "order_upsert"
@@ -26,20 +29,23 @@ class OrderUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.quarantine = self.table("quarantine", f"{schema_of('raw_orders').toDDL()}, reason STRING")
-        self.orders = self.keyed_table(
+        self.orders = self.table(
             "orders",
             """order_id BIGINT, revision INT, user_key BIGINT, channel_id BIGINT, order_status STRING,
-            purchased_at TIMESTAMP_NTZ""",
-            ["order_id"],
+            purchased_at TIMESTAMP_NTZ, order_range BIGINT""",
+            "order_range",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         good, rejected = check_records(batch, "raw_orders")
         self.quarantine.append(rejected, str(batch_id))
-        self.orders.merge(newest_revisions(good), batch_id, version=F.col("revision"))
+        arrived = with_order_range(good).select(*self.orders.schema().names)
+        stored = self.orders.read(self.orders.partitions_of(arrived)).select("order_id", F.col("revision").alias("old"))
+        newer = newest_revisions(arrived).join(stored, "order_id", "left").where("old IS NULL OR revision > old")
+        upsert(self.orders, newer, ["order_id"], str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.orders.read()
+        return self.orders.read().drop("order_range")
 
 
 class MonthlyRoas(StreamJob):
@@ -63,6 +69,8 @@ class MonthlyRoas(StreamJob):
         return first_sightings(sales.select("order_id", "year_month", "channel_id", "total_payment_value"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.months.has(str(batch_id)):
+            return
         keys = ["year_month", "channel_id"]
         arrivals = batch.select(*keys, F.lit(1).alias("orders"), F.col("total_payment_value").alias("revenue"))
         months = (
@@ -82,7 +90,7 @@ class RepeatCustomers(StreamJob):
     """Keeps each customer's first, second and latest order and 180-day repeat flag.
 
     An order that arrives late can become the first or the second. A customer's few values are kept in Spark's
-    state store, so a batch appends the rows of its own customers and reads none. The calendar bounds their days.
+    state store, where the calendar bounds their days. A batch rewrites the ranges of its own customers.
     """
 
     name = "repeat_customers"
@@ -92,11 +100,11 @@ class RepeatCustomers(StreamJob):
     def __init__(self, warehouse: Warehouse, dates: DataFrame):
         super().__init__(warehouse)
         self.dates = dates
-        self.customers = self.keyed_table(
+        self.customers = self.table(
             "customers",
             """user_key BIGINT, channel_id BIGINT, first_order_date DATE, second_order_date DATE,
-            last_order_date DATE, orders BIGINT, is_repeat_180d INT""",
-            ["user_key"],
+            last_order_date DATE, orders BIGINT, is_repeat_180d INT, user_range BIGINT""",
+            "user_range",
         )
 
     def prepare(self, orders: DataFrame) -> DataFrame:
@@ -118,10 +126,10 @@ class RepeatCustomers(StreamJob):
         ).withColumn("is_repeat_180d", follows_within("first_order_date", "second_order_date").cast("int"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.merge(batch, batch_id)
+        upsert(self.customers, with_user_range(batch), ["user_key"], str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.customers.read()
+        return self.customers.read().drop("user_range")
 
 
 def _sales(orders: DataFrame, dates: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MINUTES_PER_DAY, day_of, minutes
+from tillwise.operators.changes import WITHDRAWN, upsert
 from tillwise.operators.joins import lookup, union_all
 from tillwise.sources.records import check_records
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
-from tillwise.streaming.keyed_table import WITHDRAWN
 
 _ORDER_DAY = ["order_id", "day"]
 _ORDER_DAY_COLUMNS = "order_id BIGINT, day DATE"
@@ -31,12 +31,7 @@ class OrderPayments(StreamJob):
         payment = "payment_seq INT, paid_at TIMESTAMP_NTZ"
         self.placements = self.table("placements", f"{_ORDER_DAY_COLUMNS}, purchased_at TIMESTAMP_NTZ", "day")
         self.payments = self.table("payments", f"{_ORDER_DAY_COLUMNS}, {payment}", "day")
-        self.matches = self.keyed_table(
-            "matches",
-            f"order_id BIGINT, purchased_at TIMESTAMP_NTZ, {payment}, day DATE",
-            [*_PLACEMENT, "payment_seq"],
-            "day",
-        )
+        self.matches = self.table("matches", f"order_id BIGINT, purchased_at TIMESTAMP_NTZ, {payment}, day DATE", "day")
 
     def prepare(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         placed = check_records(orders, "raw_orders").good
@@ -50,8 +45,8 @@ class OrderPayments(StreamJob):
         placed = batch.select(*_ORDER_DAY, "purchased_at").dropna(subset=["purchased_at"]).distinct()
         paid = batch.select(*_ORDER_DAY, "payment_seq", "paid_at").dropna(subset=["paid_at"]).distinct()
         days = self.placements.partitions_of(batch)
-        all_placed = self.placements.append(placed, str(batch_id), condense=_distinct).read(days)
-        all_paid = self.payments.append(paid, str(batch_id), condense=_distinct).read(days)
+        all_placed = self.placements.append(placed, str(batch_id)).read(days)
+        all_paid = self.payments.append(paid, str(batch_id)).read(days)
 
         found = _match(all_paid, placed).unionByName(_match(paid, all_placed))
         # Every placement enters as unpaid, and every match also withdraws that row.
@@ -59,10 +54,10 @@ class OrderPayments(StreamJob):
         unpaid = F.struct(F.lit(None).alias("payment_seq"), F.lit(None).alias("paid_at"), F.lit(True).alias(WITHDRAWN))
         changes = (
             union_all([placed, found.select(*_PLACEMENT, F.inline(F.array(match, unpaid)))])
-            .groupBy(*self.matches.columns)
+            .groupBy(*_PLACEMENT, "payment_seq", "paid_at")
             .agg(F.max(WITHDRAWN).alias(WITHDRAWN))
         )
-        self.matches.merge(changes, batch_id)
+        upsert(self.matches, changes, [*_PLACEMENT, "payment_seq"], str(batch_id))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("day")
@@ -71,7 +66,3 @@ class OrderPayments(StreamJob):
 def _match(payments: DataFrame, placements: DataFrame) -> DataFrame:
     in_time = F.col("paid_at").between(F.col("purchased_at"), F.col("purchased_at") + minutes(MINUTES_PER_DAY))
     return lookup(payments, placements, _ORDER_DAY, "inner").where(in_time)
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of, minutes, time_slot
 from tillwise.functions.rules import PURCHASE
+from tillwise.operators.changes import WITHDRAWN, upsert
 from tillwise.operators.joins import union_all
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob
-from tillwise.streaming.keyed_table import WITHDRAWN
 
 _LONG_VISIT_MINUTES = 6 * 60
 
@@ -27,11 +27,10 @@ class CustomerVisits(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.visits = self.keyed_table(
+        self.visits = self.table(
             "visits",
             """user_key BIGINT, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, event_count BIGINT,
             purchased BOOLEAN, end_day DATE""",
-            ["user_key", "visit_start", "end_day"],
             "end_day",
         )
 
@@ -54,7 +53,8 @@ class CustomerVisits(StreamJob):
         numbered = pieces.withColumn("begins", F.col("visit_start") > busy_until + minutes(self.quiet_minutes))
         numbered = numbered.withColumn("visit", F.count_if("begins").over(in_time))
         visits = _fold(numbered, F.col("visit")).withColumn("end_day", _end_day())
-        self.visits.merge(union_all([visits, nearby.withColumn(WITHDRAWN, F.lit(True))]), batch_id)
+        changes = union_all([visits, nearby.withColumn(WITHDRAWN, F.lit(True))])
+        upsert(self.visits, changes, ["user_key", "visit_start", "end_day"], str(batch_id))
 
     def result(self) -> DataFrame:
         return self.visits.read().drop("end_day")
@@ -64,9 +64,9 @@ class CustomerVisits(StreamJob):
         quiet = minutes(self.quiet_minutes)
         since, until = F.min("visit_start") - quiet, F.max("visit_end") + quiet
         ends = F.array(F.col("visit_start") - quiet, F.col("visit_end") + quiet + minutes(_LONG_VISIT_MINUTES))
-        days = self.visits.stored.partitions_of(batch.select(F.explode(ends.cast("array<date>")).alias("end_day")))
+        days = self.visits.partitions_of(batch.select(F.explode(ends.cast("array<date>")).alias("end_day")))
         return (
-            self.visits.read([*days, None], batch.select("user_key"))
+            self.visits.read([*days, None])
             .join(batch.groupBy("user_key").agg(since.alias("since"), until.alias("until")), "user_key")
             .where((F.col("visit_end") >= F.col("since")) & (F.col("visit_start") <= F.col("until")))
             .drop("since", "until")

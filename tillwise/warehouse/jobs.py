@@ -26,7 +26,7 @@ def translate_categories(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rebuild ``dim_products_english``, the product dimension with English category names."""
     tables = Tables(spark, data_dir)
     products = catalog.translate_categories(tables["dim_products"], tables["category_translation"])
-    return Warehouse(spark, out_dir).output("dim_products_english").replace(products).read()
+    return Warehouse(spark, out_dir).table("dim_products_english").replace(products).read()
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,9 +84,9 @@ def upsert_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | N
 def upsert_dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivery's customers into ``dim_users``. Returns all customers with an ``action``."""
     tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).table("dim_users").create_if_missing(tables["dim_users"])
+    stored = Warehouse(spark, out_dir).table("dim_users").create_if_missing(merges.with_user_range(tables["dim_users"]))
     changes = merges.merge_users(stored, delivery.accepted_orders(tables["raw_orders"]))
-    return with_actions(stored.read(), changes, "user_key")
+    return with_actions(stored.read().drop("user_range"), changes, "user_key")
 
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | N
 def refresh_customer_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update ``fact_customer_retention`` for the delivery. Returns the rows that changed, and how."""
     tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).output("fact_customer_retention")
+    stored = Warehouse(spark, out_dir).table("fact_customer_retention")
     changes = merges.refresh_retention(stored, _dated_orders(tables), merges.dated_delivery(_accepted(tables)))
     return changes.withColumn("row", F.coalesce("new", "old")).select(
         "row.user_key",
@@ -125,13 +125,13 @@ def customer_state_history(spark: SparkSession, data_dir: str, out_dir: str | No
     history = StateHistory(Warehouse(spark, out_dir))
     history.start(tables["dim_users"])
     history.apply(_accepted(tables))
-    return history.versions.read()
+    return history.versions.read().drop("user_range")
 
 
 def dashboard_line_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``dashboard_lines``, one flat table by month that a dashboard can read without joins."""
     lines = exports.line_extract(Tables(spark, data_dir))
-    stored = Warehouse(spark, out_dir).output("dashboard_lines")
+    stored = Warehouse(spark, out_dir).table("dashboard_lines")
     return stored.replace(lines.withColumn("order_month", month_text("order_date"))).read().drop("order_month")
 
 

@@ -15,12 +15,10 @@ from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import prefilter, union_all
 from tillwise.session import side_by_side, small_frame
-from tillwise.sources.files import Folder
 from tillwise.sources.outputs import Output
 from tillwise.sources.records import check_records
-from tillwise.sources.schemas import RAW_TABLES, RECORD_KEYS, schema_of
+from tillwise.sources.schemas import FACT_TABLES, RAW_TABLES, RECORD_KEYS, schema_of
 from tillwise.sources.scratch import materialize, release
-from tillwise.sources.stored import StoredTable
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.warehouse import merges
@@ -29,13 +27,13 @@ from tillwise.warehouse.delivery import NO_ORDER, accepted_orders, check_parts,
 log = logging.getLogger(__name__)
 
 _ORDERS, _PAYMENTS, _LINES = RAW_TABLES
-_LOADS = "delivery INT, label STRING, folder STRING, landed_through MAP<STRING, BIGINT>"
+_LOADS = "delivery INT, label STRING, place STRING, batches MAP<STRING, ARRAY<BIGINT>>"
 
 
-def take_steps(spark: SparkSession, steps: Mapping[StoredTable | Output, Callable], label: str) -> None:
+def take_steps(spark: SparkSession, steps: Mapping[Output, Callable], label: str) -> None:
     """Call independent steps side by side, each with its table, unless that already carries ``label``."""
 
-    def take(table: StoredTable | Output) -> None:
+    def take(table: Output) -> None:
         if table.has(label):
             log.info("%s is up to date", table.path)
         else:
@@ -52,25 +50,48 @@ def load(delivery: Tables, warehouse: Warehouse, history: Tables | None = None)
     that the warehouse lacks starts from ``history`` if that has it, and else empty. The delivery may leave out
     its lines. Of a folder that ``ingest`` fills, only what has landed since the last load is read.
     """
-    spark, sources = warehouse.spark, [name for name in RAW_TABLES if name != _LINES or name in delivery]
-    delivery.require(sources)
-    label, folder = delivery.fingerprint(sources), Folder(spark, delivery.folder).uri
-    landed = {name: delivery.last_batch(name) for name in sources}
+    label, place = label_of(delivery), str(delivery.source)
     loads = warehouse.table("ledger/loads").declare(StructType.fromDDL(_LOADS))
-    last_number, last_label, is_loaded, loaded = loads.read().agg(
+    last_number, last_label, is_loaded, earlier = loads.read().agg(
         F.zeroifnull(F.max("delivery")),
         F.max_by("label", "delivery"),
         F.bool_or(F.col("label") == label),
-        F.max_by("landed_through", F.when(F.col("folder") == folder, F.col("delivery"))),
+        F.collect_list(F.when(F.col("place") == place, F.col("batches"))),
     ).first()
     if is_loaded:
         return last_label
-    records = {name: delivery.batches(name, (loaded or {}).get(name), landed[name]) for name in sources}
+    new = {name: _not_loaded(delivery.landed_batches(name), name, earlier) for name in _sources(delivery)}
+    records = {name: delivery.batches(name, batches) for name, batches in new.items()}
     _Merge(records, warehouse, last_number + 1, label).run(history)
-    loads.append(small_frame(spark, [(last_number + 1, label, folder, landed)], _LOADS), label)
+    loads.append(small_frame(warehouse.spark, [(last_number + 1, label, place, new)], _LOADS), label)
     return label
 
 
+def label_of(delivery: Tables) -> str:
+    """Check a delivery's columns, and name it by its files and by how many of its batches have finished landing."""
+    sources = _sources(delivery)
+    delivery.require(sources)
+    return f"{delivery.fingerprint(sources)}-{sum(len(delivery.landed_batches(name) or ()) for name in sources)}"
+
+
+def star_table(warehouse: Warehouse, name: str, history: Tables | None) -> Output:
+    """A table that deliveries are merged into. A new one starts from ``history``, without copies, or else empty."""
+    table = warehouse.table(name)
+    if table.exists():
+        return table
+    if history and name in history:
+        return table.replace(merges.as_stored(history[name].distinct() if name in FACT_TABLES else history[name], name))
+    return table.declare(merges.as_stored(small_frame(table.spark, [], schema_of(name).toDDL()), name).schema)
+
+
+def _sources(delivery: Tables) -> list[str]:
+    return [name for name in RAW_TABLES if name != _LINES or name in delivery]
+
+
+def _not_loaded(landed: list[int] | None, source: str, earlier: list[dict]) -> list[int] | None:
+    return landed and sorted(set(landed).difference(*(batches.get(source) or () for batches in earlier)))
+
+
 class _Merge:
     """The steps by which the raw ``records`` of one delivery reach the ledger, the quarantine and the star."""
 
@@ -98,7 +119,7 @@ class _Merge:
             "dim_users": lambda table: merges.merge_users(table, revised, label),
             "dim_date": lambda table: merges.extend_calendar(table, revised, label),
         }
-        tables = side_by_side(warehouse.spark, lambda name: _star_table(warehouse, name, history), changes)
+        tables = side_by_side(warehouse.spark, lambda name: star_table(warehouse, name, history), changes)
         rejections = {quarantine(warehouse, name): partial(self._set_aside, name, accepted) for name in sources}
         take_steps(warehouse.spark, dict(zip(tables, changes.values())) | rejections, label)
         release(self._mentioned, accepted)
@@ -107,27 +128,27 @@ class _Merge:
         """All records so far of the orders that the delivery mentions."""
         return _ledger(self._warehouse, name).read(self._ranges).join(self._mentioned, "order_id", "left_semi")
 
-    def _enter(self, name: str, ledger: StoredTable) -> None:
+    def _enter(self, name: str, ledger: Output) -> None:
         records = self._records[name].distinct().withColumn("delivery", F.lit(self._number))
         if ledger.exists():
             known = prefilter(ledger.read(self._ranges), self._mentioned, ["order_id"])
             records = records.join(known, list(RECORD_KEYS[name]), "left_anti")
         ledger.append(records, self._label)
 
-    def _set_aside(self, name: str, accepted: DataFrame, table: StoredTable) -> None:
+    def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
         entries = self._entries(name)
         rejected = (check_records(entries, name) if name == _ORDERS else check_parts(entries, name, accepted)).rejected
         others = table.declare(rejected.schema).read(self._ranges).join(self._mentioned, "order_id", "left_anti")
         table.replace_partitions(others.unionByName(rejected), self._ranges, self._label)
 
-    def _merge_orders(self, accepted: DataFrame, table: StoredTable) -> None:
+    def _merge_orders(self, accepted: DataFrame, table: Output) -> None:
         merges.merge_orders(table, order_facts(accepted, self._entries(_PAYMENTS)), self._label)
 
-    def _merge_lines(self, accepted: DataFrame, table: StoredTable) -> None:
+    def _merge_lines(self, accepted: DataFrame, table: Output) -> None:
         merges.merge_lines(table, line_facts(accepted, self._entries(_LINES)).good, self._label)
 
 
-def quarantine(warehouse: Warehouse, source: str) -> StoredTable:
+def quarantine(warehouse: Warehouse, source: str) -> Output:
     """Each record of a raw table that is malformed or still waits for its order, once, with a ``reason``."""
     return warehouse.table(f"quarantine/{source}", "order_range")
 
@@ -166,14 +187,5 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _ledger(warehouse: Warehouse, source: str) -> StoredTable:
+def _ledger(warehouse: Warehouse, source: str) -> Output:
     return warehouse.table(f"ledger/{source}", "order_range")
-
-
-def _star_table(warehouse: Warehouse, name: str, history: Tables | None) -> StoredTable:
-    table = warehouse.table(name)
-    if table.exists():
-        return table
-    if history and name in history:
-        return table.replace(merges.as_stored(history[name].distinct(), name))
-    return table.declare(merges.as_stored(small_frame(table.spark, [], schema_of(name).toDDL()), name).schema)

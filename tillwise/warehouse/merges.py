@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from tillwise.analytics.retention.churn import customer_retention
 from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import each_order_once
+from tillwise.functions.columns import key_range
 from tillwise.functions.dates import day_of, month_of_key, month_text
 from tillwise.functions.rules import is_valid_order
 from tillwise.operators.changes import after_changes, apply_changes, differing, find_changes, merge
 from tillwise.operators.joins import lookup, prefilter
+from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import materialize, release
-from tillwise.sources.stored import StoredTable
 from tillwise.warehouse.delivery import delivered_users, missing_days
 
-_LEAST_RANGE_BITS, _RANGE_PRECISION_BITS = 20, 8
 _EACH_ORDER_ONCE = "each order once"
 
 
@@ -28,50 +28,55 @@ def with_order_month(orders: DataFrame) -> DataFrame:
 
 
 def with_order_range(rows: DataFrame) -> DataFrame:
-    """Add ``order_range``, the first id of a range of order ids, by which lines and delivered records are divided.
+    """Add ``order_range``, by which lines and delivered records are divided."""
+    return rows.withColumn("order_range", key_range("order_id"))
 
-    A range has about a million ids at least, and widens with the ids. So recent orders share a few ranges, and
-    even ids that are drawn at random make only some thousands.
-    """
-    low_bits = f"greatest(length(bin(order_id)) - {_RANGE_PRECISION_BITS}, {_LEAST_RANGE_BITS})"
-    return rows.withColumn("order_range", F.expr(f"order_id & shiftleft(-1L, {low_bits})"))
+
+def with_user_range(rows: DataFrame) -> DataFrame:
+    """Add ``user_range``, by which tables of customers are divided."""
+    return rows.withColumn("user_range", key_range("user_key"))
 
 
 def as_stored(rows: DataFrame, table: str) -> DataFrame:
     """Rows of a star table with the column by which its stored copy is divided, if there is one."""
-    divide = {"fact_orders": with_order_month, "fact_order_items": with_order_range}.get(table)
-    return divide(rows) if divide else rows
+    dividers = {"fact_orders": with_order_month, "fact_order_items": with_order_range, "dim_users": with_user_range}
+    return dividers[table](rows) if table in dividers else rows
 
 
-def merge_orders(stored: StoredTable, facts: DataFrame, label: str | None = None) -> DataFrame:
-    """Replace or add whole order rows, rewriting only the months that change. Returns the changes."""
+def merge_orders(stored: Output, facts: DataFrame, label: str | None = None) -> DataFrame:
+    """Replace or add whole order rows, reading and rewriting only their old and new months. Returns the changes."""
     return merge(stored, with_order_month(facts), ["order_id"], label)
 
 
-def merge_lines(stored: StoredTable, lines: DataFrame, label: str | None = None) -> DataFrame:
+def merge_lines(stored: Output, lines: DataFrame, label: str | None = None) -> DataFrame:
     """Replace or add lines, reading and rewriting only their ranges of orders. Returns the changes."""
     return merge(stored, with_order_range(lines), ["order_id", "line_no", "order_range"], label)
 
 
-def merge_users(stored: StoredTable, accepted: DataFrame, label: str | None = None) -> DataFrame:
-    """Add new customers, move first orders earlier and take over newer states. Returns the changes."""
-    delivered = materialize(delivered_users(accepted))
-    known = prefilter(stored.read(), delivered, ["user_key"]).select("user_key", F.struct("*").alias("old"))
+def merge_users(stored: Output, accepted: DataFrame, label: str | None = None) -> DataFrame:
+    """Add new customers, move first orders earlier and take over newer states. Returns the changes.
+
+    Only the ranges of the delivery's customers are read, and only those in which one changes are rewritten.
+    """
+    delivered = materialize(with_user_range(delivered_users(accepted)))
+    nearby = prefilter(stored.read(stored.partitions_of(delivered)), delivered, ["user_key"])
+    known = nearby.select("user_key", F.struct("*").alias("old"))
     merged = F.struct(
         "user_key",
         F.least("first_order_date", "old.first_order_date").alias("first_order_date"),
         F.coalesce("customer_state", "old.customer_state").alias("customer_state"),
+        "user_range",
     )
     changes = materialize(differing(delivered.join(known, "user_key", "left").withColumn("new", merged)))
-    release(delivered)
+    release(delivered, nearby)
     apply_changes(stored, changes, ["user_key"], label)
     return changes
 
 
-def extend_calendar(stored: StoredTable, accepted: DataFrame, label: str | None = None) -> DataFrame:
-    """Add the days that the delivery's orders need, and return them."""
+def extend_calendar(stored: Output, accepted: DataFrame, label: str | None = None) -> DataFrame:
+    """Add the days that the delivery's orders need, and return them. The calendar is small and is replaced whole."""
     days = materialize(missing_days(accepted, stored.read()))
-    stored.append(days, label)
+    stored.replace(as_one_file(stored.read().unionByName(days), "date_key"), label)
     return days
 
 
@@ -80,7 +85,7 @@ def dated_delivery(accepted: DataFrame) -> DataFrame:
     return accepted.withColumns({"order_date": day_of("purchased_at"), "year_month": month_text("purchased_at")})
 
 
-def refresh_monthly_revenue(stored: StoredTable, old_orders: DataFrame, delivered: DataFrame) -> list[str]:
+def refresh_monthly_revenue(stored: Output, old_orders: DataFrame, delivered: DataFrame) -> list[str]:
     """Recompute the months that a delivered order lies in or has left, and return them.
 
     ``old_orders`` and ``delivered`` are dated orders of any status. ``old_orders`` must not include

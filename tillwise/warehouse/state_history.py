@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
+from tillwise.operators.key_index import KeyIndex
 from tillwise.operators.sequences import following, in_sequence, previous, row_number
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.warehouse import Warehouse
+from tillwise.warehouse.merges import with_user_range
 
 # The dimension's own entry has no time, and null sorts first.
 _ORDER = ["observed_at", "order_id"]
@@ -24,7 +26,8 @@ class StateHistory:
     """The stored history, and the observations that it is made from.
 
     Observations are kept because a late or corrected order can split or undo a version, which the
-    versions alone could not show.
+    versions alone could not show. Both tables are divided by ranges of customers. An index by order tells
+    the range of the customer whom a corrected order is taken from.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -37,23 +40,28 @@ class StateHistory:
         known = users.dropna(subset=["customer_state"]).select(
             "user_key", "customer_state", no_time.alias("observed_at"), F.lit(None).cast("long").alias("order_id")
         )
-        self.observations.create_if_missing(known)
+        self.observations.create_if_missing(with_user_range(known))
         first = known.withColumns({"version": F.lit(1).cast("long"), "valid_to": no_time})
-        self.versions.create_if_missing(_as_versions(first))
+        self.versions.create_if_missing(with_user_range(_as_versions(first)))
 
     def apply(self, accepted: DataFrame) -> None:
-        """Close and add versions for the customers that a delivery's accepted orders concern."""
-        stored = self.observations.read()
-        delivered = accepted.withColumnRenamed("purchased_at", "observed_at").select(*stored.columns).dropna()
-        orders = accepted.select("order_id")
+        """Close and add versions for the customers that a delivery concerns. Other ranges are not opened."""
+        index = KeyIndex(self.observations, "order_id")
+        delivered = with_user_range(accepted).withColumnRenamed("purchased_at", "observed_at")
+        delivered = delivered.select(*self.observations.schema().names).dropna()
+        ranges = {*index.partitions_holding(accepted), *self.observations.partitions_of(delivered)}
+        stored, orders = self.observations.read(ranges), accepted.select("order_id")
         observations = materialize(lookup(stored, orders, "order_id", "left_anti").unionByName(delivered))
         withdrawn = lookup(stored, orders, "order_id", "left_semi")
         concerned = materialize(withdrawn.unionByName(delivered).select("user_key").distinct())
 
-        rebuilt = state_versions(lookup(observations, concerned, "user_key", "left_semi"))
+        rebuilt = with_user_range(state_versions(lookup(observations, concerned, "user_key", "left_semi")))
+        others = lookup(self.versions.read(ranges), concerned, "user_key", "left_anti")
+        index.enter(delivered)
         # Versions go first: after a stop in between, the old observations still name everyone concerned.
-        self.versions.replace(lookup(self.versions.read(), concerned, "user_key", "left_anti").unionByName(rebuilt))
-        self.observations.replace(observations)
+        self.versions.replace_partitions(others.unionByName(rebuilt), ranges)
+        self.observations.replace_partitions(observations, ranges)
+        release(observations, concerned)
 
 
 def _as_versions(numbered: DataFrame) -> DataFrame:
