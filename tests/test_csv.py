@@ -1,13 +1,24 @@
 """CSV readers, exports and the landing of deliveries. All broken files here are made up for the tests."""
 
-import shutil
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.support import as_text, assert_same_rows, calendar_rows, deliver, tuples, write_file, write_tables
+from tests.support import (
+    as_text,
+    assert_same_rows,
+    calendar_rows,
+    data_files,
+    deliver,
+    frame,
+    tuples,
+    write_file,
+    write_tables,
+)
 from tillwise.analytics.retention.jobs import order_churn_summary
 from tillwise.directory import BATCH_JOBS
-from tillwise.sources.csv_files import read_channels, read_translations
+from tillwise.sources.csv_files import CsvExport, ExportError, read_channels, read_translations
 from tillwise.sources.schemas import STAR_TABLES
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
@@ -88,6 +99,29 @@ def test_exported_tables_read_back_unchanged_but_for_empty_text(hostile, awkward
         assert_same_rows(exported, Tables(hostile, awkward_shop)[name].replace("", None))
 
 
+def test_an_export_of_awkward_text_is_published_with_its_control_totals(spark, tmp_path):
+    texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "#a", "a\nb", "a\r\nb", "\r", "a\x00b", "\x00", "\ufeffa", "🙂"]
+    rows = frame(spark, "note STRING, price DECIMAL(18,2)", [(text, "0.10") for text in texts] + [(None, None)])
+    export = Warehouse(spark, tmp_path).export("notes").replace(rows)
+    assert_same_rows(export.read(), rows.replace("", None))
+    assert export.control_totals()._replace(checksum=0) == (17, 4, 0, {"price": Decimal("1.60")})
+
+
+@pytest.mark.parametrize("damage", [("b,2.00\n", ""), ("2.00", "2.01"), ("b,", "c,")])
+def test_files_that_differ_from_what_was_written_are_not_published(spark, tmp_path, damage):
+    class Damaged(CsvExport):
+        def _write(self, rows, draft):
+            super()._write(rows, draft / "_whole")
+            (file,) = Path(draft.path).glob("_whole/*.csv")
+            write_file(Path(draft.path) / file.name, file.read_text().replace(*damage))
+
+    rows = frame(spark, "name STRING, price DECIMAL(18,2)", [("a", "1.00"), ("b", "2.00")]).coalesce(1)
+    CsvExport(spark, tmp_path, "prices").replace(rows.limit(1))
+    with pytest.raises(ExportError):
+        Damaged(spark, tmp_path, "prices").replace(rows)
+    assert (tmp_path / "prices/prices.csv").read_text() == "name,price\na,1.00\n"
+
+
 def test_each_delivered_file_is_landed_once(hostile, tmp_path):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     deliver(
@@ -118,18 +152,19 @@ def test_each_delivered_file_is_landed_once(hostile, tmp_path):
 
 @pytest.mark.parametrize("not_yet_written", [["commits"], ["commits", "_spark_metadata"]])
 def test_after_a_stop_and_a_second_run_a_plain_read_gives_each_record_once(spark, tmp_path, not_yet_written):
-    def land(folder):
+    def land(file_name, lines):
+        deliver(tmp_path / "inbox", file_name, raw_order_items=lines)
         for rejects in (False, True):
-            LandCsv(Warehouse(spark, tmp_path / folder), tmp_path / "inbox", "raw_order_items").catch_up(rejects)
+            LandCsv(Warehouse(spark, tmp_path), tmp_path / "inbox", "raw_order_items").catch_up(rejects)
 
-    deliver(tmp_path / "inbox", "monday.csv", raw_order_items="1,1,5,2.50\n1,1,5,2.50\n2,1,5,free\n")
-    land("finished")
+    land("monday.csv", "1,1,5,2.50\n1,1,5,2.50\n2,1,5,free\n")
     # This is what a run leaves that stops after writing its data files, before one or both of its last two steps.
-    shutil.copytree(tmp_path / "finished", tmp_path / "stopped", ignore=shutil.ignore_patterns(*not_yet_written))
-    deliver(tmp_path / "inbox", "tuesday.csv", raw_order_items="3,1,5,4\n")
-    land("stopped")
+    for entry in [file for log in not_yet_written for file in tmp_path.rglob(f"{log}/*0*")]:
+        entry.unlink()
+    land("tuesday.csv", "3,1,5,4\n")
     for name, orders in (("raw_order_items", ["1", "1", "3"]), ("quarantine/raw_order_items", ["2"])):
-        assert sorted(as_text(spark.read.parquet(f"{tmp_path}/stopped/landed/{name}").select("order_id"))) == orders
+        assert sorted(as_text(spark.read.parquet(f"{tmp_path}/landed/{name}").select("order_id"))) == orders
+    assert len(data_files(tmp_path / "landed/raw_order_items")) == 1 + len(not_yet_written)
 
 
 def test_a_delivery_with_a_wrong_header_lands_nothing(spark, tmp_path):

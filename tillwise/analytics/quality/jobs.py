@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.quality import audits, validation
+from tillwise.analytics.quality import audits, spellings, validation
+from tillwise.analytics.sales import load_sales
 from tillwise.sources.tables import Tables
 
 
@@ -32,3 +33,20 @@ def match_orders_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session in which each order was bought, and the orders and logged purchases that lack a counterpart."""
     tables = Tables(spark, data_dir)
     return audits.match_orders_to_sessions(tables["fact_orders"], tables["dim_date"], tables["fact_events"])
+
+
+def audit_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, stages, states and categories that differ only in case, padding or Unicode form, with their money."""
+    tables = Tables(spark, data_dir)
+    names = ("fact_orders", "fact_events", "dim_users", "dim_products", "fact_order_items")
+    return spellings.label_spellings(*(tables[name] for name in names))
+
+
+def leaked_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's reported revenue comes from cancellations with a misspelled status."""
+    return spellings.leaked_revenue(load_sales(Tables(spark, data_dir)))
+
+
+def sessions_hidden_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions the funnel misses at each stage because its label is misspelled."""
+    return spellings.hidden_sessions(Tables(spark, data_dir)["fact_events"])

@@ -19,16 +19,19 @@ from tillwise.operators.skew import Copies
 HORIZONS = (30, 60, 90, 180, 365)
 
 
-def customer_retention(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def customer_retention(
+    sales: DataFrame, horizon_days: int = HORIZON_DAYS, observed: DataFrame | None = None
+) -> DataFrame:
     """First and second order and churn flags of each customer observed for the whole horizon.
 
     A second order on day 0 or on the horizon's last day is a repeat. More recent customers are left
-    out even if they have ordered again, since keeping only those would flatter the rate.
+    out even if they have ordered again, since keeping only those would flatter the rate. If ``sales`` are
+    those of some customers only, all sales must be given as ``observed``.
     """
     repeats = follows_within("first_order_date", "second_order_date", horizon_days).cast("int")
     return (
         first_orders(sales)
-        .where(fully_observed("first_order_date", sales, horizon_days))
+        .where(fully_observed("first_order_date", sales if observed is None else observed, horizon_days))
         .select(
             "user_key",
             "channel_id",

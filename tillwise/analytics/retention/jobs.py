@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.retention import activity, churn, cohorts, value
+from tillwise.analytics.retention import activity, buyers, churn, cohorts, snapshots, value
 from tillwise.analytics.sales import load_sales
 from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.sources.csv_files import as_one_file
@@ -76,3 +76,27 @@ def customer_lifecycle_by_month(spark: SparkSession, data_dir: str, horizon_days
 def active_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 30-day and 180-day active customers."""
     return activity.active_customers_daily(load_sales(Tables(spark, data_dir)))
+
+
+def customer_month_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild ``customer_month_snapshots``: each customer's orders, revenue and sessions at every month's end."""
+    tables = Tables(spark, data_dir)
+    rows = snapshots.month_end_snapshots(load_sales(tables), tables["fact_events"])
+    return Warehouse(spark, out_dir).table("customer_month_snapshots").replace(rows).read()
+
+
+def exact_buyer_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Store each day's buyers as bitmaps, and count from those alone the buyers of every month, quarter and year."""
+    return buyers.buyer_rollup(_buyer_bitmaps(spark, data_dir, out_dir, since))
+
+
+def buyer_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None) -> DataFrame:
+    """How many of each month's buyers are new, stayed from the month before or came back, from the same bitmaps."""
+    return buyers.buyer_flows(_buyer_bitmaps(spark, data_dir, out_dir, since))
+
+
+def _buyer_bitmaps(spark: SparkSession, data_dir: str, out_dir: str | None, since: str | None) -> DataFrame:
+    tables, stored = Tables(spark, data_dir), Warehouse(spark, out_dir).table("buyer_bitmaps")
+    return buyers.update_bitmaps(stored, load_sales(tables), tables.fingerprint(["fact_orders", "dim_date"]), since)

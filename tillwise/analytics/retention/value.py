@@ -1,32 +1,36 @@
 """What each customer is worth."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.analytics.sales import customer_totals, identified
+from tillwise.analytics.sales import customer_totals, each_order_once, identified, valid_sales
 from tillwise.functions.dates import month_start
-from tillwise.functions.exact import MONEY_TOTAL, total
+from tillwise.functions.exact import MONEY_TOTAL, or_zero, total
 from tillwise.functions.rules import HORIZON_DAYS
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, prefilter
 from tillwise.operators.sequences import group_sum, in_sequence, running_sum
 from tillwise.sources.scratch import materialize
 
 _TOP_SCORE = 5
 
 
-def customer_value(retention: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def customer_value(
+    retention: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Orders and revenue of each customer in ``retention``, from day 0 through the horizon's last day.
 
     Copies of an order count once in ``orders_180d`` but add to ``revenue_180d``. The row that stands
     for orders without a customer matches no sale and gets zeros.
 
     Sales meet their customer first, so those beyond the horizon are gone before any order is counted.
-    Unless an account is hot, the shuffle for that join is the only one that they go through.
+    Unless an account is hot, the shuffle for that ``join`` is the only one that they go through.
     ``retention`` is read twice, so it should be a written table.
     """
     orders = identified(sales).select("user_key", "order_id", "order_date", "total_payment_value")
     early = (
-        lookup(orders, retention.select("user_key", "first_order_date"), "user_key", "inner")
+        join(orders, retention.select("user_key", "first_order_date"), "user_key", "inner")
         .where(F.datediff("order_date", "first_order_date").between(0, horizon_days))
         .groupBy("user_key")
         .agg(F.count_distinct("order_id").alias("orders"), total("total_payment_value").alias("revenue"))
@@ -54,6 +58,21 @@ def cohort_value(values: DataFrame) -> DataFrame:
     )
 
 
+def with_sales_history(customers: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add ``earlier_orders``, ``earlier_revenue`` and ``last_order_date`` to a written table of some customers.
+
+    Those without a sale stay, with zeros. The orders of everybody else are dropped before any is shuffled.
+    """
+    sales = valid_sales(prefilter(orders, customers, ["user_key"]), dates)
+    history = each_order_once(sales, "user_key", "order_date", "total_payment_value").groupBy("user_key").agg(
+        F.count("*").alias("earlier_orders"),
+        total("total_payment_value").alias("earlier_revenue"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    zeros = {"earlier_orders": F.zeroifnull("earlier_orders"), "earlier_revenue": or_zero("earlier_revenue")}
+    return customers.join(history, "user_key", "left").withColumns(zeros)
+
+
 def rfm_scores(sales: DataFrame) -> DataFrame:
     """Recency, frequency and money of each known customer, each scored from 1 to 5.
 

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics.revenue import drilldown, growth, payments, scorecard, trends
+from tillwise.analytics.revenue import drilldown, growth, payments, periods, scorecard, trends
 from tillwise.analytics.sales import load_sales
+from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.sources.tables import Tables
+from tillwise.sources.warehouse import Warehouse
 from tillwise.warehouse.delivery import accepted_orders
+from tillwise.warehouse.merges import with_order_month
 
 
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +67,39 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment types bring in a delivery's money, and how long each keeps the shop waiting."""
     tables = Tables(spark, data_dir)
     return payments.payment_mix(accepted_orders(tables["raw_orders"]), tables["raw_payments"])
+
+
+def period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Each channel's sales in a period, by default the last whole quarter, beside those of a year earlier."""
+    tables = Tables(spark, data_dir)
+    period = periods.Period.chosen(tables["dim_date"], first_day, last_day)
+    return periods.compare_with_year_before(_orders_by_month(tables, out_dir), tables["dim_date"], period)
+
+
+def period_cohort_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """What the customers won in a period, by default the last fully observed quarter, bought within 180 days."""
+    tables = Tables(spark, data_dir)
+    dates, users = tables["dim_date"], tables["dim_users"]
+    period = periods.Period.chosen(dates, first_day, last_day, days_after=HORIZON_DAYS)
+    return periods.cohort_revenue_by_age(_orders_by_month(tables, out_dir), dates, users, period)
+
+
+def _orders_by_month(tables: Tables, out_dir: str | None) -> DataFrame:
+    """A warehouse's own orders, or else a copy ``orders_by_month`` that is kept until the orders change."""
+    if (divided := tables.divided("fact_orders", "order_month")) is not None:
+        return divided
+    orders, label = tables["fact_orders"], tables.fingerprint(["fact_orders"])
+    copy = Warehouse(tables.spark, out_dir).table("orders_by_month")
+    return (copy if copy.has(label) else copy.replace(with_order_month(orders), label)).read()

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import fingerprint
+from tillwise.operators.bloom import keep_matching
 from tillwise.operators.skew import HotKeys
 from tillwise.session import shuffle_partitions
 
 _MIN_SALTS = 128
+# Writing down what passes a Bloom filter pays only if the table is so many times as large as the wanted keys.
+_LEAST_BLOOM_GAIN = 8
 _SALT, _WANTED = "_salt", "_wanted"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -49,12 +52,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """At least those ``rows`` whose ``keys`` occur in ``wanted``, where null equals null.
 
     Spark cannot broadcast the kept side of an outer or anti join, and would shuffle all of a large
-    table to meet a few rows. This cuts the table down first if ``wanted`` is small, and else does nothing.
+    table to meet a few rows. This cuts the table down first: by a broadcast if ``wanted`` is small, and else by a
+    Bloom filter, which runs jobs and gives a written table. It does nothing if ``wanted`` is not much the smaller.
     """
     hashes = wanted.select(fingerprint(keys).alias(_WANTED)).distinct()
-    if not fits_broadcast(hashes):
+    if fits_broadcast(hashes):
+        return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col(_WANTED), "left_semi")
+    if _estimated_bytes(rows) < _LEAST_BLOOM_GAIN * _estimated_bytes(hashes):
         return rows
-    return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col(_WANTED), "left_semi")
+    return keep_matching(rows, fingerprint(keys), hashes)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,4 +71,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

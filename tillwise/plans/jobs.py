@@ -1,13 +1,19 @@
 """The entry points that a scheduler calls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.analytics.retention.value import cohort_value
+from tillwise.plans.named import rebuild_named_tables
 from tillwise.plans.refresh import STATIC_TABLES, churn_export, dashboard_exports, refresh
 from tillwise.plans.reports import publish_reports
-from tillwise.sources.tables import Tables
+from tillwise.sources.namespace import Namespace
+from tillwise.sources.schemas import STAR_TABLES
+from tillwise.sources.tables import Tables, enter_tables
 from tillwise.sources.warehouse import Warehouse
+from tillwise.warehouse import ledger
 from tillwise.warehouse.exports import star_totals
+from tillwise.warehouse.publication import MERGED_TABLES, publish_star, published_totals
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,3 +57,48 @@ def refresh_star_schema(
     warehouse, history = Warehouse(spark, out_dir, export_dir), Tables(spark, history_dir or data_dir)
     refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history), STATIC_TABLES)
     return star_totals(Tables(spark, warehouse.folder))
+
+
+def publish_current_star(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    publish_dir: str | None = None,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Publish the star as flat Parquet folders, merge the delivery, and bring the same paths up to date.
+
+    Each table lies in ``<publish_dir>/<table>``, by default under ``<out_dir>/current``, with just its declared
+    columns. Returns what a plain reader finds there 'before' and 'after' the merge. The first of these is kept, so
+    a run that follows a stop neither publishes a half-merged star nor reports it.
+    """
+    delivery, history = Tables(spark, data_dir), Tables(spark, history_dir or data_dir)
+    warehouse, label = Warehouse(spark, out_dir), ledger.label_of(delivery)
+    stored = [name for name in MERGED_TABLES if warehouse.table(name).exists()]
+    history.require((name for name in STAR_TABLES if name not in stored), complete=True)
+    folder = str(publish_dir or f"{warehouse.folder}/current")
+    totals = {phase: warehouse.table(f"published/{phase}") for phase in ("before", "after")}
+
+    def publish(phase: str) -> None:
+        publish_star(warehouse, history, folder)
+        totals[phase].replace(published_totals(spark, folder).select(F.lit(phase).alias("phase"), "*"), label)
+
+    if not totals["before"].has(label):
+        publish("before")
+    ledger.load(delivery, warehouse, history)
+    publish("after")
+    return totals["before"].read().union(totals["after"].read())
+
+
+def run_on_named_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Rebuild the customer tables and reports as named tables beside the star, and profile their columns.
+
+    ``data_dir`` is best given as ``catalog:<namespace>``. The tables of a folder are first entered in ``namespace``,
+    or in a new one.
+    """
+    catalog = Namespace.named_by(spark, data_dir)
+    if catalog is None:
+        Tables(spark, data_dir).require(STAR_TABLES)
+        catalog = Namespace(spark, namespace).create() if namespace else Namespace.new(spark)
+        enter_tables(data_dir, STAR_TABLES, catalog)
+    return rebuild_named_tables(spark, catalog.name)

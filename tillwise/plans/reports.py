@@ -42,7 +42,7 @@ def publish_reports(
     """Publish each report that is not up to date with the ``inputs``, and return the size of all of them."""
     tables.require(inputs)
     label = tables.fingerprint(inputs)
-    reports = _reports(tables, warehouse)
+    reports = report_builders(tables, warehouse)
 
     def publish(name: str) -> tuple[str, int, int]:
         report = warehouse.report(name)
@@ -59,7 +59,8 @@ def publish_reports(
     return small_frame(tables.spark, sizes, "report STRING, row_count BIGINT, column_count INT")
 
 
-def _reports(tables: Tables, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+def report_builders(tables: Tables, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each report that gives its rows. Cohort churn reads the warehouse's retention report."""
     orders, items = tables["fact_orders"], tables["fact_order_items"]
     users, products, dates = tables["dim_users"], tables["dim_products"], tables["dim_date"]
     spend, channels = tables["fact_channel_spend"], tables["dim_marketing_channel"]

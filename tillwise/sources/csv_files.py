@@ -1,8 +1,12 @@
 """CSV at the edges of the warehouse: strict readers and exports."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import json
+from decimal import Decimal
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, NumericType, StringType, StructField, StructType
 
 from tillwise.functions.columns import ColumnOrName
 from tillwise.functions.parsing import parse_number
@@ -27,18 +31,63 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": 2_000_000,
 }
+_CONTROL = "_control.json"
+
+
+class ExportError(RuntimeError):
+    """The written files do not give back the rows that were written to them."""
+
+
+class ControlTotals(NamedTuple):
+    """What a receiver can check an import against. A blank field is null or empty, which CSV cannot tell apart."""
+
+    rows: int
+    blank_fields: int
+    checksum: int
+    sums: dict[str, Decimal | None]
 
 
 class CsvExport(Output):
-    """An output made of CSV files, each with a header. If there is only one, it is named after the export."""
+    """An output made of CSV files, each with a header. If there is only one, it is named after the export.
+
+    Control totals are observed while the rows are written, which computes no row twice. The files are then read
+    back, and are published, with the totals in ``_control.json``, only if they give the same.
+    """
+
+    def control_totals(self) -> ControlTotals:
+        stored = json.loads(self.parent.read_text(f"{self.name}/{_CONTROL}"))
+        sums = {name: text and Decimal(text) for name, text in stored.pop("sums").items()}
+        return ControlTotals(**stored, sums=sums)
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(**READ_OPTIONS).csv(paths)
+        return reader.options(**READ_OPTIONS, lineSep="\n").csv(paths)
 
     def _save(self, rows: DataFrame, draft: Folder) -> None:
-        rows.write.options(**WRITE_OPTIONS).csv(draft.path)
-        if len(files := draft.names("*.csv")) == 1:
-            draft.publish(f"{self.name}.csv", files[0])
+        money = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+        measures, observation = _measures(rows, money), Observation()
+        self._write(rows.observe(observation, *measures), draft)
+        files = self._load(self.spark.read.schema(rows.schema), [f"{draft.path}/*.csv"])
+        written, found = observation.get, files.agg(*measures).first().asDict()
+        if written != found:
+            raise ExportError(f"{self.path} was not published: {written} was written, but the files hold {found}")
+
+        count, blanks, checksum, *sums = found.values()
+        draft.write_json(_CONTROL, ControlTotals(count, blanks, int(checksum or 0), dict(zip(money, sums)))._asdict())
+        if len(names := draft.names("*.csv")) == 1:
+            draft.publish(f"{self.name}.csv", names[0])
+
+    def _write(self, rows: DataFrame, draft: Folder) -> None:
+        rows.write.options(**WRITE_OPTIONS, lineSep="\n").csv(draft.path)
+
+
+def _measures(rows: DataFrame, money: list[str]) -> list[Column]:
+    fields = [F.when(F.col(name) != "", F.col(name)) if kind == "string" else F.col(name) for name, kind in rows.dtypes]
+    return [
+        F.count("*").alias("rows"),
+        F.coalesce(F.sum(sum(field.isNull().cast("int") for field in fields)), F.lit(0)).alias("blank_fields"),
+        F.sum(F.xxhash64(*fields).cast(DecimalType(20, 0))).alias("checksum"),
+        *(F.try_sum(name).alias(f"sum_of_{name}") for name in money),
+    ]
 
 
 def as_one_file(summary: DataFrame, *order: ColumnOrName) -> DataFrame:

@@ -36,7 +36,7 @@ class Folder:
         if not statuses:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "/\n")
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n")
         return [path.rpartition("/")[2] for path in joined.split("/\n")]
 
     def read_text(self, name: str) -> str:

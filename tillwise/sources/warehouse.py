@@ -17,6 +17,9 @@ PARTITION_COLUMNS = {
     "customer_state_observations": "user_range",
     "monthly_revenue": "year_month",
     "dashboard_lines": "order_month",
+    "orders_by_month": "order_month",
+    "buyer_bitmaps": "month",
+    "customer_month_snapshots": "snapshot_date",
 }
 
 

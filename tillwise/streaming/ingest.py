@@ -8,6 +8,7 @@ and its quarantine are two such streams, either of which can be behind the other
 from functools import partial
 from operator import call
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +61,16 @@ class LandCsv:
         return writer.start(f"{self._landed}/{name}", "parquet")
 
     def catch_up(self, rejects: bool = False) -> None:
-        self.start(rejects).awaitTermination()
+        query = self.start(rejects)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            # Spark's message names the file, but only the innermost cause says what is wrong with it.
+            cause = query._jsq.exception().get()
+            while cause.getCause() is not None:
+                cause = cause.getCause()
+            error.add_note(cause.toString())
+            raise
 
     def quarantine(self) -> DataFrame:
         """The malformed records as they came, with a ``reason`` and the ``file`` that held them."""

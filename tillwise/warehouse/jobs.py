@@ -7,18 +7,18 @@ table, which starts as a copy of the table in ``data_dir``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.analytics.retention.value import with_sales_history
 from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import load_sales, with_dates
 from tillwise.functions.dates import month_text
 from tillwise.operators.changes import with_actions
-from tillwise.operators.joins import union_all
-from tillwise.session import side_by_side
+from tillwise.session import side_by_side, small_frame
 from tillwise.sources.records import check_records
-from tillwise.sources.schemas import STAR_TABLES
+from tillwise.sources.schemas import AMOUNT_COLUMNS, STAR_TABLES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse import catalog, delivery, exports, merges
+from tillwise.warehouse import buckets, catalog, delivery, exports, merges, repair
 from tillwise.warehouse.state_history import StateHistory
 
 
@@ -140,10 +140,45 @@ def export_star_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, out_dir)
     tables.require(STAR_TABLES)
 
-    def export(name: str) -> DataFrame:
-        return exports.control_totals(warehouse.export(name).replace(tables[name]).read(), name)
+    def export(name: str) -> tuple:
+        found = warehouse.export(name).replace(tables[name]).control_totals()
+        return name, found.rows, found.blank_fields, found.sums.get(AMOUNT_COLUMNS.get(name))
 
-    return union_all(side_by_side(spark, export, STAR_TABLES))
+    columns = "table_name STRING, row_count BIGINT, blank_fields BIGINT, amount_total DECIMAL(28,2)"
+    return small_frame(spark, side_by_side(spark, export, STAR_TABLES), columns)
+
+
+def repair_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a star without repeated facts, with placeholders for missing customers, products and channels."""
+    return repair.repair_star(Tables(spark, data_dir), Warehouse(spark, out_dir))
+
+
+def delivery_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a delivery's buyers are new, and what the others have bought before."""
+    tables = Tables(spark, data_dir)
+    buyers = delivery.accepted_orders(tables["raw_orders"]).dropna(subset=["user_key"]).groupBy("user_key")
+    buyers = materialize(buyers.agg(F.count("*").alias("delivered_orders")))
+    return with_sales_history(buyers, tables["fact_orders"], tables["dim_date"])
+
+
+def bucketed_customer_value(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_count: int | None = None
+) -> DataFrame:
+    """Lay the star out by customer, then rebuild retention and customer value in that layout without a shuffle."""
+    tables = Tables(spark, data_dir)
+    star = buckets.CustomerBuckets(Warehouse(spark, out_dir), bucket_count).lay_out(tables)
+    sales = buckets.sales(star, tables["dim_date"])
+    retention = star.store("fact_customer_retention", buckets.retention_of(sales))
+    return star.store("fact_customer_value_180d", buckets.value_of(retention, sales)).whole()
+
+
+def bucketed_state_category_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket_count: int | None = None
+) -> DataFrame:
+    """Line revenue by state and category from the star laid out by customer, in which no line is shuffled."""
+    tables = Tables(spark, data_dir)
+    star = buckets.CustomerBuckets(Warehouse(spark, out_dir), bucket_count).lay_out(tables)
+    return buckets.state_category_revenue(star, tables["dim_products"])
 
 
 def _accepted(tables: Tables) -> DataFrame:
