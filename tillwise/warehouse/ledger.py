@@ -133,7 +133,7 @@ class _Merge:
         if ledger.exists():
             known = prefilter(ledger.read(self._ranges), self._mentioned, ["order_id"])
             records = records.join(known, list(RECORD_KEYS[name]), "left_anti")
-        ledger.append(records, self._label)
+        ledger.declare(records.schema).append(records, self._label)
 
     def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
         entries = self._entries(name)

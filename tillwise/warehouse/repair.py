@@ -85,12 +85,13 @@ def missing_members(star: Mapping[str, DataFrame]) -> DataFrame:
         star[name].select(F.lit(name).alias("table_name"), F.col(key).alias("member_key"))
         for name, key in MEMBER_KEYS.items()
     )
+    order_day = F.when(F.col("table_name") == "dim_users", F.col("day"))
     return (
         union_all(map(uses, _USES))
         .dropna(subset=["member_key"])
         .groupBy(*known.columns)
         .agg(
-            F.min("day").cast("timestamp_ntz").alias("first_order_date"),
+            F.min(order_day).cast("timestamp_ntz").alias("first_order_date"),
             *(F.count_if(F.col("fact") == fact).alias(name) for fact, name in _USES.items()),
         )
         .join(known, known.columns, "left_anti")
