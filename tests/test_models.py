@@ -233,6 +233,12 @@ def test_the_largest_accounts_add_their_weight_without_listing_their_pairs(spark
     assert sorted(tuples(recommender.recommend_products(training, k=3))) == score_whole_catalog(training, 3)
 
 
+def test_without_an_allowance_for_chance_one_huge_account_relates_products(spark):
+    bought = frame(spark, "user_key BIGINT, product_key BIGINT", [*((1, product) for product in range(501)), (2, 7)])
+    (offer,) = tuples(recommender.recommend_products(bought, k=1, chance=0))
+    assert offer == (2, 1, 0, pytest.approx(1 / 2 + 1 / 500 / (2 + recommender.PRIOR_BUYERS), abs=1e-9))
+
+
 def test_recommendations_keep_up_with_best_sellers_on_later_purchases(spark, large_shop):
     owned, later = purchases(large_shop)
     popular = [product for product, _ in Counter(p for products in owned.values() for p in products).most_common()]

@@ -45,11 +45,13 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_customers(load_sales(Tables(spark, data_dir)))
 
 
-def recommend_products(spark: SparkSession, data_dir: str, holdout_days: int = HORIZON_DAYS) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, holdout_days: int = HORIZON_DAYS, chance: int = recommender.CHANCE_WEIGHT
+) -> DataFrame:
     """Ten new products for each customer. The last 180 days are held out, so the lists can be checked."""
     tables = Tables(spark, data_dir)
     purchases = recommender.training_purchases(load_sales(tables), tables["fact_order_items"], holdout_days)
-    return recommender.recommend_products(purchases)
+    return recommender.recommend_products(purchases, chance=chance)
 
 
 def forecast_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

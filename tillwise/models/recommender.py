@@ -38,13 +38,16 @@ def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = H
     return lines.select("user_key", "product_key").distinct()
 
 
-def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
-    """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own."""
+def recommend_products(purchases: DataFrame, k: int = 10, chance: int = CHANCE_WEIGHT) -> DataFrame:
+    """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own.
+
+    With a ``chance`` of 0 every co-purchase relates its products, and even the largest account's pairs are listed.
+    """
     owned = materialize(purchases.select("user_key", "product_key"))
     customers = materialize(owned.groupBy("user_key").agg(F.count("*").alias("products")))
     # Whoever owns n products finds k others within a ``depth`` of n + k entries of any list.
     depths = customers.select("user_key", (F.col("products") + k).alias("depth"))
-    best_sellers, links = _best_sellers(owned, customers.count()), _pair_evidence(owned, customers)
+    best_sellers, links = _best_sellers(owned, customers.count()), _pair_evidence(owned, customers, chance)
     related = _related_products(links, best_sellers)
     release(links)
 
@@ -73,7 +76,7 @@ def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
     return best_sellers
 
 
-def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
+def _pair_evidence(owned: DataFrame, customers: DataFrame, chance: int) -> DataFrame:
     """Each ``source`` and ``product_key`` whose weight over all customers exceeds chance, with the excess.
 
     The largest accounts, as many as together weigh no more than chance, cannot relate two products on their
@@ -81,12 +84,12 @@ def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
     """
     pair, weight = ["source", "product_key"], F.expr(f"{WEIGHT_UNIT} div (products - 1)")
     buyers = customers.where(F.col("products") > 1).select("user_key", weight.alias("weight"))
-    is_large = F.col("weight") <= CHANCE_WEIGHT
+    is_large = F.col("weight") <= chance
     large = in_sequence(buyers.where(is_large), [], ["weight", "user_key"], together=running_sum("weight"))
     buyers = union_all([large, buyers.where(~is_large).withColumn("together", F.col("weight"))])
     weighted = materialize(lookup(owned, buyers, "user_key", "inner"))
-    of_largest = weighted.where(F.col("together") <= CHANCE_WEIGHT)
-    of_others = weighted.where(F.col("together") > CHANCE_WEIGHT)
+    of_largest = weighted.where(F.col("together") <= chance)
+    of_others = weighted.where(F.col("together") > chance)
 
     def as_sources(purchases: DataFrame) -> DataFrame:
         return purchases.select("user_key", F.col("product_key").alias("source"))
@@ -97,7 +100,7 @@ def _pair_evidence(owned: DataFrame, customers: DataFrame) -> DataFrame:
     links = materialize(
         pairs.union(lookup(shared, of_largest, ["user_key", "product_key"], "inner").select(*pairs.columns))
         .groupBy(*pair)
-        .agg(((F.sum("weight") - CHANCE_WEIGHT) / WEIGHT_UNIT).alias("evidence"))
+        .agg(((F.sum("weight") - chance) / WEIGHT_UNIT).alias("evidence"))
         .where(F.col("evidence") > 0)
     )
     release(weighted, pairs)
