@@ -1,37 +1,67 @@
 """Chains against the quadratic recurrence, and passages against what was planted."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, Writer, documents, edit_distance, with_columns_named
 from tests.support import tuples
-from tillwise.llm import chaining, jobs
-from tillwise.llm.chaining import align_chain, chain_scores, collinear_chains
+from tillwise.llm import chain_alignment, jobs
+from tillwise.llm.chain_alignment import PassageRule, align_chains
+from tillwise.llm.chaining import Anchor, chain_scores, collinear_chains
 from tillwise.llm.fuzzy_passages import cut_passages, find_passages
+from tillwise.llm.packed_numbers import pack, unpack
 
 
 def words_between(text, start, end):
     return text.encode()[start:end].lower().split()
 
 
-@given(st.dictionaries(st.integers(0, 60), st.integers(0, 60), max_size=25))
-def test_the_tree_finds_the_best_chains(positions):
-    seeds, best = sorted(positions.items()), []
-    for x, y in seeds:
-        gains = [score - 0.05 * (x - i + y - j) for (i, j), score in zip(seeds, best) if j < y]
-        best.append(1 + max([0, *gains]))
-    assert chain_scores(seeds, 0.05)[0] == pytest.approx(best)
-    chains = list(collinear_chains(seeds, 0.05))
-    assert sorted(sum(chains, [])) == seeds
-    assert all(a[0] < b[0] and a[1] < b[1] for chain in chains for a, b in zip(chain, chain[1:]))
+@given(st.dictionaries(st.integers(9, 60), st.tuples(st.integers(9, 60), st.integers(1, 9)), max_size=25))
+def test_the_tree_finds_the_best_chains(by_end):
+    anchors, best = [Anchor(x - size, y - size, size) for x, (y, size) in sorted(by_end.items())], []
+    for x, y, size in anchors:
+        gains = [score - 0.2 * (x - i + y - j - 2 * n) for (i, j, n), score in zip(anchors, best) if j + n < y + size]
+        best.append(size + max([0, *gains]))
+    assert chain_scores(anchors, 0.2)[0] == pytest.approx(best)
+    chains = list(collinear_chains(anchors, 0.2))
+    assert sorted(sum(chains, [])) == sorted(anchors)
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    assert all(a.x + a.words < b.x + b.words and a.y + a.words < b.y + b.words for a, b in links)
 
 
-def test_a_chain_bridges_an_insertion_only_if_both_sides_pay_for_it():
+def test_a_chain_bridges_a_short_insertion_and_ends_at_foreign_text():
     source = list(range(200))
     for inserted, expected in ((10, [(0, 210, 0, 200, 10)]), (40, [(0, 100, 0, 100, 0), (140, 240, 100, 200, 0)])):
-        words = source[:100] + [-1] * inserted + source[100:]
-        assert align_chain(words, source, [(20, 20), (150 + inserted, 150)], 0.2) == expected
+        words, anchors = source[:100] + [-1] * inserted + source[100:], [(20, 20, 4), (150 + inserted, 150, 4)]
+        assert align_chains(words, source, anchors, PassageRule()) == expected
+    halves = source[:40] + [-1] * 15 + source[40:80]
+    assert align_chains(halves, source, [(0, 0, 4)], PassageRule()) == [(0, 95, 0, 80, 15)]
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300)), min_size=1), min_size=1))
+def test_packed_records_come_back(groups):
+    rows = [pa.record_batch(pack(list(np.array(group).T), np.array([len(group)]))) for group in groups]
+    matrix, sizes = unpack(pa.concat_batches(rows), 2)
+    assert (list(map(tuple, matrix.T.tolist())), sizes.tolist()) == (sum(groups, []), list(map(len, groups)))
+
+
+def test_recall_against_a_full_alignment_for_50_to_300_words_with_up_to_a_fifth_edited(spark):
+    # The passages and their damaged copies are made up for the test.
+    writer, sources, copies = Writer(11), [], []
+    while len(copies) < 300:
+        size = writer.random.choice([50, 55, 60, 80, 120, 200, 300])
+        source = writer.text(size)
+        copy = writer.change_words(source, round(size * writer.random.choice([0.05, 0.1, 0.15, 0.2, 0.2])))
+        if len(copy.split()) >= 50 and 10 * edit_distance(copy.split(), source.split()) <= size + len(copy.split()):
+            sources.append(source)
+            copies.append(copy)
+    texts = [f"{writer.text(40)} {middle} {writer.text(40)}" for middle in sources + copies]
+    found = set(tuples(find_passages(documents(spark, texts)).select("doc_id", "source_doc_id")))
+    print("recall", len(found) / 300)
+    assert found <= {(300 + source, source) for source in range(300)} and len(found) >= 0.9 * 300
 
 
 def test_planted_passages_are_found_with_true_alignments(hostile):
@@ -97,8 +127,7 @@ def test_copies_at_the_greatest_edit_rate_are_found_wherever_the_edits_lie(spark
 
 @given(st.text("abc", max_size=12), st.text("abc", max_size=12))
 def test_bit_vectors_give_the_edit_distance(one, other):
-    distances = chaining.PrefixDistances(f"{one}ab", f"{other}ca")
-    assert distances.between(len(one), len(other)) == edit_distance(one, other)
+    assert chain_alignment.edit_distance(one, other) == edit_distance(one, other)
 
 
 def test_no_word_of_an_exact_repeat_is_missed_in_texts_made_of_the_same_fragments(spark):

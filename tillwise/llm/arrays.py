@@ -7,7 +7,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(2**32 - 1)
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -37,6 +37,11 @@ def totals(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return so_far[ends] - so_far[starts]
 
 
+def within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of the numbers below ``size`` lie in any of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def set_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every bit that is set in a non-negative integer, that integer's position and the bit's, lowest bits first."""
     at, found = np.arange(len(values)), []
@@ -66,7 +71,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     parts = (lengths + 7) // 8
     ends, within = np.cumsum(parts), 8 * ranges(0, parts)
     values = eight_bytes(data)[np.repeat(starts, parts) + within]
-    values[ends - 1] &= _LOW_BYTES[lengths - 8 * (parts - 1)]
+    values[ends - 1] &= LOW_BYTES[lengths - 8 * (parts - 1)]
     placed = mix(mix(values) + within.astype(np.uint64) * STEP)
     return mix(np.add.reduceat(placed, ends - parts) + lengths.astype(np.uint64))
 

@@ -1,25 +1,16 @@
-"""Collinear chaining of the seeds that two texts share, and alignment of the words along a chain."""
+"""Collinear chaining of the anchors that two texts share."""
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-# An extension gives up when it has fallen this many edits' worth behind its best score.
-_EDITS_BEHIND = 4
 
+class Anchor(NamedTuple):
+    """So many ``words`` from word ``x`` of a text are those from word ``y`` of its source."""
 
-class Alignment(NamedTuple):
-    """Words ``start`` up to ``end`` of a text become those of its source through ``edits`` changes of a word."""
-
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    edits: int
-
-    @property
-    def mean_length(self) -> float:
-        return (self.end - self.start + self.source_end - self.source_start) / 2
+    x: int
+    y: int
+    words: int
 
 
 class PrefixMaximum:
@@ -42,128 +33,33 @@ class PrefixMaximum:
         return greatest
 
 
-def chain_scores(seeds: Sequence[tuple[int, int]], gap_cost: float) -> tuple[list[float], list[int]]:
-    """For each seed, the score of the best chain that ends in it and the seed before it there, or -1.
+def chain_scores(anchors: Sequence[Anchor], gap_cost: float) -> tuple[list[float], list[int]]:
+    """For each anchor, the score of the best chain that ends in it and the anchor before it there, or -1.
 
-    Seeds are positions in a text and in its source, strictly ascending in the first. A chain ascends in both.
-    It earns 1 per seed and pays ``gap_cost`` for each word between seeds, in either text. That cost is a sum of
-    one term for either seed, so the best predecessor is a prefix maximum over positions in the source.
+    The anchors' ends ascend strictly in the text, and those of a chain do so in the source too. A chain earns 1 per
+    word of an anchor, and pays ``gap_cost`` for each word between anchors, in either text. That cost is a sum of one
+    term for either anchor, so the best predecessor is a prefix maximum over ends in the source.
     """
-    source_positions = sorted({y for _, y in seeds})
-    tree, scores, predecessors = PrefixMaximum(len(source_positions), (float("-inf"), -1)), [], []
-    for number, (x, y) in enumerate(seeds):
-        place, distance = bisect_left(source_positions, y), gap_cost * (x + y)
+    source_ends = sorted({y + words for _, y, words in anchors})
+    tree, scores, predecessors = PrefixMaximum(len(source_ends), (float("-inf"), -1)), [], []
+    for number, (x, y, words) in enumerate(anchors):
+        place, distance = bisect_left(source_ends, y + words), gap_cost * (x + y)
         best, predecessor = tree.before(place)
-        scores.append(1 + max(best - distance, 0))
+        scores.append(words + max(best - distance, 0))
         predecessors.append(predecessor if best > distance else -1)
-        tree.put(place, (scores[-1] + distance, number))
+        tree.put(place, (scores[-1] + distance + 2 * gap_cost * words, number))
     return scores, predecessors
 
 
-def collinear_chains(seeds: Sequence[tuple[int, int]], gap_cost: float) -> Iterator[list[tuple[int, int]]]:
-    """All seeds, divided into chains from the best down."""
-    scores, predecessors = chain_scores(seeds, gap_cost)
+def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
+    """All anchors, divided into chains from the best down."""
+    scores, predecessors = chain_scores(anchors, gap_cost)
     taken = {-1}
-    for number in sorted(range(len(seeds)), key=scores.__getitem__, reverse=True):
+    for number in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
         chain = []
         while number not in taken:
             taken.add(number)
-            chain.append(seeds[number])
+            chain.append(anchors[number])
             number = predecessors[number]
         if chain:
             yield chain[::-1]
-
-
-def exact_stretches(words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]]) -> Iterator[Alignment]:
-    """The longest stretch around each seed in which both texts agree word for word, each stretch once."""
-    reached = {}
-    for x, y in chain:
-        start, end, shift = x, x, y - x
-        if x < reached.get(shift, 0):
-            continue
-        lowest, highest = max(0, -shift), min(len(words), len(source) - shift)
-        while start > lowest and words[start - 1] == source[start - 1 + shift]:
-            start -= 1
-        while end < highest and words[end] == source[end + shift]:
-            end += 1
-        reached[shift] = end
-        yield Alignment(start, end, start + shift, end + shift, 0)
-
-
-def align_chain(
-    words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]], max_edit_rate: float
-) -> list[Alignment]:
-    """Local alignments along a chain, in order, each with at most ``max_edit_rate`` edits per word.
-
-    Each seed that no alignment has reached yet is extended both ways. Two neighbors are joined if the
-    gap between them costs less than either has earned.
-    """
-
-    def score(alignment: Alignment) -> float:
-        return alignment.mean_length - alignment.edits / max_edit_rate
-
-    found, last = [], Alignment(0, 0, 0, 0, 0)
-    for x, y in chain:
-        if x < last.end:
-            continue
-        in_order = y >= last.source_end
-        source_limit = last.source_end if in_order else 0
-        back = _extend(words, source, range(x - 1, last.end - 1, -1), range(y - 1, source_limit - 1, -1), max_edit_rate)
-        ahead = _extend(words, source, range(x, len(words)), range(y, len(source)), max_edit_rate)
-        new = Alignment(x - back[0], x + ahead[0], y - back[1], y + ahead[1], back[2] + ahead[2])
-        if found and in_order:
-            gap = max(new.start - last.end, new.source_start - last.source_end)
-            joined = Alignment(last.start, new.end, last.source_start, new.source_end, last.edits + gap + new.edits)
-            if score(joined) >= max(score(last), score(new)):
-                new = joined
-                found.pop()
-        found.append(last := new)
-    return found
-
-
-class PrefixDistances:
-    """The edit distances between all beginnings of two texts, by bit vectors (Myers, 1999)."""
-
-    def __init__(self, words: Sequence, source: Sequence):
-        places, every = {}, (1 << len(words)) - 1
-        for at, word in enumerate(words):
-            places[word] = places.get(word, 0) | 1 << at
-        rises, falls = every, 0
-        self._columns = [(rises, falls)]
-        for word in source:
-            equal = places.get(word, 0) | falls
-            level = (((equal & rises) + rises) ^ rises) | equal
-            gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-            rises, falls = (losses | ~(level | gains)) & every, gains & level & every
-            self._columns.append((rises, falls))
-
-    def between(self, words: int, source_words: int) -> int:
-        (rises, falls), taken = self._columns[source_words], (1 << words) - 1
-        return source_words + (rises & taken).bit_count() - (falls & taken).bit_count()
-
-
-def _extend(words: Sequence, source: Sequence, xs: range, ys: range, max_edit_rate: float) -> tuple[int, int, int]:
-    """How many of the positions ``xs`` and ``ys`` the best-scoring extension takes, and its edits.
-
-    Greedy X-drop alignment (Zhang et al., 2000): for each number of edits, only the furthest point on each
-    diagonal is kept.
-    """
-    best, best_score, edits, furthest = (0, 0, 0), 0.0, 0, {0: 0}
-    x_room, y_room = len(xs), len(ys)
-    while furthest:
-        following = {}
-        for diagonal, i in furthest.items():
-            j = i - diagonal
-            if i > x_room or j > y_room:
-                continue
-            while i < x_room and j < y_room and words[xs[i]] == source[ys[j]]:
-                i, j = i + 1, j + 1
-            score = max_edit_rate * (i + j) / 2 - edits
-            if score > best_score:
-                best, best_score = (i, j, edits), score
-            if score > best_score - _EDITS_BEHIND:
-                for neighbor, reach in ((diagonal - 1, i), (diagonal, i + 1), (diagonal + 1, i + 1)):
-                    if reach > following.get(neighbor, -1):
-                        following[neighbor] = reach
-        edits, furthest = edits + 1, following
-    return best

@@ -1,21 +1,19 @@
 """Passages that a document shares, exactly or nearly, with an earlier one: seed, chain and align.
 
-1. Every k-mer of words is a seed, and k is so small that no passage can lose all its seeds to its edits. Shared
-   seeds are kept where they lie as densely as those of a passage must.
-2. Each seed is joined with its first occurrence in the corpus. A passage in a million documents so makes a
-   million matches with one source, not all pairs.
-3. A document's matches with each source are chained.
-4. The words around each chain are fetched from both texts and aligned.
-5. A passage hides from this if its seeds occur even earlier, in fragments. So around each seed that is still
-   unexplained, stretches are looked up by their first and last seed together. Those of a passage's least length
-   are compared with the first that has the same ends, which settles the frequent passages.
-6. Around the seeds that are open even then, each stretch that could be a passage is compared with all that do.
+1. Every k-mer of words is a seed, and k is so small that no passage can lose all its seeds to its edits. Each seed is
+   joined with its first occurrence. A passage in a million documents so makes a million matches, not all pairs.
+2. A document's anchors with each source are chained.
+3. The words around each chain are fetched from both texts and aligned.
+
+A passage hides from this if its seeds occur even earlier, in fragments or by chance. So the steps are repeated on the
+stretches that are rich in shared seeds and long enough for a passage, which leaves the fragments out, and with ever
+longer seeds, which no fragment has. The last seeds are as long as a passage, so no exact repeat stays hidden. Every
+round is linear in its text, and aligns only the chains that have words which no passage covers yet.
 """
 
-import math
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -25,80 +23,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import STEP, mix, owners, ranges, rolling_hashes, runs, totals
-from tillwise.llm.chaining import Alignment, PrefixDistances, align_chain, collinear_chains, exact_stretches
-from tillwise.llm.frames import broadcast_if_few, id_and_text, settle, unique_rows
+from tillwise.llm.arrays import owners
+from tillwise.llm.chain_alignment import PassageRule, align_chains
+from tillwise.llm.chaining import Anchor, collinear_chains
+from tillwise.llm.frames import are_few, id_and_text, settle, unique_rows
+from tillwise.llm.seed_join import Seeding, match_seeds
 from tillwise.llm.spans import cut_documents
-from tillwise.llm.tasks import Columns, by_column, chunks, lists, map_batches, map_records, numbers, whole_groups
-from tillwise.llm.texts import Texts, Words
-from tillwise.operators.joins import lookup
-from tillwise.session import shuffle_partitions
+from tillwise.llm.tasks import Columns, by_column, chunks, map_batches, map_records, numbers, whole_groups
+from tillwise.llm.texts import Texts
+from tillwise.operators.joins import lookup, prefilter, union_all
+from tillwise.session import small_frame
 from tillwise.sources.scratch import release
 
-_ROWS_AT_ONCE = 4000
-_BUCKET_TEXT_BYTES = 2 << 20
-# One match in so many words is enough to guide an alignment.
-_CHAIN_STEP = 14
+_EXCERPTS_AT_ONCE = 500
 # A source's text is sent along once for this many excerpts from it.
 _EXCERPTS_PER_REQUEST = 64
-# Each word of a stretch flips one bit in these columns, so an edit changes at most two.
-_SKETCH = tuple(f"sketch{number}" for number in range(4))
-_BUCKETS = "bucket INT, seed ARRAY<INT>, x ARRAY<INT>, doc_id ARRAY<LONG>, seeds ARRAY<INT>"
-_SHARED = "doc_id LONG, x INT, seed INT, source_doc_id LONG, y INT"
-_DENSE = "doc_id LONG, x ARRAY<INT>, seed ARRAY<INT>, source_doc_id ARRAY<LONG>, y ARRAY<INT>"
-_OPEN = "doc_id LONG, x ARRAY<INT>, seed ARRAY<INT>, is_open ARRAY<BOOLEAN>"
-_REQUESTS = "text_id LONG, wanted ARRAY<STRUCT<doc_id: LONG, chain: INT, first: INT, end: INT, seeds: ARRAY<INT>>>"
-_EXCERPTS = "doc_id LONG, chain INT, text_id LONG, first INT, offset LONG, bytes BINARY, seeds ARRAY<INT>"
-_STRETCH = ("ends", "doc_id", "x", "words", "before", "after", "content", *_SKETCH)
+_REQUESTS = "text_id LONG, wanted ARRAY<STRUCT<doc_id: LONG, chain: INT, first: INT, end: INT, anchors: ARRAY<INT>>>"
+_EXCERPTS = "doc_id LONG, chain INT, text_id LONG, first INT, offset LONG, bytes BINARY, anchors ARRAY<INT>"
 _PASSAGE = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", "edits")
 _ALIGNED = (*_PASSAGE, "x")
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a shared passage, and how it is looked for. Words are compared with A to Z in lower case.
-
-    A passage has ``min_words`` or more, and at most ``max_edit_rate`` inserted, deleted or changed words per
-    word. It is measured from its first to its last ``k`` unchanged words, so unrelated words around a shorter
-    repeat do not make it one. No passage of up to twice ``min_words`` is missed. A longer one is found along its
-    chain of seeds, or from any part that is such a passage itself.
-    """
-
-    min_words: int = 50
-    max_edit_rate: float = 0.2
-    gap_cost: float = 0.01
-
-    def __post_init__(self):
-        if not (0 < self.max_edit_rate <= 0.5 and self.min_words >= 2):
-            raise ValueError("max_edit_rate must be above 0 and at most 0.5, and min_words at least 2")
-
-    @property
-    def k(self) -> int:
-        """The words of a seed: the most for which :meth:`least_seeds` is 1 or more in every passage."""
-        return int(self.min_words / (1 + self.min_words * self.max_edit_rate) + 1e-9)
-
-    @property
-    def lengths(self) -> tuple[int, int]:
-        """The least and most words of the stretches that are compared one by one."""
-        return self.min_words, 2 * self.min_words
-
-    @property
-    def source_lengths(self) -> tuple[int, int]:
-        """The least and most words that such a stretch can have in its source."""
-        growth, (least, most) = (2 + self.max_edit_rate) / (2 - self.max_edit_rate), self.lengths
-        return math.ceil(least / growth - 1e-9), int(most * growth + 1e-9)
-
-    def least_seeds(self, words: np.ndarray | int) -> np.ndarray | float:
-        """How many seeds survive in so many words of either side of a passage. An edit destroys at most k."""
-        return words * (1 - self.k * self.max_edit_rate) - self.k + 1 - 1e-6
-
-
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """A row for each passage that ``doc_id`` shares with the smaller ``source_doc_id``.
 
     ``start`` and ``end``, and their like in the source, count UTF-8 bytes. The passage has ``n_words``, and its
     alignment ``edits``. One that others of the same document cover is not listed, nor are repeats within
-    one document. Rows without an id are left out, and of rows with one id the greatest text counts.
+    one document. Rows without an id are left out, and of rows with one id the greatest text counts. Null and empty
+    texts have no passage, and an empty table gives no rows. Other columns are not read. A very long text costs about
+    30 times its size in memory.
     """
     return _passages(unique_rows(id_and_text(docs)), rule)
 
@@ -110,15 +63,16 @@ def cut_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    seeds = _dense_seeds(docs, rule)
-    found = _align(map_batches(seeds, partial(_request_chains, rule=rule), _REQUESTS), docs, _along_chain, rule)
-    for thorough in (False, True):
-        unexplained = settle(map_batches(_with_spans(seeds.drop("y"), found), partial(_open_seeds, rule=rule), _OPEN))
-        if not unexplained.isEmpty():
-            found = found.union(_hidden_passages(docs, seeds, unexplained, rule, thorough))
-        release(unexplained)
-    release(seeds)
-    found = found.select(*_PASSAGE).repartition("doc_id")
+    found, texts = [small_frame(docs.sparkSession, [], _longs(_ALIGNED))], docs.select("*")
+    seed_lengths = [k for k in (rule.k, rule.k, 2 * rule.k, 4 * rule.k) if k < rule.min_words] + [rule.min_words]
+    for k in seed_lengths:
+        matches = settle(match_seeds(texts, Seeding(k, rule.min_words, rule.shortest_source, rule.least_anchored)))
+        found.append(_align(_open_chains(matches, union_all(found), rule), texts, rule))
+        spent, texts = texts, _with_stretches(texts, matches) if k < rule.min_words else None
+        release(matches, spent)
+        if texts is None or texts.isEmpty():
+            break
+    found = union_all(found).select(*_PASSAGE).repartition("doc_id")
     return map_records(found.sortWithinPartitions("doc_id", "start", "edits", *_PASSAGE[2:]), _fewest, _longs(_PASSAGE))
 
 
@@ -126,97 +80,28 @@ def _longs(names: Iterable[str]) -> str:
     return ", ".join(f"{name} LONG" for name in names)
 
 
-def _dense_seeds(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """By document, the shared seeds that could be a passage's, with their word ``x`` and first occurrence."""
-    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(size // _BUCKET_TEXT_BYTES, shuffle_partitions(docs.sparkSession))
-    seeds = map_batches(docs, partial(_pick_seeds, k=rule.k, buckets=buckets), _BUCKETS)
-    shared = map_batches(seeds.repartition("bucket").sortWithinPartitions("bucket"), _tie_to_first, _SHARED)
-    ordered = shared.repartition("doc_id").sortWithinPartitions("doc_id")
-    return settle(map_batches(ordered, partial(_keep_dense, rule=rule), _DENSE))
-
-
-def _align(requests: DataFrame, docs: DataFrame, aligner: Callable, rule: PassageRule) -> DataFrame:
-    """The written passages that ``aligner`` finds in the requested pairs of excerpts."""
-    requests = settle(requests)
-    with_text = lookup(requests, docs.toDF("text_id", "text"), "text_id", "inner")
-    excerpts = map_batches(with_text, _cut_excerpts, _EXCERPTS)
-    paired = excerpts.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
-    paired = paired.sortWithinPartitions("doc_id", "chain", "text_id")
-    aligned = settle(map_batches(paired, partial(_align_excerpts, aligner=aligner, rule=rule), _longs(_ALIGNED)))
-    release(requests)
-    return aligned
+def _with_stretches(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """The written texts that take part in the next round, with their ``stretches``."""
+    stretches = matches.select("doc_id", "stretches").where(F.size("stretches") > 0)
+    stretches = F.broadcast(stretches) if are_few(stretches, F.size("stretches")) else stretches
+    return settle(texts.select("doc_id", "text").join(stretches, "doc_id"))
 
 
-def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows with the ``spans`` of words that were ``found`` in their document, or null."""
-    spans = F.collect_list(F.array("x", F.col("x") + F.col("n_words")))
-    return rows.join(found.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left")
-
-
-def _hidden_passages(
-    docs: DataFrame, seeds: DataFrame, unexplained: DataFrame, rule: PassageRule, thorough: bool
-) -> DataFrame:
-    """Passages that hold an ``unexplained`` seed. Only a ``thorough`` search tries every length and source."""
-    own, sources = _stretches(docs, seeds, unexplained, rule, thorough)
-    kinds = sources.groupBy("ends", "before", "after", "content") if thorough else sources.groupBy("ends")
-    firsts = kinds.agg(F.min(F.struct(*_STRETCH)).alias("first")).select("first.*")
-    pairs = _alike(own, firsts, rule, rule.lengths[1] if thorough else rule.min_words)
-    ordered = pairs.repartition(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
-    found = _align(map_batches(ordered, partial(_request_pairs, rule=rule), _REQUESTS), docs, _between_ends, rule)
-    release(own, sources)
-    return found
-
-
-def _stretches(
-    docs: DataFrame, seeds: DataFrame, unexplained: DataFrame, rule: PassageRule, thorough: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The written stretches around ``unexplained`` seeds, and their possible sources, as far as ends are shared."""
-    wanted = unexplained.select(F.inline(F.arrays_zip("seed", "is_open")))
-    wanted = broadcast_if_few(wanted.groupBy("seed").agg(F.max("is_open").alias("is_open")))
-    offered = (
-        seeds.select("doc_id", F.inline(F.arrays_zip("x", "seed")))
-        .join(wanted, "seed")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("x", "is_open"))).alias("source"))
-        .where(F.size("source") >= rule.least_seeds(rule.min_words))
-    )
-    asked = unexplained.select("doc_id", F.arrays_zip("x", "is_open").alias("own"))
-    texts = settle(docs.join(offered.join(asked, "doc_id", "left"), "doc_id"))
-
-    def listed(side: str, columns: Iterable[str]) -> DataFrame:
-        lengths = {"own": rule.lengths, "source": rule.source_lengths}[side] if thorough else (rule.min_words,) * 2
-        lister = partial(_list_stretches, rule=rule, lengths=lengths, of_sources=side == "source")
-        rows = texts.where(F.col(side).isNotNull()).select("doc_id", "text", f"{side}.x", f"{side}.is_open")
-        return map_batches(rows, lister, _longs(columns))
-
-    own, sources = (listed(side, ("ends", "doc_id")).toDF("ends", side) for side in ("own", "source"))
-    ends = own.unionByName(sources, allowMissingColumns=True).groupBy("ends")
-    ends = ends.agg(F.min("source").alias("earliest"), F.max("own").alias("latest"))
-    shared = broadcast_if_few(ends.where("earliest < latest"))
-    own = settle(listed("own", _STRETCH).join(shared, "ends").where("doc_id > earliest").select(*_STRETCH))
-    sources = settle(listed("source", _STRETCH).join(shared, "ends").where("doc_id < latest").select(*_STRETCH))
-    release(texts)
-    return own, sources
-
-
-def _alike(own: DataFrame, sources: DataFrame, rule: PassageRule, most_words: int) -> DataFrame:
-    """The pairs of stretches with the same ends whose lengths and sketches allow them to be a passage.
-
-    A pair that goes on with the same word is left to the longer pair that takes this word in.
-    """
-    sources = sources.toDF("ends", *(f"source_{name}" for name in _STRETCH[1:]))
-    words, source_words = F.col("words"), F.col("source_words")
-    budget = rule.max_edit_rate * (words + source_words) / 2 + 1e-9
-    ends_here = [(F.col(side) == 0) | (F.col(side) != F.col(f"source_{side}")) for side in ("before", "after")]
-    flipped = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"source_{name}"))) for name in _SKETCH)
-    return (
-        own.join(sources, "ends")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .where((ends_here[0] & ends_here[1]) | (words == most_words))
-        .where((F.abs(words - source_words) <= budget) & (flipped <= 2 * budget))
-        .select("doc_id", "source_doc_id", "x", "source_x", "words", "source_words")
-    )
+def _open_chains(matches: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Written requests for both sides of the chains that ``found`` does not cover."""
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.array("x", F.col("x") + F.col("n_words"))).alias("spans"))
+    anchors = matches.select("doc_id", "anchors").where(F.size("anchors") > 0).join(spans, "doc_id", "left")
+    return settle(map_batches(anchors, partial(_request_chains, rule=rule), _REQUESTS))
+
+
+def _align(requests: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The written passages in the requested pairs of excerpts."""
+    needed = prefilter(texts.select(F.col("doc_id").alias("text_id"), "text"), requests, ["text_id"])
+    excerpts = map_batches(lookup(requests, needed, "text_id", "inner"), _cut_excerpts, _EXCERPTS)
+    paired = excerpts.repartition("doc_id").sortWithinPartitions("doc_id", "chain", "text_id")
+    aligned = settle(map_batches(paired, partial(_align_excerpts, rule=rule), _longs(_ALIGNED)))
+    release(requests, needed)
+    return aligned
 
 
 def _fewest(passages: Iterable[dict]) -> Iterator[tuple]:
@@ -233,197 +118,58 @@ def _fewest(passages: Iterable[dict]) -> Iterator[tuple]:
             yield tuple(furthest.values())
 
 
-def _flat(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch[name].flatten().to_numpy(zero_copy_only=False) for name in names]
-
-
-def _pick_seeds(batches: Iterable[pa.RecordBatch], k: int, buckets: int) -> Iterator[Columns]:
-    """The hash and word position ``x`` of every k-mer, packed by bucket. Each ``doc_id`` has so many ``seeds``.
-
-    Hashes are short. A collision only adds a match that no alignment bears out.
-    """
-    for batch in filter(len, batches):
-        parts = []
-        for chunk in chunks([batch], "text"):
-            words = Texts(chunk["text"], lower_ascii=True).words
-            at = np.flatnonzero(words.remaining >= k)
-            texts, hashes = words.text[at], mix(rolling_hashes(words.hashes, k)[at])
-            parts.append((hashes, chunk["doc_id"].to_numpy()[texts], (at - words.first[texts]).astype(np.int32)))
-        hashes, doc_ids, xs = map(np.concatenate, zip(*parts))
-        seeds, places = hashes.astype(np.int32), ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(places, kind="stable")
-        places, doc_ids = places[order], doc_ids[order]
-        (starts, sizes), (firsts, counts) = runs(places), runs(places, doc_ids)
-        documents = runs(places[firsts])[1]
-        yield {
-            "bucket": places[starts],
-            "seed": lists(seeds[order], sizes),
-            "x": lists(xs[order], sizes),
-            "doc_id": lists(doc_ids[firsts], documents),
-            "seeds": lists(counts, documents),
-        }
-
-
-def _tie_to_first(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """The seeds that occur in several documents, with the first of those and the first position ``y`` there."""
-    for batch in whole_groups(batches, "bucket", _ROWS_AT_ONCE):
-        seeds, xs, doc_ids, counts = _flat(batch, "seed", "x", "doc_id", "seeds")
-        order = np.argsort(seeds)
-        seeds, xs, doc_ids = seeds[order], xs[order], np.repeat(doc_ids, counts)[order]
-        starts, sizes = runs(seeds)
-        sources = np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
-        ys = np.repeat(np.minimum.reduceat(np.where(doc_ids == sources, xs, xs.max()), starts), sizes)
-        shared = np.flatnonzero(sources < np.repeat(np.maximum.reduceat(doc_ids, starts), sizes))
-        at = shared[np.argsort(doc_ids[shared])]
-        yield {"doc_id": doc_ids[at], "x": xs[at], "seed": seeds[at], "source_doc_id": sources[at], "y": ys[at]}
-
-
-def _keep_dense(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
-        batch = batch.take(np.lexsort(numbers(batch, "x", "doc_id")))
-        doc_ids, xs = numbers(batch, "doc_id", "x")
-        batch = batch.filter(_are_dense(owners(runs(doc_ids)[1]), xs, rule.source_lengths[0], rule))
-        starts, sizes = runs(batch["doc_id"].to_numpy())
-        seeds = {name: lists(batch[name], sizes) for name in batch.schema.names}
-        yield seeds | {"doc_id": batch["doc_id"].take(starts)}
-
-
-def _are_dense(groups: np.ndarray, xs: np.ndarray, least_words: int, rule: PassageRule) -> np.ndarray:
-    """Which seeds, in order of group and position, lie in ``least_words`` or more that have a passage's seeds."""
-    # Each group starts lower than any before it has been, so no stretch reaches back into another.
-    surplus = np.arange(len(xs)) - rule.least_seeds(xs) - groups * (len(xs) + int(xs.max(initial=0)) + 2 * rule.k)
-    allowed = surplus + 1 - rule.least_seeds(rule.k) + 0.01
-    firsts = np.searchsorted(-np.minimum.accumulate(surplus), -allowed)
-    lasts = np.flatnonzero(xs + rule.k - xs[firsts] >= least_words)
-    return _within(firsts[lasts], lasts + 1, len(xs))
-
-
-def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of the numbers below ``size`` lie in any of the ranges."""
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
-
-
-def _stretch_ends(
-    places: np.ndarray, is_open: np.ndarray, lengths: tuple[int, int], rule: PassageRule
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The first and last seed of each stretch within ``lengths`` that has a passage's seeds, and an open one."""
-    opened = np.append(np.flatnonzero(is_open), len(places))
-    next_open = opened[np.searchsorted(opened, np.arange(len(places)))]
-    lowest = np.maximum(np.searchsorted(places, places + lengths[0] - rule.k), next_open)
-    counts = np.searchsorted(places, places + lengths[1] - rule.k, "right") - lowest
-    able = np.flatnonzero(counts > 0)
-    for start in range(0, len(able), _ROWS_AT_ONCE):
-        some = able[start : start + _ROWS_AT_ONCE]
-        firsts, lasts = np.repeat(some, counts[some]), ranges(lowest[some], counts[some])
-        words = np.maximum(places[lasts] + rule.k - places[firsts], rule.min_words)
-        dense = lasts + 1 - firsts >= rule.least_seeds(words)
-        yield firsts[dense], lasts[dense]
-
-
-def _open_seeds(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    """The seeds of stretches that could be a passage with a seed that ``is_open``: in none of the ``spans``."""
-    for batch in batches:
-        rows, doc_ids = owners(batch["x"].value_lengths().to_numpy()), batch["doc_id"].to_numpy()
-        xs, seeds, sources = _flat(batch, "x", "seed", "source_doc_id")
-        borrowed = sources < doc_ids[rows]
-        rows, xs, seeds = rows[borrowed], xs[borrowed], seeds[borrowed]
-        places = (rows << 32) + xs
-        spans = batch["spans"].flatten().flatten().to_numpy().reshape(-1, 2).T
-        starts, ends = spans + (owners(batch["spans"].value_lengths().fill_null(0).to_numpy()) << 32)
-        is_open = ~_within(np.searchsorted(places, starts), np.searchsorted(places, ends - rule.k, "right"), len(xs))
-        kept = np.zeros(len(xs), bool)
-        for firsts, lasts in _stretch_ends(places, is_open, rule.lengths, rule):
-            kept |= _within(firsts, lasts + 1, len(xs))
-        starts, sizes = runs(rows[kept])
-        columns = {name: lists(own[kept], sizes) for name, own in (("x", xs), ("seed", seeds), ("is_open", is_open))}
-        yield columns | {"doc_id": doc_ids[rows[kept][starts]]}
-
-
-def _list_stretches(
-    batches: Iterable[pa.RecordBatch], rule: PassageRule, lengths: tuple[int, int], of_sources: bool
-) -> Iterator[Columns]:
-    """The stretches from seed to seed, with a hash of both ``ends``. Of equal sources, the first is enough.
-
-    ``before`` and ``after`` are the next words where one of the given seeds takes them in, and otherwise 0.
-    """
-    for chunk in chunks(batches, "text"):
-        words, rows = Texts(chunk["text"], lower_ascii=True).words, owners(chunk["x"].value_lengths().to_numpy())
-        (xs, is_open), doc_ids, hashes = _flat(chunk, "x", "is_open"), chunk["doc_id"].to_numpy()[rows], words.hashes
-        at, places = words.first[rows] + xs, (rows << 32) + xs
-        seeds, adjacent = rolling_hashes(hashes, rule.k)[at], np.diff(places) == 1
-        before = (hashes[at - 1] * np.append(False, adjacent)).view(np.int64)
-        after = (hashes.take(at + rule.k, mode="clip") * np.append(adjacent, False)).view(np.int64)
-        flips = np.zeros((len(_SKETCH), len(hashes) + 1), np.uint64)
-        flips[(hashes >> 6) % len(_SKETCH), np.arange(len(hashes)) + 1] = np.uint64(1) << (hashes & 63)
-        flips = np.bitwise_xor.accumulate(flips, axis=1).view(np.int64)
-        powers, inverses = (np.cumprod(np.full(len(hashes), pow(int(STEP), n, 2**64), np.uint64)) for n in (1, -1))
-        sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
-        stretches = _stretch_ends(places, is_open, lengths, rule)
-        if of_sources:
-            copies = _copies(words, at, doc_ids, rule.source_lengths[1])
-            # The copies that a source stands for may follow other words than it does.
-            before *= copies == 1
-            stretches = ((firsts[copies[firsts] > 0], lasts[copies[firsts] > 0]) for firsts, lasts in stretches)
-        for firsts, lasts in stretches:
-            yield dict(zip(_SKETCH, flips.take(at[firsts], axis=1) ^ flips.take(at[lasts] + rule.k, axis=1))) | {
-                "ends": (mix(seeds[firsts]) * STEP + seeds[lasts]).view(np.int64),
-                "doc_id": doc_ids[firsts],
-                "x": xs[firsts],
-                "words": xs[lasts] + rule.k - xs[firsts],
-                "before": before[firsts],
-                "after": after[lasts],
-                "content": ((sums[at[lasts] + rule.k] - sums[at[firsts]]) * inverses[at[firsts]]).view(np.int64),
-            }
-
-
-def _copies(words: Words, at: np.ndarray, doc_ids: np.ndarray, width: int) -> np.ndarray:
-    """For the first of the positions that begin the same ``width`` words their number, and for the others 0."""
-    whole, copies = np.flatnonzero(words.remaining[at] >= width), (words.remaining[at] < width).astype(np.int64)
-    whole = whole[np.argsort(doc_ids[whole], kind="stable")]
-    _, firsts, counts = np.unique(rolling_hashes(words.hashes, width)[at[whole]], return_index=True, return_counts=True)
-    copies[whole[firsts]] = counts
-    return copies
-
-
 def _request_chains(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    return (_request_excerpts(_chains(batch, rule), rule) for batch in batches)
-
-
-def _request_pairs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
-    """Requests whose seeds are the first and the last of one pair of stretches after the other."""
-    for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
-        ends, pairs = defaultdict(list), np.column_stack(numbers(batch, *batch.schema.names)).tolist()
-        for doc_id, source, x, y, words, source_words in sorted(pairs):
-            ends[doc_id, source] += [(x, y), (x + words - rule.k, y + source_words - rule.k)]
-        yield _request_excerpts(((*texts, seeds) for texts, seeds in ends.items()), rule)
-
-
-def _request_excerpts(chains: Iterable[tuple[int, int, list]], rule: PassageRule) -> Columns:
-    """List by text the ranges of words that will be needed: both sides of each chain."""
-    flank, wanted = rule.min_words + _CHAIN_STEP, defaultdict(list)
-    for number, (doc_id, source, chain) in enumerate(chains):
-        for text_id, positions in zip((doc_id, source), zip(*chain)):
-            first, end = max(min(positions) - flank, 0), max(positions) + flank
-            wanted[text_id].append((doc_id, number, first, end, [at - first for at in positions]))
-    requests = [
-        (text_id, excerpts[start : start + _EXCERPTS_PER_REQUEST])
-        for text_id, excerpts in wanted.items()
-        for start in range(0, len(excerpts), _EXCERPTS_PER_REQUEST)
-    ]
-    return by_column(requests, ("text_id", "wanted"))
-
-
-def _chains(seeds: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[int, int, list]]:
-    """Each chain of seeds, with its document and its source."""
-    doc_ids = np.repeat(seeds["doc_id"].to_numpy(), seeds["x"].value_lengths().to_numpy())
-    matches = np.stack([doc_ids, *_flat(seeds, "source_doc_id", "x", "y")])
-    matches = matches[:, matches[1] < doc_ids]
-    matches = matches[:, np.lexsort(matches[1::-1])]
-    matches = matches[:, _are_dense(owners(runs(*matches[:2])[1]), matches[2], rule.min_words, rule)]
-    guides = matches[:, runs(*matches[:2], matches[2] // _CHAIN_STEP)[0]].T.tolist()
-    for (doc_id, source), own in groupby(guides, itemgetter(0, 1)):
-        for chain in collinear_chains([(x, y) for _, _, x, y in own], rule.gap_cost):
-            yield doc_id, source, chain
+    """List by text the ranges of words that will be needed. The anchors go with the document's own side."""
+    for batch in batches:
+        wanted = defaultdict(list)
+        for doc_id, anchors, spans in zip(batch["doc_id"].to_pylist(), batch["anchors"], batch["spans"].to_pylist()):
+            regions = _regions(anchors.values.to_numpy().reshape(-1, 4).tolist(), _borders(spans or []), rule)
+            for number, (source, (x, end, y, source_end), chained) in enumerate(regions):
+                relative = [value for at, there, words in chained for value in (at - x, there - y, words)]
+                wanted[doc_id].append((doc_id, number, x, end, relative))
+                wanted[source].append((doc_id, number, y, source_end, []))
+        requests = [
+            (text_id, excerpts[start : start + _EXCERPTS_PER_REQUEST])
+            for text_id, excerpts in wanted.items()
+            for start in range(0, len(excerpts), _EXCERPTS_PER_REQUEST)
+        ]
+        yield by_column(requests, ("text_id", "wanted"))
+
+
+def _borders(spans: list[list[int]]) -> list[int]:
+    """The starts and ends, in turn, of the ranges that the spans cover together."""
+    borders = []
+    for start, end in sorted(spans):
+        if borders and start <= borders[-1]:
+            borders[-1] = max(borders[-1], end)
+        else:
+            borders += [start, end]
+    return borders
+
+
+def _regions(anchors: list[list[int]], covered: list[int], rule: PassageRule) -> Iterator[tuple[int, list, list]]:
+    """A source, a range of words on either side, and the chains in it. Chains that overlap on both sides share one."""
+
+    def is_open(anchor: Anchor) -> bool:
+        border = bisect_right(covered, anchor[0])
+        return border % 2 == 0 or covered[border] < anchor[0] + anchor[2]
+
+    for source, own in groupby(anchors, itemgetter(0)):
+        own, regions, flank = [anchor[1:] for anchor in own], [], rule.min_words
+        if not any(map(is_open, own)):
+            continue
+        for chain in sorted(collinear_chains(own, rule.gap_cost)):
+            if sum(map(itemgetter(2), chain)) < rule.least_anchored or not any(map(is_open, chain)):
+                continue
+            x, y = (max(min(map(itemgetter(side), chain)) - flank, 0) for side in (0, 1))
+            end, source_end = (chain[-1][side] + chain[-1][2] + flank for side in (0, 1))
+            box = regions[-1][0] if regions else None
+            if box and x < box[1] and y < box[3] and source_end > box[2]:
+                box[:] = min(box[0], x), max(box[1], end), min(box[2], y), max(box[3], source_end)
+                regions[-1][1].extend(chain)
+            else:
+                regions.append(([x, end, y, source_end], chain))
+        yield from ((source, *region) for region in regions)
 
 
 def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -434,57 +180,29 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         firsts, ends = numbers(excerpts, "first", "end")
         starts = words.starts[words.first[rows] + firsts]
         stops = words.ends[words.first[rows] + np.minimum(ends, words.counts[rows]) - 1]
-        yield {name: excerpts[name] for name in ("doc_id", "chain", "first", "seeds")} | {
+        yield {name: excerpts[name] for name in ("doc_id", "chain", "first", "anchors")} | {
             "text_id": chunk["text_id"].take(rows),
             "offset": starts - texts.starts[rows],
             "bytes": [texts.data[start:stop].tobytes() for start, stop in zip(starts, stops)],
         }
 
 
-def _align_excerpts(batches: Iterable[pa.RecordBatch], aligner: Callable, rule: PassageRule) -> Iterator[Columns]:
-    """The passages in each pair of excerpts, with the position ``x`` of their first word."""
-    for batch in whole_groups(batches, "doc_id", _ROWS_AT_ONCE):
-        excerpts, passages = batch.to_pylist(), []
-        for source, own in zip(excerpts[::2], excerpts[1::2], strict=True):
-            sides = own["bytes"].split(), source["bytes"].split(), list(zip(own["seeds"], source["seeds"]))
-            reached = 0
-            for found in sorted(aligner(*sides, rule), key=lambda a: (a.start, -a.end, a.edits)):
-                if found.end > reached and found.end - found.start >= rule.min_words:
-                    here, there = _locate(own, found.start, found.end), _locate(source, *found[2:4])
-                    passages.append((*here, *there, found.end - found.start, found.edits, own["first"] + found.start))
-                    reached = found.end
-        yield by_column(passages, _ALIGNED)
-
-
-def _along_chain(words: list, source: list, chain: list, rule: PassageRule) -> list[Alignment]:
-    return [*exact_stretches(words, source, chain), *align_chain(words, source, chain, rule.max_edit_rate)]
-
-
-def _between_ends(words: list, source: list, ends: list, rule: PassageRule) -> Iterator[Alignment]:
-    """Each pair of stretches that is within the edit rate, and what its ends can be extended to."""
-    pairs, reached, tables, span = list(zip(ends[::2], ends[1::2])), 0, {}, 2 * rule.source_lengths[1]
-    if ends[-1][0] + rule.k - ends[0][0] <= rule.lengths[1] and ends[0][1] <= ends[-1][1]:
-        pairs.insert(0, (ends[0], ends[-1]))
-    for (x, y), last in pairs:
-        end, source_end = last[0] + rule.k, last[1] + rule.k
-        if end <= reached:
-            continue
-        # Equal words in front change no distance, so a table serves the later starts on its diagonal too.
-        i, j, table = tables.get(y - x, (x, y, None))
-        if not table or max(end - i, source_end - j) > span or words[i:x] != source[j:y]:
-            i, j, table = tables[y - x] = x, y, PrefixDistances(words[x : x + span], source[y : y + span])
-        if source_end - j > span:
-            continue
-        edits = table.between(end - i, source_end - j)
-        if edits <= rule.max_edit_rate * (end - x + source_end - y) / 2 + 1e-9:
-            for found in (Alignment(x, end, y, source_end, edits), *_along_chain(words, source, [(x, y), last], rule)):
-                if found.start <= x and found.end - found.start >= rule.min_words:
-                    reached = max(reached, found.end)
-                yield found
-
-
-def _locate(excerpt: dict, first: int, end: int) -> tuple[int, int, int]:
-    """The id of an excerpt's text, and the bytes there from one of the excerpt's words up to another."""
-    text, offset = excerpt["bytes"], excerpt["offset"]
-    start, following = (len(text) - len(b"".join(text.split(None, words)[words:])) for words in (first, end))
-    return excerpt["text_id"], offset + start, offset + len(text[:following].rstrip())
+def _align_excerpts(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[Columns]:
+    """The passages in each source's excerpt and the one after it, with the position ``x`` of their first word."""
+    for batch in filter(len, whole_groups(batches, "doc_id", _EXCERPTS_AT_ONCE)):
+        excerpts, found = batch["bytes"].to_pylist(), []
+        for row in range(1, len(batch), 2):
+            anchors = [*map(Anchor._make, batch["anchors"][row].values.to_numpy().reshape(-1, 3).tolist())]
+            passages = align_chains(excerpts[row].split(), excerpts[row - 1].split(), anchors, rule)
+            found += [(row, *passage) for passage in passages]
+        rows, starts, ends, *in_source, edits = np.array(found, np.int64).reshape(-1, 6).T
+        texts = Texts(batch["bytes"])
+        sides = *_locate(batch, texts, rows, starts, ends), *_locate(batch, texts, rows - 1, *in_source)
+        yield dict(zip(_ALIGNED, (*sides, ends - starts, edits, batch["first"].to_numpy()[rows] + starts)))
+
+
+def _locate(excerpts: pa.RecordBatch, texts: Texts, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple:
+    """The ids of some excerpts' documents, and the bytes there from one word of each excerpt up to another."""
+    (text_ids, offsets), words = numbers(excerpts, "text_id", "offset"), texts.words
+    shifts, before = offsets[rows] - texts.starts[rows], words.first[rows]
+    return text_ids[rows], words.starts[before + firsts] + shifts, words.ends[before + ends - 1] + shifts

@@ -1,7 +1,7 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.concat_batches(held)
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with one integer ``key``: that key, and the rows in parts as they come."""
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[key].to_numpy())))
+    return groupby(parts, lambda part: part[key][0].as_py())
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """Columns of numbers or flags without nulls, as arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

@@ -29,7 +29,7 @@ from tillwise.llm import bitmaps
 from tillwise.llm.arrays import owners, ranges, runs, set_bits, totals
 from tillwise.llm.bitmaps import SLOT_BITS, SLOTS
 from tillwise.llm.frames import are_few, id_and_text, settle, unique_rows
-from tillwise.llm.tasks import Columns, chunks, joined_bytes, lists, map_batches, numbers
+from tillwise.llm.tasks import Columns, chunks, each_group, joined_bytes, lists, map_batches, numbers
 from tillwise.llm.texts import as_bytes
 from tillwise.llm.token_groups import COUNTS, ID_BITS, POWER_BITS, TokenGroups
 from tillwise.llm.word_memory import WordMemory, read_byte_level_bpe, split_words
@@ -108,9 +108,9 @@ def pair_counts(postings: DataFrame) -> DataFrame:
     def popcount_planes(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             planes, depths = batch["planes"].flatten(), batch["planes"].value_lengths().to_numpy()
-            links, ends = bitmaps.cardinalities(planes) << ranges(0, depths), np.cumsum(depths)
-            documents = bitmaps.union_cardinalities(planes, depths)
-            yield {"a": batch["a"], "b": batch["b"], "documents": documents, "links": totals(links, ends - depths, ends)}
+            documents, ends = bitmaps.union_cardinalities(planes, depths), np.cumsum(depths)
+            links = totals(bitmaps.cardinalities(planes) << ranges(0, depths), ends - depths, ends)
+            yield {"a": batch["a"], "b": batch["b"], "documents": documents, "links": links}
 
     return (
         map_batches(postings.select(*_POSTING), popcount_planes, "a INT, b INT, documents LONG, links LONG")
@@ -124,8 +124,7 @@ def _returned_scores(postings: DataFrame, counts: DataFrame) -> DataFrame:
     """``n_best`` and ``count_sum`` of each block and slot that has a link."""
 
     def hand_to_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["block"].to_numpy())))
-        for block, own in groupby(parts, lambda part: part["block"][0].as_py()):
+        for block, own in each_group(batches, "block"):
             sums = np.zeros((len(_SCORES), SLOTS), np.int64)
             for part in own:
                 depths = part["planes"].value_lengths().to_numpy()
