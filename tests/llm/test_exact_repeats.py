@@ -44,8 +44,8 @@ def test_the_sample_documents(spark, data_root):
     folder = data_root / "sf0.001"
     texts = sample_texts(folder)
     assert sorted(tuples(jobs.repeated_bytes(spark, folder))) == [
-        (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
-        for doc_id, size, spans, rest in brute_force(texts, 400)
+        (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest(), size - len(less), bool(more))
+        for (doc_id, size, spans, rest), (_, _, more, less) in zip(brute_force(texts, 400), brute_force(texts, 256))
     ]
 
 
@@ -70,6 +70,9 @@ def test_a_repeat_has_400_bytes_and_never_crosses_documents(spark):
     texts = [f"<{one}>", f"[{one}]", f"<{other[1:]}>", f"[{other[1:]}]", third[:200], third[200:], third]
     found = by_id(remove_repeats(documents(spark, texts)))
     assert [found[doc_id]["remaining"].decode() for doc_id in range(7)] == ["<>", "[]", *texts[2:]]
+    counted = by_id(remove_repeats(documents(spark, texts), shorter=256))
+    assert [counted[doc_id].pop("n_repeated") for doc_id in range(7)] == [400, 400, 399, 399, 0, 0, 0]
+    assert counted == found
 
 
 def test_odd_ids_extra_columns_and_no_rows(spark):

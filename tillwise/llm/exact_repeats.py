@@ -28,8 +28,11 @@ from tillwise.llm.spans import cut_documents, merge_spans, remaining_bytes
 from tillwise.llm.tasks import Columns, chunks, map_batches, numbers, whole_groups
 from tillwise.llm.texts import Texts
 from tillwise.operators.joins import union_all
+from tillwise.sources.scratch import release
 
 REPEAT_BYTES = 400
+# Over 50 words of prose take at least this many bytes, even if the words are short.
+PASSAGE_BYTES = 256
 BUCKET_BYTES = 1 << 18
 _SHORTEST_CORE = 8
 _SEGMENT_WINDOWS = 1 << 15
@@ -37,34 +40,57 @@ _RUN_WINDOWS = 1 << 11
 _RUNS_SORTED_AT_ONCE = 2000
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES, shorter: int | None = None
+) -> DataFrame:
     """Each document's ``doc_id``, ``n_bytes``, maximal removed ``spans`` and ``remaining`` bytes.
 
     A byte of UTF-8 is removed if it lies in a string of ``length`` bytes that also starts anywhere else, in
-    the same document or another. All occurrences go. Rows without an id are left out, and of rows with one
-    id the greatest text counts. ``bucket_bytes`` bounds what is sorted together and does not change the result.
+    the same document or another. All occurrences go. With a ``shorter`` length, ``n_repeated`` tells how many bytes
+    that one would remove. ``bucket_bytes`` bounds what is sorted together and does not change the result.
+
+    Rows without an id are left out, and of rows with one id the greatest text counts. A null text is empty, an empty
+    table gives no rows, and other columns are not read. A very long text is searched in segments of 32 KB.
     """
-    docs = unique_rows(id_and_text(docs))
-    spans = merge_spans(_repeated_spans(docs, length, bucket_bytes))
+    docs, counts = unique_rows(id_and_text(docs)), []
+    pieces = _whole(docs)
+    if shorter is not None:
+        if shorter > length:
+            raise ValueError("shorter must not exceed length")
+        docs = docs.join(merge_spans(_repeated_spans(pieces, shorter, bucket_bytes)), "doc_id", "left")
+        # Both occurrences of a long repeat lie within short ones, so nothing else is searched again.
+        size = F.col("end") - F.col("start")
+        pieces = docs.select("doc_id", "text", F.inline("spans")).where(size >= length)
+        within = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), size.cast("int"))
+        pieces = settle(pieces.select("doc_id", "start", within.alias("bytes")))
+        repeated = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+        docs, counts = docs.withColumn("n_repeated", F.zeroifnull(repeated)).drop("spans"), ["n_repeated"]
+    spans = merge_spans(_repeated_spans(pieces, length, bucket_bytes))
+    release(pieces)
     return docs.join(spans, "doc_id", "left").select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         remaining_bytes(docs.sparkSession, "text", "spans").alias("remaining"),
+        *counts,
     )
 
 
 def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """The documents without what :func:`remove_repeats` removes, as valid text. Emptied documents go."""
     docs = unique_rows(docs)
-    return cut_documents(docs, _repeated_spans(id_and_text(docs), length, BUCKET_BYTES))
+    return cut_documents(docs, _repeated_spans(_whole(id_and_text(docs)), length, BUCKET_BYTES))
+
+
+def _whole(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"))
 
 
-def _repeated_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Rows of ``doc_id``, ``start`` and ``end`` that cover exactly the repeated windows. They may overlap."""
     if length < _SHORTEST_CORE:
         raise ValueError(f"length must be at least {_SHORTEST_CORE} bytes")
-    segments, found = _segments(docs, length), []
+    segments, found = _segments(pieces, length), []
     for core in chain((max(2 * length // 5, _SHORTEST_CORE), length - length // 16), repeat(length)):
         buckets = _buckets(segments, length, core, max(bucket_bytes, 4 * length))
         sort = partial(_sort_buckets, length=length)
@@ -75,14 +101,14 @@ def _repeated_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFram
             return union_all(found)
 
 
-def _segments(docs: DataFrame, length: int) -> DataFrame:
-    """The texts in overlapping pieces of ``bytes`` from ``start``, such that each window lies in exactly one."""
-    last_window = F.octet_length("bytes") - length
+def _segments(pieces: DataFrame, length: int) -> DataFrame:
+    """Pieces of ``bytes`` from ``start`` as shorter, overlapping ones, such that each window lies in exactly one."""
+    last_window, skip = F.octet_length("bytes") - length, F.col("skip")
+    segment = F.substring("bytes", skip + 1, _SEGMENT_WINDOWS + length - 1)
     return (
-        docs.select("doc_id", F.col("text").cast("binary").alias("bytes"))
-        .where(last_window >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_window, F.lit(_SEGMENT_WINDOWS))))
-        .withColumn("bytes", F.substring("bytes", F.col("start") + 1, _SEGMENT_WINDOWS + length - 1))
+        pieces.where(last_window >= 0)
+        .withColumn("skip", F.explode(F.sequence(F.lit(0), last_window, F.lit(_SEGMENT_WINDOWS))))
+        .select("doc_id", (F.col("start") + skip).alias("start"), segment.alias("bytes"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.chat import format_conversations
 from tillwise.llm.decontamination import find_contamination
-from tillwise.llm.exact_repeats import remove_repeats
+from tillwise.llm.exact_repeats import PASSAGE_BYTES, remove_repeats
 from tillwise.llm.fuzzy_passages import find_passages
 from tillwise.llm.language import fit_language_model, identify_languages
 from tillwise.llm.minhash import CirculantMinHash
@@ -74,13 +74,18 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    A passage of 50 short words has fewer bytes. ``n_repeated`` counts the bytes in repeats of 256, which show those.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), shorter=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        "n_repeated",
+        (F.col("n_repeated") > 0).alias("has_repeated_passage"),
     )
 
 
