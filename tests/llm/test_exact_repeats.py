@@ -78,7 +78,7 @@ def test_a_repeat_has_400_bytes_and_never_crosses_documents(spark):
 def test_odd_ids_extra_columns_and_no_rows(spark):
     writer = Writer()
     own, shared = writer.text(100), writer.text(100)
-    docs = documents(spark, [own, own, own, shared, f"new{shared}", None], [1, 1, None, 2, 3, 4])
+    docs = documents(spark, [own, own, own, shared, f"new {shared}", None], [1, 1, None, 2, 3, 4])
     cut = cut_repeats(with_columns_named(docs, "start spans bytes"))
-    assert sorted(row[:3] for row in tuples(cut)) == [(1, own, "extra"), (3, "new", "extra"), (4, None, "extra")]
+    assert sorted(row[:3] for row in tuples(cut)) == [(1, own, "extra"), (3, "new ", "extra"), (4, None, "extra")]
     assert tuples(remove_repeats(documents(spark, []))) == []

@@ -112,4 +112,11 @@ def test_cutting_never_fuses_the_halves_of_two_characters(spark):
     spans = frame(spark, "doc_id LONG, start LONG, end LONG", [(0, 2, 6), (1, 0, 4)])
     cut = cut_documents(with_columns_named(docs, "cuts cut_id"), spans)
     assert cut.columns == ["doc_id", "text", "n_chars", "cuts", "cut_id"]
-    assert sorted(row[:3] for row in tuples(cut)) == [(0, "a c", 3), (2, None, -1), (3, " ", -1)]
+    assert sorted(row[:3] for row in tuples(cut)) == [(0, " c", 2), (2, None, -1), (3, " ", -1)]
+
+
+def test_cuts_never_break_or_join_words_and_drop_what_they_make_too_short(spark):
+    cuts = [(0, 3, 8), (1, 5, 10), (2, 1, 2), (2, 9, 16)]
+    docs = documents(spark, ["one two three four"] * 3 + ["short"])
+    cut = cut_documents(docs, frame(spark, "doc_id LONG, start LONG, end LONG", cuts), min_words=2)
+    assert sorted(tuples(cut)) == [(0, "one three four"), (1, "one  four"), (3, "short")]

@@ -1,5 +1,7 @@
 """The whole pipeline on a small corpus with one planted case for each stage."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ TEXTS = [
     CLEAN,
     "buy now " * 40,
     WRITER.change_words(CLEAN, 1),
-    f"{WRITER.text(100)}<{SHARED}",
-    f"{SHARED}>{WRITER.text(100)}",
+    f"{WRITER.text(100)}<{SHARED}>{WRITER.text(20)}",
+    f"{SHARED}]{WRITER.text(100)}",
     f"{WRITER.text(50)} {WRITER.change_characters(ITEM, 5)} {WRITER.text(50)}",
     LONG,
+    f"{WRITER.text(9)} {SHARED}",
     *ODD_TEXTS,
 ]
 
@@ -42,9 +45,9 @@ def test_each_stage_takes_out_its_case_and_nothing_else(spark, docs, folder):
         assert result.dtypes == docs.dtypes
         docs = result
         kept.append({row[0] for row in tuples(docs)})
-    assert kept == [{0, 2, 3, 4, 5, 6, None}, {0, 3, 4, 5, 6}, {0, 3, 4, 5, 6}, {0, 3, 4, 6}]
+    assert kept == [{0, 2, 3, 4, 5, 6, 7, None}, {0, 3, 4, 5, 6, 7}, {0, 3, 4, 5, 6}, {0, 3, 4, 6}]
     for row in docs.collect():
-        assert (row.text, row.n_chars) == (TEXTS[row.doc_id].replace(SHARED, ""), len(row.text))
+        assert (row.text, row.n_chars) == (re.sub(rf"\S*{SHARED}\S*", "", TEXTS[row.doc_id]), len(row.text))
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

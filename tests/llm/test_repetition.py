@@ -71,6 +71,12 @@ def test_the_borders_of_the_rules(spark):
     assert verdicts == [(True, False), (False, True), (True, False), (False, True), (False, False)]
 
 
+def test_more_than_a_symbol_in_ten_words_is_junk(spark):
+    words = " ".join(f"word{number}" for number in range(20))
+    report = repetition_report(documents(spark, [f"#{words}&", f"#<{words}&"]))
+    assert sorted(tuples(report.select("doc_id", "base_failed", "kept"))) == [(0, False, True), (1, False, False)]
+
+
 def test_the_filter_keeps_rows_and_columns_as_they_are(spark):
     good = Writer().text(50)
     docs = with_columns_named(documents(spark, [good, good, good, None], [1, 1, None, 2]), "measures kept n_words")

@@ -76,10 +76,10 @@ def remove_repeats(
     )
 
 
-def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """The documents without what :func:`remove_repeats` removes, as valid text. Emptied documents go."""
+def cut_repeats(docs: DataFrame, length: int = REPEAT_BYTES, min_words: int = 1) -> DataFrame:
+    """The documents without the words that :func:`remove_repeats` touches. Those cut below ``min_words`` go."""
     docs = unique_rows(docs)
-    return cut_documents(docs, _repeated_spans(_whole(id_and_text(docs)), length, BUCKET_BYTES))
+    return cut_documents(docs, _repeated_spans(_whole(id_and_text(docs)), length, BUCKET_BYTES), min_words)
 
 
 def _whole(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality rules by repetition coverage: how much of a text lies inside repeated n-grams and lines.
 
 Every text is measured on its own, so there is no shuffle. Rows are independent: each one gets a result,
-whether its id is null or repeated. A null or empty text has no words and fails.
+whether its id is null or repeated. A null or empty text has no words and fails, and an empty table gives no rows.
+Other columns are not read, whatever their names. A very long text costs about 30 times its size in memory.
 """
 
 from collections.abc import Iterator, Mapping
@@ -41,10 +42,11 @@ _COLUMNS = ", ".join([*(f"{name} BIGINT" for name in COUNTS), *(f"{name} DOUBLE"
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """What a text must meet: two base rules, and a limit for any of the shares."""
+    """What a text must meet: two base rules, a limit on symbols, and one for any of the shares."""
 
     min_words: int = 10
     max_repeat_word_pct: int = 20
+    max_symbols_per_word: float = 0.1
     max_shares: Mapping[str, float] = field(default_factory=MAX_SHARES.copy)
 
     def base_failed(self, measures: Column) -> Column:
@@ -52,7 +54,8 @@ class RepetitionRules:
         return (measures["n_words"] < self.min_words) | too_repetitive
 
     def kept(self, measures: Column) -> Column:
-        return ~self.base_failed(measures) & all_of(measures[name] <= most for name, most in self.max_shares.items())
+        limits = {**self.max_shares, "n_symbols": self.max_symbols_per_word * measures["n_words"]}
+        return ~self.base_failed(measures) & all_of(measures[name] <= most for name, most in limits.items())
 
 
 def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cutting spans of UTF-8 bytes out of documents."""
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from tillwise.llm.frames import broadcast_if_few, unused_name
 from tillwise.llm.tasks import Columns, text_function
 from tillwise.llm.texts import as_bytes
 
+_BLANKS = b" \t\n\v\f\r"
+
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """From rows of ``doc_id``, ``start`` and ``end``, each document's maximal ``spans`` as one ascending array."""
@@ -26,35 +29,54 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return broadcast_if_few(merged, F.size("spans"))
 
 
-def remaining_bytes(spark: SparkSession, text: str, spans: str, whole_characters: bool = False) -> Column:
-    """The bytes of ``text`` outside ``spans``. With ``whole_characters``, one that a span cuts into goes too."""
-    cut = text_function(spark, partial(_cut, whole_characters=whole_characters), "remaining BINARY")
+def remaining_bytes(spark: SparkSession, text: str, spans: str, whole_words: bool = False) -> Column:
+    """The bytes of ``text`` outside ``spans``. With ``whole_words``, a word that a span cuts into goes too."""
+    cut = text_function(spark, partial(_cut, whole_words=whole_words), "remaining BINARY")
     return cut(F.col(text).cast("string"), spans)["remaining"]
 
 
-def cut_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents without the characters that ``spans`` touch. Those that this leaves without a word go.
+def cut_documents(docs: DataFrame, spans: DataFrame, min_words: int = 1) -> DataFrame:
+    """The documents without the words that ``spans`` touch. Those that this leaves under ``min_words`` go.
 
-    A column ``n_chars`` is brought up to date. Documents without spans, and all other columns, are unchanged.
+    Every word that is left was a word before. A column ``n_chars`` is brought up to date. Documents without spans,
+    and all other columns, are unchanged.
     """
     key, cuts = unused_name(docs, "cut_id"), unused_name(docs, "cuts")
     joined = docs.join(merge_spans(spans).toDF(key, cuts), F.col("doc_id") == F.col(key), "left")
     untouched = F.col(key).isNull()
-    remaining = remaining_bytes(docs.sparkSession, "text", cuts, whole_characters=True).cast("string")
+    remaining = remaining_bytes(docs.sparkSession, "text", cuts, whole_words=True).cast("string")
+    long_enough = rf"\A(\s*+\S++){{{min_words}}}"
     # Exploding a list of one text or none drops emptied documents without cutting each text a second time.
     texts = F.array(F.when(untouched, F.col("text")).otherwise(remaining))
-    cut = joined.withColumn("text", F.explode(F.filter(texts, lambda text: untouched | text.rlike(r"\S"))))
+    cut = joined.withColumn("text", F.explode(F.filter(texts, lambda text: untouched | text.rlike(long_enough))))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
     return cut.drop(key, cuts)
 
 
-def _cut(column: pa.Array, spans: pa.Array, whole_characters: bool) -> Columns:
+def _cut(column: pa.Array, spans: pa.Array, whole_words: bool) -> Columns:
     texts = as_bytes(column)
     for row, cuts in enumerate(spans.to_pylist()):
         if cuts:
-            borders = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
-            parts = [texts[row][start:end] for start, end in borders]
-            texts[row] = b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+            text = texts[row]
+            kept = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)])
+            texts[row] = b"".join(_whole_words(text, kept) if whole_words else (text[start:end] for start, end in kept))
     return {"remaining": texts}
+
+
+def _whole_words(text: bytes, kept: Iterable[tuple[int, int]]) -> Iterator[bytes]:
+    """Each range without the broken words at its ends, and a space where two words would otherwise join."""
+
+    def splits_word(at: int) -> bool:
+        return 0 < at < len(text) and text[at - 1] not in _BLANKS and text[at] not in _BLANKS
+
+    ended_in_word = False
+    for start, end in kept:
+        while start < end and splits_word(start):
+            start += 1
+        while start < end and splits_word(end):
+            end -= 1
+        if start < end:
+            yield b" " * (ended_in_word and text[start] not in _BLANKS) + text[start:end]
+            ended_in_word = text[end - 1] not in _BLANKS
