@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of the input tables. All
 but the last return the columns that they were given, extra ones included. Null, empty and very short texts go
 in the first stage. From the second on, rows without an id go, and of rows with one id that with the greatest
-text stays. An empty table passes through every stage.
+text stays. An empty table passes through every stage. A very long text is read whole, and a task then needs up to
+60 times its size in memory.
 """
 
 import argparse
@@ -14,11 +15,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.decontamination import drop_contaminated
-from tillwise.llm.exact_repeats import cut_repeats
+from tillwise.llm.exact_repeats import PASSAGE_BYTES, cut_repeats
 from tillwise.llm.jobs import SEQUENCE_TOKENS, default_tokenizer, read_table
 from tillwise.llm.near_duplicates import drop_near_duplicates
 from tillwise.llm.packing import assemble_sequences, place_pieces
-from tillwise.llm.repetition import drop_repetitive
+from tillwise.llm.repetition import RepetitionRules, drop_repetitive
 from tillwise.llm.tokens import token_pieces
 from tillwise.session import build_session
 from tillwise.sources.scratch import materialize, release
@@ -27,12 +28,9 @@ from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Over 50 words of prose take at least this many bytes, even if the words are short.
-PASSAGE_BYTES = 256
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive."""
+    """Drop the documents that are too short, too repetitive or full of symbols."""
     return drop_repetitive(docs)
 
 
@@ -42,8 +40,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop the documents of which no word is left."""
-    return cut_repeats(docs, PASSAGE_BYTES)
+    """Cut out every passage that occurs twice, in whole words, and drop the documents that become too short."""
+    return cut_repeats(docs, PASSAGE_BYTES, RepetitionRules().min_words)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
