@@ -81,11 +81,21 @@ def test_spans_parts_and_odd_texts(spark, block_characters):
     texts = [f"🙂  {shouted}!", f"{writer.text(200_000)} {long[150:330]}", short[:60], short[60:], "yes", *ODD_TEXTS]
     items = benchmark(spark, [short, long, "yes", "", None])
     found = by_id(find_contamination(documents(spark, texts), items.union(items), block_characters=block_characters))
-    assert found.keys() == {0, 1}
+    assert found.keys() == {0, 1, 4}
     assert list(found[0].values()) == [0, 0, 3, 3 + len(shouted), len(short), len(short), 0]
     assert texts[1][found[1]["start"] : found[1]["end"]] in long and found[1]["matched_chars"] < found[1]["item_chars"]
 
 
+def test_short_items_get_their_whole_edit_budget_and_the_shortest_match_exactly_between_words(spark):
+    # The canary, the items and their damaged copies are made up for the test.
+    items = benchmark(spark, ["canary-7f3a91c2", "twenty letters do it", "thirty characters stand here o", "yes"])
+    texts = ["A (CANARY-7f3a91c2).", "xcanary-7f3a91c2", "canary-7f3a91c3 eyes", "twenty#letter# do it"]
+    texts += ["so thirty #haracte#s stand#here o", "tw#nty#letter# do it", "Yes!"]
+    found = find_contamination(documents(spark, texts), items).select("doc_id", "item_id", "start", "end", "edits")
+    assert sorted(tuples(found)) == [(0, 0, 3, 18, 0), (3, 1, 0, 20, 2), (4, 2, 3, 33, 3), (6, 3, 0, 3, 0)]
+    assert by_id(find_contamination(documents(spark, texts), items, MatchRule(min_chars=4))).keys() == {0, 3, 4}
+
+
 def test_an_item_longer_than_a_block_is_spread_over_blocks_and_found_whole(hostile):
     item = Writer().text(500)
     items = benchmark(hostile, [item])

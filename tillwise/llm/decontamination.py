@@ -9,6 +9,7 @@ The corpus is never shuffled. Spark cuts the benchmark into passages and counts
 so bounded however long an item is. One block at a time is sent to the executors, and the corpus is scanned for it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import STEP, eight_bytes, owners, ranges, runs
+from tillwise.llm.arrays import STEP, eight_bytes, owners, ranges, rolling_hashes, runs
 from tillwise.llm.frames import id_and_text, without_documents
 from tillwise.llm.tasks import Columns, chunks, lists, map_batches, map_records
 from tillwise.llm.texts import Characters
@@ -47,17 +48,18 @@ class MatchRule:
     ``edit_rate`` edits per character of it. An item is also cut into as many equal passages of at least that length
     as it can be, which are found likewise. A copy of the whole item within that rate has at least one such passage.
 
-    Items under ``min_chars`` would be found by chance and are not searched for. Those of just a few q-grams
-    get no more edits than leave one q-gram intact.
+    An item under ``fuzzy_chars`` would be found by chance if edits were allowed. It must occur exactly, and begin
+    and end where words do. Raise ``min_chars`` to leave out items such as "yes", which any document may hold.
     """
 
     edit_rate: float = 0.1
     passage_chars: int = 80
-    min_chars: int = 16
+    fuzzy_chars: int = 16
+    min_chars: int = 1
 
     def __post_init__(self):
-        if not (0 <= self.edit_rate <= 0.25 and 8 <= self.min_chars <= self.passage_chars):
-            raise ValueError("edit_rate must be from 0 to 0.25, and min_chars from 8 to passage_chars")
+        if not (0 <= self.edit_rate <= 0.25 and 8 <= self.fuzzy_chars <= self.passage_chars and self.min_chars >= 1):
+            raise ValueError("edit_rate must be 0 to 0.25, fuzzy_chars 8 to passage_chars, and min_chars positive")
 
     @property
     def q(self) -> int:
@@ -65,7 +67,11 @@ class MatchRule:
         return int(0.8 / max(self.edit_rate, 0.1) + 1e-9)
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // self.q - 1)
+        return (lengths * self.edit_rate + 1e-9).astype(np.int64)
+
+    def gram_lengths(self, lengths: np.ndarray) -> np.ndarray:
+        """:attr:`q`, or half of it for a text so short that its edits could destroy all of its q-grams."""
+        return np.where(lengths // self.q > self.budgets(lengths), self.q, self.q // 2)
 
     def passages(self, items: pa.RecordBatch) -> Columns:
         """Each passage: ``chars`` of its item from ``first`` on. Its folded ``codes`` run on for its excerpts."""
@@ -93,6 +99,8 @@ def find_contamination(
     ``matched_chars`` of the item's ``item_chars`` were found with ``edits`` in all, between the code points
     ``start`` and ``end`` of the document. Null and empty texts match nothing. Rows with the same id, null
     included, are reported together. ``block_characters`` bounds each broadcast and does not change the result.
+    If either table is empty there are no rows. Other columns are not read, whatever their names. A very long text
+    costs about 60 times its size in memory.
     """
     docs, passages = id_and_text(docs), passage_blocks(benchmark, rule, block_characters)
     blocks = range((passages.agg(F.max("block")).first()[0] or 0) + 1)
@@ -140,8 +148,7 @@ def passage_blocks(benchmark: DataFrame, rule: MatchRule, block_characters: int)
 
 def _scan(docs: DataFrame, passages: DataFrame, rule: MatchRule) -> DataFrame:
     """The matches of one block's passages. They are written, so that only one block is held at a time."""
-    block = passages.toArrow()
-    indexes = docs.sparkSession.sparkContext.broadcast((PassageIndex(block, rule), ExcerptIndex(block, rule)))
+    indexes = docs.sparkSession.sparkContext.broadcast(list(_indexes(passages.toArrow(), rule)))
 
     def match_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text", _SCANNED_AT_ONCE):
@@ -154,6 +161,45 @@ def _scan(docs: DataFrame, passages: DataFrame, rule: MatchRule) -> DataFrame:
     return matches.withColumn("is_excerpt", F.col("edited").isNotNull())
 
 
+def _indexes(block: pa.Table, rule: MatchRule) -> Iterator["_GramIndex | ShortItemIndex"]:
+    """An index for each kind of passage that the block has."""
+    chars = block["chars"].to_numpy()
+    is_fuzzy, grams = chars >= rule.fuzzy_chars, rule.gram_lengths(chars)
+    yield from (PassageIndex(block.filter(is_fuzzy & (grams == q)), rule) for q in np.unique(grams[is_fuzzy]))
+    yield ExcerptIndex(block, rule)
+    if not is_fuzzy.all():
+        yield ShortItemIndex(block.filter(~is_fuzzy))
+
+
+class ShortItemIndex:
+    """Finds whole items exactly, where they split no run of letters and digits. Each is its own single q-gram."""
+
+    def __init__(self, passages: pa.Table):
+        self._items, hashes = defaultdict(list), defaultdict(list)
+        for item in passages.to_pylist():
+            codes = np.array(item.pop("codes"), np.uint64)
+            self._items[codes.tobytes()].append(item | {"edits": 0, "edited": None})
+            hashes[len(codes)].append(rolling_hashes(codes, len(codes)))
+        self._hashes = {length: np.concatenate(own) for length, own in hashes.items()}
+
+    def matches(self, docs: pa.RecordBatch) -> Iterator[Columns]:
+        characters = Characters(docs["text"])
+        codes, in_word = characters.codes.astype(np.uint64), np.strings.isalnum(characters.codes.view("U1"))
+        is_border = np.concatenate([[True], ~(in_word[:-1] & in_word[1:]), [True]])
+        for length, hashes in self._hashes.items():
+            at = np.flatnonzero(is_border[:-length] & is_border[length:])
+            at = at[np.isin(rolling_hashes(codes, length)[at], hashes)]
+            texts = np.searchsorted(characters.ends, at, "right")
+            spans = characters.original_offsets(texts, np.stack([at, at + length])).T.tolist()
+            found = [
+                item | {"doc_id": doc_id, "start": start, "end": end}
+                for place, doc_id, (start, end) in zip(at, docs["doc_id"].take(texts).to_pylist(), spans)
+                for item in self._items.get(codes[place : place + length].tobytes(), ())
+            ]
+            if found:
+                yield {name: [match[name] for match in found] for name in found[0]}
+
+
 class _GramIndex:
     """A hash table from q-grams to their places in the first ``lengths`` codes of each passage.
 
@@ -162,16 +208,17 @@ class _GramIndex:
 
     def __init__(self, passages: pa.Table, rule: MatchRule, lengths: np.ndarray, sought: np.ndarray):
         self._about = {name: passages[name].combine_chunks() for name in ("item_id", "item_chars", "first", "chars")}
-        self._q, self._codes = rule.q, passages["codes"].combine_chunks().flatten().to_numpy().astype(np.uint32)
+        self._q = int(rule.gram_lengths(sought).min(initial=rule.q))
+        self._codes = passages["codes"].combine_chunks().flatten().to_numpy().astype(np.uint32)
         self._lengths, sizes = lengths, _code_counts(passages)
         self._starts = np.cumsum(sizes) - sizes
         self._budgets = rule.budgets(sought)
-        self._bounds = sought + 1 - rule.q * (self._budgets + 1)
+        self._bounds = sought + 1 - self._q * (self._budgets + 1)
         # A band is two bins wide, so the diagonals of any one alignment lie within a band.
         self._bin = int(self._budgets.max(initial=0)) + 1
         self._reach = int(self._lengths.max(initial=0)) + 3 * self._bin
 
-        grams = self._lengths - rule.q + 1
+        grams = self._lengths - self._q + 1
         self._slot_bits = min(max(int(grams.sum()).bit_length() + 4, 10), 23)
         slots = self._slots(self._codes)[ranges(self._starts, grams)]
         order = np.argsort(slots, kind="stable")
