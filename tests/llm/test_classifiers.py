@@ -1,5 +1,7 @@
 """The quality and language models, judged on documents that they did not learn from."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -7,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, with_columns_named
+from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, sample_texts, with_columns_named
 from tests.support import frame, tuples
 from tillwise.llm import jobs, positive_unlabelled
 from tillwise.llm.ftrl import Ftrl, fit_temperature, softmax
@@ -40,6 +42,33 @@ def test_held_out_and_negative_labels_change_no_score(spark, sample_shop, tmp_pa
     assert [row[2] for row in after] == pytest.approx([row[2] for row in before])
 
 
+def test_junk_that_is_unlike_the_whole_corpus_scores_low(spark, sample_shop):
+    # The junk is made up for the test.
+    docs, chance = jobs.read_table(spark, sample_shop, "documents").select("doc_id", "text"), Writer().random
+    gibberish = re.sub("[a-z]", lambda _: chance.choice("bcdfghjklmnpqrstvwxz"), sample_texts(sample_shop)[0])
+    junk = documents(spark, [gibberish, "x" * 5000, "e" * 5000, " \n ", "", None], range(-6, 0))
+    trusted = jobs.read_table(spark, sample_shop, "labels").where("quality = 1")
+    scores = score_quality(docs.union(junk), trusted, learn_from=F.col("doc_id") >= 0).where("doc_id < 0")
+    assert [score < 0.3 for _, score, _ in tuples(scores)] == [True] * 6
+
+
+@pytest.mark.parametrize("prior", [0.2, 0.95])
+def test_the_gradient_is_that_of_the_plain_risk(prior):
+    random = np.random.default_rng(1)
+    positives, unlabelled, weights = random.normal(1, size=(20, 3)), random.normal(size=(30, 3)), np.ones(3)
+
+    def loss(rows, sign, weights):
+        return sum(1 / (1 + math.exp(sign * (row @ weights))) for row in rows) / len(rows)
+
+    def risk(weights):
+        on_negatives = loss(unlabelled, -1, weights) - prior * loss(positives, -1, weights)
+        assert (on_negatives < 0) == (prior > 0.5)
+        return -on_negatives if on_negatives < 0 else on_negatives + prior * loss(positives, 1, weights)
+
+    slopes = [(risk(weights + step) - risk(weights - step)) / 2e-6 for step in 1e-6 * np.eye(3)]
+    assert positive_unlabelled.risk_gradient(weights, positives, unlabelled, prior) == pytest.approx(slopes, abs=1e-8)
+
+
 def test_a_rare_class_and_its_prior_are_learned_over_several_shards(spark):
     random = np.random.default_rng(0)
     is_positive = random.random(6000) < 0.25

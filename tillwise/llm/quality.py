@@ -1,9 +1,15 @@
 """A quality score that is learned from trusted documents and unlabelled ones. No text has to be marked as bad.
 
-The features describe a text's form, not its vocabulary, so the score carries over between languages and topics.
+Most features describe a text's form. One describes its content: how surprising its pairs of bytes are to someone who
+has read the trusted documents. No risk says anything about junk that is unlike all of the corpus, so the score also
+fades to 0 for a text that is far more surprising than nearly every trusted one.
 """
 
+import math
 import string
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +21,7 @@ from tillwise.llm.arrays import mix
 from tillwise.llm.frames import id_and_text
 from tillwise.llm.positive_unlabelled import LinearScorer
 from tillwise.llm.repetition import measure
-from tillwise.llm.tasks import Columns, matrix_rows, text_function
+from tillwise.llm.tasks import Columns, chunks, map_batches, matrix_rows, numbers, text_function
 from tillwise.llm.texts import Texts
 from tillwise.sources.scratch import materialize, release
 
@@ -29,10 +35,24 @@ _CHARACTER_CLASSES = {
 }
 _REPETITION = ("dup_line_share", "top_2gram_share", "dup_5gram_share", "dup_10gram_share")
 _WORD_SHARES = ("short_words", "long_words", "marked_words", "repeated_words", "lines")
-FEATURES = (*_CHARACTER_CLASSES, *_REPETITION, *_WORD_SHARES, "words", "word_length")
+FEATURES = (*_CHARACTER_CLASSES, *_REPETITION, *_WORD_SHARES, "words", "word_length", "surprise")
+_BYTE_PAIRS = 1 << 16
+# Surprise is in nats per byte. The score is halved so far above the trusted documents, and fades over this width.
+_TRUSTED_QUANTILE, _TOLERANCE, _FADE = 0.995, 0.75, 0.2
 _ODD_ENDINGS = list(f"{_CHARACTER_CLASSES['exclamations']}{_CHARACTER_CLASSES['other_marks']}".encode())
 
 
+class QualityModel(NamedTuple):
+    """A scorer for the features, and the surprise at which its score is halved."""
+
+    scorer: LinearScorer
+    too_surprising: float
+
+    def score(self, features: Column) -> Column:
+        familiar = (1 + F.tanh((self.too_surprising - features[FEATURES.index("surprise")]) / _FADE)) / 2
+        return self.scorer.score(features) * familiar
+
+
 def score_quality(
     docs: DataFrame, trusted: DataFrame, learn_from: Column | None = None, max_positives: int = MAX_POSITIVES
 ) -> DataFrame:
@@ -40,39 +60,67 @@ def score_quality(
 
     ``trusted`` lists the ``doc_id`` of documents that are known to be good, and ``learn_from`` is a condition on
     ``doc_id`` that keeps held-out documents out of the training. Of the trusted documents at most ``max_positives``
-    are drawn. All others enter as unlabelled text. Every row is scored from its text alone, null and empty
-    ones included, whatever its id. With nothing to learn from, every score is one half.
+    are drawn. All others enter as unlabelled text. Every row is scored from its text alone, whatever its id. A text
+    that is null or has no word scores about 0. With nothing to learn from, every score is one half, and an empty table
+    gives no rows. Other columns are not read. A very long text costs about 40 times its size in memory.
     """
-    described = materialize(describe(docs))
-    scorer = fit_quality(described if learn_from is None else described.where(learn_from), trusted, max_positives)
-    score = scorer.score(F.col("features"))
-    return described.select("doc_id", score.alias("score"), F.lit(scorer.prior).alias("prior"))
+    docs, is_learned = id_and_text(docs), F.lit(True) if learn_from is None else learn_from
+    ids = docs.where(is_learned).select("doc_id").distinct().join(trusted.select("doc_id"), "doc_id", "left_semi")
+    drawn = materialize(ids.orderBy(F.xxhash64("doc_id")).limit(max_positives))
+    described = materialize(describe(docs, byte_pair_surprises(docs.join(F.broadcast(drawn), "doc_id"))))
+    model = fit_quality(described.where(is_learned), drawn, max_positives)
+    release(drawn)
+    score = model.score(F.col("features"))
+    return described.select("doc_id", score.alias("score"), F.lit(model.scorer.prior).alias("prior"))
+
 
+def byte_pair_surprises(docs: DataFrame) -> np.ndarray:
+    """For each pair of bytes, the negative logarithm of the chance that in these texts the second follows the first."""
 
-def describe(docs: DataFrame) -> DataFrame:
+    def count_byte_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(_BYTE_PAIRS, np.int64)
+        for chunk in chunks(batches, "text"):
+            texts = Texts(chunk["text"])
+            counts += np.bincount(np.delete(_byte_pairs(texts)[: texts.ends[-1] + 1], texts.ends), None, _BYTE_PAIRS)
+        yield {"pair": np.flatnonzero(counts), "uses": counts[counts > 0]}
+
+    partial_counts = map_batches(docs.select("text"), count_byte_pairs, "pair INT, uses LONG")
+    summed = partial_counts.groupBy("pair").agg(F.sum("uses").alias("uses")).toArrow()
+    counts = np.bincount(*numbers(summed, "pair", "uses"), _BYTE_PAIRS).reshape(256, 256) + 0.1
+    return np.log(counts.sum(axis=1, keepdims=True) / counts).ravel()
+
+
+def describe(docs: DataFrame, surprises: np.ndarray) -> DataFrame:
     """Each row's ``doc_id`` and its ``features``, in the order of :data:`FEATURES`."""
-    features = text_function(docs.sparkSession, _describe_texts, "features ARRAY<FLOAT>")
+    features = text_function(docs.sparkSession, partial(_describe_texts, surprises=surprises), "features ARRAY<FLOAT>")
     return id_and_text(docs).select("doc_id", features("text")["features"].alias("features"))
 
 
-def fit_quality(described: DataFrame, trusted: DataFrame, max_positives: int = MAX_POSITIVES) -> LinearScorer:
-    """A scorer for the rows of :func:`describe`. Trusted rows stay among the unlabelled, as the risk assumes.
+def fit_quality(described: DataFrame, trusted: DataFrame, max_positives: int = MAX_POSITIVES) -> QualityModel:
+    """A model for the rows of :func:`describe`. Trusted rows stay among the unlabelled, as the risk assumes.
 
     Rows that agree in id and features count once. However many there are, they would all fall into one shard.
     """
     rows = materialize(described.distinct().withColumn("lot", F.xxhash64("doc_id", "features")))
     drawn = rows.join(trusted.select("doc_id"), "doc_id", "left_semi").orderBy("lot").limit(max_positives)
     features = drawn.select("lot", "features").toArrow().sort_by("lot")["features"]
-    scorer = positive_unlabelled.fit(positive_unlabelled.feature_matrix(features, len(FEATURES)), rows)
+    positives = positive_unlabelled.feature_matrix(features, len(FEATURES))
+    scorer = positive_unlabelled.fit(positives, rows)
     release(rows)
-    return scorer
+    usual = np.quantile(positives[:, FEATURES.index("surprise")], _TRUSTED_QUANTILE) if len(positives) else math.inf
+    return QualityModel(scorer, float(usual) + _TOLERANCE)
+
+
+def _byte_pairs(texts: Texts) -> np.ndarray:
+    return texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]
 
 
-def _describe_texts(column: pa.Array) -> Columns:
+def _describe_texts(column: pa.Array, surprises: np.ndarray) -> Columns:
     texts = Texts(column)
     words, measures = texts.words, measure(texts)
     n_words, n_chars = np.maximum(words.counts, 1), np.maximum(measures["word_chars"], 1)
     first_uses = np.unique(words.hashes + mix(words.text), return_index=True)[1]
+    surprise = np.add.reduceat(surprises.take(_byte_pairs(texts)), np.ravel([texts.starts, texts.ends], "F"))[::2]
     features = {name: texts.count(members) / n_chars for name, members in _CHARACTER_CLASSES.items()} | {
         "short_words": words.per_text(words.characters <= 3) / n_words,
         "long_words": words.per_text(words.characters >= 16) / n_words,
@@ -81,6 +129,8 @@ def _describe_texts(column: pa.Array) -> Columns:
         "lines": np.minimum(texts.count("\n") / n_words, 1),
         "words": np.log(n_words),
         "word_length": np.log(n_chars / n_words),
+        # A text without words is as surprising as random bytes.
+        "surprise": np.where(words.counts > 0, surprise / np.maximum(texts.lengths, 1), math.log(256)),
     }
     matrix = np.column_stack([(measures | features)[name] for name in FEATURES])
     return {"features": matrix_rows(matrix.astype(np.float32))}
