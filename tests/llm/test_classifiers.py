@@ -3,6 +3,7 @@
 import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, sample_texts,
 from tests.support import frame, tuples
 from tillwise.llm import jobs, positive_unlabelled
 from tillwise.llm.ftrl import Ftrl, fit_temperature, softmax
-from tillwise.llm.language import fit_language_model, gram_counts, identify_languages
+from tillwise.llm.language import LanguageModel, fit_language_model, gram_counts, identify_languages, tf_idf
 from tillwise.llm.quality import score_quality
 
 
@@ -135,6 +136,41 @@ def test_grams_stay_within_their_text():
     assert sizes.tolist() == [len(set(own)) for own in grams] and counts.sum() == sum(map(len, grams))
 
 
+def test_tf_idf_is_that_of_plain_counts(spark):
+    texts = ["ab ab ba", "abba", "b a"]
+    grams = [Counter(f" {own} "[at : at + n] for n in range(1, 5) for at in range(len(own) + 3 - n)) for own in texts]
+    model = fit_language_model(documents(spark, texts).withColumn("lang", F.lit("aa")))
+    for text, counts in zip(texts, grams):
+        holders = {gram: sum(gram in other for other in grams) for gram in counts}
+        plain = [(1 + math.log(n)) * (1 + math.log(4 / (1 + holders[gram]))) for gram, n in counts.items()]
+        expected = sorted(value / math.hypot(*plain) for value in plain)
+        assert sorted(tf_idf(pa.array([text]), model.idf)[2]) == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_weights_are_those_of_one_plain_update_after_another():
+    random, learner = np.random.default_rng(2), Ftrl(epochs=1)
+    points, labels = random.random((30, 4)) * (random.random((30, 4)) < 0.6), random.integers(3, size=30)
+    z, n = Counter(), Counter()
+
+    def weight(*key):
+        shrunk = math.copysign(max(abs(z[key]) - learner.l1, 0), z[key])
+        return -shrunk / ((learner.smoothing + math.sqrt(n[key])) / learner.rate + learner.l2)
+
+    for point, label in zip(points, labels):
+        powers = [math.exp(sum(x * weight(feature, kind) for feature, x in enumerate(point))) for kind in range(3)]
+        for key in np.ndindex(4, 3):
+            slope = point[key[0]] * (powers[key[1]] / sum(powers) - (key[1] == label))
+            z[key] += slope - (math.sqrt(n[key] + slope**2) - math.sqrt(n[key])) / learner.rate * weight(*key)
+            n[key] += slope**2
+    fitted = learner.fit([(np.flatnonzero(point), point[point > 0]) for point in points], labels, 4, 3)
+    assert fitted.ravel() == pytest.approx([weight(*key) for key in np.ndindex(4, 3)], abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    undecided = LanguageModel(("aa", "bb"), np.ones(1 << 18, np.float32), np.zeros((2, 1 << 18), np.float32), 1.0)
+    assert tuples(pa.table(undecided.predict(pa.array(["word"])))) == [("aa", 0.5)]
+
+
 def test_the_elastic_net_zeroes_a_feature_that_tells_nothing():
     labels = np.arange(200) % 2
     vectors = [(np.array([label, 2]), np.array([1, 0.1], np.float32)) for label in labels]

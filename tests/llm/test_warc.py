@@ -1,6 +1,7 @@
 """Archives give back their pages, and are the same however they are written."""
 
 import gzip
+import http.client
 import io
 import re
 
@@ -54,6 +55,19 @@ def test_odd_pages_come_back(hostile, tmp_path):
     assert (found[1]["url"], found[3]["url"]) == ("urn:page:1", "http://a/%C3%A9%20b%0D%0AWARC-Type:%20x")
 
 
+def test_a_plain_parser_finds_the_records_and_the_greatest_html_of_an_id(spark, tmp_path):
+    rows = [(1, "u", "a" * 100), (1, "u", "é" * 100), (2, "v", "é" * 100), (3, "w", "short\r\n\r\n")]
+    write_archive(frame(spark, COLUMNS, rows), str(tmp_path))
+    stream, found = io.BytesIO(gzip.decompress(b"".join(archive_files(tmp_path).values()))), []
+    while version := stream.readline():
+        headers = http.client.parse_headers(stream)
+        block = stream.read(int(headers["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        found.append((headers["WARC-Type"], headers["WARC-Target-URI"], block.partition(b"\r\n\r\n")[2].decode()))
+    pages = [record for record in found if record[0] != "warcinfo"]
+    assert pages == [("response", "u", "é" * 100), ("revisit", "v", ""), ("response", "w", "short\r\n\r\n")]
+
+
 def test_files_are_sorted_bounded_and_independent_of_partitioning(pages, tmp_path):
     manifest = write_archive(pages, f"{tmp_path}/one", SMALL_FILES).orderBy("file").collect()
     write_archive(pages.repartition(7), f"{tmp_path}/other", SMALL_FILES)

@@ -41,6 +41,7 @@ def format_conversations(
     of their own. A null role or text is empty, and rows without an id form one conversation. Under a ``divisible``
     template, one of more than ``part_turns`` comes as several ``divided`` rows, which add up to the whole in order of
     ``part``. All other conversations are shuffled just once, and each turn is rendered after all turns before it.
+    An empty table gives no rows, and other columns are not read.
     """
     if part_turns < _HISTORY_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even and positive")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.chat import format_conversations
+from tillwise.llm.chat import format_conversations, read_back_chatml
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.exact_repeats import PASSAGE_BYTES, remove_repeats
 from tillwise.llm.fuzzy_passages import find_passages
@@ -48,6 +48,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as ChatML, and digest what the output and its loss mask really hold."""
+    return read_back_chatml(format_conversations(turns))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from those that state theirs. A third are held out of the training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1

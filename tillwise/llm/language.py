@@ -21,8 +21,7 @@ from tillwise.session import small_frame
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
-# Fewer examples are drawn of a language whose texts are on average longer than this.
-_EXAMPLE_BYTES = 4000
+EXAMPLE_BYTES = 4000
 LONGEST_GRAM = 4
 # N-grams are hashed to this many features, which bounds the model. The other bits of 32 number a chunk's texts.
 _FEATURE_BITS = 18
@@ -48,11 +47,14 @@ class LanguageModel:
         return {"lang": pa.array(self.languages).take(chances.argmax(axis=1)), "score": chances.max(axis=1)}
 
 
-def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, learner: Ftrl = Ftrl()) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, max_examples: int = MAX_EXAMPLES, example_bytes: int = EXAMPLE_BYTES, learner: Ftrl = Ftrl()
+) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter. Repeated rows count each time.
 
-    At most ``max_examples`` whole texts are drawn, of which a fifth only set the temperature. With no row
-    to learn from, the model knows no language.
+    At most ``max_examples`` whole texts are drawn, of which a fifth only set the temperature. The sample is also
+    bounded by about ``max_examples`` times ``example_bytes``, so a language whose texts are on average longer than
+    that gives fewer of them. With no row to learn from, the model knows no language.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.avg(F.octet_length("text")).alias("bytes"))
@@ -64,7 +66,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, learne
         return LanguageModel((), np.ones(_FEATURES, np.float32), np.zeros((0, _FEATURES), np.float32), 1.0)
 
     idf = _inverse_document_frequencies(labelled, sum(count.rows for count in counts))
-    sample = _draw_examples(labelled, counts, max_examples, idf)
+    sample = _draw_examples(labelled, counts, max_examples, example_bytes, idf)
     columns = (sample[name].to_numpy(zero_copy_only=False) for name in ("features", "values"))
     vectors, labels = list(zip(*columns)), np.array([languages.index(name) for name in sample["lang"].to_pylist()])
 
@@ -82,7 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, its likeliest language as ``lang_pred``, and the calibrated probability as ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. A tie goes to the language that sorts first. Ids may be null or repeated.
+    language. A tie goes to the language that sorts first. Ids may be null or repeated, an empty table gives no rows,
+    and other columns are not read. A very long text costs about 60 times its size in memory.
     """
     guess = unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model.languages:
@@ -138,10 +141,12 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + documents))).astype(np.float32)
 
 
-def _draw_examples(labelled: DataFrame, counts: list[tuple], max_examples: int, idf: np.ndarray) -> pa.Table:
+def _draw_examples(
+    labelled: DataFrame, counts: list[tuple], max_examples: int, example_bytes: int, idf: np.ndarray
+) -> pa.Table:
     """The ``lang``, ``features`` and ``values`` of about equally many rows per language, in a fixed random order."""
     spark = labelled.sparkSession
-    quota = max_examples // len(counts) * F.least(_EXAMPLE_BYTES / F.col("bytes"), F.lit(1))
+    quota = max_examples // len(counts) * F.least(example_bytes / F.col("bytes"), F.lit(1))
 
     def vectorize(column: pa.Array) -> Columns:
         sizes, features, values = tf_idf(column, idf)

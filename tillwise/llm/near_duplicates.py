@@ -48,7 +48,8 @@ def near_duplicate_groups(
 
     The component is the smallest id that links lead to, and that document is kept. A text without words
     is linked with nothing. Rows without an id are left out, and of rows with one id the greatest text counts.
-    ``block_shingles`` bounds the memory of a task and does not change the result.
+    ``block_shingles`` bounds the memory of a task and does not change the result. An empty table gives no rows,
+    and other columns are not read. A very long text costs about 30 times its size in memory.
     """
     return _groups(unique_rows(id_and_text(docs)), similarity, block_shingles)
 

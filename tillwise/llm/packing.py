@@ -24,7 +24,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row with the ``sequence_id`` that it is packed into and its ``offset`` there, gapless from 0.
 
     Rows need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, or else a ValueError is raised.
-    Sequences are numbered from 0. The result does not depend on how the rows are ordered or partitioned.
+    Sequences are numbered from 0. The result does not depend on how the rows are ordered or partitioned. An empty
+    table gives no rows. Other columns are kept, but a ``sequence_id`` or ``offset`` of an earlier packing is replaced.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
