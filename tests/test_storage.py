@@ -1,5 +1,8 @@
 """Stored tables, input checks and scratch space."""
 
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_text, assert_same_rows, data_files, frame, tuples, write_tables
+from tillwise.sources import outputs
 from tillwise.sources.files import Folder
 from tillwise.sources.outputs import Output
 from tillwise.sources.schemas import SchemaError, conform
@@ -65,7 +69,8 @@ def test_partitions_are_replaced_or_cleared_without_touching_others(opened, rows
 
 
 @pytest.mark.parametrize("partitions", [None, ["a", "gone"]])
-def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table_and_never_a_mix(opened, rows, partitions):
+def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table_and_never_a_mix(opened, rows, monkeypatch, partitions):
+    monkeypatch.setattr(outputs, "STALLED_SECONDS", 0)
     old, added, rename = [("a", 1), ("gone", 2), ("kept", 3)], [("a", 4), ("kept", 5), ("new", 6)], Folder.publish
     new = sorted([*added, ("kept", 3)]) if partitions else added
 
@@ -92,6 +97,22 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table_and_never_a_mix(op
             break
 
 
+def test_a_reader_waits_for_a_running_writer_and_renames_nothing(opened, rows, monkeypatch):
+    table, rename, renamers, readings = opened("part").replace(rows(("a", 1), ("b", 2))), Folder.publish, set(), []
+
+    def rename_slowly(*arguments):
+        renamers.add(threading.current_thread())
+        rename(*arguments)
+        readings.append(reader.submit(lambda: sorted(tuples(opened("part").read()))))
+        time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as reader:
+        monkeypatch.setattr(Folder, "publish", rename_slowly)
+        table.replace_partitions(rows(("a", 3)), ["a"])
+    assert renamers == {threading.current_thread()}
+    assert all(reading.result() == [("a", 3), ("b", 2)] for reading in readings)
+
+
 def test_a_change_is_not_made_twice(opened, rows):
     for label in ["first", "first", "second"]:
         opened().declare(rows().schema).append(rows((label, 1)), label)

@@ -65,7 +65,6 @@ class Folder:
     def publish(self, name: str, draft: str) -> None:
         """Rename the file or folder ``draft`` to ``name``, which must be free."""
         target = self._at(name)
-        self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 

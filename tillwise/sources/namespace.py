@@ -146,9 +146,14 @@ class BucketedOutput(NamedOutput):
         writer.saveAsTable(self.namespace.qualified(name), "parquet", path=draft.uri)
         self.namespace.free(name)
 
+    def _no_rows(self) -> str:
+        """Spark reads a file's bucket from the end of its name."""
+        return "no-rows_00000.parquet"
+
     def _enter(self) -> None:
         key = _identifier(self.key)
-        self.namespace.enter(self.table_name, self, f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+        self.namespace.enter(self.table_name, self, layout)
 
 
 def _identifier(name: str) -> str:

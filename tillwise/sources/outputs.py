@@ -10,6 +10,7 @@ What an earlier run wrote is never removed. Once replaced, it is kept under ``_e
 import io
 import json
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Self
@@ -26,10 +27,13 @@ from tillwise.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# A committed change that has not moved for this long was left by a run that has stopped.
+STALLED_SECONDS = 10
+_LOOKS_PER_WAIT = 40
 # Readers skip names that begin with an underscore.
 _EARLIER, _ABOUT, _ADDED, _RETIRED = "_earlier", "_about.json", "_added", "_retired.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-NO_ROWS = "no-rows.parquet"
+_NO_ROWS = "no-rows.parquet"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -48,8 +52,9 @@ class Output:
         self._own_change, self._own_entries = None, set()
 
     def exists(self) -> bool:
-        self._finish()
-        return self.parent.has(f"{self.name}/{_ABOUT}")
+        """Whether the table has been published. A change that is under way is waited for."""
+        # A change may begin just between looking for one and looking for the table.
+        return self._is_in_place() or self._is_in_place()
 
     def about(self) -> dict:
         """The ``schema``, the last ``change`` and its ``label``, and as ``origin`` the last that wrote it whole."""
@@ -104,6 +109,18 @@ class Output:
         """Add ``rows`` as new files, unless the latest change carried the same label."""
         return self if self.has(label) else self.replace_partitions(rows, [], label)
 
+    def _is_in_place(self) -> bool:
+        progress, looks = None, 0
+        while self.parent.has(self._next):
+            progress, before = [self.parent.names(f"{self._next}/{names}") for names in ("*", f"{_ADDED}/*")], progress
+            looks = looks + 1 if progress == before else 0
+            if looks < _LOOKS_PER_WAIT:
+                time.sleep(STALLED_SECONDS / _LOOKS_PER_WAIT)
+            else:
+                log.warning("Finishing a change to %s that a stopped run had committed", self.path)
+                self._finish()
+        return self.parent.has(f"{self.name}/{_ABOUT}")
+
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.parquet(*paths)
 
@@ -123,7 +140,7 @@ class Output:
         draft.write_bytes(self._no_rows(), content.getvalue())
 
     def _no_rows(self) -> str:
-        return f"{self.partition_by}={_NULL_PARTITION}/{NO_ROWS}" if self.partition_by else NO_ROWS
+        return f"{self.partition_by}={_NULL_PARTITION}/{_NO_ROWS}" if self.partition_by else _NO_ROWS
 
     def _is_empty(self) -> bool:
         return self.parent.has(f"{self.name}/{self._no_rows()}")
@@ -133,9 +150,9 @@ class Output:
         return [folder for value, folder in self.partitions().items() if value in wanted] if wanted else []
 
     def _replace(self, save: Callable[[Folder], None], schema: StructType, label: str | None) -> Self:
-        if not self.exists() and self.parent.has(self.name):
-            raise FileExistsError(f"{self.path} holds something else than an earlier output")
         before, change = self._last_change(), uuid.uuid4().hex
+        if self.parent.has(self.name) and not self.exists():
+            raise FileExistsError(f"{self.path} holds something else than an earlier output")
         draft = self.parent / f"_{self.name}-{change}"
         save(draft)
         if not _visible(draft.names("*")):
@@ -178,10 +195,9 @@ class Output:
     def _finish(self) -> str | None:
         """Put a committed change in place, and return the folder with what it replaced."""
         parent, earlier = self.parent, f"{_EARLIER}/{self.name}-{uuid.uuid4().hex}"
-        if not parent.has(self._next):
-            return None
         if not parent.has(f"{self._next}/{_RETIRED}"):
             if was_there := parent.has(self.name):
+                (parent / _EARLIER).make()
                 parent.publish(earlier, self.name)
             parent.publish(self.name, self._next)
             return earlier if was_there else None
@@ -194,6 +210,7 @@ class Output:
             parent.publish(f"{self._next}/{entry}", f"{hidden}/{entry}")
         parent.publish_all(hidden, f"{self._next}/{_ADDED}")
         parent.publish(self.name, hidden)
+        (parent / _EARLIER).make()
         parent.publish(earlier, self._next)
         return earlier
 
