@@ -77,3 +77,16 @@ def test_a_query_sees_input_and_stored_tables(spark, awkward_shop, tmp_path, cap
     query = "SELECT channel_name FROM picks JOIN dim_marketing_channel USING (channel_id)"
     main(["sql", query, "--data", awkward_shop, "--data", str(tmp_path)])
     assert "letter" in capsys.readouterr().out
+
+
+def test_a_copy_of_an_export_is_verified_and_a_cut_one_is_not(spark, tmp_path, capsys):
+    rows = frame(spark, "name STRING, price DECIMAL(18,2)", [("a", "1.00"), ("b", "2.00")]).coalesce(1)
+    export = Warehouse(spark, tmp_path).export("prices").replace(rows)
+    copy = shutil.copytree(export.path, tmp_path / "received", ignore=shutil.ignore_patterns("*.crc"))
+    main(["verify-export", str(copy)])
+    assert "rows=2" in capsys.readouterr().out
+    # The transfer that breaks off is made up for the test.
+    (copy / "prices.csv").write_text("name,price\na,1.00\n")
+    with pytest.raises(SystemExit, match="1"):
+        main(["verify-export", str(copy)])
+    assert "rows=1" in capsys.readouterr().err

@@ -87,6 +87,9 @@ def test_months_without_a_delivered_order_are_not_read(spark, shop, warehouse, t
     jobs.upsert_fact_orders(spark, write_tables(tmp_path / "no delivery", **HISTORY), warehouse.folder)
     stored = warehouse.table("fact_orders")
     assert ruin(file for month in ("01", "12") for file in Path(stored.path).glob(f"*=2021-{month}/*.parquet")) == 2
+    files, preview = data_files(Path(stored.path)), jobs.preview_order_merge(spark, shop, warehouse.folder)
+    assert sorted(as_text(preview)) == ["2021-02 0 0 0 1 -20.00", "2021-03 0 0 1 0 25.00", "2022-06 1 0 0 0 0.00"]
+    assert data_files(Path(stored.path)) == files
     jobs.upsert_fact_orders(spark, shop, warehouse.folder)
     merged = stored.read(["2021-02", "2021-03", "2022-06"]).select("order_id", "order_month")
     assert sorted(as_text(merged)) == ["2 2021-03", "3 2021-03", "5 2022-06"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.directory import BATCH_JOBS, STREAM_JOBS
 from tillwise.session import build_session
-from tillwise.sources.csv_files import read_strict_csv
+from tillwise.sources.csv_files import CsvExport, ExportError, read_strict_csv
 from tillwise.sources.namespace import Namespace
 from tillwise.sources.schemas import ALL_TABLES, SchemaError, schema_of
 from tillwise.sources.tables import Tables, enter_tables
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, ExportError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -84,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     register = command("register", _register)
     register.add_argument("--data", required=True, help="folder of the tables")
     register.add_argument("--namespace", required=True, help="namespace of the session's catalog; made if missing")
+
+    verify = command("verify-export", _verify_export)
+    verify.add_argument("folder", help="an export's folder, or a copy of it")
     return parser
 
 
@@ -169,3 +172,9 @@ def _register(arguments: argparse.Namespace) -> None:
     namespace = Namespace(build_session(), arguments.namespace).create()
     tables = Tables(namespace.spark, arguments.data)
     enter_tables(arguments.data, (name for name in ALL_TABLES if name in tables), namespace)
+
+
+def _verify_export(arguments: argparse.Namespace) -> None:
+    """Check that an export's files still give the control totals that they were published with."""
+    parent, _, name = arguments.folder.rstrip("/").rpartition("/")
+    print(CsvExport(build_session(), parent or ".", name).verify())

@@ -20,8 +20,6 @@ def find_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], delet
 
     Null equals null, in keys too. Without ``deletes``, keys that ``after`` lacks are left alone.
     """
-    if not deletes:
-        before = prefilter(before, after, keys)
     old = before.select(*keys, F.struct(*before.columns).alias("old")).alias("before")
     new = after.select(*keys, F.struct(*before.columns).alias("new")).alias("after")
     return differing(new.join(old, same_values("before", "after", keys), "full" if deletes else "left"))
@@ -45,18 +43,28 @@ def apply_changes(table: Output, changes: DataFrame, keys: Sequence[str], label:
     table.replace_partitions(after_changes(table.read(touched), changes, keys), touched, label)
 
 
-def merge(table: Output, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
-    """Insert or replace ``rows`` by key, and return the changes. Partitions that they do not concern are not read.
+def pending_changes(table: Output, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The written changes that merging the written ``rows`` would make. Partitions without their keys are not read.
 
     Unless the table is divided by one of the keys, a :class:`KeyIndex` on the first tells where the old rows lie.
     """
+    if table.partition_by in keys:
+        stored = table.read(table.partitions_of(rows))
+    else:
+        stored = table.read(KeyIndex(table, keys[0]).partitions_holding(rows))
+    nearby = prefilter(stored, rows, keys)
+    changes = materialize(find_changes(nearby, rows, keys, deletes=False))
+    release(nearby)
+    return changes
+
+
+def merge(table: Output, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+    """Insert or replace ``rows`` by key, and return the changes."""
     # Once written, the size of an update is known, and a small one need not shuffle the table.
     rows = materialize(rows)
-    index = None if table.partition_by in keys else KeyIndex(table, keys[0])
-    stored = table.read(index.partitions_holding(rows) if index else table.partitions_of(rows))
-    changes = materialize(find_changes(stored, rows, keys, deletes=False))
-    if index:
-        index.enter(rows)
+    changes = pending_changes(table, rows, keys)
+    if table.partition_by not in keys:
+        KeyIndex(table, keys[0]).enter(rows)
     release(rows)
     apply_changes(table, changes, keys, label)
     return changes

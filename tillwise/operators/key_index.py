@@ -1,10 +1,14 @@
 """Finding the partitions that hold some keys, in a table that is divided by something else."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tillwise.functions.columns import key_range, same_values
 from tillwise.operators.joins import prefilter
 from tillwise.sources.outputs import Output
+from tillwise.sources.scratch import release
 
 _RANGE = "key_range"
 
@@ -26,18 +30,23 @@ class KeyIndex:
 
     def partitions_holding(self, rows: DataFrame) -> list:
         """The partitions in which the table has any key of ``rows``, which should be a written table."""
-        found = self._near(rows).join(rows.select(self._key), self._key, "left_semi")
-        return [row[0] for row in found.select(self._partition_by).distinct().collect()]
+        with self._near(rows) as entries:
+            found = entries.join(rows.select(self._key), self._key, "left_semi")
+            return [row[0] for row in found.select(self._partition_by).distinct().collect()]
 
     def enter(self, rows: DataFrame) -> None:
         """Note where ``rows`` are about to be stored."""
-        new, known = self._as_entries(rows).alias("new"), self._near(rows).alias("known")
-        unknown = new.join(known, same_values("new", "known", new.columns), "left_anti")
-        self._entries.replace_partitions(unknown, [], self._origin)
+        with self._near(rows) as known:
+            new = self._as_entries(rows).alias("new")
+            unknown = new.join(known.alias("known"), same_values("new", "known", new.columns), "left_anti")
+            self._entries.replace_partitions(unknown, [], self._origin)
 
-    def _near(self, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def _near(self, rows: DataFrame) -> Iterator[DataFrame]:
         ranges = self._entries.partitions_of(rows.select(key_range(self._key).alias(_RANGE)))
-        return prefilter(self._entries.read(ranges), rows, [self._key])
+        entries = prefilter(self._entries.read(ranges), rows, [self._key])
+        yield entries
+        release(entries)
 
     def _as_entries(self, rows: DataFrame) -> DataFrame:
         return rows.dropna(subset=[self._key]).select(self._key, self._partition_by, key_range(self._key).alias(_RANGE))

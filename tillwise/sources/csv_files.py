@@ -31,7 +31,7 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": 2_000_000,
 }
-_CONTROL = "_control.json"
+_CONTROL, _SUM_OF = "_control.json", "sum_of_"
 
 
 class ExportError(RuntimeError):
@@ -59,37 +59,51 @@ class CsvExport(Output):
         sums = {name: text and Decimal(text) for name, text in stored.pop("sums").items()}
         return ControlTotals(**stored, sums=sums)
 
+    def verify(self) -> ControlTotals:
+        """Read the published files again, such as after a transfer, and raise if they have changed."""
+        return self._checked(self.path, self.schema(), self.control_totals())
+
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.options(**READ_OPTIONS, lineSep="\n").csv(paths)
 
     def _save(self, rows: DataFrame, draft: Folder) -> None:
-        money = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-        measures, observation = _measures(rows, money), Observation()
-        self._write(rows.observe(observation, *measures), draft)
-        files = self._load(self.spark.read.schema(rows.schema), [f"{draft.path}/*.csv"])
-        written, found = observation.get, files.agg(*measures).first().asDict()
-        if written != found:
-            raise ExportError(f"{self.path} was not published: {written} was written, but the files hold {found}")
-
-        count, blanks, checksum, *sums = found.values()
-        draft.write_json(_CONTROL, ControlTotals(count, blanks, int(checksum or 0), dict(zip(money, sums)))._asdict())
+        observation = Observation()
+        self._write(rows.observe(observation, *_measures(rows.schema)), draft)
+        totals = self._checked(draft.path, rows.schema, _as_totals(observation.get))
+        draft.write_json(_CONTROL, totals._asdict())
         if len(names := draft.names("*.csv")) == 1:
             draft.publish(f"{self.name}.csv", names[0])
 
+    def _checked(self, folder: str, schema: StructType, written: ControlTotals) -> ControlTotals:
+        files = self._load(self.spark.read.schema(schema), [f"{folder}/*.csv"])
+        found = _as_totals(files.agg(*_measures(schema)).first().asDict())
+        if found != written:
+            raise ExportError(f"{self.name} was written with {written}, but the files in {folder} have {found}")
+        return found
+
     def _write(self, rows: DataFrame, draft: Folder) -> None:
         rows.write.options(**WRITE_OPTIONS, lineSep="\n").csv(draft.path)
 
 
-def _measures(rows: DataFrame, money: list[str]) -> list[Column]:
-    fields = [F.when(F.col(name) != "", F.col(name)) if kind == "string" else F.col(name) for name, kind in rows.dtypes]
+def _measures(schema: StructType) -> list[Column]:
+    def blank_as_null(field: StructField) -> Column:
+        value = F.col(field.name)
+        return F.when(value != "", value) if isinstance(field.dataType, StringType) else value
+
+    values = [blank_as_null(field) for field in schema]
     return [
         F.count("*").alias("rows"),
-        F.coalesce(F.sum(sum(field.isNull().cast("int") for field in fields)), F.lit(0)).alias("blank_fields"),
-        F.sum(F.xxhash64(*fields).cast(DecimalType(20, 0))).alias("checksum"),
-        *(F.try_sum(name).alias(f"sum_of_{name}") for name in money),
+        F.sum(sum(value.isNull().cast("int") for value in values)).alias("blank_fields"),
+        F.sum(F.xxhash64(*values).cast(DecimalType(20, 0))).alias("checksum"),
+        *(F.try_sum(f.name).alias(_SUM_OF + f.name) for f in schema if isinstance(f.dataType, DecimalType)),
     ]
 
 
+def _as_totals(measured: dict) -> ControlTotals:
+    sums = {name.removeprefix(_SUM_OF): value for name, value in measured.items() if name.startswith(_SUM_OF)}
+    return ControlTotals(measured["rows"], measured["blank_fields"] or 0, int(measured["checksum"] or 0), sums)
+
+
 def as_one_file(summary: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Arrange a summary so that it is written as one sorted file. Not for tables that grow with the data."""
     return summary.repartition(1).sortWithinPartitions(*order)

@@ -13,6 +13,7 @@ from tillwise.analytics.sales import load_sales, with_dates
 from tillwise.functions.dates import month_text
 from tillwise.operators.changes import with_actions
 from tillwise.session import side_by_side, small_frame
+from tillwise.sources.outputs import Output
 from tillwise.sources.records import check_records
 from tillwise.sources.schemas import AMOUNT_COLUMNS, STAR_TABLES
 from tillwise.sources.scratch import materialize
@@ -63,14 +64,16 @@ def build_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def upsert_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, late and corrected orders into ``fact_orders``. Returns all orders with an ``action``."""
-    tables = Tables(spark, data_dir)
-    stored = Warehouse(spark, out_dir).table("fact_orders")
-    stored.create_if_missing(merges.with_order_month(tables["fact_orders"].distinct()))
-    facts = delivery.order_facts(delivery.accepted_orders(tables["raw_orders"]), tables["raw_payments"])
+    stored, facts = _stored_and_delivered_orders(Tables(spark, data_dir), Warehouse(spark, out_dir))
     changes = merges.merge_orders(stored, facts)
     return with_actions(stored.read().select(*facts.columns), changes, "order_id")
 
 
+def preview_order_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which months a delivery would change and by how much, so that closed ones are not restated unawares."""
+    return merges.preview_orders(*_stored_and_delivered_orders(Tables(spark, data_dir), Warehouse(spark, out_dir)))
+
+
 def upsert_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivery's usable lines into ``fact_order_items``. Returns all lines with an ``action``."""
     tables = Tables(spark, data_dir)
@@ -181,6 +184,11 @@ def bucketed_state_category_revenue(
     return buckets.state_category_revenue(star, tables["dim_products"])
 
 
+def _stored_and_delivered_orders(tables: Tables, warehouse: Warehouse) -> tuple[Output, DataFrame]:
+    stored = warehouse.table("fact_orders").create_if_missing(merges.with_order_month(tables["fact_orders"].distinct()))
+    return stored, delivery.order_facts(delivery.accepted_orders(tables["raw_orders"]), tables["raw_payments"])
+
+
 def _accepted(tables: Tables) -> DataFrame:
     return materialize(delivery.accepted_orders(tables["raw_orders"]))
 

@@ -130,10 +130,9 @@ class _Merge:
 
     def _enter(self, name: str, ledger: Output) -> None:
         records = self._records[name].distinct().withColumn("delivery", F.lit(self._number))
-        if ledger.exists():
-            known = prefilter(ledger.read(self._ranges), self._mentioned, ["order_id"])
-            records = records.join(known, list(RECORD_KEYS[name]), "left_anti")
-        ledger.declare(records.schema).append(records, self._label)
+        known = prefilter(ledger.declare(records.schema).read(self._ranges), self._mentioned, ["order_id"])
+        ledger.append(records.join(known, list(RECORD_KEYS[name]), "left_anti"), self._label)
+        release(known)
 
     def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
         entries = self._entries(name)

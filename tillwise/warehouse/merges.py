@@ -11,8 +11,9 @@ from tillwise.analytics.revenue.trends import monthly_revenue
 from tillwise.analytics.sales import each_order_once
 from tillwise.functions.columns import key_range
 from tillwise.functions.dates import day_of, month_of_key, month_text
+from tillwise.functions.exact import total_or_zero
 from tillwise.functions.rules import is_valid_order
-from tillwise.operators.changes import after_changes, apply_changes, differing, find_changes, merge
+from tillwise.operators.changes import after_changes, apply_changes, differing, find_changes, merge, pending_changes
 from tillwise.operators.joins import lookup, prefilter
 from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.outputs import Output
@@ -48,6 +49,28 @@ def merge_orders(stored: Output, facts: DataFrame, label: str | None = None) ->
     return merge(stored, with_order_month(facts), ["order_id"], label)
 
 
+def preview_orders(stored: Output, facts: DataFrame) -> DataFrame:
+    """What :func:`merge_orders` would do to each month that it rewrites, with the change in payments of any status."""
+    rows = materialize(with_order_month(facts))
+    changes = pending_changes(stored, rows, ["order_id"])
+    release(rows)
+    arrives, is_known = F.col("arrives"), F.col("old").isNotNull()
+    moves = is_known & ~F.col("old.order_month").eqNullSafe(F.col("new.order_month"))
+    row = F.when(arrives, F.col("new")).otherwise(F.col("old"))
+    return (
+        changes.withColumn("arrives", F.explode(F.lit([True, False])))
+        .where(arrives | is_known)
+        .groupBy(row["order_month"].alias("order_month"))
+        .agg(
+            F.count_if(~is_known).alias("inserted"),
+            F.count_if(arrives & is_known & ~moves).alias("corrected"),
+            F.count_if(arrives & moves).alias("moved_in"),
+            F.count_if(~arrives & moves).alias("moved_out"),
+            total_or_zero(F.when(arrives, 1).otherwise(-1) * row["total_payment_value"]).alias("payment_change"),
+        )
+    )
+
+
 def merge_lines(stored: Output, lines: DataFrame, label: str | None = None) -> DataFrame:
     """Replace or add lines, reading and rewriting only their ranges of orders. Returns the changes."""
     return merge(stored, with_order_range(lines), ["order_id", "line_no", "order_range"], label)
