@@ -7,7 +7,7 @@ from tillwise.directory import BATCH_JOBS
 from tillwise.plain_sql import plain_sql
 
 STATED = [name for name, job in BATCH_JOBS.items() if plain_sql(job)]
-UNSTATED = [name for name in BATCH_JOBS if name not in STATED and name not in ("run_all_reports", "run_on_named_tables")]
+UNSTATED = [name for name in BATCH_JOBS if name not in (*STATED, "run_all_reports", "run_on_named_tables")]
 
 
 def compare(spark, name, folder):

@@ -100,7 +100,8 @@ def test_exported_tables_read_back_unchanged_but_for_empty_text(hostile, awkward
 
 
 def test_an_export_of_awkward_text_is_published_with_its_control_totals(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "#a", "a\nb", "a\r\nb", "\r", "a\x00b", "\x00", "\ufeffa", "🙂"]
+    texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "#a", "a\nb", "a\r\nb", "\r"]
+    texts += ["a\x00b", "\x00", "\ufeffa", "🙂"]
     rows = frame(spark, "note STRING, price DECIMAL(18,2)", [(text, "0.10") for text in texts] + [(None, None)])
     export = Warehouse(spark, tmp_path).export("notes").replace(rows)
     assert_same_rows(export.read(), rows.replace("", None))

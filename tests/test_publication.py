@@ -25,7 +25,7 @@ def test_a_stopped_publication_ends_with_the_merged_star_and_copies_only_what_ch
     )
 
     def orders():
-        return duckdb.sql(f"SELECT order_id, date_key FROM '{tmp_path}/star/fact_orders/*.parquet' ORDER BY 1").fetchall()
+        return sorted(duckdb.sql(f"SELECT order_id, date_key FROM '{tmp_path}/star/fact_orders/*.parquet'").fetchall())
 
     with publishing(stop_at="loads"), pytest.raises(InterruptedError):
         publish_current_star(spark, shop, tmp_path / "out", tmp_path / "star")
@@ -54,7 +54,8 @@ def test_a_repaired_star_accounts_for_every_row_and_needs_no_second_repair(spark
             assert sorted(tuples(new)) == sorted(row[1:2] for row in added if row[0] == name)
         elif (tmp_path / "repaired/removed" / name).exists():
             assert_same_rows(repaired[name], given[name].distinct())
-            assert_same_rows(repaired[name].union(spark.read.parquet(f"{tmp_path}/repaired/removed/{name}")), given[name])
+            removed = spark.read.parquet(f"{tmp_path}/repaired/removed/{name}")
+            assert_same_rows(repaired[name].union(removed), given[name])
         else:
             assert_same_rows(repaired[name], given[name])
 
