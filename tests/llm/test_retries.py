@@ -38,7 +38,7 @@ def run_jobs_with_losses(folder, scratch):
     settings = {
         "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     spark = build_session("local[4,2]", settings)
     spark.sparkContext.setLogLevel("OFF")
