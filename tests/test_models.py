@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from itertools import islice, permutations
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -188,18 +188,27 @@ def test_few_kinds_of_customers_use_as_many_segments_as_they_can(spark, kinds):
     assert len(assigned) == kinds and {segment for _, segment in assigned} == set(range(min(kinds, 5)))
 
 
+def as_purchases(bought):
+    """Rows of ``user_key``, ``product_key`` and ``order_id`` as one-line orders of one day."""
+    return bought.withColumns({"order_date": F.lit(date(2021, 1, 1)), "line_no": F.lit(1)})
+
+
+def bought_in_turn(spark, rows):
+    numbered = [(*row, order_id) for order_id, row in enumerate(rows)]
+    return as_purchases(frame(spark, "user_key BIGINT, product_key BIGINT, order_id BIGINT", numbered))
+
+
 def score_whole_catalog(training, k):
     """The recommendations that scoring every product for every customer gives."""
     histories = defaultdict(list)
-    for user, product in tuples(training.select("user_key", "product_key")):
+    for *_, product, user in sorted(tuples(training.select(*recommender.PURCHASE_ORDER, "product_key", "user_key"))):
         histories[user].append(product)
-    buyers, weights = Counter(product for products in histories.values() for product in products), Counter()
-    for products in histories.values():
-        weights.update({pair: recommender.WEIGHT_UNIT // (len(products) - 1) for pair in permutations(products, 2)})
+    buyers = Counter(product for products in histories.values() for product in products)
+    steps = Counter(frozenset(step) for products in histories.values() for step in pairwise(products))
 
     def score(products, candidate):
-        chance, unit, prior = recommender.CHANCE_WEIGHT, recommender.WEIGHT_UNIT, recommender.PRIOR_BUYERS
-        relations = [(weights[owned, candidate] - chance) / unit / (buyers[owned] + prior) for owned in products]
+        prior = recommender.PRIOR_BUYERS
+        relations = [steps[frozenset((owned, candidate))] / (buyers[owned] + prior) for owned in products]
         return buyers[candidate] / len(histories) + max(0, *relations)
 
     expected = []
@@ -222,21 +231,31 @@ def test_a_customer_who_owns_the_head_of_a_list_is_served_from_further_down(spar
     partners = [product for product in range(1, 10) for _ in range(12 - product)]
     rows = [(user, product) for user, partner in enumerate(partners, start=1) for product in (0, partner)]
     rows += [(0, product) for product in range(7)]
-    training = frame(spark, "user_key BIGINT, product_key BIGINT", rows)
+    training = bought_in_turn(spark, rows)
     assert sorted(tuples(recommender.recommend_products(training, k=2))) == score_whole_catalog(training, 2)
 
 
-def test_the_largest_accounts_add_their_weight_without_listing_their_pairs(spark):
+def test_the_paths_of_the_largest_accounts_stay_whole_when_they_are_sliced(hostile):
     owned = {0: range(900), 1: range(100, 700), 2: [1, 2, 150], 3: [150], 4: [2, 1000], 5: [800]}
     rows = [(user, product) for user, products in owned.items() for product in products]
-    training = frame(spark, "user_key BIGINT, product_key BIGINT", rows)
+    training = bought_in_turn(hostile, rows)
     assert sorted(tuples(recommender.recommend_products(training, k=3))) == score_whole_catalog(training, 3)
 
 
-def test_without_an_allowance_for_chance_one_huge_account_relates_products(spark):
-    bought = frame(spark, "user_key BIGINT, product_key BIGINT", [*((1, product) for product in range(501)), (2, 7)])
-    (offer,) = tuples(recommender.recommend_products(bought, k=1, chance=0))
-    assert offer == (2, 1, 0, pytest.approx(1 / 2 + 1 / 500 / (2 + recommender.PRIOR_BUYERS), abs=1e-9))
+def test_one_huge_account_alone_relates_products(spark):
+    bought = bought_in_turn(spark, [*((1, product) for product in range(501)), (2, 7)])
+    score = pytest.approx(1 / 2 + 1 / (2 + recommender.PRIOR_BUYERS), abs=1e-9)
+    offers = sorted(tuples(recommender.recommend_products(bought, k=3)))
+    assert offers == [(2, 1, 6, score), (2, 2, 8, score), (2, 3, 0, 1 / 2)]
+
+
+def test_a_product_bought_again_keeps_its_first_place_on_the_path(spark):
+    first, second = date(2021, 1, 1), date(2021, 2, 1)
+    sales = frame(spark, "order_id BIGINT, user_key BIGINT, order_date DATE", [(9, 1, first), (4, 1, second)] * 2)
+    lines = [(9, 1, 70), (9, 2, None), (9, 3, 50), (9, 3, 50), (4, 1, 70), (4, 2, 60), (5, 1, 80)]
+    items = frame(spark, "order_id BIGINT, line_no INT, product_key BIGINT", lines)
+    found = tuples(recommender.training_purchases(sales, items, holdout_days=0))
+    assert sorted(found) == [(1, 50, first, 9, 3), (1, 60, second, 4, 2), (1, 70, first, 9, 1)]
 
 
 def test_recommendations_keep_up_with_best_sellers_on_later_purchases(spark, large_shop):
@@ -256,8 +275,9 @@ def test_two_accounts_that_bought_everything_cost_no_more_than_their_rows(spark)
     bought = spark.range(120_000).select(
         F.when(F.col("id") < 100_000, F.col("id") % 2).otherwise(F.col("id")).alias("user_key"),
         (F.floor(F.col("id") / 2) % 50_000).alias("product_key"),
+        F.col("id").alias("order_id"),
     )
-    lists = recommender.recommend_products(bought)
+    lists = recommender.recommend_products(as_purchases(bought))
     assert lists.agg(F.count("*"), F.min("user_key")).first() == (200_000, 100_000)
 
 

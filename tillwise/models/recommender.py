@@ -1,9 +1,9 @@
 """Item-to-item recommendations from who bought what.
 
-Two products are related by every customer who bought both. A customer with n products gives each of their
-pairs the weight 1 / (n - 1), so that a guest account that has bought the whole catalog says little about any
-one pair. A product's score for a customer is the share of all buyers who have it, plus its strongest
-relation to something that the customer owns.
+A customer's products, in the order in which they were first bought, form a path. Two products are related by
+every customer on whose path they are neighbors. So n purchases make n - 1 steps, and a guest account that has
+bought the whole catalog counts like anyone else and costs no more than its rows. A product's score for a customer
+is the share of all buyers who have it, plus its strongest relation to something that the customer owns.
 
 The lists are exact, though nobody is scored against the whole catalog. A score is a maximum over ranked
 lists, so a customer's k best are among the first k entries that they do not own of each list.
@@ -15,39 +15,42 @@ from pyspark.sql import functions as F
 from tillwise.analytics.sales import each_order_once, fully_observed, identified
 from tillwise.functions.exact import quotient
 from tillwise.functions.rules import HORIZON_DAYS
+from tillwise.operators.graph import both_directions
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
-from tillwise.operators.sequences import group_sum, in_sequence, row_number, running_sum
+from tillwise.operators.sequences import following, group_sum, in_sequence, row_number
 from tillwise.operators.series import count_up
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize, release
 
 # A relation is weakened as if this many more customers had bought the first product and not the second.
 PRIOR_BUYERS = 100
-# Weights are whole billionths, so that their sums are exact.
-WEIGHT_UNIT = 10**9
-# Any two products may meet by chance in some huge account, so this much is taken off the weight of every pair.
-CHANCE_WEIGHT = WEIGHT_UNIT // 500
+PURCHASE_ORDER = ("order_date", "order_id", "line_no")
 
 
 def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's distinct products, in the sales at least ``holdout_days`` before the latest."""
+    """Each customer's distinct products, in the sales at least ``holdout_days`` before the latest.
+
+    ``order_date``, ``order_id`` and ``line_no`` are those of the line on which the customer first bought the product.
+    """
     sales = identified(sales)
     orders = each_order_once(sales.where(fully_observed("order_date", sales, holdout_days)), "user_key", "order_date")
-    lines = lookup(items.select("order_id", "product_key").dropna(), orders, "order_id", "inner")
-    return lines.select("user_key", "product_key").distinct()
+    lines = lookup(items.select("order_id", "line_no", "product_key").dropna(), orders, "order_id", "inner")
+    firsts = lines.groupBy("user_key", "product_key").agg(F.min(F.struct(*PURCHASE_ORDER)).alias("first"))
+    return firsts.select("user_key", "product_key", "first.*")
 
 
-def recommend_products(purchases: DataFrame, k: int = 10, chance: int = CHANCE_WEIGHT) -> DataFrame:
+def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in :func:`training_purchases`, the ``k`` best-scoring products that they do not own.
 
-    With a ``chance`` of 0 every co-purchase relates its products, and even the largest account's pairs are listed.
+    Of products with equal scores, the lower key comes first. A list is shorter only if the customer owns all the rest.
     """
-    owned = materialize(purchases.select("user_key", "product_key"))
+    purchases = materialize(purchases.select("user_key", "product_key", *PURCHASE_ORDER))
+    owned = purchases.select("user_key", "product_key")
     customers = materialize(owned.groupBy("user_key").agg(F.count("*").alias("products")))
     # Whoever owns n products finds k others within a ``depth`` of n + k entries of any list.
     depths = customers.select("user_key", (F.col("products") + k).alias("depth"))
-    best_sellers, links = _best_sellers(owned, customers.count()), _pair_evidence(owned, customers, chance)
+    best_sellers, links = _best_sellers(owned, customers.count()), _neighbor_counts(purchases)
     related = _related_products(links, best_sellers)
     release(links)
 
@@ -76,35 +79,12 @@ def _best_sellers(owned: DataFrame, customer_count: int) -> DataFrame:
     return best_sellers
 
 
-def _pair_evidence(owned: DataFrame, customers: DataFrame, chance: int) -> DataFrame:
-    """Each ``source`` and ``product_key`` whose weight over all customers exceeds chance, with the excess.
-
-    The largest accounts, as many as together weigh no more than chance, cannot relate two products on their
-    own. So their pairs are not listed. Their weight is only added to the pairs that others have bought.
-    """
-    pair, weight = ["source", "product_key"], F.expr(f"{WEIGHT_UNIT} div (products - 1)")
-    buyers = customers.where(F.col("products") > 1).select("user_key", weight.alias("weight"))
-    is_large = F.col("weight") <= chance
-    large = in_sequence(buyers.where(is_large), [], ["weight", "user_key"], together=running_sum("weight"))
-    buyers = union_all([large, buyers.where(~is_large).withColumn("together", F.col("weight"))])
-    weighted = materialize(lookup(owned, buyers, "user_key", "inner"))
-    of_largest = weighted.where(F.col("together") <= chance)
-    of_others = weighted.where(F.col("together") > chance)
-
-    def as_sources(purchases: DataFrame) -> DataFrame:
-        return purchases.select("user_key", F.col("product_key").alias("source"))
-
-    pairs = lookup(as_sources(of_others), of_others, "user_key", "inner").where(F.col(pair[0]) != F.col(pair[1]))
-    pairs = materialize(pairs.groupBy(*pair).agg(F.sum("weight").alias("weight")))
-    shared = lookup(pairs.select(*pair), as_sources(of_largest), "source", "inner")
-    links = materialize(
-        pairs.union(lookup(shared, of_largest, ["user_key", "product_key"], "inner").select(*pairs.columns))
-        .groupBy(*pair)
-        .agg(((F.sum("weight") - chance) / WEIGHT_UNIT).alias("evidence"))
-        .where(F.col("evidence") > 0)
-    )
-    release(weighted, pairs)
-    return links
+def _neighbor_counts(purchases: DataFrame) -> DataFrame:
+    """Each ``source`` and ``product_key`` with its ``evidence``: the customers who bought one right after the other."""
+    paths = in_sequence(purchases, ["user_key"], [*PURCHASE_ORDER, "product_key"], b=following("product_key"))
+    steps = paths.select(F.col("product_key").alias("a"), "b").dropna()
+    counts = both_directions(steps).groupBy("node", "neighbor").count()
+    return materialize(counts.toDF("source", "product_key", "evidence"))
 
 
 def _related_products(links: DataFrame, best_sellers: DataFrame) -> DataFrame:
