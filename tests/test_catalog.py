@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import as_text, assert_same_rows, calendar_rows, frame, run_sql, tuples, write_tables
 from tillwise.directory import BATCH_JOBS
+from tillwise.operators.joins import fits_broadcast
 from tillwise.plain_sql import plain_sql
 from tillwise.plans.jobs import run_on_named_tables
 from tillwise.plans.named import NAMED_TABLES, rebuild_named_tables
@@ -81,3 +82,16 @@ def test_any_job_reads_and_merges_by_name(spark, namespace, tmp_path):
     BATCH_JOBS["store_daily_revenue"](spark, str(namespace), str(namespace))
     assert as_text(spark.sql(f"SELECT sum(revenue) FROM {namespace.name}.daily_revenue")) == ["30.00"]
     assert Tables(spark, shop)["fact_orders"].where("date_key = 20210105").count() == 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_the_size_by_which_a_named_table_is_broadcast_follows_its_files(spark, namespace, partition_by):
+    table = Warehouse(spark, str(namespace)).table("picks", partition_by)
+
+    def fill(count):
+        table.replace(spark.range(count).selectExpr("xxhash64(id) AS pick", "id % 2 AS part"))
+        return namespace.open("picks")
+
+    assert fits_broadcast(fill(10))
+    spark.sql(f"ANALYZE TABLE {namespace.qualified('picks')} COMPUTE STATISTICS")
+    assert not fits_broadcast(fill(2_000_000))

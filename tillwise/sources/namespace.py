@@ -77,7 +77,11 @@ class Namespace:
             self.spark.catalog.recoverPartitions(table)
 
     def enter(self, name: str, output: Output, layout: str = "") -> None:
-        """Give a name to an output. An entry that still fits is kept, and only learns of new files and partitions."""
+        """Give a name to an output. An entry that still fits is kept, and only learns of new files and partitions.
+
+        Its size is taken anew from the list of files. Spark never broadcasts a divided table whose entry has no size,
+        and would broadcast a large one for the size that an earlier ``ANALYZE`` found.
+        """
         table, partition_by = self.qualified(name), output.about()["partition_by"]
         division = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
         location = _literal((output.parent / output.name).uri)
@@ -90,6 +94,7 @@ class Namespace:
             self.spark.sql(f"CREATE TABLE {table} {definition} COMMENT {_literal(comment)}")
         if partition_by:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
 
     def free(self, name: str) -> None:
         """Make a name available. A managed table or a view is renamed, since dropping it would destroy it."""
