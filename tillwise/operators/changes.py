@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import same_values
+from tillwise.functions.exact import MONEY_TOTAL
 from tillwise.operators.joins import prefilter
 from tillwise.operators.key_index import KeyIndex
 from tillwise.sources.outputs import Output
@@ -31,6 +32,24 @@ def differing(pairs: DataFrame) -> DataFrame:
     return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(change.alias("change"), "old", "new")
 
 
+def changed_figures(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``figure`` that differs, with its row's keys and ``change``, its ``old_value`` and its ``new_value``.
+
+    All columns but the keys must be counts or have two decimals. A row that is absent has nulls for its figures.
+    """
+
+    def cell(name: str) -> Column:
+        values = (F.col(side)[name].cast(MONEY_TOTAL).alias(f"{side}_value") for side in ("old", "new"))
+        return F.struct(F.lit(name).alias("figure"), *values)
+
+    cells, row = [cell(name) for name in before.columns if name not in keys], F.coalesce("new", "old")
+    return (
+        find_changes(before, after, keys, deletes=True)
+        .select(*(row[key].alias(key) for key in keys), "change", F.inline(F.array(*cells)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def after_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with :func:`find_changes` applied. Applying the same changes again alters nothing."""
     kept = _without(rows, _affected(changes), keys)

@@ -19,7 +19,7 @@ from tillwise.sources.schemas import AMOUNT_COLUMNS, STAR_TABLES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.warehouse import buckets, catalog, delivery, exports, merges, repair
+from tillwise.warehouse import buckets, catalog, delivery, exports, merges, recovery, repair, restatements
 from tillwise.warehouse.state_history import StateHistory
 
 
@@ -74,6 +74,29 @@ def preview_order_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return merges.preview_orders(*_stored_and_delivered_orders(Tables(spark, data_dir), Warehouse(spark, out_dir)))
 
 
+def preview_restatements(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Which figures of order value, churn, acquisition and channel revenue a delivery would change, and to what.
+
+    The star is read from ``history_dir``, by default the delivery's folder. Each order counts once, as in a warehouse.
+    """
+    arrived, history = Tables(spark, data_dir), Tables(spark, history_dir or data_dir)
+    star = restatements.Star(materialize(history["fact_orders"].distinct()), history["dim_users"], history["dim_date"])
+    merged = restatements.after_delivery(star, arrived["raw_orders"], arrived["raw_payments"])
+    return restatements.restatements(star, merged)
+
+
+def recover_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_order: str | None = None
+) -> DataFrame:
+    """Mend the times and amounts that were set aside for their spelling, and store them as the delivery ``recovered``.
+
+    ``data_dir`` is a delivery, a folder that ``ingest`` fills, or a warehouse. ``date_order`` is 'day_first' or
+    'month_first' for dates with slashes, and by default what those dates show. Returns every malformed record with its
+    ``repaired`` text and the ``rules`` that made it, or nulls.
+    """
+    return recovery.recover(data_dir, Warehouse(spark, out_dir), date_order)
+
+
 def upsert_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivery's usable lines into ``fact_order_items``. Returns all lines with an ``action``."""
     tables = Tables(spark, data_dir)

@@ -3,6 +3,8 @@
 An order's revisions, payments and lines may come in any deliveries and in any order. So every distinct record
 is entered in a ledger, and the facts of the orders that a delivery mentions are rebuilt from their entries. The
 ledger and the quarantine are divided by ranges of order ids, and a load reads only the ranges that it touches.
+
+Records with one key are copies, with one exception: a well-formed record takes the place of a malformed one.
 """
 
 import logging
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import prefilter, union_all
+from tillwise.operators.ranking import first_per_group
 from tillwise.session import side_by_side, small_frame
 from tillwise.sources.outputs import Output
-from tillwise.sources.records import check_records
+from tillwise.sources.records import check_records, text_fault
 from tillwise.sources.schemas import FACT_TABLES, RAW_TABLES, RECORD_KEYS, schema_of
 from tillwise.sources.scratch import materialize, release
 from tillwise.sources.tables import Tables
@@ -131,11 +134,13 @@ class _Merge:
     def _enter(self, name: str, ledger: Output) -> None:
         records = self._records[name].distinct().withColumn("delivery", F.lit(self._number))
         known = prefilter(ledger.declare(records.schema).read(self._ranges), self._mentioned, ["order_id"])
-        ledger.append(records.join(known, list(RECORD_KEYS[name]), "left_anti"), self._label)
+        arrived, entered = (rows.withColumn("is_well_formed", text_fault(name).isNull()) for rows in (records, known))
+        unknown = arrived.join(entered, [*RECORD_KEYS[name], "is_well_formed"], "left_anti")
+        ledger.append(unknown.select(*records.columns), self._label)
         release(known)
 
     def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
-        entries = self._entries(name)
+        entries = _standing(self._entries(name), name)
         rejected = (check_records(entries, name) if name == _ORDERS else check_parts(entries, name, accepted)).rejected
         others = table.declare(rejected.schema).read(self._ranges).join(self._mentioned, "order_id", "left_anti")
         table.replace_partitions(others.unionByName(rejected), self._ranges, self._label)
@@ -160,7 +165,7 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
 
     def entries(name: str) -> DataFrame:
         keys = list(RECORD_KEYS[name])
-        records = _ledger(warehouse, name).read().select(*keys, "delivery")
+        records = _standing(_ledger(warehouse, name).read(), name).select(*keys, "delivery")
         judged = records.join(quarantine(warehouse, name).read().select(*keys, "reason"), keys, "left")
         return judged.select(F.lit(name).alias("source"), "order_id", F.col(keys[1]).alias("seq"), "delivery", "reason")
 
@@ -186,5 +191,10 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _standing(entries: DataFrame, source: str) -> DataFrame:
+    """The entries without those malformed ones that have been corrected."""
+    return first_per_group(entries, RECORD_KEYS[source], [text_fault(source).isNotNull()])
+
+
 def _ledger(warehouse: Warehouse, source: str) -> Output:
     return warehouse.table(f"ledger/{source}", "order_range")
