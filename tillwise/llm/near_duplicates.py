@@ -33,6 +33,7 @@ from tillwise.llm.frames import (
 from tillwise.llm.minhash import CirculantMinHash, sole_holders
 from tillwise.llm.tasks import Columns, chunks, lists, map_batches, map_groups, numbers, text_function
 from tillwise.operators.graph import connected_components
+from tillwise.operators.joins import lookup
 from tillwise.sources.scratch import materialize, release
 
 BLOCK_SHINGLES = 500_000
@@ -186,9 +187,13 @@ def _count_own_shingles(shard: pa.Table) -> Columns:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with the smallest one that it reaches."""
-    named = with_group_totals(connected_components(links), "component", "node", component_id=F.min("node"))
-    return named.select(F.col("node").alias("doc_id"), "component_id")
+    """Each linked ``doc_id`` with the smallest one that it reaches.
+
+    The names are sent to the members. The other way round, the task that names a component would list all of it.
+    """
+    members = connected_components(links)
+    names = members.groupBy("component").agg(F.min("node").alias("component_id"))
+    return lookup(members, names, "component", "left").select(F.col("node").alias("doc_id"), "component_id")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
