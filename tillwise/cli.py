@@ -13,10 +13,12 @@ from tillwise.session import build_session
 from tillwise.sources.csv_files import CsvExport, ExportError, read_strict_csv
 from tillwise.sources.namespace import Namespace
 from tillwise.sources.schemas import ALL_TABLES, SchemaError, schema_of
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables, enter_tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import read_inbox
 from tillwise.streaming.ingest import ingest_delivery, keep_ingesting
+from tillwise.streaming.receipts import IncompleteDelivery, file_receipts, read_manifest, reconcile, require_complete
 from tillwise.warehouse.merges import as_stored
 
 _SHOWN_ROWS = 40
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SchemaError, ExportError, FileNotFoundError) as error:
+    except (SchemaError, ExportError, IncompleteDelivery, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -69,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--inbox", required=True, help="folder with a subfolder of CSV files per raw table")
     ingest.add_argument("--out", required=True, help="warehouse folder")
-    ingest.add_argument("--every", help="keep running, and look for new files every so often, such as '5 minutes'")
+    ending = ingest.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, and look for new files every so often, such as '5 minutes'")
+    ending.add_argument("--manifest", help="the sender's CSV list of files; fail unless all have landed in full")
 
     load = command("load-csv", _load_csv)
     load.add_argument("table", choices=ALL_TABLES, metavar="TABLE")
@@ -146,6 +150,11 @@ def _ingest(arguments: argparse.Namespace) -> None:
         return
     records = ingest_delivery(spark, arguments.inbox, arguments.out)
     records.groupBy("source", "quarantined").count().orderBy("source", "quarantined").show()
+    if arguments.manifest:
+        receipts = file_receipts(spark, f"{Warehouse(spark, arguments.out).folder}/landed")
+        files = materialize(reconcile(receipts, read_manifest(spark, arguments.manifest)))
+        files.orderBy("source", "file").show(_SHOWN_ROWS, truncate=False)
+        require_complete(files)
 
 
 def _load_csv(arguments: argparse.Namespace) -> None:

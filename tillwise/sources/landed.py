@@ -14,12 +14,23 @@ from tillwise.sources.schemas import schema_of
 COMMIT_LOG = "_spark_metadata"
 # Landed tables are divided by this column: when the batch was first begun, in milliseconds since 1970.
 BATCH = "batch"
+# Each record names the file that held it, and that file's modification time in the same unit.
+FILE, FILE_TIME = "file", "file_time"
+# The whole text of a record that has too few or too many fields, or a key that is no number.
+UNREADABLE = "unreadable_record"
+_ORIGIN = f"{FILE} STRING, {FILE_TIME} BIGINT, {BATCH} BIGINT"
 
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The typed records of a raw table, with their batch. The columns are there even if no record is."""
+    """The typed records of a raw table, with their file and batch. The columns are there even if no record is."""
     schema = typed(spark.createDataFrame([], schema_of(table)), table).schema
-    return spark.read.schema(schema.add(BATCH, "long")).parquet(f"{folder}/{table}")
+    return spark.read.schema(f"{schema.toDDL()}, {_ORIGIN}").parquet(f"{folder}/{table}")
+
+
+def read_quarantine(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The malformed records of a raw table as they came, with a ``reason``, their file and their batch."""
+    schema = f"{schema_of(table).toDDL()}, {UNREADABLE} STRING, reason STRING, {_ORIGIN}"
+    return spark.read.schema(schema).parquet(f"{folder}/quarantine/{table}")
 
 
 def finished_batches(landed: DataFrame) -> list[int]:

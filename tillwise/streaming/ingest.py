@@ -17,13 +17,11 @@ from tillwise.functions.exact import MONEY
 from tillwise.operators.joins import union_all
 from tillwise.session import side_by_side
 from tillwise.sources.csv_files import READ_OPTIONS
-from tillwise.sources.landed import BATCH, read_landed
+from tillwise.sources.landed import BATCH, FILE, FILE_TIME, UNREADABLE, read_landed, read_quarantine
 from tillwise.sources.records import Checked, first_missing, split_by_reason, text_fault, typed
 from tillwise.sources.schemas import RAW_TABLES, RECORD_KEYS, schema_of
 from tillwise.sources.warehouse import Warehouse
 
-# The whole text of a record that has too few or too many fields, or a key that is no number.
-UNREADABLE = "unreadable_record"
 _BATCH_BYTES = 64 << 30
 _COMMON_NAMES = {
     "revision": "seq",
@@ -74,8 +72,7 @@ class LandCsv:
 
     def quarantine(self) -> DataFrame:
         """The malformed records as they came, with a ``reason`` and the ``file`` that held them."""
-        schema = f"{schema_of(self.table).toDDL()}, {UNREADABLE} STRING, file STRING, reason STRING, {BATCH} BIGINT"
-        return self.spark.read.schema(schema).parquet(f"{self._landed}/quarantine/{self.table}")
+        return read_quarantine(self.spark, self._landed, self.table)
 
     def records(self) -> DataFrame:
         """Every delivered record, typed, with ``source`` and ``quarantined``."""
@@ -89,8 +86,9 @@ class LandCsv:
         records = reader.csv(self._inbox, schema_of(self.table).add(UNREADABLE, "string"))
         unreadable = F.when(F.col(UNREADABLE).isNotNull(), UNREADABLE)
         reason = F.coalesce(unreadable, first_missing(*RECORD_KEYS[self.table]), text_fault(self.table))
-        good, rejected = split_by_reason(records.withColumn("file", F.col("_metadata.file_name")), reason)
-        return Checked(typed(good, self.table).drop(UNREADABLE, "file"), rejected)
+        origin = {FILE: F.col("_metadata.file_name"), FILE_TIME: F.unix_millis("_metadata.file_modification_time")}
+        good, rejected = split_by_reason(records.withColumns(origin), reason)
+        return Checked(typed(good, self.table).drop(UNREADABLE), rejected)
 
 
 def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
