@@ -28,18 +28,20 @@ def customer_retention(
     out even if they have ordered again, since keeping only those would flatter the rate. If ``sales`` are
     those of some customers only, all sales must be given as ``observed``.
     """
+    is_observed = fully_observed("first_order_date", sales if observed is None else observed, horizon_days)
+    return with_repeat_flags(first_orders(sales).where(is_observed), horizon_days)
+
+
+def with_repeat_flags(firsts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The columns of :func:`customer_retention` for rows of :func:`first_orders`, however long they were observed."""
     repeats = follows_within("first_order_date", "second_order_date", horizon_days).cast("int")
-    return (
-        first_orders(sales)
-        .where(fully_observed("first_order_date", sales if observed is None else observed, horizon_days))
-        .select(
-            "user_key",
-            "channel_id",
-            "first_order_date",
-            "second_order_date",
-            (1 - repeats).alias("is_churned_180d"),
-            repeats.alias("is_repeat_180d"),
-        )
+    return firsts.select(
+        "user_key",
+        "channel_id",
+        "first_order_date",
+        "second_order_date",
+        (1 - repeats).alias("is_churned_180d"),
+        repeats.alias("is_repeat_180d"),
     )
 
 

@@ -52,13 +52,13 @@ def changed_figures(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
 
 def after_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with :func:`find_changes` applied. Applying the same changes again alters nothing."""
-    kept = _without(rows, _affected(changes), keys)
+    kept = _without(rows, affected(changes), keys)
     return kept.unionByName(changes.where(F.col("change") != DELETED).select("new.*"))
 
 
 def apply_changes(table: Output, changes: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
     """Change a divided table in one step. Only partitions that gain or lose a row are rewritten."""
-    touched = table.partitions_of(_affected(changes))
+    touched = table.partitions_of(affected(changes))
     table.replace_partitions(after_changes(table.read(touched), changes, keys), touched, label)
 
 
@@ -110,7 +110,8 @@ def with_actions(rows: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     return rows.join(actions, list(keys), "left").fillna(UNCHANGED, ["action"])
 
 
-def _affected(changes: DataFrame) -> DataFrame:
+def affected(changes: DataFrame) -> DataFrame:
+    """The rows that ``changes`` take out and those that they put in."""
     return changes.select(F.inline(F.array_compact(F.array("old", "new"))))
 
 

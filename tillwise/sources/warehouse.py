@@ -15,6 +15,8 @@ PARTITION_COLUMNS = {
     "dim_users": "user_range",
     "customer_state_history": "user_range",
     "customer_state_observations": "user_range",
+    "customer_orders": "user_range",
+    "customer_values": "user_range",
     "monthly_revenue": "year_month",
     "dashboard_lines": "order_month",
     "orders_by_month": "order_month",

@@ -20,6 +20,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.warehouse import buckets, catalog, delivery, exports, merges, recovery, repair, restatements
+from tillwise.warehouse.customer_values import CustomerValues
 from tillwise.warehouse.state_history import StateHistory
 
 
@@ -145,6 +146,18 @@ def refresh_customer_retention(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
+def refresh_customer_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Update ``customer_values`` for just the customers whose sales the delivery changes.
+
+    Returns every customer's retention and 180-day value, whether the customer is fully observed, and an ``action``.
+    """
+    tables, values = Tables(spark, data_dir), CustomerValues(Warehouse(spark, out_dir))
+    if not values.values.exists():
+        values.start(_dated_orders(tables))
+    delivered = delivery.with_payments(delivery.accepted_orders(tables["raw_orders"]), tables["raw_payments"])
+    return values.with_actions(values.apply(merges.dated_delivery(delivered)))
+
+
 def customer_state_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the history of customers' states, which places each sale where its buyer lived at the time."""
     tables = Tables(spark, data_dir)
