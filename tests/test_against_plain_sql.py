@@ -7,7 +7,9 @@ from tillwise.directory import BATCH_JOBS
 from tillwise.plain_sql import plain_sql
 
 STATED = [name for name, job in BATCH_JOBS.items() if plain_sql(job)]
-UNSTATED = [name for name in BATCH_JOBS if name not in (*STATED, "run_all_reports", "run_on_named_tables")]
+# These return a row for each table that they build, however few rows it has.
+ABOUT_TABLES = ["run_all_reports", "run_on_named_tables", "refresh_named_tables", "stale_named_tables"]
+UNSTATED = [name for name in BATCH_JOBS if name not in (*STATED, *ABOUT_TABLES)]
 
 
 def compare(spark, name, folder):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.analytics.retention.value import cohort_value
+from tillwise.plans.freshness import refresh_stale_tables
 from tillwise.plans.named import rebuild_named_tables
 from tillwise.plans.refresh import STATIC_TABLES, churn_export, dashboard_exports, refresh
 from tillwise.plans.reports import publish_reports
@@ -96,9 +97,26 @@ def run_on_named_tables(spark: SparkSession, data_dir: str, namespace: str | Non
     ``data_dir`` is best given as ``catalog:<namespace>``. The tables of a folder are first entered in ``namespace``,
     or in a new one.
     """
+    return rebuild_named_tables(spark, _named_star(spark, data_dir, namespace))
+
+
+def refresh_named_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Rebuild only the named tables whose own inputs have changed, and tell which inputs those were.
+
+    The tables and the arguments are those of :func:`run_on_named_tables`.
+    """
+    return refresh_stale_tables(spark, _named_star(spark, data_dir, namespace))
+
+
+def stale_named_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Which named tables are behind which of their inputs, without rebuilding any."""
+    return refresh_stale_tables(spark, _named_star(spark, data_dir, namespace), rebuild=False)
+
+
+def _named_star(spark: SparkSession, data_dir: str, namespace: str | None) -> str:
     catalog = Namespace.named_by(spark, data_dir)
     if catalog is None:
         Tables(spark, data_dir).require(STAR_TABLES)
         catalog = Namespace(spark, namespace).create() if namespace else Namespace.new(spark)
         enter_tables(data_dir, STAR_TABLES, catalog)
-    return rebuild_named_tables(spark, catalog.name)
+    return catalog.name

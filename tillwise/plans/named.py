@@ -1,6 +1,6 @@
 """The customer tables and reports as named tables, which SQL users query beside the star."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +35,22 @@ def rebuild_named_tables(spark: SparkSession, namespace: str) -> DataFrame:
     star = Tables(spark, str(catalog))
     star.require(STAR_TABLES)
     warehouse = Warehouse(spark, str(catalog))
-    reports = report_builders(star, warehouse)
+    from_star, from_retention = table_builders(star, warehouse)
+    builders = from_star | from_retention
+    for names in (from_star, from_retention):
+        side_by_side(spark, lambda name: warehouse.table(name).replace(builders[name]()), names)
+    return profile_columns({name: catalog.open(name) for name in NAMED_TABLES})
+
+
+def table_builders(star: Tables, warehouse: Warehouse) -> list[dict[str, Callable[[], DataFrame]]]:
+    """A function that gives the rows of each named table, in two steps. The second reads a table of the first."""
+    catalog, reports = warehouse.namespace, report_builders(star, warehouse)
     from_retention = {
         VALUE: lambda: customer_value(catalog.open(RETENTION), load_sales(star)),
         "cohort_churn": lambda: cohort_churn(catalog.open(RETENTION)),
     }
     from_star = {name: reports[report] for name, report in NAMED_TABLES.items() if name not in from_retention}
-    builders = from_star | from_retention
-    for names in (from_star, from_retention):
-        side_by_side(spark, lambda name: warehouse.table(name).replace(builders[name]()), names)
-    return profile_columns({name: catalog.open(name) for name in NAMED_TABLES})
+    return [from_star, from_retention]
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
