@@ -1,33 +1,50 @@
 """Token counts against the tokenizer's own library, and merging against a scan for the best pair."""
 
+import base64
+import json
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, SCRAPS, Writer, documents, sample_texts, with_columns_named
 from tests.support import tuples
 from tillwise.llm import jobs
+from tillwise.llm.merge_rules import read_merge_rules
 from tillwise.llm.token_counts import TokenCounter, count_merges, count_tokens
-from tillwise.llm.word_memory import read_byte_level_bpe
 
+# How byte-level tokenizers split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-@pytest.fixture(scope="module")
-def file():
-    return jobs.default_tokenizer(jobs.BYTE_BPE)
+
+@pytest.fixture(scope="module", params=[jobs.BYTE_BPE, jobs.WORD_BPE, jobs.PIECE_BPE, "byte_bpe_multi_50k.tiktoken"])
+def file(request):
+    return jobs.default_tokenizer(request.param)
 
 
 @pytest.fixture(scope="module")
 def expected(file):
+    if file.endswith(".model"):
+        model = SentencePieceProcessor(model_file=file)
+        return lambda text: len(model.encode(text or ""))
+    if file.endswith(".tiktoken"):
+        entries = map(bytes.split, Path(file).read_bytes().splitlines())
+        ranks = {base64.b64decode(entry): int(rank) for entry, rank in entries}
+        encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: len(encoding.encode_ordinary(text or ""))
     tokenizer = Tokenizer.from_file(file)
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
 @pytest.fixture(scope="module")
 def forgetful(file):
-    return TokenCounter(read_byte_level_bpe(file), remembered_words=20)
+    kind, content = read_merge_rules(file)
+    return TokenCounter(kind(content), remembered_words=20)
 
 
 @given(st.text("ab", max_size=30), st.permutations([(x, y) for x in ("a", "b", "ab", "aa") for y in ("a", "b", "ba")]))
@@ -45,9 +62,9 @@ def test_any_text_has_the_count_of_the_library(forgetful, expected, texts):
     assert forgetful.count([text.encode() for text in texts]).tolist() == list(map(expected, texts))
 
 
-def test_the_sample_documents(spark, sample_shop, expected):
+def test_the_sample_documents(spark, sample_shop, file, expected):
     sizes = [(len(text.encode()), expected(text)) for text in sample_texts(sample_shop)]
-    found = sorted(tuples(jobs.token_counts(spark, sample_shop)))
+    found = sorted(tuples(jobs.token_counts(spark, sample_shop, None if jobs.BYTE_BPE in file else file)))
     assert found == [(doc_id, size, tokens, tokens > 1024) for doc_id, (size, tokens) in enumerate(sizes)]
 
 
@@ -60,6 +77,18 @@ def test_odd_and_very_long_texts_odd_ids_extra_columns_and_no_rows(spark, file,
     assert tuples(count_tokens(documents(spark, []), file)) == []
 
 
-def test_a_tokenizer_of_another_kind_is_refused(spark):
+@pytest.mark.parametrize("name", [jobs.BYTE_BPE, jobs.WORD_BPE])
+def test_a_tokenizer_that_skips_merges_at_random_is_refused(spark, tmp_path, name):
+    definition = json.loads(Path(jobs.default_tokenizer(name)).read_text(encoding="utf-8"))
+    definition["model"]["dropout"] = 0.1
+    (tmp_path / name).write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), jobs.default_tokenizer(jobs.WORD_BPE))
+        count_tokens(documents(spark, []), tmp_path / name)
+
+
+def test_a_sentence_piece_model_that_does_not_merge_is_refused(spark, tmp_path):
+    # A later field of the file overrides an earlier one. This one makes the model's type unigram.
+    as_unigram = b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(Path(jobs.default_tokenizer(jobs.PIECE_BPE)).read_bytes() + as_unigram)
+    with pytest.raises(ValueError, match="merging"):
+        count_tokens(documents(spark, []), tmp_path / "unigram.model")

@@ -1,12 +1,10 @@
 """Token counts by byte-pair merging over a heap and a linked list. No token id is ever produced.
 
-A piece of text starts with one symbol per byte. The adjacent pair of the lowest rank is merged until no pair has a
-rank, and every merge takes one symbol away. Each text is counted on its own, so there is no shuffle.
+A piece of text starts with one symbol per byte or character. The adjacent pair of the lowest rank is merged until no
+pair has a rank, and every merge takes one symbol away. Each text is counted on its own, so there is no shuffle.
 """
 
-import json
-import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -15,39 +13,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwise.llm.arrays import totals
 from tillwise.llm.frames import id_and_text
+from tillwise.llm.merge_rules import MergeRules, Ranks, read_merge_rules
 from tillwise.llm.tasks import Columns, chunks, map_batches
 from tillwise.llm.texts import as_bytes
-from tillwise.llm.word_memory import WordMemory, read_byte_level_bpe, split_words
+from tillwise.llm.word_memory import WordMemory
 
 REMEMBERED_WORDS = 1_000_000
 _COUNTED_AT_ONCE = 1 << 22
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each row's ``doc_id``, its ``n_bytes`` of UTF-8 and its ``n_tokens`` under a byte-level BPE tokenizer.
+    """Each row's ``doc_id``, its ``n_bytes`` of UTF-8 and its ``n_tokens`` under a BPE tokenizer.
 
-    The count is that of the ``tokenizers`` library without added tokens, truncation or padding. A special token's
-    string inside a text is one token. Null and empty texts have none, and an empty table gives no rows. Every row
-    gets a result, whether its id is null or repeated. Other columns are not read, whatever their names. A very long
-    text costs about 20 times its size in memory, and a word of n bytes n log n steps. The file is read where the
-    application starts.
+    The count is that of the file's library without added tokens, truncation or padding: ``tokenizers`` for ``.json``,
+    ``sentencepiece`` for ``.model`` and ``tiktoken`` for ``.tiktoken``. A special token's string inside a text is one
+    token for the first, and plain text for the others. The file is read where the application starts, and one whose
+    tokens do not come from merging is refused there.
+
+    Null and empty texts have no tokens, and an empty table gives no rows. Every row gets a result, whether its id is
+    null or repeated. Other columns are not read, whatever their names. A very long text costs about 20 times its size
+    in memory, and a word of n bytes n log n steps.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_byte_level_bpe(tokenizer_file))
+    kind, content = read_merge_rules(tokenizer_file)
+    TokenCounter(kind(content)).verify()
+    definition = docs.sparkSession.sparkContext.broadcast((kind, content))
 
     def merge_byte_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text", _COUNTED_AT_ONCE):
-            counts = _counter(definition.value).count(as_bytes(chunk["text"]))
+            counts = _counter(*definition.value).count(as_bytes(chunk["text"]))
             yield {"doc_id": chunk["doc_id"], "n_bytes": chunk["n_bytes"], "n_tokens": counts}
 
     sized = id_and_text(docs).withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
     return map_batches(sized, merge_byte_pairs, "doc_id LONG, n_bytes LONG, n_tokens LONG")
 
 
-def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
+def count_merges(piece: Sequence[str], ranks: Ranks) -> int:
     """How many merges the symbols of ``piece`` undergo. Of pairs with one rank, the leftmost goes first."""
     heap = [(rank, at) for at, rank in enumerate(map(ranks.get, pairwise(piece))) if rank is not None]
     heapify(heap)
@@ -73,36 +76,33 @@ def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 class TokenCounter:
-    """Counts with the merges of a tokenizer file. Its vocabulary of ids is not needed."""
-
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
-        tokenizer = json.loads(definition)
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
-        specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        # The library's own splitter knows what its version of Unicode counts as a letter.
-        self._pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    """Counts with the merges of a tokenizer file. Its ids are not needed."""
+
+    def __init__(self, rules: MergeRules, remembered_words: int = REMEMBERED_WORDS):
+        self._rules = rules
         self._memory = WordMemory(self._count_words, remembered_words)
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        words, borders = split_words(texts)
+        words, borders = self._rules.words(texts)
         facts, rows = self._memory.look_up(words)
         return totals(facts["tokens"].to_numpy().take(rows), borders[:-1], borders[1:])
 
+    def verify(self) -> None:
+        """Raise a ValueError unless merging gives the counts that are known for these rules."""
+        if any(self.count([text])[0] != tokens for text, tokens in self._rules.known_counts().items()):
+            raise ValueError("The tokenizer's tokens do not come from byte-pair merging alone")
+
     def _count_words(self, words: list[bytes]) -> Columns:
         return {"tokens": np.fromiter(map(self._count_word, words), np.int32, len(words))}
 
     def _count_word(self, word: bytes) -> int:
-        parts = self._special.split(word.decode(errors="replace"))
-        tokens = len(parts) - 1
-        for part in parts:
-            for piece, _ in self._pieces(part):
-                tokens += len(piece) - count_merges(piece, self._ranks)
+        tokens, ranks = 0, self._rules.ranks
+        for piece in self._rules.pieces(word.decode(errors="replace")):
+            tokens += len(piece) - count_merges(piece, ranks)
         return tokens
 
 
 @lru_cache(maxsize=1)
-def _counter(definition: str) -> TokenCounter:
+def _counter(kind: type[MergeRules], content: str | bytes) -> TokenCounter:
     """One counter per worker process, so that later tasks profit from the words of earlier ones."""
-    return TokenCounter(definition)
+    return TokenCounter(kind(content))
