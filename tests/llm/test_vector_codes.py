@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,7 +15,15 @@ from tests.llm.support import with_columns_named
 from tests.support import tuples
 from tillwise.llm import jobs
 from tillwise.llm.ball_kmeans import assign
-from tillwise.llm.vector_codes import Quantizer, compress_vectors, with_label_errors
+from tillwise.llm.vector_codes import (
+    Quantizer,
+    codebook_table,
+    compress_vectors,
+    decoded,
+    encode_vectors,
+    read_codebooks,
+    with_label_errors,
+)
 from tillwise.session import small_frame
 
 COLUMNS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label STRING"
@@ -87,3 +96,29 @@ def test_few_rows_are_their_own_entries_and_no_rows_have_none(spark):
     empty = compress_vectors(rows.limit(0))
     assert tuples(with_label_errors(empty.codes)) == [] and empty.codebooks.size == 0
     assert empty.codes.dtypes == too_far.dtypes
+
+
+def test_later_vectors_are_encoded_with_the_stored_codebooks(spark, data_root, tmp_path):
+    first = tuples(jobs.vector_codes(spark, data_root / "sf0.001", tmp_path / "model"))
+    some = pq.read_table(data_root / "sf0.001/embeddings.parquet")[-30:]
+    pq.write_table(some, tmp_path / "embeddings.parquet")
+    later = tuples(jobs.vector_codes(spark, tmp_path, tmp_path / "model").drop("label_error"))
+    assert sorted(later) == sorted((*row[:3], row[4]) for row in first if row[0] in some["vec_id"].to_pylist())
+
+
+def test_encoding_finds_the_nearest_entries_and_decoding_gives_them_back(spark):
+    chance, codebooks = random.Random(2), np.array([[[0, 0], [3, -2], [3, -2]], [[-4, 1], [2, 2], [0, -3]]])
+    vectors = [[chance.uniform(-1, 1) for _ in range(4)] for _ in range(40)]
+    rows = small_frame(spark, [(n, vector, None) for n, vector in enumerate([*vectors, [0.0] * 6, None])], COLUMNS)
+    codes = encode_vectors(rows, read_codebooks(codebook_table(spark, codebooks)), scale=4).codes
+    found = sorted(tuples(codes.select("vec_id", "code", "error", decoded("code", codebooks, scale=4))))
+    for vector, (_, code, error, restored) in zip(vectors, found, strict=True):
+        errors, entries = zip(*map(nearest, np.floor(4 * np.reshape(vector, (2, 2))), codebooks))
+        assert (code, error) == (bytes(entries), sum(errors))
+        assert restored == [(x + 0.5) / 4 for book, entry in zip(codebooks, entries) for x in book[entry]]
+
+    wrong = small_frame(spark, [(None,), (b"",), (b"\0",), (b"\0\3",), (b"\0\0\0",)], "code BINARY")
+    assert tuples(wrong.select(decoded("code", codebooks))) == [(None,)] * 5
+    assert tuples(encode_vectors(rows, read_codebooks(codebook_table(spark, codebooks[:, :0]))).codes) == []
+    with pytest.raises(ValueError, match="exactly once"):
+        read_codebooks(codebook_table(spark, codebooks).where("entry != 1"))

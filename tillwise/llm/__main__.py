@@ -19,6 +19,7 @@ JOBS = (
     jobs.packed_pieces,
     jobs.archive_pages,
     jobs.tokenizer_alignment,
+    jobs.token_translations,
     jobs.token_counts,
     jobs.vector_codes,
 )

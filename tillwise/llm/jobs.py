@@ -15,11 +15,19 @@ from tillwise.llm.near_duplicates import near_duplicate_groups
 from tillwise.llm.packing import place_pieces
 from tillwise.llm.quality import score_quality
 from tillwise.llm.repetition import repetition_report
-from tillwise.llm.token_alignment import align_tokenizers
+from tillwise.llm.token_alignment import align_tokenizers, index_pairs
 from tillwise.llm.token_counts import count_tokens
+from tillwise.llm.token_translation import vocabulary_translation
 from tillwise.llm.tokens import token_pieces
-from tillwise.llm.vector_codes import compress_vectors, with_label_errors
+from tillwise.llm.vector_codes import (
+    codebook_table,
+    compress_vectors,
+    encode_vectors,
+    read_codebooks,
+    with_label_errors,
+)
 from tillwise.llm.warc import read_archive, write_archive
+from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
@@ -114,15 +122,32 @@ def tokenizer_alignment(
     return align_tokenizers(read_table(spark, data_dir, "documents"), *files)
 
 
+def token_translations(
+    spark: SparkSession, data_dir: str, file_a: str | None = None, file_b: str | None = None
+) -> DataFrame:
+    """Which tokens of one vocabulary stand for which of the other across the corpus, and with what weight."""
+    files = file_a or default_tokenizer(BYTE_BPE), file_b or default_tokenizer(PIECE_BPE)
+    return vocabulary_translation(index_pairs(read_table(spark, data_dir, "documents"), *files), *files)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 1,024 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer(BYTE_BPE))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding as eight codes, with what that loses of it and of all embeddings with its label."""
-    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"))
+def vector_codes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each embedding as eight codes, with what that loses of it and of all embeddings with its label.
+
+    With a ``model_dir``, the first run that has embeddings stores its codebooks there, and later ones only encode.
+    """
+    vectors, stored = read_table(spark, data_dir, "embeddings"), model_dir and Output(spark, model_dir, "codebooks")
+    if stored and stored.exists():
+        compressed = encode_vectors(vectors, read_codebooks(stored.read()))
+    else:
+        compressed = compress_vectors(vectors)
+        if stored and compressed.codebooks.size:
+            stored.replace(codebook_table(spark, compressed.codebooks))
     code, digest = F.lower(F.hex("code")).alias("code"), F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256")
     return with_label_errors(compressed.codes).select("vec_id", code, "error", "label_error", digest)
 

@@ -12,13 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.ball_kmeans import assign, ball_totals
 from tillwise.llm.frames import settle
 from tillwise.llm.tasks import Columns, lists, map_batches
 from tillwise.operators.joins import lookup
+from tillwise.session import small_frame
 from tillwise.sources.scratch import release
 
 _LARGEST_LONG = 2**63 - 1
@@ -72,8 +73,7 @@ def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) ->
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
-        no_codes = rows.select("vec_id", "label", F.lit(b"").alias("code"), F.lit(0).cast("long").alias("error"))
-        return Compressed(no_codes, np.zeros((quantizer.parts, 0, 0), np.int64))
+        return Compressed(_no_codes(rows), np.zeros((quantizer.parts, 0, 0), np.int64))
 
     rows = rows.where(F.size("vector") == usual.length)
     firsts = [row.vector for row in rows.orderBy("vec_id", "vector").take(quantizer.entries)]
@@ -83,9 +83,51 @@ def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) ->
         codebooks = _means(blocks, codebooks)
         blocks, spent = _assigned(blocks, codebooks, quantizer), blocks
         release(spent)
+    return Compressed(_codes(blocks, quantizer.parts), codebooks)
 
-    each = blocks.select(F.inline(F.arrays_zip("vec_id", "label", _each_code(quantizer.parts).alias("code"), "error")))
-    return Compressed(each, codebooks)
+
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int = Quantizer.scale) -> Compressed:
+    """Encode further rows in one pass, with codebooks that were fitted at ``scale``. Earlier codes stay valid.
+
+    Rows are treated as by :func:`compress_vectors`, except that the codebooks say which length counts. Empty codebooks
+    encode nothing.
+    """
+    parts, _, width = codebooks.shape
+    quantizer = Quantizer(parts=max(parts, 1), scale=scale)
+    rows = _usable(vectors, quantizer).where(F.size("vector") == parts * width)
+    codes = _codes(_assigned(rows, codebooks, quantizer), parts) if codebooks.size else _no_codes(rows)
+    return Compressed(codes, codebooks)
+
+
+def decoded(code: str, codebooks: np.ndarray, scale: int = Quantizer.scale) -> Column:
+    """The vector that a column of codes stands for, in the units of the input. No Python worker is needed for it.
+
+    Each component is the middle of the numbers that have its floor. A code that is null, has the wrong length or names
+    an entry that does not exist gives null.
+    """
+    books = F.from_json(F.lit(str(((codebooks + 0.5) / scale).tolist())), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
+
+    def entry(book: Column, part: Column) -> Column:
+        return F.get(book, F.conv(F.hex(F.substring(code, part + 1, 1)), 16, 10).cast("int"))
+
+    return F.when(F.length(code) == len(codebooks), F.flatten(F.transform(books, entry)))
+
+
+def codebook_table(spark: SparkSession, codebooks: np.ndarray) -> DataFrame:
+    """The codebooks as rows of ``part``, ``entry`` and ``components``, to be stored beside the codes."""
+    rows = ((part, entry, codebooks[part, entry].tolist()) for part, entry in np.ndindex(codebooks.shape[:2]))
+    return small_frame(spark, rows, "part INT, entry INT, components ARRAY<BIGINT>")
+
+
+def read_codebooks(table: DataFrame) -> np.ndarray:
+    """The opposite of :func:`codebook_table`, which has at most 256 rows for each part."""
+    rows = sorted(table.select("part", "entry", "components").collect())
+    if not rows:
+        return np.zeros((0, 0, 0), np.int64)
+    shape = rows[-1].part + 1, rows[-1].entry + 1
+    if [row[:2] for row in rows] != list(np.ndindex(shape)):
+        raise ValueError("The codebooks must have each entry of each part exactly once")
+    return np.array([row.components for row in rows], np.int64).reshape(*shape, -1)
 
 
 def with_label_errors(codes: DataFrame) -> DataFrame:
@@ -162,5 +204,10 @@ def _means(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, sums // np.maximum(counts, 1), codebooks).astype(np.int64)
 
 
-def _each_code(parts: int) -> Column:
-    return F.transform("vec_id", lambda _, row: F.substring("codes", row * parts + 1, parts))
+def _codes(blocks: DataFrame, parts: int) -> DataFrame:
+    each_code = F.transform("vec_id", lambda _, row: F.substring("codes", row * parts + 1, parts))
+    return blocks.select(F.inline(F.arrays_zip("vec_id", "label", each_code.alias("code"), "error")))
+
+
+def _no_codes(rows: DataFrame) -> DataFrame:
+    return rows.limit(0).select("vec_id", "label", F.lit(b"").alias("code"), F.lit(0).cast("long").alias("error"))
