@@ -32,12 +32,7 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob, in order. They are fetched in one piece."""
-        statuses = self._fs.globStatus(self._at(pattern))
-        if not statuses:
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n")
-        return [path.rpartition("/")[2] for path in joined.split("/\n")]
+        return [path.rpartition("/")[2] for path in self._paths(pattern)]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -69,10 +64,15 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
     def publish_all(self, name: str, draft: str) -> None:
-        """Rename all that the folder ``draft`` holds into the folder ``name``, joining subfolders that both have."""
+        """Rename all that the folder ``draft`` holds into the folder ``name``, joining subfolders that both have.
+
+        Those are one level deep, like a table's partitions. There may be thousands, so they are listed in one piece.
+        """
         taken = set(self.names(f"{name}/*"))
-        for entry in self.names(f"{draft}/*"):
-            (self.publish_all if entry in taken else self.publish)(f"{name}/{entry}", f"{draft}/{entry}")
+        inner = (path.split("/")[-2:] for path in self._paths(f"{draft}/*/*"))
+        entries = [entry for entry in self.names(f"{draft}/*") if entry not in taken]
+        for entry in entries + [f"{folder}/{file}" for folder, file in inner if folder in taken]:
+            self.publish(f"{name}/{entry}", f"{draft}/{entry}")
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
@@ -84,5 +84,13 @@ class Folder:
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
 
+    def _paths(self, pattern: str) -> list[str]:
+        statuses = self._fs.globStatus(self._at(pattern))
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n")
+        return joined.split("/\n")
+
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -49,14 +49,16 @@ def flag_first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: C
 class StreamJob(ABC):
     """A streaming query with the tables that it maintains, all in ``<warehouse>/streams/<name>``.
 
-    After a stop Spark offers the last batch again. Jobs label every change with its batch id, so a
-    table that took the batch before the stop skips it.
+    After a stop Spark offers the last batch again. A change that must not be made twice is labelled with its
+    batch id, so a table that took the batch before the stop skips it.
     """
 
     name: str
     # The tables that are streamed, and the static ones that the constructor takes after the warehouse.
     streamed: tuple[str, ...]
     static: tuple[str, ...] = ()
+    # Whether the streaming part may use Spark's state store.
+    keeps_state = True
 
     def __init__(self, warehouse: Warehouse):
         self.spark, self._warehouse = warehouse.spark, warehouse
@@ -98,6 +100,9 @@ class StreamJob(ABC):
         return self._warehouse.table(f"streams/{self.name}/{name}", partition_by).declare(StructType.fromDDL(columns))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.keeps_state:
+            self.apply(batch, batch_id)
+            return
         # Computing the whole batch once commits Spark's state, even if the tables go on to skip it.
         batch.persist().count()
         try:

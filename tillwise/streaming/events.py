@@ -7,20 +7,25 @@ from tillwise.functions.dates import day_of, month_text
 from tillwise.functions.exact import percent
 from tillwise.functions.rules import ADD_TO_CART, PURCHASE, SESSION_START, STAGES, is_stage
 from tillwise.operators.changes import upsert
+from tillwise.operators.joins import prefilter, union_all
+from tillwise.sources.outputs import Output
 from tillwise.sources.records import first_missing, split_by_reason
 from tillwise.sources.schemas import schema_of
+from tillwise.sources.scratch import release
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.base import StreamJob, first_sightings, flag_first_sightings
+from tillwise.streaming.base import StreamJob, flag_first_sightings
 
 
 class LandEvents(StreamJob):
     """Lands each distinct event once, in a table divided by day. Those without a session or time are set aside.
 
-    Spark's state store knows which events have been seen, so a batch only appends and reads nothing back.
+    Copies of an event share its day. So the job keeps no state: a batch is held against the landed rows of its own
+    days, and against the quarantine if it has rows for that. Offering any rows again adds nothing.
     """
 
     name = "land_events"
     streamed = ("fact_events",)
+    keeps_state = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -28,18 +33,28 @@ class LandEvents(StreamJob):
         self.landed = self.table("events", f"{columns}, event_date DATE", "event_date")
         self.quarantine = self.table("quarantine", f"{columns}, reason STRING")
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return first_sightings(events)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        good, rejected = split_by_reason(batch, first_missing("session_id", "stage_timestamp"))
-        self.quarantine.append(rejected, str(batch_id))
-        self.landed.append(good.withColumn("event_date", day_of("stage_timestamp")), str(batch_id))
+        reason, day = first_missing("session_id", "stage_timestamp"), day_of("stage_timestamp")
+        good, rejected = split_by_reason(batch, reason)
+        days = set(self.landed.partitions_of(batch.select(F.when(reason.isNull(), day).alias("event_date"))))
+        if None in days:
+            _append_unseen(self.quarantine, rejected, self.quarantine.read())
+        if days := days - {None}:
+            _append_unseen(self.landed, good.withColumn("event_date", day), self.landed.read(days))
 
     def result(self) -> DataFrame:
         return self.landed.read()
 
 
+def _append_unseen(table: Output, events: DataFrame, stored: DataFrame) -> None:
+    """Add each of ``events`` once, unless it is in ``stored``. Unlike a join, this folds copies before the shuffle."""
+    nearby = prefilter(stored, events, ["session_id", "stage_timestamp"])
+    sightings = union_all([events.withColumn("is_new", F.lit(True)), nearby.withColumn("is_new", F.lit(False))])
+    judged = sightings.groupBy(*events.columns).agg(F.bool_and("is_new").alias("is_new"))
+    table.append(judged.where("is_new").drop("is_new"))
+    release(nearby)
+
+
 class HourlyTraffic(StreamJob):
     """Counts events, session starts, carts and purchases per clock hour and channel, copies included.
 
