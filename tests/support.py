@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -110,6 +111,35 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, in_order
         assert all(map(_close, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
 
 
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_total(rows: DataFrame, step: str, metric: str) -> int:
+    """Compute ``rows``, and sum one of Spark's metrics over the steps of that name in the plan that ran."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if name == step else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def numbered_rows(spark: SparkSession, table: str, count: int) -> DataFrame:
+    """Rows of a named table whose BIGINT columns all hold the row's number. Spark knows their size beforehand."""
+    seconds = F.timestamp_seconds(F.col("id") % 10**8)
+    values = {"bigint": F.col("id"), "date": seconds, "timestamp_ntz": seconds}
+    kinds = {field.name: field.dataType.simpleString() for field in schema_of(table)}
+    columns = [values.get(kind, F.col("id") % 3).cast(kind).alias(name) for name, kind in kinds.items()]
+    return spark.range(count).select(*columns)
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

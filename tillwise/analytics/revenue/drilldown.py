@@ -4,13 +4,14 @@ Lines of any order status count, copies included, if their product and customer
 state or category is an ordinary group, and names are not translated.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.analytics.sales import each_order_once, with_dates
 from tillwise.functions.exact import total
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import first_per_group
+from tillwise.operators.sizing import in_small_parts
 from tillwise.operators.skew import HotKeys
 
 
@@ -51,36 +52,51 @@ def revenue_drilldown(
     """Lines, exact distinct buyers and revenue for every subset of state, category and month.
 
     The ``by_`` flags tell a subtotal from a group whose value is really null.
+
+    A buyer is counted for a subtotal in just one of its cells, their first. So buyers add up like lines, and only
+    the summed cells are copied to the subtotals. Categories and months bound even a shared account's window.
     """
-    order_months = each_order_once(with_dates(orders, dates), "year_month")
+    order_months = in_small_parts(each_order_once(with_dates(orders, dates), "year_month"), "order_id")
     lines = lookup(items.select("order_id", "user_key", "product_key", "price"), products, "product_key", "inner")
     purchases = (
         lookup(lines, order_months, "order_id", "left", HotKeys(items, "order_id"))
         .groupBy("user_key", "category_name", "year_month")
         .agg(F.count("*").alias("line_count"), total("price").alias("revenue"))
-        .join(users.select("user_key", "customer_state"), "user_key")
     )
+    firsts = {
+        "buyers": _is_buyers_first(),
+        "category_buyers": _is_buyers_first("category_name"),
+        "cell_buyers": _is_buyers_first("category_name", "year_month"),
+        "month_buyers": _is_buyers_first("year_month"),
+    }
     line_count, revenue = F.sum("line_count").alias("line_count"), total("revenue").alias("revenue")
-    cell = ["by_category", "by_month", "customer_state", "category_name", "year_month"]
-    by_state = (
-        _with_subtotal(_with_subtotal(purchases, "category_name", "by_category"), "year_month", "by_month")
-        .groupBy("user_key", *cell)
-        .agg(line_count, revenue)
-        .groupBy(*cell)
-        .agg(line_count, F.count("*").alias("customers"), revenue)
+    flags = {"customer_state": "by_state", "category_name": "by_category", "year_month": "by_month"}
+    cells = (
+        in_small_parts(purchases, "user_key")
+        .join(users.select("user_key", "customer_state"), "user_key")
+        .withColumns(firsts)
+        .groupBy(*flags)
+        .agg(line_count, revenue, *(F.count_if(name).alias(name) for name in firsts))
     )
-    # A customer lives in one state, so buyers add up over states and that subtotal needs no distinct count.
-    return (
-        _with_subtotal(by_state, "customer_state", "by_state")
-        .groupBy("by_state", *cell)
-        .agg(line_count, F.sum("customers").alias("customers"), revenue)
+    for column, flag in flags.items():
+        cells = _with_subtotal(cells, column, flag)
+    # A customer lives in one state, so buyers add up over states as they are.
+    buyers = (
+        F.when(F.col("by_category") & F.col("by_month"), F.col("cell_buyers"))
+        .when(F.col("by_category"), F.col("category_buyers"))
+        .when(F.col("by_month"), F.col("month_buyers"))
+        .otherwise(F.col("buyers"))
     )
+    return cells.groupBy(*flags.values(), *flags).agg(line_count, F.sum(buyers).alias("customers"), revenue)
 
 
-def _with_subtotal(rows: DataFrame, column: str, flag: str) -> DataFrame:
-    """Each row twice: once as it is, and once with ``column`` blanked and ``flag`` false.
+def _is_buyers_first(*within: str) -> Column:
+    """True in one of a customer's cells, for each value of the columns ``within``."""
+    order = [name for name in ("category_name", "year_month") if name not in within] or [F.lit(0)]
+    return F.row_number().over(Window.partitionBy("user_key", "customer_state", *within).orderBy(*order)) == 1
 
-    Unlike ``cube`` this keeps the rows' partitioning, so the next aggregate needs no new shuffle.
-    """
+
+def _with_subtotal(rows: DataFrame, column: str, flag: str) -> DataFrame:
+    """Each row twice: once as it is, and once with ``column`` blanked and ``flag`` false."""
     doubled = rows.withColumn(flag, F.explode(F.lit([True, False])))
     return doubled.withColumn(column, F.when(F.col(flag), F.col(column)))
