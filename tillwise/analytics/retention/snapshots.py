@@ -13,6 +13,7 @@ from tillwise.functions.dates import day_of, months_apart
 from tillwise.functions.exact import or_zero, total
 from tillwise.functions.rules import HORIZON_DAYS
 from tillwise.operators.joins import union_all
+from tillwise.operators.sizing import in_small_parts
 
 
 def month_end_snapshots(sales: DataFrame, events: DataFrame, window_days: int = HORIZON_DAYS) -> DataFrame:
@@ -22,8 +23,9 @@ def month_end_snapshots(sales: DataFrame, events: DataFrame, window_days: int =
     back over ``window_days`` more days.
     """
     sales, month = identified(sales), F.col("snapshot_date")
+    steps = union_all([_order_changes(sales, window_days), _session_changes(events, window_days)])
     changes = (
-        union_all([_order_changes(sales, window_days), _session_changes(events, window_days)])
+        in_small_parts(steps, "user_key")
         .groupBy("user_key", "snapshot_date")
         .agg(
             *(F.sum(name).alias(name) for name in ("placed", "paid", "orders", "revenue", "sessions")),
@@ -71,7 +73,10 @@ def _order_changes(sales: DataFrame, window_days: int) -> DataFrame:
 
 
 def _session_changes(events: DataFrame, window_days: int) -> DataFrame:
-    """A session that is seen in several months counts once, as each sighting lasts only until the next."""
+    """A session that is seen in several months counts once, as each sighting lasts only until the next.
+
+    Sessions that enter and leave together are counted first, so the calendar bounds a customer's rows.
+    """
     day = day_of("stage_timestamp")
     sightings = (
         events.dropna(subset=["user_key", "session_id", "stage_timestamp"])
@@ -80,8 +85,9 @@ def _session_changes(events: DataFrame, window_days: int) -> DataFrame:
     )
     next_month = F.lead("month").over(Window.partitionBy("user_key", "session_id").orderBy("month"))
     sightings = sightings.withColumn("until", F.least(next_month, _gone_by("last_seen", window_days)))
-    changes = _entering_and_leaving(sightings, F.col("month"), F.col("until"))
-    return changes.select("user_key", "snapshot_date", F.col("sign").alias("sessions"))
+    stays = sightings.groupBy("user_key", "month", "until").agg(F.count("*").alias("sessions"))
+    changes = _entering_and_leaving(stays, F.col("month"), F.col("until"))
+    return changes.select("user_key", "snapshot_date", (F.col("sign") * F.col("sessions")).alias("sessions"))
 
 
 def _gone_by(day: str, window_days: int) -> Column:
