@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, calendar_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, calendar_rows, frame, plan_total, run_sql, tuples
 from tillwise.analytics.sales import load_sales, valid_sales
 from tillwise.models import carts, forecast, jobs, linear, marketing_mix, new_customers, recommender, segments
 from tillwise.models.registry import load_model, save_model
@@ -235,6 +235,22 @@ def test_a_customer_who_owns_the_head_of_a_list_is_served_from_further_down(spar
     assert sorted(tuples(recommender.recommend_products(training, k=2))) == score_whole_catalog(training, 2)
 
 
+def test_small_customers_do_not_shuffle_a_row_per_offer(spark):
+    rows = [(user, (user + step * (1 + user // 50)) % 50) for user in range(600) for step in range(3)]
+    training = bought_in_turn(spark, rows)
+    lists = recommender.recommend_products(training)
+    assert plan_total(lists, "Exchange", "shuffleRecordsWritten") < 3 * len(rows)
+    assert sorted(tuples(lists)) == score_whole_catalog(training, 10)
+
+
+def test_accounts_of_every_size_are_served_from_below_what_they_own(spark):
+    # Product 0 is related to each of 1 to 44. Customer n owns the first n products.
+    rows = [(100 + partner, product) for partner in range(1, 45) for product in (0, partner)]
+    rows += [(user, product) for user in range(1, 46) for product in range(user)]
+    training = bought_in_turn(spark, rows)
+    assert sorted(tuples(recommender.recommend_products(training))) == score_whole_catalog(training, 10)
+
+
 def test_the_paths_of_the_largest_accounts_stay_whole_when_they_are_sliced(hostile):
     owned = {0: range(900), 1: range(100, 700), 2: [1, 2, 150], 3: [150], 4: [2, 1000], 5: [800]}
     rows = [(user, product) for user, products in owned.items() for product in products]

@@ -7,6 +7,9 @@ is the share of all buyers who have it, plus its strongest relation to something
 
 The lists are exact, though nobody is scored against the whole catalog. A score is a maximum over ranked
 lists, so a customer's k best are among the first k entries that they do not own of each list.
+
+Most customers own few products. Their lists travel as arrays, one row per purchase, and are merged in one row per
+customer. Only the offers to larger accounts are spelled out as rows, so that many tasks share them.
 """
 
 from pyspark.sql import DataFrame
@@ -20,12 +23,14 @@ from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.sequences import following, group_sum, in_sequence, row_number
 from tillwise.operators.series import count_up
+from tillwise.operators.sizing import in_small_parts
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.scratch import materialize, release
 
 # A relation is weakened as if this many more customers had bought the first product and not the second.
 PRIOR_BUYERS = 100
 PURCHASE_ORDER = ("order_date", "order_id", "line_no")
+_MOST_LISTS_IN_A_ROW = 32
 
 
 def training_purchases(sales: DataFrame, items: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
@@ -54,10 +59,49 @@ def recommend_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     related = _related_products(links, best_sellers)
     release(links)
 
+    sources = materialize(lookup(owned.withColumnRenamed("product_key", "source"), depths, "user_key", "inner"))
+    # Deeper than 4k, it is cheaper to find out first how much of a list the customer owns.
+    deepest = k + min(3 * k, _MOST_LISTS_IN_A_ROW)
+    owns_few = F.col("depth") <= deepest
+    merged = _merged_lists(sources.where(owns_few), related, best_sellers, k, deepest)
+    ranked = _ranked_offers(sources.where(~owns_few), depths.where(~owns_few), related, best_sellers, k)
+    return merged.unionByName(ranked)
+
+
+def _merged_lists(sources: DataFrame, related: DataFrame, best_sellers: DataFrame, k: int, deepest: int) -> DataFrame:
+    """The recommendations for customers whose ``depth`` is at most ``deepest``, which bounds the row of each."""
+    is_near, depth = F.col("place") <= deepest, F.col("depth").cast("int")
+    # Ascending order of the negated score puts the best first, and of equal ones the lower key.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("negated"), "product_key")))
+    lists = related.where(is_near).groupBy("source").agg(ranked.alias("entries"))
+    # Two arrays of numbers take half the bytes of one array of pairs.
+    parts = ["negated", "product_key"]
+    offers = lookup(sources, lists.select("source", *(f"entries.{part}" for part in parts)), "source", "left")
+    offers = offers.withColumns({part: F.slice(part, 1, depth) for part in parts})
+    popular = F.slice(best_sellers.where(is_near).agg(ranked).scalar(), 1, depth)
+    customers = (
+        in_small_parts(offers, "user_key")
+        .groupBy("user_key", "depth")
+        .agg(F.collect_list("source").alias("owned"), F.flatten(F.collect_list(F.arrays_zip(*parts))).alias("entries"))
+        .withColumn("entries", F.sort_array(F.concat("entries", popular)))
+        .select("user_key", "owned", "entries.negated", F.col("entries.product_key").alias("offered"))
+    )
+    # A product stays where it is first offered, which is with its best score.
+    best = F.posexplode(F.slice(F.array_except("offered", "owned"), 1, k)).alias("before", "product_key")
+    score = -F.element_at("negated", F.array_position("offered", F.col("product_key")).cast("int"))
+    rank = F.col("before") + 1
+    return customers.select("*", best).select("user_key", rank.alias("list_rank"), "product_key", score.alias("score"))
+
+
+def _ranked_offers(
+    sources: DataFrame, depths: DataFrame, related: DataFrame, best_sellers: DataFrame, k: int
+) -> DataFrame:
+    """The recommendations for accounts of any size, from a row per offer."""
+    owned = sources.select("user_key", F.col("source").alias("product_key"))
     places = count_up(depths, "depth", "place").select("user_key", "place")
     offers = [
         lookup(places, best_sellers.select("place", "product_key", "score"), "place", "inner"),
-        _related_offers(owned, related, depths, k),
+        _related_offers(sources, owned, related, k),
         owned.withColumn("is_owned", F.lit(True)),
     ]
     candidates = (
@@ -100,17 +144,16 @@ def _related_products(links: DataFrame, best_sellers: DataFrame) -> DataFrame:
     return related
 
 
-def _related_offers(owned: DataFrame, related: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+def _related_offers(sources: DataFrame, owned: DataFrame, related: DataFrame, k: int) -> DataFrame:
     """For each product that a customer owns, enough of its list to hold ``k`` that they do not own.
 
     The first 2k entries are enough unless the customer owns more than k of them. Only then is the list read on.
     """
     head, place = 2 * k, F.col("place")
-    sources = owned.select("user_key", F.col("product_key").alias("source"))
     heads = related.where(place <= head)
     hot = HotKeys(sources, "source")
 
-    collectors = lookup(sources, customers.where(F.col("depth") > head), "user_key", "inner")
+    collectors = sources.where(F.col("depth") > head)
     crowded = (
         lookup(collectors, heads.where(F.col("length") > head), "source", "inner", hot)
         .join(owned, ["user_key", "product_key"], "left_semi")
