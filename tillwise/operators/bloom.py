@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import temporary_settings
+from tillwise.session import BROADCAST_LIMIT, temporary_settings, tiny_bytes
 from tillwise.sources.scratch import materialize, release
 
 # About one in fifty unwanted rows passes, and the largest filter has 64 MB.
@@ -47,5 +47,7 @@ def filtered_semi_join(rows: DataFrame, key: Column, wanted: DataFrame, count: i
     }
     # Spark builds a filter only from a side that has a condition. Every key meets this one.
     with_condition = wanted.where(F.col(name) >= -(2**63))
-    with _sizing, temporary_settings(rows.sparkSession, {f"{_SETTING}.{part}": str(sizes[part]) for part in sizes}):
+    # Nor does it build one from a side that it can broadcast.
+    spark, settings = rows.sparkSession, {f"{_SETTING}.{part}": str(sizes[part]) for part in sizes}
+    with _sizing, temporary_settings(spark, settings | {BROADCAST_LIMIT: str(tiny_bytes(spark))}):
         yield rows.join(with_condition, key == F.col(name), "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import fingerprint
 from tillwise.operators.bloom import keep_matching
 from tillwise.operators.skew import HotKeys
-from tillwise.session import shuffle_partitions
+from tillwise.session import broadcast_bytes, shuffle_partitions, tiny_bytes
 
 _MIN_SALTS = 128
 # Writing down what passes a Bloom filter pays only if the table is so many times as large as the wanted keys.
@@ -19,20 +19,28 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    growing: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` without sending all rows of a hot key to one task.
 
     A table that fits the session's broadcast limit is broadcast. Otherwise ``rows`` is probed for hot
     keys, which runs a job; their rows are spread over many tasks and their partners in ``table`` are
     copied to each. Pass ``hot`` from a base table when ``rows`` is costly to compute. Salting reads
-    every column of ``rows``, so select the needed ones first.
+    every column of ``rows``, so select the needed ones first. A ``growing`` table is broadcast only while
+    it is tiny, as in :func:`shuffled_unless_tiny`.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if (_is_tiny if growing else fits_broadcast)(table):
         return rows.join(F.broadcast(table), keys, how)
+    if growing:
+        table = table.hint("merge")
     hot = hot or HotKeys(rows, *keys)
     if not hot.exist():
         return rows.join(table, keys, how)
@@ -52,17 +60,26 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """At least those ``rows`` whose ``keys`` occur in ``wanted``, where null equals null.
 
     Spark cannot broadcast the kept side of an outer or anti join, and would shuffle all of a large
-    table to meet a few rows. This cuts the table down first: by a broadcast if ``wanted`` is small, and else by a
+    table to meet a few rows. This cuts the table down first: by a broadcast if ``wanted`` is tiny, and else by a
     Bloom filter, which runs jobs and gives a written table. It does nothing if ``wanted`` is not much the smaller.
     """
     hashes = wanted.select(fingerprint(keys).alias(_WANTED)).distinct()
-    if fits_broadcast(hashes):
+    if _is_tiny(hashes):
         return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col(_WANTED), "left_semi")
     if _estimated_bytes(rows) < _LEAST_BLOOM_GAIN * _estimated_bytes(hashes):
         return rows
     return keep_matching(rows, fingerprint(keys), hashes)
 
 
+def shuffled_unless_tiny(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that grows with the data, and that Spark is to broadcast only while it is tiny.
+
+    Spark goes by packed bytes, so its own limit admits millions of keys. Each broadcast is first gathered in one
+    process, and a load would do that for dozens of joins.
+    """
+    return table if _is_tiny(table) else table.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -70,8 +87,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return _estimated_bytes(table) <= broadcast_bytes(table.sparkSession)
+
+
+def _is_tiny(table: DataFrame) -> bool:
+    return _estimated_bytes(table) <= tiny_bytes(table.sparkSession)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

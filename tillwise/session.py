@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,7 @@ _UNLESS_CHOSEN = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 _ACTIONS_AT_ONCE = 4
+_TINY_BYTES = 1 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +64,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The estimated size up to which the session broadcasts a table."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def tiny_bytes(spark: SparkSession) -> int:
+    """The estimated size up to which a table may be broadcast again and again."""
+    return min(broadcast_bytes(spark), _TINY_BYTES)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings inside a ``with`` block and put the earlier values back afterwards.

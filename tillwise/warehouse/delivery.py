@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import sort_key
 from tillwise.functions.dates import date_key, day_of, month_text
 from tillwise.functions.exact import MONEY
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, shuffled_unless_tiny
 from tillwise.operators.ranking import first_per_group
 from tillwise.operators.series import every_day
 from tillwise.operators.skew import HotKeys
@@ -34,7 +34,7 @@ def check_parts(parts: DataFrame, table: str, accepted: DataFrame) -> Checked:
     Those with a malformed amount or without an accepted order are rejected.
     """
     orders = accepted.select("order_id", "user_key", F.lit(True).alias("has_order"))
-    matched = lookup(parts.distinct(), orders, "order_id", "left", HotKeys(parts, "order_id"))
+    matched = lookup(parts.distinct(), orders, "order_id", "left", HotKeys(parts, "order_id"), growing=True)
     reason = F.coalesce(text_fault(table), F.when(F.col("has_order").isNull(), NO_ORDER))
     good, rejected = split_by_reason(matched, reason)
     return Checked(typed(good, table).drop("has_order"), rejected.select(*parts.columns, "reason"))
@@ -49,7 +49,7 @@ def with_payments(accepted: DataFrame, raw_payments: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum("payment_value").cast(MONEY).alias("total_payment_value"))
     )
-    return accepted.join(paid, "order_id", "left")
+    return accepted.join(shuffled_unless_tiny(paid), "order_id", "left")
 
 
 def order_facts(accepted: DataFrame, raw_payments: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import prefilter, union_all
+from tillwise.operators.joins import prefilter, shuffled_unless_tiny, union_all
 from tillwise.operators.ranking import first_per_group
 from tillwise.session import side_by_side, small_frame
 from tillwise.sources.outputs import Output
@@ -115,7 +115,7 @@ class _Merge:
         accepted = materialize(accepted_orders(self._entries(_ORDERS)))
         # Customers go only by the revisions of this delivery. A late payment must not bring back an old address.
         revisions = self._records[_ORDERS].select(*RECORD_KEYS[_ORDERS]).distinct()
-        revised = accepted.join(revisions, revisions.columns, "left_semi")
+        revised = accepted.join(shuffled_unless_tiny(revisions), revisions.columns, "left_semi")
         changes = {
             "fact_orders": partial(self._merge_orders, accepted),
             **({"fact_order_items": partial(self._merge_lines, accepted)} if _LINES in sources else {}),
@@ -129,20 +129,23 @@ class _Merge:
 
     def _entries(self, name: str) -> DataFrame:
         """All records so far of the orders that the delivery mentions."""
-        return _ledger(self._warehouse, name).read(self._ranges).join(self._mentioned, "order_id", "left_semi")
+        return self._against_mentioned(_ledger(self._warehouse, name), "left_semi")
+
+    def _against_mentioned(self, table: Output, how: str) -> DataFrame:
+        return table.read(self._ranges).join(shuffled_unless_tiny(self._mentioned), "order_id", how)
 
     def _enter(self, name: str, ledger: Output) -> None:
         records = self._records[name].distinct().withColumn("delivery", F.lit(self._number))
         known = prefilter(ledger.declare(records.schema).read(self._ranges), self._mentioned, ["order_id"])
         arrived, entered = (rows.withColumn("is_well_formed", text_fault(name).isNull()) for rows in (records, known))
-        unknown = arrived.join(entered, [*RECORD_KEYS[name], "is_well_formed"], "left_anti")
+        unknown = arrived.join(shuffled_unless_tiny(entered), [*RECORD_KEYS[name], "is_well_formed"], "left_anti")
         ledger.append(unknown.select(*records.columns), self._label)
         release(known)
 
     def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
         entries = _standing(self._entries(name), name)
         rejected = (check_records(entries, name) if name == _ORDERS else check_parts(entries, name, accepted)).rejected
-        others = table.declare(rejected.schema).read(self._ranges).join(self._mentioned, "order_id", "left_anti")
+        others = self._against_mentioned(table.declare(rejected.schema), "left_anti")
         table.replace_partitions(others.unionByName(rejected), self._ranges, self._label)
 
     def _merge_orders(self, accepted: DataFrame, table: Output) -> None:
@@ -166,7 +169,8 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
     def entries(name: str) -> DataFrame:
         keys = list(RECORD_KEYS[name])
         records = _standing(_ledger(warehouse, name).read(), name).select(*keys, "delivery")
-        judged = records.join(quarantine(warehouse, name).read().select(*keys, "reason"), keys, "left")
+        reasons = quarantine(warehouse, name).read().select(*keys, "reason")
+        judged = records.join(shuffled_unless_tiny(reasons), keys, "left")
         return judged.select(F.lit(name).alias("source"), "order_id", F.col(keys[1]).alias("seq"), "delivery", "reason")
 
     is_good, delivery, revisions = F.col("reason").isNull(), F.col("delivery"), entries(_ORDERS)
@@ -181,7 +185,7 @@ def record_outcomes(warehouse: Warehouse) -> DataFrame:
         .otherwise("loaded")
     )
     was_loaded = is_good & F.coalesce(delivery < F.col("superseded_in"), F.lit(True))
-    return union_all([revisions, parts.join(placed, "order_id", "left")]).select(
+    return union_all([revisions, parts.join(shuffled_unless_tiny(placed), "order_id", "left")]).select(
         "source",
         "order_id",
         "seq",
