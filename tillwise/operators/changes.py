@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import same_values
 from tillwise.functions.exact import MONEY_TOTAL
-from tillwise.operators.joins import prefilter
+from tillwise.operators.joins import prefilter, shuffled_unless_tiny
 from tillwise.operators.key_index import KeyIndex
 from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import materialize, release
@@ -21,7 +21,7 @@ def find_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], delet
 
     Null equals null, in keys too. Without ``deletes``, keys that ``after`` lacks are left alone.
     """
-    old = before.select(*keys, F.struct(*before.columns).alias("old")).alias("before")
+    old = shuffled_unless_tiny(before).select(*keys, F.struct(*before.columns).alias("old")).alias("before")
     new = after.select(*keys, F.struct(*before.columns).alias("new")).alias("after")
     return differing(new.join(old, same_values("before", "after", keys), "full" if deletes else "left"))
 
@@ -116,4 +116,5 @@ def affected(changes: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.alias("stored").join(others.alias("hit"), same_values("stored", "hit", keys), "left_anti")
+    hits = shuffled_unless_tiny(others.select(*keys))
+    return rows.alias("stored").join(hits.alias("hit"), same_values("stored", "hit", keys), "left_anti")

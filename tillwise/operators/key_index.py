@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tillwise.functions.columns import key_range, same_values
-from tillwise.operators.joins import prefilter
+from tillwise.operators.joins import prefilter, shuffled_unless_tiny
 from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import release
 
@@ -31,14 +31,14 @@ class KeyIndex:
     def partitions_holding(self, rows: DataFrame) -> list:
         """The partitions in which the table has any key of ``rows``, which should be a written table."""
         with self._near(rows) as entries:
-            found = entries.join(rows.select(self._key), self._key, "left_semi")
+            found = entries.join(shuffled_unless_tiny(rows.select(self._key)), self._key, "left_semi")
             return [row[0] for row in found.select(self._partition_by).distinct().collect()]
 
     def enter(self, rows: DataFrame) -> None:
         """Note where ``rows`` are about to be stored."""
-        with self._near(rows) as known:
-            new = self._as_entries(rows).alias("new")
-            unknown = new.join(known.alias("known"), same_values("new", "known", new.columns), "left_anti")
+        with self._near(rows) as entries:
+            new, known = self._as_entries(rows).alias("new"), shuffled_unless_tiny(entries).alias("known")
+            unknown = new.join(known, same_values("new", "known", new.columns), "left_anti")
             self._entries.replace_partitions(unknown, [], self._origin)
 
     @contextmanager

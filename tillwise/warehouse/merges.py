@@ -14,7 +14,7 @@ from tillwise.functions.dates import day_of, month_of_key, month_text
 from tillwise.functions.exact import total_or_zero
 from tillwise.functions.rules import is_valid_order
 from tillwise.operators.changes import after_changes, apply_changes, differing, find_changes, merge, pending_changes
-from tillwise.operators.joins import lookup, prefilter
+from tillwise.operators.joins import lookup, prefilter, shuffled_unless_tiny
 from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.outputs import Output
 from tillwise.sources.scratch import materialize, release
@@ -83,7 +83,7 @@ def merge_users(stored: Output, accepted: DataFrame, label: str | None = None) -
     """
     delivered = materialize(with_user_range(delivered_users(accepted)))
     nearby = prefilter(stored.read(stored.partitions_of(delivered)), delivered, ["user_key"])
-    known = nearby.select("user_key", F.struct("*").alias("old"))
+    known = shuffled_unless_tiny(nearby).select("user_key", F.struct("*").alias("old"))
     merged = F.struct(
         "user_key",
         F.least("first_order_date", "old.first_order_date").alias("first_order_date"),
