@@ -4,11 +4,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import numbered_rows, plan_text
 from tillwise.analytics.retention.churn import customer_retention
 from tillwise.analytics.retention.value import customer_value
 from tillwise.analytics.sales import load_sales
 from tillwise.directory import BATCH_JOBS
+from tillwise.operators.joins import fits_broadcast
 from tillwise.operators.skew import PROBE_SHARE
 from tillwise.session import temporary_settings
 from tillwise.sources.schemas import FACT_TABLES, STAR_TABLES
@@ -53,6 +56,15 @@ def test_customer_value_shuffles_sales_by_customer_and_never_by_order(spark, sam
     assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan)) == ["user_key"] * 3
 
 
+def test_customer_value_does_not_broadcast_many_customers(spark):
+    sales = numbered_rows(spark, "fact_orders", 200_000).withColumn("order_date", F.date_from_unix_date("date_key"))
+    days = [F.col("order_date").alias(name) for name in ("first_order_date", "second_order_date")]
+    flags = [F.lit(1).alias("is_repeat_180d"), F.lit(0).alias("is_churned_180d")]
+    retention = sales.select("user_key", "channel_id", *days, *flags)
+    assert fits_broadcast(retention)
+    assert "BroadcastExchange" not in plan_text(customer_value(retention, sales))
+
+
 def test_validation_reads_each_fact_twice_and_each_dimension_once(plan_of):
     scans = Counter(re.findall(r"Location: \S+ paths\)\[\S+/(\w+)\.parquet\]", plan_of("validate_star_schema")))
     assert scans == {name: 2 if name in FACT_TABLES else 1 for name in STAR_TABLES}

@@ -1,6 +1,7 @@
 """What each customer is worth."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,19 @@ from tillwise.analytics.sales import customer_totals, each_order_once, identifie
 from tillwise.functions.dates import month_start
 from tillwise.functions.exact import MONEY_TOTAL, or_zero, total
 from tillwise.functions.rules import HORIZON_DAYS
-from tillwise.operators.joins import lookup, prefilter
+from tillwise.operators.joins import lookup, prefilter, shuffled_unless_tiny
 from tillwise.operators.sequences import group_sum, in_sequence, running_sum
 from tillwise.sources.scratch import materialize
 
 _TOP_SCORE = 5
+_lookup_customers = partial(lookup, growing=True)
 
 
 def customer_value(
-    retention: DataFrame, sales: DataFrame, horizon_days: int = HORIZON_DAYS, join: Callable[..., DataFrame] = lookup
+    retention: DataFrame,
+    sales: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    join: Callable[..., DataFrame] = _lookup_customers,
 ) -> DataFrame:
     """Orders and revenue of each customer in ``retention``, from day 0 through the horizon's last day.
 
@@ -35,7 +40,7 @@ def customer_value(
         .groupBy("user_key")
         .agg(F.count_distinct("order_id").alias("orders"), total("total_payment_value").alias("revenue"))
     )
-    return retention.join(early, "user_key", "left").select(
+    return retention.join(shuffled_unless_tiny(early), "user_key", "left").select(
         "user_key",
         "channel_id",
         "first_order_date",
