@@ -15,10 +15,15 @@ from tillwise.operators.sizing import in_small_parts
 from tillwise.operators.skew import HotKeys
 
 
-def state_category_revenue(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """``revenue`` per ``customer_state`` and ``category_name``; null where no line has a price."""
+def state_category_revenue(
+    items: DataFrame, products: DataFrame, users: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """``revenue`` per ``customer_state`` and ``category_name``; null where no line has a price.
+
+    Pass the ``hot`` products if ``items`` are probed for another join too.
+    """
     return (
-        lookup(items.select("user_key", "product_key", "price"), products, "product_key", "inner")
+        lookup(items.select("user_key", "product_key", "price"), products, "product_key", "inner", hot)
         .groupBy("user_key", "category_name")
         .agg(total("price").alias("revenue"))
         .join(users, "user_key")
@@ -31,13 +36,15 @@ def best_category_first() -> list[Column]:
     return [F.desc_nulls_first("revenue"), F.asc_nulls_last("category_name")]
 
 
-def top_category_by_state(items: DataFrame, products: DataFrame, users: DataFrame, limit: int = 15) -> DataFrame:
+def top_category_by_state(
+    items: DataFrame, products: DataFrame, users: DataFrame, limit: int = 15, hot: HotKeys | None = None
+) -> DataFrame:
     """Each state's best-selling category, for the ``limit`` states whose winner earns most.
 
     A category without any price ranks above every amount, which brings missing prices to light.
-    Ties go to the smaller name.
+    Ties go to the smaller name. ``hot`` is as in :func:`state_category_revenue`.
     """
-    revenue = state_category_revenue(items, products, users)
+    revenue = state_category_revenue(items, products, users, hot)
     return (
         first_per_group(revenue, ["customer_state"], best_category_first())
         .withColumnRenamed("category_name", "top_category")

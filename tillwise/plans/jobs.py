@@ -56,8 +56,8 @@ def refresh_star_schema(
     month and state.
     """
     warehouse, history = Warehouse(spark, out_dir, export_dir), Tables(spark, history_dir or data_dir)
-    refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history), STATIC_TABLES)
-    return star_totals(Tables(spark, warehouse.folder))
+    star = refresh(Tables(spark, data_dir), warehouse, history, dashboard_exports(history), STATIC_TABLES)
+    return star_totals(star)
 
 
 def publish_current_star(

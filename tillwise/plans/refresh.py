@@ -1,6 +1,7 @@
 """Loading a delivery and rebuilding everything that depends on it."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +11,30 @@ from tillwise.analytics.retention.churn import customer_retention, order_churn_s
 from tillwise.analytics.retention.value import customer_value
 from tillwise.analytics.revenue.drilldown import top_category_by_state
 from tillwise.analytics.sales import load_sales
+from tillwise.operators.joins import lookup
 from tillwise.sources.csv_files import as_one_file
 from tillwise.sources.outputs import Output
 from tillwise.sources.tables import Tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.warehouse import ledger
+from tillwise.warehouse.star import MergedStar
 
 # From the merged star to the rows of an export.
-Report = Callable[[Tables], DataFrame]
+Report = Callable[[MergedStar], DataFrame]
 # What the dashboard's reports read besides the tables that deliveries change.
 STATIC_TABLES = ("fact_channel_spend", "dim_marketing_channel", "dim_products")
 
 
 def refresh(
     delivery: Tables, warehouse: Warehouse, history: Tables, exports: Mapping[str, Report], static: Sequence[str] = ()
-) -> None:
+) -> MergedStar:
     """Load the delivery, rebuild retention and then customer value, and write the exports. Resumes after a stop.
 
     ``static`` names the tables of ``history`` that the exports read. A change to one of them renews the exports
-    even without a new delivery.
+    even without a new delivery. Returns the merged star, so that further reports need not probe it again.
     """
     spark, label = warehouse.spark, ledger.load(delivery, warehouse, history)
-    star = Tables(spark, warehouse.folder)
+    star = MergedStar(spark, warehouse.folder)
 
     def rebuild(reports: Mapping[Output, Report], inputs: str = label) -> None:
         steps = dict.fromkeys(reports, lambda output: output.replace(reports[output](star), inputs))
@@ -39,9 +42,11 @@ def refresh(
 
     retention, values = warehouse.table("fact_customer_retention"), warehouse.table("fact_customer_value_180d")
     rebuild({retention: lambda star: customer_retention(load_sales(star))})
-    rebuild({values: lambda star: customer_value(retention.read(), load_sales(star))})
+    to_customers = partial(lookup, hot=star.hot_buyers, growing=True)
+    rebuild({values: lambda star: customer_value(retention.read(), load_sales(star), join=to_customers)})
     exported = f"{label}/{history.fingerprint(static)}" if static else label
     rebuild({warehouse.export(name): report for name, report in exports.items()}, exported)
+    return star
 
 
 def churn_export(star: Tables) -> DataFrame:
@@ -57,8 +62,9 @@ def dashboard_exports(static: Tables) -> dict[str, Report]:
         costs = cac_by_channel_month(customers, static["fact_channel_spend"], static["dim_marketing_channel"])
         return as_one_file(costs, "year_month", F.asc_nulls_last("cac"), "channel_name")
 
-    def top_categories(star: Tables) -> DataFrame:
-        winners = top_category_by_state(star["fact_order_items"], static["dim_products"], star["dim_users"])
+    def top_categories(star: MergedStar) -> DataFrame:
+        items, hot = star["fact_order_items"], star.hot_in_lines.only("product_key")
+        winners = top_category_by_state(items, static["dim_products"], star["dim_users"], hot=hot)
         return as_one_file(winners, F.desc_nulls_first("revenue"), F.asc_nulls_last("customer_state"))
 
     return {

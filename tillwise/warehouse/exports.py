@@ -10,6 +10,7 @@ from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.skew import HotKeys
 from tillwise.sources.tables import Tables
 from tillwise.warehouse.catalog import translate_categories
+from tillwise.warehouse.star import MergedStar
 
 
 def line_extract(tables: Tables) -> DataFrame:
@@ -33,16 +34,16 @@ def line_extract(tables: Tables) -> DataFrame:
     )
 
 
-def star_totals(star: Tables) -> DataFrame:
+def star_totals(star: MergedStar) -> DataFrame:
     """Orders, lines, their money and new customers per month and state, over all statuses, to check a load by.
 
     The facts must be free of copies, as merged ones are. Whatever cannot be looked up counts under null.
     """
     keys, users = ["year_month", "customer_state"], star["dim_users"]
     orders, items = star["fact_orders"], star["fact_order_items"].select("order_id", "user_key", "price")
-    dated, hot = lookup(orders, calendar(star["dim_date"]), "date_key"), HotKeys(items, "order_id", "user_key")
+    dated, hot = lookup(orders, calendar(star["dim_date"]), "date_key"), star.hot_in_lines
     is_new = F.col("order_date") == day_of("first_order_date")
-    of_orders = lookup(dated, users, "user_key", hot=HotKeys(orders, "user_key")).groupBy(*keys).agg(
+    of_orders = lookup(dated, users, "user_key", hot=star.hot_buyers).groupBy(*keys).agg(
         F.count("*").alias("orders"),
         total("total_payment_value").alias("payment_total"),
         F.count_distinct(F.when(is_new, F.col("user_key"))).alias("new_customers"),
