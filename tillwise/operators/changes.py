@@ -82,9 +82,12 @@ def merge(table: Output, rows: DataFrame, keys: Sequence[str], label: str | None
     # Once written, the size of an update is known, and a small one need not shuffle the table.
     rows = materialize(rows)
     changes = pending_changes(table, rows, keys)
-    if table.partition_by not in keys:
-        KeyIndex(table, keys[0]).enter(rows)
     release(rows)
+    if table.partition_by not in keys:
+        # A row that stays in its partition is in the index already.
+        old, new = F.col("old"), F.col("new")
+        stays = old.isNotNull() & old[table.partition_by].eqNullSafe(new[table.partition_by])
+        KeyIndex(table, keys[0]).enter(changes.where(~stays).select("new.*"), are_new=True)
     apply_changes(table, changes, keys, label)
     return changes
 

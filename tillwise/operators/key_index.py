@@ -34,8 +34,15 @@ class KeyIndex:
             found = entries.join(shuffled_unless_tiny(rows.select(self._key)), self._key, "left_semi")
             return [row[0] for row in found.select(self._partition_by).distinct().collect()]
 
-    def enter(self, rows: DataFrame) -> None:
-        """Note where ``rows`` are about to be stored."""
+    def enter(self, rows: DataFrame, are_new: bool = False) -> None:
+        """Note where ``rows`` are about to be stored.
+
+        If they ``are_new`` to their partitions, the index is not read. A row that returns to a partition, or is
+        merged again after a stop, is then entered twice, which changes no lookup.
+        """
+        if are_new:
+            self._entries.replace_partitions(self._as_entries(rows), [], self._origin)
+            return
         with self._near(rows) as entries:
             new, known = self._as_entries(rows).alias("new"), shuffled_unless_tiny(entries).alias("known")
             unknown = new.join(known, same_values("new", "known", new.columns), "left_anti")

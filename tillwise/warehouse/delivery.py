@@ -28,13 +28,14 @@ def newest_revisions(orders: DataFrame) -> DataFrame:
     return first_per_group(orders, ["order_id"], [F.desc("revision")])
 
 
-def check_parts(parts: DataFrame, table: str, accepted: DataFrame) -> Checked:
+def check_parts(parts: DataFrame, table: str, accepted: DataFrame, hot: HotKeys | None = None) -> Checked:
     """Distinct payments or lines, typed and with their order's ``user_key``.
 
-    Those with a malformed amount or without an accepted order are rejected.
+    Those with a malformed amount or without an accepted order are rejected. Pass the ``hot`` orders of a base
+    table when ``parts`` is costly to compute.
     """
     orders = accepted.select("order_id", "user_key", F.lit(True).alias("has_order"))
-    matched = lookup(parts.distinct(), orders, "order_id", "left", HotKeys(parts, "order_id"), growing=True)
+    matched = lookup(parts.distinct(), orders, "order_id", "left", hot or HotKeys(parts, "order_id"), growing=True)
     reason = F.coalesce(text_fault(table), F.when(F.col("has_order").isNull(), NO_ORDER))
     good, rejected = split_by_reason(matched, reason)
     return Checked(typed(good, table).drop("has_order"), rejected.select(*parts.columns, "reason"))
@@ -64,9 +65,9 @@ def order_facts(accepted: DataFrame, raw_payments: DataFrame) -> DataFrame:
     )
 
 
-def line_facts(accepted: DataFrame, raw_items: DataFrame) -> Checked:
+def line_facts(accepted: DataFrame, raw_items: DataFrame, hot: HotKeys | None = None) -> Checked:
     """Rows for ``fact_order_items``. Every distinct line is either among them or rejected."""
-    good, rejected = check_parts(raw_items, "raw_order_items", accepted)
+    good, rejected = check_parts(raw_items, "raw_order_items", accepted, hot)
     return Checked(good.select("order_id", "line_no", "user_key", "product_key", "price"), rejected)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import prefilter, shuffled_unless_tiny, union_all
 from tillwise.operators.ranking import first_per_group
+from tillwise.operators.skew import HotKeys
 from tillwise.session import side_by_side, small_frame
 from tillwise.sources.outputs import Output
 from tillwise.sources.records import check_records, text_fault
@@ -104,6 +105,7 @@ class _Merge:
         orders = union_all(rows.select("order_id", "order_range") for rows in self._records.values())
         self._mentioned = materialize(orders.distinct())
         self._ranges = _ledger(warehouse, _ORDERS).partitions_of(self._mentioned)
+        self._hot: dict[str, HotKeys] = {}
 
     def run(self, history: Tables | None) -> None:
         warehouse, label = self._warehouse, self._label
@@ -112,10 +114,9 @@ class _Merge:
         # Even a delivery without lines can release earlier ones, or give them another customer.
         sources = [name for name in RAW_TABLES if _ledger(warehouse, name).exists()]
 
-        accepted = materialize(accepted_orders(self._entries(_ORDERS)))
+        accepted = materialize(self._accepted())
         # Customers go only by the revisions of this delivery. A late payment must not bring back an old address.
-        revisions = self._records[_ORDERS].select(*RECORD_KEYS[_ORDERS]).distinct()
-        revised = accepted.join(shuffled_unless_tiny(revisions), revisions.columns, "left_semi")
+        revised = accepted.where("is_delivered")
         changes = {
             "fact_orders": partial(self._merge_orders, accepted),
             **({"fact_order_items": partial(self._merge_lines, accepted)} if _LINES in sources else {}),
@@ -127,6 +128,18 @@ class _Merge:
         take_steps(warehouse.spark, dict(zip(tables, changes.values())) | rejections, label)
         release(self._mentioned, accepted)
 
+    def _accepted(self) -> DataFrame:
+        """The accepted row of each mentioned order. ``is_delivered`` marks those that this delivery holds."""
+        keys = list(RECORD_KEYS[_ORDERS])
+        revisions = self._records[_ORDERS].select(*keys).distinct().withColumn("is_delivered", F.lit(True))
+        return accepted_orders(self._entries(_ORDERS)).join(shuffled_unless_tiny(revisions), keys, "left")
+
+    def _hot_orders(self, name: str) -> HotKeys:
+        """The orders with very many payments or lines. Probing the entries would compute them once more."""
+        if name not in self._hot:
+            self._hot[name] = HotKeys(_ledger(self._warehouse, name).read(self._ranges), "order_id")
+        return self._hot[name]
+
     def _entries(self, name: str) -> DataFrame:
         """All records so far of the orders that the delivery mentions."""
         return self._against_mentioned(_ledger(self._warehouse, name), "left_semi")
@@ -144,7 +157,10 @@ class _Merge:
 
     def _set_aside(self, name: str, accepted: DataFrame, table: Output) -> None:
         entries = _standing(self._entries(name), name)
-        rejected = (check_records(entries, name) if name == _ORDERS else check_parts(entries, name, accepted)).rejected
+        if name == _ORDERS:
+            rejected = check_records(entries, name).rejected
+        else:
+            rejected = check_parts(entries, name, accepted, self._hot_orders(name)).rejected
         others = self._against_mentioned(table.declare(rejected.schema), "left_anti")
         table.replace_partitions(others.unionByName(rejected), self._ranges, self._label)
 
@@ -152,7 +168,8 @@ class _Merge:
         merges.merge_orders(table, order_facts(accepted, self._entries(_PAYMENTS)), self._label)
 
     def _merge_lines(self, accepted: DataFrame, table: Output) -> None:
-        merges.merge_lines(table, line_facts(accepted, self._entries(_LINES)).good, self._label)
+        lines = line_facts(accepted, self._entries(_LINES), self._hot_orders(_LINES))
+        merges.merge_lines(table, lines.good, self._label)
 
 
 def quarantine(warehouse: Warehouse, source: str) -> Output:
