@@ -33,3 +33,26 @@ def test_adding_to_many_days_does_not_list_them_one_by_one(spark, tmp_path, monk
     job.apply(events("b"), 1)
     assert len(patterns) < 15
     assert job.result().count() == 60
+
+
+def test_a_batch_with_rejects_is_read_only_twice(hostile, tmp_path):
+    rows = [("a", 1, "purchase", 5, "2021-01-01 10:00"), (None, 1, "purchase", 5, "2021-01-02 10:00")]
+    frame(hostile, "fact_events", rows).write.parquet(str(tmp_path / "inbox"))
+    job = LandEvents(Warehouse(hostile, tmp_path / "out"))
+    query = job.start(read_inbox(hostile, tmp_path / "inbox", "fact_events"))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(rows)
+
+
+def test_rejects_keep_their_fields_and_are_set_aside_once(spark, tmp_path):
+    blank, nameless = (None,) * 6, (None, 1, "purchase", 5, "2021-01-02 10:00", 7)
+    untimed, ancient = ("b", None, None, None, None, 7), ("", None, None, None, "0001-01-01 10:00", None)
+    job = LandEvents(Warehouse(spark, tmp_path))
+    for number, rows in enumerate([[], [blank, blank], [ancient] * 2, [ancient, blank, nameless, untimed, untimed]]):
+        job.apply(frame(spark, "fact_events", rows), number)
+    assert as_text(job.result()) == [" - - - 0001-01-01 10:00:00 - 0001-01-01"]
+    assert sorted(as_text(job.quarantine.read())) == [
+        "- - - - - - missing_session_id",
+        "- 1 purchase 5 2021-01-02 10:00:00 7 missing_session_id",
+        "b - - - - 7 missing_stage_timestamp",
+    ]

stream_land_events: find a batch's days and rejects in one scan

Symptom: A batch with any rejected event was read in full three times: for its days, for the quarantine and for the landed table.
Evidence: Of 37.9 million rows read for 6.1 million events, 18.3 million were those three passes. The quarantine pass decoded 2 million rows a batch to find about 9,000, since no filter reaches the files of a streaming batch.
Fix: The first scan now writes a small table with the batch's distinct days and its distinct rejects, and the quarantine is filled from that. As the size of the rejects is now known, stored rejects are also filtered before they are shuffled.
Effect: at 1 GB of input CPU 1216 -> 1493 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.53 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6745 -> 4736 s, shuffle 37.23 -> 36.74 GB, spill 8.82 -> 8.82 GB, read 39.36 -> 32.98 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1482 -> 1553 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.45 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -11,7 +11,7 @@ from tillwise.operators.joins import prefilter, union_all
 from tillwise.sources.outputs import Output
 from tillwise.sources.records import first_missing, split_by_reason
 from tillwise.sources.schemas import schema_of
-from tillwise.sources.scratch import release
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.base import StreamJob, flag_first_sightings
 
@@ -35,11 +35,16 @@ class LandEvents(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reason, day = first_missing("session_id", "stage_timestamp"), day_of("stage_timestamp")
-        good, rejected = split_by_reason(batch, reason)
-        days = set(self.landed.partitions_of(batch.select(F.when(reason.isNull(), day).alias("event_date"))))
+        # One scan finds both the days and the rejects. A good event keeps only its day, and a rejected one gets none.
+        if_rejected = [F.when(reason.isNotNull(), F.col(name)).alias(name) for name in batch.columns]
+        outline = materialize(batch.select(F.when(reason.isNull(), day).alias("event_date"), *if_rejected).distinct())
+        days = set(self.landed.partitions_of(outline))
         if None in days:
+            rejected = outline.where(F.col("event_date").isNull()).select(*batch.columns, reason.alias("reason"))
             _append_unseen(self.quarantine, rejected, self.quarantine.read())
+        release(outline)
         if days := days - {None}:
+            good = split_by_reason(batch, reason).good
             _append_unseen(self.landed, good.withColumn("event_date", day), self.landed.read(days))
 
     def result(self) -> DataFrame:
